@@ -26,6 +26,7 @@ FIELD_NAMES = {
 # The region classes that code for no protein.
 NONCODING_CLASSES = ("IGR", "Intron", "RNA", "lincRNA")
 INTERGENIC = "IGR"
+EXON = "Exon"
 
 _OPENING = f"{INFO_KEY}=["
 

@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from somasift.config import TrainingConfig
 from somasift.models.ensemble import Ensemble
-from somasift.operators import calling, cleaning, features, metrics, splits
+from somasift.operators import (
+    calling,
+    cleaning,
+    features,
+    genome,
+    maf,
+    metrics,
+    ordering,
+    protein,
+    refilter,
+    splits,
+)
 from somasift.plans import stages
 from somasift.plans.cohort import SAVED_MODELS, TEST_SET, VALIDATION_SETS, Cohort
 from somasift.schemas import FEATURES, MATRIX_LABEL
 from somasift.session import run_together
 from somasift.sources import reports
 from somasift.sources.outputs import Workspace, write_table
+from somasift.sources.scratch import materialize
 from somasift.sources.tables import DataLocation
 from somasift.sources.text import write_delimited
 
@@ -55,6 +67,47 @@ def select_somatic_calls(
     return stored
 
 
+def annotate_protein_effect(
+    spark: SparkSession, data: DataLocation, out_dir: str | None = None, genome_build: str = "hg19"
+) -> DataFrame:
+    """Give the somatic sites their transcript, codon and protein effect, in full MAF columns.
+
+    Publishes `protein_effects` with the table `sites` and the text `somatics.maf`.
+    """
+    cohort = Cohort(spark, data)
+    sites = materialize(cleaning.distinct_sites(cohort.voted.where("pred = 1")).drop("n_calls"))
+    effects = protein.annotate_protein_effect(sites, cohort["gene_features"], cohort["ref_tiles"])
+    contexts = genome.annotate_sequence_context(sites, cohort["ref_tiles"])
+    table = maf.maf_table(effects.join(contexts, sites.columns), cohort.population, genome_build)
+    with Workspace(spark, out_dir)["protein_effects"].publish() as folder:
+        stored = write_table(table, folder / "sites")
+        ordered = ordering.sort_genomic(stored, "alt").drop(*sites.columns)
+        write_delimited(ordered, folder / "somatics.maf", "\t")
+    return stored
+
+
+def refilter_somatic_calls(
+    spark: SparkSession,
+    data: DataLocation,
+    out_dir: str | None = None,
+    limits: refilter.FilterLimits = refilter.FilterLimits(),
+) -> DataFrame:
+    """Pass the predicted somatic calls through the follow-up filters, and score each step.
+
+    The last row has the final precision and recall. Publishes `refiltered_calls`: the table `calls`
+    says which filter removed each call, and `final_calls.maf` holds those that none did.
+    """
+    cohort = Cohort(spark, data)
+    rows, ensemble = run_together(spark, cohort.model_rows, cohort.saved_ensemble)
+    voted = ensemble.vote(features.fill_model_rows(refilter.keep_measurements(rows)))
+    judged = refilter.refilter_calls(voted, cohort.annotations, limits)
+    with Workspace(spark, out_dir)["refiltered_calls"].publish() as folder:
+        calls = write_table(judged, folder / "calls")
+        final = calls.where("removed_by IS NULL").drop("n_passed", "removed_by")
+        reports.write_somatic_maf(final, folder / "final_calls.maf")
+    return refilter.filter_report(calls, limits)
+
+
 def somatic_burden_per_sample(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Estimate each tumor's mutations per megabase of exons, next to the curated count."""
     cohort = Cohort(spark, data)
@@ -130,18 +183,17 @@ def score_samples(cohort: Cohort) -> DataFrame:
     return metrics.precision_recall(ensemble.predict_by(folded, "fold"), ["fold", "sample_id"])
 
 
-def predict_ready_sets(cohort: Cohort, ensemble: Ensemble) -> DataFrame:
-    """Predict validation set i by forest i and the test set by the majority of all forests."""
+def predict_validation_sets(cohort: Cohort, ensemble: Ensemble) -> DataFrame:
+    """Predict the complete rows of ready validation set i by forest i."""
     own_forest = f"int(substring(set_name, {len(VALIDATION_SETS) + 1}))"
-    validated = ensemble.predict_by(cohort.complete_rows(VALIDATION_SETS), own_forest)
-    tested = ensemble.vote(cohort.complete_rows(TEST_SET))
-    columns = ["row_id", "set_name", MATRIX_LABEL, "pred"]
-    return validated.select(*columns).union(tested.select(*columns))
+    return ensemble.predict_by(cohort.complete_rows(VALIDATION_SETS), own_forest)
 
 
 def store_set_scores(cohort: Cohort, ensemble: Ensemble, workspace: Workspace) -> DataFrame:
-    """Publish the scores of `predict_ready_sets` as the table `scores` and the CSV `report`."""
-    predicted = predict_ready_sets(cohort, ensemble)
+    """Score the validation sets and the vote on the test set, as `scores` and the CSV `report`."""
+    columns = ["set_name", MATRIX_LABEL, "pred"]
+    validated = predict_validation_sets(cohort, ensemble).select(*columns)
+    predicted = validated.union(ensemble.vote(cohort.complete_rows(TEST_SET)).select(*columns))
     with workspace["set_scores"].publish() as folder:
         scores = metrics.precision_recall(predicted, ["set_name"], MATRIX_LABEL)
         stored = write_table(scores.orderBy("set_name"), folder / "scores")

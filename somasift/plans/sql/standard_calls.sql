@@ -9,11 +9,11 @@ FROM (
     CASE regexp_replace(contig, '^chr', '') WHEN '23' THEN 'X' WHEN '24' THEN 'Y'
          ELSE regexp_replace(contig, '^chr', '') END AS chrom,
     position AS pos, ref_allele AS ref, alt_allele AS alt, tumor_name AS sample_id, total_reads,
-    CASE WHEN NOT isnan(tumor_power) THEN tumor_power END AS tumor_power,
-    CASE WHEN NOT isnan(contaminant_lod) THEN contaminant_lod END AS contaminant_lod,
+    CASE WHEN isfinite(tumor_power) THEN tumor_power END AS tumor_power,
+    CASE WHEN isfinite(contaminant_lod) THEN contaminant_lod END AS contaminant_lod,
     t_ref_count, t_alt_count, t_ref_sum, t_alt_sum, n_ref_count, n_alt_count, n_ref_sum, n_alt_sum,
-    CASE WHEN NOT isnan(t_lod_fstar) THEN t_lod_fstar END AS t_lod_fstar,
-    CASE WHEN NOT isnan(tumor_f) THEN tumor_f END AS tumor_f,
+    CASE WHEN isfinite(t_lod_fstar) THEN t_lod_fstar END AS t_lod_fstar,
+    CASE WHEN isfinite(tumor_f) THEN tumor_f END AS tumor_f,
     judgement, coalesce(failure_reasons, '') AS failure_reasons, context,
     cancer_type, file_name, called_at, arrived_at,
     regexp_matches(coalesce(failure_reasons, ''),

@@ -16,19 +16,21 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from somasift.errors import MissingOutputError
+from somasift.errors import ConfigError, MissingOutputError
 from somasift.sources.paths import SharedPath
 from somasift.sources.scratch import scratch_path
+from somasift.sources.text import CSV_OPTIONS
 
 TABLE_DESCRIPTION = "_table.json"
+FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
 _VERSION = re.compile(r"v(\d+)")
 _MARKER = re.compile(r"(v\d+)(?:\.([\w-]+))?\.done")
@@ -84,6 +86,24 @@ class Output:
         return read_table(self.current())
 
 
+class AppendLog:
+    """A table that only grows. Every batch is a version of its own, and all versions count."""
+
+    def __init__(self, output: Output) -> None:
+        self.output = output
+
+    def append(self, rows: DataFrame, batch_id: str) -> None:
+        """Add the rows, unless a batch with this id was added before."""
+        tag = make_tag(batch_id)
+        if tag not in {version.tag for version in self.output.versions()}:
+            self.output.write(rows, tag)
+
+    def read(self) -> DataFrame:
+        schema = self.output.read().schema
+        folders = [str(version.folder) for version in self.output.versions()]
+        return self.output.path.spark.read.schema(schema).parquet(*folders)
+
+
 class Workspace:
     """The folder in which a job keeps its results; a scratch folder if none is given."""
 
@@ -103,29 +123,39 @@ def make_tag(*parts: object) -> str:
     return hashlib.sha256(repr(parts).encode()).hexdigest()[:20]
 
 
-def write_table(rows: DataFrame, folder: SharedPath, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write Parquet into a new folder, together with its schema, and return the stored table.
+def write_table(
+    rows: DataFrame,
+    folder: SharedPath,
+    partition_by: Sequence[str] = (),
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Write a table into a new folder, together with its schema, and return the stored table.
 
     Partition columns hold text that is never null. They are URL-encoded in folder names, so that
-    any value comes back unchanged on any file system.
+    any value comes back unchanged on any file system. CSV cannot tell empty text from null.
     """
+    if file_format not in FORMAT_OPTIONS:
+        raise ConfigError(f"tables are stored as {' or '.join(FORMAT_OPTIONS)}, not {file_format}")
     encoded = rows.withColumns({name: F.url_encode(name) for name in partition_by})
-    encoded.write.partitionBy(*partition_by).parquet(str(folder))
-    description = {"schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+    writer = encoded.write.options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
+    writer.save(str(folder), file_format)
+    description = {
+        "format": file_format,
+        "partition_by": list(partition_by),
+        "schema": rows.schema.jsonValue(),
+    }
     (folder / TABLE_DESCRIPTION).write_json(description)
-    return _open_table(folder, rows.schema, partition_by)
+    return _open_table(folder, description)
 
 
 def read_table(folder: SharedPath) -> DataFrame:
     """The table that `write_table` left in this folder."""
-    description = (folder / TABLE_DESCRIPTION).read_json()
-    schema = StructType.fromJson(description["schema"])
-    return _open_table(folder, schema, description["partition_by"])
+    return _open_table(folder, (folder / TABLE_DESCRIPTION).read_json())
 
 
-def _open_table(folder: SharedPath, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
-    rows = folder.spark.read.schema(schema).parquet(str(folder))
-    if not partition_by:
-        return rows
-    decoded = {name: F.expr(f"url_decode(coalesce({name}, ''))") for name in partition_by}
-    return rows.withColumns(decoded).select(*schema.names)
+def _open_table(folder: SharedPath, description: Mapping[str, Any]) -> DataFrame:
+    schema, file_format = StructType.fromJson(description["schema"]), description["format"]
+    reader = folder.spark.read.options(**FORMAT_OPTIONS[file_format])
+    rows = reader.load(str(folder), file_format, schema)
+    decoded = {n: F.expr(f"url_decode(coalesce({n}, ''))") for n in description["partition_by"]}
+    return rows.withColumns(decoded).select(*schema.names) if decoded else rows

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from somasift.operators.joins import join_lookup
 from somasift.sources.paths import SharedPath
@@ -10,6 +11,17 @@ from somasift.sources.scratch import materialize
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
 
+# Every piece has a header, quotes are doubled, and no value is trimmed.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+}
+
 
 def scan_lines(spark: SparkSession, paths: str | list[str], encoding: str = UTF_8) -> DataFrame:
     """Every line of the plain or gzip files below `paths`, without its line feed.
@@ -56,13 +68,10 @@ def drop_carriage_return(lines: DataFrame) -> DataFrame:
 
 
 def write_delimited(rows: DataFrame, folder: SharedPath, separator: str = ",") -> None:
-    """Write a report into a new folder. Every piece has a header, and no value is trimmed."""
-    rows.write.csv(
-        str(folder),
-        sep=separator,
-        header=True,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    """Write a report into a new folder."""
+    rows.write.options(**CSV_OPTIONS, sep=separator).csv(str(folder))
+
+
+def read_delimited(folder: SharedPath, schema: StructType, separator: str = ",") -> DataFrame:
+    """Read what `write_delimited` wrote. A header that does not fit the schema is an error."""
+    return folder.spark.read.options(**CSV_OPTIONS, sep=separator).csv(str(folder), schema)
