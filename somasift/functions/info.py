@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 def info_value(key: str, info: str = "info") -> Column:
     """The first value of the key, possibly empty; null if the key has none."""
     entries, marker = f"concat(';', {info})", f"concat(';', {key}, '=')"
-    return F.expr(f"""
-        CASE WHEN contains({entries}, {marker})
-             THEN substring_index(split_part({entries}, {marker}, 2), ';', 1) END""")
+    rest = f"substring_index(substring_index({entries}, {marker}, 2), {marker}, -1)"
+    return F.expr(
+        f"CASE WHEN contains({entries}, {marker}) THEN substring_index({rest}, ';', 1) END"
+    )
 
 
 def info_keys(info: str = "info") -> Column:

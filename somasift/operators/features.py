@@ -173,9 +173,13 @@ def count_missing(columns: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"int({name} IS NULL)" for name in columns))
 
 
-def is_complete() -> Column:
-    """Whether a ready feature row has all its features and a label."""
-    return count_missing([*FEATURES, MATRIX_LABEL]) == 0
+def is_complete(columns: Sequence[str] = (*FEATURES, MATRIX_LABEL)) -> Column:
+    """Whether a row has all these columns; by default, all features and a ready row's label.
+
+    It is one condition per column on purpose. From a single condition on many aliased columns,
+    the optimizer derives a variant for every subset of them and runs out of memory.
+    """
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def _fill(rows: DataFrame, columns: Sequence[str], fillers: Mapping[str, str]) -> DataFrame:

@@ -7,13 +7,13 @@ from somasift.operators.calling import count_samples
 from somasift.operators.cleaning import CALL_CLASSES, call_class
 from somasift.operators.intervals import containing_regions, covered_bases
 from somasift.operators.joins import join_lookup
-from somasift.operators.population import hidden_alleles, join_population_af
+from somasift.operators.population import hidden_alleles, join_population_af, record_frequencies
 from somasift.schemas import LABEL, LOCUS, SAMPLE_LOCUS, SAMPLE_SITE, SITE, SOURCES, VARIANT
 from somasift.session import run_together
 from somasift.sources.scratch import materialize
 
 
-def recurrent_sites(labelled: DataFrame, frequencies: DataFrame) -> DataFrame:
+def recurrent_sites(labelled: DataFrame, records: DataFrame) -> DataFrame:
     """Sites seen in at least two samples, with their samples by class and population evidence."""
     samples = labelled.groupBy(*SAMPLE_SITE).agg(
         F.expr("min(ref) AS ref"),
@@ -27,14 +27,19 @@ def recurrent_sites(labelled: DataFrame, frequencies: DataFrame) -> DataFrame:
         F.expr("count_if(NOT somatic AND kept) AS n_noise"),
         F.expr("count_if(NOT somatic AND NOT kept) AS n_germline"),
     )
-    return join_population_af(sites.where("n_samples >= 2"), frequencies).select(
+    listings = record_frequencies(records).where("present = 1").groupBy(*VARIANT)
+    known = listings.agg(
+        F.expr("count(DISTINCT source) AS n_sources"),
+        F.expr("max(if(source = 'gnomad', af, NULL)) AS gnomad_af"),
+    )
+    return join_lookup(sites.where("n_samples >= 2"), known, VARIANT).select(
         *VARIANT,
         "n_samples",
         (F.col("n_samples") / count_samples(labelled)).alias("sample_share"),
         "n_somatic",
         "n_noise",
         "n_germline",
-        F.expr(f"bigint({' + '.join(SOURCES)}) AS n_sources"),
+        F.expr("coalesce(n_sources, 0) AS n_sources"),
         "gnomad_af",
     )
 

@@ -80,8 +80,10 @@ def frequent_loci(calls: DataFrame, one_in: int = 2_000) -> DataFrame:
             F.expr("count(*) AS n_rows"),
         )
     )
-    merged = groups.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_rows) AS n_total"
+    # Without a grouping key, an empty partition would yield a sketch that Spark cannot store.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.expr("sum(n_rows) AS n_total"),
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_reported}))", "n_total")

@@ -129,12 +129,12 @@ def predict_saved_ensemble(
     Rows with a missing feature are published as `unscored_rows`, and their number is logged.
     """
     cohort = Cohort(spark, data)
-    matrix, has_gap = cohort.matrix, features.count_missing(FEATURES) > 0
+    matrix, complete = cohort.matrix, features.is_complete(FEATURES)
     unscored = Workspace(spark, out_dir)["unscored_rows"]
     voted, n_unscored = run_together(
         spark,
-        lambda: cohort.saved_ensemble().vote(matrix.where(~has_gap)),
-        lambda: unscored.write(matrix.where(has_gap)).count(),
+        lambda: cohort.saved_ensemble().vote(matrix.where(complete)),
+        lambda: unscored.write(matrix.where(~complete)).count(),
     )
     log.info("%d rows with a missing feature were set aside in %s", n_unscored, unscored.path)
     return voted.drop(*FEATURES, MATRIX_LABEL)

@@ -4,10 +4,12 @@ from collections import defaultdict
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from somasift.errors import InputError
+from somasift.errors import ConfigError, InputError
 from somasift.operators import annotation, cleaning, population
 from somasift.plans.cohort import Cohort
+from somasift.schemas import CALLER_RENAMES, INPUT_TYPES, OLD_FEATURE_NAMES
 from somasift.session import map_jobs, run_together
 from somasift.sources import deliveries, vcf
 from somasift.sources.deliveries import CALL_FILES, MAF_FILES, Delivery, Layout
@@ -19,6 +21,50 @@ from somasift.sources.tables import DataLocation, Tables, fingerprint_files
 from somasift.sources.text import LATIN_1
 
 
+def import_cohort(
+    spark: SparkSession,
+    out_dir: str,
+    cancer_type: str = "cohort",
+    calls: str | None = None,
+    curated: str | None = None,
+    databases: str | None = None,
+    annotated: str | None = None,
+    feature_files: str | None = None,
+) -> DataFrame:
+    """Turn folders of text files into input tables, so that `out_dir` can serve as `data`.
+
+    The folders hold call files, MAF files, population VCFs, annotated VCFs in Latin-1 and ready
+    feature files. Only the tables of the given folders are replaced. Returns their row counts,
+    and those of the lines that were set aside.
+    """
+    tables = {}
+    if calls:
+        delivery = Delivery(deliveries.scan_delivery(spark, calls, CALL_FILES), CALL_FILES)
+        rows = delivery.rows().withColumnsRenamed({new: old for old, new in CALLER_RENAMES.items()})
+        stamps = {"cancer_type": F.lit(cancer_type), "called_at": F.col("arrived_at")}
+        tables["call_stats"] = rows.withColumns(stamps).select(*INPUT_TYPES["call_stats"])
+        tables["call_lines_set_aside"] = delivery.quarantine()
+    if curated:
+        delivery = Delivery(deliveries.scan_delivery(spark, curated, MAF_FILES), MAF_FILES)
+        names = {new: old.lower() for old, new in MAF_FILES.keys.items()}
+        tables["curated_maf"] = delivery.rows().withColumnsRenamed(names).drop("line_no")
+        tables["maf_lines_set_aside"] = delivery.quarantine()
+    if databases:
+        tables["population_vcf"] = vcf.scan_vcf(spark, vcf.list_vcfs(SharedPath(spark, databases)))
+    if annotated:
+        files = vcf.list_vcfs(SharedPath(spark, annotated))
+        tables["annotated_vcf"] = vcf.scan_vcf(spark, files, LATIN_1)
+        tables["vcf_headers"] = vcf.scan_vcf_headers(spark, files, LATIN_1)
+    if feature_files:
+        rows = scan_feature_matrix(spark, feature_files).withColumnsRenamed(OLD_FEATURE_NAMES)
+        tables["feature_matrix"] = rows.selectExpr("monotonically_increasing_id() AS row_id", "*")
+    if not tables:
+        raise ConfigError("no folder to import was given")
+    workspace = Workspace(spark, out_dir)
+    sizes = map_jobs(spark, lambda name: workspace[name].write(tables[name]).count(), tables)
+    return spark.createDataFrame(list(zip(tables, sizes)), "name string, n_rows bigint")
+
+
 def ingest_call_files(
     spark: SparkSession, data: DataLocation, out_dir: str | None = None
 ) -> DataFrame:
@@ -73,9 +119,10 @@ def ingest_population_vcf(
     """
     resources = Workspace(spark, out_dir).child("population")
     files = defaultdict(list)
-    for name in SharedPath(spark, folder).names():
-        if population.LEFTOVER_MARK not in name and vcf.holds_records(name):
-            files[name.partition("_")[0]].append(f"{folder}/{name}")
+    for path in vcf.list_vcfs(SharedPath(spark, folder)):
+        name = path.rpartition("/")[2]
+        if population.LEFTOVER_MARK not in name:
+            files[name.partition("_")[0]].append(path)
     if not files:
         raise InputError(f"{folder} holds no population VCF")
 
@@ -104,8 +151,9 @@ def ingest_annotated_folder(
     spark: SparkSession, folder: str, out_dir: str | None = None, encoding: str = LATIN_1
 ) -> DataFrame:
     """Do as `ingest_annotated_vcf` does, for annotated VCF text."""
+    files = vcf.list_vcfs(SharedPath(spark, folder))
     annotations = annotation.site_annotations(
-        vcf.scan_vcf(spark, folder, encoding), vcf.scan_vcf_headers(spark, folder, encoding)
+        vcf.scan_vcf(spark, files, encoding), vcf.scan_vcf_headers(spark, files, encoding)
     )
     return Workspace(spark, out_dir)["annotations"].write(annotations)
 

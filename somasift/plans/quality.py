@@ -58,7 +58,7 @@ def site_recurrence(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Find sites that recur across samples, to tell hotspots from common variants and noise."""
     cohort = Cohort(spark, data)
     labelled = cleaning.label_curated_calls(cohort.passing, cohort.curated)
-    return recurrence.recurrent_sites(labelled, cohort.frequencies)
+    return recurrence.recurrent_sites(labelled, cohort.population)
 
 
 def gene_overlap_counts(spark: SparkSession, data: DataLocation) -> DataFrame:

@@ -29,9 +29,15 @@ INDEX_ENDINGS = (".tbi", ".csi", ".idx")
 HEADER_PIECE = "header.txt"
 
 
-def holds_records(name: str) -> bool:
-    """Whether an entry of a database folder is neither hidden nor an index."""
-    return not name.startswith(("_", ".")) and not name.endswith(INDEX_ENDINGS)
+def list_vcfs(folder: SharedPath) -> list[str]:
+    """The entries of a folder that are neither hidden nor an index, or the one VCF that it is."""
+    if str(folder).endswith((".vcf", ".vcf.gz")):
+        return [str(folder)]
+    names = (name for name in folder.names() if not name.startswith(("_", ".")))
+    found = [str(folder / name) for name in names if not name.endswith(INDEX_ENDINGS)]
+    if not found:
+        raise InputError(f"{folder} holds no VCF")
+    return found
 
 
 def scan_vcf(spark: SparkSession, paths: str | list[str], encoding: str = UTF_8) -> DataFrame:

@@ -32,6 +32,7 @@ class StreamSettings:
     """
 
     every: str | None = None
+    files_per_batch: int = 1_000
     state_partitions: int | None = None
 
 
@@ -48,11 +49,13 @@ class StreamJob(NamedTuple):
 
 
 def read_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, table: str, settings: StreamSettings = StreamSettings()
 ) -> DataFrame:
     """The Parquet files that arrive in `folder`, under the declared schema of an input table."""
     reader = spark.readStream.schema(ddl(INPUT_TYPES[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark ignores a file that is dated a week before the newest one.
+    options = {"maxFilesPerTrigger": settings.files_per_batch, "maxFileAge": "36500d"}
+    return reader.options(**options).parquet(folder)
 
 
 def thin_copies(rows: DataFrame) -> DataFrame:

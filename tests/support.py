@@ -2,22 +2,74 @@
 
 import math
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from somasift.schemas import INPUT_TYPES
 
 TOLERANCE = 1e-9
 
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "array<bigint>": pa.list_(pa.int64()),
+}
+
 
 def sample_data(scale: str) -> str:
     """The folder of the shared sample tables at this scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def write_input(path: Path, table: str, rows: list[dict]) -> None:
+    """Write rows as one Parquet file in the schema of an input table; absent values are null."""
+    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in INPUT_TYPES[table].items())
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
+def read_input(folder: str, table: str) -> list[dict]:
+    return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
+
+
+def with_inputs(folder: str, scratch: Path, **replaced: list[dict]) -> dict[str, str]:
+    """The paths of the folder's tables, with some of them replaced by other rows."""
+    paths = {name: Path(folder) / f"{name}.parquet" for name in INPUT_TYPES}
+    for name, rows in replaced.items():
+        paths[name] = scratch / f"{name}.parquet"
+        write_input(paths[name], name, rows)
+    return {name: str(path) for name, path in paths.items()}
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Literal rows. Going through Arrow spares them a Python worker."""
+    columns = StructType.fromDDL(schema)
+    named = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
+
+
+def text_of(folder: object) -> list[str]:
+    """The lines of a folder's pieces, in name order."""
+    pieces = sorted(p for p in Path(str(folder)).iterdir() if not p.name.startswith((".", "_")))
+    return [line for piece in pieces for line in piece.read_text().splitlines()]
+
+
+def final_plan(table: DataFrame) -> str:
+    """The physical plan after running it."""
+    table.collect()
+    return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection in which the folder's input tables are views.
 
