@@ -8,16 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER_PATTERNS = {
-    "bigint": r"\A-?[0-9]{1,18}\z",
-    "double": r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z",
+    "bigint": r"-?[0-9]{1,18}",
+    "double": r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?",
 }
 
 
 def parse_number(column: str, kind: str = "double") -> Column:
     """The text as a `bigint` or `double`, or null if it is not written as one."""
-    return F.expr(
-        f"CASE WHEN {column} RLIKE r'{NUMBER_PATTERNS[kind]}' THEN try_cast({column} AS {kind}) END"
-    )
+    is_number = rf"{column} RLIKE r'\A{NUMBER_PATTERNS[kind]}\z'"
+    return F.expr(f"CASE WHEN {is_number} THEN try_cast({column} AS {kind}) END")
+
+
+def all_numbers(fields: str, kind: str = "double") -> Column:
+    """Whether every field of one text line, given as an array, is null or such a number."""
+    return F.expr(rf"concat_ws('\n', '', {fields}) RLIKE r'\A(\n{NUMBER_PATTERNS[kind]})*\z'")
 
 
 def nan_to_null(column: str) -> Column:

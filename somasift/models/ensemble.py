@@ -55,6 +55,7 @@ class Ensemble:
         self.features = tuple(features)
         self.nodes = nodes
         self._most_nodes = most_nodes
+        self._scorers: dict[str, Callable[..., Column]] = {}
         self._tree_sizes = sorted(nodes.groupBy("model_no", "tree_no").count().collect())
         self._n_trees = Counter(tree.model_no for tree in self._tree_sizes)
         self.n_models = n_models or max(self._n_trees, default=1)
@@ -93,7 +94,9 @@ class Ensemble:
         """Add `_sums`, one per forest. `wanted` names the only one to compute, or 0 for all."""
         values = [F.expr(f"double({name})") for name in self.features]
         for number, in_pass in enumerate(self._passes()):
-            sums = self._scorer(self.nodes.where(in_pass))(wanted, *values)
+            if in_pass not in self._scorers:
+                self._scorers[in_pass] = self._scorer(self.nodes.where(in_pass))
+            sums = self._scorers[in_pass](wanted, *values)
             if number:
                 rows = materialize(rows).withColumn("_more", sums)
                 sums = F.expr("zip_with(_sums, _more, (earlier, more) -> earlier + more)")

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from somasift.config import ForestSettings
 from somasift.errors import CheckError, InputError
-from somasift.session import map_jobs
+from somasift.session import map_jobs, run_together
+from somasift.sources.scratch import checkpoint
 
+FEWEST_ROWS_PER_TASK = 800
 MOST_ROWS_PER_TASK = 250_000
+PASSES_PER_CHECKPOINT = 12
 
 # Declaring both classes lets rows of only one class train, and saves MLlib a pass to count them.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -37,62 +40,91 @@ class Forest(NamedTuple):
         shares = zip(self.features, self.model.featureImportances.toArray().tolist())
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
+    def ranking(self) -> list[str]:
+        """The features in the order of their `importances`."""
+        return [name for name, _ in self.importances()]
+
 
 def decide(probability: str) -> Column:
     """A forest's vote: 1 above one half, and 0 at exactly one half."""
     return F.expr(f"int({probability} > 0.5D)")
 
 
+class TrainingSet:
+    """Rows without gaps, laid out once for all the forests that are fitted on them or on a part.
+
+    MLlib draws its bootstrap samples per partition. Rows are therefore placed and ordered by their
+    values and checkpointed, so that one seed gives one forest, whatever the input order or the
+    cluster, and a partition draws the same rows again after an executor is lost. Having similar
+    rows next to each other also makes the tree walks markedly faster.
+
+    `keep` names the columns by which `fit` can choose a part.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Sequence[str],
+        label: str,
+        keep: Sequence[str] = (),
+        forests_at_once: int = 1,
+    ) -> None:
+        self.features = tuple(features)
+        self._label = label
+        values = [label, *reversed(features)]
+        # Copies of a row must not all land in one task, so they become a weight instead.
+        weighted = rows.groupBy(*values, *keep).agg(F.expr("double(count(*)) AS weight"))
+        placed = weighted.repartition(_partitions(rows.count(), forests_at_once), *values)
+        self._rows = checkpoint(placed.sortWithinPartitions(*values, *keep))
+
+    def fit(
+        self,
+        settings: ForestSettings = ForestSettings(),
+        where: str = "true",
+        features: Sequence[str] | None = None,
+    ) -> Forest:
+        """Fit a forest on the rows that meet `where`, with all features or only some."""
+        features = tuple(features or self.features)
+        rows = self._rows.where(where)
+        if rows.isEmpty():
+            raise InputError(f"there are no rows to train on where {where}")
+        learner = RandomForestClassifier(
+            numTrees=settings.n_trees,
+            maxDepth=settings.max_depth,
+            minInfoGain=settings.min_gain,
+            maxBins=settings.max_bins,
+            seed=settings.seed,
+            featureSubsetStrategy=str(math.isqrt(len(features))),
+            weightCol="weight",
+            cacheNodeIds=True,
+            checkpointInterval=PASSES_PER_CHECKPOINT,
+        )
+        label = F.col(self._label).cast("double").alias("label", metadata=_TWO_CLASSES)
+        model = learner.fit(rows.select(_vector(features).alias("features"), label, "weight"))
+        return Forest(model, features, settings)
+
+
 def train_forest(
     rows: DataFrame,
     features: Sequence[str],
     label: str,
     settings: ForestSettings = ForestSettings(),
 ) -> Forest:
-    """Fit a forest on all of `rows`, which have no gaps and are read twice.
-
-    MLlib draws its bootstrap samples per partition. Rows are therefore placed and ordered by their
-    values, so that one seed gives one forest, whatever the input order or the cluster, and a
-    partition that is rebuilt after an executor is lost draws the same rows again. Having similar
-    rows next to each other also makes the tree walks markedly faster.
-    """
-    n_rows = rows.count()
-    if not n_rows:
-        raise InputError("there are no rows to train on")
-    # Copies of a row must not all land in one task, so they become a weight instead.
-    weighted = rows.groupBy(label, *features).agg(F.expr("double(count(*)) AS weight"))
-    training = (
-        weighted.repartition(_training_partitions(n_rows), label, *features)
-        .sortWithinPartitions(label, *reversed(features))
-        .select(
-            _vector(features).alias("features"),
-            F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES),
-            "weight",
-        )
-    )
-    learner = RandomForestClassifier(
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        minInfoGain=settings.min_gain,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-        featureSubsetStrategy=str(math.isqrt(len(features))),
-        weightCol="weight",
-        cacheNodeIds=True,
-    )
-    return Forest(learner.fit(training), tuple(features), settings)
+    """Fit one forest on all of `rows`."""
+    return TrainingSet(rows, features, label).fit(settings)
 
 
 def train_fold_forests(
     folded: DataFrame, k: int, features: Sequence[str], label: str, settings: ForestSettings
 ) -> list[Forest]:
     """For each `fold` from 1 to `k`, a forest fitted on the rows of all other folds."""
-    check_folds(folded)
-    return map_jobs(
-        folded.sparkSession,
-        lambda fold: train_forest(folded.where(f"fold <> {fold}"), features, label, settings),
-        range(1, k + 1),
+    spark = folded.sparkSession
+    rows, _ = run_together(
+        spark,
+        lambda: TrainingSet(folded, features, label, keep=["fold"], forests_at_once=k),
+        lambda: check_folds(folded),
     )
+    return map_jobs(spark, lambda fold: rows.fit(settings, f"fold <> {fold}"), range(1, k + 1))
 
 
 def check_folds(folded: DataFrame) -> None:
@@ -103,9 +135,10 @@ def check_folds(folded: DataFrame) -> None:
         raise CheckError(f"sample {divided.sample_id} is on both sides of a fold")
 
 
-def _training_partitions(n_rows: int) -> int:
+def _partitions(n_rows: int, forests_at_once: int) -> int:
     """Every task sends a histogram per tree node, so small tables are better off with few."""
-    return max(math.ceil(math.sqrt(n_rows / 4000)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    worthwhile = math.isqrt(n_rows // (FEWEST_ROWS_PER_TASK * forests_at_once))
+    return 1 + max(worthwhile, n_rows // MOST_ROWS_PER_TASK)
 
 
 def _vector(features: Sequence[str]) -> Column:

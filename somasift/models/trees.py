@@ -3,13 +3,16 @@
 This module needs only NumPy and is shipped by value, so executors do not need the library.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
-# Up to this size, testing every node on all rows is faster than following each row's own path.
-SMALL_TREE_NODES = 600
+# Up to this size a leaf's number fits a byte, and testing every node on all rows at once is faster
+# than following each row's own path.
+SMALL_TREE_NODES = 511
+REMEMBERED_TESTS = 1024
 
 
 class Tree(NamedTuple):
@@ -24,22 +27,33 @@ class Tree(NamedTuple):
 
 def sum_of_leaves(trees: Sequence[Sequence[np.ndarray]], values: np.ndarray) -> np.ndarray:
     """For each column of `values` (features by rows), the sum of the leaves that it reaches."""
+
+    # The trees of a forest repeat the same few hundred tests.
+    @lru_cache(REMEMBERED_TESTS)
+    def passes(feature: int, threshold: float) -> np.ndarray:
+        return -(values[feature] <= threshold).view(np.uint8)
+
     total = np.zeros(values.shape[1])
     for tree in map(Tree._make, trees):
-        reach = _test_every_node if len(tree.feature) <= SMALL_TREE_NODES else _follow_paths
-        total += tree.p_somatic.take(reach(tree, values))
+        is_small = len(tree.feature) <= SMALL_TREE_NODES
+        total += _test_every_node(tree, passes) if is_small else _follow_paths(tree, values)
     return total
 
 
-def _test_every_node(tree: Tree, values: np.ndarray) -> np.ndarray:
-    """From the bottom up, the leaf that each row would reach from each node."""
-    reached = dict(enumerate(np.arange(len(tree.feature), dtype=np.uint16)))
-    for node in np.flatnonzero(tree.feature >= 0)[::-1]:
-        goes_left = values[tree.feature[node]] <= tree.threshold[node]
-        left, right = reached.pop(tree.left[node]), reached.pop(tree.right[node])
-        # This is `np.where(goes_left, left, right)` without its unpredictable branch.
-        reached[node] = right ^ (goes_left * (left ^ right))
-    return reached[0]
+def _test_every_node(tree: Tree, passes: Callable[[int, float], np.ndarray]) -> np.ndarray:
+    """Work out from the bottom up which leaf each row would reach from each node.
+
+    `passes` sets all bits of a row's byte if the row goes left, so choosing needs no branch.
+    """
+    leaves, splits = np.flatnonzero(tree.feature < 0), np.flatnonzero(tree.feature >= 0)[::-1]
+    reached = {node: leaf_no for leaf_no, node in enumerate(leaves.tolist())}
+    columns = (tree.feature, tree.threshold, tree.left, tree.right)
+    for node, feature, threshold, left, right in zip(
+        splits.tolist(), *(column[splits].tolist() for column in columns)
+    ):
+        if_left, if_right = reached.pop(left), reached.pop(right)
+        reached[node] = if_right ^ (passes(feature, threshold) & (if_left ^ if_right))
+    return tree.p_somatic[leaves].take(reached[0])
 
 
 def _follow_paths(tree: Tree, values: np.ndarray) -> np.ndarray:
@@ -51,4 +65,4 @@ def _follow_paths(tree: Tree, values: np.ndarray) -> np.ndarray:
         goes_left = values[tree.feature[node], rows] <= tree.threshold[node]
         reached[rows] = node = np.where(goes_left, tree.left[node], tree.right[node])
         rows = rows[tree.feature[node] >= 0]
-    return reached
+    return tree.p_somatic[reached]

@@ -81,9 +81,11 @@ def site_annotations(vcf: DataFrame, headers: DataFrame) -> DataFrame:
     return flag_noncoding(fields)
 
 
-def join_annotations(rows: DataFrame, annotations: DataFrame) -> DataFrame:
+def join_annotations(
+    rows: DataFrame, annotations: DataFrame, scout: DataFrame | None = None
+) -> DataFrame:
     """Add each row's `site_annotations`: null fields and flag 0 for a site without one."""
-    return join_lookup(rows, annotations, SITE).fillna(0, [NONCODING_FLAG])
+    return join_lookup(rows, annotations, SITE, scout=scout).fillna(0, [NONCODING_FLAG])
 
 
 def annotate_gene_overlap(sites: DataFrame, regions: DataFrame) -> DataFrame:

@@ -97,9 +97,9 @@ def distinct_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select(*columns).distinct()
 
 
-def clean_calls(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The standardized calls that pass the filters, each once within its group `by`."""
-    return distinct_rows(passing_calls(calls), [*by, *CALL_COLUMNS])
+def clean_calls(calls: DataFrame) -> DataFrame:
+    """The standardized calls that pass the filters, each once."""
+    return distinct_rows(passing_calls(calls), CALL_COLUMNS)
 
 
 def curated_keys(maf: DataFrame, *extra: str) -> DataFrame:
@@ -112,10 +112,15 @@ def curated_keys(maf: DataFrame, *extra: str) -> DataFrame:
     ).where("chrom IS NOT NULL AND pos IS NOT NULL AND sample_id IS NOT NULL")
 
 
-def label_curated_calls(calls: DataFrame, curated: DataFrame) -> DataFrame:
-    """Add the label: 1 where the sample has a curated mutation at the call's locus, else 0."""
+def label_curated_calls(
+    calls: DataFrame, curated: DataFrame, scout: DataFrame | None = None
+) -> DataFrame:
+    """Add the label: 1 where the sample has a curated mutation at the call's locus, else 0.
+
+    For `scout`, see `join_lookup`.
+    """
     accepted = distinct_rows(curated, SAMPLE_LOCUS).withColumn(LABEL, F.lit(1))
-    labelled = join_lookup(calls, accepted, SAMPLE_LOCUS)
+    labelled = join_lookup(calls, accepted, SAMPLE_LOCUS, scout=scout)
     return labelled.selectExpr(*calls.columns, f"coalesce({LABEL}, 0) AS {LABEL}")
 
 

@@ -11,7 +11,7 @@ from somasift.errors import InputError
 from somasift.functions.numbers import nan_to_null
 from somasift.operators.annotation import join_annotations
 from somasift.operators.cleaning import distinct_sites
-from somasift.operators.joins import join_lookup
+from somasift.operators.joins import join_lookup, join_per_group
 from somasift.operators.panel import lookup_panel_histogram, with_panel_scores
 from somasift.operators.population import join_population_af
 from somasift.schemas import (
@@ -34,19 +34,24 @@ class Resources(NamedTuple):
     panel_bins: DataFrame
 
 
-def join_resources(rows: DataFrame, resources: Resources) -> DataFrame:
+def join_resources(
+    rows: DataFrame, resources: Resources, scout: DataFrame | None = None
+) -> DataFrame:
     """Add all that the resources know about each row's variant. No gap is filled."""
-    with_frequencies = join_population_af(rows, resources.frequencies)
-    annotated = join_annotations(with_frequencies, resources.annotations)
-    return lookup_panel_histogram(annotated, resources.panel_bins)
+    with_frequencies = join_population_af(rows, resources.frequencies, scout)
+    annotated = join_annotations(with_frequencies, resources.annotations, scout)
+    return lookup_panel_histogram(annotated, resources.panel_bins, scout)
 
 
-def attach_evidence(calls: DataFrame, evidence: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach_evidence(
+    calls: DataFrame, evidence: DataFrame, by: Sequence[str] = (), scout: DataFrame | None = None
+) -> DataFrame:
     """Give calls the `join_resources` columns of their site, and their own panel scores.
 
     Sites are far fewer than calls, so the three lookups run on sites and the calls are joined once.
     """
-    return with_panel_scores(join_lookup(calls, evidence.drop("ref", "n_calls"), [*by, *SITE]))
+    by_site = evidence.drop("ref", "n_calls")
+    return with_panel_scores(join_lookup(calls, by_site, [*by, *SITE], scout=scout))
 
 
 def fill_frequencies(sites: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def fill_frequencies(sites: DataFrame) -> DataFrame:
 def enrich_calls(labelled: DataFrame, resources: Resources) -> DataFrame:
     """Every labelled call with filled frequencies, annotation fields and panel evidence."""
     evidence = fill_frequencies(join_resources(distinct_sites(labelled), resources))
-    return attach_evidence(labelled, evidence).select(*ENRICHED_COLUMNS)
+    return attach_evidence(labelled, evidence, scout=labelled).select(*ENRICHED_COLUMNS)
 
 
 def project_model_features(
@@ -108,7 +113,8 @@ def column_means(
     def mean(name: str) -> Column:
         value = f"nanvl({name}, NULL)"
         weighted = f"sum({value} * n_calls) / sum(nvl2({value}, n_calls, NULL))"
-        return F.expr(f"coalesce({weighted if name in per_call else f'avg({value})'}, 0D) AS {name}")
+        chosen = weighted if name in per_call else f"avg({value})"
+        return F.expr(f"coalesce({chosen}, 0D) AS {name}")
 
     return rows.groupBy(*by).agg(*map(mean, columns))
 
@@ -118,13 +124,13 @@ def fill_missing(rows: DataFrame, means: DataFrame, by: Sequence[str] = ()) -> D
     if not by:
         return fill_constants(rows, means.first().asDict())
     columns = [name for name in means.columns if name not in by]
-    joined = join_lookup(rows, means.select(*by, F.struct(*columns).alias("means")), by)
+    joined = join_per_group(rows, means.select(*by, F.struct(*columns).alias("means")), by)
     return _fill(joined, rows.columns, {name: f"means.{name}" for name in columns})
 
 
 def fill_constants(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
     """Replace null and NaN by one value per column."""
-    return _fill(rows, rows.columns, {name: f"double('{value!r}')" for name, value in values.items()})
+    return _fill(rows, rows.columns, {name: f"{value}D" for name, value in values.items()})
 
 
 def impute_column_means(

@@ -1,30 +1,81 @@
-"""The join used wherever many rows can share one key."""
+"""The joins used wherever many rows can share one key.
+
+Inherited variants recur in most samples and one sample may dwarf the rest, so a single key can hold
+much of a table. There is no broadcast hint here: Spark broadcasts a side only if it is small.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somasift.sources.scratch import materialize
+
+# Hot keys are looked for in this share of the rows, and the hottest this many are salted.
+SCOUTED_SHARE = 0.01
+MOST_SALTED_KEYS = 100
+
 _KEY_HASH = "_key_hash"
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    scout: DataFrame | None = None,
 ) -> DataFrame:
-    """Equi-join in a form whose hot keys adaptive execution can always split.
+    """A left, inner, semi or anti join in which no hot key of `rows` ends up in one task.
 
-    Inherited variants recur in most samples and one sample may dwarf the rest, so one key can
-    hold much of `rows`. Spark splits such a partition only if both sides come straight from a
-    shuffle and nothing downstream relies on the join's partitioning. Neither holds when `lookup`
-    was just aggregated by the keys, or when the result is. Joining on a hash of the keys as well
-    gives the join a partitioning of its own, so both always hold. The hash also leads the sort,
-    where it decides nearly every comparison; a contig name would decide almost none.
+    `scout` is a table that is cheap to scan and has its keys in about the same proportions as
+    `rows`, often `rows` itself. The keys that are hot there are salted: their rows are spread over
+    all partitions, and their few lookup rows are copied to each.
 
-    There is no broadcast hint: Spark broadcasts a side only if it measures it as small.
+    Any other skew is left to adaptive execution. It splits a partition only if both sides come
+    straight from a shuffle and nothing downstream relies on the join's partitioning. Neither holds
+    when `lookup` was just aggregated by the keys, or when the result is. Joining on a hash of the
+    keys as well gives the join a partitioning of its own, so both always hold. The hash also leads
+    the sort, where it decides nearly every comparison; a contig name would decide almost none.
     """
     key_types = [(rows.schema[key].dataType, lookup.schema[key].dataType) for key in keys]
     if any(ours != theirs for ours, theirs in key_types):
         raise TypeError(f"the keys {list(keys)} differ in type between the sides: {key_types}")
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn(_KEY_HASH, key_hash), lookup.withColumn(_KEY_HASH, key_hash)
-    return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    left = right = key_hash = f"xxhash64({', '.join(keys)})"
+    if scout is not None and _is_large(scout) and _is_large(lookup):
+        n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if hot := _hot_hashes(scout, key_hash, n_salts):
+            is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
+            # A task that is run again has the same partition number, so it salts the same way.
+            left = f"{key_hash} ^ if({is_hot}, spark_partition_id() % {n_salts}, 0)"
+            salts = F.expr(f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0)))")
+            lookup, right = lookup.withColumn(_KEY_HASH, salts), f"{key_hash} ^ {_KEY_HASH}"
+    hashed = rows.withColumn(_KEY_HASH, F.expr(left))
+    joined = hashed.join(lookup.withColumn(_KEY_HASH, F.expr(right)), [_KEY_HASH, *keys], how)
+    return joined.drop(_KEY_HASH)
+
+
+def join_per_group(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`join_lookup` for cheaply scanned rows and a lookup with one row per sample, file or type.
+
+    Such a lookup is usually small, but the planner takes it to be as large as the table that it
+    came from, and would shuffle `rows` before finding out. Stored, it shows its true size.
+    """
+    measured = materialize(lookup) if _is_large(lookup) else lookup
+    return join_lookup(rows, measured, keys, how, scout=rows)
+
+
+def _is_large(table: DataFrame) -> bool:
+    """Whether the planner takes the table to be too large to broadcast."""
+    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return size > table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_hashes(scout: DataFrame, key_hash: str, n_partitions: int) -> list[int]:
+    """The hashes of the keys that each hold more than half a partition's fair share of rows."""
+    hashes = scout.selectExpr(f"{key_hash} AS hash").sample(SCOUTED_SHARE, seed=0)
+    top = hashes.rollup("hash").count().orderBy(F.desc("count")).take(MOST_SALTED_KEYS + 1)
+    counts = dict(map(tuple, top))
+    total = counts.pop(None, 0)
+    return [value for value, count in counts.items() if 2 * count * n_partitions > total]

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somasift.functions.numbers import ratio_or_zero
 from somasift.operators.joins import join_lookup
 from somasift.operators.ordering import number_rows, running_totals
 from somasift.schemas import LABEL
+from somasift.sources.tables import literal_rows
 
 CONFUSION_COUNTS = ("n_rows", "n_positive", "tp", "fp", "fn", "tn")
 SCORES = ("precision", "recall")
@@ -52,11 +53,6 @@ def pool_sample_scores(sample_scores: DataFrame, by: Sequence[str]) -> DataFrame
     return with_scores(sample_scores.groupBy(*by).agg(F.expr("count(*) AS n_samples"), *sums))
 
 
-def f1_score() -> Column:
-    """The harmonic mean of precision and recall, from confusion counts."""
-    return ratio_or_zero("2 * tp", "tp + fp + n_positive").alias("f1")
-
-
 def score_distribution(sample_scores: DataFrame) -> DataFrame:
     """The mean and the numbers of a box plot, for precision and for recall.
 
@@ -135,7 +131,7 @@ def feature_separation(rows: DataFrame, features: Sequence[str], label: str) ->
         F.expr("sum(CAST(somatic AS decimal(18)) * (2 * others_before + other)) AS half_points"),
         F.expr("CAST(min(others_before) AS decimal(18)) AS of_earlier_features"),
     )
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
+    names = literal_rows(rows.sparkSession, "feature string", zip(features))
     return names.join(totals, "feature", "left").selectExpr(
         "feature",
         "coalesce(n_somatic, 0) AS n_somatic",

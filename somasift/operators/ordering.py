@@ -70,7 +70,8 @@ def rank_genomic(calls: DataFrame) -> DataFrame:
     ranks = earlier.selectExpr(
         *locus, "calls_before + 1 AS call_rank", "loci_before + 1 AS locus_rank"
     )
-    return join_lookup(numbered, ranks, locus).select(*numbered.columns, "call_rank", "locus_rank")
+    ranked = join_lookup(numbered, ranks, locus, scout=numbered)
+    return ranked.select(*numbered.columns, "call_rank", "locus_rank")
 
 
 def _place(rows: DataFrame, order: Order) -> DataFrame:
@@ -80,6 +81,8 @@ def _place(rows: DataFrame, order: Order) -> DataFrame:
 
 def _partition_offsets(placed: DataFrame, weights: Sequence[str]) -> list[str]:
     """For each weight, an expression for its sum over all partitions before the row's own."""
+    if len(placed.inputFiles()) <= 1:
+        return ["0L"] * len(weights)
     sums = [F.expr(f"sum({weight})") for weight in weights]
     totals = {row[0]: row[1:] for row in placed.groupBy(F.expr(_PARTITION)).agg(*sums).collect()}
     nothing = (0,) * len(weights)

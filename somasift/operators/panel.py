@@ -84,9 +84,11 @@ def bins_by_locus(histogram: DataFrame) -> DataFrame:
     return with_contig_names(histogram.groupBy("chrom_no", "pos").agg(*columns))
 
 
-def lookup_panel_histogram(rows: DataFrame, panel_bins: DataFrame) -> DataFrame:
+def lookup_panel_histogram(
+    rows: DataFrame, panel_bins: DataFrame, scout: DataFrame | None = None
+) -> DataFrame:
     """Add `bins_by_locus`; a locus that a panel lacks gets nulls there."""
-    return join_lookup(rows, panel_bins, LOCUS)
+    return join_lookup(rows, panel_bins, LOCUS, scout=scout)
 
 
 def with_likelihoods(
@@ -122,9 +124,11 @@ def with_panel_scores(rows: DataFrame, counts: tuple[str, str] = NORMAL_COUNTS)
     return with_likelihoods(rows, {PANEL_SCORE[p]: PANEL_BINS[p] for p in PANELS}, counts)
 
 
-def join_panel_features(calls: DataFrame, panel_bins: DataFrame) -> DataFrame:
+def join_panel_features(
+    calls: DataFrame, panel_bins: DataFrame, scout: DataFrame | None = None
+) -> DataFrame:
     """Add the eight bins and the score of both panels to every call."""
-    return with_panel_scores(lookup_panel_histogram(calls, panel_bins))
+    return with_panel_scores(lookup_panel_histogram(calls, panel_bins, scout))
 
 
 def score_panel_likelihood(calls: DataFrame, panel_bins: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def population_records(vcf: DataFrame) -> DataFrame:
 
 def intersect_population_sites(records: DataFrame, sites: DataFrame) -> DataFrame:
     """The records that equal a site in contig, position, ref and the whole alt."""
-    return join_lookup(records, sites.select(*VARIANT), VARIANT, "left_semi")
+    return join_lookup(records, sites.select(*VARIANT), VARIANT, "left_semi", scout=records)
 
 
 def pivot_info_fields(records: DataFrame, keys: Sequence[str] = PIVOTED_KEYS) -> DataFrame:
@@ -96,24 +96,24 @@ def extract_population_af(
     )
 
 
-def frequencies_by_variant(records: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
+def frequencies_by_variant(records: DataFrame) -> DataFrame:
     """One row per variant with `<source>_af` and the flag `<source>`, so one join serves all.
 
     INFO is reduced to two numbers before the shuffle.
     """
     columns = [
         F.expr(f"max(CASE WHEN source = '{source}' THEN {value} END) AS {name}")
-        for source in sources
+        for source in SOURCES
         for value, name in (("af", f"{source}_af"), ("present", source))
     ]
     return record_frequencies(records).groupBy(*VARIANT).agg(*columns)
 
 
 def join_population_af(
-    rows: DataFrame, frequencies: DataFrame, sources: Sequence[str] = SOURCES
+    rows: DataFrame, frequencies: DataFrame, scout: DataFrame | None = None
 ) -> DataFrame:
     """Add `frequencies_by_variant`. Without a match the flags are 0 and the frequencies null."""
-    return join_lookup(rows, frequencies, VARIANT).fillna(0, list(sources))
+    return join_lookup(rows, frequencies, VARIANT, scout=scout).fillna(0, list(SOURCES))
 
 
 def catalog_alleles(records: DataFrame) -> DataFrame:

@@ -85,7 +85,10 @@ def transcript_exons(regions: DataFrame) -> DataFrame:
         F.expr("min(exons_before) AS first_exon"),
         F.expr("max(exons_before) AS last_exon"),
     )
-    five, three = (F.min(F.when(F.col("variant_class") == f"{n}'UTR", F.col("start_pos"))) for n in (5, 3))
+    five, three = (
+        F.min(F.when(F.col("variant_class") == end, F.col("start_pos")))
+        for end in ("5'UTR", "3'UTR")
+    )
     strands = regions.groupBy("gene", "chrom").agg(
         F.when(three < five, "-").otherwise("+").alias("strand")
     )

@@ -64,7 +64,7 @@ def refilter_calls(voted: DataFrame, annotations: DataFrame, limits: FilterLimit
     Of a sample's several rows at one site, the one that gets furthest counts.
     """
     rules = limits.rules()
-    annotated = join_annotations(voted.drop(NONCODING_FLAG), annotations)
+    annotated = join_annotations(voted.drop(NONCODING_FLAG), annotations, scout=voted)
     failures = " ".join(f"WHEN {removes} THEN {n}" for n, removes in enumerate(rules.values()))
     calls = (
         flag_noncoding(annotated, ignore_case=True)
@@ -75,7 +75,8 @@ def refilter_calls(voted: DataFrame, annotations: DataFrame, limits: FilterLimit
         )
     )
     removed_by = F.get(F.lit(list(rules)), "n_passed").alias("removed_by")
-    return calls.select(*VARIANT, "sample_id", LABEL, "gene", "variant_class", "n_passed", removed_by)
+    described = (*VARIANT, "sample_id", LABEL, "gene", "variant_class")
+    return calls.select(*described, "n_passed", removed_by)
 
 
 def filter_report(calls: DataFrame, limits: FilterLimits) -> DataFrame:

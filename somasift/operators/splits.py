@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from somasift.errors import CheckError, InputError
 from somasift.functions.contigs import contig_name, contig_number
 from somasift.operators.cleaning import is_noise
-from somasift.operators.joins import join_lookup
+from somasift.operators.joins import join_per_group
 from somasift.operators.ordering import number_rows
 from somasift.schemas import LABEL
 from somasift.sources.scratch import materialize
@@ -27,14 +27,21 @@ def draw_training_samples(rows: DataFrame, n: int, seed: int) -> DataFrame:
     return drawn
 
 
+def rows_of_samples(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of the chosen samples."""
+    found = join_per_group(rows, chosen.select("sample_id"), ["sample_id"], "left_semi")
+    return found.select(*rows.columns)
+
+
+def rows_of_other_samples(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of all samples but the chosen ones."""
+    found = join_per_group(rows, chosen.select("sample_id"), ["sample_id"], "left_anti")
+    return found.select(*rows.columns)
+
+
 def split_by_sample(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the chosen samples, and the rows of all others."""
-    names = chosen.select("sample_id")
-    inside, outside = (
-        join_lookup(rows, names, ["sample_id"], how).select(*rows.columns)
-        for how in ("left_semi", "left_anti")
-    )
-    return inside, outside
+    return rows_of_samples(rows, chosen), rows_of_other_samples(rows, chosen)
 
 
 def holdout_samples(rows: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -105,4 +112,4 @@ def assign_sample_folds(rows: DataFrame, k: int = 5) -> DataFrame:
 
 def join_folds(rows: DataFrame, folds: DataFrame) -> DataFrame:
     """Add to every row the `fold` of its sample."""
-    return join_lookup(rows, folds.select("sample_id", "fold"), ["sample_id"])
+    return join_per_group(rows, folds.select("sample_id", "fold"), ["sample_id"])

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from somasift.config import TrainingConfig
-from somasift.models.ensemble import Ensemble
 from somasift.operators import (
     calling,
     cleaning,
@@ -19,7 +18,7 @@ from somasift.operators import (
     splits,
 )
 from somasift.plans import stages
-from somasift.plans.cohort import SAVED_MODELS, TEST_SET, VALIDATION_SETS, Cohort
+from somasift.plans.cohort import SAVED_MODELS, Cohort
 from somasift.schemas import FEATURES, MATRIX_LABEL
 from somasift.session import run_together
 from somasift.sources import reports
@@ -129,7 +128,7 @@ def predict_saved_ensemble(
     Rows with a missing feature are published as `unscored_rows`, and their number is logged.
     """
     cohort = Cohort(spark, data)
-    matrix, complete = cohort.matrix, features.is_complete(FEATURES)
+    matrix, complete = cohort.ready.rows, features.is_complete(FEATURES)
     unscored = Workspace(spark, out_dir)["unscored_rows"]
     voted, n_unscored = run_together(
         spark,
@@ -148,7 +147,7 @@ def fold_confusion_matrix(
     Publishes `set_scores`.
     """
     cohort = Cohort(spark, data)
-    scores = store_set_scores(cohort, cohort.saved_ensemble(), Workspace(spark, out_dir))
+    scores = cohort.ready.store_scores(cohort.saved_ensemble(), Workspace(spark, out_dir))
     return scores.drop("n_positive")
 
 
@@ -181,21 +180,3 @@ def score_samples(cohort: Cohort) -> DataFrame:
     rows = cleaning.drop_training_noise(table)
     folded = splits.join_folds(rows, splits.assign_sample_folds(rows, ensemble.n_models))
     return metrics.precision_recall(ensemble.predict_by(folded, "fold"), ["fold", "sample_id"])
-
-
-def predict_validation_sets(cohort: Cohort, ensemble: Ensemble) -> DataFrame:
-    """Predict the complete rows of ready validation set i by forest i."""
-    own_forest = f"int(substring(set_name, {len(VALIDATION_SETS) + 1}))"
-    return ensemble.predict_by(cohort.complete_rows(VALIDATION_SETS), own_forest)
-
-
-def store_set_scores(cohort: Cohort, ensemble: Ensemble, workspace: Workspace) -> DataFrame:
-    """Score the validation sets and the vote on the test set, as `scores` and the CSV `report`."""
-    columns = ["set_name", MATRIX_LABEL, "pred"]
-    validated = predict_validation_sets(cohort, ensemble).select(*columns)
-    predicted = validated.union(ensemble.vote(cohort.complete_rows(TEST_SET)).select(*columns))
-    with workspace["set_scores"].publish() as folder:
-        scores = metrics.precision_recall(predicted, ["set_name"], MATRIX_LABEL)
-        stored = write_table(scores.orderBy("set_name"), folder / "scores")
-        write_delimited(stored, folder / "report")
-    return stored

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from somasift.models.ensemble import Ensemble
 from somasift.operators import annotation, cleaning, features, panel, population
-from somasift.schemas import FEATURES
+from somasift.plans.ready_sets import ReadySets
+from somasift.schemas import CALL_COLUMNS, FEATURES
 from somasift.session import run_together
 from somasift.sources.tables import Tables
 
@@ -16,11 +17,6 @@ RESOURCE_INPUTS = ("population_vcf", "annotated_vcf", "vcf_headers", "panel_hist
 
 SAVED_MODELS = 5
 
-# How the names of ready feature sets begin: train_1, val_1, train_2, val_2, ... and test.
-TRAINING_SETS = "train_"
-VALIDATION_SETS = "val_"
-TEST_SET = "test"
-
 
 class Cohort(Tables):
     """The input tables and what follows from them. Only the inputs that are used are opened."""
@@ -45,7 +41,12 @@ class Cohort(Tables):
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return cleaning.label_curated_calls(self.clean, self.curated)
+        return cleaning.label_curated_calls(self.clean, self.curated, scout=self.passing)
+
+    @cached_property
+    def labelled_with_copies(self) -> DataFrame:
+        """Saves the deduplication for jobs that count only distinct values."""
+        return cleaning.label_curated_calls(self.passing, self.curated, scout=self.passing)
 
     @cached_property
     def sites(self) -> DataFrame:
@@ -85,11 +86,15 @@ class Cohort(Tables):
         Sites come straight from the filtered calls and no mean is needed yet, so the lookups run
         beside deduplication and labelling, in one Spark query.
         """
-        calls = self.calls if calls is None else calls
-        labelled = cleaning.label_curated_calls(cleaning.clean_calls(calls, by), self.curated)
-        sites = cleaning.distinct_sites(cleaning.passing_calls(calls), by)
-        evidence = features.join_resources(sites, self.resources)
-        enriched = features.attach_evidence(labelled, evidence, by)
+        all_calls, curated, resources = run_together(
+            self.spark, lambda: self.calls, lambda: self.curated, lambda: self.resources
+        )
+        calls = all_calls if calls is None else calls
+        passing = cleaning.passing_calls(calls)
+        clean = cleaning.distinct_rows(passing, [*by, *CALL_COLUMNS])
+        labelled = cleaning.label_curated_calls(clean, curated, scout=passing)
+        evidence = features.join_resources(cleaning.distinct_sites(passing, by), resources)
+        enriched = features.attach_evidence(labelled, evidence, by, scout=passing)
         return features.distinct_model_rows(enriched, feature_names, by)
 
     def model_table(self, feature_names: Sequence[str] = FEATURES) -> DataFrame:
@@ -97,20 +102,8 @@ class Cohort(Tables):
         return features.fill_model_rows(self.model_rows(feature_names), feature_names)
 
     @cached_property
-    def matrix(self) -> DataFrame:
-        """The ready feature rows under the current names."""
-        return features.current_feature_names(self["feature_matrix"])
-
-    def complete_rows(self, set_prefix: str = "") -> DataFrame:
-        """The ready rows that have all features and a label, from sets whose name starts so."""
-        in_sets = self.matrix.where(f"startswith(set_name, '{set_prefix}')")
-        return in_sets.where(features.is_complete())
-
-    @cached_property
-    def training_means(self) -> DataFrame:
-        """The mean of each feature over the ready training sets."""
-        training = self.matrix.where(f"startswith(set_name, '{TRAINING_SETS}')")
-        return features.column_means(training, FEATURES)
+    def ready(self) -> ReadySets:
+        return ReadySets(features.current_feature_names(self["feature_matrix"]))
 
     def saved_ensemble(self, n_models: int = SAVED_MODELS) -> Ensemble:
         return Ensemble(self["saved_forests"], n_models=n_models)

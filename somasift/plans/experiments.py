@@ -13,11 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from somasift.config import ForestSettings, TrainingConfig
-from somasift.models.forest import Forest, train_forest
+from somasift.models.forest import Forest, TrainingSet
 from somasift.operators import cleaning, metrics, ordering, splits
-from somasift.operators.joins import join_lookup
-from somasift.plans.cohort import TRAINING_SETS, VALIDATION_SETS, Cohort
-from somasift.plans.training import store_forests, train_presplit_forests
+from somasift.operators.joins import join_per_group
+from somasift.plans.cohort import Cohort
+from somasift.plans.ready_sets import TRAINING, VALIDATION
+from somasift.plans.training import store_forests
 from somasift.schemas import (
     LABEL,
     MATRIX_LABEL,
@@ -29,8 +30,7 @@ from somasift.schemas import (
 )
 from somasift.session import map_jobs
 from somasift.sources.outputs import Workspace
-from somasift.sources.scratch import materialize
-from somasift.sources.tables import DataLocation
+from somasift.sources.tables import DataLocation, literal_rows
 
 # The features that each resource contributes.
 FEATURE_GROUPS = {
@@ -67,16 +67,17 @@ def forest_feature_importance(
     spark: SparkSession, data: DataLocation, config: TrainingConfig = TrainingConfig()
 ) -> DataFrame:
     """Rank the features by how much the forest of each ready training set relies on them."""
-    rankings = [f.importances() for f in train_presplit_forests(Cohort(spark, data), config)]
+    rankings = [forest.importances() for forest in Cohort(spark, data).ready.train_forests(config)]
     means = {name: statistics.fmean(dict(r)[name] for r in rankings) for name in config.features}
-    return spark.createDataFrame(
-        [
+    return literal_rows(
+        spark,
+        """model_no int, feature string, importance double, importance_rank int,
+           mean_importance double""",
+        (
             (model_no, name, share, rank, means[name])
             for model_no, ranking in enumerate(rankings, 1)
             for rank, (name, share) in enumerate(ranking, 1)
-        ],
-        """model_no int, feature string, importance double, importance_rank int,
-           mean_importance double""",
+        ),
     )
 
 
@@ -84,16 +85,16 @@ def feature_group_ablation(
     spark: SparkSession, data: DataLocation, config: TrainingConfig = TrainingConfig()
 ) -> DataFrame:
     """Measure what each resource is worth by training on the ready sets without its features."""
-    train, validation = _ready_sets(Cohort(spark, data))
+    train, validation = _ready_sets(Cohort(spark, data), config, len(FEATURE_GROUPS))
 
     def without(group: str) -> tuple:
         kept = [name for name in config.features if name not in FEATURE_GROUPS[group]]
-        forest = train_forest(train, kept, MATRIX_LABEL, config.forest)
+        forest = train.fit(config.forest, features=kept)
         return group, len(kept), *validate(forest, validation, MATRIX_LABEL)
 
     rows = map_jobs(spark, without, FEATURE_GROUPS)
     return metrics.with_scores(
-        spark.createDataFrame(rows, f"left_out string, n_features int, {_COUNTS}")
+        literal_rows(spark, f"left_out string, n_features int, {_COUNTS}", rows)
     )
 
 
@@ -101,16 +102,18 @@ def backward_feature_elimination(
     spark: SparkSession, data: DataLocation, config: TrainingConfig = TrainingConfig()
 ) -> DataFrame:
     """Find a short feature list: refit with the more important half until two are left."""
-    train, validation = _ready_sets(Cohort(spark, data))
-    rows, kept = [], config.features
-    while not rows or len(kept) >= 2:
-        forest = train_forest(train, kept, MATRIX_LABEL, config.forest)
-        ranked = [name for name, _ in forest.importances()]
-        counts = validate(forest, validation, MATRIX_LABEL)
-        rows.append((len(rows) + 1, len(ranked), ",".join(ranked), *counts, counts.f1))
-        kept = ranked[: math.ceil(len(ranked) / 2)]
-    return spark.createDataFrame(
-        rows, f"round_no int, n_features int, features string, {_COUNTS}, f1 double"
+    train, validation = _ready_sets(Cohort(spark, data), config)
+    forests = [train.fit(config.forest)]
+    while len(ranked := forests[-1].ranking()) > 2:
+        forests.append(train.fit(config.forest, features=ranked[: math.ceil(len(ranked) / 2)]))
+    outcomes = map_jobs(spark, lambda forest: validate(forest, validation, MATRIX_LABEL), forests)
+    return literal_rows(
+        spark,
+        f"round_no int, n_features int, features string, {_COUNTS}, f1 double",
+        (
+            (number, len(forest.features), ",".join(forest.ranking()), *counts, counts.f1)
+            for number, (forest, counts) in enumerate(zip(forests, outcomes), 1)
+        ),
     )
 
 
@@ -126,25 +129,26 @@ def tune_forest_settings(
 
     The highest F1 wins, then the fewest trees, then the least depth. Publishes it as `models`.
     """
-    train, validation = _ready_sets(Cohort(spark, data))
     grid = [
         dataclasses.replace(config.forest, n_trees=n_trees, max_depth=depth)
         for n_trees, depth in product(sorted(tree_counts), sorted(depths))
     ]
+    train, validation = _ready_sets(Cohort(spark, data), config, len(grid))
 
     def attempt(settings: ForestSettings) -> tuple[Forest, Counts]:
-        forest = train_forest(train, config.features, MATRIX_LABEL, settings)
+        forest = train.fit(settings)
         return forest, validate(forest, validation, MATRIX_LABEL)
 
     attempts = map_jobs(spark, attempt, grid)
     best, _ = max(attempts, key=lambda attempt: attempt[1].f1)
     store_forests([best], Workspace(spark, out_dir))
-    return spark.createDataFrame(
-        [
+    return literal_rows(
+        spark,
+        f"n_trees int, max_depth int, {_COUNTS}, f1 double, is_best boolean",
+        (
             (forest.settings.n_trees, forest.settings.max_depth, *counts, counts.f1, forest is best)
             for forest, counts in attempts
-        ],
-        f"n_trees int, max_depth int, {_COUNTS}, f1 double, is_best boolean",
+        ),
     )
 
 
@@ -164,20 +168,31 @@ def training_size_curve(
     pool = folds.where(f"fold < {config.n_folds}").select("sample_id")
     drawn = ordering.number_rows(pool, splits.draw_order(config.draw_seed), "draw_no")
     n_drawn = drawn.count()
-    numbered = materialize(join_lookup(rows, drawn, ["sample_id"]))
-    validation = numbered.where("draw_no IS NULL")
     n_samples = {str(size): min(size, n_drawn) for size in sizes} | {"all": n_drawn}
+    cutoffs = f"array({', '.join(map(str, n_samples.values()))})"
+    entries = drawn.selectExpr(
+        "sample_id", f"array_min(filter({cutoffs}, size -> draw_no < size)) AS smallest_set"
+    )
+    placed = join_per_group(rows, entries, ["sample_id"])
+    validation = placed.where("smallest_set IS NULL")
+    train = TrainingSet(
+        placed.where("smallest_set IS NOT NULL"), config.features, LABEL, keep=["smallest_set"]
+    )
 
     def fit_first(size: str) -> tuple:
-        train = numbered.where(f"draw_no < {n_samples[size]}")
-        forest = train_forest(train, config.features, LABEL, config.forest)
+        forest = train.fit(config.forest, f"smallest_set <= {n_samples[size]}")
         return size, n_samples[size], *validate(forest, validation, LABEL)
 
     points = map_jobs(spark, fit_first, n_samples)
     return metrics.with_scores(
-        spark.createDataFrame(points, f"train_size string, n_samples bigint, {_COUNTS}")
+        literal_rows(spark, f"train_size string, n_samples bigint, {_COUNTS}", points)
     )
 
 
-def _ready_sets(cohort: Cohort) -> tuple[DataFrame, DataFrame]:
-    return cohort.complete_rows(TRAINING_SETS), cohort.complete_rows(VALIDATION_SETS)
+def _ready_sets(
+    cohort: Cohort, config: TrainingConfig, n_forests: int = 1
+) -> tuple[TrainingSet, DataFrame]:
+    """All ready training sets together, and all ready validation sets together."""
+    rows = cohort.ready.complete(TRAINING)
+    train = TrainingSet(rows, config.features, MATRIX_LABEL, forests_at_once=n_forests)
+    return train, cohort.ready.complete(VALIDATION)

@@ -17,7 +17,7 @@ from somasift.sources.feature_files import scan_feature_matrix
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import Workspace
 from somasift.sources.paths import SharedPath
-from somasift.sources.tables import DataLocation, Tables, fingerprint_files
+from somasift.sources.tables import DataLocation, Tables, fingerprint_files, literal_rows
 from somasift.sources.text import LATIN_1
 
 
@@ -50,7 +50,8 @@ def import_cohort(
         tables["curated_maf"] = delivery.rows().withColumnsRenamed(names).drop("line_no")
         tables["maf_lines_set_aside"] = delivery.quarantine()
     if databases:
-        tables["population_vcf"] = vcf.scan_vcf(spark, vcf.list_vcfs(SharedPath(spark, databases)))
+        files = vcf.list_vcfs(SharedPath(spark, databases))
+        tables["population_vcf"] = vcf.scan_vcf(spark, files).hint("rebalance", "chrom", "pos")
     if annotated:
         files = vcf.list_vcfs(SharedPath(spark, annotated))
         tables["annotated_vcf"] = vcf.scan_vcf(spark, files, LATIN_1)
@@ -62,7 +63,7 @@ def import_cohort(
         raise ConfigError("no folder to import was given")
     workspace = Workspace(spark, out_dir)
     sizes = map_jobs(spark, lambda name: workspace[name].write(tables[name]).count(), tables)
-    return spark.createDataFrame(list(zip(tables, sizes)), "name string, n_rows bigint")
+    return literal_rows(spark, "name string, n_rows bigint", zip(tables, sizes))
 
 
 def ingest_call_files(
@@ -127,12 +128,14 @@ def ingest_population_vcf(
         raise InputError(f"{folder} holds no population VCF")
 
     def convert(source: str) -> DataFrame:
-        output, tag = resources[f"source-{quote(source)}"], fingerprint_files(spark, files[source])
-        if output.is_current(tag):
-            return output.read()
-        records = population.population_records(vcf.scan_vcf(spark, files[source]))
-        by_contig = vcf.null_empty_fields(records).hint("rebalance", "chrom")
-        return output.write(by_contig, tag, partition_by=["chrom"])
+        def store(tag: str) -> None:
+            records = population.population_records(vcf.scan_vcf(spark, files[source]))
+            by_contig = vcf.null_empty_fields(records).hint("rebalance", "chrom")
+            output.write(by_contig, tag, partition_by=["chrom"])
+
+        output = resources[f"source-{quote(source)}"]
+        output.resume(fingerprint_files(spark, files[source]), store)
+        return output.read()
 
     return cleaning.union_sample_tables(map_jobs(spark, convert, files))
 

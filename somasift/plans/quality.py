@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from somasift.config import TrainingConfig
-from somasift.operators import cleaning, genome, metrics, quality, recurrence, sketches
+from somasift.operators import genome, metrics, quality, recurrence, sketches
 from somasift.plans.cohort import Cohort
 from somasift.schemas import FEATURES, LOCUS, MATRIX_LABEL
 from somasift.sources.scratch import materialize
@@ -57,15 +57,13 @@ def substitution_spectrum(spark: SparkSession, data: DataLocation) -> DataFrame:
 def site_recurrence(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Find sites that recur across samples, to tell hotspots from common variants and noise."""
     cohort = Cohort(spark, data)
-    labelled = cleaning.label_curated_calls(cohort.passing, cohort.curated)
-    return recurrence.recurrent_sites(labelled, cohort.population)
+    return recurrence.recurrent_sites(cohort.labelled_with_copies, cohort.population)
 
 
 def gene_overlap_counts(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Count the sites, samples and curated mutations in each gene; overlapping genes all count."""
     cohort = Cohort(spark, data)
-    labelled = cleaning.label_curated_calls(cohort.passing, cohort.curated)
-    return recurrence.count_calls_in_genes(labelled, cohort["gene_features"])
+    return recurrence.count_calls_in_genes(cohort.labelled_with_copies, cohort["gene_features"])
 
 
 def population_source_overlap(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -82,12 +80,12 @@ def multiallelic_missed_sites(spark: SparkSession, data: DataLocation) -> DataFr
 
 def feature_separation(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Measure how well each feature alone separates somatic from other ready rows."""
-    return metrics.feature_separation(Cohort(spark, data).matrix, FEATURES, MATRIX_LABEL)
+    return metrics.feature_separation(Cohort(spark, data).ready.rows, FEATURES, MATRIX_LABEL)
 
 
 def approx_feature_quantiles(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Profile every feature of the ready rows per class, with approximate quantiles."""
-    return sketches.feature_quantiles(Cohort(spark, data).matrix, FEATURES, MATRIX_LABEL)
+    return sketches.feature_quantiles(Cohort(spark, data).ready.rows, FEATURES, MATRIX_LABEL)
 
 
 def approx_distinct_sites(spark: SparkSession, data: DataLocation) -> DataFrame:

@@ -17,7 +17,8 @@ def expected_sql(name: str) -> str:
 
 def with_parts(query: str) -> str:
     """Put the queries that `query` uses, directly or not, in front of it."""
-    parts = ",\n".join(f"{name} AS MATERIALIZED (\n{sql})" for name, sql in dict(_parts(query)).items())
+    used = dict(_parts(query))
+    parts = ",\n".join(f"{name} AS MATERIALIZED (\n{sql})" for name, sql in used.items())
     return f"WITH {parts}\nSELECT * FROM (\n{query})" if parts else query
 
 

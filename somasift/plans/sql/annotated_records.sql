@@ -1,5 +1,6 @@
 WITH headers AS (
-  SELECT file_name, string_split(regexp_extract(arg_max(line, line_no), ': (.*)">', 1), '|') AS names
+  SELECT file_name,
+    string_split(regexp_extract(arg_max(line, line_no), ': (.*)">', 1), '|') AS names
   FROM vcf_headers WHERE starts_with(line, '##INFO') GROUP BY file_name),
 texts AS (
   SELECT file_name, info,

@@ -1,5 +1,6 @@
 -- uses: somatic_calls, gene_loci
-WITH exonic AS (SELECT DISTINCT chrom, pos, true AS in_exon FROM gene_loci WHERE variant_class = 'Exon')
+WITH exonic AS (
+  SELECT DISTINCT chrom, pos, true AS in_exon FROM gene_loci WHERE variant_class = 'Exon')
 SELECT sample_id, count(votes) AS n_somatic, count(votes) FILTER (in_exon) AS n_exonic,
   count(*) FILTER (in_exon AND c.is_real_keep = 1) AS n_curated_exonic,
   (SELECT count(*) FROM exonic) AS exon_bases,

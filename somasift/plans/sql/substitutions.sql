@@ -11,5 +11,6 @@ SELECT call_class,
        ELSE left_base || ref || right_base END AS trinucleotide,
   count(*) AS n_calls, count(*) / sum(count(*)) OVER (PARTITION BY call_class) AS class_share
 FROM flanked
-WHERE ref <> alt AND regexp_full_match(concat_ws(' ', ref, alt, left_base, right_base), '([ACGT] ){3}[ACGT]')
+WHERE ref <> alt
+  AND regexp_full_match(concat_ws(' ', ref, alt, left_base, right_base), '([ACGT] ){3}[ACGT]')
 GROUP BY 1, 2, 3

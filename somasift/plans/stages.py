@@ -86,7 +86,7 @@ def store_models(
     """Cut the samples into folds and publish one forest per fold, with the table `folds`."""
     with workspace[MODELS].publish(tag) as folder:
         folds = write_table(splits.assign_sample_folds(train, config.n_folds), folder / "folds")
-        folded = materialize(splits.join_folds(train, folds))
+        folded = splits.join_folds(train, folds)
         forests = train_fold_forests(folded, config.n_folds, config.features, LABEL, config.forest)
         save_ensemble(forests, folder)
 

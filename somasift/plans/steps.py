@@ -20,8 +20,9 @@ from somasift.operators import (
     splits,
 )
 from somasift.plans import training
-from somasift.plans.calling import predict_validation_sets, score_samples
-from somasift.plans.cohort import TEST_SET, Cohort
+from somasift.plans.calling import score_samples
+from somasift.plans.cohort import Cohort
+from somasift.plans.ready_sets import TEST, TRAINING, VALIDATION
 from somasift.schemas import (
     ANNOTATION_FIELDS,
     CALL_COLUMNS,
@@ -78,7 +79,7 @@ def union_sample_tables(spark: SparkSession, data: DataLocation) -> DataFrame:
 def label_curated_calls(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Every call with its label, including those that the filters would remove."""
     cohort = Cohort(spark, data)
-    return cleaning.label_curated_calls(cohort.calls, cohort.curated)
+    return cleaning.label_curated_calls(cohort.calls, cohort.curated, scout=cohort.calls)
 
 
 def drop_training_noise(spark: SparkSession, data: DataLocation) -> DataFrame:
@@ -108,7 +109,7 @@ def flag_noncoding(spark: SparkSession, data: DataLocation, ignore_case: bool =
 def join_annotations(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Every clean call with the annotator's fields for its site."""
     cohort = Cohort(spark, data)
-    annotated = annotation.join_annotations(cohort.clean, cohort.annotations)
+    annotated = annotation.join_annotations(cohort.clean, cohort.annotations, scout=cohort.passing)
     return annotated.select(*CALL_COLUMNS, *ANNOTATION_FIELDS, NONCODING_FLAG)
 
 
@@ -133,7 +134,7 @@ def lookup_panel_histogram(spark: SparkSession, data: DataLocation) -> DataFrame
 def join_panel_features(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Every clean call with its score and bins in both panels."""
     cohort = Cohort(spark, data)
-    scored = panel.join_panel_features(cohort.clean, cohort.panel_bins)
+    scored = panel.join_panel_features(cohort.clean, cohort.panel_bins, scout=cohort.passing)
     return scored.select(*CALL_COLUMNS, *PANEL_FEATURES)
 
 
@@ -146,7 +147,7 @@ def project_model_features(spark: SparkSession, data: DataLocation) -> DataFrame
 
 def impute_column_means(spark: SparkSession, data: DataLocation) -> DataFrame:
     """The ready feature rows, with gaps filled by the means over all sets."""
-    return features.impute_column_means(Cohort(spark, data).matrix, FEATURES)
+    return features.impute_column_means(Cohort(spark, data).ready.rows, FEATURES)
 
 
 def draw_training_samples(
@@ -179,9 +180,9 @@ def train_forest(
 ) -> DataFrame:
     """The ready test rows as one forest predicts them straight after fitting on the others."""
     cohort = Cohort(spark, data)
-    others = cohort.complete_rows().where(f"set_name <> '{TEST_SET}'")
+    others = cohort.ready.complete(TRAINING, VALIDATION)
     fitted = forest.train_forest(others, config.features, MATRIX_LABEL, config.forest)
-    return fitted.predict(cohort.complete_rows(TEST_SET)).drop(*FEATURES)
+    return fitted.predict(cohort.ready.complete(TEST)).drop(*FEATURES)
 
 
 def train_presplit_folds(
@@ -192,9 +193,8 @@ def train_presplit_folds(
 ) -> DataFrame:
     """Every ready validation row, predicted by a forest fitted on its own training set."""
     cohort = Cohort(spark, data)
-    forests = training.train_presplit_forests(cohort, config)
-    ensemble = training.store_forests(forests, Workspace(spark, out_dir))
-    return predict_validation_sets(cohort, ensemble).drop(*FEATURES)
+    ensemble = training.store_forests(cohort.ready.train_forests(config), Workspace(spark, out_dir))
+    return cohort.ready.validate(ensemble).drop(*FEATURES)
 
 
 def persist_ensemble(
@@ -205,8 +205,7 @@ def persist_ensemble(
 ) -> DataFrame:
     """The cohort's model rows with the votes of forests saved from the ready training sets."""
     cohort = Cohort(spark, data)
-    forests = training.train_presplit_forests(cohort, config)
-    ensemble = training.store_forests(forests, Workspace(spark, out_dir))
+    ensemble = training.store_forests(cohort.ready.train_forests(config), Workspace(spark, out_dir))
     return ensemble.vote(cohort.model_table(config.features)).drop(*config.features)
 
 
@@ -232,7 +231,10 @@ def precision_recall(spark: SparkSession, data: DataLocation) -> DataFrame:
 
 
 def persist_stage(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    data: DataLocation,
+    out_dir: str | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """The labelled calls, stored as `calls_by_contig`: Parquet or CSV, one folder per contig."""
     by_contig = Cohort(spark, data).labelled.hint("rebalance", "chrom")

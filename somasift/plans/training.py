@@ -13,13 +13,24 @@ from somasift.errors import InputError
 from somasift.models.ensemble import Ensemble, persist_ensemble
 from somasift.models.forest import Forest, train_forest
 from somasift.operators import annotation, cleaning, features, metrics, splits
-from somasift.operators.joins import join_lookup
+from somasift.operators.joins import join_per_group
 from somasift.plans import stages
-from somasift.plans.calling import store_set_scores
-from somasift.plans.cohort import CALL_INPUTS, RESOURCE_INPUTS, TRAINING_SETS, Cohort
+from somasift.plans.cohort import CALL_INPUTS, RESOURCE_INPUTS, Cohort
+from somasift.plans.ready_sets import TEST, TRAINING, VALIDATION, ReadySets
+from somasift.plans.stages import (
+    ENRICHED_CALLS,
+    HOLDOUT_VOTES,
+    LABELLED_CALLS,
+    MODEL_TABLE,
+    MODELS,
+    SOMATIC_SITES,
+    SPLIT,
+    TRAINING_REPORTS,
+)
 from somasift.schemas import CALL_IDENTITY, LABEL, MATRIX_LABEL, VARIANT
 from somasift.session import map_jobs, run_together
-from somasift.sources.outputs import Workspace, make_tag, write_table
+from somasift.sources.feature_files import scan_feature_matrix
+from somasift.sources.outputs import Workspace, write_table
 from somasift.sources.scratch import materialize, scratch_path
 from somasift.sources.tables import DataLocation
 from somasift.sources.text import write_delimited
@@ -31,9 +42,6 @@ FOLD_SCORES_SCHEMA = """
     cancer_type string, fold int, n_samples bigint, n_rows bigint, n_positive bigint,
     tp bigint, fp bigint, precision double, recall double"""
 
-# A stage of the whole run: its result, what that depends on besides earlier stages, and its job.
-Stage = tuple[str, object, Callable[[str], object]]
-
 
 def call_somatic_variants(
     spark: SparkSession,
@@ -52,57 +60,41 @@ def call_somatic_variants(
         spark, lambda names: cohort.fingerprint(*names), [CALL_INPUTS, RESOURCE_INPUTS]
     )
 
-    def split(tag: str) -> None:
-        stages.store_split(workspace[stages.MODEL_TABLE].read(), workspace, config, tag)
-
-    def train(tag: str) -> None:
-        stages.store_models(stages.read_split(workspace, "train"), workspace, config, tag)
-
-    def report(tag: str) -> None:
-        stages.store_training_reports(stages.read_split(workspace, "train"), workspace, config, tag)
-
-    def export(tag: str) -> None:
-        stages.store_somatic_sites(workspace[stages.HOLDOUT_VOTES].read(), cohort, workspace, tag)
-
-    label = partial(stages.store_labelled_calls, cohort, workspace)
-    enrich = partial(stages.store_enriched_calls, cohort, workspace)
-    reduce = partial(stages.store_model_table, workspace, config)
-    vote = partial(stages.store_holdout_votes, workspace, config)
-    resume(
-        workspace,
-        [
-            (stages.LABELLED_CALLS, call_files, label),
-            (stages.ENRICHED_CALLS, resource_files, enrich),
-            (stages.MODEL_TABLE, tuple(config.features), reduce),
-            (stages.SPLIT, (config.n_train_samples, config.draw_seed), split),
-            (stages.MODELS, (config.n_folds, config.forest), train),
-            (stages.TRAINING_REPORTS, None, report),
-            (stages.HOLDOUT_VOTES, None, vote),
-            (stages.SOMATIC_SITES, None, export),
-        ],
+    def stage(name: str, made_from: object, store: Callable[..., object], *inputs: object) -> str:
+        return workspace[name].resume(made_from, partial(store, *inputs))
+
+    labelled = stage(LABELLED_CALLS, call_files, stages.store_labelled_calls, cohort, workspace)
+    enriched = stage(
+        ENRICHED_CALLS, (labelled, resource_files), stages.store_enriched_calls, cohort, workspace
     )
+    reduced = stage(
+        MODEL_TABLE, (enriched, *config.features), stages.store_model_table, workspace, config
+    )
+    table, draw = workspace[MODEL_TABLE].read(), (config.n_train_samples, config.draw_seed)
+    split = stage(SPLIT, (reduced, draw), stages.store_split, table, workspace, config)
+    train, learning = stages.read_split(workspace, "train"), (config.n_folds, config.forest)
+    models = stage(MODELS, (split, learning), stages.store_models, train, workspace, config)
+
+    def report() -> None:
+        stage(TRAINING_REPORTS, models, stages.store_training_reports, train, workspace, config)
+
+    def call_holdout() -> DataFrame:
+        voted = stage(HOLDOUT_VOTES, models, stages.store_holdout_votes, workspace, config)
+        votes = workspace[HOLDOUT_VOTES].read()
+        stage(SOMATIC_SITES, voted, stages.store_somatic_sites, votes, cohort, workspace)
+        return votes
+
+    _, holdout = run_together(spark, report, call_holdout)
     drawn = stages.read_split(workspace, "samples").where("split = 'train'")
-    trained, _ = splits.split_by_sample(workspace[stages.MODEL_TABLE].read(), drawn)
-    held_out = workspace[stages.HOLDOUT_VOTES].read().withColumn("split", F.lit("holdout"))
-    rows = held_out.unionByName(
-        trained.selectExpr(*CALL_IDENTITY, "'train' AS split"), allowMissingColumns=True
+    trained_on = splits.rows_of_samples(table.select(*CALL_IDENTITY), drawn)
+    rows = holdout.selectExpr("*", "'holdout' AS split").unionByName(
+        trained_on.selectExpr("*", "'train' AS split"), allowMissingColumns=True
     )
-    return annotation.join_annotations(rows, cohort.annotations).select(
+    return annotation.join_annotations(rows, cohort.annotations, scout=table).select(
         *CALL_IDENTITY, "gene", "variant_class", "split", "votes", "pred"
     )
 
 
-def resume(workspace: Workspace, steps: Sequence[Stage]) -> None:
-    """Run the stages in order, skipping those at the start that are finished and up to date."""
-    tag, outdated = "", False
-    for name, depends_on, run in steps:
-        tag = make_tag(tag, depends_on)
-        outdated = outdated or not workspace[name].is_current(tag)
-        log.info("%s: %s", name, "running" if outdated else "already finished")
-        if outdated:
-            run(tag)
-
-
 def build_and_train(
     spark: SparkSession,
     data: DataLocation | None,
@@ -166,7 +158,7 @@ def transfer_across_cancer_types(
     largest = samples.groupBy("cancer_type").count().orderBy(F.desc("count"), "cancer_type").first()
     if not largest:
         raise InputError("no call passes the filters, so there is nothing to train on")
-    rows = join_lookup(table, samples, ["sample_id"]).withColumn(
+    rows = join_per_group(table, samples, ["sample_id"]).withColumn(
         "trained_on", F.lit(largest.cancer_type)
     )
     train = cleaning.drop_training_noise(rows.where("cancer_type = trained_on"))
@@ -189,7 +181,7 @@ def train_per_cancer_type(
     the types that are unfinished. Types with fewer samples than folds go to `skipped_types`.
     """
     cohort, workspace, by = Cohort(spark, data), Workspace(spark, out_dir), ["cancer_type"]
-    tag = make_tag(cohort.fingerprint(*CALL_INPUTS, *RESOURCE_INPUTS), config)
+    made_from = (cohort.fingerprint(*CALL_INPUTS, *RESOURCE_INPUTS), config)
     tables = features.fill_model_rows(cohort.model_rows(config.features, by), config.features, by)
     rows = write_table(cleaning.drop_training_noise(tables), scratch_path(spark, "types"), by)
     counted = rows.groupBy(*by).agg(F.expr("count(DISTINCT sample_id) AS n_samples"))
@@ -199,8 +191,9 @@ def train_per_cancer_type(
 
     def train(cancer_type: str) -> str:
         own = workspace.child(f"type-{quote(cancer_type, safe='')}")
-        if not own[FOLD_SCORES].is_current(tag):
-            _validate_type(rows.where(F.col("cancer_type") == cancer_type), own, config, tag)
+        own_rows = rows.where(F.col("cancer_type") == cancer_type)
+        models = own[MODELS].resume(made_from, partial(stages.store_models, own_rows, own, config))
+        own[FOLD_SCORES].resume(models, partial(_store_fold_scores, own_rows, own, config))
         return str(own[FOLD_SCORES].current() / "scores")
 
     trainable = sizes.where(f"n_samples >= {config.n_folds}").orderBy(F.desc("n_samples"))
@@ -218,15 +211,24 @@ def train_presplit_ensemble(
 
     Publishes `models`, `set_scores`, and the rows without a feature or label as `incomplete_rows`.
     """
-    cohort, workspace = Cohort(spark, data), Workspace(spark, out_dir)
-    incomplete = cohort.matrix.where(~features.is_complete())
-    ensemble, n_incomplete = run_together(
-        spark,
-        lambda: store_forests(train_presplit_forests(cohort, config), workspace),
-        lambda: workspace["incomplete_rows"].write(incomplete).count(),
-    )
-    log.info("%d incomplete rows were set aside", n_incomplete)
-    return store_set_scores(cohort, ensemble, workspace)
+    return _train_presplit(Cohort(spark, data).ready, Workspace(spark, out_dir), config)
+
+
+def train_presplit_files(
+    spark: SparkSession,
+    train: Sequence[str],
+    validation: Sequence[str],
+    test: str,
+    out_dir: str | None = None,
+    config: TrainingConfig = TrainingConfig(),
+) -> DataFrame:
+    """Do as `train_presplit_ensemble` does, for a training and a validation file per fold."""
+    if not len(train) == len(validation) == config.n_folds:
+        raise ConfigError(f"{config.n_folds} folds need as many training and validation files")
+    scan = partial(scan_feature_matrix, spark)
+    pairs = map_jobs(spark, lambda paths: tuple(map(scan, paths)), zip(train, validation))
+    parsed = ReadySets.from_pairs(pairs, scan(test))
+    return _train_presplit(ReadySets(materialize(parsed.rows)), Workspace(spark, out_dir), config)
 
 
 def train_single_forest(
@@ -239,34 +241,31 @@ def train_single_forest(
 
     Publishes the forest as `models` and scores with the stored copy.
     """
-    cohort = Cohort(spark, data)
-    train = cohort.complete_rows(TRAINING_SETS)
-    forest = train_forest(train, config.features, MATRIX_LABEL, config.forest)
-    others = cohort.complete_rows().where(f"NOT startswith(set_name, '{TRAINING_SETS}')")
+    ready = Cohort(spark, data).ready
+    forest = train_forest(ready.complete(TRAINING), config.features, MATRIX_LABEL, config.forest)
+    others = ready.complete(VALIDATION, TEST)
     predicted = store_forests([forest], Workspace(spark, out_dir)).predict_by(others, "1")
     return predicted.select("row_id", "set_name", MATRIX_LABEL, "p_somatic", "pred")
 
 
-def train_presplit_forests(cohort: Cohort, config: TrainingConfig) -> list[Forest]:
-    """Forest i, fitted on the complete rows of the ready training set i alone."""
-    rows = cohort.complete_rows(TRAINING_SETS)
-
-    def train(number: int) -> Forest:
-        own_set = rows.where(f"set_name = '{TRAINING_SETS}{number}'")
-        return train_forest(own_set, config.features, MATRIX_LABEL, config.forest)
-
-    return map_jobs(cohort.spark, train, range(1, config.n_folds + 1))
-
-
 def store_forests(forests: Sequence[Forest], workspace: Workspace) -> Ensemble:
     """Publish the forests as `models` and return the stored ensemble."""
-    with workspace[stages.MODELS].publish() as folder:
+    with workspace[MODELS].publish() as folder:
         return persist_ensemble(forests, folder)
 
 
-def _validate_type(rows: DataFrame, own: Workspace, config: TrainingConfig, tag: str) -> None:
-    if not own[stages.MODELS].is_current(tag):
-        stages.store_models(rows, own, config, tag)
+def _train_presplit(ready: ReadySets, workspace: Workspace, config: TrainingConfig) -> DataFrame:
+    incomplete = ready.rows.where(~features.is_complete())
+    ensemble, n_incomplete = run_together(
+        workspace.spark,
+        lambda: store_forests(ready.train_forests(config), workspace),
+        lambda: workspace["incomplete_rows"].write(incomplete).count(),
+    )
+    log.info("%d incomplete rows were set aside", n_incomplete)
+    return ready.store_scores(ensemble, workspace)
+
+
+def _store_fold_scores(rows: DataFrame, own: Workspace, config: TrainingConfig, tag: str) -> None:
     by = ["cancer_type", "fold"]
     predicted = stages.predict_out_of_fold(rows, own, config)
     pooled = metrics.pool_sample_scores(metrics.confusion_matrix(predicted, [*by, "sample_id"]), by)

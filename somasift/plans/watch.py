@@ -70,7 +70,7 @@ def watch_somatic_calls(
         read_stream(spark, folder, "call_stats", settings),
         cohort.resources,
         cohort.saved_ensemble(),
-        cohort.training_means.first().asDict(),
+        cohort.ready.training_means().first().asDict(),
         Workspace(spark, out_dir),
         settings,
     ).result()

@@ -81,8 +81,8 @@ class KeyedTable:
             newest = changed.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
             if len(updates) > 1:
                 changed = join_lookup(changed, newest, [*self.key, _VERSION], "left_semi")
-            unchanged = join_lookup(rows, newest, self.key, "left_anti").select(*rows.columns)
-            rows = unchanged.unionByName(changed.drop(_VERSION))
+            unchanged = join_lookup(rows, newest, self.key, "left_anti")
+            rows = unchanged.select(*rows.columns).unionByName(changed.drop(_VERSION))
         return rows.where(f"NOT {_KEY_ONLY}").drop(_KEY_ONLY)
 
     def compact(self) -> None:

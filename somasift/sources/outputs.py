@@ -15,8 +15,9 @@ failed run cannot destroy the last good result. Nothing here deletes anything.
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
 
@@ -29,6 +30,8 @@ from somasift.sources.paths import SharedPath
 from somasift.sources.scratch import scratch_path
 from somasift.sources.text import CSV_OPTIONS
 
+log = logging.getLogger(__name__)
+
 TABLE_DESCRIPTION = "_table.json"
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
@@ -65,9 +68,19 @@ class Output:
             )
         return versions[-1].folder
 
-    def is_current(self, tag: str) -> bool:
-        """Whether the newest finished version carries this tag."""
-        return [version.tag for version in self.versions()[-1:]] == [tag]
+    def resume(self, made_from: object, store: Callable[[str], object]) -> str:
+        """Call `store` with a tag to publish under, unless the current version has that tag.
+
+        `made_from` describes the result's inputs and settings. The returned name of the current
+        version belongs in the `made_from` of the results that are built on it.
+        """
+        tag = make_tag(made_from)
+        if [version.tag for version in self.versions()[-1:]] == [tag]:
+            log.info("%s is up to date", self.path)
+        else:
+            log.info("building %s", self.path)
+            store(tag)
+        return f"{self.versions()[-1].number}.{tag}"
 
     @contextmanager
     def publish(self, tag: str = "") -> Iterator[SharedPath]:
@@ -87,27 +100,27 @@ class Output:
 
 
 class AppendLog:
-    """A table that only grows. Every batch is a version of its own, and all versions count."""
+    """A table that only grows. Every batch is a version of its own."""
 
     def __init__(self, output: Output) -> None:
         self.output = output
 
-    def append(self, rows: DataFrame, batch_id: str) -> None:
-        """Add the rows, unless a batch with this id was added before."""
-        tag = make_tag(batch_id)
-        if tag not in {version.tag for version in self.output.versions()}:
-            self.output.write(rows, tag)
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Add a batch. If it was added before, the new rows take the place of the old."""
+        self.output.write(rows, f"batch-{batch_no}")
 
     def read(self) -> DataFrame:
         schema = self.output.read().schema
-        folders = [str(version.folder) for version in self.output.versions()]
-        return self.output.path.spark.read.schema(schema).parquet(*folders)
+        batches = {version.tag: str(version.folder) for version in self.output.versions()}
+        return self.output.path.spark.read.schema(schema).parquet(*batches.values())
 
 
 class Workspace:
     """The folder in which a job keeps its results; a scratch folder if none is given."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        if root == "":
+            raise ConfigError("the folder for the results is not set")
         self.spark = spark
         self.root = SharedPath(spark, root) if root else scratch_path(spark, "results")
 

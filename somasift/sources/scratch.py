@@ -41,10 +41,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = str(scratch_path(spark, "table"))
-    rows.write.parquet(path)
+    # Dictionaries would double the time to write a table that is read only a few times.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but the partitions and the order within them stay as they are."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(str(scratch_path(rows.sparkSession, "checkpoints")))
+    return rows.checkpoint()
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> SharedPath:
     return SharedPath(spark, parent).make_temporary_child(f"somasift-{uuid.uuid4().hex}")

@@ -1,9 +1,11 @@
 """The input tables, read against their declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from somasift.errors import ConfigError, InputError
 from somasift.schemas import INPUT_TYPES
@@ -73,4 +75,11 @@ def conform(rows: DataFrame, types: Mapping[str, str], table: str) -> DataFrame:
         raise InputError(f"{table} lacks the columns {', '.join(missing)}")
     if list(found.items()) == list(types.items()):
         return rows
-    return rows.select(*(F.col(name).cast(kind) for name, kind in types.items()))
+    return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in types.items()))
+
+
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Iterable]) -> DataFrame:
+    """A few rows given as values. Going through Arrow spares reading them a Python worker."""
+    columns = StructType.fromDDL(schema)
+    named = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)

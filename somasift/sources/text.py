@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from somasift.operators.joins import join_lookup
+from somasift.operators.joins import join_per_group
 from somasift.sources.paths import SharedPath
 from somasift.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def scan_numbered_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -
     )
     earlier = "sum(n_lines) OVER (PARTITION BY file_path ORDER BY block) - n_lines"
     shifts = blocks.selectExpr("file_path", "block", f"{earlier} - first_place + 1 AS shift")
-    return join_lookup(lines, shifts, ["file_path", "block"]).selectExpr(
+    return join_per_group(lines, shifts, ["file_path", "block"]).selectExpr(
         "file_path", "file_name", "place + shift AS line_no", "line", "arrived_at"
     )
 

@@ -15,6 +15,7 @@ from somasift.functions.numbers import parse_number
 from somasift.operators.ordering import number_rows, sort_for_files
 from somasift.schemas import VCF_TYPES
 from somasift.sources.paths import SharedPath
+from somasift.sources.tables import literal_rows
 from somasift.sources.text import UTF_8, drop_carriage_return, scan_lines
 
 # The fixed text of a VCF 4.0 sites file.
@@ -87,9 +88,7 @@ def write_sites_vcf(
 def numbered_vcf_lines(sites: DataFrame) -> DataFrame:
     """The lines that `write_sites_vcf` writes, with `line_no` from 1."""
     header = header_lines()
-    opening = sites.sparkSession.range(1, len(header) + 1, numPartitions=1).select(
-        F.col("id").alias("line_no"), F.element_at(F.lit(header), F.expr("int(id)")).alias("line")
-    )
+    opening = literal_rows(sites.sparkSession, "line_no bigint, line string", enumerate(header, 1))
     records = number_rows(sites, _site_order(), "place").select(
         F.expr(f"place + {len(header) + 1} AS line_no"), _record().alias("line")
     )

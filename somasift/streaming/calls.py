@@ -18,7 +18,7 @@ from somasift.schemas import (
     SITE,
     VARIANT,
 )
-from somasift.session import map_jobs, run_together
+from somasift.session import map_jobs
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import AppendLog, Workspace
 from somasift.sources.scratch import materialize
@@ -28,6 +28,7 @@ from somasift.streaming.runtime import (
     keep_current,
     start_stream,
     thin_copies,
+    write_together,
 )
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -62,12 +63,14 @@ def stream_preprocess_calls(
     table = AppendLog(workspace["arrived_calls"])
     quarantine = AppendLog(workspace["arrived_unknown_contigs"])
 
-    def append(batch: DataFrame, batch_id: str) -> None:
-        labelled = cleaning.label_curated_calls(batch.where(is_primary()), curated)
-        run_together(
-            batch.sparkSession,
-            lambda: table.append(labelled, batch_id),
-            lambda: quarantine.append(batch.where(~is_primary()), batch_id),
+    def label(batch: DataFrame) -> DataFrame:
+        return cleaning.label_curated_calls(batch.where(is_primary()), curated, scout=batch)
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        write_together(
+            batch,
+            lambda rows: table.append(label(rows), batch_no),
+            lambda rows: quarantine.append(rows.where(~is_primary()), batch_no),
         )
 
     return StreamJob(start_stream(new_calls, append, workspace, "calls", settings), table.read)
@@ -99,12 +102,11 @@ def stream_site_catalog(
     catalog = KeyedTable(workspace["site_catalog"], SITE)
     to_annotate = AppendLog(workspace["sites_to_annotate"])
 
-    def upsert(batch: DataFrame, batch_id: str) -> None:
-        entries = batch.select(*VARIANT, "n_rows", "n_samples", "first_day", "last_day")
-        run_together(
-            batch.sparkSession,
-            lambda: catalog.upsert(entries, update_id=batch_id),
-            lambda: to_annotate.append(batch.where("is_new").select(*VARIANT), batch_id),
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        write_together(
+            batch.select(*VARIANT, "n_rows", "n_samples", "first_day", "last_day", "is_new"),
+            lambda rows: catalog.upsert(rows.drop("is_new")),
+            lambda rows: to_annotate.append(rows.where("is_new").select(*VARIANT), batch_no),
         )
 
     return StreamJob(start_stream(sites, upsert, workspace, "sites", settings), catalog.read)
@@ -176,15 +178,15 @@ def stream_somatic_calls(
     lookups = features.Resources(*map_jobs(workspace.spark, materialize, resources))
     table = KeyedTable(workspace["arrived_somatic_calls"], SAMPLE_SITE)
 
-    def upsert(batch: DataFrame, batch_id: str) -> None:
-        enriched = panel.with_panel_scores(features.join_resources(batch, lookups))
+    def upsert(batch: DataFrame, _: int) -> None:
+        enriched = panel.with_panel_scores(features.join_resources(batch, lookups, scout=batch))
         voted = ensemble.vote(features.fill_constants(enriched, training_means))
         somatic = voted.where("pred = 1").groupBy(*SAMPLE_SITE).agg(F.expr("max(votes) AS votes"))
         if table.exists():
             stored = table.read().withColumnRenamed("votes", "stored_votes")
             compared = join_lookup(somatic, stored, SAMPLE_SITE)
             somatic = compared.where("votes > coalesce(stored_votes, 0)").drop("stored_votes")
-        table.upsert(somatic, update_id=batch_id)
+        table.upsert(somatic)
 
     calls = cleaning.passing_calls(cleaning.standardize_calls(call_stats)).select(*CALL_COLUMNS)
     return StreamJob(start_stream(calls, upsert, workspace, "somatic", settings), table.read)

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from somasift.schemas import INPUT_TYPES, ddl
+from somasift.session import map_jobs
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import Workspace
 
+ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+
 # State grows with the distinct keys, so it belongs on disk. A session's own choice comes first.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -75,31 +78,30 @@ def thin_copies(rows: DataFrame) -> DataFrame:
 
 def start_stream(
     changes: DataFrame,
-    write_batch: Callable[[DataFrame, str], None],
+    write_batch: Callable[[DataFrame, int], None],
     workspace: Workspace,
     name: str,
     settings: StreamSettings,
 ) -> StreamingQuery:
-    """Hand each batch of changed rows to `write_batch`, with an id that a replay repeats.
+    """Hand each batch of changed rows to `write_batch`, with its number.
 
     Progress and state are kept beside the results, so a new start goes on where the last stopped.
+    It may repeat the last batch, so writing one twice must do no harm.
     """
+    spark = changes.sparkSession
+    adaptive = {ADAPTIVE_EXECUTION: spark.conf.get(ADAPTIVE_EXECUTION)}
 
-    def on_batch(batch: DataFrame, number: int) -> None:
-        # A replayed batch must be computed in full to commit its state, even if nothing is written.
-        batch.persist().count()
-        try:
-            write_batch(batch, f"{name}-{number}")
-        finally:
-            batch.unpersist()
+    def write_adaptively(batch: DataFrame, batch_no: int) -> None:
+        # A stream with state turns this off, but the batch's own joins need it for hot keys.
+        with _session_options(batch.sparkSession, adaptive):
+            write_batch(batch, batch_no)
 
-    spark = changes.sparkSession
     trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
     writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", str(workspace.root / "stream_progress" / name))
         .trigger(**trigger)
-        .foreachBatch(on_batch)
+        .foreachBatch(write_adaptively)
     )
     options = {key: spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
     if settings.state_partitions:
@@ -117,11 +119,17 @@ def keep_current(
 ) -> StreamJob:
     """Upsert the rows that each batch changes into the stored table `name`."""
     table = KeyedTable(workspace[name], key)
+    query = start_stream(changes, lambda batch, _: table.upsert(batch), workspace, name, settings)
+    return StreamJob(query, table.read)
 
-    def upsert(batch: DataFrame, batch_id: str) -> None:
-        table.upsert(batch, update_id=batch_id)
 
-    return StreamJob(start_stream(changes, upsert, workspace, name, settings), table.read)
+def write_together(batch: DataFrame, *writes: Callable[[DataFrame], None]) -> None:
+    """Run several writes of a batch that is computed only once."""
+    batch.persist()
+    try:
+        map_jobs(batch.sparkSession, lambda write: write(batch), writes)
+    finally:
+        batch.unpersist()
 
 
 @contextmanager

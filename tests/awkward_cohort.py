@@ -54,7 +54,11 @@ class _Maker(random.Random):
         super().__init__(seed)
         self.genome = {c: "".join(self.choices("ACGTACGTacgtN", k=900)) for c in SPELLINGS}
         positions = [1, 2, 99, 100, 101, 256, 899, 900, 901, 1500, 70_000]
-        self.loci = [(c, p) for c in SPELLINGS for p in {*positions, *self.sample(range(3, 898), 9)}]
+        self.loci = [
+            (chrom, pos)
+            for chrom in SPELLINGS
+            for pos in {*positions, *self.sample(range(3, 898), 9)}
+        ]
         self.calls = [self.call() for _ in range(1200)]
         for column in ("file_name", "total_reads", "n_ref_count", "t_alt_count", "cancer_type"):
             self.calls += [c | {column: self.call()[column]} for c in self.sample(self.calls, 40)]
@@ -113,7 +117,8 @@ class _Maker(random.Random):
     def delivery(self) -> list[dict]:
         lines = []
         for number in range(40):
-            kind, arrived_at = self.choice(["call_stats", "maf"]), self.choice([START, self.moment()])
+            kind = self.choice(["call_stats", "maf"])
+            arrived_at = self.choice([START, self.moment()])
             texts = self.delivered_text(kind)
             ending = self.choice(["", "", "\r"])
             lines += [
@@ -129,7 +134,11 @@ class _Maker(random.Random):
         return lines
 
     def delivered_text(self, kind: str) -> list[str]:
-        maf = {"Chromosome": "contig", "Start_position": "position", "Tumor_Sample_Barcode": "tumor_name"}
+        maf = {
+            "Chromosome": "contig",
+            "Start_position": "position",
+            "Tumor_Sample_Barcode": "tumor_name",
+        }
         columns = maf if kind == "maf" else {name: name for name in CALLER_TYPES}
         header = [*columns, "remark", self.choice(list(columns))]
         header = self.sample(header, self.maybe(len(header), len(header) - 3))
@@ -146,7 +155,7 @@ class _Maker(random.Random):
         return lines if kind == "maf" else ["banner", *lines]
 
     def population(self) -> list[dict]:
-        files = ["dbsnp_a.vcf", "dbsnp_b.vcf", "esp", "thousand_g_1.vcf", "gnomad_x", "gnomad_parsed"]
+        files = ["dbsnp_a.vcf", "dbsnp_b", "esp", "thousand_g_1.vcf", "gnomad_x", "gnomad_parsed"]
         keys = ["AF", "CAF", "MAF", "AF_afr", "af", "AC", "AN", "DP", "COMMON", "", "X=AF"]
 
         def entry() -> str:
@@ -174,7 +183,9 @@ class _Maker(random.Random):
             return self.maybe(text, None, ".", text[:-1], f"DP=1;{text}")
 
         files = ["a.vcf", "a.vcf", "a.vcf", "b.vcf", "B.vcf", "0_no_header.vcf"]
-        return [self.variant() | {"file_name": self.choice(files), "info": info()} for _ in range(1200)]
+        return [
+            self.variant() | {"file_name": self.choice(files), "info": info()} for _ in range(1200)
+        ]
 
     def headers(self) -> list[dict]:
         gene, *others = FIELD_NAMES.values()

@@ -2,17 +2,17 @@
 
 import math
 import os
-from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from somasift.schemas import INPUT_TYPES
+from somasift.sources.tables import literal_rows
+
+frame = literal_rows
 
 TOLERANCE = 1e-9
 
@@ -51,13 +51,6 @@ def with_inputs(folder: str, scratch: Path, **replaced: list[dict]) -> dict[str,
     return {name: str(path) for name, path in paths.items()}
 
 
-def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    """Literal rows. Going through Arrow spares them a Python worker."""
-    columns = StructType.fromDDL(schema)
-    named = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
-
-
 def text_of(folder: object) -> list[str]:
     """The lines of a folder's pieces, in name order."""
     pieces = sorted(p for p in Path(str(folder)).iterdir() if not p.name.startswith((".", "_")))

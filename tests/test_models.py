@@ -21,8 +21,12 @@ FEW_TREES = ForestSettings(n_trees=5, max_depth=4)
 def points(n: int) -> list[tuple]:
     """Label 1 where x is large, with one label in five drawn at random."""
     rng = random.Random(3)
-    drawn = [(rng.random(), rng.random(), rng.random() < 0.2) for _ in range(n)]
-    return [(i, x, y, 1.0, int((y * 99 % 1 if odd else x) > 0.5)) for i, (x, y, odd) in enumerate(drawn)]
+    rows = []
+    for number in range(n):
+        x, y = rng.random(), rng.random()
+        label = rng.randrange(2) if rng.random() < 0.2 else int(x > 0.5)
+        rows.append((number, x, y, 1.0, label))
+    return rows
 
 
 def test_a_saved_forest_gives_the_probabilities_of_the_fitted_one(spark, out):
@@ -33,7 +37,7 @@ def test_a_saved_forest_gives_the_probabilities_of_the_fitted_one(spark, out):
     assert forests[1].model.trees[0].numNodes > trees.SMALL_TREE_NODES
     for model_no, forest in enumerate(forests, 1):
         loaded = ensemble.predict_by(rows, str(model_no))
-        assert_same_rows(loaded.select("id", "p_somatic"), forest.predict(rows).select("id", "p_somatic"))
+        assert_same_rows(loaded.drop("pred"), forest.predict(rows).drop("pred"))
 
 
 def test_a_forest_does_not_depend_on_row_order_or_partitions(spark):
@@ -58,7 +62,7 @@ def test_training_needs_rows(spark):
 
 def test_a_value_equal_to_the_threshold_goes_left(monkeypatch):
     stump = [np.array(a) for a in ([0, -1, -1], [2.0, 0, 0], [1, 1, 2], [2, 1, 2], [0, 0.25, 1])]
-    for limit in (0, 600):
+    for limit in (0, trees.SMALL_TREE_NODES):
         monkeypatch.setattr(trees, "SMALL_TREE_NODES", limit)
         sums = trees.sum_of_leaves([stump, stump], np.array([[1.0, 2.0, 2.5]]))
         assert sums.tolist() == [0.5, 0.5, 2.0]
@@ -66,7 +70,7 @@ def test_a_value_equal_to_the_threshold_goes_left(monkeypatch):
 
 def test_an_ensemble_too_large_to_broadcast_votes_the_same_in_passes(spark, small):
     cohort = Cohort(spark, small)
-    rows, nodes = cohort.complete_rows(), cohort["saved_forests"]
+    rows, nodes = cohort.ready.complete("test"), cohort["saved_forests"]
     assert_same_rows(Ensemble(nodes, most_nodes=2500).vote(rows), Ensemble(nodes).vote(rows))
 
 
@@ -78,7 +82,7 @@ def test_a_missing_model_is_an_error(spark, small):
 def test_a_row_with_a_gap_is_not_scored_silently(spark, awkward):
     cohort = Cohort(spark, awkward)
     with pytest.raises(PythonException, match="missing feature"):
-        cohort.saved_ensemble().vote(cohort.matrix).collect()
+        cohort.saved_ensemble().vote(cohort.ready.rows).collect()
 
 
 @pytest.mark.parametrize(("votes", "pred"), [("11100", 1), ("11000", 0), ("1100", 0)])

@@ -50,9 +50,9 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, output):
 
 def test_a_batch_is_appended_once(spark, output):
     log = AppendLog(output)
-    for batch_id in ("0", "1", "1"):
-        log.append(frame(spark, PAIRS, [(batch_id, 0)]), batch_id)
-    assert rows_of(log.read()) == [("0", 0), ("1", 0)]
+    for batch_no in (0, 1, 1):
+        log.append(frame(spark, PAIRS, [("a", batch_no)]), batch_no)
+    assert rows_of(log.read()) == [("a", 0), ("a", 1)]
 
 
 @pytest.mark.parametrize("compact_after", [2, 32])

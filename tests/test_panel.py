@@ -56,7 +56,8 @@ def test_every_locus_gets_its_own_bins_despite_repeats(spark):
         [("RNA", 23, pos, [pos] * 8) for pos in (10, 20, 40)],
     )
     found = panel.lookup_panel_histogram(calls, panel.bins_by_locus(histogram))
-    assert rows_of(found, "pos", "pon_rna_8") == [(10, 10), (20, 20), (20, 20), (30, None), (40, 40)]
+    own_bins = [(10, 10), (20, 20), (20, 20), (30, None), (40, 40)]
+    assert rows_of(found, "pos", "pon_rna_8") == own_bins
     assert set(rows_of(found, "pon_dna_1")) == {(None,)}
 
 

@@ -25,7 +25,8 @@ def test_each_source_has_its_own_frequency_convention(spark):
 def test_a_match_needs_the_same_ref_and_the_whole_alt(spark):
     alleles = [("A", "C"), ("A", "C"), ("G", "C"), ("A", "C,T")]
     records = frame(spark, RECORDS, [("esp", "1", 5, ref, alt, None) for ref, alt in alleles])
-    matches = population.intersect_population_sites(records, frame(spark, SITES, [("1", 5, "A", "C")]))
+    sites = frame(spark, SITES, [("1", 5, "A", "C")])
+    matches = population.intersect_population_sites(records, sites)
     assert rows_of(matches, "ref", "alt") == [("A", "C"), ("A", "C")]
 
 

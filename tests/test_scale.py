@@ -30,6 +30,17 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, settings):
     assert "skew=true" in plan(join_lookup(rows, lookup, ["key"]))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_spreads_copies_of_hot_keys_and_changes_no_row(spark, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 2, id, id % 3) AS key")
+    lookup = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value")
+    salted = join_lookup(rows, lookup, ["key"], how, scout=rows)
+    assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
+    tasks = salted.selectExpr("key", "spark_partition_id() AS task").groupBy("key", "task")
+    assert max(count for *_, count in rows_of(tasks.count())) < 5_000
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="differ in type"):
         join_lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
@@ -42,12 +53,13 @@ def test_sites_read_only_their_own_columns(spark, small, settings):
 
 
 def test_a_set_filter_reaches_the_scan(spark, small):
-    assert "StringStartsWith(set_name,val_)" in final_plan(Cohort(spark, small).complete_rows("val_"))
+    validation = Cohort(spark, small).ready.complete("val_")
+    assert "StringStartsWith(set_name,val_)" in final_plan(validation)
 
 
 def test_rows_are_scored_once_even_below_a_filter(spark, small):
     cohort = Cohort(spark, small)
-    somatic = cohort.saved_ensemble().vote(cohort.complete_rows()).where("pred = 1")
+    somatic = cohort.saved_ensemble().vote(cohort.ready.complete("test")).where("pred = 1")
     assert final_plan(somatic).count("ArrowEvalPython") == 1
 
 

@@ -32,7 +32,8 @@ def test_distinct_counts_are_close_and_ignore_repeats(spark):
     )
     columns = ("cancer_type", "chrom", "est_sites", "est_loci", "est_samples")
     estimates = rows_of(sketches.distinct_counts(calls), *columns)
-    assert [row[:2] for row in estimates] == [(None, None), *((t, c) for t in "01" for c in (None, "1"))]
+    groups = [(None, None), ("0", None), ("0", "1"), ("1", None), ("1", "1")]
+    assert [row[:2] for row in estimates] == groups
     assert all(row[2:] == pytest.approx((120_000, 60_000, 7), rel=0.05) for row in estimates)
     repeated = calls.union(calls.where("pos % 2 = 0")).repartition(3)
     assert rows_of(sketches.distinct_counts(repeated), *columns) == estimates
@@ -44,7 +45,8 @@ def test_frequent_loci_are_found_among_many_rare_ones(spark, many_partitions):
         "'a:b' AS chrom", "if(id % 4 = 0, -bigint(sqrt(id / 4)), id) AS pos"
     )
     exact = dict(rows_of(calls.groupBy("pos").count().where("count > 1")))
-    found = {pos: (chrom, rows, total) for chrom, pos, rows, total in rows_of(sketches.frequent_loci(calls))}
+    reported = rows_of(sketches.frequent_loci(calls))
+    found = {pos: (chrom, estimate, total) for chrom, pos, estimate, total in reported}
     assert {pos for pos, count in exact.items() if count >= n / 2000} <= set(found)
     for pos, (chrom, estimate, total) in found.items():
         assert (chrom, total) == ("a:b", n)

@@ -77,7 +77,7 @@ def test_a_stage_stops_if_the_one_before_it_is_missing(spark, awkward, out, job)
 
 def test_unknown_contigs_are_quarantined(spark, awkward, out):
     preparation.preprocess_cohort(spark, awkward, out)
-    contigs = {chrom for (chrom,) in rows_of(Workspace(spark, out)["unknown_contigs"].read(), "chrom")}
+    contigs = {row.chrom for row in Workspace(spark, out)["unknown_contigs"].read().collect()}
     assert contigs == {"Un_gl1", "M", "chr1", "01", "25", "", "x"}
 
 

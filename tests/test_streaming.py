@@ -59,7 +59,7 @@ def expected(awkward):
     return lambda name: duckdb_over(awkward).sql(expected_sql(name)).to_arrow_table()
 
 
-def test_arriving_calls_end_as_the_batch_job_leaves_them(run_with_a_crash, expected, spark, awkward, out):
+def test_arriving_calls_end_as_in_the_batch_job(run_with_a_crash, expected, spark, awkward, out):
     calls = run_with_a_crash(watch.watch_calls, "call_stats", data=awkward)
     assert_same_rows(calls, expected("labelled_calls"))
     quarantine = AppendLog(Workspace(spark, out)["arrived_unknown_contigs"]).read()

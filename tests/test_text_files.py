@@ -37,7 +37,8 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, folder, settings):
     (folder / "a b+c.txt").write_bytes("\n".join(lines).encode())
     (folder / "z.txt.gz").write_bytes(gzip.compress(b"only\n"))
     found = rows_of(scan_numbered_lines(spark, str(folder)), "file_name", "line_no", "line")
-    assert found == [*(("a b+c.txt", *line) for line in enumerate(lines, 1)), ("z.txt.gz", 1, "only")]
+    numbered = [("a b+c.txt", line_no, line) for line_no, line in enumerate(lines, 1)]
+    assert found == [*numbered, ("z.txt.gz", 1, "only")]
 
 
 def test_call_files_are_read_by_name_and_loading_again_adds_nothing(spark, folder, out):
@@ -86,7 +87,8 @@ def test_a_broken_vcf_record_fails_the_job(spark, folder):
 
 def test_annotated_text_is_latin_1(spark, folder):
     names = f"{FIELD_NAMES['variant_class']}|{FIELD_NAMES['gene']}"
-    text = f'##INFO=<Description="Fields: {names}">\nchr2\t9\t.\tA\tC\t.\t.\tFUNCOTATION=[INTRON|Gé]\n'
+    record = "chr2\t9\t.\tA\tC\t.\t.\tFUNCOTATION=[INTRON|Gé]"
+    text = f'##INFO=<Description="Fields: {names}">\n{record}\n'
     (folder / "run.vcf").write_bytes(text.encode("latin-1"))
     found = ingest.ingest_annotated_folder(spark, str(folder))
     assert rows_of(found) == [("2", 9, "C", "Gé", "INTRON", None, None, None, 0)]
@@ -101,7 +103,8 @@ def test_computed_annotations_can_be_read_back_from_their_vcf(spark, small, out,
 
 
 def test_both_feature_layouts_give_the_same_row(spark, folder):
-    values = {name: str(n / 4) for n, name in enumerate(FEATURES)} | {"tumor_f": "", "is_somatic": "1"}
+    values = {name: str(n / 4) for n, name in enumerate(FEATURES)}
+    values |= {"tumor_f": "", "is_somatic": "1"}
     by_name = dict(sorted((values | {"": "0"}).items()))
     (folder / "train_1.txt").write_text("any\t" * 31 + "label\n" + "\t".join(values.values()))
     (folder / "test.csv").write_text(f"{','.join(by_name).upper()}\n{','.join(by_name.values())}\n")

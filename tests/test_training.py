@@ -105,7 +105,8 @@ def test_a_folds_own_labels_never_reach_its_forest(spark, small, tmp_path):
         return training.cross_validate_by_sample(spark, data, config=QUICK).toPandas()
 
     before = predictions(small)
-    calls = expected(small, "classed_calls").merge(before[before.fold == 1][["sample_id"]].drop_duplicates())
+    calls = expected(small, "classed_calls")
+    calls = calls[calls.sample_id.isin(before.sample_id[before.fold == 1])]
     loci = calls.groupby(["chrom", "pos", "sample_id"]).call_class.agg(set)
     # Calling inherited loci curated flips their labels and moves no row in or out of the noise.
     flipped = [
@@ -156,6 +157,18 @@ def test_forests_on_ready_sets(spark, medium):
     assert f1_of_counts(scores.loc[["test"]]) >= 0.6
 
 
+def test_forests_on_ready_files(spark, tmp_path):
+    def write(name: str, n_rows: int) -> str:
+        lines = ["\t".join([str(n % 2)] * 32) for n in range(n_rows)]
+        (tmp_path / name).write_text("\n".join(["x\t" * 31 + "label", *lines, "1\t" * 31]))
+        return str(tmp_path / name)
+
+    train, validation = [write("a", 20), write("b", 20)], [write("c", 4), write("d", 6)]
+    scores = training.train_presplit_files(spark, train, validation, write("e", 8), config=QUICK)
+    found = rows_of(scores, "set_name", "n_rows", "n_positive")
+    assert found == [("test", 8, 4), ("val_1", 4, 2), ("val_2", 6, 3)]
+
+
 @pytest.mark.parametrize(
     ("job", "label"),
     [
@@ -176,7 +189,8 @@ def test_importances_are_shares_in_rank_order(spark, small):
     rows = experiments.forest_feature_importance(spark, small).toPandas()
     assert len(rows) == 5 * len(FEATURES)
     for _, model in rows.sort_values("importance_rank").groupby("model_no"):
-        assert model.importance.sum() == pytest.approx(1) and model.importance.is_monotonic_decreasing
+        assert model.importance.sum() == pytest.approx(1)
+        assert model.importance.is_monotonic_decreasing
     means = rows.groupby("feature").importance.transform("mean")
     assert rows.mean_importance.tolist() == pytest.approx(means.tolist())
 
