@@ -4,7 +4,11 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,19 @@ PASSES_PER_CHECKPOINT = 12
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class _Model(RandomForestClassificationModel):
+    """PySpark's own class wraps every tree as soon as it is made, in thousands of JVM calls."""
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _Learner(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _Model:
+        return _Model(java_model)
+
+
 class Forest(NamedTuple):
     """A fitted forest, with the features and settings that it was fitted on."""
 
@@ -88,7 +105,7 @@ class TrainingSet:
         rows = self._rows.where(where)
         if rows.isEmpty():
             raise InputError(f"there are no rows to train on where {where}")
-        learner = RandomForestClassifier(
+        learner = _Learner(
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
             minInfoGain=settings.min_gain,
