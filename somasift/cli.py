@@ -62,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_options(command, job)
         command.add_argument("--master", help="such as local[8]; spark-submit sets it otherwise")
+        command.add_argument("--conf", action="append", metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--save", metavar="FOLDER", help="write the returned rows as Parquet")
     return parser
 
@@ -74,13 +75,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = jobs()[options["job"]]
     try:
         values = _arguments_for(job, options)
-        result = job(build_session(options["master"]), **values)
+        settings = dict(setting.partition("=")[::2] for setting in options["conf"] or [])
+        result = job(build_session(options["master"], settings), **values)
     except SomasiftError as error:
         parser.exit(1, f"somasift: {error}\n")
     if options["save"]:
         result.write.parquet(options["save"])
     else:
-        result.show()
+        result.show(truncate=80)
 
 
 def _parameters(target: Callable) -> list[inspect.Parameter]:

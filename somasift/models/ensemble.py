@@ -49,7 +49,6 @@ class Ensemble:
         self,
         nodes: DataFrame,
         features: Sequence[str] = FEATURES,
-        n_models: int | None = None,
         most_nodes: int = MOST_BROADCAST_NODES,
     ) -> None:
         self.features = tuple(features)
@@ -58,14 +57,19 @@ class Ensemble:
         self._scorers: dict[str, Callable[..., Column]] = {}
         self._tree_sizes = sorted(nodes.groupBy("model_no", "tree_no").count().collect())
         self._n_trees = Counter(tree.model_no for tree in self._tree_sizes)
-        self.n_models = n_models or max(self._n_trees, default=1)
-        if list(self._n_trees) != list(range(1, self.n_models + 1)):
-            raise InputError(f"expected models 1 to {self.n_models}, found {list(self._n_trees)}")
+        self.n_models = max(self._n_trees, default=1)
+        self.require_models(self.n_models)
 
     @classmethod
-    def load(cls, folder: SharedPath, n_models: int | None = None) -> Ensemble:
+    def load(cls, folder: SharedPath) -> Ensemble:
         """Every forest that `save_ensemble` left in this folder."""
-        return cls(_saved_nodes(folder), (folder / DESCRIPTION).read_json()["features"], n_models)
+        return cls(_saved_nodes(folder), (folder / DESCRIPTION).read_json()["features"])
+
+    def require_models(self, n_models: int) -> Ensemble:
+        """This ensemble, if it has exactly the forests 1 to `n_models`."""
+        if list(self._n_trees) != list(range(1, n_models + 1)):
+            raise InputError(f"expected models 1 to {n_models}, found {list(self._n_trees)}")
+        return self
 
     @property
     def vote_columns(self) -> list[str]:
@@ -159,7 +163,7 @@ def save_ensemble(forests: Sequence[Forest], folder: SharedPath) -> None:
 def persist_ensemble(forests: Sequence[Forest], folder: SharedPath) -> Ensemble:
     """Save the forests and load them again, so that what scores is what was stored."""
     save_ensemble(forests, folder)
-    return Ensemble.load(folder, len(forests))
+    return Ensemble.load(folder).require_models(len(forests))
 
 
 def _saved_nodes(folder: SharedPath) -> DataFrame:
@@ -167,7 +171,8 @@ def _saved_nodes(folder: SharedPath) -> DataFrame:
 
     `depth` only has to be 0 at the root and to rise towards the leaves, as MLlib's node numbers do.
     """
-    saved = folder.spark.read.schema(_MLLIB_NODES).parquet(str(folder / "forest_*" / "data"))
+    paths = [str(folder / name / "data") for name in folder.names() if name.startswith("forest_")]
+    saved = folder.spark.read.schema(_MLLIB_NODES).parquet(*paths)
     model_no = "int(regexp_extract(_metadata.file_path, 'forest_([0-9]+)/data/[^/]+$', 1))"
     return saved.selectExpr(f"{model_no} AS model_no", "treeID", "nodeData.*").selectExpr(
         "bigint(id) AS node_id",

@@ -14,6 +14,8 @@ QUANTILE_ACCURACY = 5_000
 SKETCH_BITS = 14
 DISTINCT_KEYS = {"sites": "chrom, pos, alt", "loci": "chrom, pos", "samples": "sample_id"}
 
+# A task sends one sketch per group, so this bounds what the task that merges a group receives.
+MOST_SKETCHING_TASKS = 10_000
 MERGE_GROUPS = 1_000
 
 
@@ -24,6 +26,7 @@ def feature_quantiles(
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     sketched = (
         rows.where(f"{label} IS NOT NULL")
+        .coalesce(MOST_SKETCHING_TASKS)
         .unpivot(label, list(features), "feature", "value")
         .where("value IS NOT NULL AND NOT isnan(value)")
         .groupBy("feature", label)
@@ -46,7 +49,8 @@ def distinct_counts(calls: DataFrame) -> DataFrame:
     smallest hashes, so neither repeats nor row order change an estimate.
     """
     by = ["cancer_type", "chrom"]
-    sketches = calls.groupBy(*by).agg(
+    groups = calls.coalesce(MOST_SKETCHING_TASKS).groupBy(*by)
+    sketches = groups.agg(
         F.expr("count(*) AS n_rows"),
         *(
             F.expr(f"theta_sketch_agg(xxhash64({key}), {SKETCH_BITS}) AS {name}")

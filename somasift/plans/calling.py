@@ -1,4 +1,8 @@
-"""Jobs that apply a saved ensemble and train nothing."""
+"""Jobs that apply a saved ensemble and train nothing.
+
+The ensemble is the input table `saved_forests`. Jobs that take `trained_in` can instead use the
+models of the training run that had this `out_dir`.
+"""
 
 import logging
 
@@ -18,11 +22,11 @@ from somasift.operators import (
     splits,
 )
 from somasift.plans import stages
-from somasift.plans.cohort import SAVED_MODELS, Cohort
-from somasift.schemas import FEATURES, MATRIX_LABEL
+from somasift.plans.cohort import Cohort
+from somasift.schemas import FEATURES, MATRIX_LABEL, VARIANT
 from somasift.session import run_together
 from somasift.sources import reports
-from somasift.sources.outputs import Workspace, write_table
+from somasift.sources.outputs import Workspace, read_table, write_table
 from somasift.sources.scratch import materialize
 from somasift.sources.tables import DataLocation
 from somasift.sources.text import write_delimited
@@ -34,31 +38,29 @@ def call_with_saved_models(
     spark: SparkSession,
     data: DataLocation,
     out_dir: str | None = None,
-    config: TrainingConfig = TrainingConfig(),
     trained_in: str | None = None,
+    n_folds: int = TrainingConfig.n_folds,
 ) -> DataFrame:
     """Let a saved ensemble vote on every call of a cohort, and write its somatic sites.
 
-    The ensemble is that of the training run whose `out_dir` was `trained_in`, or else the input
-    table `saved_forests`. It must have one forest per fold. Publishes `somatic_sites`.
+    The ensemble must have one forest per fold. Publishes `somatic_sites`.
     """
-    cohort = Cohort(spark, data)
-    if trained_in:
-        ensemble = stages.load_models(Workspace(spark, trained_in), config)
-    else:
-        ensemble = cohort.saved_ensemble(config.n_folds)
-    voted = ensemble.vote(cohort.model_table(ensemble.features))
-    return stages.store_somatic_sites(voted, cohort, Workspace(spark, out_dir))
+    cohort = Cohort(spark, data, trained_in)
+    cohort.ensemble.require_models(n_folds)
+    return stages.store_somatic_sites(cohort.voted, cohort, Workspace(spark, out_dir))
 
 
 def select_somatic_calls(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None
+    spark: SparkSession,
+    data: DataLocation,
+    out_dir: str | None = None,
+    trained_in: str | None = None,
 ) -> DataFrame:
     """List each sample's own somatic mutations by the saved ensemble's vote, with gene and class.
 
     Publishes `somatic_calls` with the table `calls` and the text `somatic_calls.maf`.
     """
-    cohort = Cohort(spark, data)
+    cohort = Cohort(spark, data, trained_in)
     calls = calling.select_somatic_calls(cohort.voted, cohort.annotations)
     with Workspace(spark, out_dir)["somatic_calls"].publish() as folder:
         stored = write_table(calls, folder / "calls")
@@ -67,14 +69,23 @@ def select_somatic_calls(
 
 
 def annotate_protein_effect(
-    spark: SparkSession, data: DataLocation, out_dir: str | None = None, genome_build: str = "hg19"
+    spark: SparkSession,
+    data: DataLocation,
+    out_dir: str | None = None,
+    called_in: str | None = None,
+    genome_build: str = "hg19",
 ) -> DataFrame:
     """Give the somatic sites their transcript, codon and protein effect, in full MAF columns.
 
+    The sites are those that a run published in `called_in`, or else the saved ensemble's.
     Publishes `protein_effects` with the table `sites` and the text `somatics.maf`.
     """
     cohort = Cohort(spark, data)
-    sites = materialize(cleaning.distinct_sites(cohort.voted.where("pred = 1")).drop("n_calls"))
+    if called_in:
+        called = Workspace(spark, called_in)[stages.SOMATIC_SITES].current()
+        sites = read_table(called / "sites").select(*VARIANT)
+    else:
+        sites = materialize(cleaning.distinct_sites(cohort.voted.where("pred = 1")).drop("n_calls"))
     effects = protein.annotate_protein_effect(sites, cohort["gene_features"], cohort["ref_tiles"])
     contexts = genome.annotate_sequence_context(sites, cohort["ref_tiles"])
     table = maf.maf_table(effects.join(contexts, sites.columns), cohort.population, genome_build)
@@ -89,6 +100,7 @@ def refilter_somatic_calls(
     spark: SparkSession,
     data: DataLocation,
     out_dir: str | None = None,
+    trained_in: str | None = None,
     limits: refilter.FilterLimits = refilter.FilterLimits(),
 ) -> DataFrame:
     """Pass the predicted somatic calls through the follow-up filters, and score each step.
@@ -96,9 +108,10 @@ def refilter_somatic_calls(
     The last row has the final precision and recall. Publishes `refiltered_calls`: the table `calls`
     says which filter removed each call, and `final_calls.maf` holds those that none did.
     """
-    cohort = Cohort(spark, data)
-    rows, ensemble = run_together(spark, cohort.model_rows, cohort.saved_ensemble)
-    voted = ensemble.vote(features.fill_model_rows(refilter.keep_measurements(rows)))
+    cohort = Cohort(spark, data, trained_in)
+    needed = list(dict.fromkeys([*FEATURES, *cohort.ensemble.features]))
+    rows = refilter.keep_measurements(cohort.model_rows(needed))
+    voted = cohort.ensemble.vote(features.fill_model_rows(rows, needed))
     judged = refilter.refilter_calls(voted, cohort.annotations, limits)
     with Workspace(spark, out_dir)["refiltered_calls"].publish() as folder:
         calls = write_table(judged, folder / "calls")
@@ -107,15 +120,19 @@ def refilter_somatic_calls(
     return refilter.filter_report(calls, limits)
 
 
-def somatic_burden_per_sample(spark: SparkSession, data: DataLocation) -> DataFrame:
+def somatic_burden_per_sample(
+    spark: SparkSession, data: DataLocation, trained_in: str | None = None
+) -> DataFrame:
     """Estimate each tumor's mutations per megabase of exons, next to the curated count."""
-    cohort = Cohort(spark, data)
+    cohort = Cohort(spark, data, trained_in)
     return calling.somatic_burden(cohort.voted, cohort["gene_features"])
 
 
-def gene_mutation_recurrence(spark: SparkSession, data: DataLocation) -> DataFrame:
+def gene_mutation_recurrence(
+    spark: SparkSession, data: DataLocation, trained_in: str | None = None
+) -> DataFrame:
     """Rank genes by the samples in which the saved ensemble finds a coding somatic mutation."""
-    cohort = Cohort(spark, data)
+    cohort = Cohort(spark, data, trained_in)
     calls = calling.select_somatic_calls(cohort.voted, cohort.annotations)
     return calling.rank_mutated_genes(calls, cohort.passing)
 
@@ -132,7 +149,7 @@ def predict_saved_ensemble(
     unscored = Workspace(spark, out_dir)["unscored_rows"]
     voted, n_unscored = run_together(
         spark,
-        lambda: cohort.saved_ensemble().vote(matrix.where(complete)),
+        lambda: cohort.ensemble.vote(matrix.where(complete)),
         lambda: unscored.write(matrix.where(~complete)).count(),
     )
     log.info("%d rows with a missing feature were set aside in %s", n_unscored, unscored.path)
@@ -147,7 +164,7 @@ def fold_confusion_matrix(
     Publishes `set_scores`.
     """
     cohort = Cohort(spark, data)
-    scores = cohort.ready.store_scores(cohort.saved_ensemble(), Workspace(spark, out_dir))
+    scores = cohort.ready.store_scores(cohort.ensemble, Workspace(spark, out_dir))
     return scores.drop("n_positive")
 
 
@@ -169,14 +186,16 @@ def score_distribution(spark: SparkSession, data: DataLocation) -> DataFrame:
     return metrics.score_distribution(score_samples(Cohort(spark, data)))
 
 
-def vote_threshold_curve(spark: SparkSession, data: DataLocation) -> DataFrame:
+def vote_threshold_curve(
+    spark: SparkSession, data: DataLocation, trained_in: str | None = None
+) -> DataFrame:
     """Show precision and recall for each number of votes demanded, and for the caller alone."""
-    return metrics.vote_threshold_curve(Cohort(spark, data).voted, SAVED_MODELS)
+    cohort = Cohort(spark, data, trained_in)
+    return metrics.vote_threshold_curve(cohort.voted, cohort.ensemble.n_models)
 
 
 def score_samples(cohort: Cohort) -> DataFrame:
     """Confusion counts and scores per sample, without noise, under its fold's saved forest."""
-    table, ensemble = run_together(cohort.spark, cohort.model_table, cohort.saved_ensemble)
-    rows = cleaning.drop_training_noise(table)
+    rows, ensemble = cleaning.drop_training_noise(cohort.scorable), cohort.ensemble
     folded = splits.join_folds(rows, splits.assign_sample_folds(rows, ensemble.n_models))
     return metrics.precision_recall(ensemble.predict_by(folded, "fold"), ["fold", "sample_id"])

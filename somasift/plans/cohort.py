@@ -3,23 +3,35 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from somasift.models.ensemble import Ensemble
 from somasift.operators import annotation, cleaning, features, panel, population
 from somasift.plans.ready_sets import ReadySets
 from somasift.schemas import CALL_COLUMNS, FEATURES
 from somasift.session import run_together
-from somasift.sources.tables import Tables
+from somasift.sources.outputs import Workspace
+from somasift.sources.tables import DataLocation, Tables
 
 CALL_INPUTS = ("call_stats", "curated_maf")
 RESOURCE_INPUTS = ("population_vcf", "annotated_vcf", "vcf_headers", "panel_histogram")
 
-SAVED_MODELS = 5
+# The result under which training jobs publish their forests.
+MODELS = "models"
 
 
 class Cohort(Tables):
-    """The input tables and what follows from them. Only the inputs that are used are opened."""
+    """The input tables and what follows from them. Only the inputs that are used are opened.
+
+    The saved ensemble is that of the training run whose `out_dir` was `trained_in`, or else the
+    input table `saved_forests`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data: DataLocation, trained_in: str | None = None
+    ) -> None:
+        super().__init__(spark, data)
+        self._trained_in = trained_in
 
     @cached_property
     def calls(self) -> DataFrame:
@@ -105,11 +117,22 @@ class Cohort(Tables):
     def ready(self) -> ReadySets:
         return ReadySets(features.current_feature_names(self["feature_matrix"]))
 
-    def saved_ensemble(self, n_models: int = SAVED_MODELS) -> Ensemble:
-        return Ensemble(self["saved_forests"], n_models=n_models)
+    @cached_property
+    def ensemble(self) -> Ensemble:
+        if self._trained_in:
+            return Ensemble.load(Workspace(self.spark, self._trained_in)[MODELS].current())
+        return Ensemble(self["saved_forests"])
+
+    @cached_property
+    def scorable(self) -> DataFrame:
+        """The model table with the features that the saved ensemble needs."""
+        ensemble, *_ = run_together(
+            self.spark, lambda: self.ensemble, lambda: self.calls, lambda: self.resources
+        )
+        return self.model_table(ensemble.features)
 
     @cached_property
     def voted(self) -> DataFrame:
         """The model table with the saved ensemble's votes."""
-        table, ensemble = run_together(self.spark, self.model_table, self.saved_ensemble)
-        return ensemble.vote(table)
+        table = self.scorable
+        return self.ensemble.vote(table)

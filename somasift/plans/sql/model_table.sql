@@ -1,7 +1,2 @@
--- uses: model_features
-SELECT chrom, pos, ref, alt, sample_id, judgement, is_real_keep,
-  coalesce(
-    COLUMNS(* EXCLUDE (chrom, pos, ref, alt, sample_id, judgement, is_real_keep)),
-    avg(COLUMNS(* EXCLUDE (chrom, pos, ref, alt, sample_id, judgement, is_real_keep))) OVER (),
-    0) AS "\0"
-FROM (SELECT DISTINCT * FROM model_features)
+-- uses: filled_model_rows
+SELECT * EXCLUDE (row_id) FROM filled_model_rows

@@ -1,25 +1,5 @@
--- uses: clean_calls, contigs
-WITH depths AS (SELECT DISTINCT n_ref_count, n_alt_count FROM clean_calls),
-outcomes AS (
-  SELECT *, n_ref_count + n_alt_count + 1 AS n,
-    unnest(generate_series(n_alt_count + 1, n_ref_count + n_alt_count + 1)) AS k
-  FROM depths),
-tails AS (
-  SELECT n_ref_count, n_alt_count,
-    sum(exp(ways + k * ln(0.001) + (n - k) * ln(0.999))) AS f3,
-    sum(exp(ways + k * ln(0.003) + (n - k) * ln(0.997))) AS f4,
-    sum(exp(ways + k * ln(0.03) + (n - k) * ln(0.97))) AS f5,
-    sum(exp(ways + k * ln(0.2) + (n - k) * ln(0.8))) AS f6
-  FROM (SELECT *, lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) AS ways FROM outcomes)
-  GROUP BY ALL),
-wanted AS (
-  SELECT DISTINCT unnest(['RNA', 'DNA']) AS panel, chrom, chrom_no, pos, n_ref_count, n_alt_count
-  FROM clean_calls JOIN contigs USING (chrom))
-SELECT panel, chrom, pos, n_ref_count, n_alt_count,
-  bins[1] AS bin_1, bins[2] AS bin_2, bins[3] AS bin_3, bins[4] AS bin_4,
-  bins[5] AS bin_5, bins[6] AS bin_6, bins[7] AS bin_7, bins[8] AS bin_8,
-  log10((bin_3 * f3 + bin_4 * f4 + bin_5 * f5 + bin_6 * f6 + bin_7 + bin_8)
-        / nullif(list_sum(bins), 0) + 1e-20) AS log_like
-FROM wanted
-LEFT JOIN panel_histogram USING (panel, chrom_no, pos)
-LEFT JOIN tails USING (n_ref_count, n_alt_count)
+-- uses: read_scores
+SELECT s.* RENAME (n_ref AS n_ref_count, n_alt AS n_alt_count)
+FROM read_scores s SEMI JOIN normal_reads r
+  ON r.chrom = s.chrom AND r.pos = s.pos AND r.n_ref IS NOT DISTINCT FROM s.n_ref
+  AND r.n_alt IS NOT DISTINCT FROM s.n_alt

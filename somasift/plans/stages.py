@@ -12,7 +12,7 @@ from somasift.errors import CheckError
 from somasift.models.ensemble import Ensemble, save_ensemble
 from somasift.models.forest import train_fold_forests
 from somasift.operators import calling, cleaning, features, metrics, ordering, panel, splits
-from somasift.plans.cohort import Cohort
+from somasift.plans.cohort import MODELS, Cohort
 from somasift.schemas import CALL_IDENTITY, LABEL
 from somasift.session import run_together
 from somasift.sources.outputs import Workspace, read_table, write_table
@@ -24,7 +24,6 @@ UNKNOWN_CONTIGS = "unknown_contigs"
 ENRICHED_CALLS = "enriched_calls"
 MODEL_TABLE = "model_table"
 SPLIT = "split"
-MODELS = "models"
 TRAINING_REPORTS = "training_reports"
 HOLDOUT_VOTES = "holdout_votes"
 SOMATIC_SITES = "somatic_sites"
@@ -92,7 +91,7 @@ def store_models(
 
 
 def load_models(workspace: Workspace, config: TrainingConfig) -> Ensemble:
-    return Ensemble.load(workspace[MODELS].current(), config.n_folds)
+    return Ensemble.load(workspace[MODELS].current()).require_models(config.n_folds)
 
 
 def predict_out_of_fold(

@@ -212,7 +212,7 @@ def persist_ensemble(
 def predict_ensemble(spark: SparkSession, data: DataLocation) -> DataFrame:
     """Every model row with the prediction of each saved forest."""
     cohort = Cohort(spark, data)
-    return cohort.saved_ensemble().predict(cohort.model_table()).drop(*FEATURES)
+    return cohort.ensemble.predict(cohort.scorable).drop(*FEATURES)
 
 
 def majority_vote(spark: SparkSession, data: DataLocation) -> DataFrame:

@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somasift.config import TrainingConfig
-from somasift.errors import InputError
+from somasift.errors import ConfigError, InputError
 from somasift.models.ensemble import Ensemble, persist_ensemble
 from somasift.models.forest import Forest, train_forest
 from somasift.operators import annotation, cleaning, features, metrics, splits
 from somasift.operators.joins import join_per_group
 from somasift.plans import stages
-from somasift.plans.cohort import CALL_INPUTS, RESOURCE_INPUTS, Cohort
+from somasift.plans.cohort import CALL_INPUTS, MODELS, RESOURCE_INPUTS, Cohort
 from somasift.plans.ready_sets import TEST, TRAINING, VALIDATION, ReadySets
 from somasift.plans.stages import (
     ENRICHED_CALLS,
     HOLDOUT_VOTES,
     LABELLED_CALLS,
     MODEL_TABLE,
-    MODELS,
     SOMATIC_SITES,
     SPLIT,
     TRAINING_REPORTS,

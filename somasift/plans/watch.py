@@ -6,6 +6,8 @@ on with the files that it has not seen.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from somasift.operators.features import column_means
+from somasift.plans import stages
 from somasift.plans.cohort import Cohort
 from somasift.sources.outputs import Workspace
 from somasift.sources.tables import DataLocation
@@ -62,15 +64,25 @@ def watch_somatic_calls(
     folder: str,
     data: DataLocation,
     out_dir: str,
+    trained_in: str | None = None,
     settings: StreamSettings = DEFAULTS,
 ) -> DataFrame:
-    """Call somatic mutations with the saved ensemble as each sample's calls arrive."""
-    cohort = Cohort(spark, data)
+    """Call somatic mutations with the saved ensemble as each sample's calls arrive.
+
+    Gaps take the means of what the ensemble learned from: the ready training sets, or the training
+    set of the run in `trained_in`.
+    """
+    cohort = Cohort(spark, data, trained_in)
+    if trained_in:
+        trained_on = stages.read_split(Workspace(spark, trained_in), "train")
+        means = column_means(trained_on, cohort.ensemble.features)
+    else:
+        means = cohort.ready.training_means()
     return calls.stream_somatic_calls(
         read_stream(spark, folder, "call_stats", settings),
         cohort.resources,
-        cohort.saved_ensemble(),
-        cohort.ready.training_means().first().asDict(),
+        cohort.ensemble,
+        means.first().asDict(),
         Workspace(spark, out_dir),
         settings,
     ).result()

@@ -7,13 +7,14 @@ rows from the newest version that mentions the key.
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somasift.errors import MissingOutputError
 from somasift.operators.joins import join_lookup
-from somasift.sources.outputs import Output, Version, make_tag, read_table
+from somasift.sources.outputs import ADDITION, Output, make_tag, read_table
 
 UPDATES_BEFORE_COMPACTION = 32
 
@@ -46,8 +47,8 @@ class KeyedTable:
         self._publish(rows.withColumn(_KEY_ONLY, F.lit(False)), _FRESH)
 
     def has_applied(self, update_id: str) -> bool:
-        versions = _since_last(self.output.versions(), {_FRESH})
-        return make_tag(update_id) in {version.tag for version in versions}
+        newest_first = (version.tag for version in reversed(self.output.versions()))
+        return _update_tag(update_id) in takewhile(lambda tag: tag != _FRESH, newest_first)
 
     def upsert(
         self, rows: DataFrame, keys: DataFrame | None = None, update_id: str | None = None
@@ -63,12 +64,12 @@ class KeyedTable:
         if keys is not None:
             cleared = keys.select(*self.key, F.lit(True).alias(_KEY_ONLY))
             update = update.unionByName(cleared, allowMissingColumns=True)
-        self._publish(update, make_tag(update_id) if update_id else "")
-        if len(self.live_versions()) > self._compact_after:
+        self._publish(update, _update_tag(update_id))
+        if len(self.output.live_versions()) > self._compact_after:
             self.compact()
 
     def read(self) -> DataFrame:
-        versions = self.live_versions()
+        versions = self.output.live_versions()
         if not versions:
             raise MissingOutputError(f"{self.output.path} holds no finished table")
         oldest, *updates = versions
@@ -89,14 +90,9 @@ class KeyedTable:
         """Fold all updates into one version, which keeps reading cheap."""
         self._publish(self.read().withColumn(_KEY_ONLY, F.lit(False)), _COMPACTED)
 
-    def live_versions(self) -> list[Version]:
-        """The versions that a read needs. All older ones are superseded."""
-        return _since_last(self.output.versions(), {_FRESH, _COMPACTED})
-
     def _publish(self, rows: DataFrame, tag: str) -> None:
         self.output.write(rows, tag, self._partition_by)
 
 
-def _since_last(versions: list[Version], tags: set[str]) -> list[Version]:
-    starts = [place for place, version in enumerate(versions) if version.tag in tags]
-    return versions[max(starts, default=0) :]
+def _update_tag(update_id: str | None) -> str:
+    return f"{ADDITION}-{make_tag(update_id)}" if update_id else ADDITION

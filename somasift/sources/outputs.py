@@ -32,9 +32,13 @@ from somasift.sources.text import CSV_OPTIONS
 
 log = logging.getLogger(__name__)
 
+STREAM_PROGRESS = "stream_progress"
 TABLE_DESCRIPTION = "_table.json"
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 
+# How the tag of a version begins if it builds on the versions before it.
+ADDITION = "plus"
+
 _VERSION = re.compile(r"v(\d+)")
 _MARKER = re.compile(r"(v\d+)(?:\.([\w-]+))?\.done")
 
@@ -59,6 +63,12 @@ class Output:
         found = [Version(int(m[1][1:]), m[2] or "", self.path / m[1]) for m in markers]
         return sorted(found, key=lambda version: version.number)
 
+    def live_versions(self) -> list[Version]:
+        """The newest version that stands alone, and those that build on it."""
+        versions = self.versions()
+        starts = [n for n, version in enumerate(versions) if not version.tag.startswith(ADDITION)]
+        return versions[max(starts, default=0) :]
+
     def current(self) -> SharedPath:
         """The folder of the newest finished version."""
         versions = self.versions()
@@ -107,7 +117,7 @@ class AppendLog:
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
         """Add a batch. If it was added before, the new rows take the place of the old."""
-        self.output.write(rows, f"batch-{batch_no}")
+        self.output.write(rows, f"{ADDITION}-{batch_no}")
 
     def read(self) -> DataFrame:
         schema = self.output.read().schema
@@ -130,6 +140,14 @@ class Workspace:
     def child(self, name: str) -> Workspace:
         return Workspace(self.spark, str(self.root / name))
 
+    def outputs(self) -> Iterator[Output]:
+        """All results here and in the folders below."""
+        for name in self.root.names():
+            if self[name].versions():
+                yield self[name]
+            elif name != STREAM_PROGRESS and self[name].path.is_folder():
+                yield from self.child(name).outputs()
+
 
 def make_tag(*parts: object) -> str:
     """A short name for the inputs and settings behind a version, fit for a file name."""

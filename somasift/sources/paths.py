@@ -33,9 +33,12 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._file_system.isDirectory(self._path)
+
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
+        """The sorted names in this folder; none if there is no such folder."""
+        if not self.is_folder():
             return []
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from somasift.schemas import INPUT_TYPES, ddl
 from somasift.session import map_jobs
 from somasift.sources.keyed_table import KeyedTable
-from somasift.sources.outputs import Workspace
+from somasift.sources.outputs import STREAM_PROGRESS, Workspace
 
 ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
 
@@ -99,7 +99,7 @@ def start_stream(
     trigger = {"processingTime": settings.every} if settings.every else {"availableNow": True}
     writer = (
         changes.writeStream.outputMode("update")
-        .option("checkpointLocation", str(workspace.root / "stream_progress" / name))
+        .option("checkpointLocation", str(workspace.root / STREAM_PROGRESS / name))
         .trigger(**trigger)
         .foreachBatch(write_adaptively)
     )

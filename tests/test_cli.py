@@ -9,7 +9,7 @@ from somasift.schemas import CALLER_TYPES
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def test_text_folders_are_imported_and_then_serve_as_data(tmp_path):

@@ -76,13 +76,13 @@ def test_an_ensemble_too_large_to_broadcast_votes_the_same_in_passes(spark, smal
 
 def test_a_missing_model_is_an_error(spark, small):
     with pytest.raises(InputError, match="expected models 1 to 5"):
-        Ensemble(Cohort(spark, small)["saved_forests"].where("model_no <> 3"), n_models=5)
+        Ensemble(Cohort(spark, small)["saved_forests"].where("model_no <> 3"))
 
 
 def test_a_row_with_a_gap_is_not_scored_silently(spark, awkward):
     cohort = Cohort(spark, awkward)
     with pytest.raises(PythonException, match="missing feature"):
-        cohort.saved_ensemble().vote(cohort.ready.rows).collect()
+        cohort.ensemble.vote(cohort.ready.rows).collect()
 
 
 @pytest.mark.parametrize(("votes", "pred"), [("11100", 1), ("11000", 0), ("1100", 0)])

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from somasift.errors import ConfigError, InputError, MissingOutputError
+from somasift.plans.stores import list_superseded
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import AppendLog, Workspace, read_table, write_table
 from somasift.sources.scratch import materialize, shared_folder
@@ -63,7 +64,20 @@ def test_upserts_replace_whole_keys(spark, output, compact_after):
     table.upsert(frame(spark, PAIRS, [("d", 2), ("d", 2)]), keys=frame(spark, "key string", ["b"]))
     table.upsert(frame(spark, PAIRS, [("a", 9)]), update_id="first")
     assert rows_of(table.read()) == [("a", 3), ("c", 1), ("d", 2), ("d", 2)]
-    assert len(table.live_versions()) <= compact_after
+    assert len(output.live_versions()) <= compact_after
+
+
+def test_only_versions_that_no_read_needs_are_listed_as_superseded(spark, out):
+    workspace, rows = Workspace(spark, out), frame(spark, PAIRS, [("a", 1)])
+    table = KeyedTable(workspace["keyed"], ["key"], compact_after=2)
+    for number in range(4):
+        table.upsert(rows)
+        AppendLog(workspace["log"]).append(rows, number)
+    for _ in range(2):
+        workspace.child("below")["plain"].write(rows)
+    listed = [Path(folder).relative_to(out) for (folder,) in rows_of(list_superseded(spark, out))]
+    keyed = [f"keyed/v00000{number}" for number in (1, 2, 3)]
+    assert list(map(str, listed)) == ["below/plain/v000001", *keyed]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):

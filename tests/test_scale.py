@@ -59,7 +59,7 @@ def test_a_set_filter_reaches_the_scan(spark, small):
 
 def test_rows_are_scored_once_even_below_a_filter(spark, small):
     cohort = Cohort(spark, small)
-    somatic = cohort.saved_ensemble().vote(cohort.ready.complete("test")).where("pred = 1")
+    somatic = cohort.ensemble.vote(cohort.ready.complete("test")).where("pred = 1")
     assert final_plan(somatic).count("ArrowEvalPython") == 1
 
 

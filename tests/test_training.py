@@ -7,12 +7,20 @@ import pandas as pd
 import pytest
 
 from somasift.config import ForestSettings, TrainingConfig
-from somasift.errors import InputError
-from somasift.plans import calling, experiments, stages, steps, training
+from somasift.errors import ConfigError, InputError
+from somasift.plans import calling, experiments, stages, steps, training, watch
 from somasift.plans.sql import expected_sql
-from somasift.schemas import CALL_IDENTITY, FEATURES, SITE
+from somasift.schemas import CALL_IDENTITY, FEATURES, SAMPLE_SITE, SITE
 from somasift.sources.outputs import Workspace
-from tests.support import duckdb_over, read_input, rows_of, sample_data, text_of, with_inputs
+from tests.support import (
+    duckdb_over,
+    read_input,
+    rows_of,
+    sample_data,
+    text_of,
+    with_inputs,
+    write_input,
+)
 
 # For tests of a job's bookkeeping, where accuracy is not at stake.
 QUICK = TrainingConfig(n_train_samples=60, n_folds=2, forest=ForestSettings(10, max_depth=3))
@@ -70,7 +78,23 @@ def test_trained_models_can_call_a_cohort_later(spark, whole_run, small):
     sites = calling.call_with_saved_models(spark, small, trained_in=str(workspace.root))
     assert set(rows_of(sites, *SITE)) >= set(rows_of(result.where("pred = 1"), *SITE))
     with pytest.raises(InputError, match="expected models 1 to 2"):
-        calling.call_with_saved_models(spark, small, config=QUICK, trained_in=str(workspace.root))
+        calling.call_with_saved_models(spark, small, trained_in=str(workspace.root), n_folds=2)
+
+
+def test_a_runs_sites_can_get_their_protein_effects(spark, whole_run, small):
+    result, workspace = whole_run
+    table = calling.annotate_protein_effect(spark, small, called_in=str(workspace.root))
+    assert rows_of(table, *SITE) == sorted(set(rows_of(result.where("pred = 1"), *SITE)))
+
+
+def test_trained_models_can_call_arriving_samples(spark, whole_run, small, out, tmp_path):
+    result, workspace = whole_run
+    write_input(tmp_path / "arrived" / "0.parquet", "call_stats", read_input(small, "call_stats"))
+    arrived = str(tmp_path / "arrived")
+    streamed = watch.watch_somatic_calls(spark, arrived, small, out, str(workspace.root))
+    batch = set(rows_of(result.where("pred = 1"), *SAMPLE_SITE))
+    # The two fill gaps with different means, so a few borderline calls may differ.
+    assert len(batch & set(rows_of(streamed, *SAMPLE_SITE))) >= 0.9 * len(batch)
 
 
 def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, small, out, monkeypatch):
@@ -167,6 +191,8 @@ def test_forests_on_ready_files(spark, tmp_path):
     scores = training.train_presplit_files(spark, train, validation, write("e", 8), config=QUICK)
     found = rows_of(scores, "set_name", "n_rows", "n_positive")
     assert found == [("test", 8, 4), ("val_1", 4, 2), ("val_2", 6, 3)]
+    with pytest.raises(ConfigError, match="5 folds need as many"):
+        training.train_presplit_files(spark, train, validation, train[0])
 
 
 @pytest.mark.parametrize(
