@@ -84,7 +84,7 @@ def passing_calls(calls: DataFrame) -> DataFrame:
 
 def unknown_contig_calls(calls: DataFrame) -> DataFrame:
     """Calls that no filter drops, but whose contig has no place in genomic order."""
-    return filter_artifact_reasons(filter_primary_contigs(calls)).where(~is_primary())
+    return filter_artifact_reasons(filter_primary_contigs(calls.where(~is_primary())))
 
 
 def union_sample_tables(tables: Iterable[DataFrame]) -> DataFrame:

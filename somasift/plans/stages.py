@@ -45,9 +45,12 @@ def store_labelled_calls(cohort: Cohort, workspace: Workspace, tag: str = "") ->
 def store_enriched_calls(cohort: Cohort, workspace: Workspace, tag: str = "") -> DataFrame:
     """The stored labelled calls with all evidence, published only if no lookup changed a count."""
     labelled = workspace[LABELLED_CALLS].read()
-    panel.check_bin_count(cohort["panel_histogram"])
     with workspace[ENRICHED_CALLS].publish(tag) as folder:
-        enriched = write_table(features.enrich_calls(labelled, cohort.resources), folder)
+        _, enriched = run_together(
+            cohort.spark,
+            lambda: panel.check_bin_count(cohort["panel_histogram"]),
+            lambda: write_table(features.enrich_calls(labelled, cohort.resources), folder),
+        )
         check_rows_per_contig(labelled, enriched)
     return enriched
 

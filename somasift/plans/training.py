@@ -96,7 +96,7 @@ def call_somatic_variants(
 
 def build_and_train(
     spark: SparkSession,
-    data: DataLocation | None,
+    data: DataLocation | None = None,
     out_dir: str | None = None,
     config: TrainingConfig = TrainingConfig(),
     model_table: str | None = None,

@@ -134,7 +134,7 @@ def write_together(batch: DataFrame, *writes: Callable[[DataFrame], None]) -> No
 
 @contextmanager
 def _session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's options when it starts, so they can be put back at once."""
+    """Set options for the length of a block. A stream that starts in it keeps its own copy."""
     before = {key: spark.conf.get(key, None) for key in options}
     try:
         for key, value in options.items():
