@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from somasift.operators.joins import join_lookup
-from somasift.plans import calling, preparation, quality, resources
+from somasift.plans import calling, preparation, quality, resources, stores, training
 from somasift.plans.cohort import Cohort
+from somasift.schemas import FEATURES, SITE
 from tests.support import final_plan, rows_of, with_inputs
 
 
@@ -77,3 +78,21 @@ def test_a_cohort_without_calls_gives_empty_results(spark, small, tmp_path):
     assert rows_of(quality.approx_distinct_sites(spark, data)) == [(None, None, 0, 0, 0, 0)]
     assert rows_of(calling.vote_threshold_curve(spark, data), "n_selected") == [(0,)] * 6
     assert quality.audit_cohort(spark, data).count() == 8
+    assert training.train_per_cancer_type(spark, data).isEmpty()
+
+
+def test_empty_resources_lose_no_call_and_leave_no_gap(spark, small, tmp_path):
+    names = ("curated_maf", "population_vcf", "annotated_vcf", "vcf_headers", "panel_histogram")
+    data = with_inputs(small, tmp_path, **dict.fromkeys([*names, "gene_features", "ref_tiles"], []))
+    table, sites = preparation.build_feature_table(spark, data), Cohort(spark, small).sites
+    assert set(rows_of(table, *SITE)) == set(rows_of(sites, *SITE))
+    assert set(rows_of(table, *FEATURES[4:])) == {(0.0,) * 27}
+    annotated = preparation.annotate_cohort_sites(spark, data)
+    assert rows_of(annotated, "variant_class", "gc_content") == [("IGR", None)] * sites.count()
+    burden = calling.somatic_burden_per_sample(spark, data)
+    assert set(rows_of(burden, "exon_bases", "burden_per_mb")) == {(0, None)}
+
+
+def test_an_empty_delivery_changes_nothing(spark, small, tmp_path):
+    store = stores.upsert_delivered_samples(spark, with_inputs(small, tmp_path, delivery_lines=[]))
+    assert rows_of(store.drop("origin")) == rows_of(Cohort(spark, small).labelled)
