@@ -30,6 +30,10 @@ class SharedPath:
     def _file_system(self) -> Any:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute location with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -44,10 +48,13 @@ class SharedPath:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def write_text(self, text: str, encoding: str = "utf-8") -> None:
+        self.write_bytes(text.encode(encoding))
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. An existing file is an error and stays as it is."""
         stream = self._file_system.create(self._path, False)
         try:
-            stream.write(text.encode(encoding))
+            stream.write(content)
         finally:
             stream.close()
 
