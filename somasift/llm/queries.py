@@ -5,16 +5,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from somasift.llm.decontamination import mark_contaminated
 from somasift.llm.exact_dedup import mark_exact_copies
+from somasift.llm.jaccard_join import jaccard_groups
 from somasift.llm.piece_sampling import sample_pieces
+from somasift.llm.substring_dedup import remove_repeated_passages
+from somasift.llm.suffix_tree import fit_suffix_tree
 from somasift.llm.token_store import write_token_store
 from somasift.llm.tokenizer_files import tokenizer_path
+from somasift.llm.toxicity import ToxicityModel, fit_toxicity
 from somasift.llm.url_filter import SiteRule, judge_urls
 from somasift.sources.scratch import scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# The documents that a model does not learn from, so that it can be measured on them.
+HELD_OUT_OF_TOXICITY = "crc32(string(doc_id)) % 5 = 0"
+HELD_OUT_OF_LANGUAGE_MODEL = "crc32(string(doc_id)) % 7 = 2"
+
 SITE_RULES = (
     SiteRule("allow", "com"),
     SiteRule("block", "example.com", "/en/"),
@@ -28,6 +37,41 @@ def read_table(spark: SparkSession, data: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data}/{name}.parquet")
 
 
+def toxicity_model(docs: DataFrame, data: str) -> ToxicityModel:
+    labels = read_table(docs.sparkSession, data, "labels")
+    return fit_toxicity(docs, labels.where(f"NOT ({HELD_OUT_OF_TOXICITY})"))
+
+
+def benchmark_leaks(spark: SparkSession, data: str) -> DataFrame:
+    """Every document, and the benchmark item that it holds most of, if any."""
+    docs, benchmark = (read_table(spark, data, name) for name in ("documents", "benchmark"))
+    return mark_contaminated(docs, benchmark)
+
+
+def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's probability of being toxic, and its toxic passages."""
+    docs = read_table(spark, data, "documents")
+    scored = toxicity_model(docs, data).score(docs)
+    return scored.selectExpr(
+        "doc_id", f"{HELD_OUT_OF_TOXICITY} AS held_out", "score", "predicted", "passages"
+    )
+
+
+def language_model_scores(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's log probability under a suffix tree learned from six sevenths of them."""
+    docs = read_table(spark, data, "documents")
+    tree = fit_suffix_tree(docs.where(f"NOT ({HELD_OUT_OF_LANGUAGE_MODEL})"))
+    return tree.score(docs).selectExpr(
+        "doc_id",
+        f"{HELD_OUT_OF_LANGUAGE_MODEL} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{tree.n_tokens}L AS train_tokens",
+        "base_score",
+        "score",
+    )
+
+
 def sampled_pieces(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
     """A sampled segmentation of every document, checked by decoding it."""
     docs = read_table(spark, data, "documents")
@@ -44,6 +88,16 @@ def exact_copies(spark: SparkSession, data: str) -> DataFrame:
     return mark_exact_copies(read_table(spark, data, "documents"), keep="largest")
 
 
+def near_copy_groups(spark: SparkSession, data: str) -> DataFrame:
+    """Every document with its group of near copies."""
+    return jaccard_groups(read_table(spark, data, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, data: str) -> DataFrame:
+    """Every document without the passages that an earlier one already has."""
+    return remove_repeated_passages(read_table(spark, data, "documents"))
+
+
 def stored_token_ids(
     spark: SparkSession, data: str, out_dir: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
