@@ -12,14 +12,13 @@ DEEPEST_MLLIB_TREE = 30
 class ForestSettings:
     """How a random forest is grown.
 
-    Every level costs one pass over the training rows. Held-out accuracy stops rising at about
-    ten levels, and splits that gain less than `min_gain` only chase single mislabelled rows.
-    `ForestSettings(max_depth=30, min_gain=0.0)` grows the trees in full.
+    Trees grow in full, as deep as MLlib allows. Every level costs one pass over the training rows.
+    `min_gain` is an absolute floor, so any value above 0 can keep a rare class from being learned.
     """
 
     n_trees: int = 50
-    max_depth: int = 10
-    min_gain: float = 0.001
+    max_depth: int = DEEPEST_MLLIB_TREE
+    min_gain: float = 0.0
     max_bins: int = 32
     seed: int = 42
 

@@ -20,6 +20,7 @@ from somasift.sources.scratch import checkpoint
 
 FEWEST_ROWS_PER_TASK = 800
 MOST_ROWS_PER_TASK = 250_000
+COPIES_PER_RUN = 1_000
 PASSES_PER_CHECKPOINT = 12
 
 # Declaring both classes lets rows of only one class train, and saves MLlib a pass to count them.
@@ -89,10 +90,15 @@ class TrainingSet:
         self.features = tuple(features)
         self._label = label
         values = [label, *reversed(features)]
-        # Copies of a row must not all land in one task, so they become a weight instead.
-        weighted = rows.groupBy(*values, *keep).agg(F.expr("double(count(*)) AS weight"))
-        placed = weighted.repartition(_partitions(rows.count(), forests_at_once), *values)
-        self._rows = checkpoint(placed.sortWithinPartitions(*values, *keep))
+        # Copies of a row travel as a count, in runs that go to different tasks. There they become
+        # rows again, so that the bootstrap draws each of them on its own.
+        runs = rows.groupBy(*values, *keep).count().selectExpr(
+            "*", f"explode(sequence(0L, count - 1, {COPIES_PER_RUN}L)) AS first_copy"
+        )
+        placed = runs.repartition(_partitions(rows.count(), forests_at_once), *values, "first_copy")
+        copies = F.expr(f"explode(sequence(1L, least(count - first_copy, {COPIES_PER_RUN})))")
+        ordered = placed.sortWithinPartitions(*values, *keep).withColumn("copy", copies)
+        self._rows = checkpoint(ordered.select(*values, *keep))
 
     def fit(
         self,
@@ -112,12 +118,11 @@ class TrainingSet:
             maxBins=settings.max_bins,
             seed=settings.seed,
             featureSubsetStrategy=str(math.isqrt(len(features))),
-            weightCol="weight",
             cacheNodeIds=True,
             checkpointInterval=PASSES_PER_CHECKPOINT,
         )
         label = F.col(self._label).cast("double").alias("label", metadata=_TWO_CLASSES)
-        model = learner.fit(rows.select(_vector(features).alias("features"), label, "weight"))
+        model = learner.fit(rows.select(_vector(features).alias("features"), label))
         return Forest(model, features, settings)
 
 

@@ -8,7 +8,7 @@ from somasift.config import ForestSettings, TrainingConfig
 from somasift.errors import CheckError, ConfigError, InputError
 from somasift.models import trees
 from somasift.models.ensemble import Ensemble, majority_vote, persist_ensemble
-from somasift.models.forest import check_folds, train_forest
+from somasift.models.forest import TrainingSet, check_folds, train_forest
 from somasift.plans.cohort import Cohort
 from somasift.sources.paths import SharedPath
 from tests.support import assert_same_rows, frame, rows_of
@@ -55,6 +55,26 @@ def test_rows_of_one_class_predict_that_class(spark, label):
     assert rows_of(train_forest(rows, COLUMNS, "label").predict(rows), "pred") == [(label,)] * 2
 
 
+def test_a_rare_class_is_learned(spark):
+    rows = spark.range(100_000).selectExpr("int(id < 40) AS label", "double(id < 40) AS x")
+    predicted = train_forest(rows, ["x"], "label").predict(rows)
+    assert rows_of(predicted.where("pred = 1"), "label") == [(1,)] * 40
+
+
+def test_every_copy_of_a_row_is_drawn_on_its_own(spark):
+    rows = spark.range(4000).selectExpr("int(id < 1000) AS label", "if(id < 1000, 0D, id) AS x")
+    predicted = train_forest(rows, ["x"], "label").predict(rows)
+    assert min(rows_of(predicted.where("label = 1"), "p_somatic")) >= (0.95,)
+
+
+def test_copies_all_count_and_are_spread_over_tasks(spark):
+    rows = spark.range(30_500).selectExpr("int(id < 20500) AS label", "if(id < 20500, 0D, id) AS x")
+    laid_out = TrainingSet(rows, ["x"], "label")._rows
+    assert rows_of(laid_out) == rows_of(rows)
+    tasks = laid_out.where("label = 1").selectExpr("spark_partition_id() AS task").groupBy("task")
+    assert max(count for _, count in rows_of(tasks.count())) < 10_000
+
+
 def test_training_needs_rows(spark):
     with pytest.raises(InputError, match="no rows"):
         train_forest(frame(spark, POINTS, []), COLUMNS, "label")
