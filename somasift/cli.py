@@ -18,6 +18,7 @@ from somasift.plans import (
     calling,
     experiments,
     ingest,
+    insights,
     preparation,
     quality,
     resources,
@@ -37,6 +38,7 @@ JOB_MODULES = (
     stores,
     watch,
     quality,
+    insights,
     experiments,
     steps,
 )

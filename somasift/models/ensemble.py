@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +54,7 @@ class Ensemble:
         self.features = tuple(features)
         self.nodes = nodes
         self._most_nodes = most_nodes
-        self._scorers: dict[str, Callable[..., Column]] = {}
+        self._sent: dict[str, Broadcast] = {}
         self._tree_sizes = sorted(nodes.groupBy("model_no", "tree_no").count().collect())
         self._n_trees = Counter(tree.model_no for tree in self._tree_sizes)
         self.n_models = max(self._n_trees, default=1)
@@ -94,13 +94,33 @@ class Ensemble:
             *rows.columns, f"_sums[{place}] / {n_trees}[{place}] AS p_somatic"
         ).withColumn("pred", decide("p_somatic"))
 
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add the forests' mean probability `p_mean`, split into a `baseline` and `contributions`.
+
+        Each step down a tree credits the feature tested with the change in probability.
+        """
+        n = len(self.features)
+        return self._summed(rows, self._explainer).selectExpr(
+            *rows.columns,
+            f"slice(_sums, 1, {n}) AS contributions",
+            f"_sums[{n}] AS baseline",
+            f"_sums[{n + 1}] AS p_mean",
+        )
+
     def _with_leaf_sums(self, rows: DataFrame, wanted: Column) -> DataFrame:
         """Add `_sums`, one per forest. `wanted` names the only one to compute, or 0 for all."""
+        return self._summed(rows, self._scorer, wanted)
+
+    def _summed(
+        self, rows: DataFrame, walker: Callable[[Broadcast], Callable[..., Column]], *more: Column
+    ) -> DataFrame:
+        """Add `_sums`, the arrays that a walk through the trees gives, summed over all passes."""
         values = [F.expr(f"double({name})") for name in self.features]
         for number, in_pass in enumerate(self._passes()):
-            if in_pass not in self._scorers:
-                self._scorers[in_pass] = self._scorer(self.nodes.where(in_pass))
-            sums = self._scorers[in_pass](wanted, *values)
+            if in_pass not in self._sent:
+                forests = _arrange_trees(self.nodes.where(in_pass).toArrow())
+                self._sent[in_pass] = self.nodes.sparkSession.sparkContext.broadcast(forests)
+            sums = walker(self._sent[in_pass])(*more, *values)
             if number:
                 rows = materialize(rows).withColumn("_more", sums)
                 sums = F.expr("zip_with(_sums, _more, (earlier, more) -> earlier + more)")
@@ -121,8 +141,20 @@ class Ensemble:
             room -= size
         return (f"array(model_no, tree_no) BETWEEN {run[0]} AND {run[-1]}" for run in runs)
 
-    def _scorer(self, nodes: DataFrame) -> Callable[..., Column]:
-        forests = nodes.sparkSession.sparkContext.broadcast(_arrange_trees(nodes.toArrow()))
+    def _explainer(self, forests: Broadcast) -> Callable[..., Column]:
+        shares = {model_no: 1 / (n * self.n_models) for model_no, n in self._n_trees.items()}
+        sum_of_credits = trees.sum_of_credits
+
+        @F.arrow_udf("array<double>")
+        def credits(*columns: pa.Array) -> pa.Array:
+            values = np.stack([column.to_numpy() for column in columns])
+            sums = sum(shares[n] * sum_of_credits(own, values) for n, own in forests.value.items())
+            offsets = np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, sums.ravel())
+
+        return credits
+
+    def _scorer(self, forests: Broadcast) -> Callable[..., Column]:
         n_models, sum_of_leaves = self.n_models, trees.sum_of_leaves
 
         @F.arrow_udf("array<double>")

@@ -40,6 +40,24 @@ def sum_of_leaves(trees: Sequence[Sequence[np.ndarray]], values: np.ndarray) ->
     return total
 
 
+def sum_of_credits(trees: Sequence[Sequence[np.ndarray]], values: np.ndarray) -> np.ndarray:
+    """Per row: how far each feature's tests moved it, then the sums of its roots and leaves."""
+    n_features, n_rows = values.shape
+    credits = np.zeros((n_rows, n_features + 2))
+    for tree in map(Tree._make, trees):
+        reached = np.zeros(n_rows, dtype=np.intp)
+        rows = np.arange(n_rows if tree.feature[0] >= 0 else 0)
+        while rows.size:
+            node = reached[rows]
+            goes_left = values[tree.feature[node], rows] <= tree.threshold[node]
+            reached[rows] = child = np.where(goes_left, tree.left[node], tree.right[node])
+            credits[rows, tree.feature[node]] += tree.p_somatic[child] - tree.p_somatic[node]
+            rows = rows[tree.feature[child] >= 0]
+        credits[:, -2] += tree.p_somatic[0]
+        credits[:, -1] += tree.p_somatic[reached]
+    return credits
+
+
 def _test_every_node(tree: Tree, passes: Callable[[int, float], np.ndarray]) -> np.ndarray:
     """Work out from the bottom up which leaf each row would reach from each node.
 

@@ -10,7 +10,7 @@ from somasift.functions.numbers import parse_number
 from somasift.operators.cleaning import normalize_contigs
 from somasift.operators.genome import annotate_sequence_context
 from somasift.operators.intervals import best_region
-from somasift.operators.joins import join_lookup
+from somasift.operators.joins import join_lookup, join_per_group
 from somasift.schemas import ANNOTATION_FIELDS, NONCODING_FLAG, SITE, VARIANT
 
 # The annotated VCF format: its INFO key, and its names for the five fields that are kept.
@@ -51,11 +51,14 @@ def annotated_records(vcf: DataFrame) -> DataFrame:
 
 def split_annotation_fields(records: DataFrame, headers: DataFrame) -> DataFrame:
     """Add the five kept fields to `annotated_records`, by the order in each file's own header."""
+    placed = join_per_group(records, field_places(headers), ["file_name"])
+    return _parse_fields(placed, records.columns)
+
+
+def _parse_fields(placed: DataFrame, keep: Sequence[str]) -> DataFrame:
     listed = f"substring(info, {len(_OPENING) + 1}, length(info) - {len(_OPENING) + 1})"
-    placed = join_lookup(records, field_places(headers), ["file_name"])
     texts = placed.withColumn("fields", F.expr(f"split({listed}, r'\\|')")).selectExpr(
-        *records.columns,
-        *(f"nullif(get(fields, {field}_at), '') AS {field}" for field in FIELD_NAMES),
+        *keep, *(f"nullif(get(fields, {field}_at), '') AS {field}" for field in FIELD_NAMES)
     )
     return texts.withColumn("gc_content", parse_number("gc_content"))
 
@@ -71,14 +74,11 @@ def flag_noncoding(
 
 def site_annotations(vcf: DataFrame, headers: DataFrame) -> DataFrame:
     """One annotation per site. Of several records, the greatest file name and INFO win."""
-    winners = (
-        annotated_records(vcf)
-        .groupBy(*SITE)
-        .agg(F.expr("max(struct(file_name, info)) AS record"))
-        .select(*SITE, "record.*")
-    )
-    fields = split_annotation_fields(winners, headers).select(*SITE, *ANNOTATION_FIELDS)
-    return flag_noncoding(fields)
+    places = field_places(headers)
+    placed = join_per_group(annotated_records(vcf), places, ["file_name"])
+    record = F.max(F.struct("file_name", "info", *places.columns[1:])).alias("record")
+    winners = placed.groupBy(*SITE).agg(record).select(*SITE, "record.*")
+    return flag_noncoding(_parse_fields(winners, SITE))
 
 
 def join_annotations(
@@ -95,13 +95,21 @@ def annotate_gene_overlap(sites: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def annotate_sites(sites: DataFrame, regions: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Compute the five annotation fields of distinct sites from gene regions and the genome."""
-    in_genes = annotate_gene_overlap(sites.select(*VARIANT), regions)
-    in_context = annotate_sequence_context(sites.select(*SITE), tiles)
-    annotated = join_lookup(in_genes, in_context, SITE).withColumn("variant_type", variant_type())
+    """Compute the five annotation fields of distinct sites from gene regions and the genome.
+
+    The second lookup takes the result of the first along, so nothing is joined back.
+    """
+    in_context = annotate_sequence_context(sites.select(*VARIANT), tiles)
+    in_genes = annotate_gene_overlap(in_context, regions)
+    annotated = in_genes.withColumn("variant_type", variant_type())
     return annotated.select(*VARIANT, *ANNOTATION_FIELDS)
 
 
+def computed_annotations(sites: DataFrame, regions: DataFrame, tiles: DataFrame) -> DataFrame:
+    """`annotate_sites` in the columns of `site_annotations`. `sites` is read twice."""
+    return flag_noncoding(annotate_sites(sites, regions, tiles).drop("ref"))
+
+
 def annotation_header() -> str:
     """The `##INFO` line that names the fields of `annotation_info`."""
     description = f"Site annotation. Fields are: {'|'.join(FIELD_NAMES.values())}"

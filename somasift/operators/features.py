@@ -9,19 +9,21 @@ from pyspark.sql.types import NumericType
 
 from somasift.errors import InputError
 from somasift.functions.numbers import nan_to_null
-from somasift.operators.annotation import join_annotations
 from somasift.operators.cleaning import distinct_sites
 from somasift.operators.joins import join_lookup, join_per_group
-from somasift.operators.panel import lookup_panel_histogram, with_panel_scores
-from somasift.operators.population import join_population_af
+from somasift.operators.panel import with_panel_scores
 from somasift.schemas import (
     CALL_IDENTITY,
     ENRICHED_COLUMNS,
     FEATURES,
     FREQUENCIES,
+    LOCUS,
     MATRIX_LABEL,
+    NONCODING_FLAG,
     OLD_FEATURE_NAMES,
     SITE,
+    SOURCES,
+    VARIANT,
 )
 from somasift.sources.scratch import materialize
 
@@ -34,13 +36,18 @@ class Resources(NamedTuple):
     panel_bins: DataFrame
 
 
-def join_resources(
-    rows: DataFrame, resources: Resources, scout: DataFrame | None = None
-) -> DataFrame:
-    """Add all that the resources know about each row's variant. No gap is filled."""
-    with_frequencies = join_population_af(rows, resources.frequencies, scout)
-    annotated = join_annotations(with_frequencies, resources.annotations, scout)
-    return lookup_panel_histogram(annotated, resources.panel_bins, scout)
+def join_resources(sites: DataFrame, resources: Resources) -> DataFrame:
+    """Add all that the resources know about each distinct site or variant. No gap is filled.
+
+    No key can be hot on either side, so these are plain joins. They reuse the partitioning of the
+    resources' own aggregates, and each resource is shuffled only once.
+    """
+    return (
+        sites.join(resources.annotations, list(SITE), "left")
+        .join(resources.frequencies, list(VARIANT), "left")
+        .join(resources.panel_bins, list(LOCUS), "left")
+        .fillna(0, [*SOURCES, NONCODING_FLAG])
+    )
 
 
 def attach_evidence(

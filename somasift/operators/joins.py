@@ -1,7 +1,7 @@
 """The joins used wherever many rows can share one key.
 
 Inherited variants recur in most samples and one sample may dwarf the rest, so a single key can hold
-much of a table. There is no broadcast hint here: Spark broadcasts a side only if it is small.
+much of a table. A side is broadcast only if Spark finds it small, or after its rows were counted.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from somasift.sources.scratch import materialize
 
-# Hot keys are looked for in this share of the rows, and the hottest this many are salted.
+# Hot keys are looked for in this share of the rows.
 SCOUTED_SHARE = 0.01
-MOST_SALTED_KEYS = 100
+MOST_BROADCAST_GROUPS = 50_000
 
 _KEY_HASH = "_key_hash"
 
@@ -41,7 +41,7 @@ def join_lookup(
     if any(ours != theirs for ours, theirs in key_types):
         raise TypeError(f"the keys {list(keys)} differ in type between the sides: {key_types}")
     left = right = key_hash = f"xxhash64({', '.join(keys)})"
-    if scout is not None and _is_large(scout) and _is_large(lookup):
+    if scout is not None and is_large(scout) and is_large(lookup):
         n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         if hot := _hot_hashes(scout, key_hash, n_salts):
             is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})"
@@ -62,20 +62,26 @@ def join_per_group(
     Such a lookup is usually small, but the planner takes it to be as large as the table that it
     came from, and would shuffle `rows` before finding out. Stored, it shows its true size.
     """
-    measured = materialize(lookup) if _is_large(lookup) else lookup
-    return join_lookup(rows, measured, keys, how, scout=rows)
+    if is_large(lookup):
+        lookup = materialize(lookup)
+        if is_large(lookup) and lookup.count() <= MOST_BROADCAST_GROUPS:
+            return join_lookup(rows, F.broadcast(lookup), keys, how)
+    return join_lookup(rows, lookup, keys, how, scout=rows)
 
 
-def _is_large(table: DataFrame) -> bool:
+def is_large(table: DataFrame) -> bool:
     """Whether the planner takes the table to be too large to broadcast."""
     size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
     return size > table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_hashes(scout: DataFrame, key_hash: str, n_partitions: int) -> list[int]:
-    """The hashes of the keys that each hold more than half a partition's fair share of rows."""
+    """The hashes of the keys that each hold more than half a partition's fair share of rows.
+
+    There cannot be more of them than twice the partitions.
+    """
     hashes = scout.selectExpr(f"{key_hash} AS hash").sample(SCOUTED_SHARE, seed=0)
-    top = hashes.rollup("hash").count().orderBy(F.desc("count")).take(MOST_SALTED_KEYS + 1)
+    top = hashes.rollup("hash").count().orderBy(F.desc("count")).take(2 * n_partitions + 1)
     counts = dict(map(tuple, top))
     total = counts.pop(None, 0)
     return [value for value, count in counts.items() if 2 * count * n_partitions > total]

@@ -7,9 +7,11 @@ from somasift.functions.alleles import reverse_complement
 from somasift.operators.joins import join_lookup
 from somasift.schemas import VARIANT
 
+GENOME_BUILD = "hg19"
+
 # The required columns of MAF 2.4 in their order, then the usual annotation columns.
 MAF_COLUMNS = """
-    Hugo_Symbol Entrez_Gene_Id Center NCBI_Build Chromosome Start_Position End_Position Strand
+    Hugo_Symbol Entrez_Gene_Id Center NCBI_Build Chromosome Start_position End_position Strand
     Variant_Classification Variant_Type Reference_Allele Tumor_Seq_Allele1 Tumor_Seq_Allele2
     dbSNP_RS dbSNP_Val_Status Tumor_Sample_Barcode Matched_Norm_Sample_Barcode
     Match_Norm_Seq_Allele1 Match_Norm_Seq_Allele2 Tumor_Validation_Allele1 Tumor_Validation_Allele2
@@ -38,12 +40,15 @@ def maf_table(effects: DataFrame, population: DataFrame, genome_build: str) -> D
             for name in ("removed", "added")
         }
     )
-    first, last = "if(removed = '', start - 1, start)", "start + greatest(length(removed) - 1, 0)"
+    on_genome = _change("first", "last", "removed", "added")
+    on_transcript = _change("cds_pos", "cds_last", "coding_removed", "coding_added")
+    first_residue = "concat(left(ref_protein, 1), codon_no)"
+    last_residue = "concat(right(ref_protein, 1), codon_no + length(ref_protein) - 1)"
     values = {
         "Hugo_Symbol": "coalesce(gene, 'Unknown')",
         "Chromosome": "chrom",
-        "Start_Position": first,
-        "End_Position": last,
+        "Start_position": "first",
+        "End_position": "last",
         "Strand": "'+'",
         "Variant_Classification": "effect",
         "Variant_Type": "variant_type",
@@ -54,18 +59,20 @@ def maf_table(effects: DataFrame, population: DataFrame, genome_build: str) -> D
         "Validation_Status": "'Untested'",
         "Mutation_Status": "'Somatic'",
         "Sequence_Source": "'RNA-Seq'",
-        "Genome_Change": f"concat('g.chr', chrom, ':', {first}, {_change('removed', 'added')})",
-        "Annotation_Transcript": "transcript",
+        "Genome_Change": f"concat('g.chr', chrom, ':', {on_genome})",
+        "Annotation_Transcript": "transcript_id",
         "Transcript_Strand": "strand",
         "Transcript_Exon": "exon_no",
         "Transcript_Position": "cds_pos",
-        "cDNA_Change": f"concat('c.', cds_pos, {_change('coding_removed', 'coding_added')})",
+        "cDNA_Change": f"concat('c.', {on_transcript})",
         "Codon_Change": """concat(
             'c.(', 3 * codon_no - 2, '-', 3 * codon_no - 3 + length(ref_codons), ')',
             ref_codons, '>', alt_codons)""",
-        "Protein_Change": """CASE
-            WHEN startswith(effect, 'Frame_Shift') THEN concat('p.', codon_no, 'fs')
-            WHEN startswith(effect, 'In_Frame') THEN concat('p.', codon_no, lower(right(effect, 3)))
+        "Protein_Change": f"""CASE
+            WHEN startswith(effect, 'Frame_Shift') THEN concat('p.', {first_residue}, 'fs')
+            WHEN startswith(effect, 'In_Frame') THEN concat(
+                'p.', {_range(first_residue, last_residue)},
+                if(alt_protein = '', 'del', 'delins'), alt_protein)
             ELSE concat('p.', ref_protein, codon_no, alt_protein) END""",
         "ref_context": "ref_context",
         "gc_content": "gc_content",
@@ -79,8 +86,12 @@ def _allele(bases: str) -> str:
     return f"if({bases} = '', '-', {bases})"
 
 
-def _change(removed: str, added: str) -> str:
-    return f"""
+def _range(first: str, last: str) -> str:
+    return f"if({first} = {last}, string({first}), concat({first}, '_', {last}))"
+
+
+def _change(first: str, last: str, removed: str, added: str) -> str:
+    return f"""concat({_range(first, last)},
         CASE WHEN {removed} = '' THEN concat('ins', {added})
              WHEN {added} = '' THEN concat('del', {removed})
-             ELSE concat({removed}, '>', {added}) END"""
+             ELSE concat({removed}, '>', {added}) END)"""

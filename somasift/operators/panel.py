@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from somasift.errors import CheckError
 from somasift.functions.beta import beta_cdf, log_beta_scale
 from somasift.functions.contigs import contig_name
-from somasift.operators.joins import join_lookup
+from somasift.operators.joins import join_lookup, join_per_group
 from somasift.schemas import BIN_NUMBERS, BINS, LOCUS, PANEL_BINS, PANEL_LOCUS, PANEL_SCORE, PANELS
 
 # For each bin with alternate evidence, the allele fraction that its normals stand for.
@@ -63,14 +63,43 @@ def check_bin_count(histogram: DataFrame) -> None:
         raise CheckError(f"the histogram at {tuple(wrong)} does not have {len(BINS)} bins")
 
 
-def add_normals(panels: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The loci that a batch of new normals changes, with their counts afterwards."""
-    stored = panels.selectExpr(*PANEL_LOCUS, f"struct({', '.join(BINS)}) AS stored")
-    return build_panel_histogram(tokens).join(stored, list(PANEL_LOCUS), "left").selectExpr(
+def new_measurements(tokens: DataFrame, counted: DataFrame, panels: DataFrame) -> DataFrame:
+    """The batch's normals that were not `counted` at a locus before, or only with a lower token.
+
+    `old_token` is that lower one, and `is_new_locus` says that the `panels` lack the locus.
+    """
+    batch = counted_normals(tokens)
+    resent = join_per_group(counted, tokens.select("normal_id").distinct(), ["normal_id"], "inner")
+    earlier = counted_normals(resent).withColumnRenamed("token", "old_token")
+    compared = batch.join(earlier, [*PANEL_LOCUS, "normal_id"], "left")
+    stored = panels.selectExpr(*PANEL_LOCUS, "false AS is_new_locus")
+    news = join_lookup(compared, stored, PANEL_LOCUS, scout=tokens).fillna(True, ["is_new_locus"])
+    return news.where("token > coalesce(old_token, 0)")
+
+
+def add_normals(panels: DataFrame, measurements: DataFrame) -> DataFrame:
+    """The loci that `new_measurements` change, with their counts afterwards."""
+    steps = measurements.groupBy(*PANEL_LOCUS).agg(
+        *(
+            F.expr(f"count_if(token = {n}) - count_if(old_token = {n}) AS step_{n}")
+            for n in BIN_NUMBERS
+        )
+    )
+    return steps.join(panels, list(PANEL_LOCUS), "left").selectExpr(
         *PANEL_LOCUS,
-        *(f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in BINS),
-        "n_normals AS n_added",
-        "CASE WHEN stored IS NULL THEN 'inserted' ELSE 'updated' END AS change",
+        *(f"coalesce({name}, 0) + step_{n} AS {name}" for n, name in zip(BIN_NUMBERS, BINS)),
+    )
+
+
+def describe_additions(panels: DataFrame, measurements: DataFrame) -> DataFrame:
+    """Add how many normals the `new_measurements` added to each locus, and the kind of `change`."""
+    added = measurements.groupBy(*PANEL_LOCUS).agg(
+        F.expr("count_if(old_token IS NULL) AS n_added"), F.expr("any(is_new_locus) AS is_new")
+    )
+    return panels.join(added, list(PANEL_LOCUS), "left").selectExpr(
+        *panels.columns,
+        "coalesce(n_added, 0) AS n_added",
+        "if(is_new, 'inserted', if(n_added > 0, 'updated', 'unchanged')) AS change",
     )
 
 
@@ -81,7 +110,7 @@ def bins_by_locus(histogram: DataFrame) -> DataFrame:
         for panel in PANELS
         for place, name in enumerate(PANEL_BINS[panel])
     ]
-    return with_contig_names(histogram.groupBy("chrom_no", "pos").agg(*columns))
+    return with_contig_names(histogram).groupBy(*LOCUS).agg(*columns)
 
 
 def lookup_panel_histogram(

@@ -109,11 +109,9 @@ def frequencies_by_variant(records: DataFrame) -> DataFrame:
     return record_frequencies(records).groupBy(*VARIANT).agg(*columns)
 
 
-def join_population_af(
-    rows: DataFrame, frequencies: DataFrame, scout: DataFrame | None = None
-) -> DataFrame:
-    """Add `frequencies_by_variant`. Without a match the flags are 0 and the frequencies null."""
-    return join_lookup(rows, frequencies, VARIANT, scout=scout).fillna(0, list(SOURCES))
+def join_population_af(sites: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Give distinct sites their `frequencies_by_variant`; without a match, flags of 0 and nulls."""
+    return sites.join(frequencies, list(VARIANT), "left").fillna(0, list(SOURCES))
 
 
 def catalog_alleles(records: DataFrame) -> DataFrame:

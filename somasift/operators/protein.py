@@ -1,67 +1,62 @@
 """What a variant does to a protein.
 
-Gene regions name no transcripts, so each gene has one per contig: its exons, merged where they
-overlap, all coding. It lies on the minus strand if the gene's 3'UTR starts before its 5'UTR. Region
-lookups run inside a transcript by giving its name as the contig.
+A site is described on one transcript: of those that span its first changed base, the one with the
+longest coding sequence, and then the smallest id. Only the codons that it touches are read from
+the genome, so a very long transcript costs no more than a short one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somasift.functions.alleles import (
-    amino_acid,
+    amino_acids,
     reverse_complement,
     shared_prefix_length,
     variant_type,
 )
-from somasift.operators.annotation import EXON, annotate_gene_overlap
+from somasift.operators.annotation import INTERGENIC
 from somasift.operators.genome import with_bases
-from somasift.operators.intervals import best_region, merge_regions
+from somasift.operators.intervals import best_region
 from somasift.operators.joins import join_lookup
-from somasift.operators.ordering import running_totals
 from somasift.schemas import VARIANT
-from somasift.session import run_together
 from somasift.sources.scratch import materialize
 
 # The intron bases next to an exon that the spliceosome needs.
 SPLICE_BASES = 2
 
-_TRANSCRIPT = "concat(gene, '@', chrom)"
 
-
-def annotate_protein_effect(sites: DataFrame, regions: DataFrame, tiles: DataFrame) -> DataFrame:
+def annotate_protein_effect(
+    sites: DataFrame, transcripts: DataFrame, tiles: DataFrame
+) -> DataFrame:
     """Per distinct site: its gene, transcript, `effect`, and the codons that it changes.
 
-    `removed` and `added` are the alleles without their shared start, which ends before `start`.
-    Codons are given for substitutions, as they read on the transcript's strand.
+    `removed` and `added` are the alleles without their shared start. They replace the bases from
+    `first` to `last`, or go between those two if nothing is removed. In the coding sequence, these
+    bases are `cds_pos` to `cds_last`. Codons are given as they read on the transcript's strand.
     """
-    edits, exons = run_together(
-        sites.sparkSession,
-        lambda: materialize(_edits_in_genes(sites, regions)),
-        lambda: materialize(transcript_exons(regions)),
-    )
-    touched = materialize(_touched_bases(edits, exons))
-    extent = touched.groupBy("site").agg(
-        F.expr("min(strand) AS strand"),
-        F.expr("min(exon_no) AS exon_no"),
-        F.expr("min(cds_pos) AS cds_pos"),
-        F.expr("count(cds_pos) AS n_coding"),
-        F.expr("bool_or(cds_pos IS NULL) AS at_splice_site"),
-    )
-    described = edits.join(extent, "site", "left").join(
-        _changed_codons(touched, exons, tiles), "site", "left"
+    placed = materialize(_place_in_transcripts(sites, transcripts))
+    is_insertion = F.col("removed") == ""
+    kept_before = (F.col("cds_pos") - 1) % 3 + is_insertion.cast("int")
+    replaced = F.when(is_insertion, 0).otherwise(F.col("cds_last") - F.col("cds_pos") + 1)
+    alt_codons = F.overlay("ref_codons", _on_strand("coding_added"), kept_before + 1, replaced)
+    described = (
+        placed.join(_reference_codons(placed, tiles), "site", "left")
+        .withColumn("alt_codons", alt_codons)
+        .withColumns({f"{side}_protein": amino_acids(f"{side}_codons") for side in ("ref", "alt")})
     )
     return described.select(
         "site.*",
-        "start",
+        "first",
+        "last",
         "removed",
         "added",
         variant_type("site.ref", "site.alt").alias("variant_type"),
         "gene",
-        F.expr("nvl2(strand, transcript, NULL) AS transcript"),
+        "transcript_id",
         "strand",
         "exon_no",
         "cds_pos",
+        "cds_last",
         F.expr("(cds_pos + 2) DIV 3 AS codon_no"),
         "ref_codons",
         "alt_codons",
@@ -71,140 +66,119 @@ def annotate_protein_effect(sites: DataFrame, regions: DataFrame, tiles: DataFra
     )
 
 
-def transcript_exons(regions: DataFrame) -> DataFrame:
-    """Each transcript's exons, with `exon_no` and the `cds_start` of their first coding base."""
-    merged = merge_regions(regions.where(f"variant_class = '{EXON}'"), ["gene"]).selectExpr(
-        "*", "end_pos - start_pos + 1 AS n_bases"
-    )
-    counted = running_totals(
-        merged, ["gene", "chrom", "start_pos"], {"bases_before": "n_bases", "exons_before": "1"}
-    )
-    extents = counted.groupBy("gene", "chrom").agg(
-        F.expr("min(bases_before) AS first_base"),
-        F.expr("max(bases_before + n_bases) AS last_base"),
-        F.expr("min(exons_before) AS first_exon"),
-        F.expr("max(exons_before) AS last_exon"),
-    )
-    five, three = (
-        F.min(F.when(F.col("variant_class") == end, F.col("start_pos")))
-        for end in ("5'UTR", "3'UTR")
-    )
-    strands = regions.groupBy("gene", "chrom").agg(
-        F.when(three < five, "-").otherwise("+").alias("strand")
-    )
-    transcripts = extents.join(strands, ["gene", "chrom"])
-    return join_lookup(counted, transcripts, ["gene", "chrom"]).selectExpr(
-        f"{_TRANSCRIPT} AS transcript",
-        "strand",
-        "start_pos",
-        "end_pos",
-        "if(strand = '+', exons_before - first_exon, last_exon - exons_before) + 1 AS exon_no",
-        """if(strand = '+', bases_before - first_base, last_base - bases_before - n_bases) + 1
-           AS cds_start""",
-        "exons_before > first_exon AS intron_below",
-        "exons_before < last_exon AS intron_above",
-    )
-
-
-def _edits_in_genes(sites: DataFrame, regions: DataFrame) -> DataFrame:
-    """What each site removes and adds, and the gene at the first base that it changes."""
-    edits = sites.withColumn("shared", shared_prefix_length()).selectExpr(
+def _edits(sites: DataFrame) -> DataFrame:
+    trimmed = sites.withColumn("shared", shared_prefix_length()).selectExpr(
         f"struct({', '.join(VARIANT)}) AS site",
-        "chrom",
-        "pos + shared AS pos",
+        "pos + shared AS start",
         "substring(ref, shared + 1) AS removed",
         "substring(alt, shared + 1) AS added",
     )
-    in_genes = annotate_gene_overlap(edits, regions).withColumn("transcript", F.expr(_TRANSCRIPT))
-    return in_genes.withColumnRenamed("pos", "start")
-
+    return trimmed.selectExpr(
+        "site",
+        "site.chrom",
+        "if(removed = '', start - 1, start) AS pos",
+        "start + greatest(length(removed) - 1, 0) AS last",
+        "removed",
+        "added",
+    )
 
-def _touched_bases(edits: DataFrame, exons: DataFrame) -> DataFrame:
-    """The exon and splice bases that each edit replaces, or lies between if it only inserts.
 
-    A splice base has no `cds_pos`, and only a substituted base has a `new_base`.
-    """
-    span = "if(removed = '', array(start - 1, start), sequence(start, start + length(removed) - 1))"
-    new_base = "if(length(added) = length(removed), upper(substring(added, i + 1, 1)), NULL)"
-    bases = (
-        edits.where("gene IS NOT NULL")
-        .selectExpr("*", f"posexplode({span}) AS (i, pos)")
-        .selectExpr("site", "transcript AS chrom", "pos", f"{new_base} AS new_base")
-    )
-    parts = f"""
-        stack(3, true, false, start_pos, end_pos,
-                 intron_below, true, start_pos - {SPLICE_BASES}, start_pos - 1,
-                 intron_above, true, end_pos + 1, end_pos + {SPLICE_BASES})
-        AS (present, is_splice, start_pos, end_pos)"""
-    exon = "struct(exon_no, strand, cds_start, start_pos, end_pos) AS exon"
-    stretches = exons.selectExpr("transcript AS chrom", exon, parts).where("present")
-    into_exon = "if(exon.strand = '+', pos - exon.start_pos, exon.end_pos - pos)"
-    return (
-        best_region(bases, stretches, ["is_splice", "exon"])
-        .where("exon IS NOT NULL")
-        .selectExpr(
-            "site",
-            "chrom AS transcript",
-            "new_base",
-            "exon.strand",
-            "exon.exon_no",
-            f"if(is_splice, NULL, exon.cds_start + {into_exon}) AS cds_pos",
-        )
+def _with_coding_parts(transcripts: DataFrame) -> DataFrame:
+    """Add `parts`, the coding stretch of each exon that has one, and their total `cds_length`."""
+    part = "struct(greatest(low, cds_start) AS low, least(high, cds_end) AS high)"
+    parts = f"""filter(zip_with(exon_starts, exon_ends, (low, high) -> {part}),
+                       part -> cds_start <= cds_end AND part.low <= part.high)"""
+    return transcripts.selectExpr("*", f"{parts} AS parts").selectExpr(
+        "*", f"{_coding_bases_up_to('cds_end')} AS cds_length"
     )
 
 
-def _changed_codons(touched: DataFrame, exons: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Per substitution, its codons and amino acids before and after. A codon may span exons."""
-    codon_start = "cds_pos - (cds_pos - 1) % 3"
-    wanted = (
-        touched.where("new_base IS NOT NULL AND cds_pos IS NOT NULL")
-        .withColumn("pos", F.expr(f"explode(sequence({codon_start}, {codon_start} + 2))"))
-        .groupBy("site", F.col("transcript").alias("chrom"), "pos", "strand")
-        .agg(F.expr("max(if(pos = cds_pos, new_base, NULL)) AS new_base"))
-    )
-    stretches = exons.selectExpr(
-        "transcript AS chrom",
-        "cds_start AS start_pos",
-        "cds_start + end_pos - start_pos AS end_pos",
-        "if(strand = '+', start_pos - cds_start, end_pos + cds_start) AS origin",
-    )
-    on_genome = best_region(wanted, stretches, ["origin"]).selectExpr(
+def _place_in_transcripts(sites: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Where each edit lies in its transcript. `region` is null if it changes codons."""
+    models = _with_coding_parts(transcripts)
+    spans = models.selectExpr(
+        "chrom",
+        "array_min(exon_starts) AS start_pos",
+        "array_max(exon_ends) AS end_pos",
+        "-cds_length AS shortness",
+        "transcript_id",
+    )
+    chosen = materialize(best_region(_edits(sites), spans, ["shortness", "transcript_id"]))
+    joined = join_lookup(chosen, models.drop("chrom"), ["transcript_id"], scout=chosen)
+    in_exons = "zip_with(exon_starts, exon_ends, (low, high) -> pos <= high AND last >= low)"
+    next_starts = "slice(exon_starts, 2, size(exon_starts))"
+    at_intron_ends = f"""zip_with(exon_ends, {next_starts}, (low, high) -> pos < high AND last > low
+        AND (pos <= low + {SPLICE_BASES} OR last >= high - {SPLICE_BASES}))"""
+    measured = joined.selectExpr(
+        "*",
+        f"nullif(array_position({in_exons}, true), 0) AS exon",
+        f"{_coding_bases_up_to('pos - 1')} AS below",
+        f"{_coding_bases_up_to('last')} AS through",
+    ).withColumn(
+        "region",
+        F.expr(f"""
+            CASE WHEN transcript_id IS NULL THEN '{INTERGENIC}'
+                 WHEN array_contains({at_intron_ends}, true) THEN 'Splice_Site'
+                 WHEN exon IS NULL THEN 'Intron'
+                 WHEN cds_length = 0 THEN 'RNA'
+                 WHEN through - below < if(removed = '', 2, 1)
+                 THEN if((below = 0) = (strand = '+'), "5'UTR", "3'UTR") END"""),
+    )
+    inside = "substring(added, int(greatest(cds_start - pos, 0) + 1), int(through - below))"
+    return measured.selectExpr(
         "site",
+        "pos AS first",
+        "last",
+        "removed",
+        "added",
+        "gene",
+        "transcript_id",
         "strand",
-        "new_base",
-        "pos AS cds_pos",
-        "site.chrom",
-        # Position 0 holds no base, which is right for a codon that the last exon cuts short.
-        "coalesce(if(strand = '+', origin + pos, origin - pos), 0) AS pos",
-    )
-    bases = with_bases(materialize(on_genome), tiles, "pos", "pos").withColumns(
-        {
-            "ref_base": _on_strand(F.col("bases")),
-            "alt_base": _on_strand(F.coalesce("new_base", "bases")),
-        }
-    )
-    codons = bases.groupBy("site", F.expr("(cds_pos + 2) DIV 3 AS codon_no")).agg(
-        _joined("ref_base", "cds_pos").alias("ref_codon"),
-        _joined("alt_base", "cds_pos").alias("alt_codon"),
-    )
-    translated = codons.withColumns({f"{a}_acid": amino_acid(f"{a}_codon") for a in ("ref", "alt")})
-    return translated.groupBy("site").agg(
-        *(_joined(f"{a}_codon", "codon_no").alias(f"{a}_codons") for a in ("ref", "alt")),
-        *(_joined(f"{a}_acid", "codon_no").alias(f"{a}_protein") for a in ("ref", "alt")),
-    )
+        "parts",
+        "cds_length",
+        "region",
+        "if(strand = '+', exon, size(exon_starts) - exon + 1) AS exon_no",
+        "nvl2(region, NULL, if(strand = '+', below, cds_length - through) + 1) AS cds_pos",
+        "nvl2(region, NULL, if(strand = '+', through, cds_length - below)) AS cds_last",
+        f"upper(if(length(added) = length(removed), {inside}, added)) AS coding_added",
+    )
+
+
+def _reference_codons(placed: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The codons that each coding edit touches. A codon may span exons."""
+    wanted = "sequence(cds_pos - (cds_pos - 1) % 3, cds_last + 2 - (cds_last - 1) % 3)"
+    ascending = "if(strand = '+', base_no, cds_length - base_no + 1)"
+    # Position 0 holds no base, which is right for a codon that the last exon cuts short.
+    position = f"""aggregate(parts, struct({ascending} AS rest, 0L AS pos), (seen, part) -> struct(
+        seen.rest - (part.high - part.low + 1) AS rest,
+        if(seen.rest > 0 AND part.low + seen.rest - 1 <= part.high,
+           part.low + seen.rest - 1, seen.pos) AS pos)).pos"""
+    loci = (
+        placed.where("region IS NULL")
+        .selectExpr("*", f"explode({wanted}) AS base_no")
+        .selectExpr("site", "strand", "base_no", "site.chrom", f"{position} AS pos")
+    )
+    on_genome = with_bases(materialize(loci), tiles, "pos", "pos")
+    bases = on_genome.withColumn("base", _on_strand("bases"))
+    # A group is no longer than one allele and two codons.
+    in_order = "array_join(sort_array(collect_list(struct(base_no, base))).base, '')"
+    return bases.groupBy("site").agg(F.expr(f"{in_order} AS ref_codons"))
+
+
+def _coding_bases_up_to(position: str) -> str:
+    inside = f"greatest(least(part.high, {position}) - part.low + 1, 0)"
+    return f"aggregate(parts, 0L, (total, part) -> total + {inside})"
 
 
 def _effect() -> Column:
     """The MAF format's variant classification."""
     stops_gained = "length(replace(ref_protein, '*')) - length(replace(alt_protein, '*'))"
     return F.expr(f"""
-        CASE WHEN at_splice_site THEN 'Splice_Site'
-             WHEN n_coding IS NULL THEN variant_class
+        CASE WHEN region IS NOT NULL THEN region
              WHEN length(added) <> length(removed) THEN concat(
-                 if((length(added) - if(removed = '', 0, n_coding)) % 3 = 0,
-                    'In_Frame_', 'Frame_Shift_'),
+                 if(length(alt_codons) % 3 = 0, 'In_Frame_', 'Frame_Shift_'),
                  if(length(added) > length(removed), 'Ins', 'Del'))
-             WHEN ref_protein IS NULL OR contains(ref_protein || alt_protein, 'X') THEN 'Unknown'
+             WHEN contains(ref_protein || alt_protein, 'X') THEN 'Unknown'
              WHEN ref_protein = alt_protein THEN 'Silent'
              WHEN cds_pos <= 3 AND startswith(ref_protein, 'M') THEN 'Translation_Start_Site'
              WHEN {stops_gained} > 0 THEN 'Nonsense_Mutation'
@@ -212,10 +186,5 @@ def _effect() -> Column:
              ELSE 'Missense_Mutation' END""")
 
 
-def _on_strand(base: Column) -> Column:
-    return F.when(F.col("strand") == "-", reverse_complement(base)).otherwise(base)
-
-
-def _joined(text: str, order: str) -> Column:
-    """A group's texts in order. The groups here are no longer than one allele."""
-    return F.expr(f"array_join(sort_array(collect_list(struct({order}, {text}))).{text}, '')")
+def _on_strand(bases: str) -> Column:
+    return F.when(F.col("strand") == "-", reverse_complement(bases)).otherwise(F.col(bases))

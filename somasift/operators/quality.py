@@ -16,7 +16,7 @@ from somasift.operators.cleaning import (
     passes_filters,
     union_sample_tables,
 )
-from somasift.operators.joins import join_lookup
+from somasift.operators.joins import join_lookup, join_per_group
 from somasift.operators.population import intersect_population_sites
 from somasift.schemas import PANELS, SAMPLE_LOCUS, SAMPLE_SITE, SITE, VARIANT
 from somasift.sources.scratch import materialize
@@ -87,7 +87,7 @@ def unmatched_curated_mutations(calls: DataFrame, curated: DataFrame) -> DataFra
         .when(F.isnotnull("passes"), "artifact_filter")
         .otherwise("never_called")
     )
-    return join_lookup(lost, samples, ["sample_id"]).select(
+    return join_per_group(materialize(lost), samples, ["sample_id"]).select(
         *SAMPLE_LOCUS, cause.alias("cause"), "n_curated_rows"
     )
 

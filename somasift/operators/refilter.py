@@ -1,7 +1,7 @@
 """The rule-based filters that follow the vote, and what each does to precision and recall.
 
-They are those of published RNA mutation calling that need no reads. They look at measured values
-only: a call is never removed because of a value that was filled in.
+They are those of published RNA mutation calling. They look at measured values only: a call is never
+removed because of a value that was filled in, or because its reads were not counted again.
 """
 
 from dataclasses import dataclass
@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somasift.operators.annotation import flag_noncoding, join_annotations
+from somasift.operators.cleaning import normalize_contigs
+from somasift.operators.joins import join_lookup, join_per_group
 from somasift.operators.metrics import with_scores
 from somasift.operators.panel import with_likelihoods
-from somasift.schemas import LABEL, NONCODING_FLAG, PANEL_BINS, PANELS, SAMPLE_SITE, VARIANT
+from somasift.schemas import LABEL, LOCUS, NONCODING_FLAG, PANEL_BINS, PANELS, SAMPLE_SITE, VARIANT
+from somasift.sources.scratch import materialize
 
 VOTE = "majority_vote"
 
@@ -35,9 +38,13 @@ class FilterLimits:
         return {
             VOTE: "pred = 0",
             "few_alt_reads": f"measured.t_alt_count < {self.min_alt_reads}",
+            "lost_on_realignment": f"realigned_alt_count < {self.min_alt_reads}",
+            "duplicate_reads": f"dedup_alt_count < {self.min_alt_reads}",
             "common_in_population": f"measured.gnomad_af >= {self.common_frequency}D",
             "seen_in_dna_panel": f"measured.dna_score > {self.max_panel_score}D",
             "seen_in_rna_panel": f"measured.rna_score > {self.max_panel_score}D",
+            "rna_editing_site": "is_edited",
+            "pseudogene": "is_pseudogene",
             "immunoglobulin_gene": f"gene RLIKE '{IMMUNOGLOBULIN_GENES}'",
             # A sequencer's signal leaks from a run of one base into the position next to it.
             "signal_leakage": f"""length(ref) = 1 AND length(alt) = 1 AND (
@@ -58,13 +65,30 @@ def keep_measurements(model_rows: DataFrame) -> DataFrame:
     return scored.withColumn("measured", measured).drop(*scores)
 
 
-def refilter_calls(voted: DataFrame, annotations: DataFrame, limits: FilterLimits) -> DataFrame:
+def join_filter_evidence(
+    voted: DataFrame,
+    annotations: DataFrame,
+    recounts: DataFrame,
+    editing_sites: DataFrame,
+    pseudogenes: DataFrame,
+) -> DataFrame:
+    """Add all that the filters ask about. Of a call's several recounts, the highest holds."""
+    calls = materialize(voted.select(*VARIANT, "sample_id", LABEL, "pred", "measured"))
+    recounted = normalize_contigs(recounts).groupBy(*SAMPLE_SITE)
+    reads = recounted.agg(*(F.max(n).alias(n) for n in ("realigned_alt_count", "dedup_alt_count")))
+    edited = normalize_contigs(editing_sites).selectExpr(*LOCUS, "true AS is_edited").distinct()
+    listed = pseudogenes.selectExpr("upper(trim(gene)) symbol", "true is_pseudogene").distinct()
+    genes = join_per_group(annotations.withColumn("symbol", F.upper("gene")), listed, ["symbol"])
+    with_reads = join_lookup(calls, reads, SAMPLE_SITE, scout=calls)
+    return join_annotations(join_lookup(with_reads, edited, LOCUS, scout=calls), genes, calls)
+
+
+def refilter_calls(annotated: DataFrame, limits: FilterLimits) -> DataFrame:
     """One row per sample and site, with the `n_passed` filters and the one it is `removed_by`.
 
     Of a sample's several rows at one site, the one that gets furthest counts.
     """
     rules = limits.rules()
-    annotated = join_annotations(voted.drop(NONCODING_FLAG), annotations, scout=voted)
     failures = " ".join(f"WHEN {removes} THEN {n}" for n, removes in enumerate(rules.values()))
     calls = (
         flag_noncoding(annotated, ignore_case=True)

@@ -1,7 +1,8 @@
 """Jobs that apply a saved ensemble and train nothing.
 
 The ensemble is the input table `saved_forests`. Jobs that take `trained_in` can instead use the
-models of the training run that had this `out_dir`.
+models of the training run that had this `out_dir`. Jobs that take `stores` read their calls and
+resources from the stored tables in that folder, as far as it has them.
 """
 
 import logging
@@ -9,27 +10,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from somasift.config import TrainingConfig
-from somasift.operators import (
-    calling,
-    cleaning,
-    features,
-    genome,
-    maf,
-    metrics,
-    ordering,
-    protein,
-    refilter,
-    splits,
-)
+from somasift.operators import calling, cleaning, features, maf, metrics, refilter, splits
 from somasift.plans import stages
 from somasift.plans.cohort import Cohort
-from somasift.schemas import FEATURES, MATRIX_LABEL, VARIANT
+from somasift.plans.stored_cohort import open_cohort
+from somasift.schemas import FEATURES, MATRIX_LABEL
 from somasift.session import run_together
 from somasift.sources import reports
 from somasift.sources.outputs import Workspace, read_table, write_table
 from somasift.sources.scratch import materialize
 from somasift.sources.tables import DataLocation
-from somasift.sources.text import write_delimited
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +30,15 @@ def call_with_saved_models(
     out_dir: str | None = None,
     trained_in: str | None = None,
     n_folds: int = TrainingConfig.n_folds,
+    stores: str | None = None,
 ) -> DataFrame:
     """Let a saved ensemble vote on every call of a cohort, and write its somatic sites.
 
     The ensemble must have one forest per fold. Publishes `somatic_sites`.
     """
-    cohort = Cohort(spark, data, trained_in)
+    cohort = open_cohort(spark, data, stores, trained_in)
     cohort.ensemble.require_models(n_folds)
-    return stages.store_somatic_sites(cohort.voted, cohort, Workspace(spark, out_dir))
+    return stages.store_somatic_sites(cohort.voted, cohort.annotations, Workspace(spark, out_dir))
 
 
 def select_somatic_calls(
@@ -55,17 +46,14 @@ def select_somatic_calls(
     data: DataLocation,
     out_dir: str | None = None,
     trained_in: str | None = None,
+    stores: str | None = None,
 ) -> DataFrame:
     """List each sample's own somatic mutations by the saved ensemble's vote, with gene and class.
 
     Publishes `somatic_calls` with the table `calls` and the text `somatic_calls.maf`.
     """
-    cohort = Cohort(spark, data, trained_in)
-    calls = calling.select_somatic_calls(cohort.voted, cohort.annotations)
-    with Workspace(spark, out_dir)["somatic_calls"].publish() as folder:
-        stored = write_table(calls, folder / "calls")
-        reports.write_somatic_maf(stored, folder / "somatic_calls.maf")
-    return stored
+    cohort = open_cohort(spark, data, stores, trained_in)
+    return stages.store_somatic_calls(cohort.voted, cohort.annotations, Workspace(spark, out_dir))
 
 
 def annotate_protein_effect(
@@ -73,7 +61,7 @@ def annotate_protein_effect(
     data: DataLocation,
     out_dir: str | None = None,
     called_in: str | None = None,
-    genome_build: str = "hg19",
+    genome_build: str = maf.GENOME_BUILD,
 ) -> DataFrame:
     """Give the somatic sites their transcript, codon and protein effect, in full MAF columns.
 
@@ -83,17 +71,10 @@ def annotate_protein_effect(
     cohort = Cohort(spark, data)
     if called_in:
         called = Workspace(spark, called_in)[stages.SOMATIC_SITES].current()
-        sites = read_table(called / "sites").select(*VARIANT)
+        sites = read_table(called / "sites")
     else:
         sites = materialize(cleaning.distinct_sites(cohort.voted.where("pred = 1")).drop("n_calls"))
-    effects = protein.annotate_protein_effect(sites, cohort["gene_features"], cohort["ref_tiles"])
-    contexts = genome.annotate_sequence_context(sites, cohort["ref_tiles"])
-    table = maf.maf_table(effects.join(contexts, sites.columns), cohort.population, genome_build)
-    with Workspace(spark, out_dir)["protein_effects"].publish() as folder:
-        stored = write_table(table, folder / "sites")
-        ordered = ordering.sort_genomic(stored, "alt").drop(*sites.columns)
-        write_delimited(ordered, folder / "somatics.maf", "\t")
-    return stored
+    return stages.store_protein_effects(sites, cohort, Workspace(spark, out_dir), genome_build)
 
 
 def refilter_somatic_calls(
@@ -102,17 +83,21 @@ def refilter_somatic_calls(
     out_dir: str | None = None,
     trained_in: str | None = None,
     limits: refilter.FilterLimits = refilter.FilterLimits(),
+    stores: str | None = None,
 ) -> DataFrame:
     """Pass the predicted somatic calls through the follow-up filters, and score each step.
 
     The last row has the final precision and recall. Publishes `refiltered_calls`: the table `calls`
     says which filter removed each call, and `final_calls.maf` holds those that none did.
     """
-    cohort = Cohort(spark, data, trained_in)
+    cohort = open_cohort(spark, data, stores, trained_in)
     needed = list(dict.fromkeys([*FEATURES, *cohort.ensemble.features]))
     rows = refilter.keep_measurements(cohort.model_rows(needed))
     voted = cohort.ensemble.vote(features.fill_model_rows(rows, needed))
-    judged = refilter.refilter_calls(voted, cohort.annotations, limits)
+    lists = (cohort[name] for name in ("read_recounts", "rna_editing_sites", "pseudogenes"))
+    judged = refilter.refilter_calls(
+        refilter.join_filter_evidence(voted, cohort.annotations, *lists), limits
+    )
     with Workspace(spark, out_dir)["refiltered_calls"].publish() as folder:
         calls = write_table(judged, folder / "calls")
         final = calls.where("removed_by IS NULL").drop("n_passed", "removed_by")

@@ -1,20 +1,25 @@
 """The tables that most jobs derive from their inputs, each defined once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from somasift.functions.contigs import contig_name, plain_contig
 from somasift.models.ensemble import Ensemble
 from somasift.operators import annotation, cleaning, features, panel, population
+from somasift.operators.loci import LocusFilter, all_loci
 from somasift.plans.ready_sets import ReadySets
 from somasift.schemas import CALL_COLUMNS, FEATURES
-from somasift.session import run_together
+from somasift.session import map_jobs, run_together
 from somasift.sources.outputs import Workspace
 from somasift.sources.tables import DataLocation, Tables
 
 CALL_INPUTS = ("call_stats", "curated_maf")
-RESOURCE_INPUTS = ("population_vcf", "annotated_vcf", "vcf_headers", "panel_histogram")
+ANNOTATION_INPUTS = ("annotated_vcf", "vcf_headers")
+EVIDENCE_INPUTS = ("population_vcf", "panel_histogram")
+RESOURCE_INPUTS = (*ANNOTATION_INPUTS, *EVIDENCE_INPUTS)
 
 # The result under which training jobs publish their forests.
 MODELS = "models"
@@ -64,28 +69,55 @@ class Cohort(Tables):
     def sites(self) -> DataFrame:
         return cleaning.distinct_sites(self.passing).drop("n_calls")
 
+    @cached_property
+    def sample_types(self) -> DataFrame:
+        """Each sample's `cancer_type`; of several, the first by name."""
+        filed = self.calls.select("sample_id", "cancer_type").distinct()
+        return filed.groupBy("sample_id").agg(F.expr("min(cancer_type) AS cancer_type"))
+
+    @cached_property
+    def loci(self) -> LocusFilter:
+        return LocusFilter(self.passing)
+
     @cached_property
     def population(self) -> DataFrame:
         return population.population_records(self["population_vcf"])
 
+    @cached_property
+    def histogram(self) -> DataFrame:
+        return self["panel_histogram"]
+
+    def frequencies_at(self, loci: Callable[..., DataFrame]) -> DataFrame:
+        return population.frequencies_by_variant(loci(self.population))
+
+    def annotations_at(self, loci: Callable[..., DataFrame]) -> DataFrame:
+        records = loci(self["annotated_vcf"], plain_contig("chrom"))
+        return annotation.site_annotations(records, self["vcf_headers"])
+
+    def panel_bins_at(self, loci: Callable[..., DataFrame]) -> DataFrame:
+        return panel.bins_by_locus(loci(self.histogram, contig_name()))
+
+    def resources_at(self, loci: Callable[..., DataFrame] = all_loci) -> features.Resources:
+        """The lookup tables, each cut to the `loci` before it is parsed or shuffled."""
+        lookups = self.frequencies_at, self.annotations_at, self.panel_bins_at
+        return features.Resources(*map_jobs(self.spark, lambda lookup: lookup(loci), lookups))
+
+    @cached_property
+    def resources(self) -> features.Resources:
+        """The lookup tables for this cohort's calls. The next three give one of them each."""
+        return self.resources_at(self.loci)
+
     @cached_property
     def frequencies(self) -> DataFrame:
-        return population.frequencies_by_variant(self.population)
+        return self.frequencies_at(self.loci)
 
     @cached_property
     def annotations(self) -> DataFrame:
-        return annotation.site_annotations(self["annotated_vcf"], self["vcf_headers"])
+        return self.annotations_at(self.loci)
 
     @cached_property
     def panel_bins(self) -> DataFrame:
-        return panel.bins_by_locus(self["panel_histogram"])
-
-    @cached_property
-    def resources(self) -> features.Resources:
-        lookups = run_together(
-            self.spark, lambda: self.frequencies, lambda: self.annotations, lambda: self.panel_bins
-        )
-        return features.Resources(*lookups)
+        return self.panel_bins_at(self.loci)
 
     def model_rows(
         self,
@@ -98,14 +130,14 @@ class Cohort(Tables):
         Sites come straight from the filtered calls and no mean is needed yet, so the lookups run
         beside deduplication and labelling, in one Spark query.
         """
-        all_calls, curated, resources = run_together(
-            self.spark, lambda: self.calls, lambda: self.curated, lambda: self.resources
-        )
-        calls = all_calls if calls is None else calls
-        passing = cleaning.passing_calls(calls)
-        clean = cleaning.distinct_rows(passing, [*by, *CALL_COLUMNS])
-        labelled = cleaning.label_curated_calls(clean, curated, scout=passing)
-        evidence = features.join_resources(cleaning.distinct_sites(passing, by), resources)
+        if by or calls is not None:
+            passing = cleaning.passing_calls(self.calls if calls is None else calls)
+            clean = cleaning.distinct_rows(passing, [*by, *CALL_COLUMNS])
+            labelled = cleaning.label_curated_calls(clean, self.curated, scout=passing)
+        else:
+            passing = self.passing
+            labelled, _ = run_together(self.spark, lambda: self.labelled, lambda: self.resources)
+        evidence = features.join_resources(cleaning.distinct_sites(passing, by), self.resources)
         enriched = features.attach_evidence(labelled, evidence, by, scout=passing)
         return features.distinct_model_rows(enriched, feature_names, by)
 
@@ -117,6 +149,9 @@ class Cohort(Tables):
     def ready(self) -> ReadySets:
         return ReadySets(features.current_feature_names(self["feature_matrix"]))
 
+    def training_means(self) -> DataFrame:
+        return self.ready.training_means()
+
     @cached_property
     def ensemble(self) -> Ensemble:
         if self._trained_in:
@@ -126,9 +161,7 @@ class Cohort(Tables):
     @cached_property
     def scorable(self) -> DataFrame:
         """The model table with the features that the saved ensemble needs."""
-        ensemble, *_ = run_together(
-            self.spark, lambda: self.ensemble, lambda: self.calls, lambda: self.resources
-        )
+        ensemble, _ = run_together(self.spark, lambda: self.ensemble, lambda: self.resources)
         return self.model_table(ensemble.features)
 
     @cached_property

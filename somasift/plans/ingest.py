@@ -7,12 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from somasift.errors import ConfigError, InputError
-from somasift.operators import annotation, cleaning, population
+from somasift.operators import annotation, cleaning, ordering, population
+from somasift.operators.joins import join_per_group
+from somasift.operators.loci import all_loci
 from somasift.plans.cohort import Cohort
-from somasift.schemas import CALLER_RENAMES, INPUT_TYPES, OLD_FEATURE_NAMES
+from somasift.plans.stored_cohort import PARSED_ANNOTATIONS, POPULATION
+from somasift.schemas import CALLER_RENAMES, INPUT_TYPES, MATRIX_LABEL, OLD_FEATURE_NAMES
 from somasift.session import map_jobs, run_together
 from somasift.sources import deliveries, vcf
 from somasift.sources.deliveries import CALL_FILES, MAF_FILES, Delivery, Layout
+from somasift.sources.fasta import scan_fasta
 from somasift.sources.feature_files import scan_feature_matrix
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import Workspace
@@ -118,7 +122,7 @@ def ingest_population_vcf(
     Publishes `population/source-<name>` with one folder per contig. A source whose files have not
     changed since it was converted is skipped. Returns the records of all sources.
     """
-    resources = Workspace(spark, out_dir).child("population")
+    resources = Workspace(spark, out_dir).child(POPULATION)
     files = defaultdict(list)
     for path in vcf.list_vcfs(SharedPath(spark, folder)):
         name = path.rpartition("/")[2]
@@ -147,7 +151,8 @@ def ingest_annotated_vcf(
 
     Publishes `annotations`.
     """
-    return Workspace(spark, out_dir)["annotations"].write(Cohort(spark, data).annotations)
+    annotations = Cohort(spark, data).annotations_at(all_loci)
+    return Workspace(spark, out_dir)[PARSED_ANNOTATIONS].write(annotations)
 
 
 def ingest_annotated_folder(
@@ -158,20 +163,32 @@ def ingest_annotated_folder(
     annotations = annotation.site_annotations(
         vcf.scan_vcf(spark, files, encoding), vcf.scan_vcf_headers(spark, files, encoding)
     )
-    return Workspace(spark, out_dir)["annotations"].write(annotations)
+    return Workspace(spark, out_dir)[PARSED_ANNOTATIONS].write(annotations)
 
 
 def ingest_feature_matrix(
-    spark: SparkSession, folder: str, out_dir: str | None = None
+    spark: SparkSession, folder: str, out_dir: str | None = None, label: str = MATRIX_LABEL
 ) -> DataFrame:
     """Read a folder of ready feature files, old or current, into one table with current names.
 
-    Publishes `feature_rows` with one folder per set.
+    `label` names the label's column in CSV files. Publishes `feature_rows` with one folder per set.
     """
-    rows = scan_feature_matrix(spark, folder)
+    rows = scan_feature_matrix(spark, folder, label)
     return Workspace(spark, out_dir)["feature_rows"].write(rows, partition_by=["set_name"])
 
 
+def ingest_reference_fasta(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Import a genome from a plain FASTA file, or from a folder of its pieces.
+
+    Publishes `ref_tiles` in the form that annotation takes as input, and the lengths as
+    `ref_contigs`. Returns the tiles with their contig's length.
+    """
+    workspace = Workspace(spark, out_dir)
+    tiles, contigs = scan_fasta(spark, path)
+    stored = workspace["ref_tiles"].write(ordering.sort_for_files(tiles, ["chrom", "tile"]))
+    return join_per_group(stored, workspace["ref_contigs"].write(contigs), ["chrom"])
+
+
 def _load(lines: DataFrame, layout: Layout, workspace: Workspace) -> DataFrame:
     delivery = Delivery(lines, layout)
     rows = KeyedTable(workspace[f"{layout.kind}_rows"], ["file_name"])

@@ -11,22 +11,45 @@ from somasift.config import TrainingConfig
 from somasift.errors import CheckError
 from somasift.models.ensemble import Ensemble, save_ensemble
 from somasift.models.forest import train_fold_forests
-from somasift.operators import calling, cleaning, features, metrics, ordering, panel, splits
-from somasift.plans.cohort import MODELS, Cohort
-from somasift.schemas import CALL_IDENTITY, LABEL
+from somasift.operators import (
+    annotation,
+    calling,
+    cleaning,
+    features,
+    genome,
+    maf,
+    metrics,
+    ordering,
+    panel,
+    protein,
+    splits,
+)
+from somasift.operators.loci import LocusFilter
+from somasift.plans.cohort import ANNOTATION_INPUTS, MODELS, Cohort
+from somasift.schemas import CALL_IDENTITY, LABEL, SITE, VARIANT
 from somasift.session import run_together
 from somasift.sources.outputs import Workspace, read_table, write_table
-from somasift.sources.reports import write_somatic_sites, write_training_reports
+from somasift.sources.reports import write_somatic_maf, write_somatic_sites, write_training_reports
 from somasift.sources.scratch import materialize
+from somasift.sources.text import write_delimited
 
 LABELLED_CALLS = "labelled_calls"
 UNKNOWN_CONTIGS = "unknown_contigs"
+SITE_ANNOTATIONS = "site_annotations"
 ENRICHED_CALLS = "enriched_calls"
 MODEL_TABLE = "model_table"
 SPLIT = "split"
 TRAINING_REPORTS = "training_reports"
 HOLDOUT_VOTES = "holdout_votes"
 SOMATIC_SITES = "somatic_sites"
+PROTEIN_EFFECTS = "protein_effects"
+
+# Which of its sites a run can annotate itself, and the inputs that each choice reads.
+ANNOTATING = {
+    "none": ANNOTATION_INPUTS,
+    "missing": (*ANNOTATION_INPUTS, "gene_features", "ref_tiles"),
+    "all": ("gene_features", "ref_tiles"),
+}
 
 
 def store_labelled_calls(cohort: Cohort, workspace: Workspace, tag: str = "") -> DataFrame:
@@ -42,14 +65,34 @@ def store_labelled_calls(cohort: Cohort, workspace: Workspace, tag: str = "") ->
     return stored
 
 
-def store_enriched_calls(cohort: Cohort, workspace: Workspace, tag: str = "") -> DataFrame:
+def store_annotations(
+    cohort: Cohort, workspace: Workspace, annotate: str, tag: str = ""
+) -> DataFrame:
+    """The annotations of the stored calls' sites, parsed or computed once for all later stages."""
+    sites = cleaning.distinct_sites(workspace[LABELLED_CALLS].read())
+    parts = []
+    if annotate != "all":
+        parts.append(cohort.annotations.join(sites, list(SITE), "left_semi"))
+    if annotate == "missing":
+        parts = [materialize(parts[0])]
+        sites = sites.join(parts[0], list(SITE), "left_anti")
+    if annotate != "none":
+        regions, tiles = cohort["gene_features"], cohort["ref_tiles"]
+        parts.append(annotation.computed_annotations(materialize(sites), regions, tiles))
+    return workspace[SITE_ANNOTATIONS].write(cleaning.union_sample_tables(parts), tag)
+
+
+def store_enriched_calls(
+    cohort: Cohort, annotations: DataFrame, workspace: Workspace, tag: str = ""
+) -> DataFrame:
     """The stored labelled calls with all evidence, published only if no lookup changed a count."""
     labelled = workspace[LABELLED_CALLS].read()
+    resources = features.Resources(cohort.frequencies, annotations, cohort.panel_bins)
     with workspace[ENRICHED_CALLS].publish(tag) as folder:
         _, enriched = run_together(
             cohort.spark,
-            lambda: panel.check_bin_count(cohort["panel_histogram"]),
-            lambda: write_table(features.enrich_calls(labelled, cohort.resources), folder),
+            lambda: panel.check_bin_count(cohort.histogram),
+            lambda: write_table(features.enrich_calls(labelled, resources), folder),
         )
         check_rows_per_contig(labelled, enriched)
     return enriched
@@ -123,15 +166,41 @@ def store_holdout_votes(workspace: Workspace, config: TrainingConfig, tag: str =
 
 
 def store_somatic_sites(
-    voted: DataFrame, cohort: Cohort, workspace: Workspace, tag: str = ""
+    voted: DataFrame, annotations: DataFrame, workspace: Workspace, tag: str = ""
 ) -> DataFrame:
     """Publish the annotated somatic sites as the table `sites`, as VCF and as MAF."""
     with workspace[SOMATIC_SITES].publish(tag) as folder:
-        sites = write_table(calling.somatic_sites(voted, cohort.annotations), folder / "sites")
+        sites = write_table(calling.somatic_sites(voted, annotations), folder / "sites")
         write_somatic_sites(sites, folder)
     return sites
 
 
+def store_somatic_calls(
+    voted: DataFrame, annotations: DataFrame, workspace: Workspace
+) -> DataFrame:
+    """Publish each sample's annotated somatic calls as the table `calls` and as MAF."""
+    with workspace["somatic_calls"].publish() as folder:
+        calls = write_table(calling.select_somatic_calls(voted, annotations), folder / "calls")
+        write_somatic_maf(calls, folder / "somatic_calls.maf")
+    return calls
+
+
+def store_protein_effects(
+    sites: DataFrame, cohort: Cohort, workspace: Workspace, genome_build: str, tag: str = ""
+) -> DataFrame:
+    """Publish the `effects` of stored sites, and their full MAF as table `sites` and as text."""
+    sites, tiles = sites.select(*VARIANT), cohort["ref_tiles"]
+    with workspace[PROTEIN_EFFECTS].publish(tag) as folder:
+        effects = protein.annotate_protein_effect(sites, cohort["transcripts"], tiles)
+        effects = write_table(effects, folder / "effects")
+        in_context = genome.annotate_sequence_context(effects, tiles)
+        table = maf.maf_table(in_context, LocusFilter(sites)(cohort.population), genome_build)
+        stored = write_table(table, folder / "sites")
+        ordered = ordering.sort_genomic(stored, "alt").drop(*VARIANT)
+        write_delimited(ordered, folder / "somatics.maf", "\t")
+    return stored
+
+
 def check_rows_per_contig(before: DataFrame, after: DataFrame) -> None:
     """Fail if a step that should only add columns gained or lost rows on some contig."""
     signed = before.selectExpr("chrom", "-1 AS step").union(after.selectExpr("chrom", "1"))

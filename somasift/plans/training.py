@@ -13,23 +13,27 @@ from somasift.errors import ConfigError, InputError
 from somasift.models.ensemble import Ensemble, persist_ensemble
 from somasift.models.forest import Forest, train_forest
 from somasift.operators import annotation, cleaning, features, metrics, splits
-from somasift.operators.joins import join_per_group
+from somasift.operators.joins import join_lookup, join_per_group
+from somasift.operators.maf import GENOME_BUILD
 from somasift.plans import stages
-from somasift.plans.cohort import CALL_INPUTS, MODELS, RESOURCE_INPUTS, Cohort
+from somasift.plans.cohort import CALL_INPUTS, EVIDENCE_INPUTS, MODELS, RESOURCE_INPUTS, Cohort
 from somasift.plans.ready_sets import TEST, TRAINING, VALIDATION, ReadySets
 from somasift.plans.stages import (
     ENRICHED_CALLS,
     HOLDOUT_VOTES,
     LABELLED_CALLS,
     MODEL_TABLE,
+    PROTEIN_EFFECTS,
+    SITE_ANNOTATIONS,
     SOMATIC_SITES,
     SPLIT,
     TRAINING_REPORTS,
 )
-from somasift.schemas import CALL_IDENTITY, LABEL, MATRIX_LABEL, VARIANT
+from somasift.plans.stored_cohort import open_cohort
+from somasift.schemas import CALL_IDENTITY, LABEL, MATRIX_LABEL, NONCODING_FLAG, SITE, VARIANT
 from somasift.session import map_jobs, run_together
-from somasift.sources.feature_files import scan_feature_matrix
-from somasift.sources.outputs import Workspace, write_table
+from somasift.sources.feature_files import scan_enriched_calls, scan_feature_matrix
+from somasift.sources.outputs import Workspace, read_table, write_table
 from somasift.sources.scratch import materialize, scratch_path
 from somasift.sources.tables import DataLocation
 from somasift.sources.text import write_delimited
@@ -47,24 +51,83 @@ def call_somatic_variants(
     data: DataLocation,
     out_dir: str | None = None,
     config: TrainingConfig = TrainingConfig(),
+    stores: str | None = None,
+    annotate: str = "none",
+    full_maf: bool = False,
+    genome_build: str = GENOME_BUILD,
 ) -> DataFrame:
     """Run everything: from raw calls to models, score reports and the hold-out's somatic sites.
 
     Every stage publishes its result in `out_dir`. A second run there starts at the first stage
     that is unfinished or whose inputs or settings have changed. Returns every model row with its
     set, and with the ensemble's votes if it was held out.
+
+    Calls and resources come from `stores` as far as it has them. `annotate` says which sites the
+    run annotates itself: none, those `missing` from the annotator's records, or all. `full_maf`
+    adds the stage `protein_effects`.
     """
-    cohort, workspace = Cohort(spark, data), Workspace(spark, out_dir)
-    call_files, resource_files = map_jobs(
-        spark, lambda names: cohort.fingerprint(*names), [CALL_INPUTS, RESOURCE_INPUTS]
+    cohort, workspace = open_cohort(spark, data, stores), Workspace(spark, out_dir)
+    rows = _run_stages(cohort, workspace, config, annotate, genome_build if full_maf else None)
+    return rows.select(*CALL_IDENTITY, "gene", "variant_class", "split", "votes", "pred")
+
+
+def call_unannotated_cohort(
+    spark: SparkSession,
+    data: DataLocation,
+    out_dir: str | None = None,
+    config: TrainingConfig = TrainingConfig(),
+    stores: str | None = None,
+    genome_build: str = GENOME_BUILD,
+) -> DataFrame:
+    """Run everything for a cohort that no annotator has seen, and end with the full MAF.
+
+    This is `call_somatic_variants` annotating all sites itself. The rows that are called somatic
+    also get their transcript and protein effect.
+    """
+    cohort, workspace = open_cohort(spark, data, stores), Workspace(spark, out_dir)
+    rows = _run_stages(cohort, workspace, config, "all", genome_build).selectExpr(
+        *CALL_IDENTITY, "variant_class AS region_class", NONCODING_FLAG, "split", "votes", "pred"
+    )
+    details = {
+        "transcript_id": "transcript_id",
+        "effect": "variant_class",
+        "codon_no": "protein_pos",
+        "ref_protein": "ref_aa",
+        "alt_protein": "alt_aa",
+    }
+    effects = read_table(workspace[PROTEIN_EFFECTS].current() / "effects").select(*SITE, *details)
+    described = join_lookup(rows, effects, SITE, scout=workspace[MODEL_TABLE].read())
+    return described.selectExpr(
+        *rows.columns, *(f"if(pred = 1, {own}, NULL) AS {name}" for own, name in details.items())
+    )
+
+
+def _run_stages(
+    cohort: Cohort,
+    workspace: Workspace,
+    config: TrainingConfig,
+    annotate: str,
+    maf_build: str | None,
+) -> DataFrame:
+    """Every model row with its set, votes and annotations. `maf_build` asks for the full MAF."""
+    if annotate not in stages.ANNOTATING:
+        raise ConfigError(f"annotate must be one of {', '.join(stages.ANNOTATING)}")
+    spark = cohort.spark
+    call_files, annotation_files, evidence_files = map_jobs(
+        spark,
+        lambda names: cohort.fingerprint(*names),
+        [CALL_INPUTS, stages.ANNOTATING[annotate], EVIDENCE_INPUTS],
     )
 
     def stage(name: str, made_from: object, store: Callable[..., object], *inputs: object) -> str:
         return workspace[name].resume(made_from, partial(store, *inputs))
 
     labelled = stage(LABELLED_CALLS, call_files, stages.store_labelled_calls, cohort, workspace)
+    sources = labelled, annotation_files, annotate
+    sites = stage(SITE_ANNOTATIONS, sources, stages.store_annotations, cohort, workspace, annotate)
+    annotations, sources = workspace[SITE_ANNOTATIONS].read(), (sites, evidence_files)
     enriched = stage(
-        ENRICHED_CALLS, (labelled, resource_files), stages.store_enriched_calls, cohort, workspace
+        ENRICHED_CALLS, sources, stages.store_enriched_calls, cohort, annotations, workspace
     )
     reduced = stage(
         MODEL_TABLE, (enriched, *config.features), stages.store_model_table, workspace, config
@@ -80,7 +143,14 @@ def call_somatic_variants(
     def call_holdout() -> DataFrame:
         voted = stage(HOLDOUT_VOTES, models, stages.store_holdout_votes, workspace, config)
         votes = workspace[HOLDOUT_VOTES].read()
-        stage(SOMATIC_SITES, voted, stages.store_somatic_sites, votes, cohort, workspace)
+        called = stage(
+            SOMATIC_SITES, voted, stages.store_somatic_sites, votes, annotations, workspace
+        )
+        if maf_build:
+            somatic = read_table(workspace[SOMATIC_SITES].current() / "sites")
+            made_from = called, maf_build, cohort.fingerprint("transcripts", "ref_tiles")
+            describe = partial(stages.store_protein_effects, somatic, cohort, workspace, maf_build)
+            stage(PROTEIN_EFFECTS, made_from, describe)
         return votes
 
     _, holdout = run_together(spark, report, call_holdout)
@@ -89,9 +159,7 @@ def call_somatic_variants(
     rows = holdout.selectExpr("*", "'holdout' AS split").unionByName(
         trained_on.selectExpr("*", "'train' AS split"), allowMissingColumns=True
     )
-    return annotation.join_annotations(rows, cohort.annotations, scout=table).select(
-        *CALL_IDENTITY, "gene", "variant_class", "split", "votes", "pred"
-    )
+    return annotation.join_annotations(rows, annotations, scout=table)
 
 
 def build_and_train(
@@ -100,6 +168,7 @@ def build_and_train(
     out_dir: str | None = None,
     config: TrainingConfig = TrainingConfig(),
     model_table: str | None = None,
+    stores: str | None = None,
 ) -> DataFrame:
     """Draw the training samples and fit one forest per fold, validated on samples it never saw.
 
@@ -110,7 +179,7 @@ def build_and_train(
     if model_table:
         table = features.project_model_features(spark.read.parquet(model_table), config.features)
     else:
-        table = Cohort(spark, data).model_table(config.features)
+        table = open_cohort(spark, data, stores).model_table(config.features)
     samples = stages.store_split(table, workspace, config)
     train = stages.read_split(workspace, "train")
     stages.store_models(train, workspace, config)
@@ -122,6 +191,32 @@ def build_and_train(
     )
 
 
+def train_from_enriched_csv(
+    spark: SparkSession,
+    path: str,
+    out_dir: str | None = None,
+    label: str = LABEL,
+    config: TrainingConfig = TrainingConfig(),
+) -> DataFrame:
+    """Do as `build_and_train` does, starting from the enriched calls in a CSV file or folder.
+
+    `label` names the column that marks somatic calls. Returns every model row with its set, and
+    with its fold and out-of-fold prediction if it was trained on.
+    """
+    workspace = Workspace(spark, out_dir)
+    enriched = scan_enriched_calls(spark, path, config.features, label)
+    table = features.model_table(enriched, config.features)
+    drawn = stages.store_split(table, workspace, config).where("split = 'train'")
+    train = stages.read_split(workspace, "train")
+    stages.store_models(train, workspace, config)
+    stages.store_training_reports(train, workspace, config)
+    noise = splits.rows_of_samples(table.where(cleaning.is_noise()), drawn)
+    inside = stages.predict_out_of_fold(train, workspace, config).unionByName(noise, True)
+    outside = stages.read_split(workspace, "holdout").withColumn("split", F.lit("holdout"))
+    rows = inside.withColumn("split", F.lit("train")).unionByName(outside, True)
+    return rows.select(*table.columns, "split", "fold", "pred")
+
+
 def cross_validate_by_sample(
     spark: SparkSession,
     data: DataLocation,
@@ -150,9 +245,7 @@ def transfer_across_cancer_types(
     A sample filed under several types belongs to the first by name. Publishes `models`.
     """
     cohort, workspace = Cohort(spark, data), Workspace(spark, out_dir)
-    filed = cohort.calls.select("sample_id", "cancer_type").distinct()
-    types = filed.groupBy("sample_id").agg(F.expr("min(cancer_type) AS cancer_type"))
-    table = cohort.model_table(config.features)
+    types, table = cohort.sample_types, cohort.model_table(config.features)
     samples = materialize(types.join(table.select("sample_id").distinct(), "sample_id"))
     largest = samples.groupBy("cancer_type").count().orderBy(F.desc("count"), "cancer_type").first()
     if not largest:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from somasift.operators.features import column_means
 from somasift.plans import stages
 from somasift.plans.cohort import Cohort
+from somasift.plans.stored_cohort import open_cohort
 from somasift.sources.outputs import Workspace
 from somasift.sources.tables import DataLocation
 from somasift.streaming import calls, panels
@@ -66,21 +67,22 @@ def watch_somatic_calls(
     out_dir: str,
     trained_in: str | None = None,
     settings: StreamSettings = DEFAULTS,
+    stores: str | None = None,
 ) -> DataFrame:
     """Call somatic mutations with the saved ensemble as each sample's calls arrive.
 
     Gaps take the means of what the ensemble learned from: the ready training sets, or the training
-    set of the run in `trained_in`.
+    set of the run in `trained_in`. Resources and means come from `stores` as far as it has them.
     """
-    cohort = Cohort(spark, data, trained_in)
+    cohort = open_cohort(spark, data, stores, trained_in)
     if trained_in:
         trained_on = stages.read_split(Workspace(spark, trained_in), "train")
         means = column_means(trained_on, cohort.ensemble.features)
     else:
-        means = cohort.ready.training_means()
+        means = cohort.training_means()
     return calls.stream_somatic_calls(
         read_stream(spark, folder, "call_stats", settings),
-        cohort.resources,
+        cohort.resources_at(),
         cohort.ensemble,
         means.first().asDict(),
         Workspace(spark, out_dir),

@@ -141,6 +141,26 @@ INPUT_TYPES = {
         "priority": "int",
     },
     "ref_tiles": {"chrom": "string", "tile": "bigint", "seq": "string"},
+    "transcripts": {
+        "transcript_id": "bigint",
+        "gene": "string",
+        "chrom": "string",
+        "strand": "string",
+        "exon_starts": "array<bigint>",
+        "exon_ends": "array<bigint>",
+        "cds_start": "bigint",
+        "cds_end": "bigint",
+    },
+    "rna_editing_sites": {"chrom": "string", "pos": "bigint"},
+    "pseudogenes": {"gene": "string"},
+    "read_recounts": {
+        "sample_id": "string",
+        "chrom": "string",
+        "pos": "bigint",
+        "alt": "string",
+        "realigned_alt_count": "bigint",
+        "dedup_alt_count": "bigint",
+    },
     "feature_matrix": {
         "row_id": "bigint",
         "set_name": "string",

@@ -5,7 +5,7 @@ and not the size of the table, and it is applied wholly or not at all. Reading t
 rows from the newest version that mentions the key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import takewhile
 
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somasift.errors import MissingOutputError
-from somasift.operators.joins import join_lookup
-from somasift.sources.outputs import ADDITION, Output, make_tag, read_table
+from somasift.operators.joins import join_per_group
+from somasift.sources.outputs import ADDITION, Output, Version, make_tag, read_table
 
 UPDATES_BEFORE_COMPACTION = 32
 
 _FRESH = "fresh"
 _COMPACTED = "compacted"
+_FOLDED = f"{ADDITION}-folded"
 _KEY_ONLY = "_key_only"
 _VERSION = "_version"
 
@@ -65,31 +66,49 @@ class KeyedTable:
             cleared = keys.select(*self.key, F.lit(True).alias(_KEY_ONLY))
             update = update.unionByName(cleared, allowMissingColumns=True)
         self._publish(update, _update_tag(update_id))
-        if len(self.output.live_versions()) > self._compact_after:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        versions = self.output.live_versions()
-        if not versions:
-            raise MissingOutputError(f"{self.output.path} holds no finished table")
-        oldest, *updates = versions
-        rows = read_table(oldest.folder)
+        oldest, updates = self._needed_versions()
+        if len(updates) >= self._compact_after:
+            changed, _ = self._changes(updates, lambda rows: rows)
+            # The whole table is written again only once the updates rival it in size.
+            if 2 * changed.count() < read_table(oldest.folder).count():
+                self._publish(changed, _FOLDED)
+            else:
+                self.compact()
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. `narrow` is a filter on the key, applied before the versions meet."""
+        oldest, updates = self._needed_versions()
+        rows = narrow(read_table(oldest.folder))
         if updates:
-            changed = reduce(
-                lambda above, below: above.unionByName(below),
-                (read_table(v.folder).withColumn(_VERSION, F.lit(v.number)) for v in updates),
-            )
-            newest = changed.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
-            if len(updates) > 1:
-                changed = join_lookup(changed, newest, [*self.key, _VERSION], "left_semi")
-            unchanged = join_lookup(rows, newest, self.key, "left_anti")
-            rows = unchanged.select(*rows.columns).unionByName(changed.drop(_VERSION))
+            changed, keys = self._changes(updates, narrow)
+            unchanged = join_per_group(rows, keys, self.key, "left_anti")
+            rows = unchanged.select(*rows.columns).unionByName(changed)
         return rows.where(f"NOT {_KEY_ONLY}").drop(_KEY_ONLY)
 
     def compact(self) -> None:
         """Fold all updates into one version, which keeps reading cheap."""
         self._publish(self.read().withColumn(_KEY_ONLY, F.lit(False)), _COMPACTED)
 
+    def _needed_versions(self) -> tuple[Version, list[Version]]:
+        versions = self.output.live_versions()
+        if not versions:
+            raise MissingOutputError(f"{self.output.path} holds no finished table")
+        folds = [n for n, version in enumerate(versions) if version.tag == _FOLDED]
+        return versions[0], versions[max(folds, default=1) :]
+
+    def _changes(
+        self, updates: Sequence[Version], narrow: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Each updated key's rows in its last update, and these keys."""
+        changed = reduce(
+            lambda above, below: above.unionByName(below),
+            (narrow(read_table(v.folder)).withColumn(_VERSION, F.lit(v.number)) for v in updates),
+        )
+        newest = changed.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
+        if len(updates) > 1:
+            changed = join_per_group(changed, newest, [*self.key, _VERSION], "left_semi")
+        return changed.drop(_VERSION), newest.drop(_VERSION)
+
     def _publish(self, rows: DataFrame, tag: str) -> None:
         self.output.write(rows, tag, self._partition_by)
 

@@ -28,13 +28,13 @@ from pyspark.sql.types import StructType
 from somasift.errors import ConfigError, MissingOutputError
 from somasift.sources.paths import SharedPath
 from somasift.sources.scratch import scratch_path
-from somasift.sources.text import CSV_OPTIONS
+from somasift.sources.text import STORED_CSV_OPTIONS
 
 log = logging.getLogger(__name__)
 
 STREAM_PROGRESS = "stream_progress"
 TABLE_DESCRIPTION = "_table.json"
-FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+FORMAT_OPTIONS = {"parquet": {}, "csv": STORED_CSV_OPTIONS}
 
 # How the tag of a version begins if it builds on the versions before it.
 ADDITION = "plus"
@@ -119,9 +119,10 @@ class AppendLog:
         """Add a batch. If it was added before, the new rows take the place of the old."""
         self.output.write(rows, f"{ADDITION}-{batch_no}")
 
-    def read(self) -> DataFrame:
+    def read(self, without_batch: int | None = None) -> DataFrame:
         schema = self.output.read().schema
         batches = {version.tag: str(version.folder) for version in self.output.versions()}
+        batches.pop(f"{ADDITION}-{without_batch}", None)
         return self.output.path.spark.read.schema(schema).parquet(*batches.values())
 
 
@@ -163,11 +164,14 @@ def write_table(
     """Write a table into a new folder, together with its schema, and return the stored table.
 
     Partition columns hold text that is never null. They are URL-encoded in folder names, so that
-    any value comes back unchanged on any file system. CSV cannot tell empty text from null.
+    any value comes back unchanged on any file system. In CSV, null is a backslash and N, and text
+    that would look like that gets one more N.
     """
     if file_format not in FORMAT_OPTIONS:
         raise ConfigError(f"tables are stored as {' or '.join(FORMAT_OPTIONS)}, not {file_format}")
     encoded = rows.withColumns({name: F.url_encode(name) for name in partition_by})
+    if file_format == "csv":
+        encoded = _replace_in_text(encoded, r"\A(\\N+)\z", "$1N")
     writer = encoded.write.options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
     writer.save(str(folder), file_format)
     description = {
@@ -188,5 +192,12 @@ def _open_table(folder: SharedPath, description: Mapping[str, Any]) -> DataFrame
     schema, file_format = StructType.fromJson(description["schema"]), description["format"]
     reader = folder.spark.read.options(**FORMAT_OPTIONS[file_format])
     rows = reader.load(str(folder), file_format, schema)
+    if file_format == "csv":
+        rows = _replace_in_text(rows, r"\A(\\N+)N\z", "$1")
     decoded = {n: F.expr(f"url_decode(coalesce({n}, ''))") for n in description["partition_by"]}
     return rows.withColumns(decoded).select(*schema.names) if decoded else rows
+
+
+def _replace_in_text(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})

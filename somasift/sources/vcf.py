@@ -44,6 +44,9 @@ def list_vcfs(folder: SharedPath) -> list[str]:
 def scan_vcf(spark: SparkSession, paths: str | list[str], encoding: str = UTF_8) -> DataFrame:
     """The records' eight fixed fields, with the VCF's name. A broken record fails the job."""
     lines = _vcf_lines(spark, paths, encoding).where("line <> '' AND NOT startswith(line, '#')")
+    if any(path.endswith(".gz") for path in lines.inputFiles()):
+        # One task has to inflate such a file, but it need not parse it too.
+        lines = lines.hint("rebalance")
     split = lines.withColumn("fields", F.split("line", "\t", len(VCF_TYPES) + 1))
     texts = split.selectExpr(
         "file_name", "line", *(f"get(fields, {n}) AS {name}" for n, name in enumerate(VCF_TYPES))

@@ -9,6 +9,7 @@ from somasift.functions.contigs import is_primary
 from somasift.models.ensemble import Ensemble
 from somasift.operators import cleaning, features, panel
 from somasift.operators.joins import join_lookup
+from somasift.operators.loci import LocusFilter
 from somasift.schemas import (
     CALL_COLUMNS,
     CALLER_TYPES,
@@ -96,17 +97,21 @@ def stream_site_catalog(
         F.expr("count_if(new_sample) AS n_samples"),
         F.expr("min(day) AS first_day"),
         F.expr("max(day) AS last_day"),
-        # In a stream, `now()` is the batch's own time, and a replayed batch keeps it.
-        F.expr("min(now()) = max(now()) AS is_new"),
     )
     catalog = KeyedTable(workspace["site_catalog"], SITE)
     to_annotate = AppendLog(workspace["sites_to_annotate"])
 
+    def hand_on(changed: DataFrame, batch_no: int) -> None:
+        if to_annotate.output.versions():
+            earlier = LocusFilter(changed)(to_annotate.read(without_batch=batch_no))
+            changed = changed.join(earlier, list(SITE), "left_anti")
+        to_annotate.append(changed.select(*VARIANT), batch_no)
+
     def upsert(batch: DataFrame, batch_no: int) -> None:
         write_together(
-            batch.select(*VARIANT, "n_rows", "n_samples", "first_day", "last_day", "is_new"),
-            lambda rows: catalog.upsert(rows.drop("is_new")),
-            lambda rows: to_annotate.append(rows.where("is_new").select(*VARIANT), batch_no),
+            batch.select(*VARIANT, "n_rows", "n_samples", "first_day", "last_day"),
+            catalog.upsert,
+            lambda rows: hand_on(rows, batch_no),
         )
 
     return StreamJob(start_stream(sites, upsert, workspace, "sites", settings), catalog.read)
@@ -172,21 +177,22 @@ def stream_somatic_calls(
     """Let the ensemble vote on calls as they arrive, and keep `arrived_somatic_calls` current.
 
     No call depends on another: population records must match its own ref, and its gaps take the
-    `training_means`. The stream has no state. A batch writes the calls that are new or now have
-    more votes than the table says.
+    `training_means`. The stream has no state. A batch shuffles only the resources' rows at its own
+    loci, and does not read the table: a call is stored once per number of votes that it has had,
+    and reading takes the highest.
     """
-    lookups = features.Resources(*map_jobs(workspace.spark, materialize, resources))
-    table = KeyedTable(workspace["arrived_somatic_calls"], SAMPLE_SITE)
+    lookups = map_jobs(workspace.spark, materialize, resources)
+    table = KeyedTable(workspace["arrived_somatic_calls"], [*SAMPLE_SITE, "votes"])
 
     def upsert(batch: DataFrame, _: int) -> None:
-        enriched = panel.with_panel_scores(features.join_resources(batch, lookups, scout=batch))
+        nearby = features.Resources(*map(LocusFilter(batch), lookups))
+        evidence = features.join_resources(batch.select(*VARIANT).distinct(), nearby)
+        enriched = panel.with_panel_scores(join_lookup(batch, evidence, VARIANT, scout=batch))
         voted = ensemble.vote(features.fill_constants(enriched, training_means))
-        somatic = voted.where("pred = 1").groupBy(*SAMPLE_SITE).agg(F.expr("max(votes) AS votes"))
-        if table.exists():
-            stored = table.read().withColumnRenamed("votes", "stored_votes")
-            compared = join_lookup(somatic, stored, SAMPLE_SITE)
-            somatic = compared.where("votes > coalesce(stored_votes, 0)").drop("stored_votes")
-        table.upsert(somatic)
+        table.upsert(voted.where("pred = 1").select(*table.key).distinct())
+
+    def read() -> DataFrame:
+        return table.read().groupBy(*SAMPLE_SITE).agg(F.expr("max(votes) AS votes"))
 
     calls = cleaning.passing_calls(cleaning.standardize_calls(call_stats)).select(*CALL_COLUMNS)
-    return StreamJob(start_stream(calls, upsert, workspace, "somatic", settings), table.read)
+    return StreamJob(start_stream(calls, upsert, workspace, "somatic", settings), read)

@@ -44,6 +44,10 @@ def write_awkward_cohort(folder: Path, seed: int = 7) -> None:
         "ref_tiles": maker.tiles(),
         "feature_matrix": maker.ready_rows(),
         "saved_forests": maker.forests(),
+        "transcripts": maker.transcripts(),
+        "read_recounts": maker.recounts(),
+        "rna_editing_sites": [maker.variant() for _ in range(20)] * 2 + [{}],
+        "pseudogenes": [{"gene": gene} for gene in ("g2 ", "G2", "G7")],
     }
     for name, rows in tables.items():
         write_input(folder / f"{name}.parquet", name, rows)
@@ -244,6 +248,35 @@ class _Maker(random.Random):
             for n in self.sample(range(9), 8)
         ]
 
+    def transcripts(self) -> list[dict]:
+        def transcript(number: int) -> dict:
+            bounds = sorted(self.sample(range(1, 960, 2), 2 * self.randint(1, 4)))
+            return {
+                "transcript_id": number,
+                "gene": self.choice(["G1", "G2", "É"]),
+                "chrom": self.choice(list(SPELLINGS)),
+                "strand": self.choice("+-"),
+                "exon_starts": bounds[::2],
+                "exon_ends": bounds[1::2],
+                "cds_start": self.maybe(bounds[0] + 1),
+                "cds_end": self.maybe(bounds[-1] - 1),
+            }
+
+        return [transcript(number) for number in range(12)]
+
+    def recounts(self) -> list[dict]:
+        return [
+            {
+                "sample_id": call["tumor_name"],
+                "chrom": call["contig"],
+                "pos": call["position"],
+                "alt": call["alt_allele"],
+                "realigned_alt_count": self.maybe(self.randrange(12)),
+                "dedup_alt_count": self.maybe(self.randrange(12)),
+            }
+            for call in self.choices(self.calls, k=1000)
+        ]
+
     def ready_rows(self) -> list[dict]:
         def value() -> float | None:
             return self.choice([None, math.nan]) if self.random() < 0.01 else self.randrange(9) / 4

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from somasift.schemas import INPUT_TYPES
@@ -28,7 +29,10 @@ ARROW_TYPES = {
 
 def sample_data(scale: str) -> str:
     """The folder of the shared sample tables at this scale."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    parent = os.environ.get("TEST_DATA_DIR")
+    if not parent or not Path(parent, scale).is_dir():
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(parent, scale))
 
 
 def write_input(path: Path, table: str, rows: list[dict]) -> None:
@@ -63,6 +67,22 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
+def shuffled_rows(table: DataFrame) -> list[int]:
+    """How many rows each shuffle moved when the table was computed."""
+    table.collect()
+    waiting, counts = [table._jdf.queryExecution().executedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+    return counts
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection in which the folder's input tables are views.
 

@@ -44,6 +44,26 @@ def test_any_text_survives_as_a_partition_value(spark, output, file_format):
     assert rows_of(read_table(folder)) == rows
 
 
+def test_csv_keeps_null_and_every_text_apart(spark, output):
+    texts = [None, "", " ", "\\N", "\\NN", '""', 'a,"b"', "two\nlines", "cr\r\nlf\r", "\\", "#"]
+    rows = frame(spark, PAIRS, [(text, n or None) for n, text in enumerate(texts)])
+    with output.publish() as folder:
+        assert rows_of(write_table(rows, folder, file_format="csv")) == rows_of(rows)
+
+
+def test_small_updates_are_folded_without_rewriting_the_table(spark, output):
+    table = KeyedTable(output, ["key"], compact_after=2)
+    expected = {str(n): n for n in range(50)}
+    table.replace(frame(spark, PAIRS, expected.items()))
+    for n in range(3):
+        cleared = frame(spark, "key string", [[f"2{n}"]])
+        table.upsert(frame(spark, PAIRS, [("1", -n)]), cleared, update_id=str(n))
+        expected["1"] = -n
+        del expected[f"2{n}"]
+    assert rows_of(table.read()) == sorted(expected.items())
+    assert output.live_versions()[0].number == 1 and table.has_applied("0")
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, output):
     output.write(frame(spark, PAIRS, []), partition_by=["key"])
     assert output.read().dtypes == [("key", "string"), ("value", "int")]

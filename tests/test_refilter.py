@@ -14,6 +14,7 @@ PASSING = {
     "pon_rna_2": 100,
     "pon_dna_2": 100,
 }
+RECOUNT = {"realigned_alt_count": 3, "dedup_alt_count": None, "edited": 0}
 ANNOTATION = {"gene": "IGF1", "variant_class": "Silent", "ref_context": "ATTCTTA"}
 
 CASES = [
@@ -21,6 +22,10 @@ CASES = [
     ({"t_alt_count": None, "gene": None, "variant_class": None, "ref_context": None}, None),
     ({"pred": 0, "t_alt_count": 1}, "majority_vote"),
     ({"t_alt_count": 2}, "few_alt_reads"),
+    ({"realigned_alt_count": 2}, "lost_on_realignment"),
+    ({"dedup_alt_count": 2}, "duplicate_reads"),
+    ({"edited": 1}, "rna_editing_site"),
+    ({"gene": "PTENP1"}, "pseudogene"),
     ({"gnomad_af": 0.05}, "common_in_population"),
     ({"pon_dna_5": 5}, "seen_in_dna_panel"),
     ({"pon_dna_5": 5, "t_alt_count": 200}, None),
@@ -32,7 +37,7 @@ CASES = [
 
 
 def test_a_call_is_removed_by_the_first_filter_that_applies(spark):
-    rows = [PASSING | ANNOTATION | changes for changes, _ in CASES]
+    rows = [PASSING | RECOUNT | ANNOTATION | changes for changes, _ in CASES]
 
     def table(kind: str, names: dict):
         schema = ", ".join(["pos bigint", *(f"{name} {kind}" for name in names)])
@@ -42,9 +47,15 @@ def test_a_call_is_removed_by_the_first_filter_that_applies(spark):
         )
 
     voted = table("double", PASSING).selectExpr("*", "'C' ref", "'s' sample_id", "1 is_real_keep")
-    judged = refilter.refilter_calls(
-        refilter.keep_measurements(voted), table("string", ANNOTATION), refilter.FilterLimits()
+    recounts = table("bigint", RECOUNT).selectExpr("*", "'s' AS sample_id")
+    evidence = refilter.join_filter_evidence(
+        refilter.keep_measurements(voted),
+        table("string", ANNOTATION),
+        recounts,
+        recounts.where("edited = 1"),
+        frame(spark, "gene string", [["ptenp1 "]]),
     )
+    judged = refilter.refilter_calls(evidence, refilter.FilterLimits())
     assert rows_of(judged, "pos", "removed_by") == list(enumerate(name for _, name in CASES))
 
 

@@ -3,11 +3,37 @@
 import pytest
 from pyspark.sql import functions as F
 
+from somasift.operators import features, joins
 from somasift.operators.joins import join_lookup
-from somasift.plans import calling, preparation, quality, resources, stores, training
+from somasift.operators.loci import LocusFilter
+from somasift.plans import calling, preparation, quality, resources, stores, training, watch
 from somasift.plans.cohort import Cohort
 from somasift.schemas import FEATURES, SITE
-from tests.support import final_plan, rows_of, with_inputs
+from somasift.sources.keyed_table import KeyedTable
+from somasift.sources.outputs import Workspace
+from tests.support import (
+    assert_same_rows,
+    final_plan,
+    read_input,
+    rows_of,
+    shuffled_rows,
+    with_inputs,
+    write_input,
+)
+
+N_UNCALLED = 20_000
+
+
+@pytest.fixture(scope="module")
+def mostly_uncalled(awkward, tmp_path_factory) -> dict[str, str]:
+    """The awkward cohort, with many more resource rows at loci that nobody called."""
+
+    def padded(name: str) -> list[dict]:
+        rows = read_input(awkward, name)
+        return rows + [rows[n % len(rows)] | {"pos": 100_000 + n} for n in range(N_UNCALLED)]
+
+    larger = {name: padded(name) for name in ("population_vcf", "annotated_vcf", "panel_histogram")}
+    return with_inputs(awkward, tmp_path_factory.mktemp("uncalled"), **larger)
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates(spark, settings):
@@ -42,6 +68,59 @@ def test_salting_spreads_copies_of_hot_keys_and_changes_no_row(spark, settings,
     assert max(count for *_, count in rows_of(tasks.count())) < 5_000
 
 
+def test_hundreds_of_hot_keys_are_all_salted(spark):
+    rows = spark.range(3_000_000).selectExpr("id % 300 AS key")
+    assert len(joins._hot_hashes(rows, "xxhash64(key)", n_partitions=2000)) == 300
+
+
+@pytest.mark.parametrize("most_groups", [0, joins.MOST_BROADCAST_GROUPS])
+def test_the_largest_sample_of_an_updated_store_spans_tasks(
+    spark, out, many_partitions, monkeypatch, most_groups
+):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_GROUPS", most_groups)
+    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS sample", "id")
+    store = KeyedTable(Workspace(spark, out)["store"], ["sample"])
+    store.replace(rows)
+    store.upsert(rows.where("id % 3 = 1"))
+    assert rows_of(store.read()) == rows_of(rows)
+    tasks = store.read().selectExpr("sample", "spark_partition_id() task").groupBy("sample", "task")
+    assert max(count for *_, count in rows_of(tasks.count())) <= 5_000
+
+
+def test_uncalled_records_reach_no_shuffle(
+    spark, awkward, mostly_uncalled, many_partitions, monkeypatch
+):
+    expected, moved, materialize = Cohort(spark, awkward).model_rows(), [], features.materialize
+    monkeypatch.setattr(
+        features, "materialize", lambda rows: moved.extend(shuffled_rows(rows)) or materialize(rows)
+    )
+    assert_same_rows(Cohort(spark, mostly_uncalled).model_rows(), expected)
+    assert len(moved) <= 13 and max(moved) < N_UNCALLED / 4
+
+
+def test_too_many_loci_are_broadcast_as_blocks(spark, many_partitions):
+    genome = spark.range(10_000).selectExpr("'1' AS chrom", "id AS pos")
+    kept = LocusFilter(genome.where("pos BETWEEN 70 AND 600"), most_blocks=10)(genome)
+    assert rows_of(kept, "pos") == [(pos,) for pos in range(64, 640)]
+    assert shuffled_rows(kept) == []
+
+
+def test_a_small_batch_shuffles_no_whole_resource_or_result(
+    spark, awkward, mostly_uncalled, out, tmp_path, many_partitions, monkeypatch
+):
+    calls, folder = read_input(awkward, "call_stats"), tmp_path / "arrived"
+    columns = ("'1' AS chrom", "id AS pos", "'A' AS alt", "'' AS sample_id", "3 AS votes")
+    earlier = spark.range(5000).selectExpr(*columns)
+    KeyedTable(Workspace(spark, out)["arrived_somatic_calls"], earlier.columns).replace(earlier)
+    moved, upsert = [], KeyedTable.upsert
+    monkeypatch.setattr(
+        KeyedTable, "upsert", lambda to, rows: moved.extend(shuffled_rows(rows)) or upsert(to, rows)
+    )
+    write_input(folder / "0.parquet", "call_stats", calls[:6])
+    assert watch.watch_somatic_calls(spark, str(folder), mostly_uncalled, out).count() >= 5000
+    assert 0 < max(moved) < 100
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="differ in type"):
         join_lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])

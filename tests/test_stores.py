@@ -2,14 +2,19 @@
 
 import pytest
 
+from somasift.config import ForestSettings, TrainingConfig
 from somasift.errors import CheckError, MissingOutputError
-from somasift.plans import preparation, resources, stages, stores
-from somasift.schemas import PANEL_LOCUS, SAMPLE_LOCUS
+from somasift.operators.calling import changed_calls
+from somasift.plans import ingest, preparation, resources, stages, stores, training
+from somasift.plans.cohort import CALL_INPUTS
+from somasift.plans.sql import expected_sql
+from somasift.plans.stored_cohort import StoredCohort
+from somasift.schemas import BINS, FEATURES, PANEL_LOCUS, SAMPLE_LOCUS, SAMPLE_SITE
 from somasift.sources import outputs
 from somasift.sources.keyed_table import KeyedTable
-from somasift.sources.outputs import Workspace
+from somasift.sources.outputs import Workspace, read_table
 from somasift.sources.tables import Tables
-from tests.support import assert_same_rows, frame, read_input, rows_of, with_inputs
+from tests.support import assert_same_rows, duckdb_over, frame, read_input, rows_of, with_inputs
 
 
 @pytest.mark.parametrize(
@@ -46,25 +51,100 @@ def test_relabelling_reaches_the_store_and_then_changes_nothing(spark, awkward,
     assert stores.relabel_after_curation(spark, awkward, out).isEmpty()
 
 
-def test_a_second_batch_of_normals_adds_to_the_first(spark, awkward, out, tmp_path):
-    locus = {"panel": "DNA", "chrom_no": 3, "pos": 1}
-    for normal_id in (1, 2):
-        tokens = [locus | {"normal_id": normal_id, "token": 4}]
-        data = with_inputs(awkward, tmp_path / str(normal_id), panel_tokens=tokens)
-        panels = stores.merge_panel_normals(spark, data, out)
-    found = rows_of(panels.where("chrom_no = 3"), *PANEL_LOCUS, "bin_4", "change")
-    assert found == [("DNA", 3, 1, 2, "updated")]
+def test_later_batches_of_normals_report_and_add_only_what_is_new(spark, awkward, out, tmp_path):
+    def merge(name: str, tokens: list[dict]):
+        data = with_inputs(awkward, tmp_path / name, panel_tokens=tokens)
+        return stores.merge_panel_normals(spark, data, out)
 
+    def changes(panels) -> list[tuple]:
+        changed = panels.where("change <> 'unchanged' OR n_added > 0")
+        return rows_of(changed, *PANEL_LOCUS, "bin_4", "bin_6", "n_added", "change")
+
+    batch, locus = read_input(awkward, "panel_tokens"), {"panel": "DNA", "chrom_no": 3, "pos": 1}
+    first = merge("first", batch).drop("n_added", "change")
+    second = merge("second", [locus | {"normal_id": 1, "token": 4}])
+    assert changes(second) == [("DNA", 3, 1, 1, 0, 1, "inserted")]
+    remeasured = [locus | {"normal_id": 1, "token": 6}, locus | {"normal_id": 2, "token": 4}]
+    overlapping = merge("third", batch + remeasured)
+    assert changes(overlapping) == [("DNA", 3, 1, 1, 1, 1, "updated")]
+    assert_same_rows(overlapping.where("chrom_no <> 3").drop("n_added", "change"), first)
+
+
+def test_each_cancer_type_has_a_plain_model_table_of_its_own(spark, awkward, out, tmp_path):
+    def folders() -> dict[str, str]:
+        tables = Workspace(spark, out).child("model_tables")
+        return {name: str(tables[name].current()) for name in tables.root.names()}
 
-def test_rebuilding_one_cancer_type_leaves_the_others(spark, awkward, out, tmp_path):
-    tables = KeyedTable(Workspace(spark, out)["model_tables"], ["cancer_type"])
     preparation.build_features_per_cancer_type(spark, awkward, out)
-    before = tables.read()
-    fewer = with_inputs(awkward, tmp_path, call_stats=read_input(awkward, "call_stats")[:300])
+    before, calls = folders(), read_input(awkward, "call_stats")
+    lung = spark.read.parquet(before["type-lung"])
+    assert len(before) == 5 and len(lung.columns) == 38
+    assert lung.dropna(subset=list(FEATURES)).count() == lung.count()
+    config = TrainingConfig(20, 2, forest=ForestSettings(2, max_depth=2))
+    samples = training.build_and_train(spark, config=config, model_table=before["type-lung"])
+    assert set(rows_of(samples, "sample_id")) == set(rows_of(lung, "sample_id"))
+
+    own = [call for call in calls[:300] if call["cancer_type"] == "lung"]
+    fewer = with_inputs(awkward, tmp_path / "fewer", call_stats=calls[:300])
     preparation.build_features_per_cancer_type(spark, fewer, out, cancer_types=["lung"])
-    after, others = tables.read(), "cancer_type <> 'lung'"
-    assert_same_rows(after.where(others), before.where(others))
-    assert after.where(others).count() < after.count() < before.count()
+    assert [name for name, folder in folders().items() if folder != before[name]] == ["type-lung"]
+    alone = preparation.build_feature_table(spark, with_inputs(awkward, tmp_path, call_stats=own))
+    assert_same_rows(spark.read.parquet(folders()["type-lung"]), alone)
+
+
+def test_features_come_from_prepared_resources_without_the_inputs(spark, awkward, out):
+    preparation.export_cohort_sites(spark, awkward, out)
+    preparation.intersect_population_sites(spark, awkward, out)
+    ingest.ingest_annotated_vcf(spark, awkward, out)
+    rest = {name: f"{awkward}/{name}.parquet" for name in (*CALL_INPUTS, "panel_histogram")}
+    prepared = preparation.build_feature_table(spark, rest, stores=out)
+    expected = duckdb_over(awkward).sql(expected_sql("model_table"))
+    assert_same_rows(prepared, expected.to_arrow_table())
+
+
+def test_every_kind_of_change_between_two_votes(spark):
+    def voted(*votes: tuple[int, int]):
+        rows = frame(spark, "pos long, votes int", votes)
+        return rows.selectExpr("*", "'1' chrom", "'A' alt", "'s' sample_id", "int(votes > 2) pred")
+
+    before = voted((2, 3), (3, 2), (4, 5), (5, 1), (5, 4), (6, 2))
+    changes = changed_calls(before, voted((1, 3), (3, 3), (4, 2), (5, 3), (6, 0), (7, 2)))
+    assert rows_of(changes, "pos", "votes_before", "votes_after", "change") == [
+        (1, None, 3, "new"),
+        (2, 3, None, "withdrawn"),
+        (3, 2, 3, "gained"),
+        (4, 5, 2, "lost"),
+        (5, 4, 3, "kept"),
+    ]
+
+
+def test_merged_normals_and_a_delivery_change_the_calls(spark, awkward, out):
+    def most_votes(database) -> dict[tuple, int]:
+        voted = database.sql(expected_sql("model_row_votes")).df()
+        return voted.groupby(list(SAMPLE_SITE)).votes.max().to_dict()
+
+    report = stores.refresh_somatic_calls(spark, awkward, out).collect()
+    workspace, database = Workspace(spark, out), duckdb_over(awkward)
+    updated = StoredCohort(awkward, workspace)
+    before, delivered = most_votes(database), database.sql(expected_sql("calls_after_delivery"))
+    assert_same_rows(updated.call_store.read(), delivered.to_arrow_table())
+    after = updated.voted.toPandas().groupby(list(SAMPLE_SITE)).votes.max().to_dict()
+    somatic = {key for votes in (before, after) for key, n in votes.items() if n >= 3}
+    found = {row[:4]: (row.votes_before, row.votes_after) for row in report}
+    assert found == {key: (before.get(key), after.get(key)) for key in somatic}
+    assert {row.change for row in report} >= {"new", "withdrawn", "gained", "kept"}
+
+    panels = database.sql(expected_sql("merged_panels")).df()
+    panels = panels[(panels.panel == "RNA") & (panels.chrom_no == 1)]
+    sizes = dict(zip(panels.pos, panels[list(BINS)].sum(axis=1)))
+    assert all(row.rna_normals == sizes.get(row.pos) for row in report if row.chrom == "1")
+    table = preparation.build_feature_table(spark, {"none": "needed"}, stores=out)
+    found = dict(rows_of(table.where("chrom = '1'"), "pos", "pon_rna_8"))
+    assert all(found.get(pos, n) == n for pos, n in zip(panels.pos, panels.bin_8))
+
+    current = read_table(workspace["somatic_calls"].current() / "calls")
+    assert set(rows_of(stores.refresh_somatic_calls(spark, awkward, out), "change")) == {("kept",)}
+    assert_same_rows(read_table(workspace["somatic_calls"].current() / "calls"), current)
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,8 @@
 """Reading real files. All their contents are made up for the tests, the damage on purpose."""
 
+import csv
 import gzip
+import random
 from pathlib import Path
 
 import pytest
@@ -11,13 +13,15 @@ from somasift.operators.annotation import FIELD_NAMES, flag_noncoding
 from somasift.plans import ingest, preparation
 from somasift.schemas import CALLER_TYPES, FEATURES
 from somasift.sources import vcf
-from somasift.sources.feature_files import scan_feature_matrix
+from somasift.sources.feature_files import CSV_NAMES, scan_enriched_calls, scan_feature_matrix
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import Workspace
+from somasift.sources.tables import Tables
 from somasift.sources.text import scan_numbered_lines
 from tests.support import assert_same_rows, rows_of
 
 VCF_HEADER = f"##fileformat=VCFv4.2\n{vcf.COLUMN_LINE}\n"
+CONTIG_SIZES = {"2": 2345, "X": 300, "GL1": 1201, "empty": 0}
 
 
 @pytest.fixture
@@ -119,12 +123,54 @@ def test_both_feature_layouts_give_the_same_row(spark, folder):
         (",".join(FEATURES[1:]) + ",is_somatic", InputError, "lacks the columns t_ref_count"),
         ("a\tb\n1\t2", InputError, "has 2 columns"),
         ("a\t" * 31 + "b\n" + "1d\t" * 31 + "1", SparkRuntimeException, "line 2: .* not a number"),
+        ("a\t" * 31 + "b\n" + "NA\t" * 31 + "1", SparkRuntimeException, "not a number"),
+        (",".join(FEATURES) + ',is_somatic\n"1', InputError, "never closed"),
         ("a\t" * 31 + "b\n" + "1\t" * 30 + "1", SparkRuntimeException, "wrong number of fields"),
         ("a\t" * 31 + "b\n" + "1\t" * 31 + "2", SparkRuntimeException, "label is not 0 or 1"),
     ],
-    ids=["absent name", "too few columns", "no number", "short line", "label"],
+    ids=["absent name", "too few columns", "no number", "NA", "open quote", "short line", "label"],
 )
 def test_a_damaged_feature_file_fails_the_job(spark, folder, text, error, message):
     (folder / "test.txt").write_text(text)
     with pytest.raises(error, match=message):
         scan_feature_matrix(spark, str(folder)).collect()
+
+
+def test_quoted_csv_is_read_by_name_across_file_blocks(spark, folder, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    texts = ["plain", "a,b", 'say "hi"', "two\n\nlines", '"\n"', " ", "", None]
+    rows = [("1", n, "A", texts[n % 8], texts[n % 7], "", n % 2, n / 4 or None) for n in range(168)]
+    with open(folder / "calls.csv", "w", newline="") as file:
+        writer = csv.writer(file, quoting=csv.QUOTE_STRINGS)
+        writer.writerow(["a, remark", *CSV_NAMES.values(), "accepted", "Tumor_F"])
+        writer.writerows((texts[n % 5], *row) for n, row in enumerate(rows))
+    assert rows_of(scan_enriched_calls(spark, str(folder), ["tumor_f"], "accepted")) == rows
+
+
+def test_fasta_pieces_of_any_line_width_become_tiles(spark, folder, out, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "700"})
+    chance = random.Random(6)
+    genome = {name: "".join(chance.choices("ACGTNacgt", k=n)) for name, n in CONTIG_SIZES.items()}
+    text = "\n"
+    for (name, bases), width in zip(genome.items(), [7, 60, 10_000, 1]):
+        lines = (bases[start : start + width] for start in range(0, len(bases), width))
+        text += f">chr{name.replace('X', '23')} made up\r\n" + "\r\n".join(lines) + "\n\n"
+    (folder / "a.fa").write_bytes(text[:1500].encode())
+    (folder / "b.fa").write_bytes(text[1500:].encode())
+    assert rows_of(ingest.ingest_reference_fasta(spark, str(folder), out)) == sorted(
+        (name, start // 100, bases[start : start + 100], len(bases))
+        for name, bases in genome.items()
+        for start in range(0, len(bases), 100)
+    )
+    assert dict(rows_of(Workspace(spark, out)["ref_contigs"].read())) == CONTIG_SIZES
+    assert Tables(spark, out)["ref_tiles"].count() == 24 + 3 + 13
+
+
+@pytest.mark.parametrize(
+    ("text", "message"),
+    [("AC\n>1\nA", "first header"), (">1\nA\n>chr1 b\nC", "twice"), (">1\nA-C", "letters")],
+)
+def test_a_damaged_fasta_fails_the_job(spark, folder, text, message):
+    (folder / "genome.fa").write_text(text)
+    with pytest.raises(InputError, match=message):
+        ingest.ingest_reference_fasta(spark, str(folder / "genome.fa"))

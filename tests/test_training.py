@@ -9,10 +9,13 @@ import pytest
 from somasift.config import ForestSettings, TrainingConfig
 from somasift.errors import ConfigError, InputError
 from somasift.plans import calling, experiments, stages, steps, training, watch
+from somasift.plans.cohort import Cohort
 from somasift.plans.sql import expected_sql
-from somasift.schemas import CALL_IDENTITY, FEATURES, SAMPLE_SITE, SITE
+from somasift.schemas import CALL_IDENTITY, FEATURES, INPUT_TYPES, SAMPLE_SITE, SITE
+from somasift.sources.feature_files import CSV_NAMES
 from somasift.sources.outputs import Workspace
 from tests.support import (
+    assert_same_rows,
     duckdb_over,
     read_input,
     rows_of,
@@ -115,6 +118,37 @@ def test_a_stopped_run_resumes_at_the_first_unfinished_stage(spark, small, out,
     assert versions() == [1, 1, 2, 2, 2]
 
 
+def test_a_run_without_an_annotator_ends_in_a_full_maf(spark, small, out):
+    needed = set(INPUT_TYPES) - {"annotated_vcf", "vcf_headers"}
+    data = {name: f"{small}/{name}.parquet" for name in needed}
+    rows = training.call_unannotated_cohort(spark, data, out, QUICK).toPandas()
+    regions = rows.merge(expected(small, "computed_annotations"), on=list(SITE))
+    assert len(regions) == len(rows) and (regions.region_class == regions.variant_class_y).all()
+    assert (rows.variant_class.notna() == (rows.pred == 1)).all()
+    assert f1_of_rows(rows[rows.split == "holdout"], "is_real_keep") >= 0.6
+    header, *sites = text_of(Workspace(spark, out)["protein_effects"].current() / "somatics.maf")
+    assert len(header.split("\t")) == 44
+    assert len(sites) == len(rows[rows.pred == 1].drop_duplicates(list(SITE)))
+
+
+def test_a_run_can_annotate_just_the_missing_sites(spark, small, whole_run, out):
+    workspace = Workspace(spark, out)
+    workspace["labelled_calls"].write(whole_run[1]["labelled_calls"].read())
+    stored = stages.store_annotations(Cohort(spark, small), workspace, "missing")
+    wanted = expected(small, "extended_annotations").merge(expected(small, "cohort_sites"))
+    assert set(wanted.origin) == {"stored", "computed"}
+    columns = [*SITE, "classification_to_remove"]
+    assert rows_of(stored, *columns) == sorted(map(tuple, wanted[columns].to_numpy()))
+
+
+def test_training_from_an_enriched_csv(spark, whole_run, small, tmp_path):
+    enriched = whole_run[1]["enriched_calls"].read().toPandas()
+    enriched.rename(columns=CSV_NAMES).to_csv(tmp_path / "calls.csv")
+    rows = training.train_from_enriched_csv(spark, str(tmp_path / "calls.csv"), config=QUICK)
+    assert_same_rows(rows.drop("split", "fold", "pred"), whole_run[1]["model_table"].read())
+    assert f1_of_rows(rows.where("fold > 0").toPandas(), "is_real_keep") >= 0.8
+
+
 def test_training_from_a_stored_model_table(spark, whole_run, small):
     stored = str(whole_run[1]["model_table"].current())
     samples = training.build_and_train(spark, None, model_table=stored).toPandas()
