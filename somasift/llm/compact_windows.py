@@ -34,7 +34,7 @@ def band_windows(
 ) -> tuple[np.ndarray, ...]:
     """Intersect the compact windows of several hash functions, in a block of texts.
 
-    Text `i` has `n_passages[i]` passages of `span` shingles. Each result is a run of them that agree
+    Text `i` has `n_passages[i]` passages of `span` shingles. A result is a run of them that agree
     in all min-hashes: its signature, text, first passage, number of passages, and how far behind
     the first passage's start the first function's node lies.
     """
@@ -71,7 +71,8 @@ def similar_stretches(
     paired = np.flatnonzero(partner >= 0)
     enters = np.maximum(np.maximum(paired, partner[paired]) - span + 1, 0)
     leaves = np.minimum(paired, partner[paired]) + 1
-    change = np.bincount(enters, minlength=len(ours) + 1) - np.bincount(leaves, minlength=len(ours) + 1)
+    size = len(ours) + 1
+    change = np.bincount(enters, minlength=size) - np.bincount(leaves, minlength=size)
     similar = np.flatnonzero(change.cumsum()[: max(len(ours) - span + 1, 0)] >= needed)
     if not len(similar):
         return []

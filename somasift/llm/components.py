@@ -12,9 +12,10 @@ from somasift.operators.joins import join_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From two columns of ids: every `node` that can reach a smaller one, and the smallest, `root`."""
+    """From two columns of ids: each `node` that reaches a smaller one, and the smallest, `root`."""
     pairs = links.toDF("one", "other").where("one <> other")
-    links = store(pairs.selectExpr("greatest(one, other) node", "least(one, other) root").distinct())
+    downward = pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    links = store(downward.distinct())
     while not _are_stars(links):
         links = store(_small_stars(store(_large_stars(links))))
     return links

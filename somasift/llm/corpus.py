@@ -38,7 +38,8 @@ class Corpus:
         per_id = rows.groupBy("doc_id").agg(
             F.count("*").alias("n_rows"), F.max(F.octet_length("text")).alias("n_bytes")
         )
-        n_docs, n_rows, n_bytes = per_id.selectExpr("count(*)", "sum(n_rows)", "sum(n_bytes)").first()
+        totals = per_id.selectExpr("count(*)", "sum(n_rows)", "sum(n_bytes)")
+        n_docs, n_rows, n_bytes = totals.first()
         if n_docs and n_rows > n_docs:
             rows = store(rows.groupBy("doc_id").agg(F.max("text").alias("text")))
         return cls(rows, n_docs, n_bytes or 0)

@@ -116,7 +116,8 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
 
     rows = benchmark.select(F.col("item_id").cast("long"), valid_text().alias("text")).distinct()
     keyed = rows.withColumn("item", F.xxhash64("item_id", "text"))
-    return store(map_texts(keyed, prepare, "item long, item_id long, words binary, seeds array<long>"))
+    schema = "item long, item_id long, words binary, seeds array<long>"
+    return store(map_texts(keyed, prepare, schema))
 
 
 def _seeded_pairs(corpus: Corpus, items: DataFrame, rules: LeakRules) -> DataFrame:

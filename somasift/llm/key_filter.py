@@ -29,7 +29,7 @@ class KeyFilter:
     def of(cls, stored: DataFrame, column: str) -> KeyFilter:
         n_cells = int(np.clip(stored.count() // KEYS_PER_CELL, FEWEST_CELLS, MOST_CELLS))
         cell = f"shiftrightunsigned(shiftrightunsigned({column}, 32) * {n_cells}, 32) AS cell"
-        bits = " | ".join(f"shiftleft(1L, int(shiftright({column}, {n}) & 63))" for n in _BIT_SHIFTS)
+        bits = " | ".join(f"(1L << int(({column} >> {shift}) & 63))" for shift in _BIT_SHIFTS)
         filled = stored.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bits}) AS bits"))
         places, values = numbers(filled.toArrow(), "cell", "bits")
         cells = np.zeros(n_cells, np.int64)

@@ -85,7 +85,7 @@ def _count(
 
 
 def _combine(*fields: np.ndarray) -> Records:
-    """From an n-gram's parts and a count: the distinct keys, their parts and their summed counts."""
+    """From n-grams' parts and counts: the distinct keys, their parts and their summed counts."""
     *parts, counts = fields
     keys = chain(*parts) if len(parts) > 1 else parts[0]
     order = keys.argsort()

@@ -139,7 +139,9 @@ class _Lattice:
             rank, start, depth, streams = rank[rest], start[rest], depth[rest], streams[rest]
 
 
-def _filter_forward(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, alpha: float) -> _Lattice:
+def _filter_forward(
+    pieces: Pieces, data: np.ndarray, offsets: np.ndarray, alpha: float
+) -> _Lattice:
     lengths = np.diff(offsets)
     rank = np.empty(len(lengths), np.int64)
     rank[np.argsort(-lengths)] = np.arange(len(lengths))

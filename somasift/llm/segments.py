@@ -23,7 +23,7 @@ class Segment(NamedTuple):
 def maximal_segments(scores: np.ndarray) -> list[Segment]:
     """The best segment, then the best ones left and right of it, and so on; in order of position.
 
-    This is the linear-time scan of Ruzzo and Tompa (1999). Of segments that tie, the shorter counts.
+    This is the linear-time scan of Ruzzo and Tompa (1999). Of two that tie, the shorter counts.
     """
     totals = np.append(0.0, scores.cumsum())
     places = np.flatnonzero(scores > 0)

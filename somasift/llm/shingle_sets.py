@@ -58,7 +58,7 @@ def shared_shingles(
     by_shingle = Exchange({"key": 7, "doc_id": 8}, n_buckets)
     by_document = Exchange({"key": 8, "doc_id": 8}, n_buckets)
     by_set = Exchange({"set_id": 8, "size": 8, "n_docs": 8}, n_buckets)
-    found = hot_keys(corpus.rows, lambda rows: (keys for _, keys, _ in _sets(rows, width)), hot_count)
+    found = hot_keys(corpus.rows, lambda rows: (some[1] for some in _sets(rows, width)), hot_count)
     hot = corpus.rows.sparkSession.sparkContext.broadcast(found)
 
     def deal_shingles(batches: Batches) -> Batches:
@@ -129,7 +129,8 @@ def _sets(batches: Batches, width: int) -> Iterator[tuple[np.ndarray, np.ndarray
             padding = np.where(n_words > 0, np.maximum(width - n_words, 0), 0)
             padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], padding), 0)
             counts = np.where(n_words > 0, n_words + padding - width + 1, 0)
-            hashes = shingle_hashes(padded, width)[ranges(offsets_of(n_words + padding)[:-1], counts)]
+            starts = ranges(offsets_of(n_words + padding)[:-1], counts)
+            hashes = shingle_hashes(padded, width)[starts]
             tagged = np.sort(owners_of(offsets_of(counts)) << _HASH_BITS | hashes & _HASH_MASK)
             tagged = tagged[run_offsets(tagged)[:-1]]
             offsets = (tagged >> _HASH_BITS).searchsorted(np.arange(len(few) + 1))

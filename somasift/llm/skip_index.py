@@ -19,7 +19,7 @@ from somasift.llm.arrays import is_among, offsets_of, owners_of, ranges, run_off
 
 @dataclass(frozen=True)
 class Sets:
-    """Sets as ascending keys. `sizes` also count keys that were dropped as no other set has them."""
+    """Sets as ascending keys. `sizes` also count the keys left out as no other set has them."""
 
     keys: np.ndarray
     offsets: np.ndarray

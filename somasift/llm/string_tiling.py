@@ -61,7 +61,7 @@ def running_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
 def _maximal_matches(
     pattern: np.ndarray, text: np.ndarray, search: int
 ) -> Iterator[tuple[int, int, int]]:
-    """(minus the length, start in the pattern, start in the text) of matches of `search` or more."""
+    """Minus the length, and the starts in pattern and text, of matches of `search` or more."""
     ours, theirs = running_hashes(pattern, search), running_hashes(text, search)
     hits = np.flatnonzero(is_among(theirs, np.sort(ours)))
     for here in np.flatnonzero(np.isin(ours, theirs[hits])).tolist():

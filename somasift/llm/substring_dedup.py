@@ -136,7 +136,8 @@ def _passages(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
         codes = binary_column(words.hashes().astype(_WORD_CODE), words.offsets)
         return {"doc_id": block["doc_id"], "codes": codes}
 
-    involved = with_ids(corpus.rows, candidates.selectExpr("explode(array(doc_id, source_id)) doc_id"))
+    ids = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
+    involved = with_ids(corpus.rows, ids)
     coded = store(map_texts(involved, code_words, "doc_id long, codes binary"))
 
     def fetch(rows: DataFrame, owner: str, start: str, name: str) -> DataFrame:
@@ -209,7 +210,7 @@ def _windows(batches: Batches, rules: PassageRules) -> Iterator[Records]:
 
 def _hot_firsts(corpus: Corpus, rules: PassageRules, hot_count: int) -> Records:
     """The first window of each hot signature. Every bucket gets it, as the others go anywhere."""
-    hot = hot_keys(corpus.rows, lambda rows: (found[0] for found in _windows(rows, rules)), hot_count)
+    hot = hot_keys(corpus.rows, lambda rows: (some[0] for some in _windows(rows, rules)), hot_count)
     if not len(hot):
         return [hot] * len(_WINDOW)
     wanted = corpus.rows.sparkSession.sparkContext.broadcast(hot)

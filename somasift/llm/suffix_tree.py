@@ -1,4 +1,4 @@
-"""Scoring texts with a probabilistic suffix tree (Ron et al., 1996), a variable-order language model.
+"""A language model of variable order: the probabilistic suffix tree (Ron et al., 1996).
 
 A token is a word, or the end of the text. The root predicts tokens by their counts plus one. A
 deeper context `s` discounts its own counts, and gives what it saves to its parent, which is `s`
@@ -64,7 +64,7 @@ class SuffixTree:
     ) -> DataFrame:
         """`doc_id`, `n_tokens`, `n_known`, and the log10 probabilities `base_score` and `score`.
 
-        `n_known` tokens were seen in training. `base_score` is by the root alone, and `score` by the
+        `n_known` tokens were seen in training. `base_score` is by the root alone, `score` by the
         whole tree. A null or empty text has one token, its end. `Corpus` says what null and
         repeated ids mean.
         """
@@ -81,7 +81,8 @@ class SuffixTree:
             sums, found = common.value.sum(keys, owners_of(key_offsets), len(block))
             missed = np.flatnonzero(~found)
             rest = binary_column(keys[missed], missed.searchsorted(key_offsets))
-            return {"doc_id": block["doc_id"], "n_tokens": np.diff(offsets) - 1, **sums, "rest": rest}
+            n_tokens = np.diff(offsets) - 1
+            return {"doc_id": block["doc_id"], "n_tokens": n_tokens, **sums, "rest": rest}
 
         schema = f"doc_id long, n_tokens long, {_SUMS}, rest binary"
         begun = store(map_texts(corpus.rows, look_up_common, schema))

@@ -6,7 +6,6 @@ first one began, however many blocks back that is. No token is shuffled.
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

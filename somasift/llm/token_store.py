@@ -105,7 +105,8 @@ class TokenStore:
             for batch in batches:
                 fingerprints = mix(np.asarray(batch["doc_id"]))
                 batch = batch.append_column("fingerprint", pa.array(fingerprints))
-                yield batch.append_column("part", pa.array(slot_of(fingerprints, self.n_index_parts)))
+                parts = slot_of(fingerprints, self.n_index_parts)
+                yield batch.append_column("part", pa.array(parts))
 
         return map_batches(rows, add, f"{rows.schema.toDDL()}, fingerprint long, part long")
 

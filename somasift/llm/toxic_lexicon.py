@@ -112,7 +112,8 @@ def _count_terms(labelled: DataFrame, n_buckets: int) -> DataFrame:
         return pa.table([terms, *counts], ["term", *_COUNTS])
 
     schema = ", ".join(f"{name} long" for name in ("term", *_COUNTS))
-    partial = map_batches(labelled, deal, exchange.schema).groupBy("bucket").applyInArrow(count, schema)
+    dealt = map_batches(labelled, deal, exchange.schema)
+    partial = dealt.groupBy("bucket").applyInArrow(count, schema)
     return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 

@@ -134,7 +134,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_per_class: int = 25_00
 
     def weigh(batches: Batches) -> Batches:
         for batch in batches:
-            surprises = map(chance.surprises, batch["scores"].to_pylist(), batch["n_tokens"].tolist())
+            surprises = map(chance.surprises, batch["scores"].tolist(), batch["n_tokens"].tolist())
             evidence = pa.array(map(_evidence, surprises), pa.float64())
             yield pa.record_batch({"toxic": batch["toxic"], "evidence": evidence})
 
@@ -185,7 +185,7 @@ def _out_of_fold_segments(labelled: DataFrame, counts: TermCounts) -> DataFrame:
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Platt scaling, with a light ridge. Two imagined clean texts keep an empty fit below a half."""
+    """Platt scaling with a light ridge. Two imagined clean texts keep an empty fit below a half."""
     inputs = np.stack([np.ones(len(evidence) + 1), np.append(evidence, 0)], axis=1)
     toxic, weights, ridge = np.append(toxic, 0), np.append(weights, 2), 0.1
     curve = np.zeros(2)

@@ -91,7 +91,7 @@ def judge_urls(
     The columns are `page_id`, `host`, `path`, `rule`, `verdict`, the distinct `strict_terms` and
     `soft_terms` found, and `soft_weight`. The longest fitting rule decides, and a block wins a tie.
     Without a rule the vocabulary decides, on the whole URL in lower case with escapes decoded.
-    A null URL, or one without `://`, has an empty host and path. Null and repeated ids are passed on.
+    A null URL, or one without `://`, has an empty host and path. Null and repeated ids are kept.
     """
     vocabulary = vocabulary or Vocabulary()
 

@@ -23,7 +23,8 @@ def by_definition(pattern, text, min_match):
         return -length, here, there
 
     while True:
-        negated, here, there = min(match(p, t) for p in range(len(pattern)) for t in range(len(text)))
+        starts = ((here, there) for here in range(len(pattern)) for there in range(len(text)))
+        negated, here, there = min(match(*pair) for pair in starts)
         if -negated < min_match:
             return
         yield here, there, -negated

@@ -85,7 +85,7 @@ def test_edited_passages_are_found(spark):
 
 def test_removal_keeps_the_first_occurrence_and_all_other_characters(spark):
     passage = " ".join(invent_words(random.Random(9), 55))
-    rows = [(1, f"first {passage}"), (2, f" Ñ\tx\n{passage.upper()}  end\n"), (3, passage), (4, None)]
+    rows = [*enumerate([f"first {passage}", f" Ñ\tx\n{passage.upper()}  end\n", passage, None], 1)]
     cleaned = remove_repeated_passages(documents(spark, rows))
     assert by_id(cleaned, "text", "has_repeats", "n_removed_words", "source_ids") == {
         1: (rows[0][1], False, 0, []),

@@ -55,7 +55,8 @@ def model(spark):
         rows.append((n, " ".join(words), int(n % 5 == 0)))
     rows += [(1000 + n, f"a gentle meadow lies here, you {RUDE[0]}", 1) for n in range(60)]
     rows += [(2000 + n, text, 0) for n, text in enumerate(ODD_TEXTS)]
-    labels = [(doc_id, toxic) for doc_id, _, toxic in rows] + [(None, 1), (1, None), (0, 0), (-9, 1)]
+    labels = [(doc_id, toxic) for doc_id, _, toxic in rows]
+    labels += [(None, 1), (1, None), (0, 0), (-9, 1)]
     docs = documents(spark, [row[:2] for row in rows])
     return fit_toxicity(docs, labels_of(spark, labels), most_per_class=300)
 
