@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -79,3 +81,12 @@ class SharedPath:
         self._file_system.mkdirs(child._path)
         self._file_system.deleteOnExit(child._path)
         return child
+
+    @contextmanager
+    def temporary_child(self, name: str) -> Iterator[SharedPath]:
+        """Create a new folder in this one, and remove it again when the block ends."""
+        child = self.make_temporary_child(name)
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._path, True)

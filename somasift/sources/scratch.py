@@ -1,11 +1,12 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder.
 
-They outlive any executor. Each application works in a folder of its own, which it creates and
-which is the only thing this library ever removes.
+They outlive any executor. Each application works in a folder of its own, which it creates.
+This library never removes anything outside it.
 """
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from functools import cache
 from pathlib import Path
 
@@ -33,14 +34,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> SharedPath:
     return _application_folder(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def working_folder(spark: SparkSession) -> AbstractContextManager[SharedPath]:
+    """A new scratch folder for tables that nothing reads after the block."""
+    parent = _application_folder(spark, shared_folder(spark))
+    return parent.temporary_child(f"work-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Compute `rows` once and go on from the written table.
 
     This cuts the lineage as `checkpoint()` would. Being Parquet, the table also lets later steps
     read only their columns, and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = str(scratch_path(spark, "table"))
+    path = str(folder / uuid.uuid4().hex if folder else scratch_path(spark, "table"))
     # Dictionaries would double the time to write a table that is read only a few times.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
