@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,9 +44,9 @@ class Corpus:
         return cls(rows, n_docs, n_bytes or 0)
 
     def n_parts(self, part_bytes: int) -> int:
-        """How many parts of at most `part_bytes` of text it takes; at least one per partition."""
-        needed = math.ceil((self.n_bytes + self.n_docs) / part_bytes)
-        return max(needed, shuffle_partitions(self.rows.sparkSession))
+        """How many parts of at most `part_bytes` of text it takes; as many for each partition."""
+        n_partitions = shuffle_partitions(self.rows.sparkSession)
+        return n_partitions * (1 + (self.n_bytes + self.n_docs) // (part_bytes * n_partitions))
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Shuffling one record per word without paying for one Spark row per word.
 
 Records are tuples of integers. A task deals them into buckets by a key, and packs each bucket's
-share into one row. Spark shuffles these rows, and `groupBy("bucket")` hands a whole bucket to a
-task. The number of buckets grows with the corpus, so their size does not. A key that could fill a
+share into one row. Spark shuffles these rows, and `by_bucket` hands a whole bucket to a task.
+The number of buckets grows with the corpus, so their size does not. A key that could fill a
 bucket alone is either combined before it is packed, or found by `hot_keys` and dealt by document.
 """
 
@@ -11,11 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from somasift.llm.arrays import binary_column, flat_bytes, mix, run_offsets, slot_of
-from somasift.llm.tasks import Batches, map_batches
+from somasift.llm.tasks import Batches, map_batches, shuffle_partitions
 
 Records = Sequence[np.ndarray]
 
@@ -37,7 +37,7 @@ class Exchange:
 
     @property
     def schema(self) -> str:
-        return ", ".join(["bucket long", *(f"{name} binary" for name in self.widths)])
+        return ", ".join(["bucket int", *(f"{name} binary" for name in self.widths)])
 
     def pack(self, keys: np.ndarray, records: Records) -> pa.RecordBatch:
         """One row per bucket that `keys` send a record to."""
@@ -45,7 +45,7 @@ class Exchange:
         order = buckets.argsort(kind="stable")
         buckets = buckets[order]
         offsets = run_offsets(buckets)
-        packed = {"bucket": buckets[offsets[:-1]].astype(np.int64)}
+        packed = {"bucket": buckets[offsets[:-1]].astype(np.int32)}
         for (name, width), field in zip(self.widths.items(), records, strict=True):
             whole = field[order].astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
             packed[name] = binary_column(whole[:, :width], offsets)
@@ -61,6 +61,12 @@ class Exchange:
         return fields
 
 
+def by_bucket(packed: DataFrame) -> GroupedData:
+    """Buckets are dealt to the partitions in turn. Hashing so few keys would load them unevenly."""
+    n_partitions = shuffle_partitions(packed.sparkSession)
+    return packed.repartitionById(n_partitions, "bucket").groupBy("bucket")
+
+
 def buffered(chunks: Iterable[Records]) -> Iterator[Records]:
     """Join small chunks of records into fewer large ones, which combine and pack better."""
     held, count = [], 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from somasift.llm.arrays import chain, run_offsets
 from somasift.llm.corpus import Corpus
-from somasift.llm.exchange import BUCKET_TEXT_BYTES, Exchange, Records, buffered
+from somasift.llm.exchange import BUCKET_TEXT_BYTES, Exchange, Records, buffered, by_bucket
 from somasift.llm.key_filter import KeyFilter
 from somasift.llm.tasks import Batches, map_batches, text_blocks
 from somasift.llm.words import split_on_space
@@ -81,7 +81,7 @@ def _count(
         return pa.table(combined, columns).filter(combined[-1] >= least)
 
     dealt = map_batches(corpus.rows.select("text"), deal, exchange.schema)
-    return dealt.groupBy("bucket").applyInArrow(total, ", ".join(f"{c} long" for c in columns))
+    return by_bucket(dealt).applyInArrow(total, ", ".join(f"{c} long" for c in columns))
 
 
 def _combine(*fields: np.ndarray) -> Records:

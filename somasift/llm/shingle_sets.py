@@ -22,7 +22,7 @@ from somasift.llm.arrays import (
     run_offsets,
 )
 from somasift.llm.corpus import Corpus
-from somasift.llm.exchange import BUCKET_TEXT_BYTES, Exchange, buffered, hot_keys
+from somasift.llm.exchange import BUCKET_TEXT_BYTES, Exchange, buffered, by_bucket, hot_keys
 from somasift.llm.tasks import Batches, map_batches, text_blocks
 from somasift.llm.words import shingle_hashes, split_on_space
 
@@ -85,9 +85,9 @@ def shared_shingles(
     def gather(sets: pa.Table, shingles: pa.Table) -> pa.Table:
         return _gather(*by_set.unpack(sets), *by_document.unpack(shingles), threshold)
 
-    dealt = map_batches(corpus.rows, deal_shingles, by_shingle.schema).groupBy("bucket")
-    ranked = dealt.applyInArrow(rank, by_document.schema).groupBy("bucket")
-    wanted = map_batches(chosen.select(*by_set.widths), deal_sets, by_set.schema).groupBy("bucket")
+    dealt = by_bucket(map_batches(corpus.rows, deal_shingles, by_shingle.schema))
+    ranked = by_bucket(dealt.applyInArrow(rank, by_document.schema))
+    wanted = by_bucket(map_batches(chosen.select(*by_set.widths), deal_sets, by_set.schema))
     schema = "set_id long, size long, n_docs long, keys array<long>, anchor long"
     return wanted.cogroup(ranked).applyInArrow(gather, schema)
 

@@ -28,6 +28,7 @@ from somasift.llm.exchange import (
     Exchange,
     Records,
     buffered,
+    by_bucket,
     concatenated,
     hot_keys,
 )
@@ -190,9 +191,9 @@ def _candidates(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFram
         return _merge_intervals(by_document.unpack(bucket), rules.min_words)
 
     windows = map_batches(corpus.rows, deal, by_signature.schema)
-    matches = windows.groupBy("bucket").applyInArrow(match, by_document.schema)
+    matches = by_bucket(windows).applyInArrow(match, by_document.schema)
     schema = _longs(("doc_id", "source_id", "start", "source_start", "n_words"))
-    return matches.groupBy("bucket").applyInArrow(merge, schema)
+    return by_bucket(matches).applyInArrow(merge, schema)
 
 
 def _windows(batches: Batches, rules: PassageRules) -> Iterator[Records]:

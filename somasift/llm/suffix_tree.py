@@ -35,6 +35,7 @@ from somasift.llm.exchange import (
     Exchange,
     Records,
     buffered,
+    by_bucket,
     concatenated,
     hot_keys,
 )
@@ -253,8 +254,8 @@ def _look_up_rare(begun: DataFrame, rare: DataFrame, n_buckets: int, hot_count:
         texts, doc_ids = pd.factorize(doc_ids)
         return pa.table({"doc_id": doc_ids, **nodes.sum(keys, texts, len(doc_ids))[0]})
 
-    asked = map_batches(pending, deal_asks, asks.schema).groupBy("bucket")
-    known = map_batches(rare.select(*_NODE), deal_answers, answers.schema).groupBy("bucket")
+    asked = by_bucket(map_batches(pending, deal_asks, asks.schema))
+    known = by_bucket(map_batches(rare.select(*_NODE), deal_answers, answers.schema))
     return asked.cogroup(known).applyInArrow(look_up, f"doc_id long, {_SUMS}")
 
 

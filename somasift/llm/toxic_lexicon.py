@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somasift.llm.arrays import chain, numbers, owners_of, run_offsets
-from somasift.llm.exchange import Exchange, Records, buffered
+from somasift.llm.exchange import Exchange, Records, buffered, by_bucket
 from somasift.llm.tasks import Batches, map_batches, store, text_blocks
 from somasift.llm.words import Words, shingle_hashes, split_on_punctuation
 
@@ -113,7 +113,7 @@ def _count_terms(labelled: DataFrame, n_buckets: int) -> DataFrame:
 
     schema = ", ".join(f"{name} long" for name in ("term", *_COUNTS))
     dealt = map_batches(labelled, deal, exchange.schema)
-    partial = dealt.groupBy("bucket").applyInArrow(count, schema)
+    partial = by_bucket(dealt).applyInArrow(count, schema)
     return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
