@@ -82,12 +82,11 @@ def _in_cells(sets: DataFrame, sets_per_cell: int) -> DataFrame:
     return join_lookup(sets, store(crowded), ["anchor"], scout=sets).withColumn("cell", cell)
 
 
-def _prefixes(sets: DataFrame, threshold: Fraction, *columns: str) -> DataFrame:
-    """The distinct prefix keys per cell, and per value of other `columns`."""
+def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row per set and `key` of its prefix."""
     above, below = threshold.as_integer_ratio()
     length = f"int(size(keys) - (size * {above} + {below - 1}) DIV {below} + 1)"
-    keys = sets.selectExpr(f"explode(slice(keys, 1, {length})) AS key", "cell", *columns)
-    return store(keys.distinct())
+    return sets.selectExpr("*", f"explode(slice(keys, 1, {length})) AS key")
 
 
 def _tiles(pairs: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ def _inner_tiles(sets: DataFrame) -> DataFrame:
 
 
 def _all_tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    prefixes = _prefixes(sets, threshold)
+    prefixes = store(_prefixes(sets, threshold).select("key", "cell").distinct())
     pairs = join_lookup(prefixes, prefixes.toDF("key", "other"), ["key"], "inner", scout=prefixes)
     return store(_tiles(pairs).union(_inner_tiles(sets)))
 
@@ -109,25 +108,29 @@ def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The components, from only those tiles that can still change them.
 
     First each cell meets one hub among the cells of each of its keys, which connects nearly all
-    of a group. Then, per key, the sets outside its largest component meet all other sets.
+    of a group. Then, per key, the cells with sets outside its largest component meet all others.
     """
-    prefixes = _prefixes(sets, threshold)
+    prefixes = store(_prefixes(sets, threshold).select("key", "cell").distinct())
     hubs = prefixes.groupBy("key").agg(F.min("cell").alias("other"), F.count("*").alias("n"))
     spokes = join_lookup(prefixes, hubs.where("n > 1"), ["key"], "inner", scout=prefixes)
     first = store(_tiles(spokes).union(_inner_tiles(sets)))
     roots = connected_components(_join_tiles(sets, first, threshold).select("set_id", "linked_to"))
 
     rooted = sets.join(roots.toDF("set_id", "root"), "set_id", "left")
-    prefixes = _prefixes(rooted, threshold, "coalesce(root, set_id) AS root")
+    root = "coalesce(root, set_id)"
+    sole_root = F.expr(f"if(min({root}) = max({root}), min({root}), NULL) AS root")
+    prefixes = store(_prefixes(rooted, threshold).groupBy("key", "cell").agg(sole_root))
     parties = prefixes.groupBy("key", "root").count().groupBy("key")
     contested = parties.agg(
-        F.expr("max(struct(count, root)).root AS largest"),
-        F.expr("count(*) > 1 AND sum(count) > 2 AS is_open"),
+        F.expr("max(struct(root IS NOT NULL, count, root)).root AS largest"),
+        F.expr("sum(count) > 2 AND (count(*) > 1 OR count(root) = 0) AS is_open"),
     ).where("is_open")
     outside = join_lookup(prefixes, contested, ["key"], "inner", scout=prefixes)
-    outside = outside.where("root <> largest").selectExpr("key", "cell other", "root other_root")
-    pairs = join_lookup(prefixes, store(outside), ["key"], "inner", scout=prefixes)
-    second = store(_tiles(pairs.where("root <> other_root")).join(first, _TILE, "left_anti"))
+    outside = outside.where("(root = largest) IS NOT TRUE")
+    others = store(outside.selectExpr("key", "cell AS other", "root AS other_root"))
+    pairs = join_lookup(prefixes, others, ["key"], "inner", scout=prefixes)
+    unconnected = _tiles(pairs.where("(root = other_root) IS NOT TRUE"))
+    second = store(unconnected.join(first, _TILE, "left_anti"))
     if second.isEmpty():
         return roots
     more = _join_tiles(sets, second, threshold).select("set_id", "linked_to")
