@@ -23,6 +23,7 @@ Records = Sequence[np.ndarray]
 BUCKET_TEXT_BYTES = 8 << 20
 # A key with this many records is hot.
 HOT_COUNT = 1 << 19
+MOST_HOT_KEYS = 1 << 22
 
 _BUFFERED_RECORDS = 1 << 20
 _SAMPLED_PER_HOT_KEY = 32
@@ -89,8 +90,8 @@ def hot_keys(
 ) -> np.ndarray:
     """The keys that occur about `hot_count` times or more, in ascending order.
 
-    They are estimated from a sample of the documents, and only decide where records are sent. The
-    list holds at most one key per `hot_count` records, which is a few per bucket.
+    They are estimated from a sample of the documents, and only decide where records are sent. A hot
+    key must also have one in `MOST_HOT_KEYS` of all records, which bounds the list.
     """
     stride = max(1, hot_count // _SAMPLED_PER_HOT_KEY)
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0)
@@ -99,5 +100,6 @@ def hot_keys(
         return (pa.record_batch({"key": keys}) for keys in keys_of(batches))
 
     counts = map_batches(sample, list_keys, "key long").groupBy("key").count()
-    hot = counts.where(F.col("count") * stride >= hot_count).select("key")
+    least = counts.selectExpr(f"greatest(sum(count) / {MOST_HOT_KEYS}, {hot_count / stride})")
+    hot = counts.where(F.col("count") >= least.scalar()).select("key")
     return np.sort(np.asarray(hot.toArrow()["key"]))
