@@ -58,6 +58,7 @@ def similar_stretches(
 
     A passage of `span` shingles is similar if `needed` of them pair up with equal shingles in the
     passage opposite. Similar passages that overlap are merged, and trimmed to their paired ends.
+    What is then shorter than `span` does not count.
     """
     same = ours == theirs
     if same.all():
@@ -79,4 +80,5 @@ def similar_stretches(
     apart = np.diff(similar) > span
     first = paired.searchsorted(similar[np.append(True, apart)])
     after = paired.searchsorted(similar[np.append(apart, True)] + span)
-    return list(zip(paired[first], paired[after - 1] + 1, after - first))
+    trimmed = zip(paired[first], paired[after - 1] + 1, after - first)
+    return [(start, end, n_common) for start, end, n_common in trimmed if end - start >= span]

@@ -40,7 +40,7 @@ def texts():
         return " ".join(before + passage + after)
 
     spelled = []
-    for length, n_copies in [(50, 2), (51, 3), (70, 40), (400, 2), (30, 5)]:
+    for length, n_copies in [(50, 2), (51, 3), (70, 40), (400, 2), (49, 2), (30, 5)]:
         passage = invent_words(chance, length)
         spelled += [around(passage) for _ in range(n_copies)]
     long = invent_words(chance, 120_000)
