@@ -144,7 +144,7 @@ def test_a_run_can_annotate_just_the_missing_sites(spark, small, whole_run, out)
 def test_training_from_an_enriched_csv(spark, whole_run, small, tmp_path):
     enriched = whole_run[1]["enriched_calls"].read().toPandas()
     enriched.rename(columns=CSV_NAMES).to_csv(tmp_path / "calls.csv")
-    rows = training.train_from_enriched_csv(spark, str(tmp_path / "calls.csv"), config=QUICK)
+    rows = training.train_from_enriched_csv(spark, str(tmp_path / "calls.csv"))
     assert_same_rows(rows.drop("split", "fold", "pred"), whole_run[1]["model_table"].read())
     assert f1_of_rows(rows.where("fold > 0").toPandas(), "is_real_keep") >= 0.8
 
