@@ -24,17 +24,19 @@ class KeyFilter:
     """Keys are 64-bit hashes. The upper half picks a cell, and the lower one three bits in it."""
 
     cells: Broadcast
+    n_keys: int
 
     @classmethod
     def of(cls, stored: DataFrame, column: str) -> KeyFilter:
-        n_cells = int(np.clip(stored.count() // KEYS_PER_CELL, FEWEST_CELLS, MOST_CELLS))
+        n_keys = stored.count()
+        n_cells = int(np.clip(n_keys // KEYS_PER_CELL, FEWEST_CELLS, MOST_CELLS))
         cell = f"shiftrightunsigned(shiftrightunsigned({column}, 32) * {n_cells}, 32) AS cell"
         bits = " | ".join(f"(1L << int(({column} >> {shift}) & 63))" for shift in _BIT_SHIFTS)
         filled = stored.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bits}) AS bits"))
         places, values = numbers(filled.toArrow(), "cell", "bits")
         cells = np.zeros(n_cells, np.int64)
         cells[places] = values
-        return cls(stored.sparkSession.sparkContext.broadcast(cells))
+        return cls(stored.sparkSession.sparkContext.broadcast(cells), n_keys)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         cells = self.cells.value.take(slot_of(keys, len(self.cells.value)))

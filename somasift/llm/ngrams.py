@@ -11,12 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from somasift.llm.arrays import chain, run_offsets
+from somasift.llm.arrays import chain, mix, run_offsets
 from somasift.llm.corpus import Corpus
 from somasift.llm.exchange import BUCKET_TEXT_BYTES, Exchange, Records, buffered, by_bucket
 from somasift.llm.key_filter import KeyFilter
-from somasift.llm.tasks import Batches, map_batches, text_blocks
+from somasift.llm.tasks import Batches, map_batches, store, text_blocks
 from somasift.llm.words import split_on_space
+from somasift.operators.joins import join_lookup
+from somasift.sources.paths import SharedPath
 
 START, END = chain(np.array([1, 2]), 0).tolist()
 
@@ -38,57 +40,74 @@ def grams_by_place(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, np.nd
     whole = np.zeros(grams.shape, bool)
     grams[0], whole[0] = symbols, True
     for n in range(1, longest):
-        grams[n, 1:] = chain(grams[n - 1, :-1], grams[n - 1, 1:])
+        grams[n, 1:] = mix(_pair(grams[n - 1, :-1], grams[n - 1, 1:]))
         whole[n, 1:] = whole[n - 1, :-1] & (symbols[1:] != START)
     return grams.T, whole.T
 
 
 def count_symbols(corpus: Corpus) -> DataFrame:
     """`key` and `count` of every symbol."""
-    return _count(corpus, lambda texts: symbols_of(texts)[:1], ["symbol"], 1).drop("symbol")
+    counted = _count(corpus, lambda texts: symbols_of(texts)[:1], {"symbol": 8}, 1)
+    return counted.selectExpr("symbol AS key", "count")
 
 
-def count_longer_grams(corpus: Corpus, length: int, frequent: KeyFilter, least: int) -> DataFrame:
-    """`key`, `context`, `suffix` and `count` of the n-grams that occur `least` times or more.
+def count_longer_grams(
+    corpus: Corpus, shorter: DataFrame, length: int, least: int, folder: SharedPath
+) -> DataFrame:
+    """The n-grams that occur `least` times, given the `shorter` such ones of `length` symbols.
+
+    Next to its `key` and `count`, each has the keys of its `context` (all but the last symbol) and
+    its `suffix` (all but the first), and the context's count as `total`.
 
-    They are one symbol longer than the `frequent` ones, which have `length` symbols. `context` is
-    an n-gram without its last symbol, and `suffix` without its first.
+    Only a few bytes of the context are shuffled, as a hint by which to find it in `shorter`. A hint
+    that fits a second context adds a row whose suffix is not in `shorter`, for a join to drop.
     """
+    frequent = KeyFilter.of(shorter, "key")
+    hint_bytes = min(frequent.n_keys.bit_length() // 8 + 1, 7)
+    hint_mask = (1 << 8 * hint_bytes) - 1
 
-    def halves(texts: pa.Array) -> Records:
+    def hinted_pairs(texts: pa.Array) -> Records:
         symbols, _ = symbols_of(texts)
         grams, whole = (table[:, -1] for table in grams_by_place(symbols, length))
         hopeful = whole & frequent.may_hold(grams)
         places = np.flatnonzero(hopeful[:-1] & hopeful[1:] & (symbols[1:] != START))
-        return grams[places], grams[places + 1]
+        return _pair(grams[places], grams[places + 1]), grams[places] & hint_mask
+
+    counted = store(_count(corpus, hinted_pairs, {"pair": 8, "hint": hint_bytes}, least), folder)
+    contexts = shorter.selectExpr(f"key & {hint_mask}L AS hint", "key AS context", "count AS total")
+    return join_lookup(counted, contexts, ["hint"], "inner", scout=counted).selectExpr(
+        "key", "count", "context", "pair ^ ((context << 1) | (context >>> 63)) AS suffix", "total"
+    )
+
 
-    return _count(corpus, halves, ["context", "suffix"], least)
+def _pair(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Two hashes in one, such that either gives the other back."""
+    return (contexts << 1 | contexts >> 63 & 1) ^ suffixes
 
 
 def _count(
-    corpus: Corpus, parts_of: Callable[[pa.Array], Records], names: list[str], least: int
+    corpus: Corpus, records_of: Callable[[pa.Array], Records], widths: dict[str, int], least: int
 ) -> DataFrame:
-    exchange = Exchange({**dict.fromkeys(names, 8), "count": 4}, corpus.n_parts(BUCKET_TEXT_BYTES))
+    """Count records by their first field, which decides the others. `key` is its hash."""
+    exchange = Exchange({**widths, "count": 4}, corpus.n_parts(BUCKET_TEXT_BYTES))
     columns = ["key", *exchange.widths]
 
     def deal(batches: Batches) -> Batches:
-        for parts in buffered(parts_of(block["text"]) for block in text_blocks(batches)):
-            keys, *records = _combine(*parts, np.ones(len(parts[0]), np.int64))
-            yield exchange.pack(keys, records)
+        for fields in buffered(records_of(block["text"]) for block in text_blocks(batches)):
+            records = _combine(*fields, np.ones(len(fields[0]), np.int64))
+            yield exchange.pack(records[0], records)
 
     def total(bucket: pa.Table) -> pa.Table:
-        combined = _combine(*exchange.unpack(bucket))
-        return pa.table(combined, columns).filter(combined[-1] >= least)
+        records = _combine(*exchange.unpack(bucket))
+        return pa.table([mix(records[0]), *records], columns).filter(records[-1] >= least)
 
     dealt = map_batches(corpus.rows.select("text"), deal, exchange.schema)
-    return by_bucket(dealt).applyInArrow(total, ", ".join(f"{c} long" for c in columns))
+    return by_bucket(dealt).applyInArrow(total, ", ".join(f"{name} long" for name in columns))
 
 
-def _combine(*fields: np.ndarray) -> Records:
-    """From n-grams' parts and counts: the distinct keys, their parts and their summed counts."""
-    *parts, counts = fields
-    keys = chain(*parts) if len(parts) > 1 else parts[0]
-    order = keys.argsort()
-    starts = run_offsets(keys[order])[:-1]
-    chosen = order[starts]
-    return [keys[chosen], *(part[chosen] for part in parts), np.add.reduceat(counts[order], starts)]
+def _combine(*records: np.ndarray) -> Records:
+    """One record per value of the first field, with the sum of the last."""
+    *fields, counts = records
+    order = fields[0].argsort()
+    starts = run_offsets(fields[0][order])[:-1]
+    return [*(field[order[starts]] for field in fields), np.add.reduceat(counts[order], starts)]

@@ -43,6 +43,8 @@ from somasift.llm.key_filter import KeyFilter
 from somasift.llm.ngrams import START, count_longer_grams, count_symbols, grams_by_place, symbols_of
 from somasift.llm.tasks import Batches, map_batches, map_texts, store
 from somasift.operators.joins import join_lookup
+from somasift.sources.paths import SharedPath
+from somasift.sources.scratch import working_folder
 
 # The most frequent nodes are broadcast, at 24 bytes each. All others are reached by a shuffle.
 BROADCAST_NODES = 1 << 19
@@ -109,8 +111,14 @@ def fit_suffix_tree(
     """
     if max_depth < 0 or min_count < 1 or not 0 < discount < 1:
         raise ConfigError("need max_depth >= 0, min_count >= 1 and a discount between 0 and 1")
-    corpus = Corpus.of(docs)
-    counted = store(count_symbols(corpus))
+    with working_folder(docs.sparkSession) as folder:
+        return _fit(Corpus.of(docs), max_depth, min_count, discount, folder)
+
+
+def _fit(
+    corpus: Corpus, max_depth: int, min_count: int, discount: float, folder: SharedPath
+) -> SuffixTree:
+    counted = store(count_symbols(corpus), folder)
     tokens = counted.where(F.col("key") != START)
     n_tokens, n_types = tokens.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     level = counted.where(F.col("count") >= min_count).selectExpr(
@@ -124,8 +132,8 @@ def fit_suffix_tree(
 
     changes, kept = [], []
     for depth in range(1, max_depth + 1):
-        grams = store(count_longer_grams(corpus, depth, KeyFilter.of(level, "key"), min_count))
-        contexts, level = _grow(level, grams, discount)
+        grams = store(count_longer_grams(corpus, level, depth, min_count, folder), folder)
+        contexts, level = _grow(level, grams, discount, folder)
         changes.append(contexts.selectExpr("context", "context key", "total", "log10(backoff)"))
         changes.append(level.selectExpr("context", "key", "count", "weight"))
         kept.append(contexts.where("diverges").selectExpr("explode(lineage) AS context"))
@@ -142,7 +150,9 @@ def fit_suffix_tree(
     return SuffixTree(store(merged), max_depth, n_tokens, n_types)
 
 
-def _grow(shorter: DataFrame, grams: DataFrame, discount: float) -> tuple[DataFrame, DataFrame]:
+def _grow(
+    shorter: DataFrame, grams: DataFrame, discount: float, folder: SharedPath
+) -> tuple[DataFrame, DataFrame]:
     """The contexts of one depth with their test results, and their smoothed predictions.
 
     A `lineage` lists a context and all its ancestors below the root.
@@ -150,8 +160,8 @@ def _grow(shorter: DataFrame, grams: DataFrame, discount: float) -> tuple[DataFr
     parents = shorter.selectExpr(
         "key AS suffix", "share AS parent_share", "probability AS parent_probability", "lineage"
     )
-    edges = store(join_lookup(grams, parents, ["suffix"], "inner", scout=grams))
-    observed = edges.groupBy("context").agg(
+    edges = store(join_lookup(grams, parents, ["suffix"], "inner", scout=grams), folder)
+    observed = edges.groupBy("context", "total").agg(
         F.count("*").alias("n_next"),
         F.sum("count").alias("covered"),
         F.sum("parent_share").alias("expected"),
@@ -163,19 +173,19 @@ def _grow(shorter: DataFrame, grams: DataFrame, discount: float) -> tuple[DataFr
         "surprise - covered * ln(total)"
         f" + if({others} > 0, {others} * ln({others} / total / greatest(1 - expected, 1e-15)), 0)"
     )
-    totals = shorter.selectExpr("key AS context", "count AS total")
     contexts = store(
-        observed.join(totals, "context").selectExpr(
+        observed.selectExpr(
             "context",
             "total",
             f"({others} + {discount}D * n_next) / total AS backoff",
             f"2 * ({divergence}) > n_next * ln(total) AS diverges",
             "array_append(ancestors, context) AS lineage",
-        )
+        ),
+        folder,
     )
     inherited = "(backoff * parent_probability)"
     probability = f"((count - {discount}D) / total + {inherited})"
-    level = join_lookup(edges.drop("lineage"), contexts, ["context"], "inner", scout=edges)
+    level = join_lookup(edges.drop("lineage", "total"), contexts, ["context"], "inner", scout=edges)
     return contexts, store(
         level.selectExpr(
             "key",
@@ -185,7 +195,8 @@ def _grow(shorter: DataFrame, grams: DataFrame, discount: float) -> tuple[DataFr
             f"{probability} AS probability",
             f"log10({probability} / {inherited}) AS weight",
             "lineage",
-        )
+        ),
+        folder,
     )
 
 
@@ -216,22 +227,24 @@ def _broadcast(nodes: DataFrame) -> Broadcast:
 
 
 def _cutoff(nodes: DataFrame, most: int) -> int:
-    """A power of two that at most `most` nodes reach in frequency."""
-    histogram = nodes.groupBy(F.expr("length(bin(frequency))")).count().collect()
-    for n_bits, n_nodes in sorted(histogram, reverse=True):
+    """A frequency that at most `most` nodes reach, from a histogram of a few hundred bins."""
+    bins = nodes.groupBy(F.expr("floor(8 * log2(frequency))"))
+    histogram = bins.agg(F.max("frequency"), F.count("*")).collect()
+    for _, highest, n_nodes in sorted(histogram, reverse=True):
         most -= n_nodes
         if most < 0:
-            return 1 << n_bits
+            return highest + 1
     return 0
 
 
 def _look_up_rare(begun: DataFrame, rare: DataFrame, n_buckets: int, hot_count: int) -> DataFrame:
-    """Partial sums per document over the keys in `rest`, which are shuffled to their nodes.
+    """The sums per document over the keys in `rest`, which are shuffled to their nodes.
 
     A key that was rare in training can be hot in the scored texts. Every bucket gets its node.
     """
     asks = Exchange({"key": 8, "doc_id": 8}, n_buckets)
     answers = Exchange(dict.fromkeys(_NODE, 8), n_buckets)
+    sums = Exchange({"doc_id": 8, "n_known": 4, "base": 8, "weight": 8}, n_buckets)
     pending = begun.select("doc_id", "rest")
     hot = hot_keys(pending, lambda batches: (keys for keys, _ in _asked(batches)), hot_count)
     listed = rare.sparkSession.createDataFrame(pa.table({"key": hot}))
@@ -252,11 +265,20 @@ def _look_up_rare(begun: DataFrame, rare: DataFrame, n_buckets: int, hot_count:
         nodes = _Nodes(*concatenated((keys, counts, weights.view(float)), hot_nodes.value.columns))
         keys, doc_ids = asks.unpack(asked)
         texts, doc_ids = pd.factorize(doc_ids)
-        return pa.table({"doc_id": doc_ids, **nodes.sum(keys, texts, len(doc_ids))[0]})
+        parts = nodes.sum(keys, texts, len(doc_ids))[0].values()
+        return pa.table(sums.pack(doc_ids, (doc_ids, *(part.view(np.int64) for part in parts))))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        doc_ids, n_known, base, weight = sums.unpack(bucket)
+        names = list(sums.widths)
+        parts = pa.table([doc_ids, n_known, base.view(float), weight.view(float)], names)
+        per_document = parts.group_by("doc_id", use_threads=False)
+        return per_document.aggregate([(name, "sum") for name in names[1:]]).rename_columns(names)
 
     asked = by_bucket(map_batches(pending, deal_asks, asks.schema))
     known = by_bucket(map_batches(rare.select(*_NODE), deal_answers, answers.schema))
-    return asked.cogroup(known).applyInArrow(look_up, f"doc_id long, {_SUMS}")
+    found = by_bucket(asked.cogroup(known).applyInArrow(look_up, sums.schema))
+    return found.applyInArrow(add_up, f"doc_id long, {_SUMS}")
 
 
 def _asked(batches: Batches) -> Iterator[Records]:

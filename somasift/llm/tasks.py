@@ -15,6 +15,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from somasift.llm.arrays import numbers, offsets_of, run_offsets
+from somasift.sources.paths import SharedPath
 from somasift.sources.scratch import materialize, scratch_path
 
 Batches = Iterable[pa.RecordBatch]
@@ -69,13 +70,13 @@ def sorted_groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, pa.Tabl
         yield key, pa.Table.from_batches([part for _, part in parts])
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Write `rows` to the shared scratch folder, and let go of the shuffle files that made them."""
     settings = rows.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, folder)
     finally:
         settings.set(_FREE_SHUFFLES, before)
 
