@@ -2,17 +2,31 @@
 
 No piece reaches across the start of a word, so a text's lattice falls apart into one per word.
 The forward pass runs once per distinct word of the block, and the backward pass once per
-occurrence. Both take a step in all words at once.
+occurrence. Both take a step in all words at once. That would be slow for one endless word, so a
+word is parted every `LONGEST_WORD_BYTES`, and no piece is drawn across such a place.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 
 from somasift.errors import ConfigError, InputError
-from somasift.llm.arrays import GOLDEN, binary_column, flat_bytes, mix, offsets_of, ranges
+from somasift.llm.arrays import (
+    GOLDEN,
+    binary_column,
+    flat_bytes,
+    mix,
+    offsets_of,
+    ranges,
+    run_offsets,
+)
+
+LONGEST_WORD_BYTES = 4096
+# The text whose lattices are held at once. More of it repeats more words, but takes more memory.
+LATTICE_BYTES = 2 << 20
 
 _SPACE = ord(" ")
 _SPACE_MARK = "▁"
@@ -39,7 +53,6 @@ class Pieces:
             for piece in range(self.size)
             if not any(is_kind(piece) for is_kind in special)
         }
-        self.longest = max(map(len, spellings.values()))
         self.children, self.piece_at = self._trie(spellings)
 
         scores = np.array([processor.get_score(piece) for piece in spellings])
@@ -76,20 +89,15 @@ class Pieces:
         filled = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][filled], _SPACE)
         offsets = offsets + offsets_of(filled)
-        if not len(data):
-            return np.zeros(0, np.int32), offsets
-
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
-        is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        words = binary_column(data, bounds).dictionary_encode()
-        lattice = _filter_forward(self, *flat_bytes(words.dictionary), alpha)
-
+        bounds = _word_bounds(data, offsets)
         # The draw at a byte depends only on the text's seed and the byte's place in that text.
         streams = np.repeat(seeds - offsets[:-1] * GOLDEN, np.diff(bounds.searchsorted(offsets)))
         ending_at = np.full(len(data), self.size, self.piece_at.dtype)
-        lattice.sample_backward(np.asarray(words.indices), bounds, streams, ending_at)
+        for first, after in pairwise(run_offsets(bounds[:-1] // LATTICE_BYTES)):
+            some = bounds[first : after + 1]
+            words = binary_column(data, some).dictionary_encode()
+            lattice = _filter_forward(self, *flat_bytes(words.dictionary), alpha)
+            lattice.sample_backward(words.indices.to_numpy(), some, streams[first:after], ending_at)
         places = np.flatnonzero(ending_at != self.size)
         return ending_at[places].astype(np.int32), places.searchsorted(offsets)
 
@@ -139,6 +147,20 @@ class _Lattice:
             rank, start, depth, streams = rank[rest], start[rest], depth[rest], streams[rest]
 
 
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
+    is_bound[offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    n_cuts = (np.diff(bounds) - 1) // LONGEST_WORD_BYTES
+    if not n_cuts.any():
+        return bounds
+    cuts = bounds[:-1].repeat(n_cuts) + LONGEST_WORD_BYTES * ranges(np.ones_like(n_cuts), n_cuts)
+    while (within_character := (data[cuts] & 0xC0) == 0x80).any():
+        cuts -= within_character
+    return np.union1d(bounds, cuts)
+
+
 def _filter_forward(
     pieces: Pieces, data: np.ndarray, offsets: np.ndarray, alpha: float
 ) -> _Lattice:
@@ -155,7 +177,7 @@ def _filter_forward(
     # Row `n` holds the log weight of all ways to spell each word up to `n + 1` bytes back.
     behind = np.zeros((1, len(lengths)))
     for first, count in zip(first_node.tolist(), n_longer.tolist()):
-        behind = behind[: pieces.longest, :count]
+        behind = behind[: len(piece), :count]
         nodes = np.s_[: len(behind), first : first + count]
         paths = log_weight[piece[nodes]] + behind
         best = paths.max(axis=0)
@@ -169,15 +191,16 @@ def _find_pieces(
     pieces: Pieces, data: np.ndarray, word_end: np.ndarray, node_of: np.ndarray
 ) -> np.ndarray:
     """Walk the trie from every byte. A character that is no piece is spelled by its bytes."""
-    piece = np.full((max(pieces.longest, 4), len(data)), pieces.size, pieces.piece_at.dtype)
     characters = np.flatnonzero((data & 0xC0) != 0x80)
     place, state = characters, np.ones(len(characters), np.int64)
-    for row in piece:
+    widths, rows = np.diff(characters, append=len(data)), []
+    while len(place) or len(rows) < widths.max():
+        rows.append(np.full(len(data), pieces.size, pieces.piece_at.dtype))
         state = pieces.children[256 * state + data[place]].astype(np.int64)
-        row[node_of[place]] = pieces.piece_at[state]
+        rows[-1][node_of[place]] = pieces.piece_at[state]
         alive = np.flatnonzero((state != 0) & (place + 1 < word_end[place]))
         place, state = place[alive] + 1, state[alive]
-    widths = np.diff(characters, append=len(data))
+    piece = np.stack(rows)
     unknown = piece[widths - 1, node_of[characters + widths - 1]] == pieces.size
     loose = ranges(characters[unknown], widths[unknown])
     piece[0, node_of[loose]] = pieces.byte_ids[data[loose]]

@@ -74,7 +74,8 @@ def test_draws_depend_on_id_and_seed_but_not_on_partitioning(spark, piece_model)
 
 
 def test_odd_rows_make_the_round_trip(spark, piece_model):
-    rows = [*enumerate([*ODD_TEXTS, "long text " * 300_000]), (None, "no id"), (3, "one")]
+    long = ["long text " * 300_000, "a" * 3_000_000, "漢😀é" * 300_000]
+    rows = [*enumerate(ODD_TEXTS + long), (None, "no id"), (3, "one")]
     sampled = sample_pieces(documents(spark, rows), piece_model)
     assert sampled.where("round_trip AND n_pieces = size(piece_ids)").count() == len(rows)
     decoded = rows_of(decode_pieces(sampled, piece_model))
