@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from somasift.llm.tasks import shuffle_partitions, store
+from somasift.llm.key_filter import KeyFilter
+from somasift.llm.tasks import ship_package, shuffle_partitions, store
 
 
 def valid_text(column: str = "text") -> Column:
@@ -54,9 +56,27 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _join_ids(docs, ids, "left_semi")
 
 
+def may_be_listed(stored: DataFrame) -> Column:
+    """True if a row's `doc_id` is in a stored table, and rarely otherwise.
+
+    A join of texts with such a table needs to shuffle only the texts that pass.
+    """
+    ship_package(stored.sparkSession.sparkContext)
+    listed = KeyFilter.of(stored.selectExpr("xxhash64(doc_id) AS key"), "key")
+
+    @F.arrow_udf("boolean")
+    def may_hold(keys: pa.Array) -> pa.Array:
+        return pa.array(listed.may_hold(keys.to_numpy()))
+
+    return may_hold(F.xxhash64(F.col("doc_id").cast("long")))
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose `doc_id` is null or not in `ids`, with all their columns."""
-    return _join_ids(docs, ids, "left_anti")
+    listed = store(ids.select("doc_id").distinct())
+    in_doubt = may_be_listed(listed)
+    cleared = docs.where(in_doubt).join(listed, docs["doc_id"] == listed["doc_id"], "left_anti")
+    return docs.where(~in_doubt).union(cleared)
 
 
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from somasift.errors import ConfigError
 from somasift.llm.arrays import binary_column, list_column, offsets_of, ranges
-from somasift.llm.corpus import Corpus, valid_text, without_ids
+from somasift.llm.corpus import Corpus, may_be_listed, valid_text, without_ids
 from somasift.llm.key_filter import KeyFilter
 from somasift.llm.string_tiling import greedy_tiles
 from somasift.llm.tasks import map_texts, store
@@ -93,7 +93,7 @@ def _leaks(corpus: Corpus, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
             "tiles": pa.array(tiles, pa.list_(_TILE)),
         }
 
-    suspects = corpus.rows.join(pairs, "doc_id")
+    suspects = corpus.rows.where(may_be_listed(pairs)).join(pairs, "doc_id")
     both = join_lookup(suspects, items.drop("seeds"), ["item"], "inner", scout=pairs)
     schema = (
         "doc_id long, item_id long, coverage double, "
