@@ -18,7 +18,7 @@ from somasift.errors import CheckError, InputError
 from somasift.session import map_jobs, run_together
 from somasift.sources.scratch import checkpoint
 
-FEWEST_ROWS_PER_TASK = 800
+FEWEST_ROWS_PER_TASK = 8_000
 MOST_ROWS_PER_TASK = 250_000
 COPIES_PER_RUN = 1_000
 PASSES_PER_CHECKPOINT = 12

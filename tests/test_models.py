@@ -67,7 +67,8 @@ def test_every_copy_of_a_row_is_drawn_on_its_own(spark):
     assert min(rows_of(predicted.where("label = 1"), "p_somatic")) >= (0.95,)
 
 
-def test_copies_all_count_and_are_spread_over_tasks(spark):
+def test_copies_all_count_and_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("somasift.models.forest.MOST_ROWS_PER_TASK", 5000)
     rows = spark.range(30_500).selectExpr("int(id < 20500) AS label", "if(id < 20500, 0D, id) AS x")
     laid_out = TrainingSet(rows, ["x"], "label")._rows
     assert rows_of(laid_out) == rows_of(rows)
