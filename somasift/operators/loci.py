@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somasift.operators.joins import is_large
+from somasift.sources.paths import SharedPath
 from somasift.sources.scratch import materialize
 
 # A block is broadcast as one integer.
@@ -22,8 +23,14 @@ class LocusFilter:
     A table that is small enough to be broadcast itself is left as it is.
     """
 
-    def __init__(self, calls: DataFrame, most_blocks: int = MOST_BROADCAST_BLOCKS) -> None:
+    def __init__(
+        self,
+        calls: DataFrame,
+        folder: SharedPath | None = None,
+        most_blocks: int = MOST_BROADCAST_BLOCKS,
+    ) -> None:
         self._calls = calls
+        self._folder = folder
         self._most_blocks = most_blocks
         self._lock = threading.Lock()
         self._blocks: tuple[int, DataFrame] | None = None
@@ -40,7 +47,7 @@ class LocusFilter:
     def _find_blocks(self) -> tuple[int, DataFrame]:
         blocks = self._calls.select("chrom", "pos")
         for shift in itertools.count(0, _BITS_PER_STEP):
-            blocks = materialize(blocks.distinct())
+            blocks = materialize(blocks.distinct(), self._folder)
             keys = blocks.selectExpr("xxhash64(chrom, pos) AS _block")
             if blocks.count() <= self._most_blocks:
                 return shift, F.broadcast(keys)

@@ -22,7 +22,7 @@ from somasift.schemas import (
 from somasift.session import map_jobs
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import AppendLog, Workspace
-from somasift.sources.scratch import materialize
+from somasift.sources.scratch import materialize, working_folder
 from somasift.streaming.runtime import (
     StreamJob,
     StreamSettings,
@@ -102,10 +102,11 @@ def stream_site_catalog(
     to_annotate = AppendLog(workspace["sites_to_annotate"])
 
     def hand_on(changed: DataFrame, batch_no: int) -> None:
-        if to_annotate.output.versions():
-            earlier = LocusFilter(changed)(to_annotate.read(without_batch=batch_no))
-            changed = changed.join(earlier, list(SITE), "left_anti")
-        to_annotate.append(changed.select(*VARIANT), batch_no)
+        with working_folder(workspace.spark) as folder:
+            if to_annotate.output.versions():
+                earlier = LocusFilter(changed, folder)(to_annotate.read(without_batch=batch_no))
+                changed = changed.join(earlier, list(SITE), "left_anti")
+            to_annotate.append(changed.select(*VARIANT), batch_no)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         write_together(
@@ -184,12 +185,16 @@ def stream_somatic_calls(
     lookups = map_jobs(workspace.spark, materialize, resources)
     table = KeyedTable(workspace["arrived_somatic_calls"], [*SAMPLE_SITE, "votes"])
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        nearby = features.Resources(*map(LocusFilter(batch), lookups))
+    def vote(batch: DataFrame, loci: LocusFilter) -> DataFrame:
+        nearby = features.Resources(*map(loci, lookups))
         evidence = features.join_resources(batch.select(*VARIANT).distinct(), nearby)
         enriched = panel.with_panel_scores(join_lookup(batch, evidence, VARIANT, scout=batch))
-        voted = ensemble.vote(features.fill_constants(enriched, training_means))
-        table.upsert(voted.where("pred = 1").select(*table.key).distinct())
+        return ensemble.vote(features.fill_constants(enriched, training_means))
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        with working_folder(workspace.spark) as folder:
+            somatic = vote(batch, LocusFilter(batch, folder)).where("pred = 1")
+            table.upsert(somatic.select(*table.key).distinct())
 
     def read() -> DataFrame:
         return table.read().groupBy(*SAMPLE_SITE).agg(F.expr("max(votes) AS votes"))

@@ -7,7 +7,7 @@ from somasift.errors import ConfigError, InputError, MissingOutputError
 from somasift.plans.stores import list_superseded
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import AppendLog, Workspace, read_table, write_table
-from somasift.sources.scratch import materialize, shared_folder
+from somasift.sources.scratch import materialize, shared_folder, working_folder
 from somasift.sources.tables import Tables
 from tests.support import frame, rows_of
 
@@ -105,6 +105,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_working_folder_is_freed_and_nothing_else(spark):
+    with working_folder(spark) as folder:
+        kept = materialize(materialize(spark.range(3), folder))
+        assert folder.names()
+    assert not folder.exists() and kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigError, match="spark.checkpoint.dir"):
