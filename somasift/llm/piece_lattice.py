@@ -25,8 +25,8 @@ from somasift.llm.arrays import (
 )
 
 LONGEST_WORD_BYTES = 4096
-# The text whose lattices are held at once. More of it repeats more words, but takes more memory.
-LATTICE_BYTES = 2 << 20
+# The most text whose lattices are held at once. They take about forty times as much memory.
+LATTICE_BYTES = 1 << 20
 
 _SPACE = ord(" ")
 _SPACE_MARK = "▁"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from somasift.errors import ConfigError
 from somasift.llm.arrays import flat_lists, list_column
 from somasift.llm.corpus import id_and_text, valid_text
-from somasift.llm.piece_lattice import LATTICE_BYTES, Pieces
+from somasift.llm.piece_lattice import Pieces
 from somasift.llm.tasks import Batches, map_batches, map_texts
 from somasift.llm.tokenizer_files import broadcast_tokenizer
 
@@ -46,7 +46,7 @@ def sample_pieces(docs: DataFrame, model_path: str, alpha: float = 0.2, seed: in
 
     seeded = id_and_text(docs).withColumn("seed", F.xxhash64(F.lit(seed).cast("long"), "doc_id"))
     schema = "doc_id long, piece_ids array<int>, n_pieces long, round_trip boolean"
-    return map_texts(seeded, encode, schema, LATTICE_BYTES)
+    return map_texts(seeded, encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

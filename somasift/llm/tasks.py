@@ -28,32 +28,32 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow`, on executors that need not have this package installed."""
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        # Spark keeps idle workers alive, and each would hold on to the peak of its largest task.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     ship_package(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(run, schema)
 
 
-def map_texts(
-    rows: DataFrame,
-    work: Callable[[pa.RecordBatch], dict],
-    schema: str,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
+def map_texts(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Turn each block of rows, cut by the size of their `text`, into the columns of `schema`."""
 
     def run(batches: Batches) -> Batches:
-        for block in text_blocks(batches, block_bytes):
+        for block in text_blocks(batches):
             yield pa.record_batch(work(block))
 
     return map_batches(rows, run, schema)
 
 
-def text_blocks(
-    batches: Batches, block_bytes: int = BLOCK_BYTES, column: str = "text"
-) -> Iterator[pa.RecordBatch]:
-    """Slices that hold at most `block_bytes` of the column, plus one value. No value is cut."""
+def text_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Slices that hold at most `BLOCK_BYTES` of `text`, plus one more text. No text is cut."""
     for batch in batches:
-        before = offsets_of(np.asarray(pc.binary_length(batch[column]).fill_null(0)))[:-1]
-        for start, end in itertools.pairwise(run_offsets(before // block_bytes)):
+        before = offsets_of(np.asarray(pc.binary_length(batch["text"]).fill_null(0)))[:-1]
+        for start, end in itertools.pairwise(run_offsets(before // BLOCK_BYTES)):
             yield batch.slice(start, end - start)
 
 
