@@ -2,6 +2,7 @@
 
 import io
 import itertools
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -73,12 +74,13 @@ def sorted_groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, pa.Tabl
 def store(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Write `rows` to the shared scratch folder, and let go of the shuffle files that made them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
+    if settings.get(_FREE_SHUFFLES) == "true":
+        return materialize(rows, folder)
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows, folder)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        settings.set(_FREE_SHUFFLES, "false")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -92,7 +94,8 @@ def ship_package(context: SparkContext) -> None:
     with zipfile.ZipFile(archive, "w") as modules:
         for name, module in _modules(resources.files("somasift"), "somasift"):
             modules.writestr(name, module.read_bytes())
-    path = scratch_path(SparkSession.active(), "code") / "somasift-modules.zip"
+    # Two threads may get here at once, and Spark refuses two files of one name.
+    path = scratch_path(SparkSession.active(), "code") / f"somasift-{uuid.uuid4().hex}.zip"
     path.write_bytes(archive.getvalue())
     context.addPyFile(path.uri())
 
