@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 
 from somasift.llm.arrays import chain, mix, run_offsets
 from somasift.llm.corpus import Corpus
-from somasift.llm.exchange import BUCKET_TEXT_BYTES, Exchange, Records, buffered, by_bucket
+from somasift.llm.exchange import (
+    BUCKET_TEXT_BYTES,
+    Exchange,
+    Records,
+    buffered,
+    by_bucket,
+    concatenated,
+)
 from somasift.llm.key_filter import KeyFilter
 from somasift.llm.tasks import Batches, map_batches, store, text_blocks
 from somasift.llm.words import split_on_space
@@ -22,6 +29,8 @@ from somasift.sources.paths import SharedPath
 
 START, END = chain(np.array([1, 2]), 0).tolist()
 
+_MOST_HELD_RECORDS = 1 << 19
+
 
 def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and offsets of each text's start mark, words and end mark."""
@@ -93,9 +102,15 @@ def _count(
     columns = ["key", *exchange.widths]
 
     def deal(batches: Batches) -> Batches:
+        # What repeats once tends to repeat again, so it is held back to be combined further.
+        held = [np.zeros(0, np.int64)] * len(exchange.widths)
         for fields in buffered(records_of(block["text"]) for block in text_blocks(batches)):
-            records = _combine(*fields, np.ones(len(fields[0]), np.int64))
-            yield exchange.pack(records[0], records)
+            records = _combine(*concatenated(held, (*fields, np.ones(len(fields[0]), np.int64))))
+            stays = records[-1] > 1
+            stays &= stays.cumsum() <= _MOST_HELD_RECORDS
+            held, sent = ([field[part] for field in records] for part in (stays, ~stays))
+            yield exchange.pack(sent[0], sent)
+        yield exchange.pack(held[0], held)
 
     def total(bucket: pa.Table) -> pa.Table:
         records = _combine(*exchange.unpack(bucket))
