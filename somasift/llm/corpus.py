@@ -51,11 +51,6 @@ class Corpus:
         return n_partitions * (1 + (self.n_bytes + self.n_docs) // (part_bytes * n_partitions))
 
 
-def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is in `ids`, with all their columns."""
-    return _join_ids(docs, ids, "left_semi")
-
-
 def may_be_listed(stored: DataFrame) -> Column:
     """True if a row's `doc_id` is in a stored table, and rarely otherwise.
 
@@ -77,9 +72,3 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     in_doubt = may_be_listed(listed)
     cleared = docs.where(in_doubt).join(listed, docs["doc_id"] == listed["doc_id"], "left_anti")
     return docs.where(~in_doubt).union(cleared)
-
-
-def _join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Stored, the ids show their true size, so Spark moves no text when it can broadcast them."""
-    listed = store(ids.select("doc_id").distinct())
-    return docs.join(listed, docs["doc_id"] == listed["doc_id"], how)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from somasift.errors import ConfigError
 from somasift.llm.arrays import binary_column, is_among, numbers, owners_of, run_offsets
 from somasift.llm.compact_windows import band_windows, similar_stretches
-from somasift.llm.corpus import Corpus, with_ids
+from somasift.llm.corpus import Corpus, may_be_listed
 from somasift.llm.exchange import (
     BUCKET_TEXT_BYTES,
     HOT_COUNT,
@@ -95,10 +95,8 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     """
     corpus = Corpus.of(docs)
     per_document = _passages(corpus, rules, HOT_COUNT).groupBy("doc_id")
-    cuts = per_document.agg(
-        F.collect_list(F.array("start", "end")).alias("spans"),
-        F.array_sort(F.collect_set("source_id")).alias("source_ids"),
-    )
+    spans = F.collect_list(F.array("start", "end")).alias("spans")
+    cuts = store(per_document.agg(spans, F.expr("array_sort(collect_set(source_id)) source_ids")))
 
     def cut(block: pa.RecordBatch) -> dict:
         texts, removed = zip(*map(_cut, block["text"].to_pylist(), block["spans"].to_pylist()))
@@ -110,7 +108,10 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
         }
 
     schema = "doc_id long, text string, n_removed_words long, source_ids array<long>"
-    return map_texts(corpus.rows.join(store(cuts), "doc_id", "left"), cut, schema).selectExpr(
+    in_doubt = may_be_listed(cuts)
+    shortened = map_texts(corpus.rows.where(in_doubt).join(cuts, "doc_id", "left"), cut, schema)
+    untouched = corpus.rows.where(~in_doubt).selectExpr("*", "0L AS n_removed_words")
+    return shortened.unionByName(untouched, allowMissingColumns=True).selectExpr(
         "doc_id",
         "text",
         "n_removed_words > 0 AS has_repeats",
@@ -138,7 +139,7 @@ def _passages(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
         return {"doc_id": block["doc_id"], "codes": codes}
 
     ids = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
-    involved = with_ids(corpus.rows, ids)
+    involved = corpus.rows.where(may_be_listed(ids))
     coded = store(map_texts(involved, code_words, "doc_id long, codes binary"))
 
     def fetch(rows: DataFrame, owner: str, start: str, name: str) -> DataFrame:
