@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somasift.llm.arrays import numbers, slot_of
+from somasift.llm.tasks import freeing_shuffles
 
 # A cell has 64 bits, so a filter takes 512 kB to 64 MB. With more keys it only lets more through.
 FEWEST_CELLS = 1 << 16
@@ -33,7 +34,8 @@ class KeyFilter:
         cell = f"shiftrightunsigned(shiftrightunsigned({column}, 32) * {n_cells}, 32) AS cell"
         bits = " | ".join(f"(1L << int(({column} >> {shift}) & 63))" for shift in _BIT_SHIFTS)
         filled = stored.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bits}) AS bits"))
-        places, values = numbers(filled.toArrow(), "cell", "bits")
+        with freeing_shuffles(stored.sparkSession):
+            places, values = numbers(filled.toArrow(), "cell", "bits")
         cells = np.zeros(n_cells, np.int64)
         cells[places] = values
         return cls(stored.sparkSession.sparkContext.broadcast(cells), n_keys)

@@ -48,6 +48,8 @@ from somasift.sources.scratch import working_folder
 
 # The most frequent nodes are broadcast, at 24 bytes each. All others are reached by a shuffle.
 BROADCAST_NODES = 1 << 19
+# The documents take turns at that shuffle, so that only a part of it is on disk at a time.
+LOOKUP_TURNS = 3
 
 _NODE = ("key", "count", "weight")
 _SUMS = "n_known long, base double, weight double"
@@ -89,8 +91,11 @@ class SuffixTree:
 
         schema = f"doc_id long, n_tokens long, {_SUMS}, rest binary"
         begun = store(map_texts(corpus.rows, look_up_common, schema))
-        finished = _look_up_rare(begun, rare, corpus.n_parts(2 * BUCKET_TEXT_BYTES), hot_count)
-        parts = begun.drop("rest").unionByName(finished, allowMissingColumns=True)
+        parts, n_buckets = begun.drop("rest"), corpus.n_parts(2 * LOOKUP_TURNS * BUCKET_TEXT_BYTES)
+        for turn in range(LOOKUP_TURNS):
+            some = begun.where(f"pmod(hash(doc_id), {LOOKUP_TURNS}) = {turn}")
+            finished = store(_look_up_rare(some, rare, n_buckets, hot_count))
+            parts = parts.unionByName(finished, allowMissingColumns=True)
         base = f"sum(base) - sum(n_tokens) * log10({self.n_tokens + self.n_types + 1})"
         return parts.groupBy("doc_id").agg(
             F.sum("n_tokens").alias("n_tokens"),

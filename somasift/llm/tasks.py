@@ -5,6 +5,7 @@ import itertools
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -73,14 +74,21 @@ def sorted_groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, pa.Tabl
 
 def store(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     """Write `rows` to the shared scratch folder, and let go of the shuffle files that made them."""
-    settings = rows.sparkSession.conf
-    if settings.get(_FREE_SHUFFLES) == "true":
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows, folder)
-    settings.set(_FREE_SHUFFLES, "true")
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files at once, and not at some garbage collection."""
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows, folder)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, "false")
+        spark.conf.set(_FREE_SHUFFLES, "false")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
