@@ -12,6 +12,7 @@ from somasift.operators.genome import annotate_sequence_context
 from somasift.operators.intervals import best_region
 from somasift.operators.joins import join_lookup, join_per_group
 from somasift.schemas import ANNOTATION_FIELDS, NONCODING_FLAG, SITE, VARIANT
+from somasift.sources.scratch import materialize
 
 # The annotated VCF format: its INFO key, and its names for the five fields that are kept.
 INFO_KEY = "FUNCOTATION"
@@ -99,14 +100,14 @@ def annotate_sites(sites: DataFrame, regions: DataFrame, tiles: DataFrame) -> Da
 
     The second lookup takes the result of the first along, so nothing is joined back.
     """
-    in_context = annotate_sequence_context(sites.select(*VARIANT), tiles)
-    in_genes = annotate_gene_overlap(in_context, regions)
-    annotated = in_genes.withColumn("variant_type", variant_type())
+    in_genes = materialize(annotate_gene_overlap(sites.select(*VARIANT), regions))
+    in_context = annotate_sequence_context(in_genes, tiles)
+    annotated = in_context.withColumn("variant_type", variant_type())
     return annotated.select(*VARIANT, *ANNOTATION_FIELDS)
 
 
 def computed_annotations(sites: DataFrame, regions: DataFrame, tiles: DataFrame) -> DataFrame:
-    """`annotate_sites` in the columns of `site_annotations`. `sites` is read twice."""
+    """`annotate_sites` in the columns of `site_annotations`."""
     return flag_noncoding(annotate_sites(sites, regions, tiles).drop("ref"))
 
 

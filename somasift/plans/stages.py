@@ -78,7 +78,7 @@ def store_annotations(
         sites = sites.join(parts[0], list(SITE), "left_anti")
     if annotate != "none":
         regions, tiles = cohort["gene_features"], cohort["ref_tiles"]
-        parts.append(annotation.computed_annotations(materialize(sites), regions, tiles))
+        parts.append(annotation.computed_annotations(sites, regions, tiles))
     return workspace[SITE_ANNOTATIONS].write(cleaning.union_sample_tables(parts), tag)
 
 
