@@ -93,7 +93,8 @@ def _leaks(corpus: Corpus, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
             "tiles": pa.array(tiles, pa.list_(_TILE)),
         }
 
-    suspects = corpus.rows.where(may_be_listed(pairs)).join(pairs, "doc_id")
+    # Storing parts the filter from the tiling, which together would take two workers per task.
+    suspects = store(corpus.rows.where(may_be_listed(pairs))).join(pairs, "doc_id")
     both = join_lookup(suspects, items.drop("seeds"), ["item"], "inner", scout=pairs)
     schema = (
         "doc_id long, item_id long, coverage double, "
