@@ -51,6 +51,23 @@ def band_windows(
     return signatures, texts, starts - text_starts[texts], np.diff(runs), nodes[0][first] - starts
 
 
+def unanimous_runs(
+    doc_ids: np.ndarray, first: np.ndarray, length: np.ndarray, n_bands: int
+) -> tuple[np.ndarray, ...]:
+    """The runs of passages that lie in one of the given windows in every band.
+
+    A run is its document, its first passage and the first one outside. The windows of one band
+    never overlap, so a sweep only has to count how many are open.
+    """
+    doc_ids, places = np.tile(doc_ids, 2), np.concatenate([first, first + length])
+    steps = np.repeat([1, -1], len(first))
+    order = np.lexsort((-steps, places, doc_ids))
+    edges = order[np.diff(steps[order].cumsum() >= n_bands, prepend=False)]
+    opens, closes = edges[::2], edges[1::2]
+    filled = places[opens] < places[closes]
+    return doc_ids[opens][filled], places[opens][filled], places[closes][filled]
+
+
 def similar_stretches(
     ours: np.ndarray, theirs: np.ndarray, span: int, needed: int
 ) -> list[tuple[int, int, int]]:
@@ -58,7 +75,7 @@ def similar_stretches(
 
     A passage of `span` shingles is similar if `needed` of them pair up with equal shingles in the
     passage opposite. Similar passages that overlap are merged, and trimmed to their paired ends.
-    What is then shorter than `span` does not count.
+    What is then shorter than `span` does not count, and nor does a pair that reaches outside.
     """
     same = ours == theirs
     if same.all():
@@ -80,5 +97,8 @@ def similar_stretches(
     apart = np.diff(similar) > span
     first = paired.searchsorted(similar[np.append(True, apart)])
     after = paired.searchsorted(similar[np.append(apart, True)] + span)
-    trimmed = zip(paired[first], paired[after - 1] + 1, after - first)
-    return [(start, end, n_common) for start, end, n_common in trimmed if end - start >= span]
+    return [
+        (start, end, np.count_nonzero((partner[start:end] >= start) & (partner[start:end] < end)))
+        for start, end in zip(paired[first], paired[after - 1] + 1)
+        if end - start >= span
+    ]

@@ -6,6 +6,7 @@
    a passage in `n` documents makes `n` pairs, not `n` squared.
 3. Pairs that align two documents in the same way are merged where their intervals overlap.
 4. The words of both intervals are fetched and compared.
+5. Passages that matched in every band, and yet failed, are searched exactly (`hidden_repeats`).
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from somasift.errors import ConfigError
 from somasift.llm.arrays import binary_column, is_among, numbers, owners_of, run_offsets
-from somasift.llm.compact_windows import band_windows, similar_stretches
+from somasift.llm.compact_windows import band_windows, similar_stretches, unanimous_runs
 from somasift.llm.corpus import Corpus, may_be_listed
 from somasift.llm.exchange import (
     BUCKET_TEXT_BYTES,
@@ -32,6 +33,7 @@ from somasift.llm.exchange import (
     concatenated,
     hot_keys,
 )
+from somasift.llm.hidden_repeats import WORD_CODE, hidden_repeats
 from somasift.llm.tasks import Batches, map_batches, map_texts, store, text_blocks
 from somasift.llm.words import shingle_hashes, split_on_space
 from somasift.operators.joins import join_lookup
@@ -39,7 +41,6 @@ from somasift.operators.joins import join_lookup
 _WINDOW = {"signature": 8, "doc_id": 8, "first": 4, "length": 4, "node": 2}
 _MATCH = {"doc_id": 8, "source_id": 8, "shift": 8, "first": 4, "length": 4}
 _PASSAGE = ("doc_id", "start", "end", "source_id", "source_start", "n_common")
-_WORD_CODE = np.dtype("<i4")
 _WORD_AND_GAP = re.compile(r"[^ \t-\r]+[ \t-\r]*")
 
 
@@ -47,8 +48,8 @@ _WORD_AND_GAP = re.compile(r"[^ \t-\r]+[ \t-\r]*")
 class PassageRules:
     """Passages of `min_words` words repeat if their shingles' Jaccard similarity is `threshold`.
 
-    An exact repeat agrees in every band. One of similarity `s` agrees in a given band with a
-    chance of `s ** hashes_per_band`, and longer passages get several such chances.
+    An exact repeat agrees in every band, and is always found. One of similarity `s` agrees in a
+    given band with a chance of `s ** hashes_per_band`, and longer passages get several chances.
     """
 
     min_words: int = 50
@@ -131,11 +132,13 @@ def _cut(text: str, spans: list[list[int]] | None) -> tuple[str, int]:
 
 
 def _passages(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
-    candidates = store(_candidates(corpus, rules, hot_count))
+    intervals = store(_candidates(corpus, rules, hot_count))
+    candidates = intervals.where("source_id IS NOT NULL")
+    suspects = intervals.where("source_id IS NULL").withColumn("end", F.expr("start + n_words"))
 
     def code_words(block: pa.RecordBatch) -> dict:
         words = split_on_space(block["text"])
-        codes = binary_column(words.hashes().astype(_WORD_CODE), words.offsets)
+        codes = binary_column(words.hashes().astype(WORD_CODE), words.offsets)
         return {"doc_id": block["doc_id"], "codes": codes}
 
     ids = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
@@ -143,7 +146,7 @@ def _passages(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
     coded = store(map_texts(involved, code_words, "doc_id long, codes binary"))
 
     def fetch(rows: DataFrame, owner: str, start: str, name: str) -> DataFrame:
-        width = _WORD_CODE.itemsize
+        width = WORD_CODE.itemsize
         part = F.expr(f"substring(codes, int({width} * {start} + 1), int({width} * n_words))")
         joined = join_lookup(rows, coded.toDF(owner, "codes"), [owner], "inner", scout=candidates)
         return joined.withColumn(name, part).drop("codes")
@@ -156,15 +159,17 @@ def _passages(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
     sourced = fetch(candidates, "source_id", "source_start", "theirs")
     both = fetch(sourced, "doc_id", "start", "ours")
     n_shingles = f"(end - start - {rules.shingle_words - 1})"
-    return map_batches(both, verify, _longs(_PASSAGE)).selectExpr(
+    verified = store(map_batches(both, verify, _longs(_PASSAGE))).selectExpr(
         *_PASSAGE[:-1], f"n_common / (2 * {n_shingles} - n_common) AS similarity"
     )
+    hidden = hidden_repeats(suspects, verified, coded, rules.min_words)
+    return verified.unionByName(hidden.withColumn("similarity", F.lit(1.0)))
 
 
 def _verified(row: dict, rules: PassageRules) -> Iterator[tuple[int, ...]]:
-    n_words = min(len(row["ours"]), len(row["theirs"])) // _WORD_CODE.itemsize
+    n_words = min(len(row["ours"]), len(row["theirs"])) // WORD_CODE.itemsize
     ours, theirs = (
-        shingle_hashes(np.frombuffer(row[side], _WORD_CODE, n_words), rules.shingle_words)
+        shingle_hashes(np.frombuffer(row[side], WORD_CODE, n_words), rules.shingle_words)
         for side in ("ours", "theirs")
     )
     for first, after, n_common in similar_stretches(ours, theirs, rules.span, rules.common_needed):
@@ -173,7 +178,10 @@ def _verified(row: dict, rules: PassageRules) -> Iterator[tuple[int, ...]]:
 
 
 def _candidates(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
-    """Aligned intervals of words in a document and an earlier one that share a signature."""
+    """Aligned intervals of words in a document and an earlier one that share a signature.
+
+    Rows without a source are the intervals whose passages have such a match in every band.
+    """
     n_buckets = corpus.n_parts(BUCKET_TEXT_BYTES)
     by_signature, by_document = Exchange(_WINDOW, n_buckets), Exchange(_MATCH, n_buckets)
     hot = corpus.rows.sparkSession.sparkContext.broadcast(_hot_firsts(corpus, rules, hot_count))
@@ -189,7 +197,12 @@ def _candidates(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFram
         return pa.table(by_document.pack(matches[0], matches))
 
     def merge(bucket: pa.Table) -> pa.Table:
-        return _merge_intervals(by_document.unpack(bucket), rules.min_words)
+        doc_ids, _, _, first, length = matches = by_document.unpack(bucket)
+        doc_ids, start, after = unanimous_runs(doc_ids, first, length, rules.n_bands)
+        n_words = after - start + rules.min_words - 1
+        suspects = pa.table({"doc_id": doc_ids, "start": start, "n_words": n_words})
+        aligned = _merge_intervals(matches, rules.min_words)
+        return pa.concat_tables([aligned, suspects], promote_options="default")
 
     windows = map_batches(corpus.rows, deal, by_signature.schema)
     matches = by_bucket(windows).applyInArrow(match, by_document.schema)

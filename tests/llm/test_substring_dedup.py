@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from somasift.llm.compact_windows import covering_nodes
+from somasift.llm.compact_windows import covering_nodes, unanimous_runs
 from somasift.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, by_id, documents, invent_words, with_odd_ids, words_of
 from tests.support import rows_of
@@ -24,6 +24,20 @@ def shingles(words):
     return set(zip(*(words[n:] for n in range(5))))
 
 
+def repeated_words(words):
+    """(id, place) of every word among 50 in a row that a smaller id has too."""
+    first_seen, repeated = {}, set()
+    for doc_id, own in sorted(words.items()):
+        for start in range(len(own) - 49):
+            if first_seen.setdefault(tuple(own[start : start + 50]), doc_id) != doc_id:
+                repeated |= {(doc_id, place) for place in range(start, start + 50)}
+    return repeated
+
+
+def covered_words(passages):
+    return {(row[0], place) for row in passages for place in range(*row[1:3])}
+
+
 @given(st.lists(st.integers(-9, 9), max_size=40), st.integers(1, 9))
 def test_windows_are_the_wide_nodes_of_the_cartesian_tree(values, span):
     tree = wide_nodes(values, 0, len(values), span)
@@ -31,6 +45,14 @@ def test_windows_are_the_wide_nodes_of_the_cartesian_tree(values, span):
     assert covering_nodes(np.array(values, np.int64) << 32, span).tolist() == expected
 
 
+@given(st.lists(st.sets(st.tuples(st.integers(-1, 1), st.integers(0, 5))), min_size=1, max_size=3))
+def test_runs_hold_the_passages_that_all_bands_have(bands):
+    windows = [(doc_id, first, 1) for band in bands for doc_id, first in band]
+    runs = unanimous_runs(*np.array(windows, np.int64).reshape(-1, 3).T, len(bands))
+    found = [(doc_id, n) for doc_id, first, after in zip(*runs) for n in range(first, after)]
+    assert found == sorted(set.intersection(*bands))
+
+
 @pytest.fixture(scope="module")
 def texts():
     chance = random.Random(7)
@@ -50,15 +72,9 @@ def texts():
 
 
 def test_every_exact_repeat_is_found_and_every_find_is_similar(spark, texts):
-    words = {doc_id: words_of(text) for doc_id, text in sorted(texts.items())}
-    first_seen, repeated = {}, set()
-    for doc_id, own in words.items():
-        for start in range(len(own) - 49):
-            if first_seen.setdefault(tuple(own[start : start + 50]), doc_id) != doc_id:
-                repeated |= {(doc_id, place) for place in range(start, start + 50)}
-
+    words = {doc_id: words_of(text) for doc_id, text in texts.items()}
     passages = rows_of(find_repeated_passages(documents(spark, with_odd_ids(texts))))
-    assert {(row[0], place) for row in passages for place in range(*row[1:3])} == repeated
+    assert covered_words(passages) == repeated_words(words)
     for doc_id, start, end, source_id, source_start, similarity in passages:
         assert source_id < doc_id and similarity == 1
         assert words[doc_id][start:end] == words[source_id][source_start:][: end - start]
@@ -67,6 +83,27 @@ def test_every_exact_repeat_is_found_and_every_find_is_similar(spark, texts):
     assert rows_of(salted) == passages
 
 
+def test_earlier_partial_copies_and_refrains_hide_no_repeat(spark, many_partitions):
+    chance, spelled = random.Random(10), []
+    for _ in range(20):
+        passage = invent_words(chance, 50)
+        spelled += [passage[:48] + invent_words(chance, 30)]
+        spelled += [invent_words(chance, 9) + passage for _ in range(3)]
+    lines = [invent_words(chance, chance.randrange(3, 30)) for _ in range(5)]
+    spelled += [sum(chance.choices(lines, k=12), []) for _ in range(60)]
+    words = dict(enumerate(spelled))
+
+    docs = documents(spark, [(doc_id, " ".join(own)) for doc_id, own in words.items()])
+    passages = rows_of(find_repeated_passages(docs))
+    assert len(repeated_words(words) - covered_words(passages)) == 0
+    assert len(set(passages)) == len(passages)
+    for doc_id, start, end, source_id, source_start, similarity in passages:
+        assert source_id < doc_id and end - start >= 50
+        if similarity == 1:
+            ours, theirs = words[doc_id][start:end], words[source_id][source_start:][: end - start]
+            assert shingles(ours) == shingles(theirs)
+
+
 def test_edited_passages_are_found(spark):
     chance, rows = random.Random(8), []
     for n in range(60):
