@@ -83,6 +83,9 @@ def find_repeated_passages(
     overlap. Words stand between ASCII white space, with A to Z in lower case. Repeats within one
     text are not reported. Null, empty and short texts have no passage, and `Corpus` says what null
     and repeated ids mean.
+
+    The threshold applies to each `min_words` words. Those that overlap or touch are reported as one
+    passage, whose `similarity` as a whole can be lower.
     """
     return _passages(Corpus.of(docs), rules, hot_count)
 
