@@ -102,3 +102,17 @@ def similar_stretches(
         for start, end in zip(paired[first], paired[after - 1] + 1)
         if end - start >= span
     ]
+
+
+def dense_stretches(places: np.ndarray, span: int, needed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends that enclose all `similar_stretches`, if only these ascending places pair."""
+    lowest, highest = places[needed - 1 :] - span + 1, places[: max(len(places) - needed + 1, 0)]
+    fits = lowest <= highest
+    lowest, highest = lowest[fits], highest[fits]
+    if not len(lowest):
+        return lowest, highest
+    apart = lowest[1:] - highest[:-1] > span
+    start = places[places.searchsorted(lowest[np.append(True, apart)])]
+    end = places[places.searchsorted(highest[np.append(apart, True)] + span) - 1] + 1
+    long_enough = end - start >= span
+    return start[long_enough], end[long_enough]

@@ -30,7 +30,8 @@ def hidden_repeats(
     `suspects` and `verified` hold intervals of words as `doc_id`, `start` and `end`. `coded` has
     the `doc_id` and word `codes` of every document that shares a signature with another.
     """
-    wanted = store(_keyed(store(_unsettled(suspects, verified, min_words)), coded, min_words))
+    unsettled = store(unsettled_starts(suspects, verified, min_words))
+    wanted = store(_keyed(unsettled, coded, min_words))
     sources = _first_occurrences(coded, KeyFilter.of(wanted, "key"), min_words)
     repeats = join_lookup(wanted, sources, ["key"], "inner", scout=wanted)
     place = "row_number() OVER (PARTITION BY doc_id, source_id, shift ORDER BY start)"
@@ -44,7 +45,7 @@ def hidden_repeats(
     )
 
 
-def _unsettled(suspects: DataFrame, verified: DataFrame, min_words: int) -> DataFrame:
+def unsettled_starts(suspects: DataFrame, verified: DataFrame, min_words: int) -> DataFrame:
     """Per document, the `starts` of the suspect passages that have a word in no verified one."""
 
     def open_starts(suspected: list, settled: list) -> np.ndarray:

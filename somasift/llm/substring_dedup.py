@@ -2,26 +2,25 @@
 
 1. Each text's compact windows are computed under several hash functions. The functions form bands,
    and within a band their windows are intersected.
-2. Windows of equal signature are joined. Each is paired with the first one in the corpus only, so
+2. Windows of equal signature are joined. Each is paired with the first one in the corpus, so
    a passage in `n` documents makes `n` pairs, not `n` squared.
 3. Pairs that align two documents in the same way are merged where their intervals overlap.
 4. The words of both intervals are fetched and compared.
 5. Passages that matched in every band, and yet failed, are searched exactly (`hidden_repeats`).
+6. Windows that still have unverified words are compared with the other holders of their signature
+   (`further_sources`).
 """
 
-import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somasift.errors import ConfigError
 from somasift.llm.arrays import binary_column, is_among, numbers, owners_of, run_offsets
-from somasift.llm.compact_windows import band_windows, similar_stretches, unanimous_runs
+from somasift.llm.compact_windows import unanimous_runs
 from somasift.llm.corpus import Corpus, may_be_listed
 from somasift.llm.exchange import (
     BUCKET_TEXT_BYTES,
@@ -33,46 +32,18 @@ from somasift.llm.exchange import (
     concatenated,
     hot_keys,
 )
+from somasift.llm.further_sources import CELL_HOLDERS, further_repeats
 from somasift.llm.hidden_repeats import WORD_CODE, hidden_repeats
+from somasift.llm.passage_rules import PASSAGE, PassageRules, text_windows, verified_passages
 from somasift.llm.tasks import Batches, map_batches, map_texts, store, text_blocks
-from somasift.llm.words import shingle_hashes, split_on_space
+from somasift.llm.words import split_on_space
 from somasift.operators.joins import join_lookup
 
 _WINDOW = {"signature": 8, "doc_id": 8, "first": 4, "length": 4, "node": 2}
 _MATCH = {"doc_id": 8, "source_id": 8, "shift": 8, "first": 4, "length": 4}
-_PASSAGE = ("doc_id", "start", "end", "source_id", "source_start", "n_common")
 _WORD_AND_GAP = re.compile(r"[^ \t-\r]+[ \t-\r]*")
 
 
-@dataclass(frozen=True)
-class PassageRules:
-    """Passages of `min_words` words repeat if their shingles' Jaccard similarity is `threshold`.
-
-    An exact repeat agrees in every band, and is always found. One of similarity `s` agrees in a
-    given band with a chance of `s ** hashes_per_band`, and longer passages get several chances.
-    """
-
-    min_words: int = 50
-    threshold: float = 0.75
-    shingle_words: int = 5
-    n_bands: int = 4
-    hashes_per_band: int = 2
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.shingle_words <= self.min_words < 1 << 16:
-            raise ConfigError("a passage must hold a shingle, and have fewer than 65,536 words")
-        if not 0 < self.threshold <= 1 or min(self.n_bands, self.hashes_per_band) < 1:
-            raise ConfigError("the threshold must be above 0 and at most 1, and bands need hashes")
-
-    @property
-    def span(self) -> int:
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def common_needed(self) -> int:
-        return math.ceil(round(2 * self.span * self.threshold / (1 + self.threshold), 9))
-
-
 def find_repeated_passages(
     docs: DataFrame, rules: PassageRules = PassageRules(), hot_count: int = HOT_COUNT
 ) -> DataFrame:
@@ -156,28 +127,18 @@ def _passages(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
-            found = [passage for row in batch.to_pylist() for passage in _verified(row, rules)]
-            yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 6).T), list(_PASSAGE))
+            found = [one for row in batch.to_pylist() for one in verified_passages(row, rules)]
+            yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 6).T), list(PASSAGE))
 
     sourced = fetch(candidates, "source_id", "source_start", "theirs")
     both = fetch(sourced, "doc_id", "start", "ours")
     n_shingles = f"(end - start - {rules.shingle_words - 1})"
-    verified = store(map_batches(both, verify, _longs(_PASSAGE))).selectExpr(
-        *_PASSAGE[:-1], f"n_common / (2 * {n_shingles} - n_common) AS similarity"
-    )
-    hidden = hidden_repeats(suspects, verified, coded, rules.min_words)
-    return verified.unionByName(hidden.withColumn("similarity", F.lit(1.0)))
-
-
-def _verified(row: dict, rules: PassageRules) -> Iterator[tuple[int, ...]]:
-    n_words = min(len(row["ours"]), len(row["theirs"])) // WORD_CODE.itemsize
-    ours, theirs = (
-        shingle_hashes(np.frombuffer(row[side], WORD_CODE, n_words), rules.shingle_words)
-        for side in ("ours", "theirs")
-    )
-    for first, after, n_common in similar_stretches(ours, theirs, rules.span, rules.common_needed):
-        start, end = row["start"] + first, row["start"] + after + rules.shingle_words - 1
-        yield row["doc_id"], start, end, row["source_id"], row["source_start"] + first, n_common
+    scored = (*PASSAGE[:-1], f"n_common / (2 * {n_shingles} - n_common) AS similarity")
+    verified = store(map_batches(both, verify, _longs(PASSAGE))).selectExpr(*scored)
+    hidden = store(hidden_repeats(suspects, verified, coded, rules.min_words))
+    settled = verified.unionByName(hidden.withColumn("similarity", F.lit(1.0)))
+    further = further_repeats(corpus, coded, settled, rules, min(hot_count, CELL_HOLDERS))
+    return settled.unionByName(further.selectExpr(*scored))
 
 
 def _candidates(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
@@ -216,13 +177,7 @@ def _candidates(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFram
 def _windows(batches: Batches, rules: PassageRules) -> Iterator[Records]:
     for block in text_blocks(batches):
         words, doc_ids = split_on_space(block["text"]), np.asarray(block["doc_id"])
-        shingles = shingle_hashes(words.hashes(), rules.shingle_words)
-        n_passages = np.maximum(np.diff(words.offsets) - rules.min_words + 1, 0)
-        for band in range(rules.n_bands):
-            seeds = range(band * rules.hashes_per_band, (band + 1) * rules.hashes_per_band)
-            signatures, texts, *intervals = band_windows(
-                shingles, words.offsets[:-1], n_passages, rules.span, seeds
-            )
+        for signatures, texts, *intervals in text_windows(words.hashes(), words.offsets, rules):
             yield signatures, doc_ids[texts], *intervals
 
 

@@ -5,7 +5,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from somasift.llm.compact_windows import covering_nodes, unanimous_runs
+from somasift.llm.compact_windows import (
+    covering_nodes,
+    dense_stretches,
+    similar_stretches,
+    unanimous_runs,
+)
 from somasift.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm.support import ODD_TEXTS, by_id, documents, invent_words, with_odd_ids, words_of
 from tests.support import rows_of
@@ -53,6 +58,14 @@ def test_runs_hold_the_passages_that_all_bands_have(bands):
     assert found == sorted(set.intersection(*bands))
 
 
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(2, 7)), min_size=1), st.integers(1, 6))
+def test_dense_stretches_enclose_the_similar_ones(pairs, needed):
+    ours, theirs = np.array(pairs).T
+    starts, ends = dense_stretches(np.flatnonzero(np.isin(ours, theirs)), 6, needed)
+    for start, end, _ in similar_stretches(ours, theirs, 6, needed):
+        assert ((starts <= start) & (end <= ends)).any()
+
+
 @pytest.fixture(scope="module")
 def texts():
     chance = random.Random(7)
@@ -120,6 +133,25 @@ def test_edited_passages_are_found(spark):
         assert len(ours & theirs) >= 0.75 * len(ours | theirs)
 
 
+@pytest.mark.parametrize("options", [{}, {"hot_count": 4}])
+def test_earlier_excerpts_hide_no_edited_copy(spark, many_partitions, options):
+    # The passages, their excerpts and the changed words are made up for the test.
+    chance, excerpts, whole = random.Random(11), [], []
+    for _ in range(20):
+        passage = invent_words(chance, 56)
+        edited = passage[:28] + ["changed"] + passage[29:]
+        for start in range(9):
+            excerpts += [invent_words(chance, 20) + passage[start:][:48] + invent_words(chance, 20)]
+        whole += [passage, edited]
+    rows = [(doc_id, " ".join(own)) for doc_id, own in enumerate(excerpts + whole, -len(excerpts))]
+
+    passages = rows_of(find_repeated_passages(documents(spark, rows), **options))
+    from_whole = [row for row in passages if row[3] >= 0]
+    assert covered_words(from_whole) == {(n, at) for n in range(1, 40, 2) for at in range(56)}
+    for doc_id, start, _, source_id, source_start, similarity in from_whole:
+        assert (source_id, source_start) == (doc_id - 1, start) and 0.75 <= similarity < 1
+
+
 def test_removal_keeps_the_first_occurrence_and_all_other_characters(spark):
     passage = " ".join(invent_words(random.Random(9), 55))
     rows = [*enumerate([f"first {passage}", f" Ñ\tx\n{passage.upper()}  end\n", passage, None], 1)]
