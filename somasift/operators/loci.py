@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somasift.operators.joins import is_large
-from somasift.sources.paths import SharedPath
-from somasift.sources.scratch import materialize
+from somasift.sources.scratch import materialize, scratch_folder
 
 # A block is broadcast as one integer.
 MOST_BROADCAST_BLOCKS = 2_000_000
@@ -23,14 +22,9 @@ class LocusFilter:
     A table that is small enough to be broadcast itself is left as it is.
     """
 
-    def __init__(
-        self,
-        calls: DataFrame,
-        folder: SharedPath | None = None,
-        most_blocks: int = MOST_BROADCAST_BLOCKS,
-    ) -> None:
+    def __init__(self, calls: DataFrame, most_blocks: int = MOST_BROADCAST_BLOCKS) -> None:
         self._calls = calls
-        self._folder = folder
+        self._folder = scratch_folder(calls.sparkSession)
         self._most_blocks = most_blocks
         self._lock = threading.Lock()
         self._blocks: tuple[int, DataFrame] | None = None

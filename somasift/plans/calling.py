@@ -18,12 +18,13 @@ from somasift.schemas import FEATURES, MATRIX_LABEL
 from somasift.session import run_together
 from somasift.sources import reports
 from somasift.sources.outputs import Workspace, read_table, write_table
-from somasift.sources.scratch import materialize
+from somasift.sources.scratch import materialize, stage_scratch
 from somasift.sources.tables import DataLocation
 
 log = logging.getLogger(__name__)
 
 
+@stage_scratch()
 def call_with_saved_models(
     spark: SparkSession,
     data: DataLocation,
@@ -41,6 +42,7 @@ def call_with_saved_models(
     return stages.store_somatic_sites(cohort.voted, cohort.annotations, Workspace(spark, out_dir))
 
 
+@stage_scratch()
 def select_somatic_calls(
     spark: SparkSession,
     data: DataLocation,
@@ -56,6 +58,7 @@ def select_somatic_calls(
     return stages.store_somatic_calls(cohort.voted, cohort.annotations, Workspace(spark, out_dir))
 
 
+@stage_scratch()
 def annotate_protein_effect(
     spark: SparkSession,
     data: DataLocation,
@@ -77,6 +80,7 @@ def annotate_protein_effect(
     return stages.store_protein_effects(sites, cohort, Workspace(spark, out_dir), genome_build)
 
 
+@stage_scratch()
 def refilter_somatic_calls(
     spark: SparkSession,
     data: DataLocation,
@@ -141,6 +145,7 @@ def predict_saved_ensemble(
     return voted.drop(*FEATURES, MATRIX_LABEL)
 
 
+@stage_scratch()
 def fold_confusion_matrix(
     spark: SparkSession, data: DataLocation, out_dir: str | None = None
 ) -> DataFrame:
@@ -153,6 +158,7 @@ def fold_confusion_matrix(
     return scores.drop("n_positive")
 
 
+@stage_scratch()
 def per_sample_scores(
     spark: SparkSession, data: DataLocation, out_dir: str | None = None
 ) -> DataFrame:

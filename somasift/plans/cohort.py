@@ -1,7 +1,6 @@
 """The tables that most jobs derive from their inputs, each defined once."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from somasift.plans.ready_sets import ReadySets
 from somasift.schemas import CALL_COLUMNS, FEATURES
 from somasift.session import map_jobs, run_together
 from somasift.sources.outputs import Workspace
+from somasift.sources.scratch import stage_cached
 from somasift.sources.tables import DataLocation, Tables
 
 CALL_INPUTS = ("call_stats", "curated_maf")
@@ -38,52 +38,52 @@ class Cohort(Tables):
         super().__init__(spark, data)
         self._trained_in = trained_in
 
-    @cached_property
+    @stage_cached
     def calls(self) -> DataFrame:
         """All calls, standardized but neither filtered nor deduplicated."""
         return cleaning.standardize_calls(self["call_stats"])
 
-    @cached_property
+    @stage_cached
     def passing(self) -> DataFrame:
         """The calls that pass the filters. Jobs that copies cannot affect start here."""
         return cleaning.passing_calls(self.calls)
 
-    @cached_property
+    @stage_cached
     def clean(self) -> DataFrame:
         return cleaning.clean_calls(self.calls)
 
-    @cached_property
+    @stage_cached
     def curated(self) -> DataFrame:
         return cleaning.curated_keys(self["curated_maf"])
 
-    @cached_property
+    @stage_cached
     def labelled(self) -> DataFrame:
         return cleaning.label_curated_calls(self.clean, self.curated, scout=self.passing)
 
-    @cached_property
+    @stage_cached
     def labelled_with_copies(self) -> DataFrame:
         """Saves the deduplication for jobs that count only distinct values."""
         return cleaning.label_curated_calls(self.passing, self.curated, scout=self.passing)
 
-    @cached_property
+    @stage_cached
     def sites(self) -> DataFrame:
         return cleaning.distinct_sites(self.passing).drop("n_calls")
 
-    @cached_property
+    @stage_cached
     def sample_types(self) -> DataFrame:
         """Each sample's `cancer_type`; of several, the first by name."""
         filed = self.calls.select("sample_id", "cancer_type").distinct()
         return filed.groupBy("sample_id").agg(F.expr("min(cancer_type) AS cancer_type"))
 
-    @cached_property
+    @stage_cached
     def loci(self) -> LocusFilter:
         return LocusFilter(self.passing)
 
-    @cached_property
+    @stage_cached
     def population(self) -> DataFrame:
         return population.population_records(self["population_vcf"])
 
-    @cached_property
+    @stage_cached
     def histogram(self) -> DataFrame:
         return self["panel_histogram"]
 
@@ -97,25 +97,31 @@ class Cohort(Tables):
     def panel_bins_at(self, loci: Callable[..., DataFrame]) -> DataFrame:
         return panel.bins_by_locus(loci(self.histogram, contig_name()))
 
-    def resources_at(self, loci: Callable[..., DataFrame] = all_loci) -> features.Resources:
-        """The lookup tables, each cut to the `loci` before it is parsed or shuffled."""
-        lookups = self.frequencies_at, self.annotations_at, self.panel_bins_at
+    def resources_at(
+        self, loci: Callable[..., DataFrame] = all_loci, annotations: DataFrame | None = None
+    ) -> features.Resources:
+        """The lookup tables, each cut to the `loci` before it is parsed or shuffled.
+
+        Given `annotations` take the place of the cohort's own.
+        """
+        annotated = self.annotations_at if annotations is None else lambda _: annotations
+        lookups = self.frequencies_at, annotated, self.panel_bins_at
         return features.Resources(*map_jobs(self.spark, lambda lookup: lookup(loci), lookups))
 
-    @cached_property
+    @stage_cached
     def resources(self) -> features.Resources:
         """The lookup tables for this cohort's calls. The next three give one of them each."""
         return self.resources_at(self.loci)
 
-    @cached_property
+    @stage_cached
     def frequencies(self) -> DataFrame:
         return self.frequencies_at(self.loci)
 
-    @cached_property
+    @stage_cached
     def annotations(self) -> DataFrame:
         return self.annotations_at(self.loci)
 
-    @cached_property
+    @stage_cached
     def panel_bins(self) -> DataFrame:
         return self.panel_bins_at(self.loci)
 
@@ -145,26 +151,26 @@ class Cohort(Tables):
         """The model table of the whole cohort. Every call builds it anew."""
         return features.fill_model_rows(self.model_rows(feature_names), feature_names)
 
-    @cached_property
+    @stage_cached
     def ready(self) -> ReadySets:
         return ReadySets(features.current_feature_names(self["feature_matrix"]))
 
     def training_means(self) -> DataFrame:
         return self.ready.training_means()
 
-    @cached_property
+    @stage_cached
     def ensemble(self) -> Ensemble:
         if self._trained_in:
             return Ensemble.load(Workspace(self.spark, self._trained_in)[MODELS].current())
         return Ensemble(self["saved_forests"])
 
-    @cached_property
+    @stage_cached
     def scorable(self) -> DataFrame:
         """The model table with the features that the saved ensemble needs."""
         ensemble, _ = run_together(self.spark, lambda: self.ensemble, lambda: self.resources)
         return self.model_table(ensemble.features)
 
-    @cached_property
+    @stage_cached
     def voted(self) -> DataFrame:
         """The model table with the saved ensemble's votes."""
         table = self.scorable

@@ -21,10 +21,12 @@ from somasift.sources.feature_files import scan_feature_matrix
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import Workspace
 from somasift.sources.paths import SharedPath
+from somasift.sources.scratch import stage_scratch
 from somasift.sources.tables import DataLocation, Tables, fingerprint_files, literal_rows
 from somasift.sources.text import LATIN_1
 
 
+@stage_scratch()
 def import_cohort(
     spark: SparkSession,
     out_dir: str,
@@ -144,6 +146,7 @@ def ingest_population_vcf(
     return cleaning.union_sample_tables(map_jobs(spark, convert, files))
 
 
+@stage_scratch()
 def ingest_annotated_vcf(
     spark: SparkSession, data: DataLocation, out_dir: str | None = None
 ) -> DataFrame:
@@ -155,6 +158,7 @@ def ingest_annotated_vcf(
     return Workspace(spark, out_dir)[PARSED_ANNOTATIONS].write(annotations)
 
 
+@stage_scratch()
 def ingest_annotated_folder(
     spark: SparkSession, folder: str, out_dir: str | None = None, encoding: str = LATIN_1
 ) -> DataFrame:
@@ -166,6 +170,7 @@ def ingest_annotated_folder(
     return Workspace(spark, out_dir)[PARSED_ANNOTATIONS].write(annotations)
 
 
+@stage_scratch()
 def ingest_feature_matrix(
     spark: SparkSession, folder: str, out_dir: str | None = None, label: str = MATRIX_LABEL
 ) -> DataFrame:
@@ -201,6 +206,7 @@ def _load(lines: DataFrame, layout: Layout, workspace: Workspace) -> DataFrame:
     return rows.read()
 
 
+@stage_scratch()
 def _load_curated(lines: DataFrame, workspace: Workspace) -> DataFrame:
     loci = deliveries.curated_loci(_load(lines, MAF_FILES, workspace))
     return workspace["curated_loci"].write(loci)

@@ -1,7 +1,7 @@
 """The stages of a run. Each reads the results before it from the workspace and publishes its own.
 
 A stage publishes its result last and with the tag it is given, so that a stopped run can tell
-which stages are finished.
+which stages are finished. Its scratch tables are freed as soon as it ends.
 """
 
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ from somasift.schemas import CALL_IDENTITY, LABEL, SITE, VARIANT
 from somasift.session import run_together
 from somasift.sources.outputs import Workspace, read_table, write_table
 from somasift.sources.reports import write_somatic_maf, write_somatic_sites, write_training_reports
-from somasift.sources.scratch import materialize
+from somasift.sources.scratch import materialize, stage_scratch
 from somasift.sources.text import write_delimited
 
 LABELLED_CALLS = "labelled_calls"
@@ -52,6 +52,7 @@ ANNOTATING = {
 }
 
 
+@stage_scratch()
 def store_labelled_calls(cohort: Cohort, workspace: Workspace, tag: str = "") -> DataFrame:
     """Labelled calls in genomic order. The stage is not finished until the quarantine is too."""
     ordered = ordering.sort_genomic(cohort.labelled)
@@ -65,14 +66,16 @@ def store_labelled_calls(cohort: Cohort, workspace: Workspace, tag: str = "") ->
     return stored
 
 
+@stage_scratch()
 def store_annotations(
     cohort: Cohort, workspace: Workspace, annotate: str, tag: str = ""
 ) -> DataFrame:
     """The annotations of the stored calls' sites, parsed or computed once for all later stages."""
-    sites = cleaning.distinct_sites(workspace[LABELLED_CALLS].read())
-    parts = []
+    labelled = workspace[LABELLED_CALLS].read()
+    sites, parts = cleaning.distinct_sites(labelled), []
     if annotate != "all":
-        parts.append(cohort.annotations.join(sites, list(SITE), "left_semi"))
+        nearby = cohort.annotations_at(LocusFilter(labelled))
+        parts.append(nearby.join(sites, list(SITE), "left_semi"))
     if annotate == "missing":
         parts = [materialize(parts[0])]
         sites = sites.join(parts[0], list(SITE), "left_anti")
@@ -82,12 +85,16 @@ def store_annotations(
     return workspace[SITE_ANNOTATIONS].write(cleaning.union_sample_tables(parts), tag)
 
 
+@stage_scratch()
 def store_enriched_calls(
-    cohort: Cohort, annotations: DataFrame, workspace: Workspace, tag: str = ""
+    cohort: Cohort, annotations: DataFrame | None, workspace: Workspace, tag: str = ""
 ) -> DataFrame:
-    """The stored labelled calls with all evidence, published only if no lookup changed a count."""
+    """The stored labelled calls with all evidence, published only if no lookup changed a count.
+
+    Without `annotations`, the cohort's own are used.
+    """
     labelled = workspace[LABELLED_CALLS].read()
-    resources = features.Resources(cohort.frequencies, annotations, cohort.panel_bins)
+    resources = cohort.resources_at(LocusFilter(labelled), annotations)
     with workspace[ENRICHED_CALLS].publish(tag) as folder:
         _, enriched = run_together(
             cohort.spark,
@@ -98,11 +105,13 @@ def store_enriched_calls(
     return enriched
 
 
+@stage_scratch()
 def store_model_table(workspace: Workspace, config: TrainingConfig, tag: str = "") -> DataFrame:
     table = features.model_table(workspace[ENRICHED_CALLS].read(), config.features)
     return workspace[MODEL_TABLE].write(table, tag)
 
 
+@stage_scratch()
 def store_split(
     table: DataFrame, workspace: Workspace, config: TrainingConfig, tag: str = ""
 ) -> DataFrame:
@@ -125,6 +134,7 @@ def read_split(workspace: Workspace, name: str) -> DataFrame:
     return read_table(workspace[SPLIT].current() / name)
 
 
+@stage_scratch()
 def store_models(
     train: DataFrame, workspace: Workspace, config: TrainingConfig, tag: str = ""
 ) -> None:
@@ -148,6 +158,7 @@ def predict_out_of_fold(
     return load_models(workspace, config).predict_by(folded, "fold")
 
 
+@stage_scratch()
 def store_training_reports(
     train: DataFrame, workspace: Workspace, config: TrainingConfig, tag: str = ""
 ) -> DataFrame:
@@ -160,11 +171,13 @@ def store_training_reports(
     return stored
 
 
+@stage_scratch()
 def store_holdout_votes(workspace: Workspace, config: TrainingConfig, tag: str = "") -> DataFrame:
     voted = load_models(workspace, config).vote(read_split(workspace, "holdout"))
     return workspace[HOLDOUT_VOTES].write(voted.select(*CALL_IDENTITY, "votes", "pred"), tag)
 
 
+@stage_scratch()
 def store_somatic_sites(
     voted: DataFrame, annotations: DataFrame, workspace: Workspace, tag: str = ""
 ) -> DataFrame:
@@ -175,6 +188,7 @@ def store_somatic_sites(
     return sites
 
 
+@stage_scratch()
 def store_somatic_calls(
     voted: DataFrame, annotations: DataFrame, workspace: Workspace
 ) -> DataFrame:
@@ -185,6 +199,7 @@ def store_somatic_calls(
     return calls
 
 
+@stage_scratch()
 def store_protein_effects(
     sites: DataFrame, cohort: Cohort, workspace: Workspace, genome_build: str, tag: str = ""
 ) -> DataFrame:

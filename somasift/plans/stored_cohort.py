@@ -1,7 +1,6 @@
 """A cohort that takes its calls and resources from what earlier jobs have stored."""
 
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from somasift.plans.cohort import ANNOTATION_INPUTS, CALL_INPUTS, Cohort
 from somasift.schemas import BINS, LABELLED_COLUMNS, PANEL_LOCUS, SITE
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import Output, Workspace, make_tag
+from somasift.sources.scratch import stage_cached
 from somasift.sources.tables import DataLocation
 
 POPULATION = "population"
@@ -63,23 +63,23 @@ class StoredCohort(Cohort):
         self.panel_store = panel_store(workspace)
         self.annotation_store = annotation_store(workspace)
 
-    @cached_property
+    @stage_cached
     def labelled(self) -> DataFrame:
         if self.call_store.exists():
             return self.call_store.read().select(*LABELLED_COLUMNS)
         return super().labelled
 
-    @cached_property
+    @stage_cached
     def passing(self) -> DataFrame:
         return self.labelled if self.call_store.exists() else super().passing
 
-    @cached_property
+    @stage_cached
     def population(self) -> DataFrame:
         if self._population_outputs:
             return cleaning.union_sample_tables(out.read() for out in self._population_outputs)
         return super().population
 
-    @cached_property
+    @stage_cached
     def histogram(self) -> DataFrame:
         if self.panel_store.exists():
             return self.panel_store.read().select(*PANEL_LOCUS, F.array(*BINS).alias("bins"))
@@ -112,7 +112,7 @@ class StoredCohort(Cohort):
         inputs = [name for name in names if not versions[name]]
         return make_tag(versions, inputs and super().fingerprint(*inputs))
 
-    @cached_property
+    @stage_cached
     def _population_outputs(self) -> list[Output]:
         if sources := list(self._workspace.child(POPULATION).outputs()):
             return sources

@@ -34,7 +34,7 @@ from somasift.schemas import CALL_IDENTITY, LABEL, MATRIX_LABEL, NONCODING_FLAG,
 from somasift.session import map_jobs, run_together
 from somasift.sources.feature_files import scan_enriched_calls, scan_feature_matrix
 from somasift.sources.outputs import Workspace, read_table, write_table
-from somasift.sources.scratch import materialize, scratch_path
+from somasift.sources.scratch import materialize, scratch_folder, stage_scratch
 from somasift.sources.tables import DataLocation
 from somasift.sources.text import write_delimited
 
@@ -155,13 +155,15 @@ def _run_stages(
 
     _, holdout = run_together(spark, report, call_holdout)
     drawn = stages.read_split(workspace, "samples").where("split = 'train'")
-    trained_on = splits.rows_of_samples(table.select(*CALL_IDENTITY), drawn)
+    # The draw has exactly `n_train_samples` rows.
+    trained_on = table.select(*CALL_IDENTITY).join(F.broadcast(drawn), "sample_id", "left_semi")
     rows = holdout.selectExpr("*", "'holdout' AS split").unionByName(
         trained_on.selectExpr("*", "'train' AS split"), allowMissingColumns=True
     )
     return annotation.join_annotations(rows, annotations, scout=table)
 
 
+@stage_scratch()
 def build_and_train(
     spark: SparkSession,
     data: DataLocation | None = None,
@@ -261,6 +263,7 @@ def transfer_across_cancer_types(
     return scores.select(*by, "n_samples", *metrics.SCORE_COLUMNS)
 
 
+@stage_scratch()
 def train_per_cancer_type(
     spark: SparkSession,
     data: DataLocation,
@@ -275,7 +278,7 @@ def train_per_cancer_type(
     cohort, workspace, by = Cohort(spark, data), Workspace(spark, out_dir), ["cancer_type"]
     made_from = (cohort.fingerprint(*CALL_INPUTS, *RESOURCE_INPUTS), config)
     tables = features.fill_model_rows(cohort.model_rows(config.features, by), config.features, by)
-    rows = write_table(cleaning.drop_training_noise(tables), scratch_path(spark, "types"), by)
+    rows = write_table(cleaning.drop_training_noise(tables), scratch_folder(spark) / "types", by)
     counted = rows.groupBy(*by).agg(F.expr("count(DISTINCT sample_id) AS n_samples"))
     sizes = materialize(cohort.calls.select(*by).distinct().join(counted, by, "left").fillna(0))
     with workspace["skipped_types"].publish() as folder:
@@ -293,6 +296,7 @@ def train_per_cancer_type(
     return spark.read.schema(FOLD_SCORES_SCHEMA).parquet(*paths)
 
 
+@stage_scratch()
 def train_presplit_ensemble(
     spark: SparkSession,
     data: DataLocation,
@@ -306,6 +310,7 @@ def train_presplit_ensemble(
     return _train_presplit(Cohort(spark, data).ready, Workspace(spark, out_dir), config)
 
 
+@stage_scratch()
 def train_presplit_files(
     spark: SparkSession,
     train: Sequence[str],
@@ -357,6 +362,7 @@ def _train_presplit(ready: ReadySets, workspace: Workspace, config: TrainingConf
     return ready.store_scores(ensemble, workspace)
 
 
+@stage_scratch()
 def _store_fold_scores(rows: DataFrame, own: Workspace, config: TrainingConfig, tag: str) -> None:
     by = ["cancer_type", "fold"]
     predicted = stages.predict_out_of_fold(rows, own, config)

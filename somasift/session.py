@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,10 +42,13 @@ def map_jobs(
 ) -> list[Result]:
     """Run `job` on every item, several at a time, and return the results in order.
 
-    The threads only submit Spark work. They inherit the caller's job group and pool.
+    The threads only submit Spark work. They inherit the caller's job group, pool and scratch.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 

@@ -1,14 +1,19 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder.
 
 They outlive any executor. Each application works in a folder of its own, which it creates.
-This library never removes anything outside it.
+A table lasts until the end of the `stage_scratch` block in which it was made, or else until the
+application ends. This library never removes anything but its own tables and checkpoints.
 """
 
 import tempfile
+import threading
 import uuid
-from contextlib import AbstractContextManager
-from functools import cache
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache, wraps
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +23,56 @@ from somasift.sources.paths import SharedPath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+class _Stage(ExitStack):
+    """What a `stage_scratch` block has to free. Its folder is made when it is first needed."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._lock = threading.Lock()
+        self._folder: SharedPath | None = None
+
+    def folder(self, spark: SparkSession) -> SharedPath:
+        with self._lock:
+            self._folder = self._folder or self.enter_context(working_folder(spark))
+        return self._folder
+
+
+# The open blocks, outermost first. `map_jobs` hands them on to its threads.
+_stages: ContextVar[tuple[_Stage, ...]] = ContextVar("stages", default=())
+
+
+@contextmanager
+def stage_scratch() -> Iterator[None]:
+    """Free the tables and checkpoints made in this block when it ends, be it by an error.
+
+    It also serves as a decorator. What leaves the block must be published, or be stored in the
+    `scratch_folder` that was current before the block.
+    """
+    with _Stage() as stage:
+        outside = _stages.set((*_stages.get(), stage))
+        try:
+            yield
+        finally:
+            _stages.reset(outside)
+
+
+def stage_cached(compute: Callable[[Any], Any]) -> property:
+    """A `cached_property` for values that may rest on scratch tables.
+
+    A value is seen only in the `stage_scratch` block that computed it, and in blocks within that.
+    """
+
+    @wraps(compute)
+    def get(owner: Any) -> Any:
+        known, stages = vars(owner).setdefault("_stage_cached", {}), _stages.get()
+        for depth in range(len(stages) + 1):
+            if (compute, stages[:depth]) in known:
+                return known[compute, stages[:depth]]
+        return known.setdefault((compute, stages), compute(owner))
+
+    return property(get)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -30,10 +85,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> SharedPath:
-    """A path that nothing uses yet, inside this application's scratch folder."""
+    """A path that nothing uses yet, and that lasts as long as the application."""
     return _application_folder(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> SharedPath:
+    """The folder of the innermost `stage_scratch` block, or else of the application."""
+    stages = _stages.get()
+    return stages[-1].folder(spark) if stages else _application_folder(spark, shared_folder(spark))
+
+
 def working_folder(spark: SparkSession) -> AbstractContextManager[SharedPath]:
     """A new scratch folder for tables that nothing reads after the block."""
     parent = _application_folder(spark, shared_folder(spark))
@@ -41,13 +102,13 @@ def working_folder(spark: SparkSession) -> AbstractContextManager[SharedPath]:
 
 
 def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
-    """Compute `rows` once and go on from the written table.
+    """Compute `rows` once and go on from the written table, in `folder` or the `scratch_folder`.
 
     This cuts the lineage as `checkpoint()` would. Being Parquet, the table also lets later steps
     read only their columns, and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = str(folder / uuid.uuid4().hex if folder else scratch_path(spark, "table"))
+    path = str((folder or scratch_folder(spark)) / f"table-{uuid.uuid4().hex}")
     # Dictionaries would double the time to write a table that is read only a few times.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -58,7 +119,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(str(scratch_path(rows.sparkSession, "checkpoints")))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if stages := _stages.get():
+        checkpoints = getattr(context._jvm, "org.apache.spark.rdd.ReliableRDDCheckpointData")
+        number = stored._jdf.queryExecution().analyzed().rdd().id()
+        stages[-1].callback(checkpoints.cleanCheckpoint, context._jsc.sc(), number)
+    return stored
 
 
 @cache

@@ -22,7 +22,7 @@ from somasift.schemas import (
 from somasift.session import map_jobs
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import AppendLog, Workspace
-from somasift.sources.scratch import materialize, working_folder
+from somasift.sources.scratch import materialize, stage_scratch
 from somasift.streaming.runtime import (
     StreamJob,
     StreamSettings,
@@ -101,12 +101,12 @@ def stream_site_catalog(
     catalog = KeyedTable(workspace["site_catalog"], SITE)
     to_annotate = AppendLog(workspace["sites_to_annotate"])
 
+    @stage_scratch()
     def hand_on(changed: DataFrame, batch_no: int) -> None:
-        with working_folder(workspace.spark) as folder:
-            if to_annotate.output.versions():
-                earlier = LocusFilter(changed, folder)(to_annotate.read(without_batch=batch_no))
-                changed = changed.join(earlier, list(SITE), "left_anti")
-            to_annotate.append(changed.select(*VARIANT), batch_no)
+        if to_annotate.output.versions():
+            earlier = LocusFilter(changed)(to_annotate.read(without_batch=batch_no))
+            changed = changed.join(earlier, list(SITE), "left_anti")
+        to_annotate.append(changed.select(*VARIANT), batch_no)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         write_together(
@@ -191,10 +191,10 @@ def stream_somatic_calls(
         enriched = panel.with_panel_scores(join_lookup(batch, evidence, VARIANT, scout=batch))
         return ensemble.vote(features.fill_constants(enriched, training_means))
 
+    @stage_scratch()
     def upsert(batch: DataFrame, _: int) -> None:
-        with working_folder(workspace.spark) as folder:
-            somatic = vote(batch, LocusFilter(batch, folder)).where("pred = 1")
-            table.upsert(somatic.select(*table.key).distinct())
+        somatic = vote(batch, LocusFilter(batch)).where("pred = 1")
+        table.upsert(somatic.select(*table.key).distinct())
 
     def read() -> DataFrame:
         return table.read().groupBy(*SAMPLE_SITE).agg(F.expr("max(votes) AS votes"))
