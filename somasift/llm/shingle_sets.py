@@ -37,7 +37,7 @@ def profile_sets(corpus: Corpus, width: int) -> DataFrame:
     """`doc_id`, `n_shingles`, and a 128-bit `digest` that equal sets share."""
 
     def profile(batches: Batches) -> Batches:
-        for doc_ids, keys, offsets in _sets(batches, width):
+        for doc_ids, keys, offsets in hashed_sets(batches, width):
             digests = [xxhash.xxh3_128_digest(one) for one in np.split(keys, offsets[1:-1])]
             sizes = np.diff(offsets)
             yield pa.record_batch({"doc_id": doc_ids, "n_shingles": sizes, "digest": digests})
@@ -58,11 +58,14 @@ def shared_shingles(
     by_shingle = Exchange({"key": 7, "doc_id": 8}, n_buckets)
     by_document = Exchange({"key": 8, "doc_id": 8}, n_buckets)
     by_set = Exchange({"set_id": 8, "size": 8, "n_docs": 8}, n_buckets)
-    found = hot_keys(corpus.rows, lambda rows: (some[1] for some in _sets(rows, width)), hot_count)
+    found = hot_keys(
+        corpus.rows, lambda rows: (some[1] for some in hashed_sets(rows, width)), hot_count
+    )
     hot = corpus.rows.sparkSession.sparkContext.broadcast(found)
 
     def deal_shingles(batches: Batches) -> Batches:
-        chunks = ((keys, ids[owners_of(offsets)]) for ids, keys, offsets in _sets(batches, width))
+        sets = hashed_sets(batches, width)
+        chunks = ((keys, ids[owners_of(offsets)]) for ids, keys, offsets in sets)
         for keys, doc_ids in buffered(chunks):
             routes = np.where(is_among(keys, hot.value), doc_ids, keys)
             yield by_shingle.pack(routes, (keys, doc_ids))
@@ -119,7 +122,7 @@ def _gather(
     )
 
 
-def _sets(batches: Batches, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def hashed_sets(batches: Batches, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """The ids of a few documents at a time, with their distinct hashes and those lists' offsets."""
     for block in text_blocks(batches):
         for first in range(0, len(block), _TEXTS_PER_SORT):
