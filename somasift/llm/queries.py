@@ -1,20 +1,29 @@
 """Each operator on its whole table, with the settings used in production.
 
-`data` is a folder with the Parquet tables `documents`, `labels`, `benchmark` and `pages`.
+`data` is a folder with the Parquet tables `documents`, `labels`, `benchmark`, `pages` and
+`embeddings`.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from somasift.llm.decontamination import mark_contaminated
 from somasift.llm.exact_dedup import mark_exact_copies
+from somasift.llm.filter_audit import audit_filters
 from somasift.llm.jaccard_join import jaccard_groups
+from somasift.llm.minhash_dedup import minhash_groups
 from somasift.llm.piece_sampling import sample_pieces
 from somasift.llm.substring_dedup import remove_repeated_passages
 from somasift.llm.suffix_tree import fit_suffix_tree
+from somasift.llm.text_filters import FILTERS, judge_texts, with_labels
 from somasift.llm.token_store import write_token_store
 from somasift.llm.tokenizer_files import tokenizer_path
 from somasift.llm.toxicity import ToxicityModel, fit_toxicity
 from somasift.llm.url_filter import SiteRule, judge_urls
+from somasift.llm.vector_codes import compress_vectors
+from somasift.operators.joins import join_lookup
 from somasift.sources.scratch import scratch_path
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -106,3 +115,33 @@ def stored_token_ids(
     location = out_dir or str(scratch_path(spark, "tokens"))
     tokens = write_token_store(docs, tokenizer_path(BYTE_TOKENIZER, tokenizers), location, end_id=0)
     return tokens.fetch(docs).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def filter_audit(spark: SparkSession, data: str) -> DataFrame:
+    """What the five text filters, lettered A to E, remove from each source in every order."""
+    judged = judge_texts(read_table(spark, data, "documents"), part="source")
+    lettered = judged.withColumnsRenamed(dict(zip(FILTERS, "ABCDE")))
+    labels = read_table(spark, data, "labels")
+    verdicts = with_labels(lettered, labels, good="quality = 1", toxic="toxic = 1")
+    return audit_filters(verdicts, list("ABCDE"), "part", ["good", "toxic"], separator="")
+
+
+def vector_codes(spark: SparkSession, data: str) -> DataFrame:
+    """Every usable embedding's code and error, its label's error, and a digest of the codebooks."""
+    compressed = compress_vectors(read_table(spark, data, "embeddings"), carry=["label"])
+    digest = hashlib.sha256(",".join(map(str, compressed.codebooks.ravel())).encode())
+    # Inside a struct, null labels are equal to each other.
+    codes = compressed.codes
+    per_label = codes.groupBy("carried").agg(F.sum("error").alias("label_error"))
+    return join_lookup(codes, per_label, ["carried"], scout=codes).selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"'{digest.hexdigest()}' AS codebooks_sha256",
+    )
+
+
+def minhash_copy_groups(spark: SparkSession, data: str) -> DataFrame:
+    """Every document with its group of near copies, by shingles of four words at 0.8."""
+    return minhash_groups(read_table(spark, data, "documents"), threshold=0.8, shingle_words=4)

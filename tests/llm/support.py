@@ -3,10 +3,15 @@
 import random
 import re
 import string
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from somasift.llm.sql import expected_sql
 from tests.support import frame
 
 # Names that the operators use for columns of their own.
@@ -61,3 +66,12 @@ def with_odd_ids(texts: dict[int, str | None]) -> list[tuple[int | None, str | N
     """Rows that mean just these documents: one has no id, one repeats, one has a lesser text."""
     doc_id, text = next(row for row in texts.items() if row[1])
     return [*texts.items(), (None, text), (doc_id, text), (doc_id, None)]
+
+
+def expected_rows(name: str, data: str) -> pa.Table:
+    """What the DuckDB SQL of this name gives on a folder's `documents` and `labels`."""
+    database = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
+    for table in ("documents", "labels"):
+        if Path(data, f"{table}.parquet").exists():
+            database.register(table, pq.read_table(Path(data, f"{table}.parquet")))
+    return database.sql(expected_sql(name)).to_arrow_table()
