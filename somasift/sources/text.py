@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from somasift.errors import InputError
 from somasift.operators.joins import join_per_group
-from somasift.operators.ordering import running_totals
 from somasift.sources.paths import SharedPath
 from somasift.sources.scratch import materialize
 
@@ -36,8 +34,8 @@ STORED_CSV_OPTIONS = {
 def scan_lines(spark: SparkSession, paths: str | list[str], encoding: str = UTF_8) -> DataFrame:
     """Every line of the plain or gzip files below `paths`, without its line feed.
 
-    Each has its `file_path`, `file_name`, and the file's UTC modification time as `arrived_at`.
-    Within a file, lines are ordered by `block` and then `place`.
+    Each has its `file_path`, `file_name`, `file_size`, and the file's UTC modification time as
+    `arrived_at`. Within a file, lines are ordered by `block` and then `place`.
     """
     text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     line = "make_valid_utf8(value)" if encoding == UTF_8 else f"decode(binary(value), '{encoding}')"
@@ -48,6 +46,7 @@ def scan_lines(spark: SparkSession, paths: str | list[str], encoding: str = UTF_
             for name in ("file_path", "file_name")
         ),
         f"timestampadd(MICROSECOND, {modified}, TIMESTAMP_NTZ '1970-01-01') AS arrived_at",
+        "_metadata.file_size",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS place",
         f"{line} AS line",
@@ -67,33 +66,10 @@ def scan_numbered_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -
     earlier = "sum(n_lines) OVER (PARTITION BY file_path ORDER BY block) - n_lines"
     shifts = blocks.selectExpr("file_path", "block", f"{earlier} - first_place + 1 AS shift")
     return join_per_group(lines, shifts, ["file_path", "block"]).selectExpr(
-        "file_path", "file_name", "place + shift AS line_no", "line", "arrived_at"
+        "* EXCEPT (place, shift)", "place + shift AS line_no"
     )
 
 
-def join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Join the numbered lines of each CSV record that has line ends inside its quotes.
-
-    Such a record runs from one line with an odd number of quotes to the next. Counting those lines
-    finds it without reading the file from its start, so a large file is still read by many tasks.
-    """
-    odd = """int((length(line) - length(replace(line, '"'))) % 2)"""
-    odd_lines = lines.where(f"{odd} = 1")
-    if odd_lines.isEmpty():
-        return lines
-    if unclosed := odd_lines.groupBy("file_path").count().where("count % 2 = 1").first():
-        raise InputError(f"{unclosed.file_path} has a quote that is never closed")
-    counted = running_totals(lines, ["file_path", "line_no"], {"odd_before": odd})
-    is_part = f"odd_before % 2 + {odd} > 0"
-    same_record = [name for name in lines.columns if name not in ("line_no", "line")]
-    records = counted.where(is_part).groupBy(*same_record, F.expr("odd_before DIV 2")).agg(
-        F.expr("min(line_no) AS line_no"),
-        F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n') AS line"),
-    )
-    whole = counted.where(f"NOT {is_part}").select(*lines.columns)
-    return materialize(whole.union(records.select(*lines.columns)))
-
-
 def drop_carriage_return(lines: DataFrame) -> DataFrame:
     """Remove the one carriage return that a Windows line end leaves on `line`."""
     trimmed = r"CASE WHEN endswith(line, '\r') THEN left(line, length(line) - 1) ELSE line END"
