@@ -13,17 +13,21 @@ from somasift.operators.genome import TILE_WIDTH
 from somasift.operators.joins import join_per_group
 from somasift.operators.ordering import running_totals
 from somasift.sources.scratch import materialize
-from somasift.sources.text import scan_numbered_lines
+from somasift.sources.text import LATIN_1, scan_numbered_lines
+
+# The line reader skips a byte order mark.
+_MARK_BYTES = 3
 
 
 def scan_fasta(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The tiles (`chrom`, `tile`, `seq`) and the contigs (`chrom`, `contig_length`) of a genome.
 
     `path` is a file, or a folder of pieces that make up one file in name order. A piece may end
-    anywhere but in a header line. A contig is named by its header's first word, in plain spelling.
+    at any byte. A contig is named by its header's first word, in plain spelling.
     Bases before the first header, anything but letters among the bases, and a repeated name fail.
     """
-    lines = scan_numbered_lines(spark, path).selectExpr(
+    # In this encoding a character is a byte, so lengths can be held against the files' sizes.
+    lines = _join_cut_headers(scan_numbered_lines(spark, path, LATIN_1)).selectExpr(
         "file_path", "line_no", r"replace(line, '\r') AS line", "startswith(line, '>') AS is_header"
     )
     totals = {"headers_before": "int(is_header)", "bases_before": "if(is_header, 0, length(line))"}
@@ -42,9 +46,45 @@ def scan_fasta(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return _tiles(bases), contigs.select("chrom", "contig_length")
 
 
+def _join_cut_headers(lines: DataFrame) -> DataFrame:
+    """Put together each header line that runs on from one piece into the next ones.
+
+    Bases are counted and not lines, so a line of bases may stay in parts, however long it is.
+    """
+    pieces = materialize(
+        lines.groupBy("file_path").agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("sum(length(line) + 1) - max(file_size) AS surplus"),
+            F.expr("max_by(startswith(line, '>'), line_no) AS ends_in_header"),
+        )
+    )
+    is_cut, is_whole = (f"surplus IN ({n}, {n - _MARK_BYTES})" for n in (1, 0))
+    doubtful = pieces.where(f"ends_in_header AND NOT {is_whole}")
+    if doubtful.isEmpty() or pieces.count() == 1:
+        return lines
+    if compressed := doubtful.where(f"NOT {is_cut}").first():
+        raise InputError(f"{compressed.file_path} is compressed and may end within a header")
+
+    counted = running_totals(pieces, ["file_path"], {"ends_before": f"n_lines - int({is_cut})"})
+    numbered = join_per_group(lines, counted, ["file_path"]).selectExpr(
+        "file_path", "line_no", "line", "ends_before + line_no AS whole_no"
+    )
+    headers = numbered.where("startswith(line, '>')").groupBy("whole_no")
+    marked = join_per_group(numbered, headers.agg(F.expr("min(file_path) begins")), ["whole_no"])
+    in_header = F.expr("(file_path >= begins) IS TRUE")
+    parts = marked.where(in_header).groupBy("begins", "whole_no")
+    joined = parts.agg(
+        F.expr("min_by(line_no, file_path)"),
+        F.expr("array_join(sort_array(collect_list(struct(file_path, line))).line, '')"),
+    )
+    others = marked.where(~in_header).select("file_path", "line_no", "line")
+    return others.union(joined.drop("whole_no"))
+
+
 def _contigs(lines: DataFrame) -> DataFrame:
+    name = rf"make_valid_utf8(string(encode(regexp_extract(line, r'^>(\S*)', 1), '{LATIN_1}')))"
     described = lines.groupBy("contig_no").agg(
-        F.expr(r"max(if(is_header, regexp_extract(line, r'^>(\S*)', 1), NULL)) AS chrom"),
+        F.expr(f"max(if(is_header, {name}, NULL)) AS chrom"),
         F.expr("min(bases_before) AS first_base"),
         F.expr("sum(if(is_header, 0, length(line))) AS contig_length"),
     )

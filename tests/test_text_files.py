@@ -2,17 +2,21 @@
 
 import csv
 import gzip
+import io
 import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from somasift.errors import InputError
+from somasift.functions.fields import csv_fields, unquote
 from somasift.operators.annotation import FIELD_NAMES, flag_noncoding
 from somasift.plans import ingest, preparation
 from somasift.schemas import CALLER_TYPES, FEATURES
 from somasift.sources import vcf
+from somasift.sources.csv_records import join_quoted_lines
 from somasift.sources.feature_files import CSV_NAMES, scan_enriched_calls, scan_feature_matrix
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import Workspace
@@ -147,6 +151,55 @@ def test_quoted_csv_is_read_by_name_across_file_blocks(spark, folder, settings):
     assert rows_of(scan_enriched_calls(spark, str(folder), ["tumor_f"], "accepted")) == rows
 
 
+@pytest.mark.parametrize("block_bytes", [150, 1 << 20])
+def test_stray_quotes_in_an_ignored_column_lose_no_row(spark, folder, settings, block_bytes):
+    settings({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
+    remarks = {2: '5" end', 4: '"two\nlines"', 5: '"said" so"', 8: '5" end'}
+    lines = [f"{remarks.get(n, 'fine')},{f'{n},' * 31}{n % 2}" for n in range(1, 11)]
+    header = ",".join(['a\t"remark', *FEATURES, "is_somatic"])
+    (folder / "test.csv").write_text("\n".join([header, *lines]))
+    found = rows_of(scan_feature_matrix(spark, str(folder)))
+    assert sorted(found) == [("test", *[n] * 31, n % 2) for n in range(1, 11)]
+
+
+def test_any_mix_of_quotes_is_read_as_by_a_sequential_parser(spark, folder, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "300"})
+    chance, expected = random.Random(8), []
+    over_many_blocks = '"' + 'x,""\n' * 400 + '"\n'
+    for name in "abc":
+        pieces = ("".join(chance.choices('""",,\n\nx', k=1500)) for _ in range(2))
+        # Whatever came before, this ending leaves no field open.
+        text = over_many_blocks.join(f'{piece}x"x\n' for piece in pieces)
+        (folder / name).write_text(text)
+        expected += [row or [""] for row in csv.reader(io.StringIO(text))]
+    records = join_quoted_lines(scan_numbered_lines(spark, str(folder)))
+    values = F.transform(csv_fields("line"), lambda field: F.coalesce(unquote(field), F.lit("")))
+    found = rows_of(records.select("file_name", "line_no", values.alias("values")))
+    assert [row[-1] for row in found] == expected
+
+
+def test_a_record_with_very_many_quotes_and_fields(spark):
+    long = spark.range(1).selectExpr("""concat(repeat('"a",', 50000), repeat('"', 200000)) line""")
+    fields = F.transform(csv_fields("line"), unquote)
+    assert long.select(F.size(fields), F.length(fields[50_000])).first() == (50_001, 99_999)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 5, 13])
+def test_a_fasta_may_be_cut_at_any_byte(spark, folder, piece_bytes):
+    text = ">chr1 test genome\nACGT\r\nac\n\n>chré2 a>b\r\nNN\n>empty".encode()
+    for start in range(0, len(text), piece_bytes):
+        (folder / f"{start:03d}.fa").write_bytes(text[start : start + piece_bytes])
+    tiles = ingest.ingest_reference_fasta(spark, str(folder))
+    assert rows_of(tiles) == [("1", 0, "ACGTac", 6), ("é2", 0, "NN", 2)]
+
+
+def test_a_compressed_piece_may_not_end_in_a_header(spark, folder):
+    (folder / "a.fa.gz").write_bytes(gzip.compress(b">chr1 test ge"))
+    (folder / "b.fa").write_text("nome\nACGT")
+    with pytest.raises(InputError, match="within a header"):
+        ingest.ingest_reference_fasta(spark, str(folder))
+
+
 def test_fasta_pieces_of_any_line_width_become_tiles(spark, folder, out, settings):
     settings({"spark.sql.files.maxPartitionBytes": "700"})
     chance = random.Random(6)
