@@ -21,6 +21,7 @@ from somasift.plans import (
     insights,
     preparation,
     quality,
+    regions,
     resources,
     steps,
     stores,
@@ -36,6 +37,7 @@ JOB_MODULES = (
     preparation,
     resources,
     stores,
+    regions,
     watch,
     quality,
     insights,

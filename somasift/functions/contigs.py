@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 PRIMARY_CONTIGS = (*(str(number) for number in range(1, 23)), "X", "Y")
 
+# A position block has 2 ** 14 bases, which makes about 190,000 blocks of a human genome.
+BLOCK_BITS = 14
+
 
 def plain_contig(column: str) -> Column:
     """The contig without one leading `chr`, with 23 as X and 24 as Y."""
@@ -35,3 +38,9 @@ def contig_number(column: str = "chrom") -> Column:
 def contig_name(column: str = "chrom_no") -> Column:
     """The plain name of the contig with that place in genomic order."""
     return F.expr(f"CASE {column} WHEN 23 THEN 'X' WHEN 24 THEN 'Y' ELSE string({column}) END")
+
+
+def position_block(chrom: Column | str = "chrom") -> Column:
+    """One number for the contig and the block of `pos`. It ascends along each contig."""
+    contig = F.shiftleft(F.hash(chrom).cast("long"), 32)
+    return contig.bitwiseXOR(F.shiftright("pos", BLOCK_BITS))

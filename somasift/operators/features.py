@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from somasift.errors import InputError
 from somasift.functions.numbers import nan_to_null
 from somasift.operators.cleaning import distinct_sites
-from somasift.operators.joins import join_lookup, join_per_group
+from somasift.operators.joins import BLOCK, join_in_blocks, join_lookup, join_per_group
 from somasift.operators.panel import with_panel_scores
 from somasift.schemas import (
     CALL_IDENTITY,
@@ -29,7 +29,7 @@ from somasift.sources.scratch import materialize
 
 
 class Resources(NamedTuple):
-    """The lookup tables, each with one row per key: a variant, a site and a locus."""
+    """The lookup tables, each with one row per key. Those read from a store have their `BLOCK`."""
 
     frequencies: DataFrame
     annotations: DataFrame
@@ -39,15 +39,19 @@ class Resources(NamedTuple):
 def join_resources(sites: DataFrame, resources: Resources) -> DataFrame:
     """Add all that the resources know about each distinct site or variant. No gap is filled.
 
-    No key can be hot on either side, so these are plain joins. They reuse the partitioning of the
-    resources' own aggregates, and each resource is shuffled only once.
+    A stored resource is not shuffled at all. The others get plain joins, as no key can be hot on
+    either side. Those reuse the partitioning of the resource's own aggregate, its only shuffle.
     """
-    return (
-        sites.join(resources.annotations, list(SITE), "left")
-        .join(resources.frequencies, list(VARIANT), "left")
-        .join(resources.panel_bins, list(LOCUS), "left")
-        .fillna(0, [*SOURCES, NONCODING_FLAG])
-    )
+    lookups = {
+        SITE: resources.annotations,
+        VARIANT: resources.frequencies,
+        LOCUS: resources.panel_bins,
+    }
+    for keys in [keys for keys, lookup in lookups.items() if BLOCK in lookup.columns]:
+        sites = join_in_blocks(sites, lookups.pop(keys), keys)
+    for keys, lookup in lookups.items():
+        sites = sites.join(lookup, list(keys), "left")
+    return sites.drop(BLOCK).fillna(0, [*SOURCES, NONCODING_FLAG])
 
 
 def attach_evidence(

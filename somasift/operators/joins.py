@@ -6,15 +6,20 @@ much of a table. A side is broadcast only if Spark finds it small, or after its
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from somasift.functions.contigs import position_block
 from somasift.sources.scratch import materialize
 
 # Hot keys are looked for in this share of the rows.
 SCOUTED_SHARE = 0.01
 MOST_BROADCAST_GROUPS = 50_000
 
+# A table with this column is partitioned by position block. Its metadata count the buckets.
+BLOCK = "_block"
+N_BUCKETS = "n_buckets"
+
 _KEY_HASH = "_key_hash"
 
 
@@ -69,6 +74,26 @@ def join_per_group(
     return join_lookup(rows, lookup, keys, how, scout=rows)
 
 
+def join_in_blocks(sites: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join of distinct sites with a bucketed lookup, which stays where it is.
+
+    The lookup has `BLOCK` and one row per key. The sites are sent to its buckets, unless they are
+    there from an earlier join, and they keep their `BLOCK`. Spark's own join would shuffle both
+    sides, since the buckets follow only a part of the keys. A window accepts that, and gives the
+    same sort and merge.
+    """
+    layout = lookup.schema[BLOCK].metadata
+    if BLOCK not in sites.columns or sites.schema[BLOCK].metadata != layout:
+        placed = sites.drop(BLOCK).select("*", position_block().alias(BLOCK, metadata=layout))
+        sites = placed.repartition(layout[N_BUCKETS], BLOCK)
+    values = F.struct(*(name for name in lookup.columns if name not in (BLOCK, *keys)))
+    both = sites.withColumn("_is_site", F.lit(True)).unionByName(
+        lookup.select(BLOCK, *keys, values.alias("_found")), allowMissingColumns=True
+    )
+    found = F.first("_found", ignorenulls=True).over(Window.partitionBy(BLOCK, *keys))
+    return both.withColumn("_found", found).where("_is_site").select(*sites.columns, "_found.*")
+
+
 def is_large(table: DataFrame) -> bool:
     """Whether the planner takes the table to be too large to broadcast."""
     size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -6,6 +6,7 @@ import threading
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from somasift.functions.contigs import BLOCK_BITS
 from somasift.operators.joins import is_large
 from somasift.sources.scratch import materialize, scratch_folder
 
@@ -15,8 +16,29 @@ MOST_BROADCAST_BLOCKS = 2_000_000
 _BITS_PER_STEP = 3
 
 
-class LocusFilter:
-    """Keeps the rows at or near the loci of `calls`. It may keep more, but never fewer.
+class Selection:
+    """The part of the genome that a lookup needs. It may keep more rows, but never fewer.
+
+    This class itself selects everything.
+    """
+
+    def __call__(self, rows: DataFrame, chrom: Column | str = "chrom") -> DataFrame:
+        """The selected rows. `chrom` gives each row's contig in plain spelling."""
+        return rows
+
+    def overlapping(self, ranges: DataFrame) -> DataFrame | None:
+        """Those stored key ranges that may hold a selected row, or None for all.
+
+        A range has `chrom`, `first_pos` and `last_pos`, and lies within one position block.
+        """
+        return None
+
+
+all_loci = Selection()
+
+
+class LocusFilter(Selection):
+    """Selects the rows at or near the loci of `calls`.
 
     The loci are broadcast. If they are too many, blocks of 8, 64, 512, ... bases stand in for them.
     A table that is small enough to be broadcast itself is left as it is.
@@ -26,30 +48,40 @@ class LocusFilter:
         self._calls = calls
         self._folder = scratch_folder(calls.sparkSession)
         self._most_blocks = most_blocks
-        self._lock = threading.Lock()
+        self._lock = threading.RLock()
+        self._loci: DataFrame | None = None
         self._blocks: tuple[int, DataFrame] | None = None
 
     def __call__(self, rows: DataFrame, chrom: Column | str = "chrom") -> DataFrame:
-        """`chrom` gives each row's contig in plain spelling."""
         if not is_large(rows):
             return rows
         with self._lock:
             shift, blocks = self._blocks = self._blocks or self._find_blocks()
         own = F.xxhash64(chrom, F.shiftright("pos", shift))
-        return rows.join(blocks, own == F.col("_block"), "left_semi")
+        return rows.join(blocks, own == F.col("_called"), "left_semi")
+
+    def overlapping(self, ranges: DataFrame) -> DataFrame:
+        block = F.shiftright("pos", BLOCK_BITS).alias("block_no")
+        per_block = self._stored_loci().groupBy("chrom", block)
+        spans = per_block.agg(F.expr("min(pos) AS low"), F.expr("max(pos) AS high"))
+        numbered = ranges.withColumn("block_no", F.shiftright("first_pos", BLOCK_BITS))
+        paired = numbered.join(spans, ["chrom", "block_no"])
+        return paired.where("low <= last_pos AND first_pos <= high").select(*ranges.columns)
+
+    def _stored_loci(self) -> DataFrame:
+        with self._lock:
+            if self._loci is None:
+                loci = self._calls.select("chrom", "pos").distinct()
+                self._loci = materialize(loci, self._folder)
+        return self._loci
 
     def _find_blocks(self) -> tuple[int, DataFrame]:
-        blocks = self._calls.select("chrom", "pos")
+        blocks = self._stored_loci()
         for shift in itertools.count(0, _BITS_PER_STEP):
-            blocks = materialize(blocks.distinct(), self._folder)
-            keys = blocks.selectExpr("xxhash64(chrom, pos) AS _block")
+            keys = blocks.selectExpr("xxhash64(chrom, pos) AS _called")
             if blocks.count() <= self._most_blocks:
                 return shift, F.broadcast(keys)
             if shift >= 32:
                 return shift, keys
-            blocks = blocks.withColumn("pos", F.shiftright("pos", _BITS_PER_STEP))
-
-
-def all_loci(rows: DataFrame, chrom: Column | str = "chrom") -> DataFrame:
-    """Stands in for a `LocusFilter` where a whole resource is wanted."""
-    return rows
+            coarser = blocks.withColumn("pos", F.shiftright("pos", _BITS_PER_STEP))
+            blocks = materialize(coarser.distinct(), self._folder)

@@ -56,6 +56,11 @@ def flatten_bins(histogram: DataFrame) -> DataFrame:
     return histogram.selectExpr(*PANEL_LOCUS, *bins)
 
 
+def gather_bins(flat: DataFrame) -> DataFrame:
+    """Undo `flatten_bins`."""
+    return flat.withColumn("bins", F.array(*BINS)).drop(*BINS)
+
+
 def check_bin_count(histogram: DataFrame) -> None:
     """Fail if a histogram has more or fewer than eight bins."""
     wrong = histogram.where(f"NOT size(bins) <=> {len(BINS)}").select(*PANEL_LOCUS).first()
@@ -103,14 +108,17 @@ def describe_additions(panels: DataFrame, measurements: DataFrame) -> DataFrame:
     )
 
 
-def bins_by_locus(histogram: DataFrame) -> DataFrame:
-    """One row per locus with the bins of both panels, so one join serves both."""
+def bins_by_locus(histogram: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per locus with the bins of both panels, so one join serves both.
+
+    `keep` names columns that follow from the locus.
+    """
     columns = [
         F.expr(f"max(CASE WHEN panel = '{panel}' THEN bins[{place}] END) AS {name}")
         for panel in PANELS
         for place, name in enumerate(PANEL_BINS[panel])
     ]
-    return with_contig_names(histogram).groupBy(*LOCUS).agg(*columns)
+    return with_contig_names(histogram).groupBy(*keep, *LOCUS).agg(*columns)
 
 
 def lookup_panel_histogram(

@@ -1,6 +1,7 @@
 """The tables that most jobs derive from their inputs, each defined once."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from somasift.functions.contigs import contig_name, plain_contig
 from somasift.models.ensemble import Ensemble
 from somasift.operators import annotation, cleaning, features, panel, population
-from somasift.operators.loci import LocusFilter, all_loci
+from somasift.operators.loci import LocusFilter, Selection, all_loci
 from somasift.plans.ready_sets import ReadySets
 from somasift.schemas import CALL_COLUMNS, FEATURES
 from somasift.session import map_jobs, run_together
 from somasift.sources.outputs import Workspace
+from somasift.sources.position_files import store_by_position
 from somasift.sources.scratch import stage_cached
 from somasift.sources.tables import DataLocation, Tables
 
@@ -20,6 +22,14 @@ CALL_INPUTS = ("call_stats", "curated_maf")
 ANNOTATION_INPUTS = ("annotated_vcf", "vcf_headers")
 EVIDENCE_INPUTS = ("population_vcf", "panel_histogram")
 RESOURCE_INPUTS = (*ANNOTATION_INPUTS, *EVIDENCE_INPUTS)
+LOOKUP_INPUTS = {
+    "frequencies": ("population_vcf",),
+    "annotations": ANNOTATION_INPUTS,
+    "panel_bins": ("panel_histogram",),
+}
+
+Lookup = Callable[[Selection], DataFrame]
+ResourceLookup = Callable[[Selection], features.Resources]
 
 # The result under which training jobs publish their forests.
 MODELS = "models"
@@ -81,33 +91,58 @@ class Cohort(Tables):
 
     @stage_cached
     def population(self) -> DataFrame:
-        return population.population_records(self["population_vcf"])
+        return self.population_at(all_loci)
 
     @stage_cached
     def histogram(self) -> DataFrame:
         return self["panel_histogram"]
 
-    def frequencies_at(self, loci: Callable[..., DataFrame]) -> DataFrame:
-        return population.frequencies_by_variant(loci(self.population))
+    def check_panels(self) -> None:
+        panel.check_bin_count(self.histogram)
+
+    def population_at(self, loci: Selection) -> DataFrame:
+        return loci(population.population_records(self["population_vcf"]))
+
+    def frequencies_at(self, loci: Selection) -> DataFrame:
+        return population.frequencies_by_variant(self.population_at(loci))
 
-    def annotations_at(self, loci: Callable[..., DataFrame]) -> DataFrame:
+    def annotations_at(self, loci: Selection) -> DataFrame:
         records = loci(self["annotated_vcf"], plain_contig("chrom"))
         return annotation.site_annotations(records, self["vcf_headers"])
 
-    def panel_bins_at(self, loci: Callable[..., DataFrame]) -> DataFrame:
+    def panel_bins_at(self, loci: Selection) -> DataFrame:
         return panel.bins_by_locus(loci(self.histogram, contig_name()))
 
-    def resources_at(
-        self, loci: Callable[..., DataFrame] = all_loci, annotations: DataFrame | None = None
-    ) -> features.Resources:
-        """The lookup tables, each cut to the `loci` before it is parsed or shuffled.
+    @stage_cached
+    def stored_lookups(self) -> dict[str, Lookup]:
+        """Those of the `lookups` that are stored by position. They give rows with their block."""
+        return {}
 
-        Given `annotations` take the place of the cohort's own.
-        """
-        annotated = self.annotations_at if annotations is None else lambda _: annotations
-        lookups = self.frequencies_at, annotated, self.panel_bins_at
+    def lookups(self) -> dict[str, Lookup]:
+        """How to get each of the `Resources`."""
+        derived = self.frequencies_at, self.annotations_at, self.panel_bins_at
+        return dict(zip(features.Resources._fields, derived)) | self.stored_lookups
+
+    def resources_at(self, loci: Selection = all_loci, **instead: Lookup) -> features.Resources:
+        """The lookup tables, each cut to the `loci` before it is parsed or shuffled."""
+        lookups = (self.lookups() | instead).values()
         return features.Resources(*map_jobs(self.spark, lambda lookup: lookup(loci), lookups))
 
+    def resources_by_position(self, workspace: Workspace) -> ResourceLookup:
+        """`resources_at` for many small selections, none of which reads a resource whole.
+
+        What is not stored by position yet goes to `lookups` in the workspace. It is written again
+        only if its inputs have changed.
+        """
+        lookups, kept = self.lookups(), workspace.child("lookups")
+
+        def store(name: str) -> Lookup:
+            made_from = self.fingerprint(*LOOKUP_INPUTS[name])
+            return store_by_position(kept[name], made_from, lambda: lookups[name](all_loci)).read
+
+        names = [name for name in lookups if name not in self.stored_lookups]
+        return partial(self.resources_at, **dict(zip(names, map_jobs(self.spark, store, names))))
+
     @stage_cached
     def resources(self) -> features.Resources:
         """The lookup tables for this cohort's calls. The next three give one of them each."""

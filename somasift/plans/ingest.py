@@ -1,7 +1,6 @@
 """Jobs that turn delivered text into typed tables."""
 
 from collections import defaultdict
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from somasift.operators import annotation, cleaning, ordering, population
 from somasift.operators.joins import join_per_group
 from somasift.operators.loci import all_loci
 from somasift.plans.cohort import Cohort
-from somasift.plans.stored_cohort import PARSED_ANNOTATIONS, POPULATION
+from somasift.plans.stored_cohort import PARSED_ANNOTATIONS
 from somasift.schemas import CALLER_RENAMES, INPUT_TYPES, MATRIX_LABEL, OLD_FEATURE_NAMES
 from somasift.session import map_jobs, run_together
 from somasift.sources import deliveries, vcf
@@ -21,6 +20,8 @@ from somasift.sources.feature_files import scan_feature_matrix
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import Workspace
 from somasift.sources.paths import SharedPath
+from somasift.sources.population_store import PopulationStore
+from somasift.sources.position_files import PositionFiles
 from somasift.sources.scratch import stage_scratch
 from somasift.sources.tables import DataLocation, Tables, fingerprint_files, literal_rows
 from somasift.sources.text import LATIN_1
@@ -121,10 +122,11 @@ def ingest_population_vcf(
 ) -> DataFrame:
     """Convert a folder of population VCFs into typed tables, once per source.
 
-    Publishes `population/source-<name>` with one folder per contig. A source whose files have not
-    changed since it was converted is skipped. Returns the records of all sources.
+    Publishes `population/source-<name>` and `population_frequencies`, both stored by contig and
+    position. A source whose files have not changed since it was converted is skipped. Returns the
+    records of all sources.
     """
-    resources = Workspace(spark, out_dir).child(POPULATION)
+    store = PopulationStore(Workspace(spark, out_dir))
     files = defaultdict(list)
     for path in vcf.list_vcfs(SharedPath(spark, folder)):
         name = path.rpartition("/")[2]
@@ -133,17 +135,16 @@ def ingest_population_vcf(
     if not files:
         raise InputError(f"{folder} holds no population VCF")
 
-    def convert(source: str) -> DataFrame:
-        def store(tag: str) -> None:
-            records = population.population_records(vcf.scan_vcf(spark, files[source]))
-            by_contig = vcf.null_empty_fields(records).hint("rebalance", "chrom")
-            output.write(by_contig, tag, partition_by=["chrom"])
+    def convert(source: str) -> None:
+        def records() -> DataFrame:
+            scanned = vcf.scan_vcf(spark, files[source])
+            return vcf.null_empty_fields(population.population_records(scanned))
 
-        output = resources[f"source-{quote(source)}"]
-        output.resume(fingerprint_files(spark, files[source]), store)
-        return output.read()
+        store.store_source(source, fingerprint_files(spark, files[source]), records)
 
-    return cleaning.union_sample_tables(map_jobs(spark, convert, files))
+    map_jobs(spark, convert, files)
+    store.update_frequencies()
+    return cleaning.union_sample_tables(store.source(source).read() for source in files)
 
 
 @stage_scratch()
@@ -152,10 +153,10 @@ def ingest_annotated_vcf(
 ) -> DataFrame:
     """Parse an annotator's records, by the field names in their headers, into one row per site.
 
-    Publishes `annotations`.
+    Publishes `annotations`, stored by position.
     """
     annotations = Cohort(spark, data).annotations_at(all_loci)
-    return Workspace(spark, out_dir)[PARSED_ANNOTATIONS].write(annotations)
+    return _store_annotations(annotations, Workspace(spark, out_dir))
 
 
 @stage_scratch()
@@ -167,7 +168,7 @@ def ingest_annotated_folder(
     annotations = annotation.site_annotations(
         vcf.scan_vcf(spark, files, encoding), vcf.scan_vcf_headers(spark, files, encoding)
     )
-    return Workspace(spark, out_dir)[PARSED_ANNOTATIONS].write(annotations)
+    return _store_annotations(annotations, Workspace(spark, out_dir))
 
 
 @stage_scratch()
@@ -194,6 +195,12 @@ def ingest_reference_fasta(spark: SparkSession, path: str, out_dir: str | None =
     return join_per_group(stored, workspace["ref_contigs"].write(contigs), ["chrom"])
 
 
+def _store_annotations(annotations: DataFrame, workspace: Workspace) -> DataFrame:
+    with workspace[PARSED_ANNOTATIONS].publish() as folder:
+        PositionFiles.write(annotations, folder)
+    return workspace[PARSED_ANNOTATIONS].read()
+
+
 def _load(lines: DataFrame, layout: Layout, workspace: Workspace) -> DataFrame:
     delivery = Delivery(lines, layout)
     rows = KeyedTable(workspace[f"{layout.kind}_rows"], ["file_name"])

@@ -20,7 +20,6 @@ from somasift.operators import (
     maf,
     metrics,
     ordering,
-    panel,
     protein,
     splits,
 )
@@ -94,11 +93,12 @@ def store_enriched_calls(
     Without `annotations`, the cohort's own are used.
     """
     labelled = workspace[LABELLED_CALLS].read()
-    resources = cohort.resources_at(LocusFilter(labelled), annotations)
+    instead = {} if annotations is None else {"annotations": lambda _: annotations}
+    resources = cohort.resources_at(LocusFilter(labelled), **instead)
     with workspace[ENRICHED_CALLS].publish(tag) as folder:
         _, enriched = run_together(
             cohort.spark,
-            lambda: panel.check_bin_count(cohort.histogram),
+            cohort.check_panels,
             lambda: write_table(features.enrich_calls(labelled, resources), folder),
         )
         check_rows_per_contig(labelled, enriched)
@@ -209,7 +209,7 @@ def store_protein_effects(
         effects = protein.annotate_protein_effect(sites, cohort["transcripts"], tiles)
         effects = write_table(effects, folder / "effects")
         in_context = genome.annotate_sequence_context(effects, tiles)
-        table = maf.maf_table(in_context, LocusFilter(sites)(cohort.population), genome_build)
+        table = maf.maf_table(in_context, cohort.population_at(LocusFilter(sites)), genome_build)
         stored = write_table(table, folder / "sites")
         ordered = ordering.sort_genomic(stored, "alt").drop(*VARIANT)
         write_delimited(ordered, folder / "somatics.maf", "\t")

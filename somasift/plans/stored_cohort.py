@@ -1,20 +1,22 @@
 """A cohort that takes its calls and resources from what earlier jobs have stored."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from somasift.errors import MissingOutputError
-from somasift.operators import cleaning
-from somasift.plans.cohort import ANNOTATION_INPUTS, CALL_INPUTS, Cohort
-from somasift.schemas import BINS, LABELLED_COLUMNS, PANEL_LOCUS, SITE
+from somasift.functions.contigs import contig_name
+from somasift.operators import panel
+from somasift.operators.joins import BLOCK
+from somasift.operators.loci import Selection
+from somasift.plans.cohort import ANNOTATION_INPUTS, CALL_INPUTS, Cohort, Lookup
+from somasift.schemas import LABELLED_COLUMNS, PANEL_LOCUS, SITE
 from somasift.sources.keyed_table import KeyedTable
+from somasift.sources.locus_table import LocusTable
 from somasift.sources.outputs import Output, Workspace, make_tag
+from somasift.sources.population_store import PopulationStore
+from somasift.sources.position_files import PositionFiles
 from somasift.sources.scratch import stage_cached
 from somasift.sources.tables import DataLocation
 
-POPULATION = "population"
 POPULATION_MATCHES = "population_matches"
 PARSED_ANNOTATIONS = "annotations"
 TRAINING_MEANS = "training_means"
@@ -24,12 +26,12 @@ def call_store(workspace: Workspace) -> KeyedTable:
     return KeyedTable(workspace["call_store"], ["sample_id"])
 
 
-def panel_store(workspace: Workspace) -> KeyedTable:
-    return KeyedTable(workspace["panel_store"], PANEL_LOCUS)
+def panel_store(workspace: Workspace) -> LocusTable:
+    return LocusTable(workspace["panel_store"], PANEL_LOCUS, contig_name())
 
 
-def annotation_store(workspace: Workspace) -> KeyedTable:
-    return KeyedTable(workspace["annotation_store"], SITE)
+def annotation_store(workspace: Workspace) -> LocusTable:
+    return LocusTable(workspace["annotation_store"], SITE)
 
 
 def open_cohort(
@@ -60,6 +62,7 @@ class StoredCohort(Cohort):
         super().__init__(workspace.spark, data, trained_in)
         self._workspace = workspace
         self.call_store = call_store(workspace)
+        self.population_store = PopulationStore(workspace)
         self.panel_store = panel_store(workspace)
         self.annotation_store = annotation_store(workspace)
 
@@ -73,24 +76,52 @@ class StoredCohort(Cohort):
     def passing(self) -> DataFrame:
         return self.labelled if self.call_store.exists() else super().passing
 
-    @stage_cached
-    def population(self) -> DataFrame:
-        if self._population_outputs:
-            return cleaning.union_sample_tables(out.read() for out in self._population_outputs)
-        return super().population
-
     @stage_cached
     def histogram(self) -> DataFrame:
         if self.panel_store.exists():
-            return self.panel_store.read().select(*PANEL_LOCUS, F.array(*BINS).alias("bins"))
+            return panel.gather_bins(self.panel_store.read())
         return super().histogram
 
-    def annotations_at(self, loci: Callable[..., DataFrame]) -> DataFrame:
+    def check_panels(self) -> None:
+        """Stored panels were checked when the store was made."""
+        if not self.panel_store.exists():
+            super().check_panels()
+
+    def population_at(self, loci: Selection) -> DataFrame:
+        if self.population_store.sources():
+            return self.population_store.read(loci)
+        if self._population_outputs:
+            return loci(self._workspace[POPULATION_MATCHES].read())
+        return super().population_at(loci)
+
+    def frequencies_at(self, loci: Selection) -> DataFrame:
+        return self.stored_lookups.get("frequencies", super().frequencies_at)(loci).drop(BLOCK)
+
+    def annotations_at(self, loci: Selection) -> DataFrame:
+        return self.stored_lookups.get("annotations", super().annotations_at)(loci).drop(BLOCK)
+
+    def panel_bins_at(self, loci: Selection) -> DataFrame:
+        return self.stored_lookups.get("panel_bins", super().panel_bins_at)(loci).drop(BLOCK)
+
+    @stage_cached
+    def stored_lookups(self) -> dict[str, Lookup]:
+        def annotations(loci: Selection) -> DataFrame:
+            return self.annotation_store.read_in_blocks(loci).drop("origin")
+
+        def panel_bins(loci: Selection) -> DataFrame:
+            histogram = panel.gather_bins(self.panel_store.read_in_blocks(loci))
+            return panel.bins_by_locus(histogram, keep=[BLOCK])
+
+        found, parsed = {}, self._workspace[PARSED_ANNOTATIONS]
+        if frequencies := self.population_store.frequencies():
+            found["frequencies"] = frequencies.read
         if self.annotation_store.exists():
-            return self.annotation_store.read(loci).drop("origin")
-        if self._workspace[PARSED_ANNOTATIONS].versions():
-            return loci(self._workspace[PARSED_ANNOTATIONS].read())
-        return super().annotations_at(loci)
+            found["annotations"] = annotations
+        elif parsed.versions():
+            found["annotations"] = PositionFiles(parsed.current()).read
+        if self.panel_store.exists():
+            found["panel_bins"] = panel_bins
+        return found
 
     def training_means(self) -> DataFrame:
         means = self._workspace[TRAINING_MEANS]
@@ -114,7 +145,7 @@ class StoredCohort(Cohort):
 
     @stage_cached
     def _population_outputs(self) -> list[Output]:
-        if sources := list(self._workspace.child(POPULATION).outputs()):
+        if sources := self.population_store.sources():
             return sources
         matches = self._workspace[POPULATION_MATCHES]
         if self.call_store.exists() or not matches.versions():

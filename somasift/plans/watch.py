@@ -73,8 +73,9 @@ def watch_somatic_calls(
 
     Gaps take the means of what the ensemble learned from: the ready training sets, or the training
     set of the run in `trained_in`. Resources and means come from `stores` as far as it has them.
+    Other resources are stored by position in `out_dir` at the first start, for all later ones.
     """
-    cohort = open_cohort(spark, data, stores, trained_in)
+    cohort, workspace = open_cohort(spark, data, stores, trained_in), Workspace(spark, out_dir)
     if trained_in:
         trained_on = stages.read_split(Workspace(spark, trained_in), "train")
         means = column_means(trained_on, cohort.ensemble.features)
@@ -82,10 +83,10 @@ def watch_somatic_calls(
         means = cohort.training_means()
     return calls.stream_somatic_calls(
         read_stream(spark, folder, "call_stats", settings),
-        cohort.resources_at(),
+        cohort.resources_by_position(workspace),
         cohort.ensemble,
         means.first().asDict(),
-        Workspace(spark, out_dir),
+        workspace,
         settings,
     ).result()
 

@@ -18,10 +18,12 @@ from somasift.sources.outputs import ADDITION, Output, Version, make_tag, read_t
 
 UPDATES_BEFORE_COMPACTION = 32
 
+# Marks a stored row that only says that its key has lost its earlier rows.
+KEY_ONLY = "_key_only"
+
 _FRESH = "fresh"
 _COMPACTED = "compacted"
 _FOLDED = f"{ADDITION}-folded"
-_KEY_ONLY = "_key_only"
 _VERSION = "_version"
 
 
@@ -45,7 +47,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Start afresh from these rows, forgetting which updates were applied."""
-        self._publish(rows.withColumn(_KEY_ONLY, F.lit(False)), _FRESH)
+        self._publish(rows.withColumn(KEY_ONLY, F.lit(False)), _FRESH)
 
     def has_applied(self, update_id: str) -> bool:
         newest_first = (version.tag for version in reversed(self.output.versions()))
@@ -61,14 +63,14 @@ class KeyedTable:
         """
         if update_id and self.has_applied(update_id):
             return
-        update = rows.withColumn(_KEY_ONLY, F.lit(False))
+        update = rows.withColumn(KEY_ONLY, F.lit(False))
         if keys is not None:
-            cleared = keys.select(*self.key, F.lit(True).alias(_KEY_ONLY))
+            cleared = keys.select(*self.key, F.lit(True).alias(KEY_ONLY))
             update = update.unionByName(cleared, allowMissingColumns=True)
         self._publish(update, _update_tag(update_id))
         oldest, updates = self._needed_versions()
         if len(updates) >= self._compact_after:
-            changed, _ = self._changes(updates, lambda rows: rows)
+            changed = self._folded(updates)
             # The whole table is written again only once the updates rival it in size.
             if 2 * changed.count() < read_table(oldest.folder).count():
                 self._publish(changed, _FOLDED)
@@ -83,11 +85,11 @@ class KeyedTable:
             changed, keys = self._changes(updates, narrow)
             unchanged = join_per_group(rows, keys, self.key, "left_anti")
             rows = unchanged.select(*rows.columns).unionByName(changed)
-        return rows.where(f"NOT {_KEY_ONLY}").drop(_KEY_ONLY)
+        return rows.where(f"NOT {KEY_ONLY}").drop(KEY_ONLY)
 
     def compact(self) -> None:
         """Fold all updates into one version, which keeps reading cheap."""
-        self._publish(self.read().withColumn(_KEY_ONLY, F.lit(False)), _COMPACTED)
+        self._publish(self.read().withColumn(KEY_ONLY, F.lit(False)), _COMPACTED)
 
     def _needed_versions(self) -> tuple[Version, list[Version]]:
         versions = self.output.live_versions()
@@ -96,6 +98,10 @@ class KeyedTable:
         folds = [n for n, version in enumerate(versions) if version.tag == _FOLDED]
         return versions[0], versions[max(folds, default=1) :]
 
+    def _folded(self, updates: Sequence[Version]) -> DataFrame:
+        changed, _ = self._changes(updates, lambda rows: rows)
+        return changed
+
     def _changes(
         self, updates: Sequence[Version], narrow: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, DataFrame]:

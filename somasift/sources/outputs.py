@@ -174,13 +174,15 @@ def write_table(
         encoded = _replace_in_text(encoded, r"\A(\\N+)\z", "$1N")
     writer = encoded.write.options(**FORMAT_OPTIONS[file_format]).partitionBy(*partition_by)
     writer.save(str(folder), file_format)
-    description = {
-        "format": file_format,
-        "partition_by": list(partition_by),
-        "schema": rows.schema.jsonValue(),
-    }
+    layout = {"format": file_format, "partition_by": list(partition_by)}
+    return _open_table(folder, describe_table(folder, rows.schema, **layout))
+
+
+def describe_table(folder: SharedPath, schema: StructType, **layout: Any) -> dict[str, Any]:
+    """Leave what `read_table` needs beside a table's files. By default they are plain Parquet."""
+    description = {"format": "parquet", "partition_by": [], **layout, "schema": schema.jsonValue()}
     (folder / TABLE_DESCRIPTION).write_json(description)
-    return _open_table(folder, description)
+    return description
 
 
 def read_table(folder: SharedPath) -> DataFrame:

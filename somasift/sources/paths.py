@@ -36,6 +36,10 @@ class SharedPath:
         """The absolute location with its scheme, which means the same on every machine."""
         return self._file_system.makeQualified(self._path).toUri().toASCIIString()
 
+    def absolute(self) -> str:
+        """Like `uri`, but with no character escaped, as Spark's readers and writers take it."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -1,6 +1,6 @@
 """Streaming jobs on arriving calls. Each takes streams in the shape of the input tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,9 @@ from somasift.schemas import (
     SITE,
     VARIANT,
 )
-from somasift.session import map_jobs
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import AppendLog, Workspace
-from somasift.sources.scratch import materialize, stage_scratch
+from somasift.sources.scratch import stage_scratch
 from somasift.streaming.runtime import (
     StreamJob,
     StreamSettings,
@@ -169,7 +168,7 @@ def stream_daily_intake(
 
 def stream_somatic_calls(
     call_stats: DataFrame,
-    resources: features.Resources,
+    resources_at: Callable[[LocusFilter], features.Resources],
     ensemble: Ensemble,
     training_means: Mapping[str, float],
     workspace: Workspace,
@@ -178,23 +177,21 @@ def stream_somatic_calls(
     """Let the ensemble vote on calls as they arrive, and keep `arrived_somatic_calls` current.
 
     No call depends on another: population records must match its own ref, and its gaps take the
-    `training_means`. The stream has no state. A batch shuffles only the resources' rows at its own
-    loci, and does not read the table: a call is stored once per number of votes that it has had,
-    and reading takes the highest.
+    `training_means`. The stream has no state. A batch asks `resources_at` for its own loci only,
+    and does not read the table: a call is stored once per number of votes that it has had, and
+    reading takes the highest.
     """
-    lookups = map_jobs(workspace.spark, materialize, resources)
     table = KeyedTable(workspace["arrived_somatic_calls"], [*SAMPLE_SITE, "votes"])
 
-    def vote(batch: DataFrame, loci: LocusFilter) -> DataFrame:
-        nearby = features.Resources(*map(loci, lookups))
+    def vote(batch: DataFrame) -> DataFrame:
+        nearby = resources_at(LocusFilter(batch))
         evidence = features.join_resources(batch.select(*VARIANT).distinct(), nearby)
         enriched = panel.with_panel_scores(join_lookup(batch, evidence, VARIANT, scout=batch))
         return ensemble.vote(features.fill_constants(enriched, training_means))
 
     @stage_scratch()
     def upsert(batch: DataFrame, _: int) -> None:
-        somatic = vote(batch, LocusFilter(batch)).where("pred = 1")
-        table.upsert(somatic.select(*table.key).distinct())
+        table.upsert(vote(batch).where("pred = 1").select(*table.key).distinct())
 
     def read() -> DataFrame:
         return table.read().groupBy(*SAMPLE_SITE).agg(F.expr("max(votes) AS votes"))

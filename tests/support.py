@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -67,20 +68,25 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
-def shuffled_rows(table: DataFrame) -> list[int]:
-    """How many rows each shuffle moved when the table was computed."""
+def executed_nodes(table: DataFrame) -> Iterator[tuple[object, bool]]:
+    """Compute the table. Give each node of its plan, and whether a shuffle lies above it."""
     table.collect()
-    waiting, counts = [table._jdf.queryExecution().executedPlan()], []
+    waiting = [(table._jdf.queryExecution().executedPlan(), False)]
     while waiting:
-        node = waiting.pop()
-        if node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        node, is_shuffled = waiting.pop()
+        yield node, is_shuffled
+        below = [node.children().apply(n) for n in range(node.children().size())]
         if node.nodeName() == "AdaptiveSparkPlan":
-            waiting.append(node.executedPlan())
+            below.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
-            waiting.append(node.plan())
-        waiting += [node.children().apply(n) for n in range(node.children().size())]
-    return counts
+            below.append(node.plan())
+        waiting += [(child, is_shuffled or node.nodeName() == "Exchange") for child in below]
+
+
+def shuffled_rows(table: DataFrame) -> list[int]:
+    """How many rows each shuffle moved when the table was computed."""
+    shuffles = (node for node, _ in executed_nodes(table) if node.nodeName() == "Exchange")
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

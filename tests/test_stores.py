@@ -1,5 +1,7 @@
 """Stored results under reruns, stops and partial rebuilds."""
 
+import re
+
 import pytest
 
 from somasift.config import ForestSettings, TrainingConfig
@@ -10,9 +12,9 @@ from somasift.plans.cohort import CALL_INPUTS
 from somasift.plans.sql import expected_sql
 from somasift.plans.stored_cohort import StoredCohort
 from somasift.schemas import BINS, FEATURES, PANEL_LOCUS, SAMPLE_LOCUS, SAMPLE_SITE
-from somasift.sources import outputs
 from somasift.sources.keyed_table import KeyedTable
 from somasift.sources.outputs import Workspace, read_table
+from somasift.sources.paths import SharedPath
 from somasift.sources.tables import Tables
 from tests.support import assert_same_rows, duckdb_over, frame, read_input, rows_of, with_inputs
 
@@ -25,15 +27,14 @@ from tests.support import assert_same_rows, duckdb_over, frame, read_input, rows
 def test_an_update_counts_once_however_it_is_stopped_and_repeated(
     spark, awkward, out, job, monkeypatch
 ):
-    write_table = outputs.write_table
+    write_text = SharedPath.write_text
 
-    def stop_before_publishing_the_update(rows, folder, *more):
-        stored = write_table(rows, folder, *more)
-        if str(folder).endswith("_store/v000002"):
+    def stop_before_publishing_the_update(path, *more):
+        if re.search(r"_store/v000002[^/]*\.done$", str(path)):
             raise InterruptedError
-        return stored
+        write_text(path, *more)
 
-    monkeypatch.setattr(outputs, "write_table", stop_before_publishing_the_update)
+    monkeypatch.setattr(SharedPath, "write_text", stop_before_publishing_the_update)
     with pytest.raises(InterruptedError):
         job(spark, awkward, out)
     monkeypatch.undo()
@@ -118,7 +119,21 @@ def test_every_kind_of_change_between_two_votes(spark):
     ]
 
 
-def test_merged_normals_and_a_delivery_change_the_calls(spark, awkward, out):
+def test_merged_normals_and_a_delivery_change_the_calls(spark, awkward, out, monkeypatch):
+    """The job is stopped after each kind of merge, and must still report all changes."""
+    write_text = SharedPath.write_text
+    stops = ["panel_store/v000002", "annotation_store/v000002", "call_changes/v000001"]
+
+    def stop_before_publishing(path, *more):
+        if stops and re.search(rf"{stops[0]}[^/]*\.done$", str(path)):
+            raise InterruptedError(stops.pop(0))
+        write_text(path, *more)
+
+    monkeypatch.setattr(SharedPath, "write_text", stop_before_publishing)
+    while stops:
+        with pytest.raises(InterruptedError):
+            stores.refresh_somatic_calls(spark, awkward, out)
+
     def most_votes(database) -> dict[tuple, int]:
         voted = database.sql(expected_sql("model_row_votes")).df()
         return voted.groupby(list(SAMPLE_SITE)).votes.max().to_dict()
