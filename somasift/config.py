@@ -6,6 +6,7 @@ from somasift.errors import ConfigError
 from somasift.schemas import CALL_IDENTITY, FEATURES
 
 DEEPEST_MLLIB_TREE = 30
+MOST_SPLIT_LEVELS = 10
 
 
 @dataclass(frozen=True)
@@ -14,6 +15,8 @@ class ForestSettings:
 
     Trees grow in full, as deep as MLlib allows. Every level costs one pass over the training rows.
     `min_gain` is an absolute floor, so any value above 0 can keep a rare class from being learned.
+    A feature is split at the borders of `max_bins` equal bins, and at the exact thresholds that
+    best part the classes, which are searched `split_levels` deep.
     """
 
     n_trees: int = 50
@@ -21,12 +24,15 @@ class ForestSettings:
     min_gain: float = 0.0
     max_bins: int = 32
     seed: int = 42
+    split_levels: int = 5
 
     def __post_init__(self) -> None:
         if self.n_trees < 1:
             raise ConfigError(f"a forest needs at least one tree, not {self.n_trees}")
         if not 0 <= self.max_depth <= DEEPEST_MLLIB_TREE:
             raise ConfigError(f"max_depth must be 0 to {DEEPEST_MLLIB_TREE}, not {self.max_depth}")
+        if self.max_bins < 2 or not 0 <= self.split_levels <= MOST_SPLIT_LEVELS:
+            raise ConfigError(f"features need two bins and 0 to {MOST_SPLIT_LEVELS} split levels")
 
 
 @dataclass(frozen=True)

@@ -7,8 +7,11 @@ node, so one scorer serves both.
 from __future__ import annotations
 
 import dataclasses
-from collections import Counter, defaultdict
+import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +22,20 @@ from pyspark.sql import functions as F
 from somasift.errors import InputError
 from somasift.models import trees
 from somasift.models.forest import Forest, decide
+from somasift.models.forest_files import save_forest, saved_nodes
+from somasift.operators.ordering import number_rows
 from somasift.schemas import FEATURES
 from somasift.session import map_jobs
 from somasift.sources.paths import SharedPath
-from somasift.sources.scratch import materialize
+from somasift.sources.scratch import materialize, stage_scratch, working_folder
 
-# A node takes 28 bytes, so no broadcast exceeds 56 MB.
+# A node takes at most 44 bytes, so no broadcast exceeds 88 MB.
 MOST_BROADCAST_NODES = 2_000_000
 
 DESCRIPTION = "ensemble.json"
 
-# The part of MLlib's saved forest that the node table is made from.
-_MLLIB_NODES = """
-    treeID int,
-    nodeData struct<id: int, impurityStats: array<double>, leftChild: int, rightChild: int,
-                    split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+_NODE_ORDER = ("model_no", "tree_no", "depth", "node_id")
+_PROGRESS = "sums array<double>, node_id bigint, came_by bigint"
 
 cloudpickle.register_pickle_by_value(trees)
 
@@ -42,7 +44,9 @@ class Ensemble:
     """Scores rows with forests numbered from 1. Rows must have all features, without gaps.
 
     Scoring is a map over the rows, with the trees broadcast. An ensemble with more than
-    `most_nodes` nodes is applied in several passes, each with as many whole trees as fit.
+    `most_nodes` nodes is applied in several passes of that many, parents before children. A tree
+    that is cut goes as subtrees, and each row waits at the node that it has reached. So no tree is
+    too large, and the sums are the same to the last digit as in one pass.
     """
 
     def __init__(
@@ -54,16 +58,16 @@ class Ensemble:
         self.features = tuple(features)
         self.nodes = nodes
         self._most_nodes = most_nodes
-        self._sent: dict[str, Broadcast] = {}
-        self._tree_sizes = sorted(nodes.groupBy("model_no", "tree_no").count().collect())
-        self._n_trees = Counter(tree.model_no for tree in self._tree_sizes)
+        sizes = nodes.groupBy("model_no").agg(F.expr("count_if(depth = 0)"), F.count("*")).collect()
+        self._n_trees = {model_no: n_trees for model_no, n_trees, _ in sorted(sizes)}
+        self._n_nodes = sum(n_nodes for *_, n_nodes in sizes)
         self.n_models = max(self._n_trees, default=1)
         self.require_models(self.n_models)
 
     @classmethod
     def load(cls, folder: SharedPath) -> Ensemble:
         """Every forest that `save_ensemble` left in this folder."""
-        return cls(_saved_nodes(folder), (folder / DESCRIPTION).read_json()["features"])
+        return cls(saved_nodes(folder), (folder / DESCRIPTION).read_json()["features"])
 
     def require_models(self, n_models: int) -> Ensemble:
         """This ensemble, if it has exactly the forests 1 to `n_models`."""
@@ -99,8 +103,13 @@ class Ensemble:
 
         Each step down a tree credits the feature tested with the change in probability.
         """
-        n = len(self.features)
-        return self._summed(rows, self._explainer).selectExpr(
+        n, add_credits = len(self.features), trees.add_credits
+        shares = {model_no: 1 / (size * self.n_models) for model_no, size in self._n_trees.items()}
+
+        def walk(portions: list, values: np.ndarray, _: np.ndarray, progress: tuple) -> None:
+            add_credits(portions, values, shares, progress)
+
+        return self._summed(rows, walk, n + 2, F.lit(0)).selectExpr(
             *rows.columns,
             f"slice(_sums, 1, {n}) AS contributions",
             f"_sums[{n}] AS baseline",
@@ -109,70 +118,37 @@ class Ensemble:
 
     def _with_leaf_sums(self, rows: DataFrame, wanted: Column) -> DataFrame:
         """Add `_sums`, one per forest. `wanted` names the only one to compute, or 0 for all."""
-        return self._summed(rows, self._scorer, wanted)
+        return self._summed(rows, trees.add_leaves, self.n_models, wanted)
 
-    def _summed(
-        self, rows: DataFrame, walker: Callable[[Broadcast], Callable[..., Column]], *more: Column
-    ) -> DataFrame:
-        """Add `_sums`, the arrays that a walk through the trees gives, summed over all passes."""
+    def _summed(self, rows: DataFrame, walk: Callable, n_sums: int, wanted: Column) -> DataFrame:
+        """Add `_sums`, to which `walk` adds in every pass."""
         values = [F.expr(f"double({name})") for name in self.features]
-        for number, in_pass in enumerate(self._passes()):
-            if in_pass not in self._sent:
-                forests = _arrange_trees(self.nodes.where(in_pass).toArrow())
-                self._sent[in_pass] = self.nodes.sparkSession.sparkContext.broadcast(forests)
-            sums = walker(self._sent[in_pass])(*more, *values)
-            if number:
-                rows = materialize(rows).withColumn("_more", sums)
-                sums = F.expr("zip_with(_sums, _more, (earlier, more) -> earlier + more)")
-            rows = rows.withColumn("_sums", sums).drop("_more")
-        return rows
-
-    def _passes(self) -> Iterator[str]:
-        """Conditions that cut the nodes into runs of whole trees, each small enough to send."""
-        runs: list[list[str]] = []
-        room = 0
-        for model_no, tree_no, size in self._tree_sizes:
-            if size > self._most_nodes:
-                raise InputError(f"tree {tree_no} of model {model_no} alone has {size} nodes")
-            if size > room:
-                runs.append([])
-                room = self._most_nodes
-            runs[-1].append(f"array({model_no}, {tree_no})")
-            room -= size
-        return (f"array(model_no, tree_no) BETWEEN {run[0]} AND {run[-1]}" for run in runs)
-
-    def _explainer(self, forests: Broadcast) -> Callable[..., Column]:
-        shares = {model_no: 1 / (n * self.n_models) for model_no, n in self._n_trees.items()}
-        sum_of_credits = trees.sum_of_credits
-
-        @F.arrow_udf("array<double>")
-        def credits(*columns: pa.Array) -> pa.Array:
-            values = np.stack([column.to_numpy() for column in columns])
-            sums = sum(shares[n] * sum_of_credits(own, values) for n, own in forests.value.items())
-            offsets = np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, sums.ravel())
-
-        return credits
-
-    def _scorer(self, forests: Broadcast) -> Callable[..., Column]:
-        n_models, sum_of_leaves = self.n_models, trees.sum_of_leaves
-
-        @F.arrow_udf("array<double>")
-        def leaf_sums(*columns: pa.Array) -> pa.Array:
-            wanted = columns[0].to_numpy()
-            values = np.stack([column.to_numpy(zero_copy_only=False) for column in columns[1:]])
-            if np.isnan(values).any():
-                raise ValueError("cannot score a row with a missing feature")
-            sums = np.zeros((len(wanted), n_models))
-            for model_no, forest in forests.value.items():
-                rows = np.flatnonzero((wanted == 0) | (wanted == model_no))
-                if rows.size:
-                    sums[rows, model_no - 1] = sum_of_leaves(forest, values.take(rows, axis=1))
-            offsets = np.arange(0, sums.size + 1, n_models, dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, sums.ravel())
-
-        # Without this, a filter on the votes would be pushed below and score every row twice.
-        return leaf_sums.asNondeterministic()
+        progress = [F.array_repeat(F.lit(0.0), n_sums), F.lit(0), F.lit(0)]
+        *earlier, last = (_walker(walk, portions) for portions in self._passes)
+        with ExitStack() as held:
+            for walker in earlier:
+                # The table of one pass is freed as soon as that of the next is written.
+                with held.pop_all():
+                    folder = working_folder(rows.sparkSession)
+                    work = None if walker is earlier[-1] else held.enter_context(folder)
+                    walked = rows.withColumn("_progress", walker(wanted, *progress, *values))
+                    rows = materialize(walked, work)
+                progress = [F.col(f"_progress.{name}") for name in trees.Progress._fields]
+        return rows.withColumn("_sums", last(wanted, *progress, *values)["sums"]).drop("_progress")
+
+    @cached_property
+    def _passes(self) -> list[Broadcast]:
+        """The driver holds the nodes of one pass at a time."""
+        broadcast = self.nodes.sparkSession.sparkContext.broadcast
+        if self._n_nodes <= self._most_nodes:
+            return [broadcast(list(_portions(self.nodes.toArrow())))]
+        with stage_scratch():
+            numbered = number_rows(self.nodes, _NODE_ORDER, "place")
+            in_pass = f"place DIV {self._most_nodes} = {{}}".format
+            return [
+                broadcast(list(_portions(numbered.where(in_pass(number)).toArrow())))
+                for number in range(math.ceil(self._n_nodes / self._most_nodes))
+            ]
 
 
 def majority_vote(rows: DataFrame, vote_columns: Sequence[str]) -> DataFrame:
@@ -185,7 +161,7 @@ def save_ensemble(forests: Sequence[Forest], folder: SharedPath) -> None:
     """Save forests in MLlib's format, with the features and settings that they share."""
     map_jobs(
         folder.spark,
-        lambda number: forests[number - 1].model.save(str(folder / f"forest_{number}")),
+        lambda number: save_forest(forests[number - 1], folder, number),
         range(1, len(forests) + 1),
     )
     features, settings = forests[0].features, dataclasses.asdict(forests[0].settings)
@@ -198,40 +174,59 @@ def persist_ensemble(forests: Sequence[Forest], folder: SharedPath) -> Ensemble:
     return Ensemble.load(folder).require_models(len(forests))
 
 
-def _saved_nodes(folder: SharedPath) -> DataFrame:
-    """The node table of saved forests.
+def _walker(walk: Callable, portions: Broadcast) -> Callable[..., Column]:
+    """A function from the wanted model, a row's progress and its features to its next progress."""
+    progress_of = trees.Progress
 
-    `depth` only has to be 0 at the root and to rise towards the leaves, as MLlib's node numbers do.
-    """
-    paths = [str(folder / name / "data") for name in folder.names() if name.startswith("forest_")]
-    saved = folder.spark.read.schema(_MLLIB_NODES).parquet(*paths)
-    model_no = "int(regexp_extract(_metadata.file_path, 'forest_([0-9]+)/data/[^/]+$', 1))"
-    return saved.selectExpr(f"{model_no} AS model_no", "treeID", "nodeData.*").selectExpr(
-        "bigint(id) AS node_id",
-        "model_no",
-        "treeID + 1 AS tree_no",
-        "id AS depth",
-        "if(leftChild < 0, 0, split.featureIndex + 1) AS feature_no",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "bigint(if(leftChild < 0, id, leftChild)) AS left_id",
-        "bigint(if(leftChild < 0, id, rightChild)) AS right_id",
-        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) p_somatic",
-    )
+    @F.arrow_udf(_PROGRESS)
+    def advance(*columns: pa.Array) -> pa.Array:
+        wanted, sums, node_id, came_by, *features = columns
+        values = np.stack([column.to_numpy(zero_copy_only=False) for column in features])
+        if np.isnan(values).any():
+            raise ValueError("cannot score a row with a missing feature")
+        so_far = np.array(sums.flatten()).reshape(len(sums), -1)
+        progress = progress_of(so_far, np.array(node_id, np.int64), np.array(came_by, np.int64))
+        walk(portions.value, values, wanted.to_numpy(), progress)
+        offsets = np.arange(0, so_far.size + 1, so_far.shape[1], dtype=np.int32)
+        listed = pa.ListArray.from_arrays(offsets, so_far.ravel())
+        return pa.StructArray.from_arrays([listed, *progress[1:]], progress._fields)
 
+    # Without this, a filter on the votes would be pushed below and score every row twice.
+    return advance.asNondeterministic()
 
-def _arrange_trees(nodes: pa.Table) -> dict[int, list[tuple[np.ndarray, ...]]]:
-    """Each model's trees as the plain arrays of `trees.Tree`."""
-    ordered = nodes.sort_by([(name, "ascending") for name in ("model_no", "tree_no", "depth")])
+
+def _portions(nodes: pa.Table) -> Iterator[trees.Portion]:
+    """The nodes of a pass as plain arrays. A model's whole trees go together."""
+    ordered = nodes.sort_by([(name, "ascending") for name in _NODE_ORDER])
     column = {name: ordered[name].to_numpy() for name in ordered.column_names}
-    roots = np.flatnonzero(column["depth"] == 0)
-    forests = defaultdict(list)
-    for start, end in zip(roots, [*roots[1:], len(ordered)]):
-        tree = {name: values[start:end] for name, values in column.items()}
-        by_id = np.argsort(tree["node_id"]).astype(np.int32)
-        left, right = (
-            by_id[np.searchsorted(tree["node_id"], tree[side], sorter=by_id)]
-            for side in ("left_id", "right_id")
-        )
-        arrays = (tree["feature_no"] - 1, tree["threshold"], left, right, tree["p_somatic"])
-        forests[int(tree["model_no"][0])].append(arrays)
-    return dict(forests)
+    borders = np.flatnonzero(np.diff(column["model_no"]) | np.diff(column["tree_no"])) + 1
+    each_tree = (
+        {name: values[start:end] for name, values in column.items()}
+        for start, end in itertools.pairwise([0, *borders, len(ordered)])
+    )
+
+    def model_and_wholeness(tree: dict[str, np.ndarray]) -> tuple[int, bool]:
+        has_all_children = len(tree["depth"]) == 2 * np.count_nonzero(tree["feature_no"]) + 1
+        return int(tree["model_no"][0]), tree["depth"][0] == 0 and has_all_children
+
+    for (model_no, are_whole), run in itertools.groupby(each_tree, model_and_wholeness):
+        if are_whole:
+            yield model_no, list(map(_whole_tree, run)), None
+        else:
+            yield from ((model_no, [], _subtrees(tree)) for tree in run)
+
+
+def _whole_tree(tree: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+    by_id = np.argsort(tree["node_id"]).astype(np.int32)
+    left, right = (
+        by_id[np.searchsorted(tree["node_id"], tree[side], sorter=by_id)]
+        for side in ("left_id", "right_id")
+    )
+    return tree["feature_no"] - 1, tree["threshold"], left, right, tree["p_somatic"]
+
+
+def _subtrees(tree: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
+    by_id = np.argsort(tree["node_id"])
+    links = (tree[name][by_id] for name in ("threshold", "left_id", "right_id", "p_somatic"))
+    root_id = tree["node_id"][tree["depth"] == 0]
+    return tree["node_id"][by_id], tree["feature_no"][by_id] - 1, *links, root_id

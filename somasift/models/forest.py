@@ -1,6 +1,12 @@
-"""Fitting random forests with MLlib."""
+"""Fitting random forests with MLlib.
+
+Left to itself, MLlib splits a feature only at quantiles of a sample, which can hide a rare class
+inside one bin. So the cuts are chosen first, from all training rows and their labels, and MLlib
+gets each value's bin number in place of the value.
+"""
 
 import math
+import threading
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,20 +15,25 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somasift.config import ForestSettings
 from somasift.errors import CheckError, InputError
+from somasift.models.thresholds import Cuts, choose_cuts
 from somasift.session import map_jobs, run_together
-from somasift.sources.scratch import checkpoint
+from somasift.sources.scratch import checkpoint, stage_scratch
 
 FEWEST_ROWS_PER_TASK = 8_000
 MOST_ROWS_PER_TASK = 250_000
 COPIES_PER_RUN = 1_000
 PASSES_PER_CHECKPOINT = 12
 
+# MLlib squares its limit on bins in 32 bits.
+_HIGHEST_BIN_LIMIT = math.isqrt(2**31)
+
 # Declaring both classes lets rows of only one class train, and saves MLlib a pass to count them.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -41,15 +52,19 @@ class _Learner(RandomForestClassifier):
 
 
 class Forest(NamedTuple):
-    """A fitted forest, with the features and settings that it was fitted on."""
+    """A fitted forest, with the features and settings that it was fitted on.
+
+    `model` takes bin numbers, and `cuts` has the borders of each feature's bins.
+    """
 
     model: RandomForestClassificationModel
     features: tuple[str, ...]
     settings: ForestSettings
+    cuts: Sequence[Sequence[float]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `p_somatic`, and `pred`: 1 if that is above one half."""
-        scored = self.model.transform(rows.withColumn("features", _vector(self.features)))
+        scored = self.model.transform(_with_bin_vector(rows, self.features, self.cuts))
         p_somatic = vector_to_array(F.col("probability"))[1].alias("p_somatic")
         return scored.select(*rows.columns, p_somatic).withColumn("pred", decide("p_somatic"))
 
@@ -76,7 +91,8 @@ class TrainingSet:
     cluster, and a partition draws the same rows again after an executor is lost. Having similar
     rows next to each other also makes the tree walks markedly faster.
 
-    `keep` names the columns by which `fit` can choose a part.
+    `keep` names the columns by which `fit` can choose a part. `thresholds` that were found earlier
+    spare the search for them. They must not come from rows that the forests will be validated on.
     """
 
     def __init__(
@@ -86,16 +102,21 @@ class TrainingSet:
         label: str,
         keep: Sequence[str] = (),
         forests_at_once: int = 1,
+        thresholds: Cuts | None = None,
     ) -> None:
         self.features = tuple(features)
         self._label = label
+        self._thresholds = thresholds
+        self._n_rows = rows.count()
+        self._lock = threading.Lock()
+        self._chosen: dict[tuple, list[Cuts]] = {}
         values = [label, *reversed(features)]
         # Copies of a row travel as a count, in runs that go to different tasks. There they become
         # rows again, so that the bootstrap draws each of them on its own.
         runs = rows.groupBy(*values, *keep).count().selectExpr(
             "*", f"explode(sequence(0L, count - 1, {COPIES_PER_RUN}L)) AS first_copy"
         )
-        placed = runs.repartition(_partitions(rows.count(), forests_at_once), *values, "first_copy")
+        placed = runs.repartition(_partitions(self._n_rows, forests_at_once), *values, "first_copy")
         copies = F.expr(f"explode(sequence(1L, least(count - first_copy, {COPIES_PER_RUN})))")
         ordered = placed.sortWithinPartitions(*values, *keep).withColumn("copy", copies)
         self._rows = checkpoint(ordered.select(*values, *keep))
@@ -107,7 +128,35 @@ class TrainingSet:
         features: Sequence[str] | None = None,
     ) -> Forest:
         """Fit a forest on the rows that meet `where`, with all features or only some."""
-        features = tuple(features or self.features)
+        (cuts,) = self._cuts(settings, [where])
+        return self._fit(settings, where, tuple(features or self.features), cuts)
+
+    def fit_parts(self, settings: ForestSettings, parts: Sequence[str]) -> list[Forest]:
+        """Fit a forest per condition, side by side. One search finds each part's own cuts."""
+        cuts = dict(zip(parts, self._cuts(settings, parts)))
+        return map_jobs(
+            self._rows.sparkSession,
+            lambda where: self._fit(settings, where, self.features, cuts[where]),
+            parts,
+        )
+
+    def _cuts(self, settings: ForestSettings, parts: Sequence[str]) -> list[Cuts]:
+        n_levels = settings.split_levels if self._thresholds is None else 0
+        search = tuple(parts), n_levels, settings.max_bins
+        with self._lock:
+            if search not in self._chosen:
+                self._chosen[search] = choose_cuts(self._rows, self.features, self._label, *search)
+        return self._chosen[search]
+
+    def _fit(
+        self, settings: ForestSettings, where: str, features: tuple[str, ...], chosen: Cuts
+    ) -> Forest:
+        given = self._thresholds or {}
+        # Binning needs a cut even for a constant feature.
+        cuts = [sorted({*chosen[name], *given.get(name, ())}) or [0.0] for name in features]
+        # MLlib looks for distinct values in a sample of the limit's square, and then keeps only as
+        # many bins as it saw. A limit this high costs nothing, and lets it see even a rare bin.
+        whole_sample = min(math.isqrt(self._n_rows) + 1, _HIGHEST_BIN_LIMIT)
         rows = self._rows.where(where)
         if rows.isEmpty():
             raise InputError(f"there are no rows to train on where {where}")
@@ -115,38 +164,39 @@ class TrainingSet:
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
             minInfoGain=settings.min_gain,
-            maxBins=settings.max_bins,
+            maxBins=max(whole_sample, max(map(len, cuts)) + 1),
             seed=settings.seed,
             featureSubsetStrategy=str(math.isqrt(len(features))),
             cacheNodeIds=True,
             checkpointInterval=PASSES_PER_CHECKPOINT,
         )
         label = F.col(self._label).cast("double").alias("label", metadata=_TWO_CLASSES)
-        model = learner.fit(rows.select(_vector(features).alias("features"), label))
-        return Forest(model, features, settings)
+        model = learner.fit(_with_bin_vector(rows, features, cuts).select("features", label))
+        return Forest(model, features, settings, cuts)
 
 
+@stage_scratch()
 def train_forest(
     rows: DataFrame,
     features: Sequence[str],
     label: str,
     settings: ForestSettings = ForestSettings(),
+    thresholds: Cuts | None = None,
 ) -> Forest:
-    """Fit one forest on all of `rows`."""
-    return TrainingSet(rows, features, label).fit(settings)
+    """Fit one forest on all of `rows`. For `thresholds`, see `TrainingSet`."""
+    return TrainingSet(rows, features, label, thresholds=thresholds).fit(settings)
 
 
 def train_fold_forests(
     folded: DataFrame, k: int, features: Sequence[str], label: str, settings: ForestSettings
 ) -> list[Forest]:
     """For each `fold` from 1 to `k`, a forest fitted on the rows of all other folds."""
-    spark = folded.sparkSession
     rows, _ = run_together(
-        spark,
+        folded.sparkSession,
         lambda: TrainingSet(folded, features, label, keep=["fold"], forests_at_once=k),
         lambda: check_folds(folded),
     )
-    return map_jobs(spark, lambda fold: rows.fit(settings, f"fold <> {fold}"), range(1, k + 1))
+    return rows.fit_parts(settings, [f"fold <> {fold}" for fold in range(1, k + 1)])
 
 
 def check_folds(folded: DataFrame) -> None:
@@ -163,5 +213,13 @@ def _partitions(n_rows: int, forests_at_once: int) -> int:
     return 1 + max(worthwhile, n_rows // MOST_ROWS_PER_TASK)
 
 
-def _vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(features)})"))
+def _with_bin_vector(
+    rows: DataFrame, features: Sequence[str], cuts: Sequence[Sequence[float]]
+) -> DataFrame:
+    """Add `features`: per feature, the number of its cuts that lie below the value."""
+    bins = [f"_bin_{place}" for place in range(len(features))]
+    # A bucket holds its lower border, so each border is the next double above the cut.
+    borders = [[-math.inf, *(math.nextafter(x, math.inf) for x in own), math.inf] for own in cuts]
+    binning = Bucketizer(splitsArray=borders, inputCols=features, outputCols=bins)
+    vector = array_to_vector(F.expr(f"array({', '.join(bins)})"))
+    return binning.transform(rows).withColumn("features", vector)

@@ -3,7 +3,7 @@
 This module needs only NumPy and is shipped by value, so executors do not need the library.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -14,6 +14,9 @@ import numpy as np
 SMALL_TREE_NODES = 511
 REMEMBERED_TESTS = 1024
 
+# Among a row's credits, the roots and the leaves follow the features.
+_ROOT, _LEAF = -2, -1
+
 
 class Tree(NamedTuple):
     """Nodes with parents before children, so the root is node 0. A leaf has `feature` -1."""
@@ -25,15 +28,95 @@ class Tree(NamedTuple):
     p_somatic: np.ndarray
 
 
-def sum_of_leaves(trees: Sequence[Sequence[np.ndarray]], values: np.ndarray) -> np.ndarray:
-    """For each column of `values` (features by rows), the sum of the leaves that it reaches."""
+class Subtrees(NamedTuple):
+    """Some nodes of one tree, by ascending id. Their children may come in a later pass.
+
+    `root_id` is empty unless the tree's root is among them.
+    """
+
+    node_id: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left_id: np.ndarray
+    right_id: np.ndarray
+    p_somatic: np.ndarray
+    root_id: np.ndarray
+
+
+class Progress(NamedTuple):
+    """What rows carry from pass to pass.
+
+    Beside their sums so far, that is the node at which each waits in a tree that was cut, and the
+    feature whose test sent it there.
+    """
+
+    sums: np.ndarray
+    node_id: np.ndarray
+    came_by: np.ndarray
+
+
+# What a pass holds, in order: a model's number, and either whole trees or one `Subtrees`.
+Portion = tuple[int, Sequence[Sequence[np.ndarray]], Sequence[np.ndarray] | None]
+
+
+def add_leaves(
+    portions: Sequence[Portion], values: np.ndarray, wanted: np.ndarray, progress: Progress
+) -> None:
+    """Add to the sum of each model the leaves reached, if it is the one `wanted` or that is 0."""
+    for model_no, whole, cut in portions:
+        rows = np.flatnonzero((wanted == 0) | (wanted == model_no))
+        total = progress.sums[:, model_no - 1]
+        if cut:
+            for at, feature, p_somatic in _visits(Subtrees(*cut), values, rows, progress):
+                total[at] += np.where(feature < 0, p_somatic, 0)
+        elif rows.size:
+            total[rows] = sum_of_leaves(whole, values.take(rows, axis=1), total[rows])
+
+
+def add_credits(
+    portions: Sequence[Portion], values: np.ndarray, shares: dict[int, float], progress: Progress
+) -> None:
+    """Add the `sum_of_credits` of each model's trees, weighted by its share."""
+    for model_no, whole, cut in portions:
+        if not cut:
+            progress.sums[:] += shares[model_no] * sum_of_credits(whole, values)
+            continue
+        everyone = np.arange(values.shape[1])
+        for at, feature, p_somatic in _visits(Subtrees(*cut), values, everyone, progress):
+            weighted = shares[model_no] * p_somatic
+            progress.sums[at, progress.came_by[at]] += weighted
+            progress.sums[at, feature] += np.where(feature == _LEAF, weighted, -weighted)
+
+
+def _visits(
+    part: Subtrees, values: np.ndarray, rows: np.ndarray, progress: Progress
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Move rows down as far as these nodes reach. Each step gives the rows and their nodes."""
+    if part.root_id.size:
+        progress.node_id[:], progress.came_by[:] = part.root_id, _ROOT
+    while rows.size:
+        node = part.node_id.searchsorted(progress.node_id[rows]).clip(max=len(part.node_id) - 1)
+        is_here = part.node_id[node] == progress.node_id[rows]
+        rows, node = rows[is_here], node[is_here]
+        yield rows, part.feature[node], part.p_somatic[node]
+        goes_on = part.feature[node] != _LEAF
+        rows, node = rows[goes_on], node[goes_on]
+        goes_left = values[part.feature[node], rows] <= part.threshold[node]
+        progress.node_id[rows] = np.where(goes_left, part.left_id[node], part.right_id[node])
+        progress.came_by[rows] = part.feature[node]
+
+
+def sum_of_leaves(
+    trees: Sequence[Sequence[np.ndarray]], values: np.ndarray, start: np.ndarray | float = 0
+) -> np.ndarray:
+    """For each column of `values` (features by rows), `start` plus the leaves that it reaches."""
 
     # The trees of a forest repeat the same few hundred tests.
     @lru_cache(REMEMBERED_TESTS)
     def passes(feature: int, threshold: float) -> np.ndarray:
         return -(values[feature] <= threshold).view(np.uint8)
 
-    total = np.zeros(values.shape[1])
+    total = np.zeros(values.shape[1]) + start
     for tree in map(Tree._make, trees):
         is_small = len(tree.feature) <= SMALL_TREE_NODES
         total += _test_every_node(tree, passes) if is_small else _follow_paths(tree, values)
@@ -53,8 +136,8 @@ def sum_of_credits(trees: Sequence[Sequence[np.ndarray]], values: np.ndarray) ->
             reached[rows] = child = np.where(goes_left, tree.left[node], tree.right[node])
             credits[rows, tree.feature[node]] += tree.p_somatic[child] - tree.p_somatic[node]
             rows = rows[tree.feature[child] >= 0]
-        credits[:, -2] += tree.p_somatic[0]
-        credits[:, -1] += tree.p_somatic[reached]
+        credits[:, _ROOT] += tree.p_somatic[0]
+        credits[:, _LEAF] += tree.p_somatic[reached]
     return credits
 
 

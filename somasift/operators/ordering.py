@@ -24,6 +24,8 @@ _ROW_BITS = 33
 _PARTITION = f"int(shiftright(_place, {_ROW_BITS}))"
 _ROW_IN_PARTITION = f"(_place & {(1 << _ROW_BITS) - 1}L)"
 
+_COMBINED = {"sum": "nvl({}, 0) + nvl({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
+
 
 def sort_for_files(rows: DataFrame, order: Order) -> DataFrame:
     """Sort so that the written files, taken in name order, hold the rows in this order."""
@@ -61,6 +63,26 @@ def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, str]) ->
     )
 
 
+def over_earlier_rows(
+    rows: DataFrame, order: Order, aggregates: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """Add, per name, the `sum`, `min` or `max` of an expression over all earlier rows.
+
+    The first row gets a sum of 0 and null extremes. No two rows may tie in `order`.
+    """
+    placed = _place(rows, order).withColumn("_partition", F.expr(_PARTITION))
+    totals = (F.expr(f"{kind}({value}) AS _{name}") for name, (kind, value) in aggregates.items())
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    offsets, columns = [], []
+    for name, (kind, value) in aggregates.items():
+        offsets.append(f"{kind}(_{name}) OVER (ORDER BY _partition {before}) AS _{name}")
+        within = f"{kind}({value}) OVER (PARTITION BY _partition ORDER BY _place {before})"
+        columns.append(f"{_COMBINED[kind].format(f'_{name}', within)} AS {name}")
+    # This table has one row per partition.
+    starts = placed.groupBy("_partition").agg(*totals).selectExpr("_partition", *offsets)
+    return placed.join(F.broadcast(starts), "_partition").selectExpr(*rows.columns, *columns)
+
+
 def rank_genomic(calls: DataFrame) -> DataFrame:
     """Add `chrom_no`, and 1 plus the numbers of calls and of loci that come earlier."""
     numbered = calls.withColumn("chrom_no", contig_number())

@@ -13,13 +13,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from somasift.config import ForestSettings, TrainingConfig
+from somasift.models import thresholds
 from somasift.models.forest import Forest, TrainingSet
 from somasift.operators import cleaning, metrics, ordering, splits
 from somasift.operators.joins import join_per_group
 from somasift.plans.cohort import Cohort
 from somasift.plans.ready_sets import TRAINING, VALIDATION
-from somasift.plans.training import store_forests
+from somasift.plans.training import SPLIT_THRESHOLDS, store_forests
 from somasift.schemas import (
+    FEATURES,
     LABEL,
     MATRIX_LABEL,
     NONCODING_FLAG,
@@ -30,6 +32,7 @@ from somasift.schemas import (
 )
 from somasift.session import map_jobs
 from somasift.sources.outputs import Workspace
+from somasift.sources.scratch import stage_scratch
 from somasift.sources.tables import DataLocation, literal_rows
 
 # The features that each resource contributes.
@@ -63,6 +66,25 @@ def validate(forest: Forest, rows: DataFrame, label: str) -> Counts:
     return Counts(*counts.select(*Counts._fields).first())
 
 
+def find_split_thresholds(
+    spark: SparkSession,
+    data: DataLocation | None = None,
+    out_dir: str | None = None,
+    table: str | None = None,
+    features: Sequence[str] = FEATURES,
+    label: str = MATRIX_LABEL,
+    n_levels: int = ForestSettings.split_levels,
+) -> DataFrame:
+    """Find the exact values at which each feature alone best parts somatic from other calls.
+
+    The rows are the ready training sets, or the labelled Parquet table at `table`. Publishes
+    `split_thresholds`, which `train_single_forest` can take in place of its own search.
+    """
+    rows = spark.read.parquet(table) if table else Cohort(spark, data).ready.of(TRAINING)
+    found = thresholds.find_split_thresholds(rows, features, label, n_levels)
+    return Workspace(spark, out_dir)[SPLIT_THRESHOLDS].write(found.orderBy("feature", "group_no"))
+
+
 def forest_feature_importance(
     spark: SparkSession, data: DataLocation, config: TrainingConfig = TrainingConfig()
 ) -> DataFrame:
@@ -81,6 +103,7 @@ def forest_feature_importance(
     )
 
 
+@stage_scratch()
 def feature_group_ablation(
     spark: SparkSession, data: DataLocation, config: TrainingConfig = TrainingConfig()
 ) -> DataFrame:
@@ -98,6 +121,7 @@ def feature_group_ablation(
     )
 
 
+@stage_scratch()
 def backward_feature_elimination(
     spark: SparkSession, data: DataLocation, config: TrainingConfig = TrainingConfig()
 ) -> DataFrame:
@@ -117,6 +141,7 @@ def backward_feature_elimination(
     )
 
 
+@stage_scratch()
 def tune_forest_settings(
     spark: SparkSession,
     data: DataLocation,
@@ -152,6 +177,7 @@ def tune_forest_settings(
     )
 
 
+@stage_scratch()
 def training_size_curve(
     spark: SparkSession,
     data: DataLocation,
@@ -178,12 +204,9 @@ def training_size_curve(
     train = TrainingSet(
         placed.where("smallest_set IS NOT NULL"), config.features, LABEL, keep=["smallest_set"]
     )
-
-    def fit_first(size: str) -> tuple:
-        forest = train.fit(config.forest, f"smallest_set <= {n_samples[size]}")
-        return size, n_samples[size], *validate(forest, validation, LABEL)
-
-    points = map_jobs(spark, fit_first, n_samples)
+    forests = train.fit_parts(config.forest, [f"smallest_set <= {n}" for n in n_samples.values()])
+    outcomes = map_jobs(spark, lambda forest: validate(forest, validation, LABEL), forests)
+    points = ((*size, *counts) for size, counts in zip(n_samples.items(), outcomes))
     return metrics.with_scores(
         literal_rows(spark, f"train_size string, n_samples bigint, {_COUNTS}", points)
     )

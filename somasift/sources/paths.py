@@ -71,6 +71,12 @@ class SharedPath:
         finally:
             stream.close()
 
+    def copy_to(self, target: SharedPath) -> None:
+        """Copy a small file or folder to a new path."""
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        places = self._file_system, self._path, target._file_system, target._path
+        files.copy(*places, False, False, self.spark._jsc.hadoopConfiguration())
+
     def write_json(self, value: Any) -> None:
         self.write_text(json.dumps(value, indent=1) + "\n")
 

@@ -3,6 +3,9 @@ import random
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from somasift.config import ForestSettings, TrainingConfig
 from somasift.errors import CheckError, ConfigError, InputError
@@ -39,6 +42,37 @@ def test_a_saved_forest_gives_the_probabilities_of_the_fitted_one(spark, out):
         loaded = ensemble.predict_by(rows, str(model_no))
         assert_same_rows(loaded.drop("pred"), forest.predict(rows).drop("pred"))
 
+    raw = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(rows)
+    by_mllib = RandomForestClassificationModel.load(f"{out}/forest_1").transform(raw)
+    assert rows_of(by_mllib, "id", "prediction") == rows_of(forests[0].predict(rows), "id", "pred")
+
+
+def test_trees_too_large_to_broadcast_are_sent_as_subtrees(spark, out):
+    rows, grown = frame(spark, POINTS, points(1500)), ForestSettings(n_trees=2)
+    forests = [train_forest(rows, ("x", "y"), "label", settings) for settings in (grown, FEW_TREES)]
+    whole = persist_ensemble(forests, SharedPath(spark, out))
+    most_nodes = forests[0].model.trees[0].numNodes // 3
+    in_parts = Ensemble(whole.nodes, whole.features, most_nodes)
+    assert rows_of(in_parts.vote(rows)) == rows_of(whole.vote(rows))
+    own_forest = "id % 2 + 1"
+    assert rows_of(in_parts.predict_by(rows, own_forest)) == rows_of(
+        whole.predict_by(rows, own_forest)
+    )
+    credits = "id", "baseline", "p_mean", "contributions[0] AS x", "contributions[1] AS y"
+    assert_same_rows(*(own.explain(rows).selectExpr(*credits) for own in (in_parts, whole)))
+    for sent in in_parts._passes:
+        arrays = [tree for _, many, cut in sent.value for tree in many or [cut]]
+        assert sum(len(tree[0]) for tree in arrays) <= most_nodes
+
+
+def test_subtrees_need_no_order_among_the_node_ids(spark, small):
+    cohort = Cohort(spark, small)
+    scrambled = {name: F.xxhash64(name) for name in ("node_id", "left_id", "right_id")}
+    nodes = cohort["saved_forests"].where("model_no = 1 AND tree_no <= 2").withColumns(scrambled)
+    rows, most_nodes = cohort.ready.complete("test"), nodes.count() // 7
+    in_parts, whole = Ensemble(nodes, most_nodes=most_nodes), Ensemble(nodes)
+    assert rows_of(in_parts.predict_by(rows, "1")) == rows_of(whole.predict_by(rows, "1"))
+
 
 def test_a_forest_does_not_depend_on_row_order_or_partitions(spark):
     rows = points(600)
@@ -61,6 +95,21 @@ def test_a_rare_class_is_learned(spark):
     assert rows_of(predicted.where("pred = 1"), "label") == [(1,)] * 40
 
 
+@pytest.mark.parametrize("positive", ["id >= 99000", "id BETWEEN 61000 AND 61011"])
+def test_a_rare_class_inside_one_quantile_is_found_exactly(spark, positive):
+    rows = spark.range(100_000).selectExpr(f"int({positive}) AS label", "sqrt(id) AS x")
+    assert train_forest(rows, ["x"], "label").predict(rows).where("pred <> label").count() == 0
+
+
+def test_a_value_on_a_cut_goes_left_before_and_after_saving(spark, out):
+    rows = frame(spark, "x double, label int", [(1.0, 0), (3.0, 1)] * 20)
+    forest = train_forest(rows, ["x"], "label", FEW_TREES)
+    near = frame(spark, "x double", [[2.0], [float(np.nextafter(2, 3))]])
+    loaded = persist_ensemble([forest], SharedPath(spark, out))
+    for predicted in (forest.predict(near), loaded.predict_by(near, "1")):
+        assert sorted(rows_of(predicted, "x", "pred")) == [(2, 0), (np.nextafter(2, 3), 1)]
+
+
 def test_every_copy_of_a_row_is_drawn_on_its_own(spark):
     rows = spark.range(4000).selectExpr("int(id < 1000) AS label", "if(id < 1000, 0D, id) AS x")
     predicted = train_forest(rows, ["x"], "label").predict(rows)
