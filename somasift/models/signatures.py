@@ -5,7 +5,6 @@ the signatures, 96 numbers each, to the tasks. They fit the exposures of their o
 return sums of the same small size, from which the signatures are improved.
 """
 
-import logging
 from collections.abc import Iterator
 from itertools import product
 
@@ -14,12 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somasift.errors import ConfigError
+from somasift.errors import CheckError, ConfigError
 from somasift.sources.scratch import materialize
 from somasift.sources.tables import literal_rows
 
-log = logging.getLogger(__name__)
-
 CHANNEL = ("substitution", "trinucleotide")
 CHANNELS = [
     (f"{ref}>{alt}", left + ref + right)
@@ -29,10 +26,11 @@ CHANNELS = [
 
 # The fit ends once neither factor alone could lower the divergence by this share.
 TOLERANCE = 0.009
-MOST_PASSES = 300
+# A fit that has not got there by then fails.
+MOST_PASSES = 10_000
 
 _EXPOSURE_SLACK = 1e-4
-_MOST_EXPOSURE_STEPS = 1000
+_PERFECT_FIT = 1e-6
 _SMALLEST_WEIGHT = 1e-12
 
 
@@ -40,7 +38,7 @@ def fit_signatures(counts: DataFrame, n_signatures: int, seed: int) -> tuple[Dat
     """From `n_calls` per sample and channel: `weight_k` per channel, and `exposure_k` per sample.
 
     A signature's weights sum to 1, and a sample's exposures to its calls. Signatures are numbered
-    from 1 by falling total exposure.
+    from 1 by falling total exposure. A fit is returned only if it has met the `TOLERANCE`.
     """
     if n_signatures < 1:
         raise ConfigError("at least one signature is needed")
@@ -51,47 +49,53 @@ def fit_signatures(counts: DataFrame, n_signatures: int, seed: int) -> tuple[Dat
     spectra = materialize(per_sample.select("sample_id", spectrum.alias("spectrum")))
 
     weights = np.random.default_rng(seed).dirichlet(np.ones(len(CHANNELS)), n_signatures)
+    slack = _EXPOSURE_SLACK
     for number in range(MOST_PASSES):
-        divergence, pull = _gradient(spectra, weights)
-        credit = weights * pull
-        # The divergence is convex in the weights, so its tangent bounds what they could still save.
-        if number and pull.max(axis=1).sum() - credit.sum() <= TOLERANCE * max(divergence, 1e-6):
+        divergence, pull = _gradient(spectra, weights, slack)
+        credit, allowed = weights * pull, TOLERANCE * max(divergence, _PERFECT_FIT)
+        n_calls = credit.sum()
+        # The divergence is convex in either factor, so its tangent bounds what that could save.
+        if number and max(pull.max(axis=1).sum() - n_calls, slack * n_calls) <= allowed:
             break
+        slack = min(slack, allowed / max(2 * n_calls, 1))
         weights = np.where(pull.any(axis=0) | ~pull.any(), credit + _SMALLEST_WEIGHT, 0)
         weights /= weights.sum(axis=1, keepdims=True)
     else:
-        log.warning("the signatures were still improving after %d passes", MOST_PASSES)
+        raise CheckError(f"the signatures were still improving after {MOST_PASSES} passes")
 
     weights = weights[np.argsort(-credit.sum(axis=1), kind="stable")]
     numbers = range(1, n_signatures + 1)
     columns = [*(f"{name} string" for name in CHANNEL), *(f"weight_{k} double" for k in numbers)]
     rows = ((*channel, *own) for channel, own in zip(CHANNELS, weights.T.tolist()))
-    exposures = _with_exposures(spectra, weights).selectExpr(
+    exposures = _with_exposures(spectra, weights, slack).selectExpr(
         "sample_id", *(f"exposures[{k - 1}] AS exposure_{k}" for k in numbers)
     )
     return literal_rows(counts.sparkSession, ", ".join(columns), rows), exposures
 
 
-def _gradient(spectra: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+def _gradient(spectra: DataFrame, weights: np.ndarray, slack: float) -> tuple[float, np.ndarray]:
     """The divergence, and how strongly the counts pull at each weight."""
-    cells = _with_exposures(spectra, weights).select(F.posexplode("sums"))
+    cells = _with_exposures(spectra, weights, slack).select(F.posexplode("sums"))
     totals = np.zeros(weights.size + 1)
     for place, total in cells.groupBy("pos").sum("col").collect():
         totals[place] = total
     return totals[-1], totals[:-1].reshape(weights.shape)
 
 
-def _with_exposures(spectra: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Each sample's best `exposures`. A batch's first row has that batch's part of `_gradient`."""
+def _with_exposures(spectra: DataFrame, weights: np.ndarray, slack: float) -> DataFrame:
+    """Each sample's `exposures`, so good that no others would save more than `slack` per call.
+
+    A batch's first row has that batch's part of `_gradient`.
+    """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = batch["spectrum"].flatten().to_numpy().reshape(len(batch), -1)
             exposures = np.outer(counts.sum(axis=1), np.full(len(weights), 1 / len(weights)))
-            for _ in range(_MOST_EXPOSURE_STEPS):
+            while True:
                 ratios = counts / np.maximum(exposures @ weights, 1e-300)
                 growth = ratios @ weights.T
-                unsettled = growth.max(axis=1) > 1 + _EXPOSURE_SLACK
+                unsettled = growth.max(axis=1) > 1 + slack
                 if not unsettled.any():
                     break
                 exposures[unsettled] *= growth[unsettled]

@@ -1,12 +1,14 @@
 import numpy as np
 import pytest
 
+from somasift.errors import CheckError
+from somasift.models import signatures
 from somasift.models.ensemble import Ensemble
 from somasift.plans import insights
 from somasift.plans.cohort import Cohort
 from somasift.plans.sql import expected_sql
 from somasift.schemas import FEATURES, PANEL_SCORE
-from tests.support import duckdb_over, read_input
+from tests.support import duckdb_over, frame, read_input
 
 
 def test_contributions_equal_a_walk_through_each_tree(spark, awkward):
@@ -75,3 +77,12 @@ def test_signatures_fit_better_than_one_and_neither_factor_can_improve(spark, sm
         new_weights /= new_weights.sum(axis=1, keepdims=True)
     assert divergence(new_exposures @ weights) >= 0.99 * fitted
     assert divergence(exposures @ new_weights) >= 0.99 * fitted
+
+
+def test_a_fit_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(signatures, "MOST_PASSES", 2)
+    channels = list(enumerate(signatures.CHANNELS))
+    rows = [(str(s), *channel, 1 + (n * s) % 17) for s in range(9) for n, channel in channels]
+    schema = "sample_id string, substitution string, trinucleotide string, n_calls bigint"
+    with pytest.raises(CheckError, match="still improving"):
+        signatures.fit_signatures(frame(spark, schema, rows), 3, seed=1)
