@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somasift.functions.alleles import reverse_complement
 from somasift.operators.joins import join_lookup
+from somasift.operators.protein import TRANSLATION, on_strand
 from somasift.schemas import VARIANT
 
 GENOME_BUILD = "hg19"
 
-# The required columns of MAF 2.4 in their order, then the usual annotation columns.
+# The required columns of MAF 2.4 in their order, the usual annotation columns, and our own.
 MAF_COLUMNS = """
     Hugo_Symbol Entrez_Gene_Id Center NCBI_Build Chromosome Start_position End_position Strand
     Variant_Classification Variant_Type Reference_Allele Tumor_Seq_Allele1 Tumor_Seq_Allele2
@@ -20,6 +20,7 @@ MAF_COLUMNS = """
     BAM_File Sequencer Tumor_Sample_UUID Matched_Norm_Sample_UUID
     Genome_Change Annotation_Transcript Transcript_Strand Transcript_Exon Transcript_Position
     cDNA_Change Codon_Change Protein_Change ref_context gc_content
+    Protein_position ref_codon alt_codon ref_aa alt_aa vcf_pos vcf_ref vcf_alt
 """.split()
 
 
@@ -33,13 +34,14 @@ def maf_table(effects: DataFrame, population: DataFrame, genome_build: str) -> D
         .groupBy(*VARIANT)
         .agg(F.expr("min(id) AS dbsnp_id"))
     )
-    minus = F.col("strand") == "-"
-    rows = join_lookup(effects, dbsnp_ids, VARIANT).withColumns(
-        {
-            f"coding_{name}": F.when(minus, reverse_complement(name)).otherwise(F.col(name))
-            for name in ("removed", "added")
-        }
-    )
+    # On the transcript, a substitution counts with its whole alleles.
+    is_indel = F.length("ref") != F.length("alt")
+    alleles = {
+        f"coding_{part}": F.when(is_indel, F.col(part)).otherwise(F.col(whole))
+        for part, whole in (("removed", "ref"), ("added", "alt"))
+    }
+    rows = join_lookup(effects, dbsnp_ids, VARIANT).withColumns(alleles)
+    rows = rows.withColumns({name: on_strand(name) for name in alleles})
     on_genome = _change("first", "last", "removed", "added")
     on_transcript = _change("cds_pos", "cds_last", "coding_removed", "coding_added")
     first_residue = "concat(left(ref_protein, 1), codon_no)"
@@ -76,6 +78,9 @@ def maf_table(effects: DataFrame, population: DataFrame, genome_build: str) -> D
             ELSE concat('p.', ref_protein, codon_no, alt_protein) END""",
         "ref_context": "ref_context",
         "gc_content": "gc_content",
+        "Protein_position": "protein_pos",
+        **{name: name for name in TRANSLATION},
+        **{f"vcf_{name}": name for name in ("pos", "ref", "alt")},
     }
     known = {name: F.expr(text) for name, text in values.items()}
     known["NCBI_Build"], unknown = F.lit(genome_build), F.expr("string(NULL)")

@@ -1,8 +1,9 @@
 """What a variant does to a protein.
 
 A site is described on one transcript: of those that span its first changed base, the one with the
-longest coding sequence, and then the smallest id. Only the codons that it touches are read from
-the genome, so a very long transcript costs no more than a short one.
+longest coding sequence, and then the smallest id. Where that base lies decides the site's region.
+Only the codons that it touches are read from the genome, so a very long transcript costs no more
+than a short one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,14 @@ from somasift.sources.scratch import materialize
 # The intron bases next to an exon that the spliceosome needs.
 SPLICE_BASES = 2
 
+# These columns repeat the others, but only for substitutions in codons that are fully known.
+TRANSLATION = {
+    "ref_codon": "ref_codons",
+    "alt_codon": "alt_codons",
+    "ref_aa": "ref_protein",
+    "alt_aa": "alt_protein",
+}
+
 
 def annotate_protein_effect(
     sites: DataFrame, transcripts: DataFrame, tiles: DataFrame
@@ -31,20 +40,23 @@ def annotate_protein_effect(
     """Per distinct site: its gene, transcript, `effect`, and the codons that it changes.
 
     `removed` and `added` are the alleles without their shared start. They replace the bases from
-    `first` to `last`, or go between those two if nothing is removed. In the coding sequence, these
-    bases are `cds_pos` to `cds_last`. Codons are given as they read on the transcript's strand.
+    `first` to `last`, or go between those two if nothing is removed. In the coding sequence, the
+    bases touched are `cds_pos` to `cds_last`. Their codons begin with number `codon_no`, and are
+    given as they read on the transcript's strand. `protein_pos` is the codon that holds `first`.
     """
     placed = materialize(_place_in_transcripts(sites, transcripts))
-    is_insertion = F.col("removed") == ""
-    kept_before = (F.col("cds_pos") - 1) % 3 + is_insertion.cast("int")
-    replaced = F.when(is_insertion, 0).otherwise(F.col("cds_last") - F.col("cds_pos") + 1)
-    alt_codons = F.overlay("ref_codons", _on_strand("coding_added"), kept_before + 1, replaced)
+    # On the minus strand, an insertion just after an exon's last base comes before that base.
+    follows = "removed = '' AND (strand = '+' OR cds_last > cds_pos)"
+    kept_before = F.expr(f"(cds_pos - 1) % 3 + int({follows})")
+    replaced = F.expr("if(removed = '', 0, cds_last - cds_pos + 1)")
+    spliced = F.overlay("ref_codons", on_strand("coding_added"), kept_before + 1, replaced)
+    alt_codons = F.when(F.col("is_indel"), spliced).otherwise(F.col("overwritten"))
     described = (
-        placed.join(_reference_codons(placed, tiles), "site", "left")
+        placed.join(_codons(placed, tiles), "site", "left")
         .withColumn("alt_codons", alt_codons)
         .withColumns({f"{side}_protein": amino_acids(f"{side}_codons") for side in ("ref", "alt")})
     )
-    return described.select(
+    effects = described.select(
         "site.*",
         "first",
         "last",
@@ -58,12 +70,36 @@ def annotate_protein_effect(
         "cds_pos",
         "cds_last",
         F.expr("(cds_pos + 2) DIV 3 AS codon_no"),
+        "protein_pos",
         "ref_codons",
         "alt_codons",
         "ref_protein",
         "alt_protein",
         _effect().alias("effect"),
     )
+    is_known = F.expr("length(ref) = length(alt) AND effect <> 'Unknown'")
+    translation = {name: F.when(is_known, F.col(full)) for name, full in TRANSLATION.items()}
+    return effects.withColumns(translation)
+
+
+def protein_changes(effects: DataFrame) -> DataFrame:
+    """Sites with their effect and sequence context, reduced to what a reader asks for first."""
+    return effects.selectExpr(
+        *VARIANT,
+        "variant_type",
+        "ref_context",
+        "gc_content",
+        "if(removed = '', '-', removed) AS maf_ref",
+        "if(added = '', '-', added) AS maf_alt",
+        "first AS start_pos",
+        "last AS end_pos",
+        "transcript_id",
+        "gene",
+        "strand",
+        "effect AS variant_class",
+        "protein_pos",
+        *TRANSLATION,
+    )
 
 
 def _edits(sites: DataFrame) -> DataFrame:
@@ -80,10 +116,11 @@ def _edits(sites: DataFrame) -> DataFrame:
         "start + greatest(length(removed) - 1, 0) AS last",
         "removed",
         "added",
+        "length(removed) <> length(added) AS is_indel",
     )
 
 
-def _with_coding_parts(transcripts: DataFrame) -> DataFrame:
+def with_coding_parts(transcripts: DataFrame) -> DataFrame:
     """Add `parts`, the coding stretch of each exon that has one, and their total `cds_length`."""
     part = "struct(greatest(low, cds_start) AS low, least(high, cds_end) AS high)"
     parts = f"""filter(zip_with(exon_starts, exon_ends, (low, high) -> {part}),
@@ -95,7 +132,7 @@ def _with_coding_parts(transcripts: DataFrame) -> DataFrame:
 
 def _place_in_transcripts(sites: DataFrame, transcripts: DataFrame) -> DataFrame:
     """Where each edit lies in its transcript. `region` is null if it changes codons."""
-    models = _with_coding_parts(transcripts)
+    models = with_coding_parts(transcripts)
     spans = models.selectExpr(
         "chrom",
         "array_min(exon_starts) AS start_pos",
@@ -105,32 +142,35 @@ def _place_in_transcripts(sites: DataFrame, transcripts: DataFrame) -> DataFrame
     )
     chosen = materialize(best_region(_edits(sites), spans, ["shortness", "transcript_id"]))
     joined = join_lookup(chosen, models.drop("chrom"), ["transcript_id"], scout=chosen)
-    in_exons = "zip_with(exon_starts, exon_ends, (low, high) -> pos <= high AND last >= low)"
+    in_exons = "zip_with(exon_starts, exon_ends, (low, high) -> pos >= low AND pos <= high)"
     next_starts = "slice(exon_starts, 2, size(exon_starts))"
-    at_intron_ends = f"""zip_with(exon_ends, {next_starts}, (low, high) -> pos < high AND last > low
-        AND (pos <= low + {SPLICE_BASES} OR last >= high - {SPLICE_BASES}))"""
+    at_intron_ends = f"""zip_with(exon_ends, {next_starts}, (low, high) -> pos > low AND pos < high
+        AND (pos <= low + {SPLICE_BASES} OR pos >= high - {SPLICE_BASES}))"""
+    # A substitution overwrites the genome with its whole alt.
+    touched = "if(is_indel, pos, site.pos)", "if(is_indel, last, site.pos + length(site.alt) - 1)"
     measured = joined.selectExpr(
         "*",
         f"nullif(array_position({in_exons}, true), 0) AS exon",
-        f"{_coding_bases_up_to('pos - 1')} AS below",
-        f"{_coding_bases_up_to('last')} AS through",
+        f"{_coding_bases_up_to('pos')} AS own",
+        f"{_coding_bases_up_to(f'{touched[0]} - 1')} AS below",
+        f"{_coding_bases_up_to(touched[1])} AS through",
     ).withColumn(
         "region",
         F.expr(f"""
             CASE WHEN transcript_id IS NULL THEN '{INTERGENIC}'
+                 WHEN cds_length = 0 THEN 'RNA'
                  WHEN array_contains({at_intron_ends}, true) THEN 'Splice_Site'
                  WHEN exon IS NULL THEN 'Intron'
-                 WHEN cds_length = 0 THEN 'RNA'
-                 WHEN through - below < if(removed = '', 2, 1)
-                 THEN if((below = 0) = (strand = '+'), "5'UTR", "3'UTR") END"""),
+                 WHEN pos < cds_start OR pos > cds_end
+                 THEN if((pos < cds_start) = (strand = '+'), "5'UTR", "3'UTR") END"""),
     )
-    inside = "substring(added, int(greatest(cds_start - pos, 0) + 1), int(through - below))"
     return measured.selectExpr(
         "site",
         "pos AS first",
         "last",
         "removed",
         "added",
+        "is_indel",
         "gene",
         "transcript_id",
         "strand",
@@ -140,12 +180,16 @@ def _place_in_transcripts(sites: DataFrame, transcripts: DataFrame) -> DataFrame
         "if(strand = '+', exon, size(exon_starts) - exon + 1) AS exon_no",
         "nvl2(region, NULL, if(strand = '+', below, cds_length - through) + 1) AS cds_pos",
         "nvl2(region, NULL, if(strand = '+', through, cds_length - below)) AS cds_last",
-        f"upper(if(length(added) = length(removed), {inside}, added)) AS coding_added",
+        "nvl2(region, NULL, if(strand = '+', own - 1, cds_length - own) DIV 3 + 1) AS protein_pos",
+        "upper(added) AS coding_added",
     )
 
 
-def _reference_codons(placed: DataFrame, tiles: DataFrame) -> DataFrame:
-    """The codons that each coding edit touches. A codon may span exons."""
+def _codons(placed: DataFrame, tiles: DataFrame) -> DataFrame:
+    """The codons that each coding edit touches, as they are and `overwritten` by its alt.
+
+    A codon may span exons.
+    """
     wanted = "sequence(cds_pos - (cds_pos - 1) % 3, cds_last + 2 - (cds_last - 1) % 3)"
     ascending = "if(strand = '+', base_no, cds_length - base_no + 1)"
     # Position 0 holds no base, which is right for a codon that the last exon cuts short.
@@ -154,15 +198,19 @@ def _reference_codons(placed: DataFrame, tiles: DataFrame) -> DataFrame:
         if(seen.rest > 0 AND part.low + seen.rest - 1 <= part.high,
            part.low + seen.rest - 1, seen.pos) AS pos)).pos"""
     loci = (
-        placed.where("region IS NULL")
+        placed.where("cds_pos <= cds_last")
         .selectExpr("*", f"explode({wanted}) AS base_no")
         .selectExpr("site", "strand", "base_no", "site.chrom", f"{position} AS pos")
     )
-    on_genome = with_bases(materialize(loci), tiles, "pos", "pos")
-    bases = on_genome.withColumn("base", _on_strand("bases"))
+    new_base = """if(pos >= site.pos AND pos < site.pos + length(site.alt),
+                     upper(substring(site.alt, int(pos - site.pos + 1), 1)), bases)"""
+    both = with_bases(materialize(loci), tiles, "pos", "pos").withColumn("new", F.expr(new_base))
+    bases = both.withColumns({"old": on_strand("bases"), "new": on_strand("new")})
     # A group is no longer than one allele and two codons.
-    in_order = "array_join(sort_array(collect_list(struct(base_no, base))).base, '')"
-    return bases.groupBy("site").agg(F.expr(f"{in_order} AS ref_codons"))
+    listed = F.expr("sort_array(collect_list(struct(base_no, old, new))) AS listed")
+    return bases.groupBy("site").agg(listed).selectExpr(
+        "site", "array_join(listed.old, '') ref_codons", "array_join(listed.new, '') overwritten"
+    )
 
 
 def _coding_bases_up_to(position: str) -> str:
@@ -175,16 +223,16 @@ def _effect() -> Column:
     stops_gained = "length(replace(ref_protein, '*')) - length(replace(alt_protein, '*'))"
     return F.expr(f"""
         CASE WHEN region IS NOT NULL THEN region
-             WHEN length(added) <> length(removed) THEN concat(
-                 if(length(alt_codons) % 3 = 0, 'In_Frame_', 'Frame_Shift_'),
+             WHEN is_indel THEN concat(
+                 if((length(added) - length(removed)) % 3 = 0, 'In_Frame_', 'Frame_Shift_'),
                  if(length(added) > length(removed), 'Ins', 'Del'))
-             WHEN contains(ref_protein || alt_protein, 'X') THEN 'Unknown'
+             WHEN contains(ref_protein || alt_protein, 'X') IS NOT FALSE THEN 'Unknown'
              WHEN ref_protein = alt_protein THEN 'Silent'
-             WHEN cds_pos <= 3 AND startswith(ref_protein, 'M') THEN 'Translation_Start_Site'
              WHEN {stops_gained} > 0 THEN 'Nonsense_Mutation'
              WHEN {stops_gained} < 0 THEN 'Nonstop_Mutation'
              ELSE 'Missense_Mutation' END""")
 
 
-def _on_strand(bases: str) -> Column:
+def on_strand(bases: str) -> Column:
+    """Upper-case bases of the genome as they read on the row's `strand`."""
     return F.when(F.col("strand") == "-", reverse_complement(bases)).otherwise(F.col(bases))

@@ -9,15 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somasift.operators.annotation import flag_noncoding, join_annotations
+from somasift.operators.annotation import join_annotations
 from somasift.operators.cleaning import normalize_contigs
 from somasift.operators.joins import join_lookup, join_per_group
 from somasift.operators.metrics import with_scores
-from somasift.operators.panel import with_likelihoods
-from somasift.schemas import LABEL, LOCUS, NONCODING_FLAG, PANEL_BINS, PANELS, SAMPLE_SITE, VARIANT
-from somasift.sources.scratch import materialize
+from somasift.schemas import LABEL, LOCUS, NONCODING_FLAG, PANEL_SCORE, SAMPLE_SITE, VARIANT
 
-VOTE = "majority_vote"
+VOTE = "vote"
 
 # Immunoglobulin genes mutate in normal B cells, which every tumor contains.
 IMMUNOGLOBULIN_GENES = "^IG[HKL][VDJCGAEM]"
@@ -25,93 +23,92 @@ IMMUNOGLOBULIN_GENES = "^IG[HKL][VDJCGAEM]"
 
 @dataclass(frozen=True)
 class FilterLimits:
-    """Where the follow-up filters draw their lines."""
+    """Where the follow-up filters draw their lines. `strict` adds three filters at the end."""
 
     min_alt_reads: int = 3
     common_frequency: float = 0.05
-    max_panel_score: float = -2.5
+    panel_score: float = -2.5
+    strict: bool = False
     leaking_run: int = 3
 
     def rules(self) -> dict[str, str]:
-        """Each filter's name and the condition under which it removes a row, in order."""
-        run, middle = f"repeat(alt, {self.leaking_run})", "length(ref_context) DIV 2"
-        return {
-            VOTE: "pred = 0",
-            "few_alt_reads": f"measured.t_alt_count < {self.min_alt_reads}",
-            "lost_on_realignment": f"realigned_alt_count < {self.min_alt_reads}",
-            "duplicate_reads": f"dedup_alt_count < {self.min_alt_reads}",
-            "common_in_population": f"measured.gnomad_af >= {self.common_frequency}D",
-            "seen_in_dna_panel": f"measured.dna_score > {self.max_panel_score}D",
-            "seen_in_rna_panel": f"measured.rna_score > {self.max_panel_score}D",
-            "rna_editing_site": "is_edited",
+        """Each filter's name and the condition under which it removes a call, in order."""
+        usual = {
+            "realignment": f"realigned_alt_count < {self.min_alt_reads}",
+            "duplicates": f"dedup_alt_count < {self.min_alt_reads}",
+            "panel": f"panel_score >= {self.panel_score}D",
+            "population": f"gnomad_af > {self.common_frequency}D",
+            "noncoding": f"{NONCODING_FLAG} = 1",
+            "rna_editing": "is_edited",
             "pseudogene": "is_pseudogene",
-            "immunoglobulin_gene": f"gene RLIKE '{IMMUNOGLOBULIN_GENES}'",
+        }
+        run, middle = f"repeat(alt, {self.leaking_run})", "length(ref_context) DIV 2"
+        further = {
+            "few_alt_reads": f"alt_reads < {self.min_alt_reads}",
+            "immunoglobulin": f"gene RLIKE '{IMMUNOGLOBULIN_GENES}'",
             # A sequencer's signal leaks from a run of one base into the position next to it.
             "signal_leakage": f"""length(ref) = 1 AND length(alt) = 1 AND (
                 endswith(left(ref_context, {middle}), {run})
                 OR startswith(right(ref_context, {middle}), {run}))""",
-            "noncoding": f"{NONCODING_FLAG} = 1",
         }
+        return usual | further if self.strict else usual
 
 
 def keep_measurements(model_rows: DataFrame) -> DataFrame:
-    """Add `measured` to model rows that still have their gaps.
+    """Note what the filters ask of model rows while those still have their gaps."""
+    higher_score = F.greatest(*PANEL_SCORE.values())
+    return model_rows.withColumns({"panel_score": higher_score, "alt_reads": F.col("t_alt_count")})
 
-    Here the panels are asked about the tumor's own allele fraction: could normals explain it?
-    """
-    scores = {f"{panel.lower()}_score": PANEL_BINS[panel] for panel in PANELS}
-    scored = with_likelihoods(model_rows, scores, counts=("t_ref_count", "t_alt_count"))
-    measured = F.struct("t_alt_count", "gnomad_af", *scores)
-    return scored.withColumn("measured", measured).drop(*scores)
+
+def measured_calls(voted: DataFrame) -> DataFrame:
+    """One row per sample and site, somatic or not, with the highest values among its rows."""
+    highest = (F.max(name).alias(name) for name in ("pred", LABEL, "panel_score", "alt_reads"))
+    return voted.groupBy(*SAMPLE_SITE).agg(F.expr("min(ref) FILTER (WHERE pred = 1) ref"), *highest)
 
 
 def join_filter_evidence(
-    voted: DataFrame,
+    calls: DataFrame,
+    frequencies: DataFrame,
     annotations: DataFrame,
     recounts: DataFrame,
     editing_sites: DataFrame,
     pseudogenes: DataFrame,
 ) -> DataFrame:
-    """Add all that the filters ask about. Of a call's several recounts, the highest holds."""
-    calls = materialize(voted.select(*VARIANT, "sample_id", LABEL, "pred", "measured"))
+    """Add all that the filters ask about stored calls. Of several recounts, the highest holds."""
     recounted = normalize_contigs(recounts).groupBy(*SAMPLE_SITE)
     reads = recounted.agg(*(F.max(n).alias(n) for n in ("realigned_alt_count", "dedup_alt_count")))
     edited = normalize_contigs(editing_sites).selectExpr(*LOCUS, "true AS is_edited").distinct()
-    listed = pseudogenes.selectExpr("upper(trim(gene)) symbol", "true is_pseudogene").distinct()
-    genes = join_per_group(annotations.withColumn("symbol", F.upper("gene")), listed, ["symbol"])
-    with_reads = join_lookup(calls, reads, SAMPLE_SITE, scout=calls)
-    return join_annotations(join_lookup(with_reads, edited, LOCUS, scout=calls), genes, calls)
-
+    listed = pseudogenes.selectExpr("gene", "true AS is_pseudogene").distinct()
+    lookups = {SAMPLE_SITE: reads, LOCUS: edited, VARIANT: frequencies[[*VARIANT, "gnomad_af"]]}
+    joined = calls
+    for keys, lookup in lookups.items():
+        joined = join_lookup(joined, lookup, keys, scout=calls)
+    return join_annotations(joined, join_per_group(annotations, listed, ["gene"]), calls)
 
-def refilter_calls(annotated: DataFrame, limits: FilterLimits) -> DataFrame:
-    """One row per sample and site, with the `n_passed` filters and the one it is `removed_by`.
 
-    Of a sample's several rows at one site, the one that gets furthest counts.
-    """
-    rules = limits.rules()
-    failures = " ".join(f"WHEN {removes} THEN {n}" for n, removes in enumerate(rules.values()))
-    calls = (
-        flag_noncoding(annotated, ignore_case=True)
-        .groupBy(*SAMPLE_SITE, LABEL, "gene", "variant_class")
-        .agg(
-            F.expr("min(ref) AS ref"),
-            F.expr(f"max(CASE {failures} ELSE {len(rules)} END) AS n_passed"),
-        )
-    )
-    removed_by = F.get(F.lit(list(rules)), "n_passed").alias("removed_by")
+def refilter_calls(evidence: DataFrame, limits: FilterLimits) -> DataFrame:
+    """Each call with the first filter that it is `removed_by`, or null if it passes them all."""
+    failures = " ".join(f"WHEN {removes} THEN '{name}'" for name, removes in limits.rules().items())
     described = (*VARIANT, "sample_id", LABEL, "gene", "variant_class")
-    return calls.select(*described, "n_passed", removed_by)
+    return evidence.selectExpr(*described, f"CASE {failures} END AS removed_by")
+
 
+def filter_report(judged: DataFrame, n_curated: int, limits: FilterLimits) -> DataFrame:
+    """The vote and then each filter, with the calls left and their scores. The last row is final.
 
-def filter_report(calls: DataFrame, limits: FilterLimits) -> DataFrame:
-    """One row per filter, with the calls left after it and their scores; the last is final."""
+    `n_curated` counts all calls labelled somatic, whether or not the vote found them.
+    """
+    stages = [VOTE, *limits.rules()]
+    failed_at = f"coalesce(array_position(array{tuple(stages)}, removed_by) - 1, {len(stages)})"
     steps = (
-        f"""struct({n + 1} AS step_no, '{name}' AS step,
-                   count_if(n_passed = {n}) AS n_removed, count_if(n_passed > {n}) AS n_calls,
-                   count_if({LABEL} = 1) AS n_positive,
-                   count_if(n_passed > {n} AND {LABEL} = 1) AS tp,
-                   count_if(n_passed > {n} AND {LABEL} = 0) AS fp)"""
-        for n, name in enumerate(limits.rules())
+        f"""struct({n} AS stage_no, '{name}' AS stage,
+                   count_if(failed_at = {n}) AS n_removed, count_if(failed_at > {n}) AS n_kept,
+                   {n_curated}L AS n_positive,
+                   count_if(failed_at > {n} AND {LABEL} = 1) AS tp,
+                   count_if(failed_at > {n} AND {LABEL} = 0) AS fp)"""
+        for n, name in enumerate(stages)
     )
-    counts = calls.selectExpr(f"array({', '.join(steps)}) AS steps")
-    return with_scores(counts.select(F.inline("steps")))
+    numbered = judged.withColumn("failed_at", F.expr(failed_at))
+    counts = numbered.selectExpr(f"array({', '.join(steps)}) AS steps")
+    per_stage = counts.select(F.inline("steps")).withColumn("fn", F.expr("n_positive - tp"))
+    return with_scores(per_stage).drop("n_positive")

@@ -14,15 +14,18 @@ from somasift.operators import calling, cleaning, features, maf, metrics, refilt
 from somasift.plans import stages
 from somasift.plans.cohort import Cohort
 from somasift.plans.stored_cohort import open_cohort
-from somasift.schemas import FEATURES, MATRIX_LABEL
+from somasift.schemas import FEATURES, LABEL, MATRIX_LABEL
 from somasift.session import run_together
 from somasift.sources import reports
 from somasift.sources.outputs import Workspace, read_table, write_table
 from somasift.sources.scratch import materialize, stage_scratch
 from somasift.sources.tables import DataLocation
+from somasift.sources.text import write_delimited
 
 log = logging.getLogger(__name__)
 
+REFILTERED_CALLS = "refiltered_calls"
+
 
 @stage_scratch()
 def call_with_saved_models(
@@ -66,10 +69,10 @@ def annotate_protein_effect(
     called_in: str | None = None,
     genome_build: str = maf.GENOME_BUILD,
 ) -> DataFrame:
-    """Give the somatic sites their transcript, codon and protein effect, in full MAF columns.
+    """Give the somatic sites their transcript, codon and protein effect, and write a full MAF.
 
     The sites are those that a run published in `called_in`, or else the saved ensemble's.
-    Publishes `protein_effects` with the table `sites` and the text `somatics.maf`.
+    Publishes `protein_effects` with the table `effects` and the text `somatics.maf`.
     """
     cohort = Cohort(spark, data)
     if called_in:
@@ -92,21 +95,30 @@ def refilter_somatic_calls(
     """Pass the predicted somatic calls through the follow-up filters, and score each step.
 
     The last row has the final precision and recall. Publishes `refiltered_calls`: the table `calls`
-    says which filter removed each call, and `final_calls.maf` holds those that none did.
+    says which filter removed each call, if any, and so does `removed_calls.maf`. The others are in
+    `final_calls.maf`, and the scores in `report`.
     """
     cohort = open_cohort(spark, data, stores, trained_in)
     needed = list(dict.fromkeys([*FEATURES, *cohort.ensemble.features]))
     rows = refilter.keep_measurements(cohort.model_rows(needed))
     voted = cohort.ensemble.vote(features.fill_model_rows(rows, needed))
+    measured = materialize(refilter.measured_calls(voted))
     lists = (cohort[name] for name in ("read_recounts", "rna_editing_sites", "pseudogenes"))
-    judged = refilter.refilter_calls(
-        refilter.join_filter_evidence(voted, cohort.annotations, *lists), limits
+    evidence = refilter.join_filter_evidence(
+        measured.where("pred = 1"), cohort.frequencies, cohort.annotations, *lists
     )
-    with Workspace(spark, out_dir)["refiltered_calls"].publish() as folder:
-        calls = write_table(judged, folder / "calls")
-        final = calls.where("removed_by IS NULL").drop("n_passed", "removed_by")
-        reports.write_somatic_maf(final, folder / "final_calls.maf")
-    return refilter.filter_report(calls, limits)
+    with Workspace(spark, out_dir)[REFILTERED_CALLS].publish() as folder:
+        calls = write_table(refilter.refilter_calls(evidence, limits), folder / "calls")
+        final = calls.where("removed_by IS NULL").drop("removed_by")
+        removed = calls.where("removed_by IS NOT NULL")
+        scores = refilter.filter_report(calls, measured.where(f"{LABEL} = 1").count(), limits)
+        run_together(
+            spark,
+            lambda: reports.write_somatic_maf(final, folder / "final_calls.maf"),
+            lambda: reports.write_somatic_maf(removed, folder / "removed_calls.maf"),
+            lambda: write_delimited(scores, folder / "report"),
+        )
+    return scores
 
 
 def somatic_burden_per_sample(

@@ -1,53 +1,14 @@
--- uses: voted_calls, cohort_sites
-WITH tumor_scores AS (
-  SELECT chrom, pos, n_ref AS t_ref_count, n_alt AS t_alt_count,
-    max(log_like) FILTER (panel = 'DNA') AS dna_score,
-    max(log_like) FILTER (panel = 'RNA') AS rna_score
-  FROM read_scores GROUP BY ALL),
-listed AS (
-  SELECT chrom, pos, alt, gnomad_af AS listed_af
-  FROM cohort_sites JOIN variant_frequencies USING (chrom, pos, ref, alt)),
-recounts AS (
-  SELECT plain AS chrom, pos, alt, sample_id, max(realigned_alt_count) AS realigned,
-    max(dedup_alt_count) AS deduplicated
-  FROM (SELECT *, regexp_replace(chrom, '^chr', '') AS bare,
-          CASE bare WHEN '23' THEN 'X' WHEN '24' THEN 'Y' ELSE bare END AS plain FROM read_recounts)
-  GROUP BY plain, pos, alt, sample_id),
-edited AS (
-  SELECT DISTINCT CASE bare WHEN '23' THEN 'X' WHEN '24' THEN 'Y' ELSE bare END AS chrom, pos,
-    true AS is_edited
-  FROM (SELECT pos, regexp_replace(chrom, '^chr', '') AS bare FROM rna_editing_sites)),
-calls AS (
-  SELECT is_real_keep, max(CASE
-    WHEN pred = 0 THEN 0
-    WHEN t_alt_count < 3 THEN 1
-    WHEN realigned < 3 THEN 2
-    WHEN deduplicated < 3 THEN 3
-    WHEN listed_af >= 0.05 THEN 4
-    WHEN dna_score > -2.5 THEN 5
-    WHEN rna_score > -2.5 THEN 6
-    WHEN is_edited THEN 7
-    WHEN upper(gene) IN (SELECT upper(trim(p.gene)) FROM pseudogenes p) THEN 8
-    WHEN regexp_matches(gene, '^IG[HKL][VDJCGAEM]') THEN 9
-    WHEN length(ref) = 1 AND length(alt) = 1 AND repeat(alt, 3) IN (
-      right(left(ref_context, length(ref_context) // 2), 3),
-      left(right(ref_context, length(ref_context) // 2), 3)) THEN 10
-    WHEN upper(variant_class) IN ('IGR', 'INTRON', 'RNA', 'LINCRNA') THEN 11
-    ELSE 12 END) AS n_passed
-  FROM distinct_model_rows JOIN forest_votes USING (row_id)
-  LEFT JOIN tumor_scores USING (chrom, pos, t_ref_count, t_alt_count)
-  LEFT JOIN recounts USING (chrom, pos, alt, sample_id)
-  LEFT JOIN edited USING (chrom, pos)
-  LEFT JOIN listed USING (chrom, pos, alt)
-  LEFT JOIN site_annotations USING (chrom, pos, alt)
-  GROUP BY chrom, pos, alt, sample_id, is_real_keep)
-SELECT n::INTEGER AS step_no,
-  ['majority_vote', 'few_alt_reads', 'lost_on_realignment', 'duplicate_reads',
-   'common_in_population', 'seen_in_dna_panel', 'seen_in_rna_panel', 'rna_editing_site',
-   'pseudogene', 'immunoglobulin_gene', 'signal_leakage', 'noncoding'][n] AS step,
-  count(*) FILTER (n_passed = n - 1) AS n_removed, count(*) FILTER (n_passed >= n) AS n_calls,
-  count(*) FILTER (is_real_keep = 1) AS n_positive,
-  count(*) FILTER (n_passed >= n AND is_real_keep = 1) AS tp, n_calls - tp AS fp,
-  coalesce(tp / nullif(n_calls, 0), 0) AS "precision",
-  coalesce(tp / nullif(n_positive, 0), 0) AS recall
-FROM (SELECT *, unnest(range(1, 13)) AS n FROM calls) GROUP BY n
+-- uses: refiltered_calls, labelled_calls
+WITH curated AS (
+  SELECT DISTINCT chrom, pos, alt, sample_id FROM labelled_calls WHERE is_real_keep = 1),
+counted AS (
+  SELECT n::INTEGER AS stage_no,
+    ['vote', 'realignment', 'duplicates', 'panel', 'population', 'noncoding', 'rna_editing',
+     'pseudogene'][n + 1] AS stage,
+    count(*) FILTER (removed_at = n) AS n_removed, count(*) FILTER (removed_at > n) AS n_kept,
+    count(*) FILTER (removed_at > n AND is_real_keep = 1) AS tp, n_kept - tp AS fp,
+    (SELECT count(*) FROM curated) - tp AS fn
+  FROM range(8) stages(n) LEFT JOIN refiltered_calls ON true GROUP BY n)
+SELECT *, coalesce(tp / nullif(n_kept, 0), 0) AS "precision",
+  coalesce(tp / nullif(tp + fn, 0), 0) AS recall
+FROM counted

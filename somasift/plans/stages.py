@@ -203,17 +203,15 @@ def store_somatic_calls(
 def store_protein_effects(
     sites: DataFrame, cohort: Cohort, workspace: Workspace, genome_build: str, tag: str = ""
 ) -> DataFrame:
-    """Publish the `effects` of stored sites, and their full MAF as table `sites` and as text."""
+    """Publish the `effects` of stored sites and their full MAF, and return the protein changes."""
     sites, tiles = sites.select(*VARIANT), cohort["ref_tiles"]
     with workspace[PROTEIN_EFFECTS].publish(tag) as folder:
-        effects = protein.annotate_protein_effect(sites, cohort["transcripts"], tiles)
-        effects = write_table(effects, folder / "effects")
-        in_context = genome.annotate_sequence_context(effects, tiles)
-        table = maf.maf_table(in_context, cohort.population_at(LocusFilter(sites)), genome_build)
-        stored = write_table(table, folder / "sites")
-        ordered = ordering.sort_genomic(stored, "alt").drop(*VARIANT)
+        found = materialize(protein.annotate_protein_effect(sites, cohort["transcripts"], tiles))
+        effects = write_table(genome.annotate_sequence_context(found, tiles), folder / "effects")
+        table = maf.maf_table(effects, cohort.population_at(LocusFilter(sites)), genome_build)
+        ordered = ordering.sort_genomic(materialize(table), "alt").drop(*VARIANT)
         write_delimited(ordered, folder / "somatics.maf", "\t")
-    return stored
+    return protein.protein_changes(effects)
 
 
 def check_rows_per_contig(before: DataFrame, after: DataFrame) -> None:

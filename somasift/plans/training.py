@@ -12,7 +12,8 @@ from somasift.config import TrainingConfig
 from somasift.errors import ConfigError, InputError
 from somasift.models.ensemble import Ensemble, persist_ensemble
 from somasift.models.forest import Forest, train_forest
-from somasift.operators import annotation, cleaning, features, metrics, splits
+from somasift.models.thresholds import cuts_of
+from somasift.operators import annotation, cleaning, features, metrics, protein, splits
 from somasift.operators.joins import join_lookup, join_per_group
 from somasift.operators.maf import GENOME_BUILD
 from somasift.plans import stages
@@ -40,6 +41,7 @@ from somasift.sources.text import write_delimited
 
 log = logging.getLogger(__name__)
 
+SPLIT_THRESHOLDS = "split_thresholds"
 FOLD_SCORES = "fold_scores"
 FOLD_SCORES_SCHEMA = """
     cancer_type string, fold int, n_samples bigint, n_rows bigint, n_positive bigint,
@@ -88,17 +90,12 @@ def call_unannotated_cohort(
     rows = _run_stages(cohort, workspace, config, "all", genome_build).selectExpr(
         *CALL_IDENTITY, "variant_class AS region_class", NONCODING_FLAG, "split", "votes", "pred"
     )
-    details = {
-        "transcript_id": "transcript_id",
-        "effect": "variant_class",
-        "codon_no": "protein_pos",
-        "ref_protein": "ref_aa",
-        "alt_protein": "alt_aa",
-    }
-    effects = read_table(workspace[PROTEIN_EFFECTS].current() / "effects").select(*SITE, *details)
+    details = "transcript_id", "variant_class", "protein_pos", "ref_aa", "alt_aa"
+    stored = read_table(workspace[PROTEIN_EFFECTS].current() / "effects")
+    effects = protein.protein_changes(stored).select(*SITE, *details)
     described = join_lookup(rows, effects, SITE, scout=workspace[MODEL_TABLE].read())
     return described.selectExpr(
-        *rows.columns, *(f"if(pred = 1, {own}, NULL) AS {name}" for own, name in details.items())
+        *rows.columns, *(f"if(pred = 1, {name}, NULL) AS {name}" for name in details)
     )
 
 
@@ -333,13 +330,18 @@ def train_single_forest(
     data: DataLocation,
     out_dir: str | None = None,
     config: TrainingConfig = TrainingConfig(),
+    thresholds_in: str | None = None,
 ) -> DataFrame:
     """Fit one forest on all ready training rows, and give all other rows its probability.
 
+    `thresholds_in` is the `out_dir` of `find_split_thresholds`, whose result is then reused.
     Publishes the forest as `models` and scores with the stored copy.
     """
-    ready = Cohort(spark, data).ready
-    forest = train_forest(ready.complete(TRAINING), config.features, MATRIX_LABEL, config.forest)
+    ready, thresholds = Cohort(spark, data).ready, None
+    if thresholds_in:
+        thresholds = cuts_of(Workspace(spark, thresholds_in)[SPLIT_THRESHOLDS].read())
+    rows = ready.complete(TRAINING)
+    forest = train_forest(rows, config.features, MATRIX_LABEL, config.forest, thresholds)
     others = ready.complete(VALIDATION, TEST)
     predicted = store_forests([forest], Workspace(spark, out_dir)).predict_by(others, "1")
     return predicted.select("row_id", "set_name", MATRIX_LABEL, "p_somatic", "pred")

@@ -1,38 +1,28 @@
 from somasift.operators import refilter
 from somasift.plans import calling
 from somasift.plans.sql import expected_sql
-from somasift.schemas import PANEL_BINS
 from somasift.sources.outputs import Workspace
-from tests.support import duckdb_over, frame, rows_of, text_of
+from tests.support import assert_same_rows, duckdb_over, frame, rows_of, text_of
 
-PASSING = {
-    "pred": 1,
-    "t_ref_count": 300,
-    "t_alt_count": 3,
-    "gnomad_af": None,
-    **dict.fromkeys([*PANEL_BINS["RNA"], *PANEL_BINS["DNA"]], 0),
-    "pon_rna_2": 100,
-    "pon_dna_2": 100,
-}
-RECOUNT = {"realigned_alt_count": 3, "dedup_alt_count": None, "edited": 0}
+PASSING = {"t_alt_count": 3, "gnomad_af": 0.05, "log_like_rna": -2.6, "log_like_dna": None}
+RECOUNT = {"realigned_alt_count": 3, "dedup_alt_count": None, "edited": 0, "noncoding": 0}
 ANNOTATION = {"gene": "IGF1", "variant_class": "Silent", "ref_context": "ATTCTTA"}
 
 CASES = [
     ({}, None),
-    ({"t_alt_count": None, "gene": None, "variant_class": None, "ref_context": None}, None),
-    ({"pred": 0, "t_alt_count": 1}, "majority_vote"),
-    ({"t_alt_count": 2}, "few_alt_reads"),
-    ({"realigned_alt_count": 2}, "lost_on_realignment"),
-    ({"dedup_alt_count": 2}, "duplicate_reads"),
-    ({"edited": 1}, "rna_editing_site"),
+    (dict.fromkeys([*PASSING, *ANNOTATION]), None),
+    ({"realigned_alt_count": 2, "dedup_alt_count": 2}, "realignment"),
+    ({"dedup_alt_count": 2}, "duplicates"),
+    ({"log_like_rna": -2.5}, "panel"),
+    ({"log_like_dna": -1}, "panel"),
+    ({"gnomad_af": 0.051}, "population"),
+    ({"noncoding": 1}, "noncoding"),
+    ({"edited": 1}, "rna_editing"),
     ({"gene": "PTENP1"}, "pseudogene"),
-    ({"gnomad_af": 0.05}, "common_in_population"),
-    ({"pon_dna_5": 5}, "seen_in_dna_panel"),
-    ({"pon_dna_5": 5, "t_alt_count": 200}, None),
-    ({"pon_rna_8": 1}, "seen_in_rna_panel"),
-    ({"gene": "IGHV3-23"}, "immunoglobulin_gene"),
+    ({"gene": "ptenp1"}, None),
+    ({"t_alt_count": 2}, "few_alt_reads"),
+    ({"gene": "IGHV3-23"}, "immunoglobulin"),
     ({"ref_context": "ACGCTTT"}, "signal_leakage"),
-    ({"variant_class": "INTRON"}, "noncoding"),
 ]
 
 
@@ -42,27 +32,28 @@ def test_a_call_is_removed_by_the_first_filter_that_applies(spark):
     def table(kind: str, names: dict):
         schema = ", ".join(["pos bigint", *(f"{name} {kind}" for name in names)])
         values = [(pos, *(row[name] for name in names)) for pos, row in enumerate(rows)]
-        return frame(spark, schema, values).selectExpr(
-            "*", "'1' AS chrom", "'T' AS alt", "0 AS classification_to_remove"
-        )
+        return frame(spark, schema, values).selectExpr("*", "'1' AS chrom", "'T' AS alt")
 
-    voted = table("double", PASSING).selectExpr("*", "'C' ref", "'s' sample_id", "1 is_real_keep")
+    identity = "'C' AS ref", "'s' AS sample_id", "1 AS is_real_keep", "1 AS pred"
+    voted = table("double", PASSING).selectExpr("*", *identity)
     recounts = table("bigint", RECOUNT).selectExpr("*", "'s' AS sample_id")
+    flags = recounts.selectExpr("pos", "noncoding AS classification_to_remove")
     evidence = refilter.join_filter_evidence(
-        refilter.keep_measurements(voted),
-        table("string", ANNOTATION),
+        refilter.measured_calls(refilter.keep_measurements(voted)),
+        voted,
+        table("string", ANNOTATION).join(flags, "pos"),
         recounts,
         recounts.where("edited = 1"),
-        frame(spark, "gene string", [["ptenp1 "]]),
+        frame(spark, "gene string", [["PTENP1"]] * 2),
     )
-    judged = refilter.refilter_calls(evidence, refilter.FilterLimits())
+    judged = refilter.refilter_calls(evidence, refilter.FilterLimits(strict=True))
     assert rows_of(judged, "pos", "removed_by") == list(enumerate(name for _, name in CASES))
 
 
-def test_the_report_starts_from_the_vote_and_ends_with_the_written_calls(spark, small, out):
-    report = calling.refilter_somatic_calls(spark, small, out).toPandas()
-    voted = duckdb_over(small).sql(expected_sql("somatic_calls")).df()
-    assert (report.n_calls[0], report.tp[0]) == (len(voted), voted.is_real_keep.sum())
-    assert (-report.n_calls.diff()[1:] == report.n_removed[1:]).all()
-    final = text_of(Workspace(spark, out)["refiltered_calls"].current() / "final_calls.maf")
-    assert len(final) - 1 == report.n_calls.iloc[-1] > 0
+def test_the_report_accounts_for_the_written_calls(spark, small, out):
+    report = calling.refilter_somatic_calls(spark, small, out)
+    assert_same_rows(report, duckdb_over(small).sql(expected_sql("filter_steps")).to_arrow_table())
+    steps, folder = report.toPandas(), Workspace(spark, out)["refiltered_calls"].current()
+    assert len(text_of(folder / "final_calls.maf")) - 1 == steps.n_kept.iloc[-1] > 0
+    assert len(text_of(folder / "removed_calls.maf")) - 1 == steps.n_removed.sum() > 0
+    assert len(text_of(folder / "report")) - 1 == len(steps) == 8

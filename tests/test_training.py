@@ -127,7 +127,7 @@ def test_a_run_without_an_annotator_ends_in_a_full_maf(spark, small, out):
     assert (rows.variant_class.notna() == (rows.pred == 1)).all()
     assert f1_of_rows(rows[rows.split == "holdout"], "is_real_keep") >= 0.6
     header, *sites = text_of(Workspace(spark, out)["protein_effects"].current() / "somatics.maf")
-    assert len(header.split("\t")) == 44
+    assert len(header.split("\t")) == 52
     assert len(sites) == len(rows[rows.pred == 1].drop_duplicates(list(SITE)))
 
 
