@@ -21,7 +21,7 @@ NEGLIGIBLE_LOG_RATIO = 40
 def log_beta_scale(alt: str, ref: str) -> Column:
     """ln((alt + ref + 1)! / (alt! ref!)), which `beta_cdf` shares between values of x."""
     trials = f"({alt} + {ref} + 1)"
-    return F.expr(f"{_log_factorial(trials)} - {_log_factorial(alt)} - {_log_factorial(ref)}")
+    return F.expr(f"{log_factorial(trials)} - {log_factorial(alt)} - {log_factorial(ref)}")
 
 
 def beta_cdf(x: float, alt: str, ref: str, log_scale: str) -> Column:
@@ -56,7 +56,7 @@ def _tail(chance: float, hits: str, misses: str, log_scale: str) -> str:
             (later, j) -> 1 + later * {odds} * ({misses} - j) / ({hits} + 2 + j))"""
 
 
-def _log_factorial(n: str) -> str:
+def log_factorial(n: str) -> str:
     """ln(n!): exact while n! fits a bigint, then by Stirling's series."""
     return f"""
         CASE WHEN {n} <= {LARGEST_EXACT_FACTORIAL} THEN ln(factorial(int({n})))

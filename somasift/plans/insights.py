@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from somasift.models.signatures import CHANNEL, fit_signatures
-from somasift.operators import calling, drift, features, genome
+from somasift.operators import calling, drift, driver_genes, features, genome
 from somasift.operators.joins import join_per_group
+from somasift.plans.calling import REFILTERED_CALLS, refilter_somatic_calls
 from somasift.plans.cohort import Cohort
 from somasift.plans.ready_sets import TRAINING
 from somasift.plans.stored_cohort import open_cohort
 from somasift.schemas import FEATURES
-from somasift.sources.outputs import Workspace, write_table
-from somasift.sources.scratch import materialize
+from somasift.sources.outputs import Workspace, read_table, write_table
+from somasift.sources.scratch import materialize, stage_scratch
 from somasift.sources.tables import DataLocation
+from somasift.sources.text import write_delimited
 
 
 def explain_somatic_calls(
@@ -69,3 +71,33 @@ def extract_mutation_signatures(
     fitted = join_per_group(counts, signatures, CHANNEL).join(exposures, "sample_id")
     expected = " + ".join(f"exposure_{k} * weight_{k}" for k in range(1, n_signatures + 1))
     return fitted.selectExpr("*", f"{expected} AS expected")
+
+
+@stage_scratch()
+def detect_driver_genes(
+    spark: SparkSession,
+    data: DataLocation,
+    out_dir: str | None = None,
+    somatic_calls: str | None = None,
+    trained_in: str | None = None,
+    stores: str | None = None,
+) -> DataFrame:
+    """Find genes with more protein-changing mutations than the cohort's silent ones predict.
+
+    The calls are the Parquet table at `somatic_calls`, or else `refilter_somatic_calls` runs first.
+    Calls that a filter has removed do not count. Publishes `driver_genes` with the table `genes`
+    and the CSV `report`, most significant first.
+    """
+    cohort, workspace = Cohort(spark, data), Workspace(spark, out_dir)
+    if somatic_calls:
+        calls = spark.read.parquet(somatic_calls)
+    else:
+        refilter_somatic_calls(spark, data, str(workspace.root), trained_in, stores=stores)
+        calls = read_table(workspace[REFILTERED_CALLS].current() / "calls")
+    if "removed_by" in calls.columns:
+        calls = calls.where("removed_by IS NULL")
+    genes = driver_genes.detect_driver_genes(calls, cohort["transcripts"], cohort["ref_tiles"])
+    with workspace["driver_genes"].publish() as folder:
+        stored = write_table(genes, folder / "genes")
+        write_delimited(stored.orderBy("p_value", "gene"), folder / "report")
+    return stored
