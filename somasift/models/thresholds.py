@@ -1,56 +1,44 @@
 """The exact values at which a single feature best parts the classes.
 
-The distinct values of all features are sorted once, across tasks, and each gets the number of rows
-and of somatic rows before it. Any group of rows that cuts have made is a stretch of that order, so
-the counts on both sides of every candidate are differences of these totals. A level of cuts is then
-an aggregate over the candidates, and nothing is sorted again.
+The distinct values of all features are counted and sorted once, across tasks. Any group of rows
+that cuts have made is a stretch of that order, so the counts on both sides of every candidate are
+differences of running totals. A level of cuts is then one scan, and nothing is shuffled again.
 
-The driver holds a row per feature and cut, however many rows there are.
+The driver holds a row per task and per cut, however many rows or values there are.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somasift.config import MOST_SPLIT_LEVELS
 from somasift.errors import ConfigError, InputError
-from somasift.operators.ordering import over_earlier_rows
+from somasift.models import sorted_values
+from somasift.models.sorted_values import IMPURITY_TOLERANCE, Group, Offer, Total, merge_offers
 from somasift.session import run_together
 from somasift.sources.scratch import materialize, stage_scratch
 from somasift.sources.tables import literal_rows
 
-# Impurities this close count as equal, and the lowest threshold among them wins.
-IMPURITY_TOLERANCE = 1e-12
-
 # Each feature's ascending cuts. A value equal to a cut lies below it.
 Cuts = dict[str, list[float]]
 
+_OFFERS = """series long, group_no long, n long, somatic long,
+             threshold double, impurity double, least double"""
 
-class _Group(NamedTuple):
-    """The rows from `start` up to `end` in the order, with the somatic rows before both places."""
-
-    series: int
-    group_no: int
-    start: int
-    end: int
-    somatic_start: int
-    somatic_end: int
-
-    @property
-    def n_rows(self) -> int:
-        return self.end - self.start
-
-    @property
-    def n_somatic(self) -> int:
-        return self.somatic_end - self.somatic_start
+cloudpickle.register_pickle_by_value(sorted_values)
 
 
 class _Split(NamedTuple):
     threshold: float
-    below: _Group
-    above: _Group
+    below: Group
+    above: Group
 
 
 @stage_scratch()
@@ -64,7 +52,7 @@ def find_split_thresholds(
     `group_no` and `threshold`, midway between two neighbouring values, with the rows and the
     somatic rows on both sides.
     """
-    splits = _Candidates(rows, features, label, ["true"]).best_splits(n_levels)
+    splits = _Search(rows, features, label, ["true"]).best_splits(n_levels)
     return literal_rows(
         rows.sparkSession,
         """feature string, group_no int, threshold double, n_below bigint, n_above bigint,
@@ -90,11 +78,9 @@ def choose_cuts(
 
     Each of the `parts` is a condition, and gets its cuts from its own rows and labels alone.
     """
-    candidates = _Candidates(rows, features, label, parts)
+    search = _Search(rows, features, label, parts)
     splits, borders = run_together(
-        rows.sparkSession,
-        lambda: candidates.best_splits(n_levels),
-        lambda: candidates.bin_borders(n_bins),
+        rows.sparkSession, lambda: search.best_splits(n_levels), lambda: search.bin_borders(n_bins)
     )
     chosen: list[Cuts] = [{name: [] for name in features} for _ in parts]
     for series, threshold in sorted({*borders, *((s.below.series, s.threshold) for s in splits)}):
@@ -109,78 +95,74 @@ def cuts_of(thresholds: DataFrame) -> Cuts:
     return dict(map(tuple, listed.collect()))
 
 
-class _Candidates:
-    """A row per `series`, which is a feature within a part, and distinct value."""
+class _Search:
+    """The sorted value counts of every feature within every part, stored in packed chunks."""
 
     def __init__(
         self, rows: DataFrame, features: Sequence[str], label: str, parts: Sequence[str]
     ) -> None:
         if absent := [name for name in (*features, label) if name not in rows.columns]:
             raise InputError(f"the columns {', '.join(absent)} are absent")
-        totals = {
-            "n_before": ("sum", "n"),
-            "somatic_before": ("sum", "somatic"),
-            "previous": ("max", "struct(series, value)"),
-        }
-        counts = _value_counts(rows, features, label, parts)
-        # Halving first cannot overflow. No double lies between two adjacent ones.
-        middle = "previous.value / 2 + value / 2"
-        self._rows = materialize(
-            over_earlier_rows(counts, ["series", "value"], totals).selectExpr(
-                "* EXCEPT (previous, value)",
-                f"if({middle} < value, {middle}, previous.value) AS threshold",
-            )
-        )
-        ends = "min(n_before)", "max(n_before + n)"
-        somatic_ends = "min(somatic_before)", "max(somatic_before + somatic)"
-        whole = self._rows.groupBy("series").agg(*map(F.expr, ("count(*)", *ends, *somatic_ends)))
-        self._n_values = {_Group(series, 1, *rest): n for series, n, *rest in whole.collect()}
+        ordered = _value_counts(rows, features, label, parts).orderBy("series", "value")
+        in_tasks = ordered.withColumn("task", F.spark_partition_id())
+        packed = in_tasks.mapInArrow(sorted_values.pack_chunks, sorted_values.CHUNK_SCHEMA)
+        self._chunks = materialize(packed)
+
+        sums = map(F.expr, ("sum(n)", "sum(somatic)", "max(highest)", "sum(n_values)"))
+        per_task = self._chunks.groupBy("series", "task").agg(*sums).collect()
+        self._starts, self._totals, self._n_values = {}, defaultdict(Total), Counter()
+        for series, task, n, somatic, highest, n_values in sorted(per_task):
+            before = self._starts[series, task] = self._totals[series]
+            self._totals[series] = Total(before.n + n, before.somatic + somatic, highest)
+            self._n_values[series] += n_values
 
     def best_splits(self, n_levels: int) -> list[_Split]:
         if not 0 <= n_levels <= MOST_SPLIT_LEVELS:
             raise ConfigError(f"the levels must be 0 to {MOST_SPLIT_LEVELS}, not {n_levels}")
-        groups, splits = list(self._n_values), []
-        for _ in range(n_levels):
-            mixed = [group for group in groups if 0 < group.n_somatic < group.n_rows]
-            level = list(self._split(mixed)) if mixed else []
-            groups = [side for split in level for side in (split.below, split.above)]
-            splits += level
+
+        def worth_cutting(groups: Iterable[Group]) -> dict[Group, float]:
+            mixed = (group for group in groups if 0 < group.n_somatic < group.n_rows)
+            return {group: math.inf for group in mixed if group.group_no < 1 << n_levels}
+
+        whole = (Group(series, 1, 0, own.n, 0, own.somatic) for series, own in self._totals.items())
+        waiting, splits = worth_cutting(whole), []
+        while waiting:
+            offers, waiting = self._offers(waiting), {}
+            for group, (place, somatic, threshold, impurity, least) in offers.items():
+                if impurity > least + IMPURITY_TOLERANCE:
+                    # A near tie between two tasks is settled by the next scan.
+                    waiting[group] = least
+                    continue
+                number = 2 * group.group_no
+                below = group._replace(group_no=number, end=place, somatic_end=somatic)
+                above = group._replace(group_no=number + 1, start=place, somatic_start=somatic)
+                splits.append(_Split(threshold, below, above))
+                waiting |= worth_cutting([below, above])
         return splits
 
     def bin_borders(self, n_bins: int) -> list[tuple[int, float]]:
-        """Each series' exact quantiles, or all its candidates if its values fit the bins."""
-        few = [group.series for group, n_values in self._n_values.items() if n_values <= n_bins]
-        bin_of = f"(n_before - start + {{}} - 1) * {n_bins} DIV (end - start)".format
-        is_border = f"series IN ({', '.join(map(str, [-1, *few]))}) OR {bin_of(0)} < {bin_of('n')}"
-        borders = self._within(list(self._n_values)).where(is_border)
-        return list(map(tuple, borders.select("series", "threshold").collect()))
-
-    def _split(self, groups: Sequence[_Group]) -> Iterator[_Split]:
-        def mixing(n_rows: str, n_somatic: str) -> str:
-            return f"({n_somatic}) * (1 - try_divide({n_somatic}, {n_rows}))"
-
-        below = mixing("n_before - start", "somatic_before - somatic_start")
-        above = mixing("end - n_before", "somatic_end - somatic_before")
-        impurity = F.expr(f"2 * ({below} + {above}) / (end - start)")
-        scored = self._within(groups).withColumn("impurity", impurity)
-        # No two groups of a level start at the same place.
-        least = scored.groupBy("start").agg(F.min("impurity").alias("least"))
-        tied = scored.join(F.broadcast(least), "start")
-        best = tied.where(f"impurity <= least + {IMPURITY_TOLERANCE}D").groupBy(*_Group._fields)
-        lowest = (F.min(name) for name in ("threshold", "n_before", "somatic_before"))
-        for *fields, threshold, place, somatic in best.agg(*lowest).collect():
-            group = _Group(*fields)
-            yield _Split(
-                threshold,
-                group._replace(group_no=2 * group.group_no, end=place, somatic_end=somatic),
-                group._replace(group_no=2 * group.group_no + 1, start=place, somatic_start=somatic),
-            )
-
-    def _within(self, groups: Sequence[_Group]) -> DataFrame:
-        """The candidates inside these groups, each with the fields of its group."""
-        schema = ", ".join(f"{name} bigint" for name in _Group._fields)
-        sent = F.broadcast(literal_rows(self._rows.sparkSession, schema, groups))
-        return self._rows.join(sent, "series").where("start < n_before AND n_before < end")
+        sizes = {series: (own.n, self._n_values[series]) for series, own in self._totals.items()}
+        find = partial(sorted_values.bin_borders, sizes=sizes, n_bins=n_bins)
+        return self._scan(find, "series long, threshold double")
+
+    def _offers(self, waiting: dict[Group, float]) -> dict[Group, Offer]:
+        by_series, by_number, offers = defaultdict(list), {own[:2]: own for own in waiting}, {}
+        for group, least in waiting.items():
+            by_series[group.series].append((group, least))
+        for row in self._scan(partial(sorted_values.best_offers, groups=by_series), _OFFERS):
+            group, offer = by_number[row[:2]], Offer(*row[2:])
+            offers[group] = merge_offers(offer, offers.get(group, offer))
+        return offers
+
+    def _scan(self, find: Callable[[Iterable], list[tuple]], schema: str) -> list[tuple]:
+        """What `find` makes of each task's candidates."""
+        starts = self._starts
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = find(sorted_values.unpack_chunks(batches, starts))
+            return sorted_values.as_batches(found, schema)
+
+        return list(map(tuple, self._chunks.mapInArrow(scan, schema).collect()))
 
 
 def _value_counts(

@@ -16,7 +16,7 @@ from somasift.sources.outputs import Workspace
 from tests.support import frame, rows_of
 
 
-def plain_splits(pairs, n_levels, group_no=1):
+def plain_splits(pairs, n_levels, tolerance, group_no=1):
     def sides(cut):
         return [pair for pair in pairs if pair[0] <= cut], [pair for pair in pairs if pair[0] > cut]
 
@@ -24,17 +24,26 @@ def plain_splits(pairs, n_levels, group_no=1):
         return sum(label for _, label in side)
 
     def impurity(cut):
-        return sum(somatic(side) * (1 - Fraction(somatic(side), len(side))) for side in sides(cut))
+        mixing = (somatic(side) * (1 - Fraction(somatic(side), len(side))) for side in sides(cut))
+        return 2 * sum(mixing) / len(pairs)
 
     cuts = [(low + high) / 2 for low, high in pairwise(sorted({value for value, _ in pairs}))]
     if n_levels and cuts and 0 < somatic(pairs) < len(pairs):
-        below, above = sides(best := min(cuts, key=impurity))
+        allowed = min(map(impurity, cuts)) + tolerance
+        below, above = sides(best := next(cut for cut in cuts if impurity(cut) <= allowed))
         yield group_no, best, len(below), len(above), somatic(below), somatic(above)
-        yield from plain_splits(below, n_levels - 1, 2 * group_no)
-        yield from plain_splits(above, n_levels - 1, 2 * group_no + 1)
-
-
-def test_thresholds_equal_a_search_of_every_candidate(spark, many_partitions):
+        yield from plain_splits(below, n_levels - 1, tolerance, 2 * group_no)
+        yield from plain_splits(above, n_levels - 1, tolerance, 2 * group_no + 1)
+
+
+@pytest.mark.parametrize("tolerance", [1e-12, 0.00317])
+def test_thresholds_equal_a_search_of_every_candidate(
+    spark, many_partitions, settings, monkeypatch, tolerance
+):
+    """The wide tolerance makes near ties between chunks and tasks common."""
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    for module in ("thresholds", "sorted_values"):
+        monkeypatch.setattr(f"somasift.models.{module}.IMPURITY_TOLERANCE", tolerance)
     chance, names = random.Random(10), ["value", "n", "flat", "unknown"]
     tied = [-0.0, 0.0, 1.0, 2.0, 3.0, -4.0, None, math.nan]
     rows = [
@@ -46,7 +55,7 @@ def test_thresholds_equal_a_search_of_every_candidate(spark, many_partitions):
     for place, name in enumerate(names):
         pairs = [(row[place], row[-1]) for row in rows if None not in (row[place], row[-1])]
         known = [pair for pair in pairs if not math.isnan(pair[0])]
-        expected += [(name, *split) for split in plain_splits(known, 6)]
+        expected += [(name, *split) for split in plain_splits(known, 6, tolerance)]
     assert rows_of(find_split_thresholds(table, names, "label", 6)) == sorted(expected)
 
 
