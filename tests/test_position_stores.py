@@ -11,6 +11,7 @@ from somasift.errors import ConfigError, MissingOutputError
 from somasift.operators import cleaning, features, population
 from somasift.operators.joins import BLOCK, join_in_blocks
 from somasift.operators.loci import LocusFilter
+from somasift.operators.regions import RegionList
 from somasift.plans import regions, stores, watch
 from somasift.plans.cohort import Cohort
 from somasift.plans.sql import expected_sql
@@ -152,10 +153,11 @@ def test_a_stream_batch_reads_few_files_and_a_restart_copies_none(
     assert len(files) == 2 and files[0] == files[1]
 
 
-def test_a_fetch_reads_few_files_and_needs_no_input(spark, wide, stored):
-    files = files_in(stored)
+def test_a_fetch_reads_few_files_and_needs_no_input(spark, wide, stored, monkeypatch):
+    files, fetch, read = files_in(stored), RegionList.fetch, []
+    monkeypatch.setattr(RegionList, "fetch", lambda of, rows: read.append(rows) or fetch(of, rows))
     found = regions.fetch_regions(spark, stored, ["A=chr1:5000000-5040000", "A=1:5000100", "23:9"])
-    assert_reads_little(found, stored)
+    assert_reads_little(*read, stored)
     records = Cohort(spark, wide).population
     inside = records.where("chrom = '1' AND pos BETWEEN 5000000 AND 5040000")
     of_first = found.where("gene = 'A' AND resource = 'population'")
