@@ -7,6 +7,8 @@ of them loses a word:
 1. A word stays open only if the shingles of all earlier texts together could verify it.
 2. Of the holders with the same surrounding text, the earliest stands for all.
 3. A holder must have one of the window's rarer shingles, if the common ones cannot suffice.
+
+Windows and holders travel as places and digests. Their words are fetched last, and shuffled once.
 """
 
 import bisect
@@ -14,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +31,15 @@ from somasift.llm.arrays import (
     run_offsets,
 )
 from somasift.llm.compact_windows import dense_stretches
-from somasift.llm.corpus import Corpus, may_be_listed
-from somasift.llm.exchange import BUCKET_TEXT_BYTES, Exchange, Records, buffered, by_bucket
+from somasift.llm.corpus import may_be_listed
+from somasift.llm.exchange import Exchange, Records, buffered, by_bucket
 from somasift.llm.hidden_repeats import WORD_CODE, unsettled_starts
 from somasift.llm.key_filter import KeyFilter
 from somasift.llm.passage_rules import PASSAGE, PassageRules, text_windows, verified_passages
-from somasift.llm.tasks import Batches, map_batches, sorted_groups, store, text_blocks
-from somasift.llm.words import shingle_hashes, split_on_space
+from somasift.llm.tasks import Batches, map_batches, map_texts, sorted_groups, store, text_blocks
+from somasift.llm.words import shingle_hashes
 from somasift.operators.joins import join_lookup
+from somasift.sources.scratch import scratch_folder, stage_scratch
 
 # The holders of a signature are salted into cells of about this size. Open windows visit them all.
 CELL_HOLDERS = 1 << 10
@@ -43,31 +47,43 @@ CELL_HOLDERS = 1 << 10
 # A short key can only make a new shingle look familiar, which costs a comparison.
 _SHINGLE = {"key": 4, "doc_id": 8, "place": 4, "is_familiar": 1}
 _PLACE = {"doc_id": 8, "place": 4}
-_HOLDER = "signature long, doc_id long, start long, node long, codes binary"
+_HOLDER = "signature long, doc_id long, start long, node long, n_words long"
 _FOUND = ", ".join([*(f"{name} long" for name in PASSAGE), "words array<long>"])
 _TEXT_STEP = 1 << 33
+# Words are fetched from pages of a text, so that a long text is not copied for each of its windows.
+_PAGE_WORDS = 1 << 11
 # So few holders are quicker to verify than to narrow down.
 _FEW_HOLDERS = 4
 
 
 def further_repeats(
-    corpus: Corpus, coded: DataFrame, settled: DataFrame, rules: PassageRules, cell_holders: int
+    coded: DataFrame, settled: DataFrame, rules: PassageRules, n_buckets: int, cell_holders: int
 ) -> DataFrame:
     """The columns `PASSAGE` of the repeats that hold a word outside the `settled` intervals.
 
     Each such word gets its earliest source. `coded` has the `doc_id` and word `codes` of every
     document that shares a signature with another.
     """
-    familiar = _familiar_stretches(coded, rules, corpus.n_parts(BUCKET_TEXT_BYTES))
-    open_words = store(unsettled_starts(familiar, settled, 1))
-    if open_words.isEmpty():
-        return coded.sparkSession.createDataFrame([], _FOUND).drop("words")
-    windows = store(_open_windows(corpus, open_words, rules))
-    holders = store(_holders(corpus, coded, KeyFilter.of(windows, "signature"), rules))
-
+    texts, lasting = coded.withColumnRenamed("codes", "text"), scratch_folder(coded.sparkSession)
+    with stage_scratch():
+        familiar = _familiar_stretches(texts, rules, n_buckets)
+        open_words = store(unsettled_starts(familiar, settled, 1))
+        if open_words.isEmpty():
+            return coded.sparkSession.createDataFrame([], _FOUND).drop("words")
+        windows = store(_open_windows(texts, open_words, rules))
+        holders = store(_holders(texts, KeyFilter.of(windows, "signature"), rules))
+        members = store(_in_cells(windows, holders, cell_holders))
+        return store(_compare(_with_words(members, texts, rules), rules), lasting)
+
+
+def _in_cells(windows: DataFrame, holders: DataFrame, cell_holders: int) -> DataFrame:
+    """Each holder that precedes an open window in one cell, and each such window in all of them."""
+    latest = windows.groupBy("signature").agg(F.max("doc_id").alias("last_id"))
+    paired = join_lookup(holders, latest, ["signature"], "inner", scout=holders)
+    useful = store(paired.where("doc_id < last_id").drop("last_id"))
     n_cells = F.expr(f"ceil(count(*) / {cell_holders}) AS n_cells")
-    sizes = store(holders.groupBy("signature").agg(n_cells, F.min("doc_id").alias("first_id")))
-    salted = join_lookup(holders, sizes, ["signature"], "inner", scout=holders).withColumn(
+    sizes = store(useful.groupBy("signature").agg(n_cells, F.min("doc_id").alias("first_id")))
+    salted = join_lookup(useful, sizes, ["signature"], "inner", scout=useful).withColumn(
         "cell", F.expr("pmod(xxhash64(doc_id, start), n_cells)")
     )
     visiting = (
@@ -75,15 +91,43 @@ def further_repeats(
         .where("first_id < doc_id")
         .withColumn("cell", F.expr("explode(sequence(0L, n_cells - 1))"))
     )
-    cells = (
-        salted.unionByName(visiting, allowMissingColumns=True)
-        .drop("n_cells", "first_id")
-        .repartition("signature", "cell")
-        .sortWithinPartitions("signature", "cell", "doc_id", "start", "node")
-    )
+    return salted.unionByName(visiting, allowMissingColumns=True).drop("n_cells", "first_id")
+
+
+def _with_words(members: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Add the `codes` of each member's surroundings.
+
+    Pages overlap, so surroundings fit in one unless the text goes round in circles there. Then they
+    come from page -1, which is the whole text.
+    """
+    overlap = 5 * rules.min_words
+
+    def paginate(block: pa.RecordBatch) -> dict:
+        codes, offsets = _word_codes(block["text"])
+        lowest = -(np.diff(offsets) > _PAGE_WORDS + overlap).astype(np.int64)
+        n_pages = -(-np.diff(offsets) // _PAGE_WORDS) - lowest
+        owners, pages = owners_of(offsets_of(n_pages)), ranges(lowest, n_pages)
+        starts = offsets[owners] + np.maximum(pages, 0) * _PAGE_WORDS
+        lengths = offsets[owners + 1] - starts
+        lengths[pages >= 0] = np.minimum(lengths[pages >= 0], _PAGE_WORDS + overlap)
+        paged = binary_column(codes[ranges(starts, lengths)], offsets_of(lengths))
+        return {"doc_id": block["doc_id"].take(owners), "page": pages, "codes": paged}
+
+    pages = map_texts(texts, paginate, "doc_id long, page long, codes binary")
+    fits = f"start % {_PAGE_WORDS} + n_words <= {_PAGE_WORDS + overlap}"
+    placed = members.withColumn("page", F.expr(f"if({fits}, start DIV {_PAGE_WORDS}, -1)"))
+    width = WORD_CODE.itemsize
+    part = f"substring(codes, int({width} * (start % {_PAGE_WORDS}) + 1), int({width} * n_words))"
+    joined = join_lookup(placed, pages, ["doc_id", "page"], "inner", scout=placed)
+    return joined.withColumn("codes", F.expr(part)).drop("page", "n_words")
+
+
+def _compare(members: DataFrame, rules: PassageRules) -> DataFrame:
+    key = ("signature", "cell")
+    cells = members.repartition(*key).sortWithinPartitions(*key, "doc_id", "start", "node")
 
     def compare(batches: Batches) -> Batches:
-        for _, rows in sorted_groups(batches, "signature", "cell"):
+        for _, rows in sorted_groups(batches, *key):
             if visitors := rows.filter(rows["open_words"].is_valid()).to_pylist():
                 cell = _Cell(rows.filter(rows["open_words"].is_null()), rules)
                 if found := [passage for window in visitors for passage in cell.settle(window)]:
@@ -157,14 +201,14 @@ def _aligned(window: dict, holder: dict) -> dict:
     }
 
 
-def _familiar_stretches(coded: DataFrame, rules: PassageRules, n_buckets: int) -> DataFrame:
+def _familiar_stretches(texts: DataFrame, rules: PassageRules, n_buckets: int) -> DataFrame:
     """Intervals of words that would be verified if one source had every earlier text's shingles."""
     by_key, by_document = Exchange(_SHINGLE, n_buckets), Exchange(_PLACE, n_buckets)
 
     def occurrences(batches: Batches) -> Iterator[Records]:
         for block in text_blocks(batches):
-            keys, texts, places = _shingles(block["text"], rules)
-            yield keys, np.asarray(block["doc_id"])[texts], places
+            keys, owners, places = _shingles(block["text"], rules)
+            yield keys, np.asarray(block["doc_id"])[owners], places
 
     def deal(batches: Batches) -> Batches:
         for keys, doc_ids, places in buffered(occurrences(batches)):
@@ -179,14 +223,14 @@ def _familiar_stretches(coded: DataFrame, rules: PassageRules, n_buckets: int) -
 
     def merge(bucket: pa.Table) -> pa.Table:
         doc_ids, places = by_document.unpack(bucket)
-        doc_ids, texts = np.unique(doc_ids, return_inverse=True)
-        lifted = np.sort(texts * _TEXT_STEP + places)
+        doc_ids, owners = np.unique(doc_ids, return_inverse=True)
+        lifted = np.sort(owners * _TEXT_STEP + places)
         first, after = dense_stretches(lifted, rules.span, rules.common_needed)
-        texts, start = np.divmod(first, _TEXT_STEP)
+        owners, start = np.divmod(first, _TEXT_STEP)
         end = start + after - first + rules.shingle_words - 1
-        return pa.table({"doc_id": doc_ids[texts], "start": start, "end": end})
+        return pa.table({"doc_id": doc_ids[owners], "start": start, "end": end})
 
-    shingles = map_batches(coded.withColumnRenamed("codes", "text"), deal, by_key.schema)
+    shingles = map_batches(texts, deal, by_key.schema)
     places = by_bucket(shingles).applyInArrow(select, by_document.schema)
     return by_bucket(places).applyInArrow(merge, "doc_id long, start long, end long")
 
@@ -199,17 +243,21 @@ def _in_earlier_text(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return later
 
 
+def _word_codes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(column)
+    return data.view(WORD_CODE), offsets // WORD_CODE.itemsize
+
+
 def _shingles(codes: pa.Array | pa.ChunkedArray, rules: PassageRules) -> Records:
     """The hash, text and place of every shingle in a column of coded texts."""
-    data, offsets = flat_bytes(codes)
-    offsets = offsets // WORD_CODE.itemsize
+    words, offsets = _word_codes(codes)
     counts = np.maximum(np.diff(offsets) - rules.shingle_words + 1, 0)
     starts, texts = ranges(offsets[:-1], counts), owners_of(offsets_of(counts))
-    hashes = shingle_hashes(data.view(WORD_CODE), rules.shingle_words)
+    hashes = shingle_hashes(words, rules.shingle_words)
     return hashes[starts], texts, starts - offsets[texts]
 
 
-def _open_windows(corpus: Corpus, open_words: DataFrame, rules: PassageRules) -> DataFrame:
+def _open_windows(texts: DataFrame, open_words: DataFrame, rules: PassageRules) -> DataFrame:
     """The windows that have `open_words` in their surroundings."""
 
     def select(batches: Batches) -> Batches:
@@ -224,47 +272,49 @@ def _open_windows(corpus: Corpus, open_words: DataFrame, rules: PassageRules) ->
             listed = list_column(inside, offsets_of(counts[chosen]))
             yield pa.record_batch({**around.columns(chosen), "open_words": listed})
 
-    texts = corpus.rows.where(may_be_listed(open_words)).join(open_words, "doc_id")
-    return map_batches(texts, select, f"{_HOLDER}, open_words array<long>")
+    unsettled = texts.where(may_be_listed(open_words)).join(open_words, "doc_id")
+    return map_batches(unsettled, select, f"{_HOLDER}, open_words array<long>")
 
 
-def _holders(corpus: Corpus, coded: DataFrame, wanted: KeyFilter, rules: PassageRules) -> DataFrame:
+def _holders(texts: DataFrame, wanted: KeyFilter, rules: PassageRules) -> DataFrame:
     """The first window of each wanted signature and distinct surrounding text."""
 
-    def select(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            around = _Surroundings(block, rules)
-            yield pa.record_batch(around.columns(wanted.may_hold(around.signatures)))
+    def select(block: pa.RecordBatch) -> dict:
+        around = _Surroundings(block, rules)
+        chosen = wanted.may_hold(around.signatures)
+        return {**around.columns(chosen), "digest": around.digests(chosen)}
 
-    windows = map_batches(corpus.rows.where(may_be_listed(coded)), select, _HOLDER)
+    windows = map_texts(texts, select, f"{_HOLDER}, digest long")
     first = F.expr("min(struct(doc_id, start)) AS first")
-    distinct = windows.groupBy("signature", "node", "codes").agg(first)
-    return distinct.select("signature", "first.*", "node", "codes")
+    distinct = windows.groupBy("signature", "node", "n_words", "digest").agg(first)
+    return distinct.select("signature", "first.*", "node", "n_words")
 
 
 class _Surroundings:
     """A block's windows, each with the words from `start` to `end` that verification looks at."""
 
     def __init__(self, block: pa.RecordBatch, rules: PassageRules) -> None:
-        words = split_on_space(block["text"])
-        hashes = words.hashes()
-        self._codes, self._offsets = hashes.astype(WORD_CODE), words.offsets
+        self._codes, self._offsets = _word_codes(block["text"])
         self._doc_ids = np.asarray(block["doc_id"])
-        fields = map(np.concatenate, zip(*text_windows(hashes, words.offsets, rules)))
+        fields = map(np.concatenate, zip(*text_windows(self._codes, self._offsets, rules)))
         self.signatures, self.texts, first, length, node = fields
         self._nodes = first + node
         self.start = np.maximum(self._nodes - rules.span + 1 - rules.min_words, 0)
         reach = np.maximum(first + length, self._nodes + 1) + 2 * rules.min_words
-        self.end = np.minimum(reach, np.diff(words.offsets)[self.texts])
+        self.end = np.minimum(reach, np.diff(self._offsets)[self.texts])
 
     def columns(self, chosen: np.ndarray) -> dict:
-        texts, start = self.texts[chosen], self.start[chosen]
-        n_words = self.end[chosen] - start
-        codes = self._codes[ranges(self._offsets[texts] + start, n_words)]
+        start = self.start[chosen]
         return {
             "signature": self.signatures[chosen],
-            "doc_id": self._doc_ids[texts],
+            "doc_id": self._doc_ids[self.texts[chosen]],
             "start": start,
             "node": self._nodes[chosen] - start,
-            "codes": binary_column(codes, offsets_of(n_words)),
+            "n_words": self.end[chosen] - start,
         }
+
+    def digests(self, chosen: np.ndarray) -> np.ndarray:
+        before, codes = self._offsets[self.texts[chosen]], memoryview(self._codes)
+        spans = zip((before + self.start[chosen]).tolist(), (before + self.end[chosen]).tolist())
+        digests = [xxhash.xxh3_64_intdigest(codes[start:end]) for start, end in spans]
+        return np.array(digests, np.uint64).view(np.int64)

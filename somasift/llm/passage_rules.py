@@ -57,8 +57,8 @@ def verified_passages(row: dict, rules: PassageRules) -> Iterator[tuple[int, ...
 
 
 def text_windows(words: np.ndarray, offsets: np.ndarray, rules: PassageRules) -> Iterator[Records]:
-    """The `band_windows` of each band, from the word hashes of a block of texts."""
-    shingles = shingle_hashes(words, rules.shingle_words)
+    """The `band_windows` of each band, from the word hashes or codes of a block of texts."""
+    shingles = shingle_hashes(words.astype(WORD_CODE), rules.shingle_words)
     n_passages = np.maximum(np.diff(offsets) - rules.min_words + 1, 0)
     for band in range(rules.n_bands):
         seeds = range(band * rules.hashes_per_band, (band + 1) * rules.hashes_per_band)

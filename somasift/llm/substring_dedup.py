@@ -38,6 +38,7 @@ from somasift.llm.passage_rules import PASSAGE, PassageRules, text_windows, veri
 from somasift.llm.tasks import Batches, map_batches, map_texts, store, text_blocks
 from somasift.llm.words import split_on_space
 from somasift.operators.joins import join_lookup
+from somasift.sources.scratch import scratch_folder, stage_scratch
 
 _WINDOW = {"signature": 8, "doc_id": 8, "first": 4, "length": 4, "node": 2}
 _MATCH = {"doc_id": 8, "source_id": 8, "shift": 8, "first": 4, "length": 4}
@@ -106,6 +107,12 @@ def _cut(text: str, spans: list[list[int]] | None) -> tuple[str, int]:
 
 
 def _passages(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
+    lasting = scratch_folder(corpus.rows.sparkSession)
+    with stage_scratch():
+        return store(_search(corpus, rules, hot_count), lasting)
+
+
+def _search(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
     intervals = store(_candidates(corpus, rules, hot_count))
     candidates = intervals.where("source_id IS NOT NULL")
     suspects = intervals.where("source_id IS NULL").withColumn("end", F.expr("start + n_words"))
@@ -135,9 +142,12 @@ def _passages(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
     n_shingles = f"(end - start - {rules.shingle_words - 1})"
     scored = (*PASSAGE[:-1], f"n_common / (2 * {n_shingles} - n_common) AS similarity")
     verified = store(map_batches(both, verify, _longs(PASSAGE))).selectExpr(*scored)
-    hidden = store(hidden_repeats(suspects, verified, coded, rules.min_words))
+    lasting = scratch_folder(coded.sparkSession)
+    with stage_scratch():
+        hidden = store(hidden_repeats(suspects, verified, coded, rules.min_words), lasting)
     settled = verified.unionByName(hidden.withColumn("similarity", F.lit(1.0)))
-    further = further_repeats(corpus, coded, settled, rules, min(hot_count, CELL_HOLDERS))
+    n_buckets = corpus.n_parts(BUCKET_TEXT_BYTES)
+    further = further_repeats(coded, settled, rules, n_buckets, min(hot_count, CELL_HOLDERS))
     return settled.unionByName(further.selectExpr(*scored))
 
 
