@@ -69,13 +69,14 @@ def unanimous_runs(
 
 
 def similar_stretches(
-    ours: np.ndarray, theirs: np.ndarray, span: int, needed: int
+    ours: np.ndarray, theirs: np.ndarray, span: int, needed: int, shortest: int | None = None
 ) -> list[tuple[int, int, int]]:
     """Verify two aligned lists of shingles: (start, end, common shingles) of what is similar.
 
     A passage of `span` shingles is similar if `needed` of them pair up with equal shingles in the
     passage opposite. Similar passages that overlap are merged, and trimmed to their paired ends.
-    What is then shorter than `span` does not count, and nor does a pair that reaches outside.
+    What is then shorter than `shortest`, by default `span`, does not count. Nor does a pair that
+    reaches outside.
     """
     same = ours == theirs
     if same.all():
@@ -100,7 +101,7 @@ def similar_stretches(
     return [
         (start, end, np.count_nonzero((partner[start:end] >= start) & (partner[start:end] < end)))
         for start, end in zip(paired[first], paired[after - 1] + 1)
-        if end - start >= span
+        if end - start >= (shortest or span)
     ]
 
 

@@ -19,6 +19,9 @@ PASSAGE = ("doc_id", "start", "end", "source_id", "source_start", "n_common")
 class PassageRules:
     """Passages of `min_words` words repeat if their shingles' Jaccard similarity is `threshold`.
 
+    A passage begins and ends with words that agree, so a shorter repeat does not count merely for
+    having different words beside it.
+
     An exact repeat agrees in every band, and is always found. One of similarity `s` agrees in a
     given band with a chance of `s ** hashes_per_band`, and longer passages get several chances.
     """
@@ -47,13 +50,23 @@ class PassageRules:
 def verified_passages(row: dict, rules: PassageRules) -> Iterator[tuple[int, ...]]:
     """The fields `PASSAGE` of what is similar in the aligned word codes `ours` and `theirs`."""
     n_words = min(len(row["ours"]), len(row["theirs"])) // WORD_CODE.itemsize
-    ours, theirs = (
-        shingle_hashes(np.frombuffer(row[side], WORD_CODE, n_words), rules.shingle_words)
-        for side in ("ours", "theirs")
-    )
-    for first, after, n_common in similar_stretches(ours, theirs, rules.span, rules.common_needed):
-        start, end = row["start"] + first, row["start"] + after + rules.shingle_words - 1
-        yield row["doc_id"], start, end, row["source_id"], row["source_start"] + first, n_common
+    ours, theirs = (np.frombuffer(row[side], WORD_CODE, n_words) for side in ("ours", "theirs"))
+    shingled = (shingle_hashes(words, rules.shingle_words) for words in (ours, theirs))
+    for start, after, n_common in similar_stretches(*shingled, rules.span, rules.common_needed, 1):
+        end = after + rules.shingle_words - 1
+        if end - start < rules.min_words:
+            agree, most = ours == theirs, rules.shingle_words
+            start -= _past_lone_edit(agree[:start][::-1][:most])
+            end += _past_lone_edit(agree[end:][:most])
+        if end - start >= rules.min_words:
+            places = row["start"] + start, row["start"] + end
+            yield row["doc_id"], *places, row["source_id"], row["source_start"] + start, n_common
+
+
+def _past_lone_edit(agree: np.ndarray) -> int:
+    """The length of one changed word and the equal ones after it, too few for a shingle."""
+    n_equal = int(np.append(agree[1:], False).argmin())
+    return n_equal and n_equal + 1
 
 
 def text_windows(words: np.ndarray, offsets: np.ndarray, rules: PassageRules) -> Iterator[Records]:

@@ -133,6 +133,16 @@ def test_edited_passages_are_found(spark):
         assert len(ours & theirs) >= 0.75 * len(ours | theirs)
 
 
+def test_an_edit_near_either_end_hides_no_copy(spark):
+    chance, rows = random.Random(12), []
+    for n, place in enumerate([1, 2, 3, 4, 45, 46, 47, 48] * 3):
+        passage = invent_words(chance, 50)
+        for doc_id, words in enumerate([passage, [*passage[:place], "new", *passage[place + 1 :]]]):
+            rows.append((2 * n + doc_id, " ".join([f"a{doc_id}"] * 9 + words + [f"z{doc_id}"] * 9)))
+    passages = rows_of(find_repeated_passages(documents(spark, rows)))
+    assert [row[:5] for row in passages] == [(n, 9, 59, n - 1, 9) for n in range(1, 48, 2)]
+
+
 @pytest.mark.parametrize("options", [{}, {"hot_count": 4}])
 def test_earlier_excerpts_hide_no_edited_copy(spark, many_partitions, options):
     # The passages, their excerpts and the changed words are made up for the test.
