@@ -3,9 +3,10 @@
 No piece reaches across the start of a word, so a text's lattice falls apart into one per word.
 The forward pass runs once per distinct word of the block, and the backward pass once per
 occurrence. Both take a step in all words at once. That would be slow for one endless word, so a
-word is parted every `LONGEST_WORD_BYTES`, and no piece is drawn across such a place.
+word of over `LONG_WORD_BYTES` is walked on its own, with the same probabilities and draws.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -24,10 +25,12 @@ from somasift.llm.arrays import (
     run_offsets,
 )
 
-LONGEST_WORD_BYTES = 4096
+LONG_WORD_BYTES = 4096
 # The most text whose lattices are held at once. They take about forty times as much memory.
 LATTICE_BYTES = 1 << 20
 
+_SLICE_BYTES = 1 << 16
+_CHARACTER_BYTES = 4
 _SPACE = ord(" ")
 _SPACE_MARK = "▁"
 # Finite, so that nodes inside a character, which no piece reaches, do not turn into NaN.
@@ -54,6 +57,7 @@ class Pieces:
             if not any(is_kind(piece) for is_kind in special)
         }
         self.children, self.piece_at = self._trie(spellings)
+        self.longest = max(*map(len, spellings.values()), _CHARACTER_BYTES)
 
         scores = np.array([processor.get_score(piece) for piece in spellings])
         if np.array_equal(scores, scores.round()):
@@ -93,8 +97,14 @@ class Pieces:
         # The draw at a byte depends only on the text's seed and the byte's place in that text.
         streams = np.repeat(seeds - offsets[:-1] * GOLDEN, np.diff(bounds.searchsorted(offsets)))
         ending_at = np.full(len(data), self.size, self.piece_at.dtype)
-        for first, after in pairwise(run_offsets(bounds[:-1] // LATTICE_BYTES)):
+        is_long = np.diff(bounds) > LONG_WORD_BYTES
+        runs = run_offsets(bounds[:-1] // LATTICE_BYTES, np.where(is_long, bounds[:-1], -1))
+        for first, after in pairwise(runs):
             some = bounds[first : after + 1]
+            if is_long[first]:
+                word, stream = slice(*some), streams[first:after] + some[:1] * GOLDEN
+                _sample_long_word(self, data[word], stream, alpha, ending_at[word])
+                continue
             words = binary_column(data, some).dictionary_encode()
             lattice = _filter_forward(self, *flat_bytes(words.dictionary), alpha)
             lattice.sample_backward(words.indices.to_numpy(), some, streams[first:after], ending_at)
@@ -133,7 +143,7 @@ class _Lattice:
         rank, start, depth = self.rank[words], bounds[:-1], np.diff(bounds) - 1
         while len(depth):
             node, place = self.first_node[depth] + rank, start + depth
-            draw = (mix(streams + place * GOLDEN) & 0xFFFFFF).astype(np.float32) / (1 << 24)
+            draw = _draws(streams, place)
             row = np.zeros(len(node), np.int64)
             longer = np.flatnonzero(self.chance[0][node] <= draw)
             for n in range(1, len(self.chance)):
@@ -151,14 +161,46 @@ def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
     is_bound[offsets] = True
-    bounds = np.flatnonzero(is_bound)
-    n_cuts = (np.diff(bounds) - 1) // LONGEST_WORD_BYTES
-    if not n_cuts.any():
-        return bounds
-    cuts = bounds[:-1].repeat(n_cuts) + LONGEST_WORD_BYTES * ranges(np.ones_like(n_cuts), n_cuts)
-    while (within_character := (data[cuts] & 0xC0) == 0x80).any():
-        cuts -= within_character
-    return np.union1d(bounds, cuts)
+    return np.flatnonzero(is_bound)
+
+
+def _draws(streams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (mix(streams + places * GOLDEN) & 0xFFFFFF).astype(np.float32) / (1 << 24)
+
+
+def _sample_long_word(
+    pieces: Pieces, word: np.ndarray, stream: np.ndarray, alpha: float, ending_at: np.ndarray
+) -> None:
+    """Filter forward slice by slice, carrying the last weights on, and then follow the draws back.
+
+    A draw depends only on its place, so each byte's last piece is chosen while its slice is held.
+    """
+    chosen, lengths = np.empty_like(ending_at), np.empty(len(word), np.uint16)
+    reach, forward = pieces.longest, [0.0] * pieces.longest
+    for start in range(0, len(word), _SLICE_BYTES):
+        size = min(_SLICE_BYTES, len(word) - start)
+        # The margins hold every piece and character that reaches into the slice.
+        before = min(reach + _CHARACTER_BYTES, start)
+        around = word[start - before : start + size + _CHARACTER_BYTES]
+        places = np.arange(len(around))
+        found = _find_pieces(pieces, around, np.full(len(around), len(around)), places)
+        piece, places = found[:, before : before + size], places[:size]
+        ends, rows = np.nonzero(piece.T != pieces.size)
+        weights = alpha * pieces.log_probability[piece[rows, ends]]
+        targets, sources = reach + ends, reach + ends - rows - 1
+        forward = forward[-reach:] + [_IMPOSSIBLE] * size
+        for target, source, weight in zip(targets.tolist(), sources.tolist(), weights.tolist()):
+            one, other = forward[target], forward[source] + weight
+            forward[target] = max(one, other) + math.log1p(math.exp(-abs(one - other)))
+        totals, chance = np.array(forward), np.zeros(piece.shape)
+        chance[rows, ends] = np.exp(totals[sources] + weights - totals[targets])
+        running = chance.cumsum(axis=0)
+        row = (running > _draws(stream, start + places) * running[-1]).argmax(axis=0)
+        chosen[start : start + size], lengths[start : start + size] = piece[row, places], row + 1
+    place = len(word) - 1
+    while place >= 0:
+        ending_at[place] = chosen[place]
+        place -= lengths.item(place)
 
 
 def _filter_forward(

@@ -27,8 +27,8 @@ def sample_pieces(docs: DataFrame, model_path: str, alpha: float = 0.2, seed: in
     to the power `alpha`, by forward filtering and backward sampling. Use another `seed` per epoch.
     `round_trip` says that decoding the ids gave the text back, byte for byte.
 
-    Null and empty texts have no pieces. Repeated rows get the same pieces. Rows without an id are
-    kept, and share one stream of random numbers.
+    Null and empty texts have no pieces, and texts and words may be of any length. Repeated rows get
+    the same pieces. Rows without an id are kept, and share one stream of random numbers.
     """
     if alpha <= 0:
         raise ConfigError("alpha must be above 0")

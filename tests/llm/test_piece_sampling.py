@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from somasift.errors import InputError
+from somasift.llm import piece_lattice
 from somasift.llm.arrays import mix
 from somasift.llm.piece_lattice import Pieces
 from somasift.llm.piece_sampling import decode_pieces, sample_pieces
@@ -51,6 +52,15 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(pieces, library,
         assert abs(drawn[segmentation] - expected) < 5 * math.sqrt(expected) + 3
 
 
+def test_a_long_word_is_drawn_as_if_its_lattice_were_held_whole(pieces, monkeypatch):
+    texts = pa.array(["information\n" * 400, "x " + "a" * 5000 + " y", "漢😀é𐍈" * 400] * 10)
+    seeds = mix(np.arange(len(texts)))
+    monkeypatch.setattr(piece_lattice, "_SLICE_BYTES", 499)
+    in_slices = pieces.sample(texts, seeds, 0.2)
+    monkeypatch.setattr(piece_lattice, "LONG_WORD_BYTES", 10_000)
+    assert all(map(np.array_equal, in_slices, pieces.sample(texts, seeds, 0.2)))
+
+
 @settings(deadline=None)
 @given(st.lists(st.text() | st.text(" a▁\n"), min_size=1, max_size=4))
 def test_any_text_decodes_to_itself(pieces, texts):
