@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from somasift.errors import InputError
 from somasift.llm.arrays import chain, numbers, owners_of, run_offsets
 from somasift.llm.exchange import Exchange, Records, buffered, by_bucket
 from somasift.llm.tasks import Batches, map_batches, store, text_blocks
@@ -23,7 +24,8 @@ from somasift.llm.words import Words, shingle_hashes, split_on_punctuation
 N_FOLDS = 4
 STEM_BYTES = 5
 NEIGHBOURS = 2
-MOST_TERMS = 100_000
+# The lexicon is broadcast. One with more terms than this is refused, never shortened.
+MOST_TERMS = 2_000_000
 
 # Imagined occurrences of every term, shared between the classes in proportion to their size.
 PRIOR_COUNT = 2.0
@@ -54,7 +56,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class TermCounts:
-    """`counts[term, label, fold]` of the most telling terms, and `totals[label, fold]` of words."""
+    """`counts[term, label, fold]` of all terms ever listed, and `totals[label, fold]` of words."""
 
     terms: np.ndarray
     counts: np.ndarray
@@ -67,24 +69,23 @@ class TermCounts:
         # Every word is counted under two terms.
         totals = np.array([n or 0 for n in counted.groupBy().sum(*_COUNTS).first()]) / 2
         totals = totals.reshape(2, N_FOLDS)
-        share = _toxic_share(totals.sum(axis=1))
-        toxic, both = " + ".join(_COUNTS[N_FOLDS:]), " + ".join(_COUNTS)
-        excess = F.expr(f"({toxic} - {share} * ({both})) / sqrt({both})")
-        telling = counted.where(F.expr(f"{toxic} > 1") & (excess > 0))
-        best = telling.orderBy(excess.desc(), "term").limit(MOST_TERMS).toArrow()
-        counts = np.stack(numbers(best, *_COUNTS), axis=1).reshape(-1, 2, N_FOLDS)
-        return cls(np.asarray(best["term"]), counts, totals)
 
-    def lexicon(self, without_fold: int | None = None) -> Lexicon:
-        folds = np.arange(N_FOLDS) != without_fold
-        counts, totals = self.counts[..., folds].sum(axis=2), self.totals[:, folds].sum(axis=1)
-        shares = np.array([1 - _toxic_share(totals), _toxic_share(totals)])
-        rates = np.log(counts / shares + PRIOR_COUNT)
-        log_odds = rates[:, 1] - rates[:, 0]
-        expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
-        evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-        listed = (log_odds >= MIN_LOG_ODDS) & (evidence >= MIN_EVIDENCE)
+        def select(batches: Batches) -> Batches:
+            for batch in batches:
+                counts = _stacked(batch)
+                views = (_without(fold, counts, totals) for fold in (None, *range(N_FOLDS)))
+                yield batch.filter(np.any([_listing(*view)[1] for view in views], axis=0))
+
+        in_toxic_texts = counted.where(" + ".join(_COUNTS[N_FOLDS:]) + " > 0")
+        listed = store(map_batches(in_toxic_texts, select, counted.schema.toDDL()))
+        if (n_terms := listed.count()) > MOST_TERMS:
+            raise InputError(f"{n_terms} terms are too many to send; learn from fewer texts")
+        terms = listed.toArrow().sort_by("term")
+        return cls(np.asarray(terms["term"]), _stacked(terms), totals)
 
+    def lexicon(self, without_fold: int | None = None) -> Lexicon:
+        counts, totals = _without(without_fold, self.counts, self.totals)
+        log_odds, listed = _listing(counts, totals)
         is_stem = self.terms & _STEM_MASK == self.terms
         covered = np.maximum(*(counts[listed & kind].sum(axis=0) for kind in (is_stem, ~is_stem)))
         clean, toxic = np.log((totals - covered + 1) / (totals + 1))
@@ -92,6 +93,24 @@ class TermCounts:
         return Lexicon(pd.Index(self.terms[listed]), np.append(log_odds[listed], background))
 
 
+def _stacked(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.stack(numbers(rows, *_COUNTS), axis=1).reshape(-1, 2, N_FOLDS)
+
+
+def _without(fold: int | None, *by_fold: np.ndarray) -> list[np.ndarray]:
+    return [counts[..., np.arange(N_FOLDS) != fold].sum(axis=-1) for counts in by_fold]
+
+
+def _listing(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's log-odds, and whether it is listed."""
+    shares = np.array([1 - _toxic_share(totals), _toxic_share(totals)])
+    rates = np.log(counts / shares + PRIOR_COUNT)
+    log_odds = rates[:, 1] - rates[:, 0]
+    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
+    evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+    return log_odds, (log_odds >= MIN_LOG_ODDS) & (evidence >= MIN_EVIDENCE)
+
+
 def _toxic_share(totals: np.ndarray) -> float:
     return float((totals[1] + 1) / (totals.sum() + 2))
 

@@ -5,7 +5,7 @@ segments. An extreme-value law fitted on clean texts turns each into a p-value t
 length of its text. The evidence of the significant segments is summed, and a logistic curve turns
 that sum into a probability. Both are fitted on texts scored by a lexicon that has not seen them.
 
-Scoring is a map over the rows. The model is broadcast, and holds at most `MOST_TERMS` terms.
+Scoring is a map over the rows. The model holds every term that passes the tests, and is broadcast.
 """
 
 import math

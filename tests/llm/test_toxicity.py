@@ -5,6 +5,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from somasift.errors import InputError
+from somasift.llm import toxic_lexicon
 from somasift.llm.queries import read_table, toxicity_scores
 from somasift.llm.segments import ExtremeValues, maximal_segments
 from somasift.llm.toxicity import fit_toxicity
@@ -81,6 +83,17 @@ def test_odd_rows_and_the_plain_words_of_copies_are_clean(spark, model):
     assert rows_of(kept, "doc_id", "text") == rows_of(documents(spark, clean), "doc_id", "text")
 
 
+def test_every_telling_term_is_listed_or_the_fit_fails(spark, monkeypatch):
+    counts = (f"{count}_{fold}" for count in ("0L AS clean", "9L AS toxic") for fold in range(4))
+    telling = spark.range(1 << 50, (1 << 50) + 150_000).selectExpr("id AS term", *counts)
+    harmless = spark.range(1).selectExpr("id", *["100000000L"] * 4, *["1400000L"] * 4)
+    monkeypatch.setattr(toxic_lexicon, "_count_terms", lambda *_: telling.union(harmless))
+    assert len(toxic_lexicon.TermCounts.of(telling, 1).lexicon().terms) == 150_000
+    monkeypatch.setattr(toxic_lexicon, "MOST_TERMS", 1000)
+    with pytest.raises(InputError, match="too many"):
+        toxic_lexicon.TermCounts.of(telling, 1)
+
+
 def test_held_out_accuracy(spark):
     data = sample_data("sf0.1")
     scored = toxicity_scores(spark, data)
