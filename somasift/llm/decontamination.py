@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, even with their parts in another order.
 
 A seed is a run of `min_match` words. Documents and items are joined on their seeds, after a Bloom
-filter has kept all other seeds out of the shuffle. A pair whose seeds could cover enough of the
-item is then tiled, and it counts if the tiles do. Neither table has to fit on one machine.
+filter has kept all other seeds out of the shuffle. An item joins only on its rarer seeds, without
+which it cannot be covered enough, so a stock phrase makes no pair. A pair whose seeds cover enough
+of the item is then tiled, and it counts if the tiles do. Neither table has to fit on one machine.
 """
 
 from dataclasses import dataclass
@@ -13,11 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somasift.errors import ConfigError
-from somasift.llm.arrays import binary_column, list_column, offsets_of, ranges
+from somasift.llm.arrays import (
+    binary_column,
+    chain,
+    flat_lists,
+    list_column,
+    offsets_of,
+    owners_of,
+    ranges,
+)
 from somasift.llm.corpus import Corpus, may_be_listed, valid_text, without_ids
 from somasift.llm.key_filter import KeyFilter
 from somasift.llm.string_tiling import greedy_tiles
-from somasift.llm.tasks import map_texts, store
+from somasift.llm.tasks import Batches, map_batches, map_texts, store
 from somasift.llm.words import Words, shingle_hashes, split_on_punctuation
 from somasift.operators.joins import join_lookup
 
@@ -122,23 +131,52 @@ def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
 
 
 def _seeded_pairs(corpus: Corpus, items: DataFrame, rules: LeakRules) -> DataFrame:
-    """`doc_id` and `item` where the item would be covered enough if no seed overlapped another."""
-    placed = items.selectExpr("item", "length(words) / 8 AS n_words", "explode(seeds) AS seed")
-    item_seeds = store(placed.groupBy("seed", "item", "n_words").count())
+    """`doc_id` and `item` where the seeds that they share cover enough of the item."""
+    sized = items.selectExpr("item", "length(words) DIV 8 AS n_words", "seeds")
+    item_seeds = store(sized.selectExpr("item", "n_words", "posexplode(seeds) AS (place, seed)"))
     in_benchmark = KeyFilter.of(item_seeds, "seed")
 
     def sift(block: pa.RecordBatch) -> dict:
         seeds, offsets = _seeds(split_on_punctuation(block["text"]), rules.min_match)
         hits = np.flatnonzero(in_benchmark.may_hold(seeds))
         found = list_column(seeds[hits], hits.searchsorted(offsets))
-        return {"doc_id": block["doc_id"], "seeds": found}
-
-    sifted = map_texts(corpus.rows, sift, "doc_id long, seeds array<long>")
-    doc_seeds = store(sifted.selectExpr("doc_id", "explode(array_distinct(seeds)) AS seed"))
-    shared = join_lookup(doc_seeds, item_seeds, ["seed"], "inner", scout=doc_seeds)
-    reach = (F.sum("count") * rules.min_match / F.first("n_words")).alias("reach")
-    reaches = shared.groupBy("doc_id", "item").agg(reach)
-    return reaches.where(F.col("reach") >= rules.min_coverage).drop("reach")
+        return {"doc_id": block["doc_id"], "hits": found}
+
+    def cover(batches: Batches) -> Batches:
+        for batch in batches:
+            shares = _covered_words(batch, rules.min_match) / np.asarray(batch["n_words"])
+            yield batch.select(["doc_id", "item"]).filter(shares >= rules.min_coverage)
+
+    sifted = map_texts(corpus.rows, sift, "doc_id long, hits array<long>").where("size(hits) > 0")
+    hits = store(sifted.withColumn("hits", F.array_distinct("hits")))
+    doc_seeds = hits.selectExpr("doc_id", "explode(hits) AS seed")
+    probes = store(_rarer_seeds(item_seeds, doc_seeds.groupBy("seed").count(), rules))
+    met = join_lookup(doc_seeds, probes, ["seed"], "inner", scout=doc_seeds)
+    pairs = store(met.select("doc_id", "item").distinct())
+    with_hits = join_lookup(pairs, hits, ["doc_id"], "inner", scout=pairs)
+    both = join_lookup(with_hits, sized, ["item"], "inner", scout=pairs)
+    return map_batches(both, cover, "doc_id long, item long")
+
+
+def _rarer_seeds(item_seeds: DataFrame, n_documents: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each item's seeds, less the commonest ones for as long as those cannot cover it enough."""
+    counted = store(join_lookup(item_seeds, n_documents, ["seed"], "inner", scout=item_seeds))
+    words = F.expr(f"explode(sequence(place, place + {rules.min_match - 1}))")
+    per_word = counted.withColumn("word", words).groupBy("item", "n_words", "word")
+    covered = "count(*) OVER (PARTITION BY item ORDER BY commonest DESC) / n_words AS coverage"
+    growing = per_word.agg(F.max("count").alias("commonest")).selectExpr("*", covered)
+    enough = growing.where(F.col("coverage") >= rules.min_coverage).groupBy("item")
+    limited = join_lookup(counted, enough.agg(F.max("commonest").alias("most")), ["item"], "inner")
+    return limited.where("count <= most").select("seed", "item").distinct()
+
+
+def _covered_words(pairs: pa.RecordBatch, min_match: int) -> np.ndarray:
+    """Per pair, the item's words that lie in one of its `seeds` among the document's `hits`."""
+    (seeds, offsets), (hits, hit_offsets) = flat_lists(pairs["seeds"]), flat_lists(pairs["hits"])
+    owners = owners_of(offsets)
+    shared = np.flatnonzero(np.isin(chain(seeds, owners), chain(hits, owners_of(hit_offsets))))
+    gaps = np.diff(shared + min_match * owners[shared], prepend=-min_match)
+    return np.bincount(owners[shared], np.minimum(gaps, min_match), len(pairs))
 
 
 def _seeds(words: Words, min_match: int) -> tuple[np.ndarray, np.ndarray]:

@@ -4,11 +4,12 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from somasift.llm import decontamination
 from somasift.llm.arrays import mix
 from somasift.llm.decontamination import find_leaks, mark_contaminated
 from somasift.llm.string_tiling import greedy_tiles
-from tests.llm.support import ODD_TEXTS, by_id, documents, invent_words, with_odd_ids
-from tests.support import frame
+from tests.llm.support import ODD_TEXTS, by_id, documents, edited, invent_words, with_odd_ids
+from tests.support import frame, rows_of
 
 tokens = st.lists(st.integers(0, 2), max_size=45)
 
@@ -44,6 +45,27 @@ def test_tiles_equal_those_of_the_plain_greedy_search(pattern, other, cut, min_m
     assert greedy_tiles(*hashed, min_match) == list(by_definition(pattern, text, min_match))
 
 
+def test_all_leaks_equal_tiling_every_pair_and_a_stock_phrase_tiles_none(spark, monkeypatch):
+    chance, seeded_pairs, tiled = random.Random(15), decontamination._seeded_pairs, []
+    phrase = "which of the following is the correct answer".split()
+    items = [phrase + invent_words(chance, chance.randrange(8, 16)) for _ in range(12)]
+    texts = [edited(chance, chance.choice(items), chance.randrange(7)) for _ in range(60)]
+    expected = [
+        (doc_id, item_id, coverage)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (coverage := sum(tile[2] for tile in by_definition(item, text, 4)) / len(item)) >= 0.6
+    ]
+    texts += [invent_words(chance, 9) + phrase for _ in range(500)]
+    monkeypatch.setattr(
+        decontamination, "_seeded_pairs", lambda *of: tiled.append(seeded_pairs(*of)) or tiled[0]
+    )
+    docs, known = ([*enumerate(map(" ".join, spelled))] for spelled in (texts, items))
+    leaks = find_leaks(documents(spark, docs), benchmark(spark, known))
+    assert rows_of(leaks, "doc_id", "item_id", "coverage") == expected
+    assert 20 < len(expected) <= tiled[0].count() < 60
+
+
 def test_whole_reordered_and_partial_leaks(spark, many_partitions):
     chance = random.Random(14)
     item, other = invent_words(chance, 40), invent_words(chance, 20)
