@@ -2,8 +2,8 @@
 
 1. Equal sets become one, and shingles that only one document has are dropped (`shingle_sets`).
 2. Sets with the same anchor go into cells of bounded size, so near copies mostly share a cell.
-3. Two sets can only link if their rarest shingles, the prefixes, overlap. Cells whose prefixes
-   overlap form a tile, and one task joins a tile with a `SkipIndex`.
+3. Two sets can only link if their rarest shingles, the prefixes, overlap. Cells form a tile
+   if that happens early enough for the sizes of their sets. A task joins a tile with a `SkipIndex`.
 4. A tile hands on a spanning forest of its links, never all its pairs.
 """
 
@@ -11,7 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somasift.errors import ConfigError
@@ -23,10 +23,13 @@ from somasift.llm.shingle_sets import profile_sets, shared_shingles
 from somasift.llm.skip_index import Sets, SkipIndex
 from somasift.llm.tasks import Batches, map_batches, sorted_groups, store
 from somasift.operators.joins import join_lookup
+from somasift.sources.scratch import working_folder
 
 KEYS_PER_CELL = 1 << 18
 
 _TILE = ["low", "high"]
+_IN_REACH = "size <= other_reach AND other_size <= reach"
+_AS_OTHER = ("key", "cell AS other", "size AS other_size", "reach AS other_reach")
 
 
 def jaccard_groups(
@@ -82,16 +85,29 @@ def _in_cells(sets: DataFrame, sets_per_cell: int) -> DataFrame:
     return join_lookup(sets, store(crowded), ["anchor"], scout=sets).withColumn("cell", cell)
 
 
-def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per set and `key` of its prefix."""
+def _prefixes(sets: DataFrame, threshold: Fraction, *more: Column) -> DataFrame:
+    """One row per `cell` and `key` of its prefixes that could be the first shared one of a link.
+
+    Only the keys from there on can overlap, which gives the largest partner in `reach`. A row has
+    the greatest reach and the least `size` of its sets. A template's keys reach no one, and go.
+    """
     above, below = threshold.as_integer_ratio()
     length = f"int(size(keys) - (size * {above} + {below - 1}) DIV {below} + 1)"
-    return sets.selectExpr("*", f"explode(slice(keys, 1, {length})) AS key")
+    reach = f"max((n_keys - place) * {above + below}L DIV {above} - size) AS reach"
+    prefix = f"posexplode(slice(keys, 1, {length})) AS (place, key)"
+    entries = sets.withColumn("n_keys", F.size("keys")).selectExpr("*", prefix)
+    cells = entries.groupBy("key", "cell").agg(F.expr("min(size) AS size"), F.expr(reach), *more)
+    with working_folder(sets.sparkSession) as work:
+        cells = store(cells, work)
+        extremes = "min(size) AS other_size", "max(reach) AS other_reach", "count(*) AS n"
+        best = cells.groupBy("key").agg(*map(F.expr, extremes)).where("n > 1")
+        usable = join_lookup(cells, best, ["key"], "inner", scout=cells).where(_IN_REACH)
+        return store(usable.select(*cells.columns))
 
 
 def _tiles(pairs: DataFrame) -> DataFrame:
-    ordered = pairs.selectExpr("least(cell, other) AS low", "greatest(cell, other) AS high")
-    return ordered.where("low < high").distinct()
+    ends = "least(cell, other) AS low", "greatest(cell, other) AS high"
+    return pairs.where(_IN_REACH).selectExpr(*ends).where("low < high").distinct()
 
 
 def _inner_tiles(sets: DataFrame) -> DataFrame:
@@ -99,8 +115,8 @@ def _inner_tiles(sets: DataFrame) -> DataFrame:
 
 
 def _all_tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    prefixes = store(_prefixes(sets, threshold).select("key", "cell").distinct())
-    pairs = join_lookup(prefixes, prefixes.toDF("key", "other"), ["key"], "inner", scout=prefixes)
+    prefixes = _prefixes(sets, threshold)
+    pairs = join_lookup(prefixes, prefixes.selectExpr(*_AS_OTHER), ["key"], "inner", scout=prefixes)
     return store(_tiles(pairs).union(_inner_tiles(sets)))
 
 
@@ -110,16 +126,17 @@ def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
     First each cell meets one hub among the cells of each of its keys, which connects nearly all
     of a group. Then, per key, the cells with sets outside its largest component meet all others.
     """
-    prefixes = store(_prefixes(sets, threshold).select("key", "cell").distinct())
-    hubs = prefixes.groupBy("key").agg(F.min("cell").alias("other"), F.count("*").alias("n"))
-    spokes = join_lookup(prefixes, hubs.where("n > 1"), ["key"], "inner", scout=prefixes)
+    prefixes = _prefixes(sets, threshold)
+    hub = F.expr(f"min(struct({', '.join(_AS_OTHER)})) AS hub")
+    hubs = prefixes.groupBy("key").agg(hub).select("hub.*")
+    spokes = join_lookup(prefixes, hubs, ["key"], "inner", scout=prefixes)
     first = store(_tiles(spokes).union(_inner_tiles(sets)))
     roots = connected_components(_join_tiles(sets, first, threshold).select("set_id", "linked_to"))
 
     rooted = sets.join(roots.toDF("set_id", "root"), "set_id", "left")
     root = "coalesce(root, set_id)"
     sole_root = F.expr(f"if(min({root}) = max({root}), min({root}), NULL) AS root")
-    prefixes = store(_prefixes(rooted, threshold).groupBy("key", "cell").agg(sole_root))
+    prefixes = _prefixes(rooted, threshold, sole_root)
     parties = prefixes.groupBy("key", "root").count().groupBy("key")
     contested = parties.agg(
         F.expr("max(struct(root IS NOT NULL, count, root)).root AS largest"),
@@ -127,7 +144,7 @@ def _connect(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ).where("is_open")
     outside = join_lookup(prefixes, contested, ["key"], "inner", scout=prefixes)
     outside = outside.where("(root = largest) IS NOT TRUE")
-    others = store(outside.selectExpr("key", "cell AS other", "root AS other_root"))
+    others = store(outside.selectExpr(*_AS_OTHER, "root AS other_root"))
     pairs = join_lookup(prefixes, others, ["key"], "inner", scout=prefixes)
     unconnected = _tiles(pairs.where("(root = other_root) IS NOT TRUE"))
     second = store(unconnected.join(first, _TILE, "left_anti"))

@@ -118,5 +118,20 @@ def test_a_large_group_takes_tiles_in_proportion_to_its_size(spark, monkeypatch)
     assert sum(n_tiles) <= 2 * 100
 
 
+def test_texts_from_one_template_form_no_tile_between_cells(spark, monkeypatch):
+    chance, join_tiles, tiles = random.Random(16), jaccard_join._join_tiles, []
+    template = invent_words(chance, 84)
+    rows = [(n, " ".join(template + invent_words(chance, 20))) for n in range(400)]
+
+    def note_tiles(sets, some, threshold):
+        tiles.extend(some.collect())
+        return join_tiles(sets, some, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", note_tiles)
+    groups = jaccard_groups(documents(spark, rows), sets_per_cell=10)
+    assert by_id(groups, "component_id") == {n: n for n in range(400)}
+    assert 0 < len(tiles) <= 40 and all(tile.low == tile.high for tile in tiles)
+
+
 def test_empty_table(spark):
     assert jaccard_groups(documents(spark, [])).count() == 0
