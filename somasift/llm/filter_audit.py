@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 from itertools import permutations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
