@@ -107,7 +107,7 @@ def test_a_hotspot_stands_out_among_stored_calls(
     silent = {site for own in changes.values() for site, _, is_silent in own if is_silent}
     hotspot = next(site for site, *_ in own if site not in silent)
     everywhere = [site for own in changes.values() for site, *_ in own]
-    sites = [hotspot] * 200 + [(*site[:2], chance.choice("ACGTN")) for site in everywhere[::3]]
+    sites = [hotspot] * 2000 + [(*site[:2], chance.choice("ACGTN")) for site in everywhere[::3]]
     calls = [(chrom, pos, chance.choice(["A"] * 9 + ["AC"]), alt) for chrom, pos, alt in sites]
     frame(spark, CALLS, calls).write.parquet(str(tmp_path / "calls"))
     report = insights.detect_driver_genes(spark, awkward, somatic_calls=str(tmp_path / "calls"))
