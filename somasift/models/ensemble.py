@@ -138,7 +138,7 @@ class Ensemble:
 
     @cached_property
     def _passes(self) -> list[Broadcast]:
-        """The driver holds the nodes of one pass at a time."""
+        """The nodes are collected for one pass at a time."""
         broadcast = self.nodes.sparkSession.sparkContext.broadcast
         if self._n_nodes <= self._most_nodes:
             return [broadcast(list(_portions(self.nodes.toArrow())))]

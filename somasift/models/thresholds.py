@@ -4,7 +4,7 @@ The distinct values of all features are counted and sorted once, across tasks. A
 that cuts have made is a stretch of that order, so the counts on both sides of every candidate are
 differences of running totals. A level of cuts is then one scan, and nothing is shuffled again.
 
-The driver holds a row per task and per cut, however many rows or values there are.
+Only a row per task and per cut is collected, however many rows or values there are.
 """
 
 import math
