@@ -15,13 +15,14 @@ from somasift.llm.filter_audit import audit_filters
 from somasift.llm.jaccard_join import jaccard_groups
 from somasift.llm.minhash_dedup import minhash_groups
 from somasift.llm.piece_sampling import sample_pieces
+from somasift.llm.site_rules import SiteRule
 from somasift.llm.substring_dedup import remove_repeated_passages
 from somasift.llm.suffix_tree import fit_suffix_tree
 from somasift.llm.text_filters import FILTERS, judge_texts, with_labels
 from somasift.llm.token_store import write_token_store
 from somasift.llm.tokenizer_files import tokenizer_path
 from somasift.llm.toxicity import ToxicityModel, fit_toxicity
-from somasift.llm.url_filter import SiteRule, judge_urls
+from somasift.llm.url_filter import judge_urls
 from somasift.llm.vector_codes import compress_vectors
 from somasift.operators.joins import join_lookup
 from somasift.sources.scratch import scratch_path

@@ -1,23 +1,25 @@
-"""Judging URLs by site rules and by a weighted vocabulary. Nothing is shuffled.
+"""Judging URLs by site rules and by a weighted vocabulary.
 
 One Aho-Corasick automaton finds all terms in one pass over a URL. A hit counts only if no letter
 touches it, so `sussex` does not hold `sex`, while `casino777` does hold `casino`.
+Nothing is shuffled, unless there are many rules (see `site_rules`).
 """
 
-import string
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Literal
 from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somasift.errors import ConfigError
+from somasift.errors import ConfigError, InputError
 from somasift.llm.corpus import valid_text
-from somasift.llm.tasks import Batches, map_batches
+from somasift.llm.site_rules import SiteRules, lower_host, with_best_rule
+from somasift.llm.tasks import Batches, map_batches, store
 
 # Terms that alone mark an adult, gambling or piracy site.
 STRICT_TERMS = ("camgirls", "hentai", "keygen", "onlinecasino", "porn", "porno", "warez", "xxx")
@@ -46,6 +48,9 @@ SOFT_TERMS = {
     "webcam": 0.5,
 }
 
+# Every task builds the automaton. A table with more than this is refused, never shortened.
+MOST_TERM_BYTES = 4 << 20
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _HITS = pa.struct(
     {
@@ -70,21 +75,30 @@ class Vocabulary:
         if not terms or any(not term or term != term.lower() for term in terms):
             raise ConfigError("a vocabulary needs terms, all in lower case and none empty")
 
-
-@dataclass(frozen=True)
-class SiteRule:
-    """Fits URLs on `host` or its subdomains whose path starts with `path`."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = "/"
-
-    def __str__(self) -> str:
-        return self.host + self.path
+    @classmethod
+    def from_table(cls, terms: DataFrame, **thresholds: float) -> Vocabulary:
+        """From rows of `term`, `strict` (boolean) and `weight`; terms are put in lower case.
+
+        A term is strict if any of its rows says so. Otherwise it has its greatest weight, or 1 if
+        it has none. Null and empty terms are ignored.
+        """
+        per_term = terms.where("term <> ''").groupBy(F.lower(valid_text("term")).alias("term"))
+        merged = store(
+            per_term.agg(
+                F.expr("bool_or(`strict`) IS TRUE AS is_strict"),
+                F.expr("coalesce(max(nanvl(double(weight), NULL)), 1D) AS weight"),
+            )
+        )
+        (n_bytes,) = merged.selectExpr("coalesce(sum(octet_length(term)), 0)").first()
+        if n_bytes > MOST_TERM_BYTES:
+            raise InputError(f"terms of {n_bytes} bytes are too many for one automaton")
+        rows = sorted(merged.collect())
+        soft = {row.term: row.weight for row in rows if not row.is_strict}
+        return cls(tuple(row.term for row in rows if row.is_strict), soft, **thresholds)
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[SiteRule] = (), vocabulary: Vocabulary | None = None
+    pages: DataFrame, rules: SiteRules = (), vocabulary: Vocabulary | None = None
 ) -> DataFrame:
     """One row per row of `pages`, which has `page_id` and `url`.
 
@@ -92,6 +106,8 @@ def judge_urls(
     `soft_terms` found, and `soft_weight`. The longest fitting rule decides, and a block wins a tie.
     Without a rule the vocabulary decides, on the whole URL in lower case with escapes decoded.
     A null URL, or one without `://`, has an empty host and path. Null and repeated ids are kept.
+    A very long URL is searched whole. `rules` is a list of `SiteRule`, or a table of any size as
+    `with_best_rule` describes it.
     """
     vocabulary = vocabulary or Vocabulary()
 
@@ -117,19 +133,17 @@ def judge_urls(
         "page_id long, url string, "
         "hits struct<strict_terms: array<string>, soft_terms: array<string>, soft_weight: double>",
     )
-    host = F.regexp_extract("url", _HOST_AND_PATH, 1)
-    parsed = searched.select(
-        "page_id",
-        F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
+    address = (
+        lower_host(F.regexp_extract("url", _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract("url", _HOST_AND_PATH, 2).alias("path"),
-        "hits.*",
     )
+    parsed = searched.select("page_id", *address, "hits.*")
     rejected = (F.size("strict_terms") > 0) | (
         (F.size("soft_terms") >= vocabulary.min_soft_terms)
         & (F.col("soft_weight") >= vocabulary.min_soft_weight)
     )
     verdict = F.coalesce("best.verdict", F.when(rejected, "block").otherwise("allow"))
-    return parsed.withColumn("best", _best_rule(rules)).select(
+    return with_best_rule(parsed, urls.select(*address), rules).select(
         "page_id", "host", "path", "best.rule", verdict.alias("verdict"), *_HITS.names
     )
 
@@ -141,15 +155,3 @@ def _bounded_terms(automaton: ahocorasick.Automaton, url: str) -> set[str]:
         for last, term in automaton.iter(padded, 1, len(padded) - 1)
         if not (padded[last - len(term)].isalpha() or padded[last + 1].isalpha())
     }
-
-
-def _best_rule(rules: Sequence[SiteRule]) -> Column:
-    dotted = F.concat(F.lit("."), "host")
-    choices = [
-        F.when(
-            dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: (-len(str(rule)), rule.verdict != "block"))
-    ]
-    return F.coalesce(*choices, F.lit(None).cast("struct<rule: string, verdict: string>"))

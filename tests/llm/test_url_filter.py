@@ -3,9 +3,11 @@ import re
 
 import pytest
 
-from somasift.errors import ConfigError
+from somasift.errors import ConfigError, InputError
+from somasift.llm import url_filter
 from somasift.llm.queries import SITE_RULES
-from somasift.llm.url_filter import SiteRule, Vocabulary, judge_urls
+from somasift.llm.site_rules import MOST_INLINE_RULES, VERDICTS, SiteRule
+from somasift.llm.url_filter import Vocabulary, judge_urls
 from tests.support import final_plan, frame, rows_of
 
 # All addresses here are made up for the test.
@@ -38,6 +40,11 @@ def pages(spark, urls):
     return frame(spark, "page_id long, url string, host string, hits string", rows)
 
 
+def rule_table(spark, rows):
+    table = frame(spark, "verdict string, host string, path string", rows)
+    return table.selectExpr("*", "'extra' AS site", "'extra' AS rule")
+
+
 def test_the_longest_rule_decides(spark):
     judged = judge_urls(pages(spark, RULED), SITE_RULES)
     found = rows_of(judged, "page_id", "host", "path", "rule", "verdict")
@@ -45,6 +52,70 @@ def test_the_longest_rule_decides(spark):
     assert "Exchange" not in final_plan(judged)
 
 
+def test_a_table_of_rules_decides_alike_despite_odd_rows(spark, many_partitions):
+    rows = [(rule.verdict, rule.host.upper(), rule.path) for rule in SITE_RULES[1:]] * 2
+    rows += [("allow", "com", None), (None, "example.com", "/"), ("block", None, "/")]
+    judged = judge_urls(pages(spark, [*RULED] * 2), rule_table(spark, rows))
+    found = rows_of(judged, "page_id", "host", "path", "rule", "verdict")
+    assert [row[1:] for row in found] == [*RULED.values()] * 2
+
+
+@pytest.mark.parametrize("n_rules", [MOST_INLINE_RULES, 120])
+def test_verdicts_equal_a_trial_of_every_rule(spark, many_partitions, n_rules):
+    chance = random.Random(n_rules)
+
+    def address(longest):
+        host = ".".join(chance.choices(["a", "b", "ab", ""], k=chance.randint(1, longest)))
+        return host, "/" + "".join(chance.choices("q😀/", k=chance.randrange(longest + 1)))
+
+    rules = [SiteRule(chance.choice(VERDICTS), *address(3)) for _ in range(n_rules)]
+    addresses, expected = [address(5) for _ in range(500)], []
+    for host, path in addresses:
+        fitting = [
+            (-len(str(rule)), rule.verdict == "allow", str(rule), rule.verdict)
+            for rule in rules
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        expected.append(min(fitting)[2:] if fitting else (None, "allow"))
+    judged = judge_urls(pages(spark, [f"http://{host}{path}" for host, path in addresses]), rules)
+    assert [row[1:] for row in rows_of(judged, "page_id", "rule", "verdict")] == expected
+
+
+def test_one_site_may_have_a_third_of_all_pages_and_rules(spark, many_partitions):
+    host = "if(id % 3 = 0, 'hot.example', concat('site', id, '.example'))"
+    rules = spark.range(0, 200_000, 2).selectExpr(
+        "'block' AS verdict", f"{host} AS host", "concat('/', id, '/') AS path"
+    )
+    urls = spark.range(200_000).selectExpr(
+        "id AS page_id", f"concat('http://www.', {host}, '/', id, '/index') AS url"
+    )
+    counts = judge_urls(urls, rules).selectExpr("page_id % 2 AS odd", "verdict")
+    assert rows_of(counts.groupBy("odd", "verdict").count()) == [
+        (0, "block", 100_000),
+        (1, "allow", 100_000),
+    ]
+
+
+def test_an_empty_table_of_rules_and_an_unknown_verdict(spark):
+    judged = judge_urls(pages(spark, WORDED), rule_table(spark, []))
+    assert rows_of(judged, "page_id", "verdict") == list(enumerate(WORDED.values()))
+    with pytest.raises(InputError, match="deny"):
+        judge_urls(pages(spark, []), rule_table(spark, [("deny", "org", "/")]))
+    with pytest.raises(ConfigError, match="deny"):
+        SiteRule("deny", "org")
+
+
+def test_a_vocabulary_is_read_from_a_table_whole_or_not_at_all(spark, monkeypatch):
+    rows = [("Dice", False, 0.5), ("dice", None, 1.5), ("cards", None, float("nan"))]
+    rows += [("loot", True, None), ("loot", False, 2.0), ("", True, 1.0), (None, True, 1.0)]
+    terms = frame(spark, "term string, strict boolean, weight double", rows)
+    expected = Vocabulary(("loot",), {"cards": 1.0, "dice": 1.5}, min_soft_weight=2.5)
+    assert Vocabulary.from_table(terms, min_soft_weight=2.5) == expected
+    monkeypatch.setattr(url_filter, "MOST_TERM_BYTES", 12)
+    with pytest.raises(InputError, match="too many"):
+        Vocabulary.from_table(terms)
+
+
 def test_one_strict_or_several_distinct_soft_terms_reject(spark):
     found = rows_of(judge_urls(pages(spark, WORDED)), "page_id", "verdict")
     assert found == list(enumerate(WORDED.values()))
