@@ -10,6 +10,7 @@ from somasift.llm import toxic_lexicon
 from somasift.llm.queries import read_table, toxicity_scores
 from somasift.llm.segments import ExtremeValues, maximal_segments
 from somasift.llm.toxicity import fit_toxicity
+from tests.llm.plain_toxicity import score_texts, segments_by_definition
 from tests.llm.support import ODD_TEXTS, by_id, documents, invent_words
 from tests.support import final_plan, frame, rows_of, sample_data
 
@@ -17,15 +18,6 @@ from tests.support import final_plan, frame, rows_of, sample_data
 RUDE = ["grumblewort", "snarlpox", "fizzgrub"]
 
 
-def by_definition(scores, left, right):
-    spans = [(a, b) for a in range(left, right) for b in range(a + 1, right + 1)]
-    best = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]), default=None)
-    if best and (score := sum(scores[slice(*best)])) > 0:
-        yield from by_definition(scores, left, best[0])
-        yield best[0], best[1] - 1, score
-        yield from by_definition(scores, best[1], right)
-
-
 def labels_of(spark, rows):
     return frame(spark, "doc_id long, toxic int", rows)
 
@@ -33,7 +25,7 @@ def labels_of(spark, rows):
 @given(st.lists(st.integers(-5, 5), max_size=25))
 def test_the_scan_finds_all_maximal_segments(scores):
     found = maximal_segments(np.array(scores, float))
-    expected = list(by_definition(scores, 0, len(scores)))
+    expected = list(segments_by_definition(scores, 0, len(scores)))
     assert [(one.first, one.last, one.score) for one in found] == expected
 
 
@@ -83,6 +75,27 @@ def test_odd_rows_and_the_plain_words_of_copies_are_clean(spark, model):
     assert rows_of(kept, "doc_id", "text") == rows_of(documents(spark, clean), "doc_id", "text")
 
 
+def test_scores_and_passages_equal_those_of_the_plain_model(spark, many_partitions):
+    chance, labelled = random.Random(14), []
+    insults = [*RUDE, *(f"Snarl{ending}!" for ending in range(40))]
+    for n in range(-100, 400):
+        words, toxic = invent_words(chance, chance.randint(5, 60), vocabulary=200), n % 7 == 0
+        for _ in range(chance.randrange(6) if toxic else chance.random() < 0.05):
+            words[chance.randrange(len(words))] = chance.choice(insults)
+        labelled.append((n, " ".join(words), int(toxic)))
+    labelled += [(1000 + n, text, toxic) for n, text, toxic in labelled[:50]]
+    labelled += [(2000 + n, text, n % 2) for n, text in enumerate(ODD_TEXTS)]
+    rows = [row[:2] for row in labelled] + [(3000, "é fizzgrubs " + "w1 " * 90 + RUDE[1])]
+
+    docs, labels = documents(spark, rows), labels_of(spark, [row[::2] for row in labelled])
+    found = by_id(fit_toxicity(docs, labels).score(docs), "score", "passages")
+    expected = score_texts(labelled, [text for _, text in rows])
+    assert len(found) == len(rows) and sum(len(passages) for _, passages in expected) > 50
+    for (doc_id, _), (score, passages) in zip(rows, expected):
+        assert found[doc_id][0] == pytest.approx(score)
+        assert list(map(tuple, found[doc_id][1])) == list(map(pytest.approx, passages))
+
+
 def test_every_telling_term_is_listed_or_the_fit_fails(spark, monkeypatch):
     counts = (f"{count}_{fold}" for count in ("0L AS clean", "9L AS toxic") for fold in range(4))
     telling = spark.range(1 << 50, (1 << 50) + 150_000).selectExpr("id AS term", *counts)
