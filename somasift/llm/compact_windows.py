@@ -7,8 +7,10 @@ matter. They are the top of the tree, about two nodes per passage length.
 """
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from somasift.llm.arrays import chain, mix, offsets_of, owners_of, ranges, run_offsets
+from somasift.llm.arrays import GOLDEN, chain, mix, offsets_of, owners_of, ranges, run_offsets
 
 _PLACE_BITS = 32
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
@@ -69,23 +71,30 @@ def unanimous_runs(
 
 
 def similar_stretches(
-    ours: np.ndarray, theirs: np.ndarray, span: int, needed: int, shortest: int | None = None
-) -> list[tuple[int, int, int]]:
+    ours: np.ndarray,
+    theirs: np.ndarray,
+    span: int,
+    needed: int,
+    shortest: int | None = None,
+    lists: np.ndarray | None = None,
+) -> np.ndarray:
     """Verify two aligned lists of shingles: (start, end, common shingles) of what is similar.
 
     A passage of `span` shingles is similar if `needed` of them pair up with equal shingles in the
     passage opposite. Similar passages that overlap are merged, and trimmed to their paired ends.
     What is then shorter than `shortest`, by default `span`, does not count. Nor does a pair that
-    reaches outside.
+    reaches outside. If many lists are laid end to end, `lists` has each place's list number.
     """
+    lists = np.zeros(len(ours), np.int64) if lists is None else lists
     same = ours == theirs
-    if same.all():
-        return [(0, len(ours), len(ours))] if len(ours) >= span else []
     partner = np.where(same, np.arange(len(ours)), -1)
     loose = np.flatnonzero(~same)
-    _, here, there = np.intersect1d(ours[loose], theirs[loose], return_indices=True)
-    nearby = np.abs(loose[here] - loose[there]) < span
-    partner[loose[here[nearby]]] = loose[there[nearby]]
+    salt = lists[loose] * GOLDEN
+    opposite = pc.index_in(ours[loose] + salt, pa.array(theirs[loose] + salt))
+    there, first = np.unique(opposite.drop_null(), return_index=True)
+    here, there = loose[np.flatnonzero(opposite.is_valid())[first]], loose[there]
+    nearby = np.abs(here - there) < span
+    partner[here[nearby]] = there[nearby]
 
     paired = np.flatnonzero(partner >= 0)
     enters = np.maximum(np.maximum(paired, partner[paired]) - span + 1, 0)
@@ -93,16 +102,17 @@ def similar_stretches(
     size = len(ours) + 1
     change = np.bincount(enters, minlength=size) - np.bincount(leaves, minlength=size)
     similar = np.flatnonzero(change.cumsum()[: max(len(ours) - span + 1, 0)] >= needed)
+    similar = similar[lists[similar] == lists[similar + span - 1]]
     if not len(similar):
-        return []
-    apart = np.diff(similar) > span
+        return np.empty((0, 3), np.int64)
+    apart = (np.diff(similar) > span) | (np.diff(lists[similar]) != 0)
     first = paired.searchsorted(similar[np.append(True, apart)])
     after = paired.searchsorted(similar[np.append(apart, True)] + span)
-    return [
-        (start, end, np.count_nonzero((partner[start:end] >= start) & (partner[start:end] < end)))
-        for start, end in zip(paired[first], paired[after - 1] + 1)
-        if end - start >= (shortest or span)
-    ]
+    start, end, offsets = paired[first], paired[after - 1] + 1, offsets_of(after - first)
+    reached, stretches = partner[paired[ranges(first, after - first)]], owners_of(offsets)
+    inside = (start[stretches] <= reached) & (reached < end[stretches])
+    n_common = np.diff(offsets_of(inside)[offsets])
+    return np.stack([start, end, n_common], axis=1)[end - start >= (shortest or span)]
 
 
 def dense_stretches(places: np.ndarray, span: int, needed: int) -> tuple[np.ndarray, np.ndarray]:

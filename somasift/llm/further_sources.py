@@ -11,7 +11,6 @@ of them loses a word:
 Windows and holders travel as places and digests. Their words are fetched last, and shuffled once.
 """
 
-import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 
 from somasift.llm.arrays import (
     binary_column,
-    flat_bytes,
     flat_lists,
     list_column,
     offsets_of,
@@ -34,9 +32,10 @@ from somasift.llm.compact_windows import dense_stretches
 from somasift.llm.corpus import may_be_listed
 from somasift.llm.exchange import Exchange, Records, buffered, by_bucket
 from somasift.llm.hidden_repeats import WORD_CODE, unsettled_starts
+from somasift.llm.holder_cells import settle_windows
 from somasift.llm.key_filter import KeyFilter
-from somasift.llm.passage_rules import PASSAGE, PassageRules, text_windows, verified_passages
-from somasift.llm.tasks import Batches, map_batches, map_texts, sorted_groups, store, text_blocks
+from somasift.llm.passage_rules import PASSAGE, CodedTexts, PassageRules, text_windows, word_codes
+from somasift.llm.tasks import Batches, map_batches, map_texts, store, text_blocks
 from somasift.llm.words import shingle_hashes
 from somasift.operators.joins import join_lookup
 from somasift.sources.scratch import scratch_folder, stage_scratch
@@ -48,12 +47,10 @@ CELL_HOLDERS = 1 << 10
 _SHINGLE = {"key": 4, "doc_id": 8, "place": 4, "is_familiar": 1}
 _PLACE = {"doc_id": 8, "place": 4}
 _HOLDER = "signature long, doc_id long, start long, node long, n_words long"
-_FOUND = ", ".join([*(f"{name} long" for name in PASSAGE), "words array<long>"])
+_FOUND = ", ".join([*(f"{name} long" for name in PASSAGE), "word long"])
 _TEXT_STEP = 1 << 33
 # Words are fetched from pages of a text, so that a long text is not copied for each of its windows.
 _PAGE_WORDS = 1 << 11
-# So few holders are quicker to verify than to narrow down.
-_FEW_HOLDERS = 4
 
 
 def further_repeats(
@@ -69,7 +66,7 @@ def further_repeats(
         familiar = _familiar_stretches(texts, rules, n_buckets)
         open_words = store(unsettled_starts(familiar, settled, 1))
         if open_words.isEmpty():
-            return coded.sparkSession.createDataFrame([], _FOUND).drop("words")
+            return coded.sparkSession.createDataFrame([], _FOUND).drop("word")
         windows = store(_open_windows(texts, open_words, rules))
         holders = store(_holders(texts, KeyFilter.of(windows, "signature"), rules))
         members = store(_in_cells(windows, holders, cell_holders))
@@ -103,7 +100,7 @@ def _with_words(members: DataFrame, texts: DataFrame, rules: PassageRules) -> Da
     overlap = 5 * rules.min_words
 
     def paginate(block: pa.RecordBatch) -> dict:
-        codes, offsets = _word_codes(block["text"])
+        codes, offsets = word_codes(block["text"])
         lowest = -(np.diff(offsets) > _PAGE_WORDS + overlap).astype(np.int64)
         n_pages = -(-np.diff(offsets) // _PAGE_WORDS) - lowest
         owners, pages = owners_of(offsets_of(n_pages)), ranges(lowest, n_pages)
@@ -125,89 +122,20 @@ def _with_words(members: DataFrame, texts: DataFrame, rules: PassageRules) -> Da
 def _compare(members: DataFrame, rules: PassageRules) -> DataFrame:
     key = ("signature", "cell")
     cells = members.repartition(*key).sortWithinPartitions(*key, "doc_id", "start", "node")
-
-    def compare(batches: Batches) -> Batches:
-        for _, rows in sorted_groups(batches, *key):
-            if visitors := rows.filter(rows["open_words"].is_valid()).to_pylist():
-                cell = _Cell(rows.filter(rows["open_words"].is_null()), rules)
-                if found := [passage for window in visitors for passage in cell.settle(window)]:
-                    yield pa.record_batch(list(map(pa.array, zip(*found))), [*PASSAGE, "words"])
-
-    per_word = map_batches(cells, compare, _FOUND).withColumn("word", F.explode("words"))
+    texts = cells.withColumnRenamed("codes", "text")
+    per_word = map_batches(texts, lambda batches: settle_windows(batches, rules), _FOUND)
     best = F.expr("min(struct(source_id, start - end, start, end, source_start, n_common)) best")
     chosen = per_word.groupBy("doc_id", "word").agg(best).select("doc_id", "best.*")
     return chosen.select(*PASSAGE).distinct()
 
 
-class _Cell:
-    """Holders of one signature in the order of their ids, indexed by their shingles."""
-
-    def __init__(self, holders: pa.Table, rules: PassageRules) -> None:
-        self._rules, self._holders = rules, holders.to_pylist()
-        self._doc_ids = np.asarray(holders["doc_id"])
-        keys, owners, _ = _shingles(holders["codes"], rules)
-        order = keys.argsort()
-        self._keys, self._owners = keys[order], owners[order]
-
-    def settle(self, window: dict) -> Iterator[tuple]:
-        """Each passage that is the first to hold some open words of a window, with those words."""
-        words = np.array(window["open_words"])
-        earlier = np.arange(self._doc_ids.searchsorted(window["doc_id"]))
-        waiting = self._promising(window, words, earlier)
-        while len(waiting):
-            pair, waiting = _aligned(window, self._holders[waiting[0]]), waiting[1:]
-            for passage in verified_passages(pair, self._rules):
-                inside = (passage[1] <= words) & (words < passage[2])
-                if inside.any():
-                    yield *passage, words[inside]
-                    words = words[~inside]
-                    if not len(words):
-                        return
-                    waiting = self._promising(window, words, waiting)
-
-    def _promising(self, window: dict, words: np.ndarray, holders: np.ndarray) -> np.ndarray:
-        """The holders that have more than those commonest shingles that reach none of `words`."""
-        if len(holders) <= _FEW_HOLDERS:
-            return holders
-        rules, places = self._rules, words - window["start"]
-        ours = shingle_hashes(np.frombuffer(window["codes"], WORD_CODE), rules.shingle_words)
-        first = self._keys.searchsorted(ours)
-        counts = self._keys.searchsorted(ours, "right") - first
-        commonest = np.argsort(-counts)
-
-        def suffice(n_shingles: int) -> bool:
-            shared = np.sort(commonest[:n_shingles])
-            start, end = dense_stretches(shared, rules.span, rules.common_needed)
-            after = places.searchsorted(end + rules.shingle_words - 1)
-            return bool((places.searchsorted(start) < after).any())
-
-        rarer = commonest[bisect.bisect_left(range(1, len(ours) + 1), True, key=suffice) :]
-        rarer = rarer[np.unique(ours[rarer], return_index=True)[1]]
-        has_rarer = np.zeros(len(self._holders), bool)
-        has_rarer[self._owners[ranges(first[rarer], counts[rarer])]] = True
-        return holders[has_rarer[holders]]
-
-
-def _aligned(window: dict, holder: dict) -> dict:
-    """Both surroundings, cut at the front so that their nodes lie opposite each other."""
-    ours, theirs = max(window["node"] - holder["node"], 0), max(holder["node"] - window["node"], 0)
-    return {
-        "doc_id": window["doc_id"],
-        "start": window["start"] + ours,
-        "ours": window["codes"][ours * WORD_CODE.itemsize :],
-        "source_id": holder["doc_id"],
-        "source_start": holder["start"] + theirs,
-        "theirs": holder["codes"][theirs * WORD_CODE.itemsize :],
-    }
-
-
 def _familiar_stretches(texts: DataFrame, rules: PassageRules, n_buckets: int) -> DataFrame:
     """Intervals of words that would be verified if one source had every earlier text's shingles."""
     by_key, by_document = Exchange(_SHINGLE, n_buckets), Exchange(_PLACE, n_buckets)
 
     def occurrences(batches: Batches) -> Iterator[Records]:
         for block in text_blocks(batches):
-            keys, owners, places = _shingles(block["text"], rules)
+            keys, owners, places = CodedTexts(block["text"], rules).own_shingles()
             yield keys, np.asarray(block["doc_id"])[owners], places
 
     def deal(batches: Batches) -> Batches:
@@ -243,20 +171,6 @@ def _in_earlier_text(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return later
 
 
-def _word_codes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(column)
-    return data.view(WORD_CODE), offsets // WORD_CODE.itemsize
-
-
-def _shingles(codes: pa.Array | pa.ChunkedArray, rules: PassageRules) -> Records:
-    """The hash, text and place of every shingle in a column of coded texts."""
-    words, offsets = _word_codes(codes)
-    counts = np.maximum(np.diff(offsets) - rules.shingle_words + 1, 0)
-    starts, texts = ranges(offsets[:-1], counts), owners_of(offsets_of(counts))
-    hashes = shingle_hashes(words, rules.shingle_words)
-    return hashes[starts], texts, starts - offsets[texts]
-
-
 def _open_windows(texts: DataFrame, open_words: DataFrame, rules: PassageRules) -> DataFrame:
     """The windows that have `open_words` in their surroundings."""
 
@@ -294,7 +208,7 @@ class _Surroundings:
     """A block's windows, each with the words from `start` to `end` that verification looks at."""
 
     def __init__(self, block: pa.RecordBatch, rules: PassageRules) -> None:
-        self._codes, self._offsets = _word_codes(block["text"])
+        self._codes, self._offsets = word_codes(block["text"])
         self._doc_ids = np.asarray(block["doc_id"])
         fields = map(np.concatenate, zip(*text_windows(self._codes, self._offsets, rules)))
         self.signatures, self.texts, first, length, node = fields

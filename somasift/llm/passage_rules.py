@@ -3,17 +3,23 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from somasift.errors import ConfigError
+from somasift.llm.arrays import flat_bytes, offsets_of, owners_of, ranges, run_offsets
 from somasift.llm.compact_windows import band_windows, similar_stretches
-from somasift.llm.exchange import Records
+from somasift.llm.exchange import Records, concatenated
 from somasift.llm.hidden_repeats import WORD_CODE
 from somasift.llm.words import shingle_hashes
 
 PASSAGE = ("doc_id", "start", "end", "source_id", "source_start", "n_common")
 
+# Pairs are verified together, about this many words at a time.
+_VERIFIED_WORDS = 1 << 15
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -47,26 +53,61 @@ class PassageRules:
         return math.ceil(round(2 * self.span * self.threshold / (1 + self.threshold), 9))
 
 
-def verified_passages(row: dict, rules: PassageRules) -> Iterator[tuple[int, ...]]:
-    """The fields `PASSAGE` of what is similar in the aligned word codes `ours` and `theirs`."""
-    n_words = min(len(row["ours"]), len(row["theirs"])) // WORD_CODE.itemsize
-    ours, theirs = (np.frombuffer(row[side], WORD_CODE, n_words) for side in ("ours", "theirs"))
-    shingled = (shingle_hashes(words, rules.shingle_words) for words in (ours, theirs))
-    for start, after, n_common in similar_stretches(*shingled, rules.span, rules.common_needed, 1):
-        end = after + rules.shingle_words - 1
-        if end - start < rules.min_words:
-            agree, most = ours == theirs, rules.shingle_words
-            start -= _past_lone_edit(agree[:start][::-1][:most])
-            end += _past_lone_edit(agree[end:][:most])
-        if end - start >= rules.min_words:
-            places = row["start"] + start, row["start"] + end
-            yield row["doc_id"], *places, row["source_id"], row["source_start"] + start, n_common
-
-
-def _past_lone_edit(agree: np.ndarray) -> int:
-    """The length of one changed word and the equal ones after it, too few for a shingle."""
-    n_equal = int(np.append(agree[1:], False).argmin())
-    return n_equal and n_equal + 1
+class CodedTexts:
+    """A column of word codes, laid end to end, with the shingle that begins at each word."""
+
+    def __init__(self, column: pa.Array | pa.ChunkedArray, rules: PassageRules) -> None:
+        self.words, self.offsets = word_codes(column)
+        self.shingles = shingle_hashes(self.words, rules.shingle_words)
+        self._n_shingles = np.maximum(np.diff(self.offsets) - rules.shingle_words + 1, 0)
+
+    def own_shingles(self, chosen: np.ndarray | bool = True) -> Records:
+        """The hash, text and place of every shingle that lies within one of the chosen texts."""
+        counts = self._n_shingles * chosen
+        starts, texts = ranges(self.offsets[:-1], counts), owners_of(offsets_of(counts))
+        return self.shingles[starts], texts, starts - self.offsets[texts]
+
+
+def word_codes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(column)
+    return data.view(WORD_CODE), offsets // WORD_CODE.itemsize
+
+
+def verified_passages(
+    ours: CodedTexts, theirs: CodedTexts, pairs: Records, rules: PassageRules
+) -> Records:
+    """The pair, start, end and common shingles of every similar passage, in this order.
+
+    A pair is a place in `ours`, one in `theirs` and a number of words. Results count from there.
+    """
+    here, there, n_words = pairs
+    tail, found = rules.shingle_words - 1, [np.empty((4, 0), np.int64)]
+    for low, high in pairwise(run_offsets(offsets_of(n_words)[:-1] // _VERIFIED_WORDS)):
+        counts = np.maximum(n_words[low:high] - tail, 0)
+        offsets = offsets_of(counts)
+        lists = owners_of(offsets)
+        own = ours.shingles[ranges(here[low:high], counts)]
+        opposite = theirs.shingles[ranges(there[low:high], counts)]
+        stretches = similar_stretches(own, opposite, rules.span, rules.common_needed, 1, lists)
+        first, after, n_common = stretches.T
+        before = offsets[lists[first]]
+        found.append((low + lists[first], first - before, after - before + tail, n_common))
+    pair, start, end, n_common = concatenated(*found)
+
+    def past_lone_edit(edit: np.ndarray, step: int) -> np.ndarray:
+        """The length of one changed word and the equal ones after it, too few for a shingle."""
+        lengths, going = np.zeros_like(edit), np.flatnonzero(end - start < rules.min_words)
+        for n_equal in range(1, rules.shingle_words):
+            places = edit[going] + step * n_equal
+            within = (0 <= places) & (places < n_words[pair[going]])
+            going, places = going[within], places[within]
+            own_words = ours.words[here[pair[going]] + places]
+            going = going[own_words == theirs.words[there[pair[going]] + places]]
+            lengths[going] = n_equal + 1
+        return lengths
+
+    start, end = start - past_lone_edit(start - 1, -1), end + past_lone_edit(end, 1)
+    return [field[end - start >= rules.min_words] for field in (pair, start, end, n_common)]
 
 
 def text_windows(words: np.ndarray, offsets: np.ndarray, rules: PassageRules) -> Iterator[Records]:

@@ -34,7 +34,13 @@ from somasift.llm.exchange import (
 )
 from somasift.llm.further_sources import CELL_HOLDERS, further_repeats
 from somasift.llm.hidden_repeats import WORD_CODE, hidden_repeats
-from somasift.llm.passage_rules import PASSAGE, PassageRules, text_windows, verified_passages
+from somasift.llm.passage_rules import (
+    PASSAGE,
+    CodedTexts,
+    PassageRules,
+    text_windows,
+    verified_passages,
+)
 from somasift.llm.tasks import Batches, map_batches, map_texts, store, text_blocks
 from somasift.llm.words import split_on_space
 from somasift.operators.joins import join_lookup
@@ -54,7 +60,7 @@ def find_repeated_passages(
     count words from 0, and `end` is the first word outside. Passages with different sources can
     overlap. Words stand between ASCII white space, with A to Z in lower case. Repeats within one
     text are not reported. Null, empty and short texts have no passage, and `Corpus` says what null
-    and repeated ids mean.
+    and repeated ids mean. Very long texts are searched whole.
 
     The threshold applies to each `min_words` words. Those that overlap or touch are reported as one
     passage, whose `similarity` as a whole can be lower.
@@ -132,16 +138,21 @@ def _search(corpus: Corpus, rules: PassageRules, hot_count: int) -> DataFrame:
         joined = join_lookup(rows, coded.toDF(owner, "codes"), [owner], "inner", scout=candidates)
         return joined.withColumn(name, part).drop("codes")
 
-    def verify(batches: Batches) -> Batches:
-        for batch in batches:
-            found = [one for row in batch.to_pylist() for one in verified_passages(row, rules)]
-            yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, 6).T), list(PASSAGE))
+    def verify(block: pa.RecordBatch) -> dict:
+        ours, theirs = CodedTexts(block["text"], rules), CodedTexts(block["theirs"], rules)
+        n_words = np.minimum(np.diff(ours.offsets), np.diff(theirs.offsets))
+        pairs = ours.offsets[:-1], theirs.offsets[:-1], n_words
+        rows, start, end, n_common = verified_passages(ours, theirs, pairs, rules)
+        origins = numbers(block, "doc_id", "start", "source_id", "source_start")
+        doc_ids, here, source_ids, there = (field[rows] for field in origins)
+        fields = doc_ids, here + start, here + end, source_ids, there + start, n_common
+        return dict(zip(PASSAGE, fields))
 
     sourced = fetch(candidates, "source_id", "source_start", "theirs")
-    both = fetch(sourced, "doc_id", "start", "ours")
+    both = fetch(sourced, "doc_id", "start", "text")
     n_shingles = f"(end - start - {rules.shingle_words - 1})"
     scored = (*PASSAGE[:-1], f"n_common / (2 * {n_shingles} - n_common) AS similarity")
-    verified = store(map_batches(both, verify, _longs(PASSAGE))).selectExpr(*scored)
+    verified = store(map_texts(both, verify, _longs(PASSAGE))).selectExpr(*scored)
     lasting = scratch_folder(coded.sparkSession)
     with stage_scratch():
         hidden = store(hidden_repeats(suspects, verified, coded, rules.min_words), lasting)
