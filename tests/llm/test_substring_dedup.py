@@ -12,7 +12,16 @@ from somasift.llm.compact_windows import (
     unanimous_runs,
 )
 from somasift.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
-from tests.llm.support import ODD_TEXTS, by_id, documents, invent_words, with_odd_ids, words_of
+from tests.llm.plain_passages import similar_words
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    edited,
+    invent_words,
+    with_odd_ids,
+    words_of,
+)
 from tests.support import rows_of
 
 
@@ -133,6 +142,26 @@ def test_edited_passages_are_found(spark):
         assert len(ours & theirs) >= 0.75 * len(ours | theirs)
 
 
+def test_recall_and_precision_against_a_search_of_all_passages(spark):
+    chance, spelled = random.Random(13), [words_of(text) for text in ODD_TEXTS * 2]
+    for _ in range(100):
+        passage = invent_words(chance, chance.randint(45, 200))
+        for n_edits in (0, 1, 2, 4):
+            before, after = (invent_words(chance, chance.randrange(40)) for _ in range(2))
+            spelled.append(before + edited(chance, passage, n_edits) + after)
+    words = dict(enumerate(chance.sample(spelled, len(spelled))))
+
+    docs = documents(spark, with_odd_ids({n: " ".join(own) for n, own in words.items()}))
+    passages = rows_of(find_repeated_passages(docs))
+    found = covered_words(passages)
+    wanted, allowed = (similar_words(words, same_ends) for same_ends in (True, False))
+    assert len(found & wanted) >= 0.99 * len(wanted)
+    for doc_id, start, end, *_ in passages:
+        # A passage of under 50 words may have grown by up to five at each end, over a lone edit.
+        grown = 5 * (end - start < 60)
+        assert covered_words([(doc_id, start + grown, end - grown)]) <= allowed
+
+
 def test_an_edit_near_either_end_hides_no_copy(spark):
     chance, rows = random.Random(12), []
     for n, place in enumerate([1, 2, 3, 4, 45, 46, 47, 48] * 3):
@@ -149,10 +178,10 @@ def test_earlier_excerpts_hide_no_edited_copy(spark, many_partitions, options):
     chance, excerpts, whole = random.Random(11), [], []
     for _ in range(20):
         passage = invent_words(chance, 56)
-        edited = passage[:28] + ["changed"] + passage[29:]
+        changed = passage[:28] + ["changed"] + passage[29:]
         for start in range(9):
             excerpts += [invent_words(chance, 20) + passage[start:][:48] + invent_words(chance, 20)]
-        whole += [passage, edited]
+        whole += [passage, changed]
     rows = [(doc_id, " ".join(own)) for doc_id, own in enumerate(excerpts + whole, -len(excerpts))]
 
     passages = rows_of(find_repeated_passages(documents(spark, rows), **options))
