@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somasift.errors import ConfigError
+from somasift.llm.key_filter import sift
 from somasift.llm.tasks import store
 from somasift.operators.joins import join_lookup
 
@@ -34,7 +35,10 @@ def mark_exact_copies(
 
     Of equal texts, the one with the smallest or largest id stays. A null text equals an empty one.
     Repeated rows all count in `group_size` and get the same answer. A row without an id is `kept`
-    only if no row of its group has one.
+    only if no row of its group has one. Very long texts are hashed and compared whole.
+
+    Hashes are counted first. A Bloom filter of those that repeat then keeps the other texts out of
+    the shuffle that compares bytes.
     """
     if keep not in _CHOOSERS:
         raise ConfigError(f"keep must be one of {', '.join(_CHOOSERS)}")
@@ -42,29 +46,25 @@ def mark_exact_copies(
     texts = texts.withColumn("hash", digest(F.col("content")))
     sha256 = F.sha2("content", 256).alias("text_sha256")
 
-    def groups(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("hash", "content").agg(
+    def groups(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(
             _CHOOSERS[keep]("doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
 
-    per_hash = groups(texts).groupBy("hash")
-    repeated = store(
-        per_hash.agg(
-            F.min("keep_id").alias("keep_id"),
-            F.sum("group_size").alias("group_size"),
-            (F.count("*") > 1).alias("collides"),
-        ).where("group_size > 1")
-    )
     hashes = store(texts.select("doc_id", "hash", sha256))
-    by_hash = join_lookup(hashes, repeated, ["hash"], scout=hashes)
-    marked = _verdicts(by_hash.where("collides IS NOT TRUE"))
+    repeated = store(groups(hashes, "hash").where("group_size > 1"))
+    suspects = sift(texts, repeated, "xxhash64(hash)")
+    variants = suspects.select("hash", "content").distinct().groupBy("hash").count()
+    collisions = store(variants.where("count > 1").select("hash"))
 
-    collisions = repeated.where("collides").select("hash")
+    by_hash = join_lookup(hashes, repeated, ["hash"], scout=hashes)
     if collisions.isEmpty():
-        return marked
-    unclear = store(join_lookup(texts, collisions, ["hash"], "left_semi", scout=hashes))
-    by_bytes = join_lookup(unclear, groups(unclear), ["hash", "content"], scout=unclear)
-    return marked.union(_verdicts(by_bytes.select("*", sha256)))
+        return _verdicts(by_hash)
+    clear = join_lookup(by_hash, collisions, ["hash"], "left_anti", scout=hashes)
+    unclear = store(join_lookup(suspects, collisions, ["hash"], "left_semi", scout=hashes))
+    exact = ["hash", "content"]
+    by_bytes = join_lookup(unclear, groups(unclear, *exact), exact, scout=unclear)
+    return _verdicts(clear).union(_verdicts(by_bytes.select("*", sha256)))
 
 
 def drop_exact_copies(docs: DataFrame, digest: Digest = content_hash) -> DataFrame:

@@ -16,6 +16,8 @@ from somasift.llm.tasks import freeing_shuffles
 FEWEST_CELLS = 1 << 16
 MOST_CELLS = 1 << 23
 KEYS_PER_CELL = 4
+# As a row of a broadcast table, a cell takes about eight times the room.
+MOST_JOINED_CELLS = MOST_CELLS // 8
 
 _BIT_SHIFTS = (0, 6, 12)
 
@@ -31,9 +33,7 @@ class KeyFilter:
     def of(cls, stored: DataFrame, column: str) -> KeyFilter:
         n_keys = stored.count()
         n_cells = int(np.clip(n_keys // KEYS_PER_CELL, FEWEST_CELLS, MOST_CELLS))
-        cell = f"shiftrightunsigned(shiftrightunsigned({column}, 32) * {n_cells}, 32) AS cell"
-        bits = " | ".join(f"(1L << int(({column} >> {shift}) & 63))" for shift in _BIT_SHIFTS)
-        filled = stored.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({bits}) AS bits"))
+        filled = _filled_cells(stored, column, n_cells)
         with freeing_shuffles(stored.sparkSession):
             places, values = numbers(filled.toArrow(), "cell", "bits")
         cells = np.zeros(n_cells, np.int64)
@@ -46,3 +46,27 @@ class KeyFilter:
         for shift in _BIT_SHIFTS:
             found &= cells >> (keys >> shift & 63)
         return found.astype(bool)
+
+
+def sift(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key`, a 64-bit hash in SQL, occurs in a stored table, and a few others.
+
+    This is the same filter without Python: its cells are joined as a table of bounded size.
+    """
+    n_cells = int(np.clip(stored.count() // KEYS_PER_CELL, FEWEST_CELLS, MOST_JOINED_CELLS))
+    cells = _filled_cells(stored, key, n_cells).toDF("_cell", "_bits")
+    passes = F.expr(f"{_cell_of(key, n_cells)} = _cell AND ({_bits_of(key)}) & ~_bits = 0")
+    return rows.join(F.broadcast(cells), passes, "left_semi")
+
+
+def _filled_cells(stored: DataFrame, key: str, n_cells: int) -> DataFrame:
+    per_cell = stored.groupBy(F.expr(f"{_cell_of(key, n_cells)} AS cell"))
+    return per_cell.agg(F.expr(f"bit_or({_bits_of(key)}) AS bits"))
+
+
+def _cell_of(key: str, n_cells: int) -> str:
+    return f"shiftrightunsigned(shiftrightunsigned({key}, 32) * {n_cells}, 32)"
+
+
+def _bits_of(key: str) -> str:
+    return " | ".join(f"(1L << int(({key} >> {shift}) & 63))" for shift in _BIT_SHIFTS)
