@@ -2,8 +2,10 @@
 
 import io
 import itertools
+import threading
 import uuid
 import zipfile
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
@@ -26,6 +28,9 @@ Batches = Iterable[pa.RecordBatch]
 BLOCK_BYTES = 1 << 19
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The open `freeing_shuffles` blocks of each session in which they switched the setting on.
+_freeing: Counter[SparkSession] = Counter()
+_freeing_lock = threading.Lock()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -80,15 +85,24 @@ def store(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files at once, and not at some garbage collection."""
-    if spark.conf.get(_FREE_SHUFFLES) == "true":
-        yield
-        return
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    """Have Spark drop each action's shuffle files at once, and not at some garbage collection.
+
+    The setting belongs to the session, so it stays on until the last thread has left its block.
+    """
+    with _freeing_lock:
+        is_ours = spark in _freeing or spark.conf.get(_FREE_SHUFFLES) != "true"
+        if is_ours:
+            spark.conf.set(_FREE_SHUFFLES, "true")
+            _freeing[spark] += 1
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, "false")
+        if is_ours:
+            with _freeing_lock:
+                _freeing[spark] -= 1
+                if not _freeing[spark]:
+                    del _freeing[spark]
+                    spark.conf.set(_FREE_SHUFFLES, "false")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
