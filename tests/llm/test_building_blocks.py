@@ -1,7 +1,9 @@
 import random
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -9,10 +11,11 @@ from somasift.llm.arrays import mix
 from somasift.llm.components import connected_components
 from somasift.llm.corpus import Corpus
 from somasift.llm.exchange import Exchange, hot_keys
-from somasift.llm.key_filter import KeyFilter
+from somasift.llm.key_filter import KeyFilter, sift
+from somasift.llm.tasks import freeing_shuffles
 from somasift.llm.words import split_on_punctuation, split_on_space
 from tests.llm.support import documents, words_of
-from tests.support import frame, rows_of
+from tests.support import final_plan, frame, rows_of
 
 
 @given(st.lists(st.none() | st.text("abA \t\n\x0b\x1cé\u00a0\0", max_size=70), max_size=6))
@@ -68,3 +71,22 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(-5, 40)), (77, 77)]
     roots = dict(rows_of(connected_components(frame(spark, "a long, b long", links * 2))))
     assert roots == dict.fromkeys(range(101, 124), 100) | dict.fromkeys([*range(-4, 40), 50], -5)
+
+
+def test_sifting_keeps_all_listed_rows_and_few_others_without_python(spark, many_partitions):
+    passed = sift(spark.range(300_000), spark.range(0, 300_000, 3), "xxhash64(id)")
+    n_listed, n_others = passed.selectExpr("count_if(id % 3 = 0)", "count_if(id % 3 > 0)").first()
+    assert n_listed == 100_000 and n_others < 1000
+    plan = final_plan(passed)
+    assert "BroadcastHashJoin" in plan and "Python" not in plan and "Arrow" not in plan
+
+
+@pytest.mark.parametrize("before", ["true", "false"])
+def test_shuffles_are_freed_until_the_last_of_overlapping_blocks_ends(spark, settings, before):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    settings({setting: before})
+    with ExitStack() as later:
+        with freeing_shuffles(spark):
+            later.enter_context(freeing_shuffles(spark))
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == before
