@@ -36,7 +36,6 @@ from somasift.llm.holder_cells import settle_windows
 from somasift.llm.key_filter import KeyFilter
 from somasift.llm.passage_rules import PASSAGE, CodedTexts, PassageRules, text_windows, word_codes
 from somasift.llm.tasks import Batches, map_batches, map_texts, store, text_blocks
-from somasift.llm.words import shingle_hashes
 from somasift.operators.joins import join_lookup
 from somasift.sources.scratch import scratch_folder, stage_scratch
 
