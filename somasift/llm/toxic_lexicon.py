@@ -5,27 +5,25 @@ cannot make the ordinary words of one toxic text look toxic. Word stems are coun
 reaches forms of a word that the labelled texts lack.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somasift.errors import InputError
-from somasift.llm.arrays import chain, numbers, owners_of, run_offsets
+from somasift.llm.arrays import chain, list_column, numbers, owners_of, run_offsets
 from somasift.llm.exchange import Exchange, Records, buffered, by_bucket
+from somasift.llm.lexicon_lookup import STEM_MASK, Lexicon, LexiconTable, terms_of
 from somasift.llm.tasks import Batches, map_batches, store, text_blocks
-from somasift.llm.words import Words, shingle_hashes, split_on_punctuation
+from somasift.llm.words import shingle_hashes, split_on_punctuation
+from somasift.sources.scratch import scratch_folder, stage_scratch
 
 N_FOLDS = 4
-STEM_BYTES = 5
+# View `k` of a lexicon is learned without fold `k`, and this last one from all folds.
+ALL_FOLDS = N_FOLDS
 NEIGHBOURS = 2
-# The lexicon is broadcast. One with more terms than this is refused, never shortened.
-MOST_TERMS = 2_000_000
+# A term takes 48 bytes. A lexicon with more terms than this is joined with the texts instead.
+MOST_BROADCAST_TERMS = 1_000_000
 
 # Imagined occurrences of every term, shared between the classes in proportion to their size.
 PRIOR_COUNT = 2.0
@@ -34,71 +32,63 @@ MIN_LOG_ODDS = 2.0
 MIN_EVIDENCE = 10.0
 
 _COUNTS = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(N_FOLDS)]
-_STEM_MASK = (1 << 40) - 1
-
-
-def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's own key and that of its stem."""
-    return words.hashes(), words.hashes(STEM_BYTES) & _STEM_MASK
-
-
-@dataclass(frozen=True)
-class Lexicon:
-    """The last of the `log_odds`, which is negative, is that of all terms not listed."""
+_VIEWS = range(N_FOLDS + 1)
 
-    terms: pd.Index
-    log_odds: np.ndarray
 
-    def scores(self, words: Words) -> np.ndarray:
-        by_word, by_stem = (self.log_odds[self.terms.get_indexer(keys)] for keys in terms_of(words))
-        return np.where(by_word > 0, by_word, by_stem)
-
-
-@dataclass(frozen=True)
-class TermCounts:
-    """`counts[term, label, fold]` of all terms ever listed, and `totals[label, fold]` of words."""
-
-    terms: np.ndarray
-    counts: np.ndarray
-    totals: np.ndarray
-
-    @classmethod
-    def of(cls, labelled: DataFrame, n_buckets: int) -> TermCounts:
-        """Count in rows of `text`, `toxic` and `fold`."""
+def learn_lexicon(
+    labelled: DataFrame, n_buckets: int, most_broadcast_terms: int = MOST_BROADCAST_TERMS
+) -> Lexicon | LexiconTable:
+    """Every term that passes the tests in some view, from rows of `text`, `toxic` and `fold`."""
+    lasting = scratch_folder(labelled.sparkSession)
+    with stage_scratch():
         counted = store(_count_terms(labelled, n_buckets))
         # Every word is counted under two terms.
         totals = np.array([n or 0 for n in counted.groupBy().sum(*_COUNTS).first()]) / 2
         totals = totals.reshape(2, N_FOLDS)
-
-        def select(batches: Batches) -> Batches:
-            for batch in batches:
-                counts = _stacked(batch)
-                views = (_without(fold, counts, totals) for fold in (None, *range(N_FOLDS)))
-                yield batch.filter(np.any([_listing(*view)[1] for view in views], axis=0))
-
-        in_toxic_texts = counted.where(" + ".join(_COUNTS[N_FOLDS:]) + " > 0")
-        listed = store(map_batches(in_toxic_texts, select, counted.schema.toDDL()))
-        if (n_terms := listed.count()) > MOST_TERMS:
-            raise InputError(f"{n_terms} terms are too many to send; learn from fewer texts")
-        terms = listed.toArrow().sort_by("term")
-        return cls(np.asarray(terms["term"]), _stacked(terms), totals)
-
-    def lexicon(self, without_fold: int | None = None) -> Lexicon:
-        counts, totals = _without(without_fold, self.counts, self.totals)
-        log_odds, listed = _listing(counts, totals)
-        is_stem = self.terms & _STEM_MASK == self.terms
-        covered = np.maximum(*(counts[listed & kind].sum(axis=0) for kind in (is_stem, ~is_stem)))
-        clean, toxic = np.log((totals - covered + 1) / (totals + 1))
-        background = min(toxic - clean, -1e-6)
-        return Lexicon(pd.Index(self.terms[listed]), np.append(log_odds[listed], background))
+        listed = store(_listed_terms(counted, totals), lasting)
+    table = LexiconTable(listed.select("term", "log_odds"), _backgrounds(listed, totals))
+    return table.collect() if listed.count() <= most_broadcast_terms else table
+
+
+def _listed_terms(counted: DataFrame, totals: np.ndarray) -> DataFrame:
+    """The rows of the terms that any view lists, with their `log_odds` in each, or else 0."""
+
+    def select(batches: Batches) -> Batches:
+        for batch in batches:
+            counts = _stacked(batch)
+            listings = (_listing(*_seen_by(view, counts, totals)) for view in _VIEWS)
+            log_odds = np.stack([np.where(passes, odds, 0) for odds, passes in listings], axis=1)
+            offsets = np.arange(len(batch) + 1) * len(_VIEWS)
+            entries = batch.append_column("log_odds", list_column(log_odds.ravel(), offsets))
+            yield entries.filter(log_odds.any(axis=1))
+
+    in_toxic_texts = counted.where(" + ".join(_COUNTS[N_FOLDS:]) + " > 0")
+    return map_batches(in_toxic_texts, select, f"{counted.schema.toDDL()}, log_odds array<double>")
+
+
+def _backgrounds(listed: DataFrame, totals: np.ndarray) -> np.ndarray:
+    """Each view's log-odds of a word that it does not list. They are always negative."""
+    per_view = listed.selectExpr(
+        f"term & {STEM_MASK} = term AS is_stem", "posexplode(log_odds) AS (view, odds)", *_COUNTS
+    )
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    per_kind = per_view.where("odds > 0").groupBy("view", "is_stem").agg(*sums).toArrow()
+    backgrounds = []
+    for view in _VIEWS:
+        own = _stacked(per_kind)[np.asarray(per_kind["view"]) == view]
+        covered, seen = _seen_by(view, own, totals)
+        clean, toxic = np.log((seen - covered.max(axis=0, initial=0) + 1) / (seen + 1))
+        backgrounds.append(min(toxic - clean, -1e-6))
+    return np.array(backgrounds)
 
 
 def _stacked(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The counts by row, label and fold."""
     return np.stack(numbers(rows, *_COUNTS), axis=1).reshape(-1, 2, N_FOLDS)
 
 
-def _without(fold: int | None, *by_fold: np.ndarray) -> list[np.ndarray]:
-    return [counts[..., np.arange(N_FOLDS) != fold].sum(axis=-1) for counts in by_fold]
+def _seen_by(view: int, *by_fold: np.ndarray) -> list[np.ndarray]:
+    return [counts[..., np.arange(N_FOLDS) != view].sum(axis=-1) for counts in by_fold]
 
 
 def _listing(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

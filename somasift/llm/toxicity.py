@@ -5,7 +5,8 @@ segments. An extreme-value law fitted on clean texts turns each into a p-value t
 length of its text. The evidence of the significant segments is summed, and a logistic curve turns
 that sum into a probability. Both are fitted on texts scored by a lexicon that has not seen them.
 
-Scoring is a map over the rows. The model holds every term that passes the tests, and is broadcast.
+The model holds every term that passes the tests. If they are few enough to broadcast, scoring is a
+map over the rows. Otherwise each text is first joined with its own terms (see `lexicon_lookup`).
 """
 
 import math
@@ -22,17 +23,17 @@ from pyspark.sql import functions as F
 from somasift.llm.arrays import numbers
 from somasift.llm.corpus import id_and_text, valid_text
 from somasift.llm.exchange import BUCKET_TEXT_BYTES
+from somasift.llm.lexicon_lookup import Lexicon, LexiconTable
 from somasift.llm.segments import ExtremeValues, Segment, maximal_segments
 from somasift.llm.tasks import (
     Batches,
     map_batches,
     map_texts,
-    ship_package,
     shuffle_partitions,
     store,
     text_blocks,
 )
-from somasift.llm.toxic_lexicon import N_FOLDS, Lexicon, TermCounts
+from somasift.llm.toxic_lexicon import ALL_FOLDS, MOST_BROADCAST_TERMS, N_FOLDS, learn_lexicon
 from somasift.llm.words import Words, split_on_punctuation
 
 SIGNIFICANCE = 0.05
@@ -44,45 +45,18 @@ _NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    lexicon: Lexicon
+class Calibration:
+    """What turns segments into p-values, and their evidence into a probability."""
+
     chance: ExtremeValues
     intercept: float
     slope: float
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: `doc_id`, `score`, `predicted` and the significant `passages`.
-
-        `predicted` is 1 from a score of one half on. A passage has the characters from `start` up
-        to `end`, counted from 0, its `log_odds` and its `p_value`. Null and empty texts have no
-        passage and the lowest score. Null and repeated ids are passed on.
-        """
-        model = docs.sparkSession.sparkContext.broadcast(self)
-        scored = map_texts(
-            id_and_text(docs),
-            lambda block: {"doc_id": block["doc_id"], **model.value.judge(block["text"])},
-            "doc_id long, score double, "
-            "passages array<struct<start: long, end: long, log_odds: double, p_value: double>>",
-        )
-        return scored.selectExpr("doc_id", "score", "int(score >= 0.5D) AS predicted", "passages")
-
-    def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The rows that score below `threshold`, with all their columns. Nothing is shuffled."""
-        ship_package(docs.sparkSession.sparkContext)
-        model = docs.sparkSession.sparkContext.broadcast(self)
-
-        @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            blocks = text_blocks([pa.record_batch({"text": texts})])
-            return pa.array(np.concatenate([model.value.judge(b["text"])["score"] for b in blocks]))
-
-        return docs.where(toxicity(valid_text()) < threshold)
-
-    def judge(self, texts: pa.Array) -> dict:
+    def judge(self, texts: pa.Array, lexicon: Lexicon) -> dict:
         """The `score` and `passages` of some texts."""
         words = split_on_punctuation(texts)
         evidence, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-        for text, n_tokens, segments in _segments(words, self.lexicon):
+        for text, n_tokens, segments in _segments(words, lexicon, ALL_FOLDS):
             surprises = self.chance.surprises([segment.score for segment in segments], n_tokens)
             evidence[text] = _evidence(surprises)
             spans = np.array([(words.starts[one.first], words.ends[one.last]) for one in segments])
@@ -99,13 +73,60 @@ class ToxicityModel:
         }
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_per_class: int = 25_000) -> ToxicityModel:
+@dataclass(frozen=True)
+class ToxicityModel:
+    lexicon: Lexicon | LexiconTable
+    calibration: Calibration
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """One row per input row: `doc_id`, `score`, `predicted` and the significant `passages`.
+
+        `predicted` is 1 from a score of one half on. A passage has the characters from `start` up
+        to `end`, counted from 0, its `log_odds` and its `p_value`. Null and empty texts have no
+        passage and the lowest score. Very long texts are scanned whole. Null and repeated ids are
+        passed on.
+        """
+        texts, lexicon_of = self.lexicon.bring_to(id_and_text(docs))
+        judge = self.calibration.judge
+
+        def score_block(block: pa.RecordBatch) -> dict:
+            return {"doc_id": block["doc_id"], **judge(block["text"], lexicon_of(block["entries"]))}
+
+        scored = map_texts(
+            texts,
+            score_block,
+            "doc_id long, score double, "
+            "passages array<struct<start: long, end: long, log_odds: double, p_value: double>>",
+        )
+        return scored.selectExpr("doc_id", "score", "int(score >= 0.5D) AS predicted", "passages")
+
+    def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+        """The rows that score below `threshold`, with all their columns."""
+        whole_rows = docs.select(F.struct("*").alias("row"), valid_text().alias("text"))
+        rows, lexicon_of = self.lexicon.bring_to(whole_rows)
+        judge = self.calibration.judge
+
+        @F.arrow_udf("double")
+        def toxicity(texts: pa.Array, entries: pa.Array) -> pa.Array:
+            blocks = text_blocks([pa.record_batch({"text": texts, "entries": entries})])
+            judged = (judge(block["text"], lexicon_of(block["entries"])) for block in blocks)
+            return pa.array(np.concatenate([block["score"] for block in judged]))
+
+        return rows.where(toxicity("text", "entries") < threshold).select("row.*")
+
+
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    most_per_class: int = 25_000,
+    most_broadcast_terms: int = MOST_BROADCAST_TERMS,
+) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `toxic`) and the whole texts that they name.
 
     At most `most_per_class` toxic and as many clean documents are used, chosen by a hash of the id.
     Labels other than 0 and 1 are ignored, and an id with both counts as toxic. With too few labels
     to list any word, all texts get one score: about the toxic share, and below one half if no
-    label is toxic.
+    label is toxic. `most_broadcast_terms` only chooses between a broadcast and a join.
     """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id")
     known = known.agg(F.max("toxic").cast("long").alias("toxic"))
@@ -119,9 +140,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_per_class: int = 25_00
     labelled = store(id_and_text(docs).join(F.broadcast(sample), "doc_id"))
     (n_bytes,) = labelled.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
     n_buckets = max(n_bytes // BUCKET_TEXT_BYTES, min(shuffle_partitions(docs.sparkSession), 256))
-    counts = TermCounts.of(labelled, n_buckets)
+    lexicon = learn_lexicon(labelled, n_buckets, most_broadcast_terms)
 
-    unseen = store(_out_of_fold_segments(labelled, counts))
+    unseen = store(_out_of_fold_segments(labelled, lexicon))
     chance = ExtremeValues.fit(
         *unseen.where("toxic = 0")
         .selectExpr(
@@ -142,12 +163,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_per_class: int = 25_00
     is_toxic, evidence = numbers(weighed, "toxic", "evidence")
     stands_for = np.array([max(class_sizes.get(label, 0) / most_per_class, 1) for label in (0, 1)])
     curve = _fit_curve(evidence, is_toxic, stands_for[is_toxic])
-    return ToxicityModel(counts.lexicon(), chance, *curve)
+    return ToxicityModel(lexicon, Calibration(chance, *curve))
 
 
-def _segments(words: Words, lexicon: Lexicon) -> Iterator[tuple[int, int, list[Segment]]]:
+def _segments(
+    words: Words, lexicon: Lexicon, view: int
+) -> Iterator[tuple[int, int, list[Segment]]]:
     """The number, length and maximal segments of each text that has a listed word."""
-    scores = lexicon.scores(words)
+    scores = lexicon.scores(words, view)
     n_listed = np.diff(np.flatnonzero(scores > 0).searchsorted(words.offsets))
     for text, (start, end) in enumerate(pairwise(words.offsets.tolist())):
         if n_listed[text]:
@@ -162,16 +185,16 @@ def _evidence(surprises: np.ndarray) -> float:
     return math.log1p(max(significant.sum(), surprises.max(initial=0.0)))
 
 
-def _out_of_fold_segments(labelled: DataFrame, counts: TermCounts) -> DataFrame:
-    context = labelled.sparkSession.sparkContext
-    lexicons = context.broadcast([counts.lexicon(without_fold=fold) for fold in range(N_FOLDS)])
+def _out_of_fold_segments(labelled: DataFrame, lexicon: Lexicon | LexiconTable) -> DataFrame:
+    texts, lexicon_of = lexicon.bring_to(labelled)
 
     def scan(batches: Batches) -> Batches:
         for block in text_blocks(batches):
-            for fold, lexicon in enumerate(lexicons.value):
+            at_hand = lexicon_of(block["entries"])
+            for fold in range(N_FOLDS):
                 rows = block.filter(pc.equal(block["fold"], fold))
                 words, scores = split_on_punctuation(rows["text"]), [[]] * len(rows)
-                for text, _, segments in _segments(words, lexicon):
+                for text, _, segments in _segments(words, at_hand, fold):
                     scores[text] = [segment.score for segment in segments]
                 yield pa.record_batch(
                     {
@@ -181,7 +204,7 @@ def _out_of_fold_segments(labelled: DataFrame, counts: TermCounts) -> DataFrame:
                     }
                 )
 
-    return map_batches(labelled, scan, "toxic long, n_tokens long, scores array<double>")
+    return map_batches(texts, scan, "toxic long, n_tokens long, scores array<double>")
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:

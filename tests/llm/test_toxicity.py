@@ -5,10 +5,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from somasift.errors import InputError
 from somasift.llm import toxic_lexicon
+from somasift.llm.lexicon_lookup import Lexicon, LexiconTable
 from somasift.llm.queries import read_table, toxicity_scores
 from somasift.llm.segments import ExtremeValues, maximal_segments
+from somasift.llm.toxic_lexicon import MOST_BROADCAST_TERMS, learn_lexicon
 from somasift.llm.toxicity import fit_toxicity
 from tests.llm.plain_toxicity import score_texts, segments_by_definition
 from tests.llm.support import ODD_TEXTS, by_id, documents, invent_words
@@ -17,6 +18,9 @@ from tests.support import final_plan, frame, rows_of, sample_data
 # Made-up words that stand in for insults.
 RUDE = ["grumblewort", "snarlpox", "fizzgrub"]
 
+# Limits on the terms that are broadcast, and the kind of lexicon that each leads to.
+ROUTES = {MOST_BROADCAST_TERMS: Lexicon, 2: LexiconTable}
+
 
 def labels_of(spark, rows):
     return frame(spark, "doc_id long, toxic int", rows)
@@ -39,8 +43,8 @@ def test_p_values_hold_for_harmless_sequences():
     assert np.isfinite(law.surprises([1e9], 1)).all()
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+@pytest.fixture(scope="module", params=ROUTES)
+def model(spark, request):
     chance, rows = random.Random(12), []
     for n in range(500):
         words = invent_words(chance, 80, vocabulary=300)
@@ -52,7 +56,9 @@ def model(spark):
     labels = [(doc_id, toxic) for doc_id, _, toxic in rows]
     labels += [(None, 1), (1, None), (0, 0), (-9, 1)]
     docs = documents(spark, [row[:2] for row in rows])
-    return fit_toxicity(docs, labels_of(spark, labels), most_per_class=300)
+    fitted = fit_toxicity(docs, labels_of(spark, labels), 300, most_broadcast_terms=request.param)
+    assert isinstance(fitted.lexicon, ROUTES[request.param])
+    return fitted
 
 
 def test_every_passage_of_a_long_text_is_found(spark, model):
@@ -75,7 +81,24 @@ def test_odd_rows_and_the_plain_words_of_copies_are_clean(spark, model):
     assert rows_of(kept, "doc_id", "text") == rows_of(documents(spark, clean), "doc_id", "text")
 
 
-def test_scores_and_passages_equal_those_of_the_plain_model(spark, many_partitions):
+def test_one_text_and_one_term_may_fill_a_third_of_the_rows(spark, many_partitions, model):
+    texts = f"array('{RUDE[0]} {RUDE[1]}', concat('{RUDE[0]} {RUDE[2]} n', id), concat('w1 n', id))"
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"{texts}[int(id % 3)] AS text")
+    kinds = model.score(docs).selectExpr("doc_id % 3 AS kind", "predicted")
+    counts = rows_of(kinds.groupBy("kind", "predicted").count())
+    assert counts == [(0, 1, 10_000), (1, 1, 10_000), (2, 0, 10_000)]
+
+
+def test_a_fitted_model_takes_an_empty_table_and_columns_named_like_its_own(spark, model):
+    assert model.score(documents(spark, [])).count() == 0
+    assert model.drop_toxic(documents(spark, [])).count() == 0
+    docs = documents(spark, [(1, "w1"), (2, " ".join(RUDE))])
+    kept = model.drop_toxic(docs.selectExpr("*", "7 AS entries", "8 AS text_key", "9 AS _key_hash"))
+    assert rows_of(kept, "doc_id", "entries", "text_key", "_key_hash") == [(1, 7, 8, 9)]
+
+
+@pytest.mark.parametrize("limit", ROUTES)
+def test_scores_and_passages_equal_those_of_the_plain_model(spark, many_partitions, limit):
     chance, labelled = random.Random(14), []
     insults = [*RUDE, *(f"Snarl{ending}!" for ending in range(40))]
     for n in range(-100, 400):
@@ -88,7 +111,8 @@ def test_scores_and_passages_equal_those_of_the_plain_model(spark, many_partitio
     rows = [row[:2] for row in labelled] + [(3000, "é fizzgrubs " + "w1 " * 90 + RUDE[1])]
 
     docs, labels = documents(spark, rows), labels_of(spark, [row[::2] for row in labelled])
-    found = by_id(fit_toxicity(docs, labels).score(docs), "score", "passages")
+    scored = fit_toxicity(docs, labels, most_broadcast_terms=limit).score(docs)
+    found = by_id(scored, "score", "passages")
     expected = score_texts(labelled, [text for _, text in rows])
     assert len(found) == len(rows) and sum(len(passages) for _, passages in expected) > 50
     for (doc_id, _), (score, passages) in zip(rows, expected):
@@ -96,15 +120,13 @@ def test_scores_and_passages_equal_those_of_the_plain_model(spark, many_partitio
         assert list(map(tuple, found[doc_id][1])) == list(map(pytest.approx, passages))
 
 
-def test_every_telling_term_is_listed_or_the_fit_fails(spark, monkeypatch):
+def test_every_telling_term_is_listed_on_both_routes(spark, monkeypatch):
     counts = (f"{count}_{fold}" for count in ("0L AS clean", "9L AS toxic") for fold in range(4))
     telling = spark.range(1 << 50, (1 << 50) + 150_000).selectExpr("id AS term", *counts)
     harmless = spark.range(1).selectExpr("id", *["100000000L"] * 4, *["1400000L"] * 4)
     monkeypatch.setattr(toxic_lexicon, "_count_terms", lambda *_: telling.union(harmless))
-    assert len(toxic_lexicon.TermCounts.of(telling, 1).lexicon().terms) == 150_000
-    monkeypatch.setattr(toxic_lexicon, "MOST_TERMS", 1000)
-    with pytest.raises(InputError, match="too many"):
-        toxic_lexicon.TermCounts.of(telling, 1)
+    assert len(learn_lexicon(telling, 1).terms) == 150_000
+    assert learn_lexicon(telling, 1, most_broadcast_terms=1000).entries.count() == 150_000
 
 
 def test_held_out_accuracy(spark):
