@@ -26,7 +26,9 @@ class PassageRules:
     """Passages of `min_words` words repeat if their shingles' Jaccard similarity is `threshold`.
 
     A passage begins and ends with words that agree, so a shorter repeat does not count merely for
-    having different words beside it.
+    having different words beside it. `edited_ends` allows one exception: a copy whose very first
+    or very last word was changed. That looks just like a repeat which lacks one word, so such a
+    repeat takes in the next word, or the one before if either text ends there.
 
     An exact repeat agrees in every band, and is always found. One of similarity `s` agrees in a
     given band with a chance of `s ** hashes_per_band`, and longer passages get several chances.
@@ -37,6 +39,7 @@ class PassageRules:
     shingle_words: int = 5
     n_bands: int = 4
     hashes_per_band: int = 2
+    edited_ends: bool = True
 
     def __post_init__(self) -> None:
         if not 1 <= self.shingle_words <= self.min_words < 1 << 16:
@@ -107,6 +110,9 @@ def verified_passages(
         return lengths
 
     start, end = start - past_lone_edit(start - 1, -1), end + past_lone_edit(end, 1)
+    if rules.edited_ends:
+        lacks_one, goes_on = end - start == rules.min_words - 1, end < n_words[pair]
+        start, end = start - (lacks_one & ~goes_on), end + (lacks_one & goes_on)
     return [field[end - start >= rules.min_words] for field in (pair, start, end, n_common)]
 
 

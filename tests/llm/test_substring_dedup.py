@@ -11,6 +11,7 @@ from somasift.llm.compact_windows import (
     similar_stretches,
     unanimous_runs,
 )
+from somasift.llm.passage_rules import PassageRules
 from somasift.llm.substring_dedup import find_repeated_passages, remove_repeated_passages
 from tests.llm.plain_passages import similar_words
 from tests.llm.support import (
@@ -96,11 +97,19 @@ def texts():
 def test_every_exact_repeat_is_found_and_every_find_is_similar(spark, texts):
     words = {doc_id: words_of(text) for doc_id, text in texts.items()}
     passages = rows_of(find_repeated_passages(documents(spark, with_odd_ids(texts))))
-    assert covered_words(passages) == repeated_words(words)
-    for doc_id, start, end, source_id, source_start, similarity in passages:
-        assert source_id < doc_id and similarity == 1
+    exact = [row for row in passages if row[-1] == 1]
+    assert covered_words(exact) == repeated_words(words)
+    for doc_id, start, end, source_id, source_start, _ in exact:
+        assert source_id < doc_id
         assert words[doc_id][start:end] == words[source_id][source_start:][: end - start]
 
+    # The one repeat of 49 words is a copy of 50 with its last word changed.
+    ((doc_id, start, end, source_id, source_start, similarity),) = set(passages) - set(exact)
+    assert (source_id < doc_id, end - start, similarity) == (True, 50, pytest.approx(45 / 47))
+    assert words[doc_id][start:][:49] == words[source_id][source_start:][:49]
+    docs = documents(spark, with_odd_ids(texts))
+    assert rows_of(find_repeated_passages(docs, PassageRules(edited_ends=False))) == exact
+
     salted = find_repeated_passages(documents(spark, list(texts.items())), hot_count=10)
     assert rows_of(salted) == passages
 
@@ -172,6 +181,23 @@ def test_an_edit_near_either_end_hides_no_copy(spark):
     assert [row[:5] for row in passages] == [(n, 9, 59, n - 1, 9) for n in range(1, 48, 2)]
 
 
+def test_a_changed_outermost_word_hides_no_copy_but_48_equal_words_stay(spark):
+    chance, rows, expected = random.Random(14), [], []
+    # The places changed, and the number of other words before and after the passage.
+    cases = [({49}, 9, 9), ({49}, 0, 0), ({0}, 9, 0), ({0}, 0, 0)]
+    cases += [({0, 49}, 9, 9), ({48, 49}, 0, 0)]
+    for n, (places, before, after) in enumerate(cases * 20):
+        passage = invent_words(chance, 50)
+        copy = ["new" if place in places else word for place, word in enumerate(passage)]
+        for doc_id, words in enumerate([passage, copy], 2 * n):
+            padded = [f"a{doc_id}"] * before + words + [f"z{doc_id}"] * after
+            rows.append((doc_id, " ".join(padded)))
+        if len(places) == 1:
+            expected.append((2 * n + 1, before, before + 50, 2 * n, before))
+    passages = rows_of(find_repeated_passages(documents(spark, rows)))
+    assert [row[:5] for row in passages] == expected
+
+
 @pytest.mark.parametrize("options", [{}, {"hot_count": 4}])
 def test_earlier_excerpts_hide_no_edited_copy(spark, many_partitions, options):
     # The passages, their excerpts and the changed words are made up for the test.
