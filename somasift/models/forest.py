@@ -5,6 +5,7 @@ inside one bin. So the cuts are chosen first, from all training rows and their l
 gets each value's bin number in place of the value.
 """
 
+import json
 import math
 import threading
 from collections.abc import Sequence
@@ -219,7 +220,10 @@ def _with_bin_vector(
     """Add `features`: per feature, the number of its cuts that lie below the value."""
     bins = [f"_bin_{place}" for place in range(len(features))]
     # A bucket holds its lower border, so each border is the next double above the cut.
-    borders = [[-math.inf, *(math.nextafter(x, math.inf) for x in own), math.inf] for own in cuts]
-    binning = Bucketizer(splitsArray=borders, inputCols=features, outputCols=bins)
+    borders = [["-Inf", *(math.nextafter(x, math.inf) for x in own), "Inf"] for own in cuts]
+    binning = Bucketizer(inputCols=features, outputCols=bins)
+    # As JSON, the thousands of borders reach the JVM in one call and not in one call each.
+    splits = binning._java_obj.splitsArray()
+    binning._java_obj.set(splits, splits.jsonDecode(json.dumps(borders)))
     vector = array_to_vector(F.expr(f"array({', '.join(bins)})"))
     return binning.transform(rows).withColumn("features", vector)
