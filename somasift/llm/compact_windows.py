@@ -115,7 +115,9 @@ def similar_stretches(
     return np.stack([start, end, n_common], axis=1)[end - start >= (shortest or span)]
 
 
-def dense_stretches(places: np.ndarray, span: int, needed: int) -> tuple[np.ndarray, np.ndarray]:
+def dense_stretches(
+    places: np.ndarray, span: int, needed: int, shortest: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends that enclose all `similar_stretches`, if only these ascending places pair."""
     lowest, highest = places[needed - 1 :] - span + 1, places[: max(len(places) - needed + 1, 0)]
     fits = lowest <= highest
@@ -125,5 +127,5 @@ def dense_stretches(places: np.ndarray, span: int, needed: int) -> tuple[np.ndar
     apart = lowest[1:] - highest[:-1] > span
     start = places[places.searchsorted(lowest[np.append(True, apart)])]
     end = places[places.searchsorted(highest[np.append(apart, True)] + span) - 1] + 1
-    long_enough = end - start >= span
+    long_enough = end - start >= (shortest or span)
     return start[long_enough], end[long_enough]

@@ -152,7 +152,7 @@ def _familiar_stretches(texts: DataFrame, rules: PassageRules, n_buckets: int) -
         doc_ids, places = by_document.unpack(bucket)
         doc_ids, owners = np.unique(doc_ids, return_inverse=True)
         lifted = np.sort(owners * _TEXT_STEP + places)
-        first, after = dense_stretches(lifted, rules.span, rules.common_needed)
+        first, after = dense_stretches(lifted, rules.span, rules.common_needed, rules.shortest)
         owners, start = np.divmod(first, _TEXT_STEP)
         end = start + after - first + rules.shingle_words - 1
         return pa.table({"doc_id": doc_ids[owners], "start": start, "end": end})

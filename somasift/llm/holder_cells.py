@@ -104,7 +104,7 @@ class _Cells:
         while (low < high).any():
             middle = (low + high + 1) // 2
             shared = lifted[ranks < middle[windows]]
-            start, end = dense_stretches(shared, rules.span, rules.common_needed)
+            start, end = dense_stretches(shared, rules.span, rules.common_needed, rules.shortest)
             reaching = words.searchsorted(start) < words.searchsorted(end + rules.shingle_words - 1)
             suffice = np.bincount(start[reaching] // _ROW_STEP, minlength=len(sizes)) > 0
             low, high = np.where(suffice, low, middle), np.where(suffice, middle - 1, high)

@@ -51,6 +51,11 @@ class PassageRules:
     def span(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def shortest(self) -> int:
+        """The shingles of a shortest passage, not counting that of an edited end."""
+        return self.span - self.edited_ends
+
     @property
     def common_needed(self) -> int:
         return math.ceil(round(2 * self.span * self.threshold / (1 + self.threshold), 9))

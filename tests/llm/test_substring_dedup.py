@@ -71,9 +71,10 @@ def test_runs_hold_the_passages_that_all_bands_have(bands):
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(2, 7)), min_size=1), st.integers(1, 6))
 def test_dense_stretches_enclose_the_similar_ones(pairs, needed):
     ours, theirs = np.array(pairs).T
-    starts, ends = dense_stretches(np.flatnonzero(np.isin(ours, theirs)), 6, needed)
-    for start, end, _ in similar_stretches(ours, theirs, 6, needed):
-        assert ((starts <= start) & (end <= ends)).any()
+    for shortest in (5, 6):
+        starts, ends = dense_stretches(np.flatnonzero(np.isin(ours, theirs)), 6, needed, shortest)
+        for start, end, _ in similar_stretches(ours, theirs, 6, needed, shortest):
+            assert ((starts <= start) & (end <= ends)).any()
 
 
 @pytest.fixture(scope="module")
