@@ -4,6 +4,9 @@ Two things are skipped. In the index, each key's list is cut into blocks of equa
 ordered by the key's position in the set: once one entry lies too far back to reach the threshold,
 so does the rest of its block. And a set that is much like the one searched before it does not
 probe the index at all. Its overlaps follow from that set's, and the few keys in which they differ.
+
+Edited copies of one text share most keys and may still be too far apart for either. So keys that
+many sets have are also kept as bits, and counted for all sets at once.
 """
 
 from __future__ import annotations
@@ -16,6 +19,10 @@ import numpy as np
 
 from somasift.llm.arrays import is_among, offsets_of, owners_of, ranges, run_offsets
 
+# A key is common if more sets than this have it, and at least this share of all.
+_FEW_SETS = 8
+_COMMON_SHARE = 1 / 32
+
 
 @dataclass(frozen=True)
 class Sets:
@@ -48,6 +55,15 @@ class SkipIndex:
         # Ascends through all entries, so one binary search finds where to leave each block.
         self._progress = (owners_of(blocks) << 32) - remaining[order]
 
+        lists = run_offsets(self._keys)
+        lengths = np.diff(lists)
+        is_common = (lengths > _FEW_SETS) & (lengths >= _COMMON_SHARE * len(sets.sizes))
+        starts, lengths = lists[:-1][is_common], lengths[is_common]
+        self._common = self._keys[starts]
+        held = np.zeros((len(sets.sizes), len(starts)), bool)
+        held[self._owners[ranges(starts, lengths)], owners_of(offsets_of(lengths))] = True
+        self._common_bits = _as_bits(held)
+
     def matches(self, probes: Sets, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
         """The number of each probing set, and those of all indexed sets similar enough to it.
 
@@ -64,14 +80,17 @@ class SkipIndex:
             if len(keys) - len(gained) < overlap_needed(size, leader_size, close):
                 leader, leader_size = keys, size
                 near = self._candidates(keys, size, loose)
-                overlaps = leader_overlaps = self._overlaps(keys, near)
+                overlaps = leader_overlaps = self._holders(keys)[near]
             else:
                 lost = leader[~is_among(leader, keys)]
                 overlaps = leader_overlaps + (self._holders(gained) - self._holders(lost))[near]
             yield number, near[overlaps >= overlap_needed(size, self._sets.sizes[near], threshold)]
 
     def _candidates(self, keys: np.ndarray, size: int, threshold: Fraction) -> np.ndarray:
-        """The sets that share a key with this one while enough keys remain in both."""
+        """The sets that share a key with this one while enough keys remain in both.
+
+        If the lists name every set many times over, it is cheaper to take all sets.
+        """
         fewest = -(-size * threshold.numerator // threshold.denominator)
         prefix = keys[: max(len(keys) - fewest + 1, 0)]
         first = self._block_keys.searchsorted(prefix)
@@ -81,17 +100,26 @@ class SkipIndex:
         needed = overlap_needed(size, self._sets.sizes[self._owners[starts]], threshold)
         usable = np.repeat(len(keys) - np.arange(len(prefix)), n_blocks) >= needed
         ends = self._progress.searchsorted(((blocks << 32) - needed)[usable], "right")
-        entries = ranges(starts[usable], ends - starts[usable])
-        return np.flatnonzero(np.bincount(self._owners[entries]))
-
-    def _overlaps(self, keys: np.ndarray, others: np.ndarray) -> np.ndarray:
-        starts = self._sets.offsets[others]
-        lengths = self._sets.offsets[others + 1] - starts
-        common = is_among(self._sets.keys[ranges(starts, lengths)], keys)
-        return np.diff(offsets_of(common)[offsets_of(lengths)])
+        lengths = ends - starts[usable]
+        if lengths.sum() > _FEW_SETS * len(self._sets.sizes):
+            return np.arange(len(self._sets.sizes))
+        return np.flatnonzero(np.bincount(self._owners[ranges(starts[usable], lengths)]))
 
     def _holders(self, keys: np.ndarray) -> np.ndarray:
         """How many of the keys each indexed set has."""
+        n_common = 0
+        if len(self._common):
+            shared = self._common_bits & _as_bits(is_among(self._common, keys)[None])
+            n_common = np.bitwise_count(shared).sum(axis=0, dtype=np.int64)
+            keys = keys[~is_among(keys, self._common)]
         first = self._keys.searchsorted(keys)
         entries = ranges(first, self._keys.searchsorted(keys, "right") - first)
-        return np.bincount(self._owners[entries], minlength=len(self._sets.sizes))
+        return n_common + np.bincount(self._owners[entries], minlength=len(self._sets.sizes))
+
+
+def _as_bits(flags: np.ndarray) -> np.ndarray:
+    """Each row of flags as a column of 64-bit words."""
+    n_rows, n_flags = flags.shape
+    padded = np.zeros((n_rows, n_flags + -n_flags % 64), bool)
+    padded[:, :n_flags] = flags
+    return np.packbits(padded, axis=1).view(np.uint64).T.copy()

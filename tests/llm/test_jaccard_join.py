@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from somasift.llm import jaccard_join
+from somasift.llm import jaccard_join, skip_index
 from somasift.llm.arrays import offsets_of
 from somasift.llm.jaccard_join import jaccard_groups
 from somasift.llm.skip_index import Sets, SkipIndex
@@ -84,6 +84,19 @@ def test_near_copies_derive_their_answers_from_one_probe(monkeypatch):
     assert len(probes) == 1
 
 
+def test_copies_too_far_apart_for_a_leader_are_not_compared_key_by_key(monkeypatch):
+    chance, ranges, n_read = random.Random(7), skip_index.ranges, []
+    kept = [set(chance.sample(range(200), chance.randrange(155, 190))) for _ in range(300)]
+    sets = [own | set(chance.sample(range(200, 9000), 200 - len(own))) for own in kept]
+    index = SkipIndex(as_sets(sets))
+    monkeypatch.setattr(skip_index, "ranges", lambda at, n: n_read.append(n.sum()) or ranges(at, n))
+    found = dict(index.matches(as_sets(sets), Fraction(3, 4)))
+    for number, x in enumerate(sets):
+        similar = [n for n, y in enumerate(sets) if 4 * len(x & y) >= 3 * len(x | y)]
+        assert found[number].tolist() == similar
+    assert sum(n_read) < 5 * sum(map(len, sets))
+
+
 def test_groups_equal_those_of_all_pairs(spark, texts):
     found = jaccard_groups(documents(spark, with_odd_ids(texts)))
     expected = {doc_id: row[:2] for doc_id, row in by_all_pairs(texts).items()}
