@@ -171,7 +171,7 @@ def split_by_sample(
 ) -> DataFrame:
     """Every labelled call with the set that its sample falls in."""
     drawn = draw_training_samples(spark, data, config)
-    train, holdout = splits.split_by_sample(Cohort(spark, data).labelled, drawn)
+    train, holdout = splits.split_by_sample(materialize(Cohort(spark, data).labelled), drawn)
     return train.selectExpr("*", "'train' AS split").union(holdout.selectExpr("*", "'holdout'"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from somasift.operators import features, joins
 from somasift.operators.joins import join_lookup
 from somasift.operators.loci import LocusFilter
-from somasift.plans import calling, preparation, quality, resources, stores, training, watch
+from somasift.plans import calling, preparation, quality, resources, steps, stores, training, watch
 from somasift.plans.cohort import Cohort
 from somasift.schemas import FEATURES, SITE
 from somasift.sources.keyed_table import KeyedTable
@@ -132,6 +132,10 @@ def test_sites_read_only_their_own_columns(spark, small, settings):
     assert f"ReadSchema: struct<{columns}:string>" in final_plan(Cohort(spark, small).sites)
 
 
+def test_the_sides_of_a_split_do_not_each_merge_the_copies_again(spark, small):
+    assert "Aggregate" not in final_plan(steps.split_by_sample(spark, small))
+
+
 def test_a_set_filter_reaches_the_scan(spark, small):
     validation = Cohort(spark, small).ready.complete("val_")
     assert "StringStartsWith(set_name,val_)" in final_plan(validation)
