@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somasift.llm.arrays import numbers, slot_of
-from somasift.llm.tasks import freeing_shuffles
+from somasift.sources.scratch import freeing_shuffles
 
 # A cell has 64 bits, so a filter takes 512 kB to 64 MB. With more keys it only lets more through.
 FEWEST_CELLS = 1 << 16

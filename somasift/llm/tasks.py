@@ -2,12 +2,9 @@
 
 import io
 import itertools
-import threading
 import uuid
 import zipfile
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -20,18 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from somasift.llm.arrays import numbers, offsets_of, run_offsets
 from somasift.sources.paths import SharedPath
-from somasift.sources.scratch import materialize, scratch_path
+from somasift.sources.scratch import freeing_shuffles, materialize, scratch_path
 
 Batches = Iterable[pa.RecordBatch]
 
 # The arrays made from this much text stay in the processor's cache.
 BLOCK_BYTES = 1 << 19
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# The open `freeing_shuffles` blocks of each session in which they switched the setting on.
-_freeing: Counter[SparkSession] = Counter()
-_freeing_lock = threading.Lock()
-
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow`, on executors that need not have this package installed."""
@@ -83,28 +75,6 @@ def store(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
         return materialize(rows, folder)
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files at once, and not at some garbage collection.
-
-    The setting belongs to the session, so it stays on until the last thread has left its block.
-    """
-    with _freeing_lock:
-        is_ours = spark in _freeing or spark.conf.get(_FREE_SHUFFLES) != "true"
-        if is_ours:
-            spark.conf.set(_FREE_SHUFFLES, "true")
-            _freeing[spark] += 1
-    try:
-        yield
-    finally:
-        if is_ours:
-            with _freeing_lock:
-                _freeing[spark] -= 1
-                if not _freeing[spark]:
-                    del _freeing[spark]
-                    spark.conf.set(_FREE_SHUFFLES, "false")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

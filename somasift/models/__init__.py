@@ -1 +1 @@
-"""Random forests: fitting them with MLlib, saving them and letting them vote."""
+"""Random forests: fitting them, saving them and letting them vote."""

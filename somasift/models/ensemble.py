@@ -9,9 +9,11 @@ from __future__ import annotations
 import dataclasses
 import itertools
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import cached_property
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,6 @@ from pyspark.sql import functions as F
 
 from somasift.errors import InputError
 from somasift.models import trees
-from somasift.models.forest import Forest, decide
 from somasift.models.forest_files import save_forest, saved_nodes
 from somasift.operators.ordering import number_rows
 from somasift.schemas import FEATURES
@@ -29,6 +30,9 @@ from somasift.session import map_jobs
 from somasift.sources.paths import SharedPath
 from somasift.sources.scratch import materialize, stage_scratch, working_folder
 
+if TYPE_CHECKING:
+    from somasift.models.forest import Forest
+
 # A node takes at most 44 bytes, so no broadcast exceeds 88 MB.
 MOST_BROADCAST_NODES = 2_000_000
 
@@ -37,6 +41,9 @@ DESCRIPTION = "ensemble.json"
 _NODE_ORDER = ("model_no", "tree_no", "depth", "node_id")
 _PROGRESS = "sums array<double>, node_id bigint, came_by bigint"
 
+# Ensembles that score side by side take turns, so the driver holds the nodes of one pass only.
+_collecting = threading.Lock()
+
 cloudpickle.register_pickle_by_value(trees)
 
 
@@ -139,18 +146,22 @@ class Ensemble:
     @cached_property
     def _passes(self) -> list[Broadcast]:
         """The nodes are collected for one pass at a time."""
-        broadcast = self.nodes.sparkSession.sparkContext.broadcast
         if self._n_nodes <= self._most_nodes:
-            return [broadcast(list(_portions(self.nodes.toArrow())))]
+            return [_broadcast(self.nodes)]
         with stage_scratch():
             numbered = number_rows(self.nodes, _NODE_ORDER, "place")
             in_pass = f"place DIV {self._most_nodes} = {{}}".format
             return [
-                broadcast(list(_portions(numbered.where(in_pass(number)).toArrow())))
+                _broadcast(numbered.where(in_pass(number)))
                 for number in range(math.ceil(self._n_nodes / self._most_nodes))
             ]
 
 
+def decide(probability: str) -> Column:
+    """A forest's vote: 1 above one half, and 0 at exactly one half."""
+    return F.expr(f"int({probability} > 0.5D)")
+
+
 def majority_vote(rows: DataFrame, vote_columns: Sequence[str]) -> DataFrame:
     """Add `votes`, and `pred`: 1 if more than half of the columns are 1. A tie gives 0."""
     counted = rows.withColumn("votes", F.expr(" + ".join(vote_columns)))
@@ -195,6 +206,11 @@ def _walker(walk: Callable, portions: Broadcast) -> Callable[..., Column]:
     return advance.asNondeterministic()
 
 
+def _broadcast(nodes: DataFrame) -> Broadcast:
+    with _collecting:
+        return nodes.sparkSession.sparkContext.broadcast(list(_portions(nodes.toArrow())))
+
+
 def _portions(nodes: pa.Table) -> Iterator[trees.Portion]:
     """The nodes of a pass as plain arrays. A model's whole trees go together."""
     ordered = nodes.sort_by([(name, "ascending") for name in _NODE_ORDER])

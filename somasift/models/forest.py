@@ -1,4 +1,4 @@
-"""Fitting random forests with MLlib.
+"""Fitting random forests: with MLlib, or as a `large_forest` if the driver could not hold them.
 
 Left to itself, MLlib splits a feature only at quantiles of a sample, which can hide a rare class
 inside one bin. So the cuts are chosen first, from all training rows and their labels, and MLlib
@@ -18,15 +18,20 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from somasift.config import ForestSettings
 from somasift.errors import CheckError, InputError
+from somasift.models import large_forest
+from somasift.models.ensemble import Ensemble, decide
 from somasift.models.thresholds import Cuts, choose_cuts
 from somasift.session import map_jobs, run_together
-from somasift.sources.scratch import checkpoint, stage_scratch
+from somasift.sources.paths import SharedPath
+from somasift.sources.scratch import checkpoint, scratch_folder, stage_scratch
 
+# MLlib holds every node on the driver, and full trees have a node for every few rows.
+MOST_MLLIB_ROWS = 50_000
 FEWEST_ROWS_PER_TASK = 8_000
 MOST_ROWS_PER_TASK = 250_000
 COPIES_PER_RUN = 1_000
@@ -71,17 +76,25 @@ class Forest(NamedTuple):
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the decrease in Gini impurity; highest first, ties by name."""
-        shares = zip(self.features, self.model.featureImportances.toArray().tolist())
+        shares = zip(self.features, self._shares())
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
     def ranking(self) -> list[str]:
         """The features in the order of their `importances`."""
         return [name for name, _ in self.importances()]
 
+    def _shares(self) -> list[float]:
+        return self.model.featureImportances.toArray().tolist()
 
-def decide(probability: str) -> Column:
-    """A forest's vote: 1 above one half, and 0 at exactly one half."""
-    return F.expr(f"int({probability} > 0.5D)")
+
+class LargeForest(Forest):
+    """A forest whose `model` is the table of nodes that `large_forest` grew."""
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        return Ensemble(large_forest.scoring_nodes(self.model), self.features).predict_by(rows, "1")
+
+    def _shares(self) -> list[float]:
+        return large_forest.importance_shares(self.model, len(self.features))
 
 
 class TrainingSet:
@@ -94,6 +107,7 @@ class TrainingSet:
 
     `keep` names the columns by which `fit` can choose a part. `thresholds` that were found earlier
     spare the search for them. They must not come from rows that the forests will be validated on.
+    The nodes of large forests go to `folder`, or else to the current `scratch_folder`.
     """
 
     def __init__(
@@ -104,10 +118,12 @@ class TrainingSet:
         keep: Sequence[str] = (),
         forests_at_once: int = 1,
         thresholds: Cuts | None = None,
+        folder: SharedPath | None = None,
     ) -> None:
         self.features = tuple(features)
         self._label = label
         self._thresholds = thresholds
+        self._folder = folder or scratch_folder(rows.sparkSession)
         self._n_rows = rows.count()
         self._lock = threading.Lock()
         self._chosen: dict[tuple, list[Cuts]] = {}
@@ -155,12 +171,16 @@ class TrainingSet:
         given = self._thresholds or {}
         # Binning needs a cut even for a constant feature.
         cuts = [sorted({*chosen[name], *given.get(name, ())}) or [0.0] for name in features]
+        rows = self._rows.where(where)
+        if not (n_rows := rows.count()):
+            raise InputError(f"there are no rows to train on where {where}")
+        if n_rows > MOST_MLLIB_ROWS:
+            values = rows.select(*(F.col(name).cast("double") for name in (*features, self._label)))
+            nodes = large_forest.grow_forest(values, n_rows, cuts, settings, self._folder)
+            return LargeForest(nodes, features, settings, cuts)
         # MLlib looks for distinct values in a sample of the limit's square, and then keeps only as
         # many bins as it saw. A limit this high costs nothing, and lets it see even a rare bin.
         whole_sample = min(math.isqrt(self._n_rows) + 1, _HIGHEST_BIN_LIMIT)
-        rows = self._rows.where(where)
-        if rows.isEmpty():
-            raise InputError(f"there are no rows to train on where {where}")
         learner = _Learner(
             numTrees=settings.n_trees,
             maxDepth=settings.max_depth,
@@ -176,7 +196,6 @@ class TrainingSet:
         return Forest(model, features, settings, cuts)
 
 
-@stage_scratch()
 def train_forest(
     rows: DataFrame,
     features: Sequence[str],
@@ -185,7 +204,10 @@ def train_forest(
     thresholds: Cuts | None = None,
 ) -> Forest:
     """Fit one forest on all of `rows`. For `thresholds`, see `TrainingSet`."""
-    return TrainingSet(rows, features, label, thresholds=thresholds).fit(settings)
+    folder = scratch_folder(rows.sparkSession)
+    with stage_scratch():
+        laid_out = TrainingSet(rows, features, label, thresholds=thresholds, folder=folder)
+        return laid_out.fit(settings)
 
 
 def train_fold_forests(

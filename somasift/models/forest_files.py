@@ -1,13 +1,20 @@
 """Forests on disk, in MLlib's own format and with thresholds on the raw features."""
 
+from __future__ import annotations
+
 import json
+import time
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from somasift.models.forest import Forest
 from somasift.sources.paths import SharedPath
 from somasift.sources.scratch import working_folder
+from somasift.sources.tables import literal_rows
+
+if TYPE_CHECKING:
+    from somasift.models.forest import Forest
 
 _NODES_FOLDER = "data"
 
@@ -24,6 +31,10 @@ def save_forest(forest: Forest, folder: SharedPath, model_no: int) -> None:
     So whoever loads it, be it with MLlib alone, scores raw features and needs no bins.
     """
     target, listed = folder / f"forest_{model_no}", "split.leftCategoriesOrThreshold"
+    if isinstance(forest.model, DataFrame):
+        _as_mllib_nodes(forest.model).write.parquet(str(target / _NODES_FOLDER))
+        _write_metadata(forest, target)
+        return
     cuts = F.from_json(F.lit(json.dumps(forest.cuts)), "array<array<double>>")
     node = F.col("nodeData")
     cut = cuts[node["split"]["featureIndex"]][F.expr(f"int(nodeData.{listed}[0])")]
@@ -57,3 +68,49 @@ def saved_nodes(folder: SharedPath) -> DataFrame:
         "bigint(if(leftChild < 0, id, rightChild)) AS right_id",
         "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D) p_somatic",
     )
+
+
+def _as_mllib_nodes(nodes: DataFrame) -> DataFrame:
+    """Numbered level by level from 0, a tree's split `k` has the children `2k - 1` and `2k`."""
+    so_far = "OVER (PARTITION BY tree ORDER BY node ROWS UNBOUNDED PRECEDING)"
+    numbered = nodes.selectExpr(
+        "*", f"int(count(*) {so_far}) - 1 AS id", f"int(count(threshold) {so_far}) AS split_no"
+    )
+    return numbered.selectExpr(
+        "int(tree) AS treeID",
+        """struct(
+            id,
+            double(2 * somatic > n) AS prediction,
+            2 * somatic / n * (1 - somatic / n) AS impurity,
+            array(double(n - somatic), double(somatic)) AS impurityStats,
+            n AS rawCount,
+            if(feature < 0, -1D, gain) AS gain,
+            if(feature < 0, -1, 2 * split_no - 1) AS leftChild,
+            if(feature < 0, -1, 2 * split_no) AS rightChild,
+            struct(int(feature) AS featureIndex,
+                   if(feature < 0, array(), array(threshold)) AS leftCategoriesOrThreshold,
+                   -1 AS numCategories) AS split) AS nodeData""",
+    )
+
+
+def _write_metadata(forest: Forest, target: SharedPath) -> None:
+    """What MLlib needs beside the nodes to load a forest that it did not save itself."""
+    spark, settings = target.spark, forest.settings
+    limits = {"maxDepth": settings.max_depth, "minInfoGain": float(settings.min_gain)}
+
+    def described(kind: str, **params: int) -> dict:
+        return {
+            "class": f"org.apache.spark.ml.classification.{kind}ClassificationModel",
+            "timestamp": int(1000 * time.time()),
+            "sparkVersion": spark.version,
+            "uid": kind,
+            "paramMap": {"impurity": "gini", **limits, **params},
+            "defaultParamMap": {},
+        }
+
+    whole = described("RandomForest", numTrees=settings.n_trees, seed=settings.seed)
+    sizes = {"numFeatures": len(forest.features), "numClasses": 2, "numTrees": settings.n_trees}
+    (target / "metadata" / "part-00000").write_bytes(json.dumps(whole | sizes).encode())
+    trees = ((tree, json.dumps(described("DecisionTree")), 1.0) for tree in range(settings.n_trees))
+    listed = literal_rows(spark, "treeID int, metadata string, weights double", trees)
+    listed.write.parquet(str(target / "treesMetadata"))

@@ -13,7 +13,7 @@ from somasift.models.forest import Forest, TrainingSet
 from somasift.operators import cleaning, features, metrics
 from somasift.schemas import FEATURES, MATRIX_LABEL
 from somasift.sources.outputs import Workspace, write_table
-from somasift.sources.scratch import stage_scratch
+from somasift.sources.scratch import scratch_folder, stage_scratch
 from somasift.sources.text import write_delimited
 
 # How the names of the sets begin.
@@ -48,14 +48,15 @@ class ReadySets:
     def training_means(self) -> DataFrame:
         return features.column_means(self.of(TRAINING), FEATURES)
 
-    @stage_scratch()
     def train_forests(self, config: TrainingConfig) -> list[Forest]:
         """Forest i, fitted on the complete rows of training set i alone."""
-        rows = TrainingSet(
-            self.complete(TRAINING), config.features, MATRIX_LABEL, ["set_name"], config.n_folds
-        )
+        complete, folder = self.complete(TRAINING), scratch_folder(self.rows.sparkSession)
         sets = [f"set_name = '{TRAINING}{number}'" for number in range(1, config.n_folds + 1)]
-        return rows.fit_parts(config.forest, sets)
+        with stage_scratch():
+            rows = TrainingSet(
+                complete, config.features, MATRIX_LABEL, ["set_name"], config.n_folds, folder=folder
+            )
+            return rows.fit_parts(config.forest, sets)
 
     def validate(self, ensemble: Ensemble) -> DataFrame:
         """Predict the complete rows of validation set i by forest i."""

@@ -8,6 +8,7 @@ application ends. This library never removes anything but its own tables and che
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
@@ -22,6 +23,11 @@ from somasift.sources.paths import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The open `freeing_shuffles` blocks of each session in which they switched the setting on.
+_freeing: Counter[SparkSession] = Counter()
+_freeing_lock = threading.Lock()
+
 
 class _Stage(ExitStack):
     """What a `stage_scratch` block has to free. Its folder is made when it is first needed."""
@@ -114,6 +120,28 @@ def materialize(rows: DataFrame, folder: SharedPath | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files at once, and not at some garbage collection.
+
+    The setting belongs to the session, so it stays on until the last thread has left its block.
+    """
+    with _freeing_lock:
+        is_ours = spark in _freeing or spark.conf.get(_FREE_SHUFFLES) != "true"
+        if is_ours:
+            spark.conf.set(_FREE_SHUFFLES, "true")
+            _freeing[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _freeing_lock:
+                _freeing[spark] -= 1
+                if not _freeing[spark]:
+                    del _freeing[spark]
+                    spark.conf.set(_FREE_SHUFFLES, "false")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but the partitions and the order within them stay as they are."""
     context = rows.sparkSession.sparkContext
