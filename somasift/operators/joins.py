@@ -15,6 +15,8 @@ from somasift.sources.scratch import materialize
 # Hot keys are looked for in this share of the rows.
 SCOUTED_SHARE = 0.01
 MOST_BROADCAST_GROUPS = 50_000
+# Hashed in memory, a table can take fifty times its share of the Parquet files.
+MOST_BROADCAST_FILE_BYTES = 1 << 20
 
 # A table with this column is partitioned by position block. Its metadata count the buckets.
 BLOCK = "_block"
@@ -54,9 +56,22 @@ def join_lookup(
             left = f"{key_hash} ^ if({is_hot}, spark_partition_id() % {n_salts}, 0)"
             salts = F.expr(f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0)))")
             lookup, right = lookup.withColumn(_KEY_HASH, salts), f"{key_hash} ^ {_KEY_HASH}"
-    hashed = rows.withColumn(_KEY_HASH, F.expr(left))
-    joined = hashed.join(lookup.withColumn(_KEY_HASH, F.expr(right)), [_KEY_HASH, *keys], how)
-    return joined.drop(_KEY_HASH)
+    sides = rows.withColumn(_KEY_HASH, F.expr(left)), lookup.withColumn(_KEY_HASH, F.expr(right))
+    return join_tables(*sides, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def join_tables(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A left, inner, semi or anti join that broadcasts no side merely for compressing well.
+
+    The planner judges a side by its files. Millions of keys fit in a few megabytes of Parquet, and
+    would take hundreds on the driver. If `right` is marked for broadcast, that holds.
+    """
+    sizes = map(_planned_size, (left, right) if how == "inner" else (right,))
+    if MOST_BROADCAST_FILE_BYTES < min(sizes) <= _broadcast_limit(left):
+        left = left.hint("merge")
+    return left.join(right, list(keys), how)
 
 
 def join_per_group(
@@ -96,8 +111,15 @@ def join_in_blocks(sites: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
 
 def is_large(table: DataFrame) -> bool:
     """Whether the planner takes the table to be too large to broadcast."""
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return size > table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _planned_size(table) > _broadcast_limit(table)
+
+
+def _planned_size(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_hashes(scout: DataFrame, key_hash: str, n_partitions: int) -> list[int]:
