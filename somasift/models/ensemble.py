@@ -7,9 +7,10 @@ node, so one scorer serves both.
 from __future__ import annotations
 
 import dataclasses
-import itertools
 import math
+import re
 import threading
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import cached_property
@@ -22,45 +23,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from somasift.errors import InputError
-from somasift.models import trees
+from somasift.models import tree_passes, trees
 from somasift.models.forest_files import save_forest, saved_nodes
+from somasift.models.tree_passes import NODE_ORDER, PACKED_SCHEMA, StoredPass
 from somasift.operators.ordering import number_rows
 from somasift.schemas import FEATURES
 from somasift.session import map_jobs
 from somasift.sources.paths import SharedPath
-from somasift.sources.scratch import materialize, stage_scratch, working_folder
+from somasift.sources.scratch import (
+    freeing_shuffles,
+    materialize,
+    scratch_folder,
+    stage_cached,
+    stage_scratch,
+    working_folder,
+)
+from somasift.sources.tables import literal_rows
 
 if TYPE_CHECKING:
     from somasift.models.forest import Forest
 
-# A node takes at most 44 bytes, so no broadcast exceeds 88 MB.
-MOST_BROADCAST_NODES = 2_000_000
+# A node takes at most 44 bytes, so no pass exceeds 88 MB.
+MOST_NODES_PER_PASS = 2_000_000
+# The driver needs several times their size to collect and sort nodes.
+MOST_BROADCAST_NODES = 250_000
+# Smaller trees share a file up to this size. A task reads each file once for so many rows.
+NODES_PER_FILE = 250_000
+ROWS_PER_READING = 200_000
 
 DESCRIPTION = "ensemble.json"
 
-_NODE_ORDER = ("model_no", "tree_no", "depth", "node_id")
 _PROGRESS = "sums array<double>, node_id bigint, came_by bigint"
 
 # Ensembles that score side by side take turns, so the driver holds the nodes of one pass only.
 _collecting = threading.Lock()
 
 cloudpickle.register_pickle_by_value(trees)
+cloudpickle.register_pickle_by_value(tree_passes)
 
 
 class Ensemble:
     """Scores rows with forests numbered from 1. Rows must have all features, without gaps.
 
-    Scoring is a map over the rows, with the trees broadcast. An ensemble with more than
-    `most_nodes` nodes is applied in several passes of that many, parents before children. A tree
-    that is cut goes as subtrees, and each row waits at the node that it has reached. So no tree is
-    too large, and the sums are the same to the last digit as in one pass.
+    Scoring is a map over the rows. A small ensemble is broadcast. A large one stays off the driver:
+    tasks pack it into scratch files, and the scoring tasks read those one at a time, in passes of
+    at most `most_nodes` nodes, parents before children. A tree that is cut goes as subtrees, and
+    each row waits at the node that it has reached. So no tree is too large, and the sums are the
+    same to the last digit as in one pass.
+
+    If PyArrow cannot reach the scratch folder, each pass is broadcast for a Spark job of its own.
     """
 
     def __init__(
         self,
         nodes: DataFrame,
         features: Sequence[str] = FEATURES,
-        most_nodes: int = MOST_BROADCAST_NODES,
+        most_nodes: int = MOST_NODES_PER_PASS,
     ) -> None:
         self.features = tuple(features)
         self.nodes = nodes
@@ -131,7 +149,11 @@ class Ensemble:
         """Add `_sums`, to which `walk` adds in every pass."""
         values = [F.expr(f"double({name})") for name in self.features]
         progress = [F.array_repeat(F.lit(0.0), n_sums), F.lit(0), F.lit(0)]
-        *earlier, last = (_walker(walk, portions) for portions in self._passes)
+        passes = self._passes
+        if isinstance(passes[0], StoredPass):
+            earlier, last = [], _walker(walk, passes, ROWS_PER_READING)
+        else:
+            *earlier, last = (_walker(walk, [sent]) for sent in passes)
         with ExitStack() as held:
             for walker in earlier:
                 # The table of one pass is freed as soon as that of the next is written.
@@ -144,17 +166,20 @@ class Ensemble:
         return rows.withColumn("_sums", last(wanted, *progress, *values)["sums"]).drop("_progress")
 
     @cached_property
-    def _passes(self) -> list[Broadcast]:
-        """The nodes are collected for one pass at a time."""
-        if self._n_nodes <= self._most_nodes:
-            return [_broadcast(self.nodes)]
+    def _all_nodes(self) -> Broadcast:
+        return _broadcast(self.nodes)
+
+    @stage_cached
+    def _passes(self) -> list[Broadcast] | list[StoredPass]:
+        if self._n_nodes <= min(self._most_nodes, MOST_BROADCAST_NODES):
+            return [self._all_nodes]
+        folder = scratch_folder(self.nodes.sparkSession) / f"passes-{uuid.uuid4().hex}"
         with stage_scratch():
-            numbered = number_rows(self.nodes, _NODE_ORDER, "place")
-            in_pass = f"place DIV {self._most_nodes} = {{}}".format
-            return [
-                _broadcast(numbered.where(in_pass(number)))
-                for number in range(math.ceil(self._n_nodes / self._most_nodes))
-            ]
+            numbered = _number_passes(self.nodes, self._most_nodes)
+            stored = _store_passes(numbered, folder)
+            if stored[0].is_readable():
+                return stored
+            return [_broadcast(numbered.where(f"pass_no = {n}")) for n in range(len(stored))]
 
 
 def decide(probability: str) -> Column:
@@ -185,22 +210,25 @@ def persist_ensemble(forests: Sequence[Forest], folder: SharedPath) -> Ensemble:
     return Ensemble.load(folder).require_models(len(forests))
 
 
-def _walker(walk: Callable, portions: Broadcast) -> Callable[..., Column]:
+def _walker(
+    walk: Callable, passes: Sequence[Broadcast | StoredPass], rows_at_once: int = 1
+) -> Callable[..., Column]:
     """A function from the wanted model, a row's progress and its features to its next progress."""
-    progress_of = trees.Progress
+    progress_of, gathered = trees.Progress, tree_passes.gathered
 
     @F.arrow_udf(_PROGRESS)
-    def advance(*columns: pa.Array) -> pa.Array:
-        wanted, sums, node_id, came_by, *features = columns
-        values = np.stack([column.to_numpy(zero_copy_only=False) for column in features])
-        if np.isnan(values).any():
-            raise ValueError("cannot score a row with a missing feature")
-        so_far = np.array(sums.flatten()).reshape(len(sums), -1)
-        progress = progress_of(so_far, np.array(node_id, np.int64), np.array(came_by, np.int64))
-        walk(portions.value, values, wanted.to_numpy(), progress)
-        offsets = np.arange(0, so_far.size + 1, so_far.shape[1], dtype=np.int32)
-        listed = pa.ListArray.from_arrays(offsets, so_far.ravel())
-        return pa.StructArray.from_arrays([listed, *progress[1:]], progress._fields)
+    def advance(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for wanted, sums, node_id, came_by, *features in gathered(batches, rows_at_once):
+            values = np.stack([column.to_numpy(zero_copy_only=False) for column in features])
+            if np.isnan(values).any():
+                raise ValueError("cannot score a row with a missing feature")
+            so_far = np.array(sums.flatten()).reshape(len(sums), -1)
+            progress = progress_of(so_far, np.array(node_id, np.int64), np.array(came_by, np.int64))
+            for portions in passes:
+                walk(portions.value, values, wanted.to_numpy(), progress)
+            offsets = np.arange(0, so_far.size + 1, so_far.shape[1], dtype=np.int32)
+            listed = pa.ListArray.from_arrays(offsets, so_far.ravel())
+            yield pa.StructArray.from_arrays([listed, *progress[1:]], progress._fields)
 
     # Without this, a filter on the votes would be pushed below and score every row twice.
     return advance.asNondeterministic()
@@ -208,41 +236,38 @@ def _walker(walk: Callable, portions: Broadcast) -> Callable[..., Column]:
 
 def _broadcast(nodes: DataFrame) -> Broadcast:
     with _collecting:
-        return nodes.sparkSession.sparkContext.broadcast(list(_portions(nodes.toArrow())))
-
-
-def _portions(nodes: pa.Table) -> Iterator[trees.Portion]:
-    """The nodes of a pass as plain arrays. A model's whole trees go together."""
-    ordered = nodes.sort_by([(name, "ascending") for name in _NODE_ORDER])
-    column = {name: ordered[name].to_numpy() for name in ordered.column_names}
-    borders = np.flatnonzero(np.diff(column["model_no"]) | np.diff(column["tree_no"])) + 1
-    each_tree = (
-        {name: values[start:end] for name, values in column.items()}
-        for start, end in itertools.pairwise([0, *borders, len(ordered)])
-    )
-
-    def model_and_wholeness(tree: dict[str, np.ndarray]) -> tuple[int, bool]:
-        has_all_children = len(tree["depth"]) == 2 * np.count_nonzero(tree["feature_no"]) + 1
-        return int(tree["model_no"][0]), tree["depth"][0] == 0 and has_all_children
-
-    for (model_no, are_whole), run in itertools.groupby(each_tree, model_and_wholeness):
-        if are_whole:
-            yield model_no, list(map(_whole_tree, run)), None
-        else:
-            yield from ((model_no, [], _subtrees(tree)) for tree in run)
-
-
-def _whole_tree(tree: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
-    by_id = np.argsort(tree["node_id"]).astype(np.int32)
-    left, right = (
-        by_id[np.searchsorted(tree["node_id"], tree[side], sorter=by_id)]
-        for side in ("left_id", "right_id")
-    )
-    return tree["feature_no"] - 1, tree["threshold"], left, right, tree["p_somatic"]
-
-
-def _subtrees(tree: dict[str, np.ndarray]) -> tuple[np.ndarray, ...]:
-    by_id = np.argsort(tree["node_id"])
-    links = (tree[name][by_id] for name in ("threshold", "left_id", "right_id", "p_somatic"))
-    root_id = tree["node_id"][tree["depth"] == 0]
-    return tree["node_id"][by_id], tree["feature_no"][by_id] - 1, *links, root_id
+        portions = list(tree_passes.portions(nodes.toArrow()))
+        return nodes.sparkSession.sparkContext.broadcast(portions)
+
+
+def _number_passes(nodes: DataFrame, most_nodes: int) -> DataFrame:
+    """Add `pass_no`, from 0. A pass has whole trees of one model, or a part of one large tree."""
+    tree, shared_up_to = ["model_no", "tree_no"], min(most_nodes, NODES_PER_FILE)
+    starts, n_passes, n_cut, last_model, filled = [], 0, 0, None, 0
+    for model_no, tree_no, size in sorted(nodes.groupBy(*tree).count().collect()):
+        if model_no == last_model and filled + size <= shared_up_to:
+            starts.append((model_no, tree_no, n_passes - 1, None))
+            filled += size
+            continue
+        is_cut = size > most_nodes
+        starts.append((model_no, tree_no, n_passes, n_cut if is_cut else None))
+        n_passes, n_cut = n_passes + math.ceil(size / most_nodes), n_cut + is_cut * size
+        last_model, filled = model_no, size
+    schema = "model_no int, tree_no int, pass_no bigint, first_place bigint"
+    placed = nodes.join(F.broadcast(literal_rows(nodes.sparkSession, schema, starts)), tree)
+    numbered = placed.where("first_place IS NULL").select(*nodes.columns, "pass_no")
+    if not n_cut:
+        return numbered
+    cut = number_rows(placed.where("first_place IS NOT NULL"), NODE_ORDER, "place")
+    own_pass = f"pass_no + (place - first_place) DIV {most_nodes}"
+    return numbered.union(cut.selectExpr(*nodes.columns, own_pass))
+
+
+def _store_passes(numbered: DataFrame, folder: SharedPath) -> list[StoredPass]:
+    """Have tasks pack each pass into a file of its own."""
+    packed = numbered.groupBy("pass_no").applyInArrow(tree_passes.pack, PACKED_SCHEMA)
+    with freeing_shuffles(folder.spark):
+        packed.write.partitionBy("pass_no").parquet(str(folder))
+    files = folder.spark.read.schema(PACKED_SCHEMA).parquet(str(folder)).inputFiles()
+    by_number = {int(re.findall(r"/pass_no=(\d+)/", uri)[-1]): uri for uri in files}
+    return [StoredPass(by_number[number]) for number in range(len(files))]
