@@ -1,6 +1,5 @@
 """Cutting a large resource down to the loci of a cohort while it is read, before any shuffle."""
 
-import itertools
 import threading
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +9,12 @@ from somasift.functions.contigs import BLOCK_BITS
 from somasift.operators.joins import is_large
 from somasift.sources.scratch import materialize, scratch_folder
 
-# A block is broadcast as one integer.
+# A block is broadcast as one bit of a mask. A mask takes about 130 bytes on the driver.
 MOST_BROADCAST_BLOCKS = 2_000_000
+MOST_BROADCAST_MASKS = 250_000
 
 _BITS_PER_STEP = 3
+_BITS_PER_MASK = 6
 
 
 class Selection:
@@ -40,8 +41,9 @@ all_loci = Selection()
 class LocusFilter(Selection):
     """Selects the rows at or near the loci of `calls`.
 
-    The loci are broadcast. If they are too many, blocks of 8, 64, 512, ... bases stand in for them.
-    A table that is small enough to be broadcast itself is left as it is.
+    The loci are broadcast, as bit masks of 64 neighbours. If they or their masks are too many,
+    blocks of 8, 64, 512, ... bases stand in for them. A table that is small enough to be broadcast
+    itself is left as it is.
     """
 
     def __init__(self, calls: DataFrame, most_blocks: int = MOST_BROADCAST_BLOCKS) -> None:
@@ -56,9 +58,10 @@ class LocusFilter(Selection):
         if not is_large(rows):
             return rows
         with self._lock:
-            shift, blocks = self._blocks = self._blocks or self._find_blocks()
-        own = F.xxhash64(chrom, F.shiftright("pos", shift))
-        return rows.join(blocks, own == F.col("_called"), "left_semi")
+            shift, masks = self._blocks = self._blocks or self._find_blocks()
+        key, bit = _place_in_mask(chrom, F.shiftright("pos", shift))
+        is_called = (key == F.col("_called")) & (bit.bitwiseAND(F.col("_mask")) != 0)
+        return rows.join(masks, is_called, "left_semi")
 
     def overlapping(self, ranges: DataFrame) -> DataFrame:
         block = F.shiftright("pos", BLOCK_BITS).alias("block_no")
@@ -76,12 +79,18 @@ class LocusFilter(Selection):
         return self._loci
 
     def _find_blocks(self) -> tuple[int, DataFrame]:
-        blocks = self._stored_loci()
-        for shift in itertools.count(0, _BITS_PER_STEP):
-            keys = blocks.selectExpr("xxhash64(chrom, pos) AS _called")
-            if blocks.count() <= self._most_blocks:
-                return shift, F.broadcast(keys)
-            if shift >= 32:
-                return shift, keys
-            coarser = blocks.withColumn("pos", F.shiftright("pos", _BITS_PER_STEP))
-            blocks = materialize(coarser.distinct(), self._folder)
+        loci, shifts = self._stored_loci(), range(0, 32 + _BITS_PER_STEP, _BITS_PER_STEP)
+        for shift in shifts:
+            key, bit = _place_in_mask("chrom", F.shiftright("pos", shift))
+            masks = loci.groupBy(key.alias("_called")).agg(F.bit_or(bit).alias("_mask"))
+            n_masks, n_blocks = masks.selectExpr("count(*)", "sum(bit_count(_mask))").first()
+            if n_masks <= MOST_BROADCAST_MASKS and (n_blocks or 0) <= self._most_blocks:
+                return shift, F.broadcast(materialize(masks, self._folder))
+        return shifts[-1], materialize(masks, self._folder).hint("merge")
+
+
+def _place_in_mask(chrom: Column | str, block: Column) -> tuple[Column, Column]:
+    """The key of the mask that holds a block, and the block's bit in it."""
+    place = F.coalesce(block, F.lit(0)).bitwiseAND((1 << _BITS_PER_MASK) - 1).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    return F.xxhash64(chrom, F.shiftright(block, _BITS_PER_MASK)), bit
