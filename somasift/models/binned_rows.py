@@ -23,6 +23,9 @@ _DRAWS = _AT_MOST.searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np
 
 _BOTH_CLASSES = 0b11
 
+# So many rows are moved and counted together, which keeps them in the processor's cache.
+ROWS_PER_RUN = 12_000
+
 Batches = Iterable[pa.RecordBatch]
 # By tree and node: the feature and cut to go on by, or None for a node whose rows are wanted.
 Routes = Mapping[int, Mapping[int, tuple[int, int] | None]]
@@ -54,6 +57,17 @@ class Rules(NamedTuple):
         return mixed.argsort(axis=1)[:, : math.isqrt(self.n_features)].T.copy()
 
 
+class _Run(NamedTuple):
+    """Rows on their way down a subtree: where their bins start, their draws and their slots.
+
+    With `n` open nodes, a row at the open node `k` has the slot `label * n + k`.
+    """
+
+    rows: np.ndarray
+    draws: np.ndarray
+    slots: np.ndarray
+
+
 def pack_block(batches: Batches, cuts: list[list[float]], rules: Rules) -> Batches:
     """From rows of features, label and `block`: one row with all their bins and labels."""
     parts = []
@@ -103,25 +117,19 @@ def grow_subtree(dealt: pa.Table, rules: Rules) -> pa.Table:
     tree, top = dealt["tree"][0].as_py(), dealt["node"][0].as_py()
     bins = np.frombuffer(b"".join(dealt["bins"].to_pylist()), rules.bin_type)
     draws = np.frombuffer(b"".join(dealt["draws"].to_pylist()), np.uint8).astype(float)
-    rows = np.arange(0, len(bins), rules.n_features + 1)
-    levels = [_leaves(tree, [top], draws.sum(), (draws * bins[rows + rules.n_features]).sum())]
-    opened, at = np.flatnonzero(rules.may_split(levels[0])), np.zeros_like(rows)
+    labels = bins[rules.n_features :: rules.n_features + 1]
+    levels = [_leaves(tree, [top], draws.sum(), (draws * labels).sum())]
+    opened, runs = np.flatnonzero(rules.may_split(levels[0])), _first_runs(labels, draws, rules)
     while n_open := len(opened):
         tried = rules.tried_features(tree, levels[-1]["node"][opened])
-        first_cell = (bins[rules.n_features :].take(rows) * np.intp(n_open) + at) * rules.n_bins
-        cells = (first_cell + bins.take(rows + feature.take(at)) for feature in tried)
-        shape = 2, n_open, rules.n_bins
-        counts = (np.bincount(own, draws, math.prod(shape)).reshape(shape) for own in cells)
+        counts, runs = _count_runs(runs, bins, tried, rules.n_bins)
         parents, children = _split(levels[-1][opened], tried, counts, rules)
         levels[-1][opened] = parents
         levels.append(children)
 
         opened, places = np.flatnonzero(rules.may_split(children)), np.full(2 * n_open, -1)
         places[np.flatnonzero(parents["feature"].repeat(2) >= 0)[opened]] = np.arange(len(opened))
-        goes_right = bins.take(rows + parents["feature"].take(at)) > parents["cut"].take(at)
-        at = places.take(2 * at + goes_right)
-        going = np.flatnonzero(at >= 0)
-        rows, draws, at = rows.take(going), draws.take(going), at.take(going)
+        runs = _moved_runs(runs, bins, parents, places)
     nodes = pruned(np.concatenate(levels))
     return as_table(nodes).append_column("is_top", pa.array(nodes["node"] == top))
 
@@ -151,6 +159,48 @@ def _leaves(tree: int, numbers: Iterable[int], n: np.ndarray, somatic: np.ndarra
     return nodes
 
 
+def _first_runs(labels: np.ndarray, draws: np.ndarray, rules: Rules) -> Iterator[_Run]:
+    for start in range(0, len(draws), ROWS_PER_RUN):
+        end = min(start + ROWS_PER_RUN, len(draws))
+        rows = np.arange(start, end) * (rules.n_features + 1)
+        yield _Run(rows, draws[start:end], labels[start:end].astype(np.intp))
+
+
+def _count_runs(
+    runs: Iterable[_Run], bins: np.ndarray, tried: np.ndarray, n_bins: int
+) -> tuple[np.ndarray, list[_Run]]:
+    """The draws by tried feature, label, open node and bin, and the runs that were counted."""
+    by_slot, counted = np.tile(tried, 2), []
+    counts = np.zeros((len(tried), by_slot.shape[1] * n_bins))
+    for run in runs:
+        first_cell = run.slots * n_bins
+        for features, own in zip(by_slot, counts):
+            places = features.take(run.slots)
+            places += run.rows
+            np.add.at(own, np.add(first_cell, bins.take(places), out=places), run.draws)
+        counted.append(run)
+    return counts.reshape(len(tried), 2, -1, n_bins), counted
+
+
+def _moved_runs(
+    runs: list[_Run], bins: np.ndarray, parents: np.ndarray, places: np.ndarray
+) -> Iterator[_Run]:
+    """Empty `runs` into those of the next level. `places` numbers the open children, else -1."""
+    features, cuts = np.tile(parents["feature"], 2), np.tile(parents["cut"], 2).astype(bins.dtype)
+    below = np.append(places, np.where(places < 0, -1, places + places.max() + 1))
+    held, n_held = [], 0
+    while runs:
+        rows, draws, slots = runs.pop()
+        goes_right = bins.take(rows + features.take(slots)) > cuts.take(slots)
+        moved = _Run(rows, draws, below.take(slots + slots + goes_right))
+        going = np.flatnonzero(moved.slots >= 0)
+        held.append(moved if len(going) == len(rows) else _Run(*(c.take(going) for c in moved)))
+        n_held += len(going)
+        if 2 * n_held >= ROWS_PER_RUN or not runs:
+            yield held[0] if len(held) == 1 else _Run(*map(np.concatenate, zip(*held)))
+            held, n_held = [], 0
+
+
 def _unpacked(blocks: Batches, rules: Rules) -> Iterator[tuple[int, np.ndarray]]:
     for batch in blocks:
         for block, packed in zip(batch["block"].to_pylist(), batch["bins"]):
