@@ -13,6 +13,9 @@ import numpy as np
 # than following each row's own path.
 SMALL_TREE_NODES = 511
 REMEMBERED_TESTS = 1024
+# So many rows go through the trees together, which keeps their values in the processor's cache.
+ROWS_PER_WALK = 10_000
+LEVELS_PER_CHECK = 3
 
 # Among a row's credits, the roots and the leaves follow the features.
 _ROOT, _LEAF = -2, -1
@@ -70,7 +73,8 @@ def add_leaves(
             for at, feature, p_somatic in _visits(Subtrees(*cut), values, rows, progress):
                 total[at] += np.where(feature < 0, p_somatic, 0)
         elif rows.size:
-            total[rows] = sum_of_leaves(whole, values.take(rows, axis=1), total[rows])
+            own = values if rows.size == len(total) else values.take(rows, axis=1)
+            total[rows] = sum_of_leaves(whole, own, total[rows])
 
 
 def add_credits(
@@ -112,7 +116,7 @@ def sum_of_leaves(
     """For each column of `values` (features by rows), `start` plus the leaves that it reaches."""
 
     # The trees of a forest repeat the same few hundred tests.
-    @lru_cache(REMEMBERED_TESTS)
+    @lru_cache(REMEMBERED_TESTS * ROWS_PER_WALK // max(values.shape[1], ROWS_PER_WALK))
     def passes(feature: int, threshold: float) -> np.ndarray:
         return -(values[feature] <= threshold).view(np.uint8)
 
@@ -158,12 +162,20 @@ def _test_every_node(tree: Tree, passes: Callable[[int, float], np.ndarray]) ->
 
 
 def _follow_paths(tree: Tree, values: np.ndarray) -> np.ndarray:
-    """Move the rows that are not at a leaf yet down one level at a time."""
-    reached = np.zeros(values.shape[1], dtype=np.intp)
-    rows = np.arange(values.shape[1])
-    while rows.size:
-        node = reached[rows]
-        goes_left = values[tree.feature[node], rows] <= tree.threshold[node]
-        reached[rows] = node = np.where(goes_left, tree.left[node], tree.right[node])
-        rows = rows[tree.feature[node] >= 0]
-    return tree.p_somatic[reached]
+    """Move rows down a level at a time. A leaf leads to itself, so few levels need a check."""
+    is_split, n_rows, flat = tree.feature >= 0, values.shape[1], values.ravel()
+    first_value = tree.feature.clip(0) * np.intp(n_rows)
+    itself = np.arange(len(is_split))
+    links = np.column_stack([np.where(is_split, side, itself) for side in (tree.right, tree.left)])
+    reached = np.empty(n_rows, dtype=np.intp)
+    for start in range(0, n_rows, ROWS_PER_WALK):
+        rows = np.arange(start, min(start + ROWS_PER_WALK, n_rows))
+        node = np.zeros_like(rows)
+        while rows.size:
+            for _ in range(LEVELS_PER_CHECK):
+                goes_left = flat.take(first_value.take(node) + rows) <= tree.threshold.take(node)
+                node = links.take(node + node + goes_left)
+            reached[rows] = node
+            going = np.flatnonzero(is_split.take(node))
+            rows, node = rows.take(going), node.take(going)
+    return tree.p_somatic.take(reached)
