@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from somasift.errors import InputError
 from somasift.functions.numbers import nan_to_null
 from somasift.operators.cleaning import distinct_sites
-from somasift.operators.joins import BLOCK, join_in_blocks, join_lookup, join_per_group
+from somasift.operators.joins import BLOCK, join_in_blocks, join_lookup, join_per_group, join_tables
 from somasift.operators.panel import with_panel_scores
 from somasift.schemas import (
     CALL_IDENTITY,
@@ -50,7 +50,7 @@ def join_resources(sites: DataFrame, resources: Resources) -> DataFrame:
     for keys in [keys for keys, lookup in lookups.items() if BLOCK in lookup.columns]:
         sites = join_in_blocks(sites, lookups.pop(keys), keys)
     for keys, lookup in lookups.items():
-        sites = sites.join(lookup, list(keys), "left")
+        sites = join_tables(sites, lookup, keys, "left")
     return sites.drop(BLOCK).fillna(0, [*SOURCES, NONCODING_FLAG])
 
 
