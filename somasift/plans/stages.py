@@ -23,6 +23,7 @@ from somasift.operators import (
     protein,
     splits,
 )
+from somasift.operators.joins import join_tables
 from somasift.operators.loci import LocusFilter
 from somasift.plans.cohort import ANNOTATION_INPUTS, MODELS, Cohort
 from somasift.schemas import CALL_IDENTITY, LABEL, SITE, VARIANT
@@ -74,10 +75,10 @@ def store_annotations(
     sites, parts = cleaning.distinct_sites(labelled), []
     if annotate != "all":
         nearby = cohort.annotations_at(LocusFilter(labelled))
-        parts.append(nearby.join(sites, list(SITE), "left_semi"))
+        parts.append(join_tables(nearby, sites, SITE, "left_semi"))
     if annotate == "missing":
         parts = [materialize(parts[0])]
-        sites = sites.join(parts[0], list(SITE), "left_anti")
+        sites = join_tables(sites, parts[0], SITE, "left_anti")
     if annotate != "none":
         regions, tiles = cohort["gene_features"], cohort["ref_tiles"]
         parts.append(annotation.computed_annotations(sites, regions, tiles))
