@@ -16,7 +16,7 @@ from somasift.functions.numbers import ratio_or_zero
 from somasift.functions.poisson import poisson_at_least
 from somasift.operators.genome import with_bases
 from somasift.operators.intervals import containing_regions
-from somasift.operators.joins import join_lookup
+from somasift.operators.joins import join_lookup, join_tables
 from somasift.operators.ordering import over_earlier_rows
 from somasift.operators.protein import on_strand, with_coding_parts
 from somasift.schemas import LOCUS, SITE
@@ -128,7 +128,7 @@ def _mutated_codons(calls: DataFrame, stretches: DataFrame, runs: DataFrame) ->
     single = calls.where("length(ref) = 1 AND length(alt) = 1").groupBy(*SITE)
     sites = materialize(single.agg(F.expr("count(*) AS n_calls")))
     in_genes = containing_regions(sites, stretches, keep=["gene", "strand", "step", "origin"])
-    placed = sites.join(in_genes, list(LOCUS)).withColumn("alt", F.upper("alt")).select(
+    placed = join_tables(sites, in_genes, LOCUS).withColumn("alt", F.upper("alt")).select(
         "gene",
         "n_calls",
         on_strand("alt").alias("base"),
