@@ -6,7 +6,7 @@ only NumPy and PyArrow and is shipped by value, so executors do not need the lib
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -117,6 +117,25 @@ def grow_subtree(dealt: pa.Table, rules: Rules) -> pa.Table:
     tree, top = dealt["tree"][0].as_py(), dealt["node"][0].as_py()
     bins = np.frombuffer(b"".join(dealt["bins"].to_pylist()), rules.bin_type)
     draws = np.frombuffer(b"".join(dealt["draws"].to_pylist()), np.uint8).astype(float)
+    nodes = _grown(tree, top, bins, draws, rules)
+    return as_table(nodes).append_column("is_top", pa.array(nodes["node"] == top))
+
+
+def grow_trees(blocks: Batches, shares: Sequence[range], rules: Rules) -> Batches:
+    """The whole trees of one `share`, from a copy of the blocks of a forest that has few rows."""
+    if not (held := list(blocks)):
+        return
+    unpacked = list(_unpacked(held, rules))
+    by_row = np.hstack([bins for _, bins in unpacked]).T.copy()
+    for tree in shares[held[0]["share"][0].as_py()]:
+        draws = np.concatenate([_draws(tree, *block, rules) for block in unpacked])
+        if (rows := np.flatnonzero(draws > 0)).size:
+            bins, draws = by_row.take(rows, axis=0).ravel(), draws.take(rows).astype(float)
+            yield from as_table(_grown(tree, 1, bins, draws, rules)).to_batches()
+
+
+def _grown(tree: int, top: int, bins: np.ndarray, draws: np.ndarray, rules: Rules) -> np.ndarray:
+    """The pruned nodes from `top` down. `bins` has the bins and label of one row after another."""
     labels = bins[rules.n_features :: rules.n_features + 1]
     levels = [_leaves(tree, [top], draws.sum(), (draws * labels).sum())]
     opened, runs = np.flatnonzero(rules.may_split(levels[0])), _first_runs(labels, draws, rules)
@@ -130,8 +149,7 @@ def grow_subtree(dealt: pa.Table, rules: Rules) -> pa.Table:
         opened, places = np.flatnonzero(rules.may_split(children)), np.full(2 * n_open, -1)
         places[np.flatnonzero(parents["feature"].repeat(2) >= 0)[opened]] = np.arange(len(opened))
         runs = _moved_runs(runs, bins, parents, places)
-    nodes = pruned(np.concatenate(levels))
-    return as_table(nodes).append_column("is_top", pa.array(nodes["node"] == top))
+    return pruned(np.concatenate(levels))
 
 
 def pruned(nodes: np.ndarray) -> np.ndarray:
@@ -208,11 +226,16 @@ def _unpacked(blocks: Batches, rules: Rules) -> Iterator[tuple[int, np.ndarray]]
             yield block, bins.reshape(rules.n_features + 1, -1)
 
 
+def _draws(tree: int, block: int, bins: np.ndarray, rules: Rules) -> np.ndarray:
+    """How often a tree's bootstrap sample draws each row of a block."""
+    random = np.random.default_rng([rules.seed, tree, block + 1])
+    return _DRAWS.take(random.integers(len(_DRAWS), size=bins.shape[1], dtype=np.uint16))
+
+
 def _reached(block: int, bins: np.ndarray, routes: Routes, rules: Rules) -> Iterator[tuple]:
     """Tree, node, rows and their draws, for the wanted nodes that this block has draws in."""
     for tree, route in routes.items():
-        random = np.random.default_rng([rules.seed, tree, block + 1])
-        draws = _DRAWS.take(random.integers(len(_DRAWS), size=bins.shape[1], dtype=np.uint16))
+        draws = _draws(tree, block, bins, rules)
         waiting = [(1, np.flatnonzero(draws > 0))]
         while waiting:
             node, rows = waiting.pop()

@@ -47,16 +47,35 @@ def grow_forest(
     `rows` has a column for each list of `cuts`, and then the label. Its partitions must be of
     bounded size and in a fixed order, as those of a `TrainingSet` are.
     """
-    spark, n_bins = rows.sparkSession, max(map(len, cuts)) + 1
+    n_bins = max(map(len, cuts)) + 1
     rules = Rules(len(cuts), n_bins, settings.max_depth, settings.min_gain, settings.seed % 2**64)
     most_draws = MOST_DRAWS_PER_SUBTREE * USUAL_BINS // max(n_bins, USUAL_BINS)
     pack = partial(binned_rows.pack_block, cuts=cuts, rules=rules)
     in_blocks = rows.select("*", F.spark_partition_id())
     blocks = materialize(in_blocks.mapInArrow(pack, "block int, bins binary"))
-
-    upper, tops = np.empty(0, NODE), [(tree, 1) for tree in range(settings.n_trees)]
     if n_rows > most_draws:
-        upper, tops = _split_large_nodes(blocks, tops, most_draws, rules)
+        nodes = _divided_trees(blocks, settings.n_trees, n_rows, most_draws, rules, folder)
+    else:
+        nodes = _whole_trees(blocks, settings.n_trees, rules, folder)
+    return _with_thresholds(nodes, cuts)
+
+
+def _whole_trees(blocks: DataFrame, n_trees: int, rules: Rules, folder: SharedPath) -> DataFrame:
+    """For rows that fit one subtree. Each task gets them once, for an equal share of the trees."""
+    n_tasks = min(n_trees, blocks.sparkSession.sparkContext.defaultParallelism)
+    shares = [range(first, n_trees, n_tasks) for first in range(n_tasks)]
+    copies = blocks.selectExpr("*", f"explode(sequence(0, {n_tasks - 1})) AS share")
+    grow = partial(binned_rows.grow_trees, shares=shares, rules=rules)
+    nodes = copies.repartitionById(n_tasks, "share").mapInArrow(grow, NODE_SCHEMA)
+    with freeing_shuffles(blocks.sparkSession):
+        return materialize(nodes, folder)
+
+
+def _divided_trees(
+    blocks: DataFrame, n_trees: int, n_rows: int, most_draws: int, rules: Rules, folder: SharedPath
+) -> DataFrame:
+    spark, roots = blocks.sparkSession, [(tree, 1) for tree in range(n_trees)]
+    upper, tops = _split_large_nodes(blocks, roots, most_draws, rules)
 
     n_cores, tasks_per_tree = spark.sparkContext.defaultParallelism, n_rows / most_draws
     routes, lower = _routes(upper, tops), []
@@ -71,7 +90,10 @@ def grow_forest(
     each_tree = np.split(upper, np.flatnonzero(upper["node"] == 1)[1:])
     kept = binned_rows.as_table(np.concatenate(list(map(binned_rows.pruned, each_tree))))
     below = (nodes.where("NOT is_top").drop("is_top") for nodes in lower)
-    nodes = reduce(DataFrame.union, below, materialize(spark.createDataFrame(kept), folder))
+    return reduce(DataFrame.union, below, materialize(spark.createDataFrame(kept), folder))
+
+
+def _with_thresholds(nodes: DataFrame, cuts: Sequence[Sequence[float]]) -> DataFrame:
     borders = F.from_json(F.lit(json.dumps(cuts)), "array<array<double>>")
     threshold = borders[F.col("feature")][F.col("cut")]
     return nodes.withColumn("threshold", F.when(F.col("feature") >= 0, threshold))
