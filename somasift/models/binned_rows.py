@@ -17,6 +17,9 @@ import pyarrow as pa
 NODE_SCHEMA = "tree long, node long, n long, somatic long, feature long, cut long, gain double"
 NODE = np.dtype([tuple(field.split()) for field in NODE_SCHEMA.replace("long", "i8").split(",")])
 
+# If a block has each distinct row once, `copy_of` numbers the one that each training row equals.
+BLOCK_SCHEMA = "block int, bins binary, copy_of binary"
+
 # Equally likely quantiles of how often a bootstrap sample draws a row: Poisson with mean 1.
 _AT_MOST = np.cumsum([1 / math.e / math.factorial(n) for n in range(12)])
 _DRAWS = _AT_MOST.searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
@@ -77,14 +80,14 @@ def pack_block(batches: Batches, cuts: list[list[float]], rules: Rules) -> Batch
             raise ValueError("cannot train on a missing feature or a label other than 0 and 1")
         parts.append(np.array([*map(np.searchsorted, cuts, values), labels], rules.bin_type))
     if parts:
-        yield pa.record_batch({"block": block[:1], "bins": [np.hstack(parts).tobytes()]})
+        yield _merged(block[0], np.hstack(parts))
 
 
 def count_bins(blocks: Batches, routes: Routes, rules: Rules) -> Batches:
     """Per wanted node, the draws of these blocks by tried feature, label and bin."""
     totals = defaultdict(int)
-    for block, bins in _unpacked(blocks, rules):
-        for tree, node, rows, draws in _reached(block, bins, routes, rules):
+    for block, bins, copy_of in _unpacked(blocks, rules):
+        for tree, node, rows, draws in _reached(block, bins, routes, rules, copy_of):
             by_label = bins[-1].take(rows) * np.intp(rules.n_bins)
             cells = (by_label + bins[f].take(rows) for (f,) in rules.tried_features(tree, [node]))
             totals[tree, node] += np.array([np.bincount(c, draws, 2 * rules.n_bins) for c in cells])
@@ -105,9 +108,9 @@ def split_counted(counted: pa.Table, rules: Rules) -> pa.Table:
 
 def deal_rows(blocks: Batches, routes: Routes, rules: Rules) -> Batches:
     """Per block and wanted node, the rows that reach it and how often each was drawn."""
-    for block, bins in _unpacked(blocks, rules):
+    for block, bins, copy_of in _unpacked(blocks, rules):
         by_row = bins.T.copy()
-        for tree, node, rows, draws in _reached(block, bins, routes, rules):
+        for tree, node, rows, draws in _reached(block, bins, routes, rules, copy_of):
             fields = tree, node, by_row.take(rows, axis=0).tobytes(), draws.tobytes()
             yield pa.record_batch([[field] for field in fields], ["tree", "node", "bins", "draws"])
 
@@ -116,8 +119,7 @@ def grow_subtree(dealt: pa.Table, rules: Rules) -> pa.Table:
     """One node, which `is_top`, and all below it, from what `deal_rows` gave for it."""
     tree, top = dealt["tree"][0].as_py(), dealt["node"][0].as_py()
     bins = np.frombuffer(b"".join(dealt["bins"].to_pylist()), rules.bin_type)
-    draws = np.frombuffer(b"".join(dealt["draws"].to_pylist()), np.uint8).astype(float)
-    nodes = _grown(tree, top, bins, draws, rules)
+    nodes = _grown(tree, top, bins, _dealt_draws(dealt, rules), rules)
     return as_table(nodes).append_column("is_top", pa.array(nodes["node"] == top))
 
 
@@ -126,7 +128,7 @@ def grow_trees(blocks: Batches, shares: Sequence[range], rules: Rules) -> Batche
     if not (held := list(blocks)):
         return
     unpacked = list(_unpacked(held, rules))
-    by_row = np.hstack([bins for _, bins in unpacked]).T.copy()
+    by_row = np.hstack([bins for _, bins, _ in unpacked]).T.copy()
     for tree in shares[held[0]["share"][0].as_py()]:
         draws = np.concatenate([_draws(tree, *block, rules) for block in unpacked])
         if (rows := np.flatnonzero(draws > 0)).size:
@@ -219,23 +221,52 @@ def _moved_runs(
             held, n_held = [], 0
 
 
-def _unpacked(blocks: Batches, rules: Rules) -> Iterator[tuple[int, np.ndarray]]:
+def _merged(block: int, bins: np.ndarray) -> pa.RecordBatch:
+    """A block's row. Rows equal in bins and label become one, if that spares a fifth of them."""
+    whole_rows = bins.T.copy().view(f"V{len(bins) * bins.itemsize}").ravel()
+    _, distinct, copy_of = np.unique(whole_rows, return_index=True, return_inverse=True)
+    if 5 * len(distinct) > 4 * len(whole_rows):
+        packed = bins.tobytes(), b""
+    else:
+        packed = bins.take(distinct, axis=1).tobytes(), copy_of.astype(np.int32).tobytes()
+    columns = np.array([block], np.int32), *([field] for field in packed)
+    return pa.record_batch(list(columns), ["block", "bins", "copy_of"])
+
+
+def _unpacked(blocks: Batches, rules: Rules) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in blocks:
-        for block, packed in zip(batch["block"].to_pylist(), batch["bins"]):
+        for block, packed, numbers in zip(batch["block"], batch["bins"], batch["copy_of"]):
             bins = np.frombuffer(packed.as_buffer(), rules.bin_type)
-            yield block, bins.reshape(rules.n_features + 1, -1)
+            copy_of = np.frombuffer(numbers.as_py(), np.int32).astype(np.intp)
+            yield block.as_py(), bins.reshape(rules.n_features + 1, -1), copy_of
+
+
+def _draws(
+    tree: int, block: int, bins: np.ndarray, copy_of: Sequence[int], rules: Rules
+) -> np.ndarray:
+    """How often a tree's bootstrap sample draws each row of a block, all its copies together."""
+    random, n_rows = np.random.default_rng([rules.seed, tree, block + 1]), bins.shape[1]
+    draws = _DRAWS.take(random.integers(len(_DRAWS), size=len(copy_of) or n_rows, dtype=np.uint16))
+    if not len(copy_of):
+        return draws
+    summed = np.bincount(copy_of, draws)
+    return summed.astype(np.min_scalar_type(int(summed.max())))
 
 
-def _draws(tree: int, block: int, bins: np.ndarray, rules: Rules) -> np.ndarray:
-    """How often a tree's bootstrap sample draws each row of a block."""
-    random = np.random.default_rng([rules.seed, tree, block + 1])
-    return _DRAWS.take(random.integers(len(_DRAWS), size=bins.shape[1], dtype=np.uint16))
+def _dealt_draws(dealt: pa.Table, rules: Rules) -> np.ndarray:
+    """Each block sent its draws in the smallest type that holds them."""
+    row_size, parts = (rules.n_features + 1) * rules.bin_type.itemsize, []
+    for bins, draws in zip(dealt["bins"], dealt["draws"].to_pylist()):
+        parts.append(np.frombuffer(draws, f"u{len(draws) * row_size // len(bins.as_buffer())}"))
+    return np.concatenate(parts, dtype=float)
 
 
-def _reached(block: int, bins: np.ndarray, routes: Routes, rules: Rules) -> Iterator[tuple]:
+def _reached(
+    block: int, bins: np.ndarray, routes: Routes, rules: Rules, copy_of: Sequence[int] = ()
+) -> Iterator[tuple]:
     """Tree, node, rows and their draws, for the wanted nodes that this block has draws in."""
     for tree, route in routes.items():
-        draws = _draws(tree, block, bins, rules)
+        draws = _draws(tree, block, bins, copy_of, rules)
         waiting = [(1, np.flatnonzero(draws > 0))]
         while waiting:
             node, rows = waiting.pop()

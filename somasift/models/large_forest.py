@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from somasift.config import ForestSettings
 from somasift.models import binned_rows
-from somasift.models.binned_rows import NODE, NODE_SCHEMA, Routes, Rules
+from somasift.models.binned_rows import BLOCK_SCHEMA, NODE, NODE_SCHEMA, Routes, Rules
 from somasift.sources.paths import SharedPath
 from somasift.sources.scratch import freeing_shuffles, materialize, stage_scratch
 
@@ -52,7 +52,7 @@ def grow_forest(
     most_draws = MOST_DRAWS_PER_SUBTREE * USUAL_BINS // max(n_bins, USUAL_BINS)
     pack = partial(binned_rows.pack_block, cuts=cuts, rules=rules)
     in_blocks = rows.select("*", F.spark_partition_id())
-    blocks = materialize(in_blocks.mapInArrow(pack, "block int, bins binary"))
+    blocks = materialize(in_blocks.mapInArrow(pack, BLOCK_SCHEMA))
     if n_rows > most_draws:
         nodes = _divided_trees(blocks, settings.n_trees, n_rows, most_draws, rules, folder)
     else:
