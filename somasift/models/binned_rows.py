@@ -83,6 +83,13 @@ def pack_block(batches: Batches, cuts: list[list[float]], rules: Rules) -> Batch
         yield _merged(block[0], np.hstack(parts))
 
 
+def narrow_blocks(blocks: Batches, places: Sequence[int], rules: Rules) -> Batches:
+    """The blocks that `rules` describe, with only the features at these `places`."""
+    for block, bins, copy_of in _unpacked(blocks, rules):
+        kept = bins[[*places, -1]]
+        yield _merged(block, kept.take(copy_of, axis=1) if len(copy_of) else kept)
+
+
 def count_bins(blocks: Batches, routes: Routes, rules: Rules) -> Batches:
     """Per wanted node, the draws of these blocks by tried feature, label and bin."""
     totals = defaultdict(int)

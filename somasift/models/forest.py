@@ -123,10 +123,12 @@ class TrainingSet:
         self.features = tuple(features)
         self._label = label
         self._thresholds = thresholds
-        self._folder = folder or scratch_folder(rows.sparkSession)
+        self._scratch = scratch_folder(rows.sparkSession)
+        self._folder = folder or self._scratch
         self._n_rows = rows.count()
         self._lock = threading.Lock()
         self._chosen: dict[tuple, list[Cuts]] = {}
+        self._binned: dict[tuple, DataFrame] = {}
         values = [label, *reversed(features)]
         # Copies of a row travel as a count, in runs that go to different tasks. There they become
         # rows again, so that the bootstrap draws each of them on its own.
@@ -170,13 +172,14 @@ class TrainingSet:
     ) -> Forest:
         given = self._thresholds or {}
         # Binning needs a cut even for a constant feature.
-        cuts = [sorted({*chosen[name], *given.get(name, ())}) or [0.0] for name in features]
+        every = [sorted({*chosen[name], *given.get(name, ())}) or [0.0] for name in self.features]
+        places = list(map(self.features.index, features))
+        cuts = [every[place] for place in places]
         rows = self._rows.where(where)
         if not (n_rows := rows.count()):
             raise InputError(f"there are no rows to train on where {where}")
         if n_rows > MOST_MLLIB_ROWS:
-            values = rows.select(*(F.col(name).cast("double") for name in (*features, self._label)))
-            nodes = large_forest.grow_forest(values, n_rows, cuts, settings, self._folder)
+            nodes = self._grow(settings, where, n_rows, every, places)
             return LargeForest(nodes, features, settings, cuts)
         # MLlib looks for distinct values in a sample of the limit's square, and then keeps only as
         # many bins as it saw. A limit this high costs nothing, and lets it see even a rare bin.
@@ -195,6 +198,20 @@ class TrainingSet:
         model = learner.fit(_with_bin_vector(rows, features, cuts).select("features", label))
         return Forest(model, features, settings, cuts)
 
+    def _grow(
+        self, settings: ForestSettings, where: str, n_rows: int, cuts: list, places: list[int]
+    ) -> DataFrame:
+        """The nodes of a large forest. Those that leave features out share one table of bins."""
+        doubles = (F.col(name).cast("double") for name in (*self.features, self._label))
+        rows, binning = self._rows.where(where).select(*doubles), (where, *map(tuple, cuts))
+        if places == list(range(len(cuts))):
+            return large_forest.grow_forest(rows, n_rows, cuts, settings, self._folder)
+        with self._lock:
+            if binning not in self._binned:
+                self._binned[binning] = large_forest.bin_rows(rows, cuts, self._scratch)
+        blocks = self._binned[binning]
+        return large_forest.grow_on_bins(blocks, places, n_rows, cuts, settings, self._folder)
+
 
 def train_forest(
     rows: DataFrame,

@@ -47,12 +47,34 @@ def grow_forest(
     `rows` has a column for each list of `cuts`, and then the label. Its partitions must be of
     bounded size and in a fixed order, as those of a `TrainingSet` are.
     """
-    n_bins = max(map(len, cuts)) + 1
-    rules = Rules(len(cuts), n_bins, settings.max_depth, settings.min_gain, settings.seed % 2**64)
-    most_draws = MOST_DRAWS_PER_SUBTREE * USUAL_BINS // max(n_bins, USUAL_BINS)
-    pack = partial(binned_rows.pack_block, cuts=cuts, rules=rules)
+    return grow_on_bins(bin_rows(rows, cuts), range(len(cuts)), n_rows, cuts, settings, folder)
+
+
+def bin_rows(
+    rows: DataFrame, cuts: Sequence[Sequence[float]], folder: SharedPath | None = None
+) -> DataFrame:
+    """The `rows` of `grow_forest` as stored blocks of bins, on which many forests can grow."""
+    pack = partial(binned_rows.pack_block, cuts=cuts, rules=_rules(cuts, ForestSettings()))
     in_blocks = rows.select("*", F.spark_partition_id())
-    blocks = materialize(in_blocks.mapInArrow(pack, BLOCK_SCHEMA))
+    return materialize(in_blocks.mapInArrow(pack, BLOCK_SCHEMA), folder)
+
+
+@stage_scratch()
+def grow_on_bins(
+    blocks: DataFrame,
+    places: Sequence[int],
+    n_rows: int,
+    cuts: Sequence[Sequence[float]],
+    settings: ForestSettings,
+    folder: SharedPath,
+) -> DataFrame:
+    """`grow_forest` on what `bin_rows` made with these `cuts`, with the features at `places`."""
+    rules = _rules(cuts, settings)
+    if list(places) != list(range(len(cuts))):
+        narrow = partial(binned_rows.narrow_blocks, places=places, rules=rules)
+        blocks = materialize(blocks.mapInArrow(narrow, BLOCK_SCHEMA))
+        rules, cuts = rules._replace(n_features=len(places)), [cuts[place] for place in places]
+    most_draws = MOST_DRAWS_PER_SUBTREE * USUAL_BINS // max(rules.n_bins, USUAL_BINS)
     if n_rows > most_draws:
         nodes = _divided_trees(blocks, settings.n_trees, n_rows, most_draws, rules, folder)
     else:
@@ -60,6 +82,11 @@ def grow_forest(
     return _with_thresholds(nodes, cuts)
 
 
+def _rules(cuts: Sequence[Sequence[float]], settings: ForestSettings) -> Rules:
+    n_bins = max(map(len, cuts)) + 1
+    return Rules(len(cuts), n_bins, settings.max_depth, settings.min_gain, settings.seed % 2**64)
+
+
 def _whole_trees(blocks: DataFrame, n_trees: int, rules: Rules, folder: SharedPath) -> DataFrame:
     """For rows that fit one subtree. Each task gets them once, for an equal share of the trees."""
     n_tasks = min(n_trees, blocks.sparkSession.sparkContext.defaultParallelism)

@@ -1,10 +1,13 @@
 """Work that trees and forests share, on made-up points and with the limits set low."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from somasift.config import ForestSettings
 from somasift.models import large_forest
 from somasift.models.forest import TrainingSet
+from somasift.sources.scratch import scratch_folder
 from tests.support import frame, rows_of
 from tests.test_large_forest import NAMES, SCHEMA, points
 
@@ -28,3 +31,13 @@ def test_few_rows_are_not_shuffled_once_per_tree(train, monkeypatch):
         divided = rows_of(train.fit(many_trees).model)
     monkeypatch.setattr(large_forest, "_subtrees", lambda *_: pytest.fail("dealt to each tree"))
     assert rows_of(train.fit(many_trees).model) == divided
+
+
+def test_forests_on_some_of_the_features_bin_the_rows_once(spark, train, monkeypatch):
+    monkeypatch.setattr(large_forest, "bin_rows", Mock(wraps=large_forest.bin_rows))
+    forests = [train.fit(SETTINGS, features=some) for some in (["b", "a"], ["flat", "c", "a"])]
+    assert large_forest.bin_rows.call_count == 1
+    for forest in forests:
+        rows = train._rows.select(*forest.features, "label")
+        alone = large_forest.grow_forest(rows, 900, forest.cuts, SETTINGS, scratch_folder(spark))
+        assert rows_of(forest.model) == rows_of(alone)
