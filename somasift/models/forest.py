@@ -148,17 +148,23 @@ class TrainingSet:
     ) -> Forest:
         """Fit a forest on the rows that meet `where`, with all features or only some."""
         (cuts,) = self._cuts(settings, [where])
-        return self._fit(settings, where, tuple(features or self.features), cuts)
+        (n_rows,) = self._sizes([where])
+        return self._fit(settings, tuple(features or self.features), where, n_rows, cuts)
 
     def fit_parts(self, settings: ForestSettings, parts: Sequence[str]) -> list[Forest]:
         """Fit a forest per condition, side by side. One search finds each part's own cuts."""
-        cuts = dict(zip(parts, self._cuts(settings, parts)))
         return map_jobs(
             self._rows.sparkSession,
-            lambda where: self._fit(settings, where, self.features, cuts[where]),
-            parts,
+            lambda part: self._fit(settings, self.features, *part),
+            zip(parts, self._sizes(parts), self._cuts(settings, parts)),
         )
 
+    def _sizes(self, parts: Sequence[str]) -> Sequence[int]:
+        """The rows of all parts, counted in one pass at most."""
+        if list(parts) == ["true"]:
+            return [self._n_rows]
+        return self._rows.selectExpr(*(f"count_if({where})" for where in parts)).first()
+
     def _cuts(self, settings: ForestSettings, parts: Sequence[str]) -> list[Cuts]:
         n_levels = settings.split_levels if self._thresholds is None else 0
         search = tuple(parts), n_levels, settings.max_bins
@@ -168,7 +174,12 @@ class TrainingSet:
         return self._chosen[search]
 
     def _fit(
-        self, settings: ForestSettings, where: str, features: tuple[str, ...], chosen: Cuts
+        self,
+        settings: ForestSettings,
+        features: tuple[str, ...],
+        where: str,
+        n_rows: int,
+        chosen: Cuts,
     ) -> Forest:
         given = self._thresholds or {}
         # Binning needs a cut even for a constant feature.
@@ -176,7 +187,7 @@ class TrainingSet:
         places = list(map(self.features.index, features))
         cuts = [every[place] for place in places]
         rows = self._rows.where(where)
-        if not (n_rows := rows.count()):
+        if not n_rows:
             raise InputError(f"there are no rows to train on where {where}")
         if n_rows > MOST_MLLIB_ROWS:
             nodes = self._grow(settings, where, n_rows, every, places)

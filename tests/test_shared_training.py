@@ -41,3 +41,12 @@ def test_forests_on_some_of_the_features_bin_the_rows_once(spark, train, monkeyp
         rows = train._rows.select(*forest.features, "label")
         alone = large_forest.grow_forest(rows, 900, forest.cuts, SETTINGS, scratch_folder(spark))
         assert rows_of(forest.model) == rows_of(alone)
+
+
+def test_the_rows_are_not_counted_again_for_each_part(train, monkeypatch):
+    monkeypatch.setattr(type(train._rows), "count", lambda _: pytest.fail("counted on its own"))
+    monkeypatch.setattr(large_forest, "grow_forest", lambda rows, n_rows, *_: n_rows)
+    limits = 3, 7, 12, 12
+    forests = train.fit_parts(SETTINGS, [f"a < {limit}" for limit in limits])
+    expected = [sum(a < limit for a, *_ in points(900)) for limit in limits]
+    assert [forest.model for forest in forests] == expected
