@@ -161,6 +161,16 @@ def _grown(tree: int, top: int, bins: np.ndarray, draws: np.ndarray, rules: Rule
     return pruned(np.concatenate(levels))
 
 
+def trim_tree(upper: pa.Table, max_depth: int) -> pa.Table:
+    """From a tree's nodes down to `max_depth`: the tree that is grown with this limit."""
+    ordered, nodes = upper.sort_by("node"), np.empty(len(upper), NODE)
+    for name in NODE.names:
+        nodes[name] = ordered[name].to_numpy()
+    last = nodes[nodes["node"].searchsorted(1 << max_depth) :]
+    last[:] = _leaves(last["tree"], last["node"], last["n"], last["somatic"])
+    return as_table(pruned(nodes))
+
+
 def pruned(nodes: np.ndarray) -> np.ndarray:
     """Ascending nodes of one tree, with a leaf for each subtree that predicts only one class.
 

@@ -5,10 +5,12 @@ inside one bin. So the cuts are chosen first, from all training rows and their l
 gets each value's bin number in place of the value.
 """
 
+import dataclasses
 import json
 import math
 import threading
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.ml.classification import (
@@ -159,6 +161,27 @@ class TrainingSet:
             zip(parts, self._sizes(parts), self._cuts(settings, parts)),
         )
 
+    def fit_grid(
+        self, settings: ForestSettings, tree_counts: Sequence[int], depths: Sequence[int]
+    ) -> list[Forest]:
+        """The forests that `fit` gives for every size and depth, by rising size and then depth.
+
+        The largest contains all the others, so the nodes that large forests share are grown once.
+        """
+        grid = [
+            dataclasses.replace(settings, n_trees=n_trees, max_depth=depth)
+            for n_trees, depth in product(sorted(tree_counts), sorted(depths))
+        ]
+        if self._n_rows <= MOST_MLLIB_ROWS:
+            return map_jobs(self._rows.sparkSession, self.fit, grid)
+        largest = self.fit(grid[-1])
+
+        def within(own: ForestSettings) -> Forest:
+            nodes = large_forest.trim_forest(largest.model, largest.cuts, own, self._folder)
+            return LargeForest(nodes, largest.features, own, largest.cuts)
+
+        return [*map_jobs(self._rows.sparkSession, within, grid[:-1]), largest]
+
     def _sizes(self, parts: Sequence[str]) -> Sequence[int]:
         """The rows of all parts, counted in one pass at most."""
         if list(parts) == ["true"]:

@@ -126,6 +126,19 @@ def _with_thresholds(nodes: DataFrame, cuts: Sequence[Sequence[float]]) -> DataF
     return nodes.withColumn("threshold", F.when(F.col("feature") >= 0, threshold))
 
 
+def trim_forest(
+    nodes: DataFrame, cuts: Sequence[Sequence[float]], settings: ForestSettings, folder: SharedPath
+) -> DataFrame:
+    """What `grow_forest` gives for `settings`, from its result for more trees or levels.
+
+    A tree's draws and a node's tried features follow from their numbers, whatever the limits are.
+    """
+    upper = nodes.where(f"tree < {settings.n_trees} AND node < {2 << settings.max_depth}")
+    trim = partial(binned_rows.trim_tree, max_depth=settings.max_depth)
+    trees = upper.drop("threshold").groupBy("tree").applyInArrow(lambda own: trim(own), NODE_SCHEMA)
+    return _with_thresholds(materialize(trees, folder), cuts)
+
+
 def importance_shares(nodes: DataFrame, n_features: int) -> list[float]:
     """Each feature's share of the decrease in impurity. All trees that split weigh alike."""
     decreases = nodes.where("feature >= 0").groupBy("tree", "feature").agg(F.expr("sum(gain * n)"))

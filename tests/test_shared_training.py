@@ -50,3 +50,13 @@ def test_the_rows_are_not_counted_again_for_each_part(train, monkeypatch):
     forests = train.fit_parts(SETTINGS, [f"a < {limit}" for limit in limits])
     expected = [sum(a < limit for a, *_ in points(900)) for limit in limits]
     assert [forest.model for forest in forests] == expected
+
+
+def test_a_grid_grows_once_and_equals_forests_fitted_alone(train, monkeypatch):
+    monkeypatch.setattr(large_forest, "grow_forest", Mock(wraps=large_forest.grow_forest))
+    forests = train.fit_grid(SETTINGS, (3, 2), (9, 3))
+    assert large_forest.grow_forest.call_count == 1
+    limits = [(forest.settings.n_trees, forest.settings.max_depth) for forest in forests]
+    assert limits == [(2, 3), (2, 9), (3, 3), (3, 9)]
+    for forest in forests[:-1]:
+        assert rows_of(forest.model) == rows_of(train.fit(forest.settings).model)
