@@ -28,6 +28,8 @@ _BOTH_CLASSES = 0b11
 
 # So many rows are moved and counted together, which keeps them in the processor's cache.
 ROWS_PER_RUN = 12_000
+# Testing so many rows in order costs as much as looking up one.
+TESTS_PER_LOOKUP = 24
 
 Batches = Iterable[pa.RecordBatch]
 # By tree and node: the feature and cut to go on by, or None for a node whose rows are wanted.
@@ -284,7 +286,7 @@ def _reached(
     """Tree, node, rows and their draws, for the wanted nodes that this block has draws in."""
     for tree, route in routes.items():
         draws = _draws(tree, block, bins, copy_of, rules)
-        waiting = [(1, np.flatnonzero(draws > 0))]
+        waiting = list(_below_crowded_nodes(draws > 0, bins, route))
         while waiting:
             node, rows = waiting.pop()
             if rows.size and route[node]:
@@ -296,6 +298,24 @@ def _reached(
                 yield tree, node, rows, draws.take(rows)
 
 
+def _below_crowded_nodes(drawn: np.ndarray, bins: np.ndarray, route: Mapping) -> Iterator[tuple]:
+    """The first nodes of a route that are wanted or have a small share of the rows, with those.
+
+    Every pass starts at the root again, and more rows need more passes. As masks over the whole
+    block, the levels that are already settled cost next to nothing.
+    """
+    waiting = [(1, drawn)]
+    while waiting:
+        node, is_here = waiting.pop()
+        if route[node] and np.count_nonzero(is_here) * TESTS_PER_LOOKUP > len(is_here):
+            feature, cut = route[node]
+            goes_right = is_here & (bins[feature] > cut)
+            sides = enumerate((is_here ^ goes_right, goes_right), 2 * node)
+            waiting += [(child, side) for child, side in sides if child in route]
+        else:
+            yield node, np.flatnonzero(is_here)
+
+
 def _split(
     nodes: np.ndarray, tried: np.ndarray, counts: Iterable[np.ndarray], rules: Rules
 ) -> tuple[np.ndarray, np.ndarray]:
