@@ -83,9 +83,11 @@ class Ensemble:
         self.features = tuple(features)
         self.nodes = nodes
         self._most_nodes = most_nodes
-        sizes = nodes.groupBy("model_no").agg(F.expr("count_if(depth = 0)"), F.count("*")).collect()
-        self._n_trees = {model_no: n_trees for model_no, n_trees, _ in sorted(sizes)}
+        counts = "count_if(depth = 0)", "count_if(p_somatic BETWEEN 0 AND 1)", "count(*)"
+        sizes = nodes.groupBy("model_no").agg(*map(F.expr, counts)).collect()
+        self._n_trees = {model_no: n_trees for model_no, n_trees, *_ in sorted(sizes)}
         self._n_nodes = sum(n_nodes for *_, n_nodes in sizes)
+        self._has_bounded_leaves = all(n_bounded == n_nodes for *_, n_bounded, n_nodes in sizes)
         self.n_models = max(self._n_trees, default=1)
         self.require_models(self.n_models)
 
@@ -107,7 +109,15 @@ class Ensemble:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add each forest's hard prediction as `vote_1`, `vote_2`, ..."""
         votes = (decide(f"_sums[{model_no - 1}] / {n}") for model_no, n in self._n_trees.items())
-        summed = self._with_leaf_sums(rows, F.lit(0))
+        n_trees, add_until_decided = self._n_trees, trees.add_until_decided
+
+        def walk(portions: list, values: np.ndarray, _: np.ndarray, progress: tuple) -> None:
+            add_until_decided(portions, values, n_trees, progress)
+
+        if self._has_bounded_leaves:
+            summed = self._summed(rows, walk, 2 * self.n_models, F.lit(0))
+        else:
+            summed = self._with_leaf_sums(rows, F.lit(0))
         return summed.withColumns(dict(zip(self.vote_columns, votes))).drop("_sums")
 
     def vote(self, rows: DataFrame) -> DataFrame:

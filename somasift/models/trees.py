@@ -16,6 +16,7 @@ REMEMBERED_TESTS = 1024
 # So many rows go through the trees together, which keeps their values in the processor's cache.
 ROWS_PER_WALK = 10_000
 LEVELS_PER_CHECK = 3
+TREES_PER_CHECK = 3
 
 # Among a row's credits, the roots and the leaves follow the features.
 _ROOT, _LEAF = -2, -1
@@ -77,6 +78,31 @@ def add_leaves(
             total[rows] = sum_of_leaves(whole, own, total[rows])
 
 
+def add_until_decided(
+    portions: Sequence[Portion], values: np.ndarray, n_trees: dict[int, int], progress: Progress
+) -> None:
+    """`add_leaves` for all models, as long as further trees can change a model's vote on a row.
+
+    Leaves must lie between 0 and 1. The models' sums are followed by what their leaves lacked of 1,
+    and a vote is certain once either is over half the trees.
+    """
+    for model_no, whole, cut in portions:
+        if cut:
+            add_leaves([(model_no, whole, cut)], values, np.zeros(values.shape[1]), progress)
+        total, lacking = progress.sums[:, model_no - 1 :: len(n_trees)].T
+        # The margin is far above any rounding error of the sums.
+        enough = n_trees[model_no] * (0.5 + 1e-6)
+        while whole:
+            lead = np.maximum(total, lacking)
+            if not (rows := np.flatnonzero(lead <= enough)).size:
+                break
+            n_next = int(enough - lead[rows].max()) + TREES_PER_CHECK
+            own = values if rows.size == len(total) else values.take(rows, axis=1)
+            some, whole, before = whole[:n_next], whole[n_next:], total[rows]
+            total[rows] = sum_of_leaves(some, own, before)
+            lacking[rows] += len(some) - (total[rows] - before)
+
+
 def add_credits(
     portions: Sequence[Portion], values: np.ndarray, shares: dict[int, float], progress: Progress
 ) -> None:
